@@ -1,0 +1,168 @@
+"""What the streams compute. Each function takes streams of raw rows and a runner to store with.
+
+No result depends on how the input is cut into batches.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.functions.dates import utc_instant
+from tillroll.functions.numbers import as_double, exact
+from tillroll.functions.text import trimmed
+from tillroll.master_data import brand_matching, brand_names
+from tillroll.models import dimensions, facts, staging
+from tillroll.sources.tables import Sources
+from tillroll.streaming.distinct import RunningFigures, sightings
+from tillroll.streaming.running import StreamRunner
+
+# Lines read later than this after their receipt's upload are left to the batch build.
+PAIRING_WINDOW = "168 hours"
+# A receipt's lines are spread over this many state partitions, each with a copy of the receipt.
+RECEIPT_COPIES = 4
+LATE_AFTER_DAYS = 7
+# An upload should be processed within this time.
+FRESHNESS_GOAL = "4 hours"
+
+
+def staged_lines(
+    runner: StreamRunner,
+    raw_lines: DataFrame,
+    raw_receipts: DataFrame,
+    max_disorder: str | None = None,
+    receipt_copies: int = RECEIPT_COPIES,
+) -> DataFrame:
+    """Pair product lines with their completed receipts, whichever arrives first, and append them.
+
+    `max_disorder`, such as "1 day", promises that within each stream no row arrives further than
+    that behind the newest. Rows that can no longer be paired then leave the state. Without the
+    promise any order of arrival works, and the state keeps every row.
+    """
+    lines = staging.clean_lines(raw_lines).where(staging.is_product_line())
+    lines = lines.dropna(subset="created_at").withColumns(
+        {
+            "read_at": utc_instant("created_at"),
+            "line_copy": F.pmod(F.hash("transaction_id"), receipt_copies),
+        }
+    )
+    receipts = staging.receipts(raw_receipts.dropna(subset="created_at")).select(
+        F.col("receipt_id").alias("upload_id"),
+        F.explode(F.sequence(F.lit(0), F.lit(receipt_copies - 1))).alias("receipt_copy"),
+        "store_branch",
+        "source",
+        F.col("created_at").alias("uploaded_at"),
+        utc_instant("created_at").alias("sent_at"),
+    )
+    if max_disorder:
+        lines = lines.withWatermark("read_at", max_disorder)
+        receipts = receipts.withWatermark("sent_at", max_disorder)
+
+    sent_at = F.col("sent_at")
+    paired = lines.join(
+        receipts,
+        [
+            F.col("receipt_id") == F.col("upload_id"),
+            F.col("line_copy") == F.col("receipt_copy"),
+            F.col("read_at").between(sent_at, sent_at + F.expr(f"INTERVAL {PAIRING_WINDOW}")),
+        ],
+    )
+    return runner.append(
+        "streamed_lines",
+        paired.select(
+            "transaction_id",
+            "receipt_id",
+            "user_id",
+            "store_name",
+            "store_branch",
+            "source",
+            "normalized_brand",
+            "granular_category",
+            "parent_category",
+            "item_price",
+            "quantity",
+            "transaction_date",
+            "uploaded_at",
+            "created_at",
+        ),
+    )
+
+
+def _fact_rows(raw_lines: DataFrame, sources: Sources) -> DataFrame:
+    staged = staging.transactions(raw_lines, sources["raw_receipts"])
+    return facts.transactions(staged, sources["raw_users"])
+
+
+def daily_category_store(runner: StreamRunner, raw_lines: DataFrame, sources: Sources) -> DataFrame:
+    """Keep buyers, receipts, units and spend per day, parent category and store.
+
+    There is no watermark: a line may come weeks late, and a misread year must not close any day.
+    """
+    figures = RunningFigures(
+        keys=["date_key", "parent_category", "store_name"],
+        distinct={"unique_buyers": "user_key", "total_receipts": "receipt_id"},
+        measures={
+            "total_transactions": (F.sum, F.lit(1)),
+            "total_units": (F.sum, F.col("quantity")),
+            "total_spend": (F.sum, exact("item_price")),
+        },
+    )
+    updates = figures.updates(_fact_rows(raw_lines, sources))
+    stored = runner.upsert("live_daily_category_store", figures.keys, updates, figures.changed_rows)
+    return stored.withColumn("total_spend", as_double("total_spend"))
+
+
+def panelist_activity(
+    runner: StreamRunner, raw_lines: DataFrame, sources: Sources, as_of: date
+) -> DataFrame:
+    """Keep each panelist's activity measures.
+
+    The active flag is worked out when the table is read, since it changes without any new line.
+    """
+    figures = RunningFigures(
+        keys=["user_key"],
+        distinct={"total_receipts": "receipt_id", "distinct_stores": "store_name"},
+        measures={
+            "total_items": (F.sum, F.lit(1)),
+            "first_transaction_date": (F.min, F.col("date_key")),
+            "last_transaction_date": (F.max, F.col("date_key")),
+        },
+    )
+    updates = figures.updates(_fact_rows(raw_lines, sources))
+    stored = runner.upsert("live_panelist_activity", figures.keys, updates, figures.changed_rows)
+    is_active = dimensions.is_active("last_transaction_date", as_of).alias("is_active")
+    return stored.select("user_key", "total_receipts", *figures.measures, "distinct_stores", is_active)
+
+
+def brand_review_queue(
+    runner: StreamRunner, raw_lines: DataFrame, sources: Sources, index: DataFrame
+) -> DataFrame:
+    """Match every brand text once, when it first appears, and queue it if the match is doubtful."""
+    brand_master, vectors = sources["brand_master"], sources["brand_vectors"]
+    ignore_list = sources.lookup("brand_ignore")
+
+    def doubtful(texts: DataFrame, _queue: object) -> DataFrame:
+        new_texts = brand_names.unknown(texts.where("is_new"), brand_master, ignore_list)
+        matches = brand_matching.best_matches(new_texts, vectors, index)
+        return matches.where(~F.col("is_confident")).select("input_brand", "matched_brand", "similarity")
+
+    texts = sightings(brand_names.brand_texts(raw_lines), ["input_brand"])
+    return runner.upsert("brand_review_queue", ["input_brand"], texts, doubtful)
+
+
+def upload_freshness(runner: StreamRunner, raw_receipts: DataFrame) -> DataFrame:
+    """Keep the number of all, completed, failed, late and slow uploads per day and channel."""
+    upload_day = F.col("created_at").cast("date")
+    deadline = F.col("created_at") + F.expr(f"INTERVAL {FRESHNESS_GOAL}")
+    figures = (
+        raw_receipts.dropna(subset="created_at")
+        .groupBy(upload_day.alias("upload_day"), *trimmed("source"))
+        .agg(
+            F.count("*").alias("uploads"),
+            F.count_if(staging.has_status("COMPLETED")).alias("completed"),
+            F.count_if(staging.has_status("FAILED")).alias("failed"),
+            F.count_if(F.datediff(upload_day, "receipt_date") > LATE_AFTER_DAYS).alias("late_uploads"),
+            F.count_if(F.col("updated_at") > deadline).alias("slow_updates"),
+        )
+    )
+    return runner.upsert("upload_freshness", ["upload_day", "source"], figures)
