@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 
 from tillroll.delivery import extracts, pages, reports
 from tillroll.models.panel import Panel
+from tillroll.sources.tables import Sources
 from tillroll.storage.scratch import checkpoint
 from tillroll.storage.warehouse import Warehouse
 
+PERFORMANCE = "mart_category_performance"
+
+
+def _mart(name: str, spark: SparkSession, source: str, built: str | None) -> DataFrame:
+    return Panel.open(spark, source, built=built, stored=[name]).model(name)
+
 
 def export_category_performance(
     spark: SparkSession, source: str, target: str | None = None, built: str | None = None
@@ -19,9 +26,8 @@ def export_category_performance(
 
     Shares and panel sizes stay those of the whole market. Returns what the files hold.
     """
-    panel = Panel.open(spark, source, built=built)
-    subscriptions = panel.sources.lookup("subscriptions")
-    cells = extracts.subscribed_cells(panel.mart_category_performance, subscriptions)
+    subscriptions = Sources(spark, source).lookup("subscriptions")
+    cells = extracts.subscribed_cells(_mart(PERFORMANCE, spark, source, built), subscriptions)
     return extracts.deliver(cells, subscriptions, Warehouse(spark, target).path("deliveries"))
 
 
@@ -29,7 +35,7 @@ def export_panel_summary(
     spark: SparkSession, source: str, target: str | None = None, built: str | None = None
 ) -> DataFrame:
     """Write the monthly panel health as one CSV in month order, and return its lines."""
-    summary = Panel.open(spark, source, built=built).mart_panel_summary
+    summary = _mart("mart_panel_summary", spark, source, built)
     return extracts.write_panel_summary(summary, Warehouse(spark, target).path("panel_summary.csv"))
 
 
@@ -43,7 +49,7 @@ def category_report_summary(
     warehouse = Warehouse(spark, target)
     cells = warehouse.replace(
         "report_cells",
-        reports.report_cells(Panel.open(spark, source, built=built).mart_category_performance),
+        reports.report_cells(_mart(PERFORMANCE, spark, source, built)),
         partition_by="year_month",
         sort_by=("parent_category", F.desc("total_spend")),
     )
@@ -59,7 +65,7 @@ def category_report_rankings(
     spark: SparkSession, source: str, target: str | None = None, built: str | None = None
 ) -> DataFrame:
     """Store the top ten brands and top ten stores by spend of every category and month."""
-    cells = reports.report_cells(Panel.open(spark, source, built=built).mart_category_performance)
+    cells = reports.report_cells(_mart(PERFORMANCE, spark, source, built))
     return Warehouse(spark, target).replace(
         "report_rankings",
         reports.rankings(cells),
@@ -72,7 +78,7 @@ def category_report_pages(
     spark: SparkSession, source: str, target: str | None = None, built: str | None = None
 ) -> DataFrame:
     """Store the printable HTML report of every parent category and month."""
-    mart = Panel.open(spark, source, built=built).mart_category_performance
+    mart = _mart(PERFORMANCE, spark, source, built)
     shown = [*reports.REPORT, "brand_name", "store_name", "total_spend", "penetration_pct"]
     cells = checkpoint(reports.report_cells(mart).select(*shown))
     rendered = pages.render(reports.summaries(cells), reports.rankings(cells))

@@ -1,6 +1,6 @@
 """Months, quarters and instants. Nothing here depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ def months_ending(day: date, count: int) -> range:
     return range(following - count, following)
 
 
+def interval(duration: timedelta) -> Column:
+    """A duration that can be added to a timestamp."""
+    return F.expr(f"INTERVAL {duration.total_seconds():f} SECONDS")
+
+
 def utc_instant(wall_clock: ColumnOrName) -> Column:
     """A zoneless timestamp read as UTC. A plain cast would shift with daylight saving time."""
     since_epoch = as_column(wall_clock) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -23,9 +23,8 @@ def is_one_object(body: ColumnOrName) -> Column:
     """
     listed = F.concat(F.lit("["), body, F.lit(',{"_end":"marker"}]'))
     markers = parse(listed, "array<struct<_end: string>>").getField("_end")
-    return or_false(markers == F.array(F.lit(None), F.lit("marker"))) & or_false(
-        F.regexp_like(body, F.lit(r"\A\s*\{"))
-    )
+    stands_alone = F.slice(markers, 2, 2) == F.array(F.lit("marker"))
+    return or_false(F.regexp_like(body, F.lit(r"\A\s*\{")) & stands_alone)
 
 
 def whole_number(value: Column) -> Column:
@@ -33,7 +32,6 @@ def whole_number(value: Column) -> Column:
     kind = F.schema_of_variant(value)
     text = F.try_variant_get(value, "$", "string")
     number = F.try_variant_get(value, "$", "double")
-    return (
-        F.when(kind == "STRING", F.when(is_digits(text), text.try_cast("int")))
-        .when((kind != "BOOLEAN") & (number == F.rint(number)), number.try_cast("int"))
-    )
+    is_whole = (kind != "BOOLEAN") & (number == F.rint(number))
+    from_text = F.when(is_digits(text), text.try_cast("int"))
+    return F.when(kind == "STRING", from_text).when(is_whole, number.try_cast("int"))

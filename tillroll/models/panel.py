@@ -1,5 +1,6 @@
 """How the warehouse models depend on each other and on the inputs."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
 
@@ -13,6 +14,28 @@ from tillroll.storage.warehouse import Warehouse
 
 FACT = "fact_transactions"
 
+LAYERS = {
+    "staging": [
+        "stg_transactions",
+        "stg_receipts",
+        "stg_users",
+        "stg_feed_brands",
+        "stg_store_locations",
+    ],
+    "dimensions": ["dim_time", "dim_store", "dim_brand", "dim_category", "dim_user"],
+    "facts": [FACT],
+    "intermediate": [
+        "transactions_enriched",
+        "monthly_panel_size",
+        "purchase_frequency",
+        "reference_prices",
+    ],
+    "marts": ["mart_category_performance", "mart_daily_category_store", "mart_panel_summary"],
+}
+# A build stores every model but these, which are cheap to derive and as large as their inputs.
+VIEWS = [*LAYERS["staging"], "transactions_enriched"]
+STORED_MODELS = [name for names in LAYERS.values() for name in names if name not in VIEWS]
+
 
 class Panel:
     """Every warehouse model as a DataFrame attribute.
@@ -32,15 +55,16 @@ class Panel:
         source: str,
         as_of: date = DEFAULT_AS_OF,
         built: str | None = None,
+        stored: Iterable[str] = (FACT,),
     ) -> "Panel":
         """The panel over the input tables in `source`.
 
-        `built` names the target of a finished build. Its fact table is then read instead of
-        being derived again, which saves the two large joins.
+        `built` names the target of a finished build. The `stored` models are then read from there
+        instead of being derived again; for the fact that saves the two large joins.
         """
         panel = cls(Sources(spark, source), as_of)
-        if built:
-            panel._use_fact(Warehouse(spark, built).read(FACT, panel.purchases.schema))
+        for name in stored if built else ():
+            panel._read(name, Warehouse(spark, built))
         return panel
 
     def model(self, name: str) -> DataFrame:
@@ -55,6 +79,12 @@ class Panel:
             setattr(self, name, warehouse.replace(name, self.model(name)))
         return self.model(name)
 
+    def _read(self, name: str, warehouse: Warehouse) -> None:
+        if name == FACT:
+            self._use_fact(warehouse.read(FACT, self.purchases.schema))
+        else:
+            setattr(self, name, warehouse.read(name))
+
     def _use_fact(self, stored: DataFrame) -> None:
         self.purchases = stored
         self.fact_transactions = stored.drop("year_month")

@@ -89,6 +89,9 @@ def with_spelling_keys(rows: DataFrame, text: str) -> DataFrame:
         .select(
             *rows.columns, F.xxhash64(_without(F.col("_shortened"), earlier)).alias("spelling_key")
         )
+        # A repetitive text reaches one key in hundreds of ways, which a join would square. The
+        # rows are already partitioned for this, so it needs no shuffle.
+        .distinct()
     )
 
 

@@ -22,25 +22,6 @@ INPUTS = [
     "lookup_lines",
 ]
 
-LAYERS = {
-    "staging": [
-        "stg_transactions",
-        "stg_receipts",
-        "stg_users",
-        "stg_feed_brands",
-        "stg_store_locations",
-    ],
-    "dimensions": ["dim_time", "dim_store", "dim_brand", "dim_category", "dim_user"],
-    "facts": ["fact_transactions"],
-    "intermediate": [
-        "transactions_enriched",
-        "monthly_panel_size",
-        "purchase_frequency",
-        "reference_prices",
-    ],
-    "marts": ["mart_category_performance", "mart_daily_category_store", "mart_panel_summary"],
-}
-
 # The stored models. Those of one wave are written together and read only earlier waves.
 WAVES = [
     ["fact_transactions", "dim_user", "dim_brand", "dim_store", "dim_time", "dim_category"],
@@ -53,7 +34,6 @@ WAVES = [
     ],
     ["mart_category_performance"],
 ]
-STORED_MODELS = [name for wave in WAVES for name in wave]
 
 
 def build_warehouse(sources: Sources, warehouse: Warehouse, as_of: date) -> tuple[Panel, DataFrame]:

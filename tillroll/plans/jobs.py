@@ -13,6 +13,7 @@ from tillroll.config import DEFAULT_AS_OF
 from tillroll.functions.numbers import exact_sum, or_zero
 from tillroll.master_data import jobs as master_jobs
 from tillroll.master_data.resolution import MasterData
+from tillroll.models.panel import LAYERS, STORED_MODELS
 from tillroll.plans import build
 from tillroll.sources import app_database
 from tillroll.sources import jobs as source_jobs
@@ -57,7 +58,7 @@ def daily_refresh(
 
     written = [
         *[describe(app_database.RAW_LAYER[name], "extract", extracted[name]) for name in extracted],
-        *[describe(name, "model", panel.model(name)) for name in build.STORED_MODELS],
+        *[describe(name, "model", panel.model(name)) for name in STORED_MODELS],
     ]
     return warehouse.replace("daily_refresh_summary", reduce(DataFrame.union, written))
 
@@ -77,10 +78,10 @@ def monthly_full_build(
         panel.model(name).agg(
             F.lit(name).alias("model_name"),
             F.lit(layer).alias("layer"),
-            F.lit(name in build.STORED_MODELS).alias("is_stored"),
+            F.lit(name in STORED_MODELS).alias("is_stored"),
             F.count("*").alias("row_count"),
         )
-        for layer, names in build.LAYERS.items()
+        for layer, names in LAYERS.items()
         for name in names
     ]
     failures = results.groupBy("model_name").agg(F.count_if(~F.col("passed")).alias("failed_tests"))

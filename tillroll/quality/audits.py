@@ -1,13 +1,13 @@
 """Audits of the receipts: what was dropped, misread, uploaded twice or uploaded late."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import CALENDAR_END, CALENDAR_START
-from tillroll.functions.dates import month_label
+from tillroll.functions.dates import interval, month_label
 from tillroll.functions.numbers import exact, or_false, or_zero, percent
 from tillroll.functions.text import non_empty
 from tillroll.models import staging
@@ -16,8 +16,8 @@ from tillroll.models.measures import buyers, spend, spend_on
 KEPT = "kept"
 # A printed total may differ from the sum of its lines by this much through rounding.
 ROUNDING_ALLOWANCE = Decimal("0.01")
-# A month's figures are published at this hour on the first day of the next month.
-PUBLICATION_HOUR = 4
+# A month's figures are published this long after the month has ended.
+PUBLICATION_DELAY = timedelta(hours=4)
 
 
 def orphan_categories(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def duplicate_receipts(staged_receipts: DataFrame) -> DataFrame:
 def restatements(purchases: DataFrame, as_of: date) -> DataFrame:
     """Buyers and spend per month and parent category, as first published and as they are now."""
     next_month = F.date_add(F.last_day("date_key"), 1).cast("timestamp_ntz")
-    published_at = next_month + F.make_dt_interval(hours=F.lit(PUBLICATION_HOUR))
+    published_at = next_month + interval(PUBLICATION_DELAY)
     late = F.col("is_late")
     return (
         purchases.where(F.col("date_key").between(CALENDAR_START, as_of))

@@ -1,6 +1,6 @@
 """Quality jobs over the input tables in `source`. They report problems and fix nothing.
 
-Pass `built`, the target of a finished warehouse build, to check its stored fact table.
+Pass `built`, the target of a finished warehouse build, to check its stored tables.
 """
 
 from datetime import date
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF
-from tillroll.models.panel import Panel
+from tillroll.models.panel import STORED_MODELS, Panel
 from tillroll.quality import audits, master_integrity, warehouse_tests
 from tillroll.sources.tables import Sources
 from tillroll.storage.warehouse import Warehouse
@@ -23,7 +23,7 @@ def run_data_tests(
     built: str | None = None,
 ) -> DataFrame:
     """Run all declared tests on the raw tables and the models, and store one result for each."""
-    panel = Panel.open(spark, source, as_of, built)
+    panel = Panel.open(spark, source, as_of, built, stored=STORED_MODELS)
     return warehouse_tests.run_and_store(panel, Warehouse(spark, target))
 
 

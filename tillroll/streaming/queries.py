@@ -3,12 +3,12 @@
 No result depends on how the input is cut into batches.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import utc_instant
+from tillroll.functions.dates import interval, utc_instant
 from tillroll.functions.numbers import as_double, exact
 from tillroll.functions.text import trimmed
 from tillroll.master_data import brand_matching, brand_names
@@ -18,12 +18,12 @@ from tillroll.streaming.distinct import RunningFigures, sightings
 from tillroll.streaming.running import StreamRunner
 
 # Lines read later than this after their receipt's upload are left to the batch build.
-PAIRING_WINDOW = "168 hours"
+PAIRING_WINDOW = timedelta(days=7)
 # A receipt's lines are spread over this many state partitions, each with a copy of the receipt.
 RECEIPT_COPIES = 4
 LATE_AFTER_DAYS = 7
 # An upload should be processed within this time.
-FRESHNESS_GOAL = "4 hours"
+FRESHNESS_GOAL = timedelta(hours=4)
 
 
 def staged_lines(
@@ -58,13 +58,16 @@ def staged_lines(
         lines = lines.withWatermark("read_at", max_disorder)
         receipts = receipts.withWatermark("sent_at", max_disorder)
 
-    sent_at = F.col("sent_at")
+    uploaded_at, sent_at = F.col("uploaded_at"), F.col("sent_at")
     paired = lines.join(
         receipts,
         [
             F.col("receipt_id") == F.col("upload_id"),
             F.col("line_copy") == F.col("receipt_copy"),
-            F.col("read_at").between(sent_at, sent_at + F.expr(f"INTERVAL {PAIRING_WINDOW}")),
+            F.col("created_at").between(uploaded_at, uploaded_at + interval(PAIRING_WINDOW)),
+            # The same bound on the event times, from which Spark learns what state to drop. It
+            # has a day to spare, because Spark adds to these in the session's time zone.
+            F.col("read_at").between(sent_at, sent_at + interval(PAIRING_WINDOW + timedelta(1))),
         ],
     )
     return runner.append(
@@ -153,7 +156,7 @@ def brand_review_queue(
 def upload_freshness(runner: StreamRunner, raw_receipts: DataFrame) -> DataFrame:
     """Keep the number of all, completed, failed, late and slow uploads per day and channel."""
     upload_day = F.col("created_at").cast("date")
-    deadline = F.col("created_at") + F.expr(f"INTERVAL {FRESHNESS_GOAL}")
+    deadline = F.col("created_at") + interval(FRESHNESS_GOAL)
     figures = (
         raw_receipts.dropna(subset="created_at")
         .groupBy(upload_day.alias("upload_day"), *trimmed("source"))
