@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, by_key, rows
+from tillroll.functions.vectors import unit_rows
 from tillroll.operators import aggregates, bootstrap
 from tillroll.operators.components import connected_components
 from tillroll.operators.edit_distance import close_pairs, with_spelling_keys
@@ -175,9 +176,8 @@ def test_hashing_finds_nearly_all_close_entries(spark, common_direction):
     noise = 0.42 * math.hypot(1, common_direction) * normal((600, 64))
     probes = np.vstack([entries[:600] + noise, np.tile(entries[0], (200, 1)), normal((20, 64))])
     scores = cosines(probes, entries)
-    found = approximate_best_entry(
-        vector_frame(spark, "probe", probes), vector_frame(spark, "entry", entries), ["entry"]
-    ).collect()
+    index = vector_frame(spark, "entry", unit_rows(entries))
+    found = approximate_best_entry(vector_frame(spark, "probe", probes), index, ["entry"]).collect()
 
     assert sorted(row.probe for row in found) == list(range(len(probes)))
     for row in found:

@@ -1,12 +1,46 @@
-"""Every job that has a SQL definition gives the same rows as that SQL."""
+"""Every job gives the rows of its SQL definition: on sample tables, odd ones and empty ones."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.inputs import write_inputs
+from tests.odd_inputs import odd_tables
 from tillroll.catalog import JOBS
 from tillroll.sql_definitions import FILES, definition
 
+# A job without SQL has its results tested elsewhere. Here it must cope with odd and empty tables.
+CASES = [
+    (name, tables)
+    for tables in ("sample", "odd", "empty")
+    for name in JOBS
+    if name in FILES or tables != "sample"
+]
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample, tmp_path_factory):
+    """The selected cases, run several at a time because one small job leaves most cores idle."""
+    sources = {
+        "sample": sample,
+        "odd": write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_inputs(tmp_path_factory.mktemp("empty")),
+    }
+
+    def check(name, tables):
+        result = JOBS[name](spark, sources[tables])
+        if name in FILES:
+            assert_matches_sql(result, sources[tables], definition(name))
+        else:
+            result.collect()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {item: pool.submit(check, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in FILES])
-def test_job_matches_its_definition(spark, sample, name):
-    assert_matches_sql(JOBS[name](spark, sample), sample, definition(name))
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job_matches_its_definition(request, outcomes, name, tables):
+    outcomes[request.node].result()

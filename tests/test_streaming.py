@@ -49,7 +49,7 @@ def test_a_late_line_corrects_its_day_without_counting_its_buyer_again(spark, in
     ]
 
 
-def test_either_side_of_a_pair_may_come_first_within_seven_days(spark, inputs, target):
+def test_without_a_bound_on_disorder_either_side_may_come_any_time(spark, inputs, target):
     week, tick = timedelta(days=7), timedelta(microseconds=1)
     # Clocks in the session's time zone go forward during this week.
     sent = UPLOADED - timedelta(days=4)
@@ -58,11 +58,11 @@ def test_either_side_of_a_pair_may_come_first_within_seven_days(spark, inputs, t
         raw_transactions=[line(id=key, created_at=sent + delay) for key, delay in delays.items()],
         raw_receipts=[receipt(id="r2", created_at=sent + 9 * week)],
     )
-    assert jobs.stream_staged_lines(spark, source, target).isEmpty()
+    assert jobs.stream_staged_lines(spark, source, target, max_disorder=None).isEmpty()
 
     land(target, "raw_receipts", [receipt(id="r1", created_at=sent)])
     land(target, "raw_transactions", [line(id="after", receipt_id="r2", created_at=sent + 9 * week)])
-    paired = jobs.stream_staged_lines(spark, source, target)
+    paired = jobs.stream_staged_lines(spark, source, target, max_disorder=None)
     assert rows(paired, "transaction_id") == [("after",), ("at once",), ("last moment",)]
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import HISTORY_MONTHS
@@ -16,7 +16,7 @@ from tillroll.functions.dates import (
 )
 from tillroll.functions.numbers import percent, ratio
 from tillroll.models import facts
-from tillroll.models.measures import buyers, has_month, is_branded, spend, trips
+from tillroll.models.measures import has_month, is_branded, spend
 from tillroll.operators.aggregates import rolling_distinct_counts
 
 CATEGORY_PATH = ["group_name", "parent_category", "granular_category"]
@@ -26,34 +26,59 @@ ROLLING_MONTHS = (3, 12)
 SKETCH_PRECISION = 14
 
 
+def _first_level(shopper: list[str]) -> Column:
+    """The coarsest level at which a row is the first of its shopper, in hierarchy order."""
+    in_order = Window.partitionBy(*shopper).orderBy(*CATEGORY_PATH)
+    level = F.when(F.row_number().over(in_order) == 1, 0)
+    for depth, name in enumerate(CATEGORY_PATH, start=1):
+        level = level.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), depth)
+    return level
+
+
 def category_rollup(
     purchases: DataFrame, panel_sizes: DataFrame, stores: DataFrame, dim_category: DataFrame
 ) -> DataFrame:
-    """Monthly subtotals at each level of the hierarchy, overall and per retailer group."""
-    lines = facts.with_category_group(facts.with_store(purchases.where(has_month()), stores), dim_category)
-    grains = [
-        ["year_month", *CATEGORY_PATH[:depth], *outlet]
-        for depth in range(len(CATEGORY_LEVELS))
-        for outlet in ([], ["retailer_group"])
-    ]
-    depth = len(CATEGORY_PATH) - sum(map(F.grouping, CATEGORY_PATH))
-    subtotals = lines.groupingSets(grains, *grains[-1]).agg(
-        F.lit(CATEGORY_LEVELS)[depth].alias("category_level"),
-        F.when(F.grouping("retailer_group") == 1, "all").otherwise("retailer").alias("store_level"),
-        buyers().alias("unique_buyers"),
-        trips().alias("total_trips"),
-        spend().cast("double").alias("total_spend"),
+    """Monthly subtotals at each level of the hierarchy, overall and per retailer group.
+
+    Two distinct counts at eight grains would copy every line 24 times. Instead each buyer and each
+    receipt is marked where it first appears at each level. Marks can be summed like spend, so
+    the grains are built from the finest cells and not from the lines.
+    """
+    cell = ["year_month", *CATEGORY_PATH, "retailer_group"]
+    member = ["year_month", "is_trip", "member"]
+    marked = (
+        facts.with_store(purchases.where(has_month()), stores)
+        .transform(facts.with_category_group, dim_category)
+        .select("*", F.posexplode(F.array("user_key", "receipt_id")).alias("is_trip", "member"))
+        .groupBy(*cell, "is_trip", "member")
+        .agg(spend().alias("spend"))
+        .withColumn("first_overall", _first_level(member))
+        .withColumn("first_at_retailer", _first_level([*member, "retailer_group"]))
+        .groupBy(*cell, "is_trip", "first_overall", "first_at_retailer")
+        .agg(F.count("*").alias("members"), F.sum("spend").alias("spend"))
     )
-    return subtotals.join(panel_sizes, "year_month").select(
-        "year_month",
-        "category_level",
-        "store_level",
-        *CATEGORY_PATH,
-        "retailer_group",
-        "unique_buyers",
-        "total_trips",
-        "total_spend",
-        percent("unique_buyers", "panel_size").alias("penetration_pct"),
+
+    depth, by_retailer, is_trip = F.col("depth"), F.col("store_level") != "all", F.col("is_trip") == 1
+    first_level = F.when(by_retailer, F.col("first_at_retailer")).otherwise(F.col("first_overall"))
+    counted = F.when(first_level <= depth, F.col("members"))
+    return (
+        marked.select("*", F.posexplode(F.lit(CATEGORY_LEVELS)).alias("depth", "category_level"))
+        .withColumn("store_level", F.explode(F.lit(["all", "retailer"])))
+        .groupBy(
+            "year_month",
+            "category_level",
+            "store_level",
+            *[F.when(depth > at, F.col(name)).alias(name) for at, name in enumerate(CATEGORY_PATH)],
+            F.when(by_retailer, F.col("retailer_group")).alias("retailer_group"),
+        )
+        .agg(
+            F.sum(F.when(~is_trip, counted)).alias("unique_buyers"),
+            F.sum(F.when(is_trip, counted)).alias("total_trips"),
+            F.sum(F.when(is_trip, F.col("spend"))).cast("double").alias("total_spend"),
+        )
+        .transform(facts.with_panel_size, panel_sizes)
+        .withColumn("penetration_pct", percent("unique_buyers", "panel_size"))
+        .drop("panel_size")
     )
 
 
@@ -72,7 +97,8 @@ def rolling_penetration(
         {"unique_buyers": "user_key", "trips": "receipt_id"},
         *windows,
     )
-    return brands.join(panel, ["window_length", "window_end"]).select(
+    # The panel has one row per period, however large the data.
+    return brands.join(F.broadcast(panel), ["window_length", "window_end"]).select(
         month_label(month_start("window_end")).alias("end_month"),
         F.col("window_length").alias("window_months"),
         "brand_name",

@@ -54,7 +54,7 @@ def brand_performance(purchases: DataFrame, panel_sizes: DataFrame) -> DataFrame
     return (
         with_group_totals(cells, market, F.sum("total_spend").alias("market_spend"))
         .where(is_branded())
-        .join(panel_sizes, "year_month")
+        .transform(facts.with_panel_size, panel_sizes)
         .select(
             *market,
             "store_name",
@@ -83,7 +83,7 @@ def manufacturer_share(
         )
         .withColumn("share_pct", _share_within(*market))
         .where(non_empty("manufacturer"))
-        .join(panel_sizes, "year_month")
+        .transform(facts.with_panel_size, panel_sizes)
         .select(
             *market,
             "manufacturer",

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero, percent
-from tillroll.models import staging
+from tillroll.models import facts, staging
 from tillroll.models.dimensions import UNIT_WEIGHT, user_key
-from tillroll.models.measures import buyers, has_month, is_branded, spend
+from tillroll.models.measures import has_month, is_branded, spend
 from tillroll.storage.scratch import checkpoint
 
 CELL = ["gender", "age_range"]
@@ -121,18 +121,20 @@ def weighted_brand_performance(purchases: DataFrame, weights: DataFrame) -> Data
     market = ["year_month", "parent_category"]
     weight = F.col("panel_weight")
     weights = weights.select("user_key", weight)
-    dated = purchases.where(has_month()).drop("panel_weight")
+    dated = purchases.where(has_month())
     panel = (
         dated.select("year_month", "user_key")
         .distinct()
         .join(weights, "user_key")
         .groupBy("year_month")
-        .agg(F.sum(weight).alias("weighted_panel"))
+        .agg(F.sum(weight).alias("panel_size"))
     )
     by_weight = checkpoint(
-        dated.join(weights, "user_key")
+        dated.groupBy(*market, "brand_name", "user_key")
+        .agg(or_zero(spend()).alias("spend"))
+        .join(weights, "user_key")
         .groupBy(*market, "brand_name", weight)
-        .agg(buyers().alias("buyers"), or_zero(spend()).alias("spend"))
+        .agg(F.count("*").alias("buyers"), F.sum("spend").alias("spend"))
     )
     markets = (
         by_weight.groupBy(*market, weight)
@@ -149,14 +151,14 @@ def weighted_brand_performance(purchases: DataFrame, weights: DataFrame) -> Data
             F.sum(weight * F.col("spend")).alias("weighted_spend"),
         )
         .join(markets, market)
-        .join(panel, "year_month")
+        .transform(facts.with_panel_size, panel)
         .select(
             *market,
             "brand_name",
             "unique_buyers",
             "weighted_buyers",
-            "weighted_panel",
-            percent("weighted_buyers", "weighted_panel").alias("weighted_penetration_pct"),
+            F.col("panel_size").alias("weighted_panel"),
+            percent("weighted_buyers", "panel_size").alias("weighted_penetration_pct"),
             "weighted_spend",
             percent("weighted_spend", "market_spend").alias("weighted_share_pct"),
         )

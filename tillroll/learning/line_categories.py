@@ -11,10 +11,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import or_empty, plain_words
+from tillroll.functions.text import plain_words
 from tillroll.models import staging
 from tillroll.operators.aggregates import with_group_totals
 from tillroll.operators.joins import spread
+from tillroll.storage.scratch import checkpoint
 
 TEXTS = ["normalized_name", "normalized_brand", "item_name"]
 # Tills shorten words to about this many letters.
@@ -23,7 +24,7 @@ STEM_LENGTH = 4
 FULL_VOTE = 1_000_000
 # A clue says nothing about a category that it goes with less often than this.
 MIN_SHARE = 0.05
-# Every line has this clue. Its single, smallest vote goes to the most common category.
+# The model files the most common category under this clue, for lines without any known one.
 FALLBACK_CLUE = ""
 
 
@@ -49,12 +50,18 @@ def split_lines(
     )
 
 
-def _with_texts(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("texts", F.struct(*[or_empty(name).alias(name) for name in TEXTS]))
+def _with_text_key(lines: DataFrame) -> DataFrame:
+    """Add a short `text_key` that lines share if they read the same."""
+    return lines.withColumn("text_key", F.unhex(F.md5(F.to_json(F.array(*TEXTS)))))
 
 
-def _clues(described: DataFrame) -> DataFrame:
-    """Repeat each row once per distinct `clue` in its `texts`."""
+def _leader(amount: str) -> Column:
+    """The category with the greatest amount; the first by name on a tie."""
+    return F.min(F.struct(-F.col(amount), "category"))["category"]
+
+
+def _clues(described: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns of each row, once per distinct `clue` in its texts."""
     name, brand, stems = F.col("_name"), F.col("_brand"), F.col("_stems")
 
     def found(kind: str, text: Column, pattern: str) -> Column:
@@ -69,56 +76,60 @@ def _clues(described: DataFrame) -> DataFrame:
         found("brand:", brand, r"(.+)"),
         found("stem:", stems, r"(\S+)"),
         found("stems:", stems, r"(?<!\S)(?=(\S+ \S+))"),
-        found(FALLBACK_CLUE, F.lit(""), r"^()"),
     )
-    stemmed = F.regexp_replace(plain_words("texts.item_name"), rf"(\S{{{STEM_LENGTH}}})\S+", "$1")
-    cleaned = spread(described, "texts").withColumns(
+    cleaned = spread(described, *TEXTS).withColumns(
         {
-            "_name": plain_words("texts.normalized_name"),
-            "_brand": plain_words("texts.normalized_brand"),
-            "_stems": stemmed,
+            "_name": plain_words("normalized_name"),
+            "_brand": plain_words("normalized_brand"),
+            "_stems": F.regexp_replace(plain_words("item_name"), rf"(\S{{{STEM_LENGTH}}})\S+", "$1"),
         }
     )
     return (
-        cleaned.select(*described.columns, F.inline(kinds))
+        cleaned.select(*kept, F.inline(kinds))
         .withColumn("_value", F.explode("_values"))
-        .select(*described.columns, F.concat("_kind", "_value").alias("clue"))
+        .select(*kept, F.concat("_kind", "_value").alias("clue"))
     )
 
 
 def train(lines: DataFrame) -> DataFrame:
     """The model: the `vote` of each `clue` for each `category`, from lines with a given one."""
-    examples = _with_texts(lines).groupBy("texts", F.col("given_category").alias("category")).count()
-    counts = _clues(examples).groupBy("clue", "category").agg(F.sum("count").alias("lines"))
+    examples = lines.groupBy(*TEXTS, F.col("given_category").alias("category")).count()
+    examples = checkpoint(examples)
+    counts = _clues(examples, "category", "count").groupBy("clue", "category")
     counts = with_group_totals(
-        counts,
-        ["clue"],
-        F.sum("lines").alias("clue_lines"),
-        F.min(F.struct(-F.col("lines"), "category"))["category"].alias("commonest"),
+        counts.agg(F.sum("count").alias("lines")), ["clue"], F.sum("lines").alias("clue_lines")
     )
     # The extra line in the divisor makes a clue that was seen once half as sure as a proven one.
     share = F.col("lines") / (F.col("clue_lines") + 1)
-    vote = F.when(
-        F.col("clue") == FALLBACK_CLUE, F.when(F.col("category") == F.col("commonest"), 1)
-    ).when(share >= MIN_SHARE, F.floor(share * FULL_VOTE))
-    return counts.select("clue", "category", vote.alias("vote")).dropna(subset="vote")
+    votes = counts.where(share >= MIN_SHARE).select(
+        "clue", "category", F.floor(share * FULL_VOTE).alias("vote")
+    )
+    commonest = examples.groupBy("category").agg(F.sum("count").alias("lines")).agg(_leader("lines"))
+    return votes.union(commonest.select(F.lit(FALLBACK_CLUE), "*", F.lit(0)))
 
 
 def predict(lines: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted_category` and its `confidence`, which is its share of the votes.
 
-    Lines with the same texts are scored once. The category is null only for an empty model.
+    Lines with the same texts are scored once. The category is null only for an untrained model.
     """
-    lines = _with_texts(lines)
-    votes = (
-        _clues(lines.select("texts").distinct())
+    winners = (
+        _clues(_with_text_key(lines.select(*TEXTS).distinct()), "text_key")
         .join(model, "clue")
-        .groupBy("texts", "category")
+        .groupBy("text_key", "category")
         .agg(F.sum("vote").alias("votes"))
+        .groupBy("text_key")
+        .agg(
+            _leader("votes").alias("predicted_category"),
+            # One clue's worth of abstention keeps scant evidence from looking certain.
+            (F.max("votes") / (F.sum("votes") + FULL_VOTE)).alias("confidence"),
+        )
     )
-    # One clue's worth of abstention keeps a line with hardly any evidence from looking certain.
-    winners = votes.groupBy("texts").agg(
-        F.min(F.struct(-F.col("votes"), "category"))["category"].alias("predicted_category"),
-        (F.max("votes") / (F.sum("votes") + FULL_VOTE)).alias("confidence"),
+    commonest = model.where(F.col("clue") == FALLBACK_CLUE).select("category").scalar()
+    return (
+        _with_text_key(lines)
+        .join(winners, "text_key", "left")
+        .withColumn("predicted_category", F.coalesce("predicted_category", commonest))
+        .fillna(0.0, "confidence")
+        .drop("text_key")
     )
-    return lines.join(winners, "texts", "left").fillna(0.0, "confidence").drop("texts")

@@ -97,7 +97,7 @@ def _closest_names(products: DataFrame, catalogue: DataFrame) -> DataFrame:
     """For each brand and name on receipts, the `listed_key` of the brand's closest listed name."""
     bought = products.select(*NAME).join(catalogue, "brand_key", "left_semi")
     both = bought.withColumn("is_listed", F.lit(False)).union(catalogue.select(*NAME, F.lit(True)))
-    keyed = with_spelling_keys(checkpoint(both.distinct()), "name_key")
+    keyed = with_spelling_keys(checkpoint(both.distinct()), "name_key", deletions=1)
     listed = keyed.where("is_listed").select(
         "brand_key", "spelling_key", F.col("name_key").alias("listed_key")
     )

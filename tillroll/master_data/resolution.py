@@ -26,7 +26,8 @@ class MasterData:
 
     @cached_property
     def index(self) -> DataFrame:
-        return brand_index.entries(self.sources["brand_master"], self.sources["brand_aliases"])
+        entries = brand_index.entries(self.sources["brand_master"], self.sources["brand_aliases"])
+        return checkpoint(entries)
 
     @cached_property
     def brand_texts(self) -> DataFrame:

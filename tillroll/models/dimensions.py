@@ -129,17 +129,11 @@ def category(category_hierarchy: DataFrame) -> DataFrame:
 
 def user(staged_users: DataFrame, staged_lines: DataFrame, as_of: date) -> DataFrame:
     """Each panelist's activity, without name, email or login."""
-    # Lines collapse to visits first, which also spreads a very busy account over many tasks.
-    visits = staged_lines.groupBy("user_id", "receipt_id", "store_name").agg(
-        F.count("*").alias("items"),
-        F.min("transaction_date").alias("first_date"),
-        F.max("transaction_date").alias("last_date"),
-    )
-    activity = visits.groupBy("user_id").agg(
+    activity = staged_lines.groupBy("user_id").agg(
         F.count_distinct("receipt_id").alias("receipts"),
-        F.sum("items").alias("items"),
-        F.min("first_date").alias("first_transaction_date"),
-        F.max("last_date").alias("last_transaction_date"),
+        F.count("*").alias("items"),
+        F.min("transaction_date").alias("first_transaction_date"),
+        F.max("transaction_date").alias("last_transaction_date"),
         F.count_distinct("store_name").alias("stores"),
     )
     return staged_users.join(activity, "user_id", "left").select(

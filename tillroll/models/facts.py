@@ -1,8 +1,9 @@
 """The purchase fact, and the joins that attach dimension attributes to it.
 
 The `with_...` joins need only their key column, so marts aggregate first and attach attributes
-to the far smaller result. None forces a broadcast: Spark broadcasts a lookup while its size is
-under the session's threshold and otherwise shuffles, splitting hot keys.
+to the far smaller result. Only tables that the calendar bounds are broadcast by force. Spark
+broadcasts any other lookup while its size is under the session's threshold, and beyond that
+shuffles it and splits hot keys.
 """
 
 from pyspark.sql import DataFrame
@@ -27,10 +28,19 @@ STORE_ATTRIBUTES = ("retailer_group", "store_type", "is_discounter")
 BRAND_ATTRIBUTES = ("is_private_label", "brand_retailer_owner", "manufacturer")
 
 
+def user_keys(raw_users: DataFrame) -> DataFrame:
+    """The `user_key` of every known `user_id`."""
+    return raw_users.select(F.col("id").alias("user_id"), user_key("id"))
+
+
 def transactions(staged_lines: DataFrame, raw_users: DataFrame) -> DataFrame:
     """One row per staged line of a known panelist, under the surrogate key."""
-    panelists = raw_users.select(F.col("id").alias("user_id"), user_key("id"))
-    return staged_lines.join(panelists, "user_id").select(
+    return as_fact(staged_lines.join(user_keys(raw_users), "user_id"))
+
+
+def as_fact(keyed_lines: DataFrame) -> DataFrame:
+    """Staged lines that have their `user_key`, in the columns of the fact."""
+    return keyed_lines.select(
         "transaction_id",
         F.col("transaction_date").alias("date_key"),
         "store_name",
@@ -61,8 +71,14 @@ def with_month(rows: DataFrame) -> DataFrame:
 
 
 def with_calendar(rows: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """Add the calendar attributes of `date_key`."""
-    return rows.join(dim_time.select("date_key", *CALENDAR_ATTRIBUTES), "date_key", "left")
+    """Add the calendar attributes of `date_key`, one of 2,557 days."""
+    days = dim_time.select("date_key", *CALENDAR_ATTRIBUTES)
+    return rows.join(F.broadcast(days), "date_key", "left")
+
+
+def with_panel_size(rows: DataFrame, panel_sizes: DataFrame) -> DataFrame:
+    """Add the `panel_size` of `year_month`, one of the calendar's 84; null for the null month."""
+    return rows.join(F.broadcast(panel_sizes), "year_month", "left")
 
 
 def with_store(rows: DataFrame, stores: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def category_performance(
     market = ["year_month", "granular_category"]
     market_spend = purchases.groupBy(*market).agg(spend().alias("market_spend"))
 
-    cells = cells.join(market_spend, market, "left").join(panel_sizes, "year_month", "left")
+    cells = facts.with_panel_size(cells.join(market_spend, market, "left"), panel_sizes)
     cells = facts.with_category_group(cells, dim_category)
     cells = facts.with_brand(facts.with_store(cells, stores), brand_master)
     return cells.select(

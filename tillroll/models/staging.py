@@ -71,6 +71,11 @@ def clean_lines(raw_lines: DataFrame) -> DataFrame:
     )
 
 
+def product_lines(raw_lines: DataFrame) -> DataFrame:
+    """The cleaned lines that are purchases, whatever became of their receipt."""
+    return clean_lines(raw_lines).where(is_product_line())
+
+
 def completed_receipt_ids(raw_receipts: DataFrame) -> DataFrame:
     """The `receipt_id` of every receipt that was processed to the end."""
     return raw_receipts.where(has_status("COMPLETED")).select(F.col("id").alias("receipt_id"))
@@ -85,7 +90,7 @@ def of_completed_receipts(lines: DataFrame, raw_receipts: DataFrame) -> DataFram
 
 def transactions(raw_lines: DataFrame, raw_receipts: DataFrame) -> DataFrame:
     """The cleaned product lines of completed receipts."""
-    return of_completed_receipts(clean_lines(raw_lines).where(is_product_line()), raw_receipts)
+    return of_completed_receipts(product_lines(raw_lines), raw_receipts)
 
 
 def receipts(raw_receipts: DataFrame) -> DataFrame:

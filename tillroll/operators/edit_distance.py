@@ -61,9 +61,10 @@ def _fork_positions(texts: DataFrame, text: str) -> DataFrame:
     )
 
 
-def with_spelling_keys(rows: DataFrame, text: str) -> DataFrame:
+def with_spelling_keys(rows: DataFrame, text: str, deletions: int = MAX_EDITS) -> DataFrame:
     """Repeat each row once per `spelling_key`; rows whose texts are close share at least one.
 
+    With one deletion there are far fewer keys, which still catch one edit or two swapped letters.
     Keys are comparable only within one call. `rows` is read several times.
     """
     length = F.length(text)
@@ -74,7 +75,7 @@ def with_spelling_keys(rows: DataFrame, text: str) -> DataFrame:
     )
 
     def choices(deletion_no: int) -> Column:
-        allowed = length >= deletion_no * CHARACTERS_PER_EDIT
+        allowed = (length >= deletion_no * CHARACTERS_PER_EDIT) & F.lit(deletion_no <= deletions)
         return F.explode(F.when(allowed, F.col("_positions")).otherwise(no_deletion))
 
     later, earlier = F.col("_later"), F.col("_earlier")

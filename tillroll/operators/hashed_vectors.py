@@ -4,6 +4,9 @@ Random hyperplanes turn each vector into bits, and two vectors agree on a bit wi
 1 - angle / pi (Charikar, 2002). Vectors meet only if they agree on all bits of one of several
 bands. Further bits estimate their angle and discard most chance meetings, so only ids and a few
 words are shuffled per band, and full vectors are fetched just for promising pairs.
+
+The vectors of a text model all lean one way, and hyperplanes through the origin would leave most
+of them on one side. The hyperplanes therefore pass through the middle of the index.
 """
 
 import math
@@ -12,6 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,27 +28,39 @@ from tillroll.storage.scratch import checkpoint
 SEED = 20_240_101
 SKETCH_WORDS = 4
 SKETCH_BITS = 64 * SKETCH_WORDS
+ENTRIES_PER_BUCKET = 4
+# Seen from the centre, two vectors that should meet lie at most this many radians apart.
+MAX_ANGLE = 0.85
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Banding:
     """How vectors are hashed, and how many sketch bits may differ in a pair worth scoring."""
 
+    centre: np.ndarray
     band_bits: int
     bands: int
     max_differing_bits: int
 
     @classmethod
-    def for_index(cls, entries: int, min_similarity: float, miss_rate: float) -> "Banding":
-        """Bands that miss a pair at `min_similarity` with probability `miss_rate` at most.
+    def for_index(
+        cls, entries: int, mean: np.ndarray, min_similarity: float, miss_rate: float
+    ) -> "Banding":
+        """Bands that miss a typical pair at `min_similarity` with probability `miss_rate`.
 
-        Bands lengthen with the index, so that a probe meets about one entry per band by chance.
+        Bands lengthen with the index, so that chance meetings per band stay few.
         """
-        band_bits = max(8, math.ceil(math.log2(max(entries, 1))) + 1)
-        differ = math.acos(min_similarity) / math.pi
+        gap, lean = math.sqrt(2 - 2 * min_similarity), np.linalg.norm(mean)
+        scatter = math.sqrt(max(0.0, 1 - lean**2))
+        # Within a very tight index even close pairs lie at wide angles: step back from it.
+        radius = max(scatter, gap / 2 / math.sin(MAX_ANGLE / 2))
+        centre = mean * (1 - math.sqrt(radius**2 - scatter**2) / max(lean, 1e-9))
+
+        differ = 2 * math.asin(gap / 2 / radius) / math.pi
+        band_bits = math.ceil(math.log2(max(2, entries / ENTRIES_PER_BUCKET)))
         bands = math.ceil(math.log(miss_rate) / math.log1p(-((1 - differ) ** band_bits)))
         deviation = math.sqrt(SKETCH_BITS * differ * (1 - differ))
-        return cls(band_bits, bands, math.ceil(SKETCH_BITS * differ + 4 * deviation))
+        return cls(centre, band_bits, bands, math.ceil(SKETCH_BITS * differ + 4 * deviation))
 
 
 def _hashed(rows: DataFrame, side: str, banding: Banding) -> DataFrame:
@@ -51,7 +68,7 @@ def _hashed(rows: DataFrame, side: str, banding: Banding) -> DataFrame:
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            vectors = to_matrix(batch[VECTOR])
+            vectors = unit_rows(to_matrix(batch[VECTOR])) - banding.centre
             shape = (vectors.shape[1], SKETCH_BITS + banding.bands * banding.band_bits)
             bits = vectors @ np.random.default_rng(SEED).standard_normal(shape) > 0
             sketch = np.packbits(bits[:, :SKETCH_BITS], axis=1).view(np.int64)
@@ -85,16 +102,20 @@ def approximate_best_entry(
 ) -> DataFrame:
     """Each probe with the most similar entry found and their true cosine, as `similarity`.
 
-    Both inputs hold a non-zero vector in `embedding`. An entry with at least `min_similarity` is
-    overlooked with probability `miss_rate` at most; weaker ones are found less and less often.
-    The entry's columns are null if nothing was found.
+    Both inputs hold a vector in `embedding`, the index of length 1 and the probes of any length
+    but 0. An entry at `min_similarity` is overlooked with a probability of about `miss_rate`, a
+    closer one less often, a weaker one more often. If nothing is found, the entry is all null.
     """
     # Copies of one vector would fill a bucket in every band, so each is searched only once.
     probes = checkpoint(probes.withColumn("probe_id", F.xxhash64(VECTOR)))
     distinct_probes = probes.select("probe_id", VECTOR).dropDuplicates(["probe_id"])
     index = index.withColumn("entry_id", F.xxhash64(VECTOR))
     entries = checkpoint(first_per_group(index, ["entry_id"], entry_key))
-    banding = Banding.for_index(entries.count(), min_similarity, miss_rate)
+    count, mean = entries.count(), np.zeros(1)
+    if count:
+        mean = entries.agg(Summarizer.mean(array_to_vector(F.col(VECTOR)))).first()[0].toArray()
+    # Rounded, so that the order in which tasks add up the mean cannot change a hash.
+    banding = Banding.for_index(count, mean.round(6), min_similarity, miss_rate)
 
     differing_bits = sum(
         F.bit_count(F.col("probe_sketch")[word].bitwiseXOR(F.col("entry_sketch")[word]))

@@ -20,38 +20,38 @@ from tillroll.operators.ranking import top_per_group
 
 VECTOR = "embedding"
 MAX_BROADCAST_BYTES = 64 * 2**20
-TILE_ROWS = 20_000
-SCORES_AT_ONCE = 4_000_000
+TILE_ROWS = 10_000
+SCORES_AT_ONCE = 1_000_000
 # Scores that agree to this many decimals are tied; below that they differ by float noise only.
 TIE_DECIMALS = 13
 
+# An index in memory: the entries' labels in the order in which they win ties, the distinct unit
+# vectors, and each entry's row among those. Equal vectors thus score equally to the last bit.
+_Prepared = tuple[pa.Table, np.ndarray, np.ndarray]
 
-class _Index:
-    """Index entries held in memory, in the order in which they win ties."""
-
-    def __init__(self, entries: pa.Table, keys: list[str]):
-        entries = entries.sort_by([(key, "ascending") for key in keys])
-        self.labels = entries.drop_columns(VECTOR)
-        # Equal vectors are scored once, so their scores are equal to the last bit.
-        self.vectors, self.vector_of_entry = np.unique(
-            unit_rows(to_matrix(entries[VECTOR])), axis=0, return_inverse=True
-        )
-
-    def search(self, probes: pa.Table, count: int) -> Iterator[pa.Table]:
-        step = max(1, SCORES_AT_ONCE // len(self.labels))
-        for start in range(0, len(probes), step):
-            chunk = probes.slice(start, step)
-            rows = np.arange(len(chunk))
-            scores = (unit_rows(to_matrix(chunk[VECTOR])) @ self.vectors.T)[:, self.vector_of_entry]
-            remaining = scores.round(TIE_DECIMALS)
-            for rank_no in range(1, min(count, len(self.labels)) + 1):
-                best = remaining.argmax(axis=1)
-                remaining[rows, best] = -np.inf
-                found = chunk.drop_columns(VECTOR)
-                for name in self.labels.column_names:
-                    found = found.append_column(name, self.labels[name].take(best))
-                found = found.append_column("similarity", pa.array(scores[rows, best]))
-                yield found.append_column("rank_no", pa.array(np.full(len(rows), rank_no, "int32")))
+
+def _prepare(entries: pa.Table, keys: list[str]) -> _Prepared:
+    entries = entries.sort_by([(key, "ascending") for key in keys])
+    vectors = unit_rows(to_matrix(entries[VECTOR]))
+    return entries.drop_columns(VECTOR), *np.unique(vectors, axis=0, return_inverse=True)
+
+
+def _search(probes: pa.Table, index: _Prepared, count: int) -> Iterator[pa.Table]:
+    labels, vectors, vector_of_entry = index
+    step = max(1, SCORES_AT_ONCE // len(labels))
+    for start in range(0, len(probes), step):
+        chunk = probes.slice(start, step)
+        rows = np.arange(len(chunk))
+        scores = (unit_rows(to_matrix(chunk[VECTOR])) @ vectors.T).take(vector_of_entry, axis=1)
+        remaining = scores.round(TIE_DECIMALS)
+        for rank_no in range(1, min(count, len(labels)) + 1):
+            best = remaining.argmax(axis=1)
+            remaining[rows, best] = -np.inf
+            found = chunk.drop_columns(VECTOR)
+            for name in labels.column_names:
+                found = found.append_column(name, labels[name].take(best))
+            found = found.append_column("similarity", pa.array(scores[rows, best]))
+            yield found.append_column("rank_no", pa.array(np.full(len(rows), rank_no, "int32")))
 
 
 def nearest_entries(
@@ -94,12 +94,11 @@ def nearest_entries(
 def _search_broadcast(
     probes: DataFrame, index: DataFrame, entry_key: list[str], count: int, schema: StructType
 ) -> DataFrame:
-    shared = probes.sparkSession.sparkContext.broadcast(index.toArrow())
+    shared = probes.sparkSession.sparkContext.broadcast(_prepare(index.toArrow(), entry_key))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = _Index(shared.value, entry_key)
         for batch in batches:
-            for found in entries.search(pa.table(batch), count):
+            for found in _search(pa.table(batch), shared.value, count):
                 yield from found.to_batches()
 
     return probes.mapInArrow(search, schema)
@@ -122,7 +121,7 @@ def _search_tiles(
     def search(tile: pa.Table, shard: pa.Table) -> pa.Table:
         if len(tile) == 0 or len(shard) == 0:
             return nothing
-        entries = _Index(shard.drop_columns(grid), entry_key)
-        return pa.concat_tables(entries.search(tile.drop_columns(grid), count))
+        entries = _prepare(shard.drop_columns(grid), entry_key)
+        return pa.concat_tables(_search(tile.drop_columns(grid), entries, count))
 
     return probes.groupBy(*grid).cogroup(index.groupBy(*grid)).applyInArrow(search, schema)

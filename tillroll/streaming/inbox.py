@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.joins import shuffle_partitions
 from tillroll.sources import schemas
 from tillroll.storage import files
 
 BACKFILL_BATCHES = 3
-ROWS_PER_FILE = 2_000_000
+MIN_ROWS_PER_FILE = 30_000
 
 
 @dataclass(frozen=True)
@@ -34,16 +35,21 @@ class Inbox:
         The history arrives in order of `created_at`, as it did when it was live. An inbox that
         has been filled before is left as it is, so that a restarted stream finds the same files.
         """
-        if not files.is_complete(self.spark, self.folder):
-            file_count = max(batches, math.ceil(history.count() / ROWS_PER_FILE))
-            in_order = history.repartitionByRange(file_count, "created_at", "id")
-            in_order.write.options(**files.WRITE_OPTIONS).parquet(self.folder, mode="overwrite")
-        landed = files.glob(self.spark, f"{self.folder}/*.parquet")
-        ordered_marker = f"{self.folder}/_ORDERED"
-        if not files.exists(self.spark, ordered_marker):
-            # A stream takes files by age, but the tasks that wrote them ended in any order.
-            now = int(time.time())
-            for age, path in enumerate(reversed(landed), start=1):
-                files.set_modified(self.spark, path, (now - age) * 1000)
-            files.write_text(self.spark, ordered_marker, "")
-        return self.stream(max(1, math.ceil(len(landed) / batches)))
+        marker = f"{self.folder}/_BACKFILLED"
+        if not files.exists(self.spark, marker):
+            self._land_in_order(history, batches)
+            files.write_text(self.spark, marker, "")
+        return self.stream(max(1, math.ceil(len(self._files()) / batches)))
+
+    def _land_in_order(self, history: DataFrame, batches: int) -> None:
+        worthwhile = math.ceil(history.count() / batches / MIN_ROWS_PER_FILE)
+        files_per_batch = max(1, min(worthwhile, shuffle_partitions(self.spark)))
+        in_order = history.repartitionByRange(batches * files_per_batch, "created_at", "id")
+        in_order.write.options(**files.WRITE_OPTIONS).parquet(self.folder, mode="overwrite")
+        # A stream takes files by age, but the tasks that wrote them ended in any order.
+        now = int(time.time())
+        for age, path in enumerate(reversed(self._files()), start=1):
+            files.set_modified(self.spark, path, (now - age) * 1000)
+
+    def _files(self) -> list[str]:
+        return files.glob(self.spark, f"{self.folder}/*.parquet")

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.config import DEFAULT_AS_OF
 from tillroll.master_data.resolution import MasterData
 from tillroll.sources.tables import Sources
-from tillroll.storage.scratch import checkpoint
 from tillroll.storage.warehouse import Warehouse
-from tillroll.streaming import queries
+from tillroll.streaming import live_tables
 from tillroll.streaming.inbox import Inbox
 from tillroll.streaming.running import StreamRunner
 
@@ -29,13 +28,17 @@ def stream_staged_lines(
     source: str,
     target: str | None = None,
     interval: str | None = None,
-    max_disorder: str | None = None,
+    max_disorder: str | None = "30 days",
 ) -> DataFrame:
-    """Pair the streams of lines and receipts, and append the clean product lines to a table."""
+    """Pair the streams of lines and receipts, and append the clean product lines to a table.
+
+    The history arrives in order, so all of it is paired. Later files may be `max_disorder` out of
+    order, which bounds the state; pass None to accept any order and keep all state.
+    """
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
     lines = _stream("raw_transactions", sources, runner)
     receipts = _stream("raw_receipts", sources, runner)
-    return queries.staged_lines(runner, lines, receipts, max_disorder)
+    return live_tables.staged_lines(runner, lines, receipts, max_disorder)
 
 
 def stream_daily_category_store(
@@ -44,7 +47,7 @@ def stream_daily_category_store(
     """Keep daily buyers, receipts and spend per parent category and store current."""
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
     lines = _stream("raw_transactions", sources, runner)
-    return queries.daily_category_store(runner, lines, sources)
+    return live_tables.daily_category_store(runner, lines, sources)
 
 
 def stream_panelist_activity(
@@ -57,7 +60,7 @@ def stream_panelist_activity(
     """Keep every panelist's receipts, items, stores, dates and active flag current."""
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
     lines = _stream("raw_transactions", sources, runner)
-    return queries.panelist_activity(runner, lines, sources, as_of)
+    return live_tables.panelist_activity(runner, lines, sources, as_of)
 
 
 def stream_brand_review_queue(
@@ -66,7 +69,7 @@ def stream_brand_review_queue(
     """Match each brand text when it first appears, and queue the doubtful ones once for review."""
     master, runner = MasterData.open(spark, source), StreamRunner(Warehouse(spark, target), interval)
     lines = _stream("raw_transactions", master.sources, runner)
-    return queries.brand_review_queue(runner, lines, master.sources, checkpoint(master.index))
+    return live_tables.brand_review_queue(runner, lines, master.sources, master.index)
 
 
 def stream_upload_freshness(
@@ -74,4 +77,4 @@ def stream_upload_freshness(
 ) -> DataFrame:
     """Keep daily counts of all, failed, late and slowly processed uploads per channel."""
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
-    return queries.upload_freshness(runner, _stream("raw_receipts", sources, runner))
+    return live_tables.upload_freshness(runner, _stream("raw_receipts", sources, runner))

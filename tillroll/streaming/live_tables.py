@@ -5,7 +5,7 @@ No result depends on how the input is cut into batches.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import interval, utc_instant
@@ -13,19 +13,27 @@ from tillroll.functions.numbers import as_double, exact
 from tillroll.functions.text import trimmed
 from tillroll.master_data import brand_matching, brand_names
 from tillroll.models import dimensions, facts, staging
+from tillroll.operators.joins import salted_join
 from tillroll.sources.tables import Sources
 from tillroll.streaming.distinct import RunningFigures, sightings
 from tillroll.streaming.running import StreamRunner
 
 # Lines read later than this after their receipt's upload are left to the batch build.
 PAIRING_WINDOW = timedelta(days=7)
-# A receipt's lines are spread over this many state partitions, each with a copy of the receipt.
+# Spark does not split hot join keys in a stateful stream. So the lines of one receipt, or of one
+# account, are spread over this many partitions, each with a copy of the row that they join.
 RECEIPT_COPIES = 4
+USER_COPIES = 16
 LATE_AFTER_DAYS = 7
 # An upload should be processed within this time.
 FRESHNESS_GOAL = timedelta(hours=4)
 
 
+def _event_time() -> Column:
+    """When a row was created. A watermark starts in 1970 and would drop anything older."""
+    return F.greatest(utc_instant("created_at"), F.timestamp_seconds(F.lit(1)))
+
+
 def staged_lines(
     runner: StreamRunner,
     raw_lines: DataFrame,
@@ -39,36 +47,26 @@ def staged_lines(
     that behind the newest. Rows that can no longer be paired then leave the state. Without the
     promise any order of arrival works, and the state keeps every row.
     """
-    lines = staging.clean_lines(raw_lines).where(staging.is_product_line())
-    lines = lines.dropna(subset="created_at").withColumns(
-        {
-            "read_at": utc_instant("created_at"),
-            "line_copy": F.pmod(F.hash("transaction_id"), receipt_copies),
-        }
-    )
+    lines = staging.product_lines(raw_lines)
+    lines = lines.dropna(subset="created_at").withColumn("read_at", _event_time())
     receipts = staging.receipts(raw_receipts.dropna(subset="created_at")).select(
-        F.col("receipt_id").alias("upload_id"),
-        F.explode(F.sequence(F.lit(0), F.lit(receipt_copies - 1))).alias("receipt_copy"),
+        "receipt_id",
         "store_branch",
         "source",
         F.col("created_at").alias("uploaded_at"),
-        utc_instant("created_at").alias("sent_at"),
+        _event_time().alias("sent_at"),
     )
     if max_disorder:
         lines = lines.withWatermark("read_at", max_disorder)
         receipts = receipts.withWatermark("sent_at", max_disorder)
 
     uploaded_at, sent_at = F.col("uploaded_at"), F.col("sent_at")
-    paired = lines.join(
-        receipts,
-        [
-            F.col("receipt_id") == F.col("upload_id"),
-            F.col("line_copy") == F.col("receipt_copy"),
-            F.col("created_at").between(uploaded_at, uploaded_at + interval(PAIRING_WINDOW)),
-            # The same bound on the event times, from which Spark learns what state to drop. It
-            # has a day to spare, because Spark adds to these in the session's time zone.
-            F.col("read_at").between(sent_at, sent_at + interval(PAIRING_WINDOW + timedelta(1))),
-        ],
+    paired = (
+        salted_join(lines, receipts, "receipt_id", "transaction_id", receipt_copies)
+        .where(F.col("created_at").between(uploaded_at, uploaded_at + interval(PAIRING_WINDOW)))
+        # The same bound on the event times, from which Spark learns what state to drop. It has a
+        # day to spare, because Spark adds to these in the session's time zone.
+        .where(F.col("read_at").between(sent_at, sent_at + interval(PAIRING_WINDOW + timedelta(1))))
     )
     return runner.append(
         "streamed_lines",
@@ -92,8 +90,11 @@ def staged_lines(
 
 
 def _fact_rows(raw_lines: DataFrame, sources: Sources) -> DataFrame:
-    staged = staging.transactions(raw_lines, sources["raw_receipts"])
-    return facts.transactions(staged, sources["raw_users"])
+    lines = staging.product_lines(raw_lines)
+    completed = staging.completed_receipt_ids(sources["raw_receipts"])
+    staged = salted_join(lines, completed, "receipt_id", "transaction_id", RECEIPT_COPIES)
+    panelists = facts.user_keys(sources["raw_users"])
+    return facts.as_fact(salted_join(staged, panelists, "user_id", "transaction_id", USER_COPIES))
 
 
 def daily_category_store(runner: StreamRunner, raw_lines: DataFrame, sources: Sources) -> DataFrame:

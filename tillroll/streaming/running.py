@@ -68,8 +68,6 @@ class StreamRunner:
         `to_rows` turns a batch of updates, and the table as it is so far, into the rows to merge.
         """
         table = self.warehouse.keyed(name, keys)
-        if not table.exists():
-            table.merge(to_rows(empty_like(updates), table), version=0)
 
         def merge(batch: DataFrame, batch_no: int) -> None:
             # Caching runs the stateful step exactly once and in full. It must run even for a
@@ -82,9 +80,13 @@ class StreamRunner:
                 batch.unpersist()
 
         self._run(name, updates.writeStream.outputMode("update").foreachBatch(merge))
+        if not table.exists():
+            # Nothing has arrived yet. Version 0 leaves the later numbers to the batches.
+            table.merge(to_rows(empty_like(updates), table), version=0)
         return table.read()
 
     def _run(self, name: str, writer: DataStreamWriter) -> None:
         progress = self.warehouse.path(f"stream_progress/{name}")
         with _defaults(self.warehouse.spark, STATE_SETTINGS):
-            writer.trigger(**self.trigger).start(checkpointLocation=progress).awaitTermination()
+            query = writer.trigger(**self.trigger).start(checkpointLocation=progress)
+        query.awaitTermination()
