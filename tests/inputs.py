@@ -35,7 +35,9 @@ def write_table(path: Path | str, table: str, rows: list[dict]) -> None:
 def write_inputs(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables. Unless given, the lines' receipts are completed and users known."""
     lines = tables.get("raw_transactions", [])
-    tables.setdefault("raw_receipts", [receipt(id=key) for key in {row["receipt_id"] for row in lines}])
+    tables.setdefault(
+        "raw_receipts", [receipt(id=key) for key in {row["receipt_id"] for row in lines}]
+    )
     tables.setdefault("raw_users", [user(key) for key in {row["user_id"] for row in lines}])
     assert tables.keys() <= TABLES.keys()
     for table in TABLES:
@@ -91,7 +93,12 @@ def vector(*leading: float | None) -> list[float | None]:
 
 def brand(name: str, *leading: float, **values) -> dict:
     embedding = vector(*leading) if leading else None
-    return {"master_brand": name, "embedding_string": name.lower(), "embedding": embedding, **values}
+    return {
+        "master_brand": name,
+        "embedding_string": name.lower(),
+        "embedding": embedding,
+        **values,
+    }
 
 
 def alias(name: str | None, text: str | None, *leading: float) -> dict:

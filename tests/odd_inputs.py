@@ -155,19 +155,29 @@ def _master_data() -> dict[str, list[dict]]:
             {"store_name": "Corner", "retailer_group": "Corner, Ltd", "is_discounter": True},
             {"store_name": "Hyper", "retailer_group": "", "store_type": "Large"},
         ],
-        "category_hierarchy": [category("Milk"), category('Bread, "rye"', "Bakery"), category("Coupon")],
+        "category_hierarchy": [
+            category("Milk"),
+            category('Bread, "rye"', "Bakery"),
+            category("Coupon"),
+        ],
         "brand_master": [
             brand("Moo", 1.0, manufacturer="Dairy Co"),
             brand("MOO", 1.0, manufacturer="Dairy Co", retailer_owner="Hyper"),
-            brand("Own", retailer_owner="Corner, Ltd", is_private_label=True, embedding_string=None),
+            brand(
+                "Own", retailer_owner="Corner, Ltd", is_private_label=True, embedding_string=None
+            ),
         ],
         "brand_aliases": [*aliases, aliases[0], alias(None, "mu"), *[alias(None, None)] * 2],
         "brand_vectors": [text_vector("Mooo", 9.0, 1.0), text_vector("Ｚ", 0.0, 0.0, 1.0)] * 2
         + [text_vector("mu", 4.0, 2.0), text_vector("😀", -1.0), text_vector(" ")],
         "lookup_lines": [
-            *lookup("holidays", '2026-03-31,"A, b",,', "2026-03-31,Again,,", "2026-02-30,x,,", ",y,,"),
+            *lookup(
+                "holidays", '2026-03-31,"A, b",,', "2026-03-31,Again,,", "2026-02-30,x,,", ",y,,"
+            ),
             *lookup("brand_ignore", " misc", '""', "a,b"),
-            *lookup("brand_categories", "Moo,Milk", "Moo,Milk", "MOO,Milk", "Gone,", ",", "Own,Coupon"),
+            *lookup(
+                "brand_categories", "Moo,Milk", "Moo,Milk", "MOO,Milk", "Gone,", ",", "Own,Coupon"
+            ),
             *lookup(
                 "product_categories",
                 'whole milk,"Bread, ""rye""",',
@@ -176,7 +186,9 @@ def _master_data() -> dict[str, list[dict]]:
                 ",Milk,ann",
                 ",,",
             ),
-            *lookup("subscriptions", "a,,,", "A,Dairy|,Corner|,", "A,,,2026-03", "b/c,Toys,,", ",,,"),
+            *lookup(
+                "subscriptions", "a,,,", "A,Dairy|,Corner|,", "A,,,2026-03", "b/c,Toys,,", ",,,"
+            ),
             *lookup("census", "MALE,18-24,1,7", "FEMALE,18-24,2,3", "FEMALE,65+,1,0", "MALE,65+,,"),
         ],
     }

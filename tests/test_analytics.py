@@ -56,9 +56,15 @@ def test_subtotals_keep_real_nulls_apart_and_count_a_buyer_once(spark, inputs):
 
 def test_lines_are_placed_by_their_receipt_and_none_is_lost(spark, inputs):
     source = inputs(
-        raw_transactions=[line(), line(store_name="Misread", item_price=6.0), line(receipt_id="r2")],
+        raw_transactions=[
+            line(),
+            line(store_name="Misread", item_price=6.0),
+            line(receipt_id="r2"),
+        ],
         raw_receipts=[receipt(id="r1", store_branch="Newtwn"), receipt(id="r2", store_name=None)],
-        map_responses=[reply([shop(number, city="Newtown", province=" North ") for number in (1, 2)])],
+        map_responses=[
+            reply([shop(number, city="Newtown", province=" North ") for number in (1, 2)])
+        ],
         store_lookup=[{"store_name": "Corner", "retailer_group": "Corner Group"}],
     )
     assert rows(jobs.regional_retailer_share(spark, source).drop("year_month")) == [
@@ -71,8 +77,10 @@ def test_lines_are_placed_by_their_receipt_and_none_is_lost(spark, inputs):
 def test_exactly_eighty_percent_of_an_even_median_is_a_promotion(spark, inputs):
     prices = [0.56, 0.57, 0.69, 0.71, 0.8, 0.9]
     source = inputs(raw_transactions=[line(unit_price=price, store_name=None) for price in prices])
-    assert rows(jobs.promo_detection(spark, source), "unit_price", "reference_price") == [(0.56, 0.7)]
-    assert rows(jobs.mart_promo_intelligence(spark, source), "judged_lines", "promo_lines") == [(6, 1)]
+    promoted = jobs.promo_detection(spark, source)
+    mart = jobs.mart_promo_intelligence(spark, source)
+    assert rows(promoted, "unit_price", "reference_price") == [(0.56, 0.7)]
+    assert rows(mart, "judged_lines", "promo_lines") == [(6, 1)]
 
 
 def test_a_rolling_baseline_reaches_back_exactly_ninety_days(spark, inputs):
@@ -87,7 +95,9 @@ def test_a_rolling_baseline_reaches_back_exactly_ninety_days(spark, inputs):
 
 def test_retention_lists_silent_months_and_returns(spark, inputs):
     days = [date(2015, 1, 1), date(2025, 12, 1), date(2026, 2, 1), date(2026, 4, 1)]
-    retention = jobs.panel_retention(spark, inputs(raw_transactions=[line(date=day) for day in days]))
+    retention = jobs.panel_retention(
+        spark, inputs(raw_transactions=[line(date=day) for day in days])
+    )
     assert by_key(retention, "months_since", "active_panelists") == {0: 1, 1: 0, 2: 1, 3: 0}
 
 
@@ -95,26 +105,33 @@ def test_cell_weights_follow_the_census(spark, inputs):
     genders = {"a": "MALE", "b": "MALE", "c": "FEMALE", "d": "FEMALE", "e": "FEMALE", "f": "OTHER"}
     source = inputs(
         raw_transactions=[line(user_id=name) for name in [*genders, "no profile"]],
-        raw_user_profiles=[profile(name, gender=g, age_range="25-34") for name, g in genders.items()],
+        raw_user_profiles=[
+            profile(name, gender=g, age_range="25-34") for name, g in genders.items()
+        ],
         lookup_lines=lookup(
             "census", "MALE,25-34,1,9", "MALE,25-34,1,9", "FEMALE,25-34,,82", ",25-34,1,500"
         ),
     )
     weights = by_key(jobs.panel_weights(spark, source), "user_key", "panel_weight")
     expected = {"a": 0.45, "c": 0.82 / 0.6, "f": 1.0, "no profile": 1.0}
-    assert {name: weights[md5(name.encode()).hexdigest()] for name in expected} == pytest.approx(expected)
+    for name, weight in expected.items():
+        assert weights[md5(name.encode()).hexdigest()] == pytest.approx(weight)
 
 
 def test_raked_weights_reproduce_every_census_margin(spark, sample):
     weights = jobs.raked_panel_weights(spark, sample).toPandas()
     assert set(weights[~weights.is_raked].panel_weight) == {1.0}
     raked = weights[weights.is_raked].astype({"household_size": int})
-    census = [row for row in defined_rows(sample, "load_lookup_files") if row["file_name"] == "census.csv"]
+    census = [
+        row for row in defined_rows(sample, "load_lookup_files") if row["file_name"] == "census.csv"
+    ]
     for place, trait in enumerate(weighting.RAKED_TRAITS, start=1):
         population = Counter()
         for row in filter(lambda row: row["field_4"], census):
             population[row[f"field_{place}"]] += int(row["field_4"])
-        expected = {answer: len(raked) * size / population.total() for answer, size in population.items()}
+        expected = {
+            answer: len(raked) * size / population.total() for answer, size in population.items()
+        }
         reached = raked.groupby(raked[trait].astype(str)).panel_weight.sum()
         assert reached.to_dict() == pytest.approx(expected)
 
@@ -144,7 +161,9 @@ def test_sketched_reach_is_close_to_the_exact_counts(spark, sample, purchases):
     estimates = jobs.approx_buyer_reach(spark, sample).collect()
     assert {(row.period_name, row.brand_name): row.line_count for row in estimates} == lines
     for row in estimates:
-        assert row.approx_buyers == pytest.approx(len(buyers[row.period_name, row.brand_name]), rel=0.03)
+        assert row.approx_buyers == pytest.approx(
+            len(buyers[row.period_name, row.brand_name]), rel=0.03
+        )
         assert row.approx_panel_size == pytest.approx(len(buyers[row.period_name]), rel=0.03)
 
 
@@ -169,9 +188,12 @@ def test_category_sets_match_a_search_of_all_subsets(spark, sample, purchases):
 
     def described(members, count):
         by_chance = math.prod(len(holders[name]) / total for name in members)
-        return "|".join(members), len(members), count, 100 * count / total, count / total / by_chance
+        support = count / total
+        return "|".join(members), len(members), count, 100 * support, support / by_chance
 
-    expected = [described(*found) for found in extensions([], set(named.receipt_id)) if len(found[0]) > 1]
+    expected = [
+        described(*found) for found in extensions([], set(named.receipt_id)) if len(found[0]) > 1
+    ]
     assert_same_rows(jobs.frequent_category_sets(spark, sample), expected)
 
 
@@ -183,7 +205,8 @@ def test_share_intervals_agree_with_drawing_whole_panelists(spark, sample, purch
         draws = rng.multinomial(len(users), np.full(len(users), 1 / len(users)), size=10_000)
 
         def resampled(part, draws=draws.astype(float), users=users):
-            return draws @ part.groupby("user_key").item_price.sum().reindex(users, fill_value=0).values
+            spend = part.groupby("user_key").item_price.sum()
+            return draws @ spend.reindex(users, fill_value=0).to_numpy()
 
         for parent, market in lines.groupby("parent_category"):
             totals = resampled(market)

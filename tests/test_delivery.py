@@ -46,7 +46,9 @@ def test_each_client_gets_only_their_rows_once_and_in_order(spark, inputs, targe
     (header_only,) = deliveries(target)["_idle"].glob("*.csv")
     assert header_only.read_text() == ",".join(delivered.columns) + "\n"
 
-    cancelled = inputs(raw_transactions=LINES, lookup_lines=lookup("subscriptions", "narrow,Toys,,"))
+    cancelled = inputs(
+        raw_transactions=LINES, lookup_lines=lookup("subscriptions", "narrow,Toys,,")
+    )
     assert jobs.export_category_performance(spark, cancelled, target).isEmpty()
     assert list(deliveries(target)) == ["narrow"]
 
@@ -81,7 +83,7 @@ def test_report_ties_go_to_the_first_name_and_cells_are_stored_by_spend(spark, i
 
 def test_a_report_page_lists_ten_leaders_and_escapes_names(spark, inputs):
     lines = [line(normalized_brand=f"<{n}> & co", item_price=1000.0 + n) for n in range(12)]
-    (html,) = jobs.category_report_pages(spark, inputs(raw_transactions=lines)).select("html").first()
+    html = jobs.category_report_pages(spark, inputs(raw_transactions=lines)).first().html
     assert "<h1>Dairy, 2026-03</h1>" in html
     assert "<dd>&euro;12,066</dd>" in html
     assert "<table><tr><td>1</td><td>&lt;11&gt; &amp; co</td><td>&euro;1,011.00</td></tr>" in html

@@ -58,7 +58,18 @@ def test_plain_words_drop_accents_in_either_unicode_form(spark):
 
 def test_only_one_complete_object_is_readable(spark):
     whole = ["{}", ' \n{"a": [1, {"b": "]"}]} ', '{"_end": "marker"}', '{"a": 1, "a": 2}']
-    broken = [None, "", "null", "1", '"{}"', "[{}]", "<html>", '{"a": [{}', "{'a': 1}", '{"a": NaN}']
+    broken = [
+        None,
+        "",
+        "null",
+        "1",
+        '"{}"',
+        "[{}]",
+        "<html>",
+        '{"a": [{}',
+        "{'a': 1}",
+        '{"a": NaN}',
+    ]
     broken += ["{} x", "{}{}", "{},{}", "{}]", "{},{}]", '{"a": 1,}', '{"a": "cut']
     got = evaluate(spark, "string", whole + broken, json.is_one_object("value"))
     assert got == [True] * len(whole) + [False] * len(broken)

@@ -55,7 +55,9 @@ def test_segments_are_compact_and_repeatable(spark, sample):
     parents = segments.parent_categories(panel.dim_category)
     found = segments.spend_profiles(panel.fact_transactions, panel.dim_category, parents)
     profiles = np.array([row.profile for row in found.orderBy("user_key").collect()])
-    centres = np.array([profiles[members.segment_id == segment].mean(axis=0) for segment in range(6)])
+    centres = np.array(
+        [profiles[members.segment_id == segment].mean(axis=0) for segment in range(6)]
+    )
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
     own = distances[np.arange(len(members)), members.segment_id]
     assert members.distance.to_numpy() == pytest.approx(own)
@@ -72,7 +74,9 @@ def test_as_many_segments_are_used_as_the_profiles_allow(spark, inputs, distinct
         for name, price in [("Milk", 1.0), ("Bread", 20.0**n)]
     ]
     hierarchy = [category("Milk"), category("Bread", "Bakery")]
-    members = jobs.shopper_segments(spark, inputs(raw_transactions=lines, category_hierarchy=hierarchy))
+    members = jobs.shopper_segments(
+        spark, inputs(raw_transactions=lines, category_hierarchy=hierarchy)
+    )
     assert rows(members.select("segment_id").distinct()) == [(segment,) for segment in range(used)]
 
 

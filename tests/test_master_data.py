@@ -35,7 +35,11 @@ def at_cosine(text, cosine):
 
 
 def test_the_index_sets_unusable_entries_aside_and_upserts_the_rest(spark, inputs, target):
-    aliases = [alias("Bare", "bar", 0.0, 5.0), alias("Bare", "bar", 3.0, 4.0), alias("Bare", "bar", 0.0)]
+    aliases = [
+        alias("Bare", "bar", 0.0, 5.0),
+        alias("Bare", "bar", 3.0, 4.0),
+        alias("Bare", "bar", 0.0),
+    ]
     aliases += [alias("Gone", "gon", 1.0), alias("Moo", None, 1.0)]
     first = inputs(brand_master=[brand("Moo", 3.0, 4.0), brand("Bare")], brand_aliases=aliases)
     changed = inputs(brand_master=[brand("Moo", 2.0, manufacturer="Dairy Co")])
@@ -45,7 +49,8 @@ def test_the_index_sets_unusable_entries_aside_and_upserts_the_rest(spark, input
         return rows(index.selectExpr("entry_text", "slice(embedding, 1, 2)", "manufacturer"))
 
     assert entries(first) == entries(first) == [("bar", [0.0, 1.0], ""), ("moo", [0.6, 0.8], "")]
-    assert by_key(Warehouse(spark, target).read("rejected_index_entries"), "entry_text", "problem") == {
+    rejected = Warehouse(spark, target).read("rejected_index_entries")
+    assert by_key(rejected, "entry_text", "problem") == {
         "bar": "all_zero",
         "bare": "no_vector",
         "gon": "unknown_brand",
@@ -74,24 +79,31 @@ def test_confidence_is_judged_before_rounding(spark, inputs, target):
     ]
     queued = [row["input_brand"] for row in csv_lines(f"{target}/brands_for_review.csv")]
     assert queued == ["almost", "no vector", "zero"]
-    assert rows(Warehouse(spark, target).read("confident_brand_matches"), "input_brand") == [("sure",)]
+    accepted = Warehouse(spark, target).read("confident_brand_matches")
+    assert rows(accepted, "input_brand") == [("sure",)]
 
 
 def test_an_empty_index_matches_nothing_and_loses_nothing(spark, inputs):
     source = inputs(raw_transactions=branded("new"), brand_vectors=[text_vector("new", 1.0)])
     assert rows(jobs.match_new_brands(spark, source)) == [("new", "", 0.0, False, False, "", "")]
-    assert rows(jobs.approx_brand_matches(spark, source)) == [("new", None, None, None, None, False)]
+    approximate = jobs.approx_brand_matches(spark, source)
+    assert rows(approximate) == [("new", None, None, None, None, False)]
 
 
 def test_brand_rules_apply_in_order(spark, inputs):
     source = inputs(
         raw_transactions=branded("Misc", "misc", " moo\t", "MU", "orphan", "Mooo", "Far"),
         brand_master=[brand("Misc"), brand("Moo", 1.0), brand("Emu")],
-        brand_aliases=[alias("Emu", "moo"), alias("Moo", "mu"), alias("Emu", "mu"), alias("X", "orphan")],
+        brand_aliases=[
+            alias("Emu", "moo"),
+            alias("Moo", "mu"),
+            alias("Emu", "mu"),
+            alias("X", "orphan"),
+        ],
         brand_vectors=[at_cosine("Mooo", 0.99), at_cosine("MU", 0.99), at_cosine("Far", 0.5)],
         lookup_lines=lookup("brand_ignore", "MISC"),
     )
-    assert rows(jobs.resolve_brands(spark, source), "input_brand", "master_brand", "resolved_by") == [
+    assert rows(jobs.resolve_brands(spark, source).drop("line_count")) == [
         (" moo\t", "Moo", "name"),
         ("Far", None, "unresolved"),
         ("MU", "Emu", "alias"),
@@ -107,7 +119,12 @@ def test_merging_aliases_twice_changes_nothing(spark, inputs, target):
     source = inputs(
         raw_transactions=branded(*texts),
         brand_master=[brand("Moo", 1.0)],
-        brand_aliases=[alias("Moo", "mu"), alias("Moo", "mu"), alias("Moo", "m."), alias(None, "x")],
+        brand_aliases=[
+            alias("Moo", "mu"),
+            alias("Moo", "mu"),
+            alias("Moo", "m."),
+            alias(None, "x"),
+        ],
         brand_vectors=[at_cosine(text, 0.99) for text in texts],
     )
     expected = [("Moo", "m.", "manual", 0), ("Moo", "mooo", "auto", 2), ("Moo", "mu", "manual", 1)]
@@ -126,7 +143,10 @@ def test_approximate_matches_find_the_close_ones_of_the_sample(spark, sample):
 
 def test_purchases_outvote_a_slightly_nearer_vector(spark, inputs):
     source = inputs(
-        raw_transactions=[line(normalized_brand="Mo."), line(normalized_brand="Mlk", store_name=None)],
+        raw_transactions=[
+            line(normalized_brand="Mo."),
+            line(normalized_brand="Mlk", store_name=None),
+        ],
         brand_vectors=[text_vector("Mo.", 1.0), text_vector("Mlk", 0.0, 0.0, 1.0)],
         brand_master=[
             brand("Mop", 1.0, 0.1, retailer_owner="Rival"),
@@ -140,7 +160,10 @@ def test_purchases_outvote_a_slightly_nearer_vector(spark, inputs):
     ranked = jobs.rerank_brand_candidates(spark, source)
     assert ranked.count() == 8
     evidence = ["master_brand", "vector_rank", "category_score", "ownership_score"]
-    assert rows(ranked.where("rank_no = 1"), *evidence) == [("Malko", 2, 0.5, 0.5), ("Moo", 2, 1.0, 1.0)]
+    assert rows(ranked.where("rank_no = 1"), *evidence) == [
+        ("Malko", 2, 0.5, 0.5),
+        ("Moo", 2, 1.0, 1.0),
+    ]
 
 
 def test_the_default_encoder_puts_aliases_near_their_brands(spark, sample):
@@ -176,6 +199,18 @@ def test_another_encoder_can_be_plugged_in_and_is_checked(spark, inputs):
         jobs.encode_brand_names(spark, source, load_encoder=constant(3))
 
 
+def test_texts_without_stored_vectors_are_matched_by_the_encoder(spark, inputs):
+    source = inputs(
+        raw_transactions=branded("CREME D'OR", "Crme dor", "Crème d'Or"),
+        brand_master=[brand("Crème d'Or"), brand("Moo")],
+    )
+    matches = jobs.match_brands_with_encoder(spark, source)
+    assert rows(matches, "input_brand", "matched_brand", "is_confident") == [
+        ("CREME D'OR", "Crème d'Or", True),
+        ("Crme dor", "Crème d'Or", False),
+    ]
+
+
 def test_a_confirmed_category_is_never_overwritten(spark, inputs, target):
     def sightings(name, *categories):
         return [line(normalized_name=name, granular_category=found) for found in categories]
@@ -184,17 +219,27 @@ def test_a_confirmed_category_is_never_overwritten(spark, inputs, target):
     lines += sightings("torn", "Milk", "Cream", "Cream") + sightings("decided", "Milk", "Cream")
     decisions = lookup("product_categories", "decided,,", "decided,Butter,ann", "decided,Milk,bob")
     source = inputs(
-        raw_transactions=lines, lookup_lines=decisions, category_hierarchy=[category("Butter", "Fats")]
+        raw_transactions=lines,
+        lookup_lines=decisions,
+        category_hierarchy=[category("Butter", "Fats")],
+    )
+    statuses = by_key(
+        jobs.category_auto_confirm(spark, source, target), "normalized_name", "status"
     )
-    statuses = by_key(jobs.category_auto_confirm(spark, source, target), "normalized_name", "status")
     assert statuses == {"sure": "confirmed", "rare": "new", "torn": "conflict", "decided": "known"}
     overridden = jobs.category_override(spark, source).where("category_source = 'lookup'")
     assert rows(overridden, "granular_category", "parent_category") == [("Butter", "Fats")] * 2
 
-    later = inputs(raw_transactions=sightings("sure", *["Cream"] * 3) + sightings("rare", *["Milk"] * 3))
+    later = inputs(
+        raw_transactions=sightings("sure", *["Cream"] * 3) + sightings("rare", *["Milk"] * 3)
+    )
     jobs.category_auto_confirm(spark, later, target)
     stored = Warehouse(spark, target).keyed("product_category_lookup", ["normalized_name"]).read()
-    assert rows(stored) == [("decided", "Butter", "ann"), ("rare", "Milk", "auto"), ("sure", "Milk", "auto")]
+    assert rows(stored) == [
+        ("decided", "Butter", "ann"),
+        ("rare", "Milk", "auto"),
+        ("sure", "Milk", "auto"),
+    ]
 
 
 def test_near_duplicates_and_their_chains(spark, inputs):
@@ -221,9 +266,8 @@ def test_near_duplicates_and_their_chains(spark, inputs):
 
 def test_products_link_by_brand_name_and_pack(spark, inputs):
     def bought(name, brand_text, size=None, unit=None):
-        return line(
-            normalized_name=name, normalized_brand=brand_text, weight_or_volume=size, unit_of_measure=unit
-        )
+        pack = {"weight_or_volume": size, "unit_of_measure": unit}
+        return line(normalized_name=name, normalized_brand=brand_text, **pack)
 
     listed = [
         {"code": "1", "product_name": "Crème fraîche", "brands": "MOO,Dairy Co", "quantity": "1 l"},
@@ -244,7 +288,9 @@ def test_products_link_by_brand_name_and_pack(spark, inputs):
         brand_aliases=[alias("Moo", "mu")],
     )
     linked = jobs.link_products_to_feed(spark, source)
-    assert rows(linked, "brand_name", "normalized_name", "line_count", "link_status", "barcode") == [
+    assert rows(
+        linked, "brand_name", "normalized_name", "line_count", "link_status", "barcode"
+    ) == [
         ("", "creme fraiche", 1, "unlinked", None),
         ("Moo", "butter", 1, "unlinked", None),
         ("Moo", "creme fraiche", 2, "same_pack", "2"),
@@ -276,7 +322,12 @@ def test_sample_branches_match_as_when_compared_with_every_shop(spark, data_dir)
     source = str(data_dir / "sf0.001")
     labels = defaultdict(list)
     for found in defined_rows(source, "ingest_store_map"):
-        for text in (found["city"], found["branch"], found["street"], "{city} {street}".format(**found)):
+        for text in (
+            found["city"],
+            found["branch"],
+            found["street"],
+            "{city} {street}".format(**found),
+        ):
             if found["lat"] is not None and text.strip():
                 labels[found["store_name"].upper()].append((text.lower(), found["osm_id"]))
 
@@ -290,7 +341,8 @@ def test_sample_branches_match_as_when_compared_with_every_shop(spark, data_dir)
 
     _, branches = run_sql(
         source,
-        "SELECT DISTINCT store_name, ifnull(store_branch, '') FROM raw_receipts WHERE store_name <> ''",
+        "SELECT DISTINCT store_name, ifnull(store_branch, '')"
+        " FROM raw_receipts WHERE store_name <> ''",
     )
     located = jobs.enrich_store_locations(spark, source)
     assert_same_rows(

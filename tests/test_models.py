@@ -28,7 +28,9 @@ def test_staging_keeps_product_lines_of_completed_receipts(spark, inputs):
         raw_receipts=[receipt(id=key, status=status) for key, status in statuses.items()],
     )
     staged = jobs.stg_transactions(spark, source)
-    assert rows(staged, "transaction_id", "store_name", "quantity", "parent_category", "is_discount") == [
+    assert rows(
+        staged, "transaction_id", "store_name", "quantity", "parent_category", "is_discount"
+    ) == [
         ("defaults", "Corner\t", 1, "Dairy", False),
         ("legacy", "Corner", 1, LEGACY_CATEGORIES["ALCOHOL"], False),
         ("padded legacy", "Corner", 1, "MEAT_FISH", False),
@@ -59,7 +61,9 @@ def test_a_holiday_listed_twice_has_one_day_under_its_first_name(spark, inputs):
     calendar = jobs.dim_time(spark, source)
     assert calendar.count() == 2557
     holidays = calendar.where("is_holiday")
-    assert rows(holidays, "holiday_name", "holiday_name_nl", "day_of_week", "week_of_year", "year") == [
+    assert rows(
+        holidays, "holiday_name", "holiday_name_nl", "day_of_week", "week_of_year", "year"
+    ) == [
         ("First", None, 1, 1, 2024)
     ]
 
@@ -69,12 +73,18 @@ def test_recased_feed_spellings_are_pooled_and_multiply_no_row(spark, inputs):
     source = inputs(
         raw_transactions=[line(normalized_brand=name) for name in ("MOO", "New", " ", None)],
         brand_master=[brand("Moo", manufacturer="Dairy Co")],
-        product_pages=[page(1, [{"brands": name, "nutriscore_grade": grade} for name, grade in grades])],
+        product_pages=[
+            page(1, [{"brands": name, "nutriscore_grade": grade} for name, grade in grades])
+        ],
         store_lookup=[{"store_name": name, "retailer_group": "G"} for name in ("Corner", "Web")],
-        map_responses=[reply([shop(1, "CORNER", lat=50.0, city="B"), shop(2, "corner ", lat=52.0, city="A")])],
+        map_responses=[
+            reply([shop(1, "CORNER", lat=50.0, city="B"), shop(2, "corner ", lat=52.0, city="A")])
+        ],
     )
     brands = jobs.dim_brand(spark, source)
-    assert rows(brands, "brand_name", "manufacturer", "off_product_count", "typical_nutriscore") == [
+    assert rows(
+        brands, "brand_name", "manufacturer", "off_product_count", "typical_nutriscore"
+    ) == [
         ("MOO", "", 3, "a"),
         ("Moo", "Dairy Co", 3, "a"),
         ("New", "", None, None),
@@ -149,7 +159,8 @@ def test_a_receipt_shared_by_two_users_is_a_trip_for_each(spark, inputs):
     lines = [line(), line(), line(user_id="bob"), line(user_id="bob", receipt_id="r2")]
     source = inputs(raw_transactions=lines)
     assert rows(jobs.purchase_frequency(spark, source), "unique_buyers", "total_trips") == [(2, 3)]
-    assert rows(jobs.mart_panel_summary(spark, source), "active_panelists", "total_receipts") == [(2, 2)]
+    summary = jobs.mart_panel_summary(spark, source)
+    assert rows(summary, "active_panelists", "total_receipts") == [(2, 2)]
 
 
 def test_the_incremental_fact_follows_corrections_and_resumes(spark, inputs, target):

@@ -44,7 +44,9 @@ def test_price_statistics(spark, rng):
     frame = spark.createDataFrame(data, "key int, price double")
     measures = [len, statistics.median, statistics.mean, statistics.stdev, min, max]
     got = aggregates.price_statistics(frame, ["key"], "price")
-    assert_same_rows(got, [(key, *[of(prices) for of in measures]) for key, prices in groups.items()])
+    assert_same_rows(
+        got, [(key, *[of(prices) for of in measures]) for key, prices in groups.items()]
+    )
     assert by_key(got, "key", "stddev")[None] == 0
 
 
@@ -69,7 +71,9 @@ def test_rank_across_all_magnitudes(spark, rng):
 
 
 def test_rolling_distinct_counts(spark, rng):
-    data = [(rng.choice("ab"), rng.choice([*"uvwxyz", None]), rng.randint(0, 30)) for _ in range(60)]
+    data = [
+        (rng.choice("ab"), rng.choice([*"uvwxyz", None]), rng.randint(0, 30)) for _ in range(60)
+    ]
     frame = spark.createDataFrame([*data, ("a", "u", None)], "key string, who string, at int")
     got = aggregates.rolling_distinct_counts(
         frame, ["key"], {"people": "who"}, F.col("at"), range(10, 25), (1, 4)
@@ -99,14 +103,22 @@ def test_close_pairs_of_short_and_long_texts(spark, rng):
     wide = str.maketrans("bc", "é😀")
     frame = spark.createDataFrame([(text.translate(wide),) for text in texts], "text string")
     assert len(expected) > 1000
-    assert_same_rows(
-        close_pairs(frame, "text"), [(a.translate(wide), b.translate(wide), n) for a, b, n in expected]
-    )
+    widened = [(a.translate(wide), b.translate(wide), edits) for a, b, edits in expected]
+    assert_same_rows(close_pairs(frame, "text"), widened)
+
+
+def test_very_long_texts_are_compared_to_their_end(spark, rng):
+    text = "".join(rng.choices("abcdefgh ", k=50_000))
+    texts = [text, f"x{text}x", f"{text}xyz"]
+    pairs = close_pairs(spark.createDataFrame(zip(texts), "text string"), "text")
+    assert rows(pairs) == [(text, f"x{text}x", 2)]
 
 
 def test_shared_boilerplate_makes_no_large_bucket(spark, rng):
     boilerplate = "organic free range farm house selection " * 3
-    texts = [("".join([boilerplate, *rng.choices("abcdefgh", k=8), boilerplate]),) for _ in range(300)]
+    texts = [
+        ("".join([boilerplate, *rng.choices("abcdefgh", k=8), boilerplate]),) for _ in range(300)
+    ]
     keyed = with_spelling_keys(spark.createDataFrame(texts, "text string"), "text")
     assert keyed.distinct().groupBy("spelling_key").count().agg(F.max("count")).first()[0] < 10
 
@@ -117,7 +129,9 @@ def test_overlap_join_misses_no_pair(spark, rng, min_ratio):
     roots = ["".join(rng.choices(letters, k=n)) for n in [1, 2, 3, 4, 5, 6, 8, 12, 20, 40] * 3]
 
     def variants():
-        misspelt = [misspell(rng, root, rng.randint(0, 1 + len(root) // 3), letters) for root in roots * 8]
+        misspelt = [
+            misspell(rng, root, rng.randint(0, 1 + len(root) // 3), letters) for root in roots * 8
+        ]
         return {(rng.choice("xy"), text) for text in misspelt}
 
     probes, entries = variants(), variants()
@@ -142,16 +156,21 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, rng):
     chain = rng.sample(range(100, 400), 300)
     links = [*pairwise(chain), *[(999, leaf) for leaf in range(500, 700)], (1, 2), (2, 1), (7, 7)]
     got = connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b")
-    expected = {2: 1} | dict.fromkeys(range(101, 400), 100) | dict.fromkeys([*range(501, 700), 999], 500)
+    expected = {2: 1} | dict.fromkeys(range(101, 400), 100)
+    expected |= dict.fromkeys([*range(501, 700), 999], 500)
     assert by_key(got, "node", "component") == expected
 
 
 def vector_frame(spark, key, matrix):
-    return spark.createDataFrame(list(enumerate(matrix.tolist())), f"{key} int, embedding array<double>")
+    return spark.createDataFrame(
+        list(enumerate(matrix.tolist())), f"{key} int, embedding array<double>"
+    )
 
 
 def cosines(probes, entries):
-    return (probes @ entries.T) / np.outer(*[np.linalg.norm(side, axis=1) for side in (probes, entries)])
+    return (probes @ entries.T) / np.outer(
+        *[np.linalg.norm(side, axis=1) for side in (probes, entries)]
+    )
 
 
 @pytest.mark.parametrize("limits", [{}, {"max_broadcast_bytes": 0, "tile_rows": 16}])
@@ -217,7 +236,8 @@ def test_nearest_place_near_and_far(spark, rng):
 
 @pytest.mark.parametrize("counters_per_pass", [10**6, 400])
 def test_frequent_itemsets_in_one_pass_per_size_and_in_several(spark, rng, counters_per_pass):
-    baskets = [sorted(rng.sample("abcdefgé", rng.randint(1, 6))) for _ in range(200)] + [["a", "rare"]]
+    baskets = [sorted(rng.sample("abcdefgé", rng.randint(1, 6))) for _ in range(200)]
+    baskets.append(["a", "rare"])
     counts = Counter(
         subset for items in baskets for n in range(1, 7) for subset in combinations(items, n)
     )

@@ -52,7 +52,11 @@ def test_a_missing_column_stops_a_run_before_it_writes(spark, inputs, target, ru
 
 def test_a_restarted_daily_refresh_builds_on_the_extract(spark, inputs, target, monkeypatch):
     source = inputs(
-        raw_transactions=[line(), line(normalized_brand=None, item_price=0.5), line(receipt_id="r2")],
+        raw_transactions=[
+            line(),
+            line(normalized_brand=None, item_price=0.5),
+            line(receipt_id="r2"),
+        ],
         raw_receipts=[receipt(id="r1"), receipt(id="r2", status="completed")],
     )
     replace = Warehouse.replace
@@ -94,9 +98,17 @@ def test_the_weekly_refresh_falls_back_on_last_weeks_feeds(spark, inputs, target
         (5, "enrich_store_locations", 2, 1),
     ]
     summary = jobs.weekly_master_data_refresh(spark, inputs(**app_tables, **feeds), target)
-    assert rows(summary) == [(1, "ingest_product_feed", 3, 2), (2, "ingest_store_map", 2, 1), *later_steps]
+    assert rows(summary) == [
+        (1, "ingest_product_feed", 3, 2),
+        (2, "ingest_store_map", 2, 1),
+        *later_steps,
+    ]
     summary = jobs.weekly_master_data_refresh(spark, inputs(**app_tables), target)
-    assert rows(summary) == [(1, "ingest_product_feed", 0, 0), (2, "ingest_store_map", 0, 0), *later_steps]
+    assert rows(summary) == [
+        (1, "ingest_product_feed", 0, 0),
+        (2, "ingest_store_map", 0, 0),
+        *later_steps,
+    ]
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, inputs, tmp_path, monkeypatch):

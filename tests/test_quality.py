@@ -29,7 +29,9 @@ def test_each_kind_of_test_counts_and_lists_its_failures(spark):
 
 def test_all_declared_tests_run_although_some_fail(spark, inputs, caplog):
     source = inputs(
-        raw_transactions=[line(date=date(2053, 1, 1), granular_category="Unlisted") for _ in range(2)],
+        raw_transactions=[
+            line(date=date(2053, 1, 1), granular_category="Unlisted") for _ in range(2)
+        ],
         raw_users=[user("ann"), user("bob", firebase_uid="login-ann")],
         map_responses=[reply([shop(1, "Corner"), shop(1, "Other")])],
         category_hierarchy=[category("Milk")],
@@ -57,7 +59,9 @@ def test_the_boundaries_of_a_plausible_purchase_date(spark, inputs):
         None: "missing",
     }
     days = [*problems, date(2024, 1, 1), date(2026, 3, 31)]
-    found = jobs.invalid_purchase_dates(spark, inputs(raw_transactions=[line(date=day) for day in days]))
+    found = jobs.invalid_purchase_dates(
+        spark, inputs(raw_transactions=[line(date=day) for day in days])
+    )
     assert by_key(found, "date_key", "problem") == problems
 
 
@@ -65,7 +69,9 @@ def test_every_raw_line_is_either_in_the_fact_or_in_quarantine(spark, sample, ta
     jobs.line_exclusion_audit(spark, sample, target)
     quarantined = rows(Warehouse(spark, target).read("quarantined_lines"), "transaction_id")
     kept = [(row["transaction_id"],) for row in defined_rows(sample, "fact_transactions")]
-    assert sorted(quarantined + kept) == rows(spark.read.parquet(f"{sample}/raw_transactions.parquet"), "id")
+    assert sorted(quarantined + kept) == rows(
+        spark.read.parquet(f"{sample}/raw_transactions.parquet"), "id"
+    )
 
 
 def test_a_total_may_be_one_cent_off(spark, inputs):
@@ -89,7 +95,9 @@ def test_a_total_may_be_one_cent_off(spark, inputs):
 
 def test_the_earliest_upload_of_a_purchase_is_the_original(spark, inputs):
     def upload(key, time, **values):
-        return receipt(id=key, receipt_time=time, receipt_date=date(2026, 3, 1), total_amount=9.5, **values)
+        return receipt(
+            id=key, receipt_time=time, receipt_date=date(2026, 3, 1), total_amount=9.5, **values
+        )
 
     uploads = [
         upload("a", "14:05:00", created_at=None),

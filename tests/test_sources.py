@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import by_key, rows
@@ -116,7 +117,10 @@ def test_shops_take_coordinates_by_their_type_and_come_once(spark, inputs, targe
         {"type": "node", "id": 3, "center": centre, "tags": {"name": None}},
     ]
     replies = [reply(elements), reply(elements[:1]), reply([])]
-    replies += [reply(json.dumps({"elements": [shop(4)]})[:-1], response_id=-1), reply("{}", response_id=-2)]
+    replies += [
+        reply(json.dumps({"elements": [shop(4)]})[:-1], response_id=-1),
+        reply("{}", response_id=-2),
+    ]
     shops = jobs.ingest_store_map(spark, inputs(map_responses=replies), target)
     assert rows(shops, "osm_id", "osm_type", "store_name", "lat", "lng", "city") == [
         (3, "node", "", None, None, ""),
@@ -160,3 +164,23 @@ def test_a_wrong_header_stops_the_load(spark, inputs, target):
     with pytest.raises(MissingColumnsError, match="brand_ignore.csv lacks ignored_brand"):
         jobs.load_lookup_files(spark, source, target)
     assert not Path(target).exists()
+
+
+def test_a_job_fails_on_a_lookup_column_that_the_header_lacks(spark, inputs):
+    source = inputs(lookup_lines=lookup("brand_ignore", "misc", header="brand"))
+    with pytest.raises(PySparkException, match="brand_ignore.csv lacks ignored_brand"):
+        Sources(spark, source).lookup("brand_ignore").collect()
+
+
+def test_hand_kept_inputs_can_be_read_from_csv_files(spark, tmp_path):
+    (tmp_path / "lookups").mkdir()
+    (tmp_path / "lookups" / "brand_ignore.csv").write_bytes(
+        '\ufeffignored_brand\r\nmisc\r\n\r\n"vrac, pesé"\r\n'.encode()
+    )
+    (tmp_path / "brand_aliases.csv").write_text('master_brand,alias_string\nMoo,"m, ""u"""\n')
+    (tmp_path / "store_lookup.csv").write_text("name,group,type,cheap\nCorner,G,Small,true\n")
+    sources = Sources(spark, str(tmp_path))
+    assert rows(sources.lookup("brand_ignore")) == [(2, "misc"), (4, "vrac, pesé")]
+    assert rows(sources.checked("brand_aliases")) == [("Moo", 'm, "u"', None)]
+    with pytest.raises(Exception, match="header does not conform"):
+        sources["store_lookup"].collect()

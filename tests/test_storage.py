@@ -23,7 +23,9 @@ def test_replacing_a_partitioned_table_leaves_no_old_partition(spark, target):
     warehouse = Warehouse(spark, target)
     schema = "month string, value int"
     warehouse.replace("t", spark.createDataFrame([("2025-01", 1)], schema), "month")
-    stored = warehouse.replace("t", spark.createDataFrame([("2025-02", 2), (None, 3)], schema), "month")
+    stored = warehouse.replace(
+        "t", spark.createDataFrame([("2025-02", 2), (None, 3)], schema), "month"
+    )
     assert rows(stored) == [("2025-02", 2), (None, 3)]
 
 

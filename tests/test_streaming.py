@@ -10,7 +10,7 @@ from tests.compare import assert_matches_sql, rows
 from tests.inputs import UPLOADED, brand, line, receipt, text_vector, write_table
 from tillroll.sql_definitions import definition
 from tillroll.storage.keyed_table import KeyedTable
-from tillroll.streaming import jobs
+from tillroll.streaming import jobs, live_tables
 
 
 def land(target, table, new_rows):
@@ -39,6 +39,13 @@ def test_a_stop_during_a_batch_loses_and_doubles_nothing(
     assert len(list(Path(target).glob("stream_progress/*/commits/[0-9]*"))) == 3
 
 
+def test_salted_joins_give_what_broadcasts_give(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(live_tables, "MAX_BROADCAST_IDS", 0)
+    source = str(data_dir / "sf0.001")
+    figures = jobs.stream_daily_category_store(spark, source)
+    assert_matches_sql(figures, source, definition("stream_daily_category_store"))
+
+
 def test_a_late_line_corrects_its_day_without_counting_its_buyer_again(spark, inputs, target):
     source = inputs(raw_transactions=[line(store_name=None), line(date=date(2053, 1, 1))])
     jobs.stream_daily_category_store(spark, source, target)
@@ -61,7 +68,9 @@ def test_without_a_bound_on_disorder_either_side_may_come_any_time(spark, inputs
     assert jobs.stream_staged_lines(spark, source, target, max_disorder=None).isEmpty()
 
     land(target, "raw_receipts", [receipt(id="r1", created_at=sent)])
-    land(target, "raw_transactions", [line(id="after", receipt_id="r2", created_at=sent + 9 * week)])
+    land(
+        target, "raw_transactions", [line(id="after", receipt_id="r2", created_at=sent + 9 * week)]
+    )
     paired = jobs.stream_staged_lines(spark, source, target, max_disorder=None)
     assert rows(paired, "transaction_id") == [("after",), ("at once",), ("last moment",)]
 

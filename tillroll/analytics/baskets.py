@@ -21,9 +21,8 @@ def frequent_category_sets(
 
     Lift says how much more often they do than if shoppers chose each category independently.
     """
-    memberships = checkpoint(
-        fact.where(non_empty("granular_category")).select("receipt_id", "granular_category").distinct()
-    )
+    categorised = fact.where(non_empty("granular_category"))
+    memberships = checkpoint(categorised.select("receipt_id", "granular_category").distinct())
     baskets = memberships.select("receipt_id").distinct().count()
     min_support = max(min_baskets, math.ceil(baskets * min_percent / 100))
     found = frequent_itemsets(memberships, "receipt_id", "granular_category", min_support)

@@ -123,7 +123,7 @@ def mart_promo_intelligence(
     as_of: date = DEFAULT_AS_OF,
     built: str | None = None,
 ) -> DataFrame:
-    """Store each brand's monthly share on promotion, the depth of the cuts and the lift in units."""
+    """Store each brand's monthly share on promotion, the depth of cuts and the lift in units."""
     fact = Panel.open(spark, source, as_of, built).fact_transactions
     mart = pricing.promo_intelligence(fact, pricing.rolling_reference_prices(fact, as_of))
     return Warehouse(spark, target).replace("mart_promo_intelligence", mart)
@@ -200,9 +200,10 @@ def raked_panel_weights(spark: SparkSession, source: str, built: str | None = No
 
 
 def weighted_brand_performance(
-    spark: SparkSession, source: str, target: str | None = None, built: str | None = None
+    spark: SparkSession, source: str, built: str | None = None
 ) -> DataFrame:
-    """Brand reach, spend and share corrected by census weights, which are stored on the way."""
-    weights = panel_weights(spark, source, target, built)
-    purchases = Panel.open(spark, source, built=built).purchases
-    return weighting.weighted_brand_performance(purchases, weights)
+    """Brand reach, spend and share per month and parent category, corrected by census weights."""
+    panel = Panel.open(spark, source, built=built)
+    panel.share_fact("year_month", "parent_category", "brand_name", "user_key", "item_price")
+    weights = weighting.cell_weights(_panelists(panel), panel.sources.lookup("census"))
+    return weighting.weighted_brand_performance(panel.purchases, weights)

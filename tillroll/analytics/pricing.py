@@ -75,7 +75,9 @@ def rolling_reference_prices(
     months = months_ending(as_of, history_months)
     # A day is in the window of its own month's end, and of every end that 90 days do not pass.
     first = F.greatest(month_index("date_key"), F.lit(months[0]))
-    last = F.least(month_index(F.date_add("date_key", PRICE_WINDOW_DAYS + 1)) - 1, F.lit(months[-1]))
+    last = F.least(
+        month_index(F.date_add("date_key", PRICE_WINDOW_DAYS + 1)) - 1, F.lit(months[-1])
+    )
     in_windows = (
         price_observations(fact)
         .where(F.col("date_key").isNotNull() & (first <= last))

@@ -58,7 +58,8 @@ def category_rollup(
         .agg(F.count("*").alias("members"), F.sum("spend").alias("spend"))
     )
 
-    depth, by_retailer, is_trip = F.col("depth"), F.col("store_level") != "all", F.col("is_trip") == 1
+    depth, is_trip = F.col("depth"), F.col("is_trip") == 1
+    by_retailer = F.col("store_level") == "retailer"
     first_level = F.when(by_retailer, F.col("first_at_retailer")).otherwise(F.col("first_overall"))
     counted = F.when(first_level <= depth, F.col("members"))
     return (

@@ -144,11 +144,10 @@ def penetration_by_retailer(purchases: DataFrame, stores: DataFrame) -> DataFram
 def share_trend(purchases: DataFrame) -> DataFrame:
     """Each brand's monthly share and rank in a parent category, next to its earlier shares."""
     market = ["year_month", "parent_category"]
-    cells = purchases.where(has_month()).groupBy(*market, "brand_name")
+    dated = purchases.where(has_month())
+    cells = dated.groupBy(*market, "brand_name").agg(spend().alias("total_spend"))
     brands = (
-        with_group_totals(
-            cells.agg(spend().alias("total_spend")), market, F.sum("total_spend").alias("market_spend")
-        )
+        with_group_totals(cells, market, F.sum("total_spend").alias("market_spend"))
         .where(is_branded())
         .withColumn("share_pct", percent("total_spend", "market_spend"))
     )

@@ -77,7 +77,9 @@ def switching(fact: DataFrame, as_of: date) -> DataFrame:
         .groupBy(*shopper, "date_key", "brand_name")
         .agg(or_zero(spend()).alias("spend"))
     )
-    occasions = first_per_group(daily_spend, [*shopper, "date_key"], [F.desc("spend"), "brand_name"])
+    occasions = first_per_group(
+        daily_spend, [*shopper, "date_key"], [F.desc("spend"), "brand_name"]
+    )
     # However much an account buys, it has at most one occasion per category and day.
     next_brand = F.lead("brand_name").over(Window.partitionBy(*shopper).orderBy("date_key"))
     moves = (

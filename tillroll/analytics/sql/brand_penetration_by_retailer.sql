@@ -1,7 +1,8 @@
 -- uses: purchases
 WITH lines AS (
     SELECT *,
-           count(DISTINCT user_key) OVER (PARTITION BY year_month, retailer_group) AS retailer_shoppers,
+           count(DISTINCT user_key) OVER (PARTITION BY year_month, retailer_group)
+               AS retailer_shoppers,
            sum(spend) OVER (PARTITION BY year_month, brand_name) AS brand_spend
     FROM purchases
     WHERE year_month IS NOT NULL AND retailer_group IS NOT NULL

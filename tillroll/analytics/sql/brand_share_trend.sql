@@ -3,7 +3,8 @@ WITH shares AS (
     SELECT year_month, (year_month || '-01')::DATE AS month, parent_category, brand_name,
            sum(spend)::DOUBLE AS total_spend,
            100 * sum(spend)
-               / nullif(sum(sum(spend)) OVER (PARTITION BY year_month, parent_category), 0) AS share_pct
+               / nullif(sum(sum(spend)) OVER (PARTITION BY year_month, parent_category), 0)
+               AS share_pct
     FROM purchases
     WHERE year_month IS NOT NULL
     GROUP BY year_month, parent_category, brand_name

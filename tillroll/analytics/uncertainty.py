@@ -60,7 +60,9 @@ def share_intervals(fact: DataFrame, replicates: int = REPLICATES) -> DataFrame:
     cells = checkpoint(observed.join(resampled, cell))
 
     markets = cells.where(F.col("brand_name") == WHOLE_MARKET).select(
-        *market, F.col("spend").alias("market_spend"), F.col("replicates").alias("market_replicates")
+        *market,
+        F.col("spend").alias("market_spend"),
+        F.col("replicates").alias("market_replicates"),
     )
     ends = F.arrow_udf(_interval_ends, "array<double>")("replicates", "market_replicates")
     return (

@@ -89,14 +89,13 @@ def rake(panelists: DataFrame, census: DataFrame) -> Raking:
     A panelist with an answer that the census lacks is not raked and keeps weight 1.
     """
     cells = panelists.groupBy(*RAKED_TRAITS).agg(F.count("*").alias("members"))
-    census = checkpoint(census)
     for trait in RAKED_TRAITS:
-        margin = _populations(census, [trait]).withColumnRenamed("population", f"{trait}_population")
-        cells = cells.join(margin, trait)
-    counts = cells.orderBy(*RAKED_TRAITS).limit(MAX_RAKING_CELLS + 1).toArrow()
-    if len(counts) > MAX_RAKING_CELLS:
+        cells = cells.join(_populations(census, [trait]).toDF(trait, f"{trait}_population"), trait)
+    cells = checkpoint(cells)
+    if cells.count() > MAX_RAKING_CELLS:
         raise ValueError("the census has too many distinct answers to rake on; group them")
 
+    counts = cells.toArrow().sort_by([(trait, "ascending") for trait in RAKED_TRAITS])
     fitted, sweeps, settled = _fit_margins(counts.to_pandas())
     weights = counts.select(RAKED_TRAITS).append_column("raked_weight", pa.array(fitted))
     weighted = panelists.join(panelists.sparkSession.createDataFrame(weights), RAKED_TRAITS, "left")
@@ -120,7 +119,7 @@ def weighted_brand_performance(purchases: DataFrame, weights: DataFrame) -> Data
     """
     market = ["year_month", "parent_category"]
     weight = F.col("panel_weight")
-    weights = weights.select("user_key", weight)
+    weights = checkpoint(weights.select("user_key", weight))
     dated = purchases.where(has_month())
     panel = (
         dated.select("year_month", "user_key")

@@ -17,11 +17,12 @@ from tillroll.streaming import jobs as streaming
 
 AREAS = (plans, sources, models, quality, master_data, analytics, delivery, streaming, learning)
 
-# A job is a function of a `jobs` module that takes a session and a source folder.
+# A job is a public function of a `jobs` module that takes a session and a source folder.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for area in AREAS
     for name, function in vars(area).items()
     if inspect.isfunction(function)
+    and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
 }

@@ -17,6 +17,9 @@ OPTIONS = {
     "as_of": {"type": date.fromisoformat, "help": "the job's 'today' (default: the real one)"},
     "append": {"action": "store_true", "help": "add to the raw tables instead of replacing them"},
     "jdbc_url": {"help": "read the app's tables from this database instead of from the source"},
+    "categories": {"nargs": "+", "help": "parent categories to include (default: all)"},
+    "stores": {"nargs": "+", "help": "stores to include (default: all)"},
+    "year_months": {"nargs": "+", "help": "months to include, such as 2026-03 (default: all)"},
     "interval": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "max_disorder": {"help": "how far out of order rows may arrive, such as '1 day'"},
 }
@@ -32,7 +35,9 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters:
             if parameter in OPTIONS:
                 command.add_argument(f"--{parameter.replace('_', '-')}", **OPTIONS[parameter])
-        command.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
+        command.add_argument(
+            "--output", help="new folder for the result as Parquet; else it is shown"
+        )
     return parser
 
 

@@ -3,20 +3,23 @@
 Pass `built`, the target of a finished warehouse build, to deliver from its stored tables.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.delivery import extracts, pages, reports
-from tillroll.models.panel import Panel
+from tillroll.models.marts import PERFORMANCE_INPUTS
+from tillroll.models.panel import FACT, Panel
 from tillroll.sources.tables import Sources
+from tillroll.storage.csv_files import read_csv, write_csv
 from tillroll.storage.scratch import checkpoint
 from tillroll.storage.warehouse import Warehouse
 
-PERFORMANCE = "mart_category_performance"
-
 
-def _mart(name: str, spark: SparkSession, source: str, built: str | None) -> DataFrame:
-    return Panel.open(spark, source, built=built, stored=[name]).model(name)
+def _performance_mart(spark: SparkSession, source: str, built: str | None) -> DataFrame:
+    panel = Panel.open(spark, source, built=built, stored=[FACT, "mart_category_performance"])
+    return panel.share_fact(*PERFORMANCE_INPUTS).mart_category_performance
 
 
 def export_category_performance(
@@ -27,16 +30,36 @@ def export_category_performance(
     Shares and panel sizes stay those of the whole market. Returns what the files hold.
     """
     subscriptions = Sources(spark, source).lookup("subscriptions")
-    cells = extracts.subscribed_cells(_mart(PERFORMANCE, spark, source, built), subscriptions)
+    cells = extracts.subscribed_cells(_performance_mart(spark, source, built), subscriptions)
     return extracts.deliver(cells, subscriptions, Warehouse(spark, target).path("deliveries"))
 
 
+def export_category_selection(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    built: str | None = None,
+    categories: Sequence[str] = (),
+    stores: Sequence[str] = (),
+    year_months: Sequence[str] = (),
+) -> DataFrame:
+    """Write chosen parent categories, stores and months of the performance mart as ordered CSV.
+
+    For requests outside any subscription. An empty list admits all. Returns what the files hold.
+    """
+    mart = _performance_mart(spark, source, built)
+    folder = Warehouse(spark, target).path("category_selection.csv")
+    write_csv(extracts.select_cells(mart, categories, stores, year_months), folder)
+    return read_csv(spark, folder, mart.schema)
+
+
 def export_panel_summary(
     spark: SparkSession, source: str, target: str | None = None, built: str | None = None
 ) -> DataFrame:
     """Write the monthly panel health as one CSV in month order, and return its lines."""
-    summary = _mart("mart_panel_summary", spark, source, built)
-    return extracts.write_panel_summary(summary, Warehouse(spark, target).path("panel_summary.csv"))
+    panel = Panel.open(spark, source, built=built, stored=["mart_panel_summary"])
+    folder = Warehouse(spark, target).path("panel_summary.csv")
+    return extracts.write_panel_summary(panel.mart_panel_summary, folder)
 
 
 def category_report_summary(
@@ -49,7 +72,7 @@ def category_report_summary(
     warehouse = Warehouse(spark, target)
     cells = warehouse.replace(
         "report_cells",
-        reports.report_cells(_mart(PERFORMANCE, spark, source, built)),
+        reports.report_cells(_performance_mart(spark, source, built)),
         partition_by="year_month",
         sort_by=("parent_category", F.desc("total_spend")),
     )
@@ -65,7 +88,8 @@ def category_report_rankings(
     spark: SparkSession, source: str, target: str | None = None, built: str | None = None
 ) -> DataFrame:
     """Store the top ten brands and top ten stores by spend of every category and month."""
-    cells = reports.report_cells(_mart(PERFORMANCE, spark, source, built))
+    panel = Panel.open(spark, source, built=built, stored=["mart_category_performance"])
+    cells = reports.report_cells(panel.mart_category_performance)
     return Warehouse(spark, target).replace(
         "report_rankings",
         reports.rankings(cells),
@@ -78,7 +102,7 @@ def category_report_pages(
     spark: SparkSession, source: str, target: str | None = None, built: str | None = None
 ) -> DataFrame:
     """Store the printable HTML report of every parent category and month."""
-    mart = _mart(PERFORMANCE, spark, source, built)
+    mart = _performance_mart(spark, source, built)
     shown = [*reports.REPORT, "brand_name", "store_name", "total_spend", "penetration_pct"]
     cells = checkpoint(reports.report_cells(mart).select(*shown))
     rendered = pages.render(reports.summaries(cells), reports.rankings(cells))

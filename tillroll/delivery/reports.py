@@ -60,5 +60,7 @@ def summaries(cells: DataFrame) -> DataFrame:
 def rankings(cells: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Each report's leading brands and leading stores by spend."""
     one_list = [*REPORT, "list_kind"]
-    leaders = top_per_group(_entries(cells), one_list, [F.desc("total_spend"), "entry_name"], length)
+    leaders = top_per_group(
+        _entries(cells), one_list, [F.desc("total_spend"), "entry_name"], length
+    )
     return leaders.select(*one_list, "rank_no", "entry_name", as_double("total_spend"))

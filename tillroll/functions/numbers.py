@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName, as_column
 
-# One amount: 15 digits before the point and 9 after. Spark widens sums by ten digits.
-AMOUNT = "decimal(24,9)"
+# One amount: 19 digits before the point and 9 after. Spark widens sums by ten digits.
+AMOUNT = "decimal(28,9)"
 # A sum of amounts, narrow enough to be scaled by a million without losing decimals.
 TOTAL = "decimal(30,9)"
 
@@ -53,7 +53,7 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def rounded_ratio(part: ColumnOrName, whole: ColumnOrName, places: int, factor: int = 1) -> Column:
     """`factor * part / whole` of integers or decimals, exactly rounded half away from zero.
 
-    Decimal division rounds its own result, and rounding twice can push 0.0049999 up to 0.01.
+    A decimal quotient is already rounded, and rounding twice can push 0.0049999 up to 0.01.
     Integer division cuts the quotient off after one spare digit instead, which never does.
     """
     scale = 10 ** (places + 1)

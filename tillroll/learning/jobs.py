@@ -30,7 +30,9 @@ def predict_line_category(
         test_from=quarter_start,
     )
     for_training = F.col("line_role") == "training"
-    model = warehouse.replace("line_category_model", line_categories.train(lines.where(for_training)))
+    model = warehouse.replace(
+        "line_category_model", line_categories.train(lines.where(for_training))
+    )
     predictions = line_categories.predict(lines.where(~for_training), model).select(
         "transaction_id", "line_role", "given_category", "predicted_category", "confidence"
     )
@@ -44,7 +46,7 @@ def predict_line_category(
 def shopper_segments(
     spark: SparkSession, source: str, target: str | None = None, built: str | None = None
 ) -> DataFrame:
-    """Group panelists into six types by where their money goes; store each type's size and centre."""
+    """Group panelists into six types by where they spend; store each type's size and centre."""
     panel = Panel.open(spark, source, built=built)
     parents = segments.parent_categories(panel.dim_category)
     profiles = segments.spend_profiles(panel.fact_transactions, panel.dim_category, parents)
@@ -68,7 +70,8 @@ def predict_panelist_lapse(
 
     The saved model can be loaded and passed to `lapse.predict` to score any later day.
     """
-    fact = Panel.open(spark, source, as_of, built).fact_transactions
+    panel = Panel.open(spark, source, as_of, built)
+    fact = panel.share_fact("user_key", "receipt_id", "date_key", "created_at").fact_transactions
     cutoff = as_of - timedelta(days=ACTIVE_DAYS)
     model = lapse.train(fact, cutoff)
     model.write().overwrite().save(Warehouse(spark, target).path("lapse_model"))

@@ -81,7 +81,9 @@ def _clues(described: DataFrame, *kept: str) -> DataFrame:
         {
             "_name": plain_words("normalized_name"),
             "_brand": plain_words("normalized_brand"),
-            "_stems": F.regexp_replace(plain_words("item_name"), rf"(\S{{{STEM_LENGTH}}})\S+", "$1"),
+            "_stems": F.regexp_replace(
+                plain_words("item_name"), rf"(\S{{{STEM_LENGTH}}})\S+", "$1"
+            ),
         }
     )
     return (
@@ -104,8 +106,8 @@ def train(lines: DataFrame) -> DataFrame:
     votes = counts.where(share >= MIN_SHARE).select(
         "clue", "category", F.floor(share * FULL_VOTE).alias("vote")
     )
-    commonest = examples.groupBy("category").agg(F.sum("count").alias("lines")).agg(_leader("lines"))
-    return votes.union(commonest.select(F.lit(FALLBACK_CLUE), "*", F.lit(0)))
+    sizes = examples.groupBy("category").agg(F.sum("count").alias("lines"))
+    return votes.union(sizes.agg(F.lit(FALLBACK_CLUE), _leader("lines"), F.lit(0)))
 
 
 def predict(lines: DataFrame, model: DataFrame) -> DataFrame:

@@ -50,9 +50,9 @@ def centres(members: DataFrame, axes: int) -> DataFrame:
 
 
 def with_distance(members: DataFrame, segment_centres: DataFrame) -> DataFrame:
-    """Add the Euclidean `distance` from each member's profile to their segment's centre."""
+    """Add the Euclidean `distance` from each member's profile to its own of the few centres."""
     offset = F.zip_with("profile", "centre", lambda own, mean: own - mean)
-    joined = members.join(segment_centres, "segment_id").withColumn("offset", offset)
+    joined = members.join(F.broadcast(segment_centres), "segment_id").withColumn("offset", offset)
     return joined.select(*members.columns, F.sqrt(dot("offset", "offset")).alias("distance"))
 
 
@@ -68,7 +68,9 @@ def _fill_empty_segments(members: DataFrame, axes: int, segments: int) -> DataFr
         if worst is None:
             break
         segment = F.when(F.col("profile") == F.lit(worst.profile), unused)
-        members = checkpoint(members.withColumn("segment_id", segment.otherwise(F.col("segment_id"))))
+        members = checkpoint(
+            members.withColumn("segment_id", segment.otherwise(F.col("segment_id")))
+        )
     return members
 
 
@@ -77,5 +79,6 @@ def assign(profiles: DataFrame, axes: int, segments: int = SEGMENTS) -> DataFram
     points = fixed_layout(profiles, "user_key").withColumn("features", array_to_vector("profile"))
     if points.isEmpty():
         return profiles.withColumn("segment_id", F.lit(0))
-    model = KMeans(k=segments, seed=SEED, tol=1e-3, maxIter=40, predictionCol="segment_id").fit(points)
-    return _fill_empty_segments(checkpoint(model.transform(points).drop("features")), axes, segments)
+    k_means = KMeans(k=segments, seed=SEED, tol=1e-3, maxIter=40, predictionCol="segment_id")
+    members = checkpoint(k_means.fit(points).transform(points).drop("features"))
+    return _fill_empty_segments(members, axes, segments)

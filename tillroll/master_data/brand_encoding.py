@@ -77,3 +77,10 @@ def encode(texts: DataFrame, load_encoder: Callable[[], Encoder] = spelling_enco
 
     embedding = F.arrow_udf(encode_batches, "array<double>")
     return spread(texts, "brand_text").withColumn("embedding", embedding("brand_text"))
+
+
+def with_vectors(rows: DataFrame, text: str, vectors: DataFrame) -> DataFrame:
+    """Give the rows, as `embedding`, the vector that `encode` made for their `text` column."""
+    encoded = vectors.select(F.col("brand_text").alias("encoded_text"), "embedding")
+    is_own = F.trim(F.lower(text)) == F.col("encoded_text")
+    return rows.drop("embedding").join(encoded, is_own, "left").drop("encoded_text")

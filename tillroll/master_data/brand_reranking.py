@@ -25,8 +25,8 @@ PAIR = ["input_brand", "master_brand"]
 
 
 def _spelling_score(text: Column, name: Column) -> Column:
-    consonants = F.translate(name, "aeiou", "")
-    abbreviates = (F.length(text) >= MIN_ABBREVIATION) & (name.startswith(text) | (text == consonants))
+    shortens = name.startswith(text) | (text == F.translate(name, "aeiou", ""))
+    abbreviates = shortens & (F.length(text) >= MIN_ABBREVIATION)
     return F.greatest(spelling_similarity(text, name), F.when(abbreviates, ABBREVIATION_SCORE))
 
 
@@ -37,7 +37,8 @@ def _share_of_lines(
 
     No row if the text's lines never show the trait, or nothing is expected of the brand.
     """
-    seen = usage.dropna(subset=trait).groupBy("input_brand", trait).agg(F.sum("lines").alias("lines"))
+    showing = usage.dropna(subset=trait)
+    seen = showing.groupBy("input_brand", trait).agg(F.sum("lines").alias("lines"))
     totals = seen.groupBy("input_brand").agg(F.sum("lines").alias("all_lines"))
     return (
         pairs.join(expected.select("master_brand", trait).dropna().distinct(), "master_brand")
@@ -84,7 +85,9 @@ def rerank(
         "retailer_owner", "retailer_group"
     )
 
-    by_category = _share_of_lines(pairs, usage, brand_categories, "granular_category", "category_score")
+    by_category = _share_of_lines(
+        pairs, usage, brand_categories, "granular_category", "category_score"
+    )
     by_owner = _share_of_lines(pairs, usage, owners, "retailer_group", "ownership_score")
     scored = (
         brands.join(by_category, PAIR, "left")

@@ -96,6 +96,32 @@ def match_new_brands(spark: SparkSession, source: str, target: str | None = None
     return publish_brand_matches(MasterData.open(spark, source), Warehouse(spark, target))
 
 
+def match_brands_with_encoder(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    load_encoder: Callable[[], brand_encoding.Encoder] = brand_encoding.spelling_encoder,
+) -> DataFrame:
+    """Like `match_new_brands`, but encode all texts here instead of using stored vectors.
+
+    For master data kept as CSV, for texts that the outside model has not seen, and for trying
+    another model.
+    """
+    sources, warehouse = Sources(spark, source), Warehouse(spark, target)
+    vectors = encode_brand_names(spark, source, warehouse.folder, load_encoder)
+    texts = brand_names.brand_texts(sources["raw_transactions"]).distinct().toDF("brand_text")
+    unencoded = {
+        "brand_master": (sources["brand_master"], "master_brand"),
+        "brand_aliases": (sources["brand_aliases"], "alias_string"),
+        "brand_vectors": (texts, "brand_text"),
+    }
+    encoded = {
+        table: brand_encoding.with_vectors(rows, text, vectors)
+        for table, (rows, text) in unencoded.items()
+    }
+    return publish_brand_matches(MasterData(Panel(sources.replacing(encoded))), warehouse)
+
+
 def brand_match_candidates(spark: SparkSession, source: str) -> DataFrame:
     """The three nearest index entries of each unknown brand text, to choose from in review."""
     master = MasterData.open(spark, source)
@@ -177,7 +203,9 @@ def category_auto_confirm(spark: SparkSession, source: str, target: str | None =
 def category_conflicts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the review CSV of products that were given several categories, most disputed first."""
     master = MasterData.open(spark, source)
-    disputed = checkpoint(categories.conflicts(master.panel.stg_transactions, master.decided_products))
+    disputed = checkpoint(
+        categories.conflicts(master.panel.stg_transactions, master.decided_products)
+    )
     write_csv(
         disputed.orderBy(F.desc("count_2"), "normalized_name"),
         Warehouse(spark, target).path("category_conflicts.csv"),
@@ -238,7 +266,9 @@ def publish_branch_locations(master: MasterData, warehouse: Warehouse) -> DataFr
     return warehouse.replace_unless_empty("store_locations_enriched", located)
 
 
-def enrich_store_locations(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def enrich_store_locations(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Store the map location of each store and branch text on receipts, by fuzzy text match."""
     return publish_branch_locations(MasterData.open(spark, source), Warehouse(spark, target))
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import fold, non_empty, or_empty, plain_letters, spelling_similarity
 from tillroll.master_data.brand_matching import resolve_by_spelling
-from tillroll.operators.edit_distance import close_distance, with_spelling_keys
+from tillroll.operators.edit_distance import keep_close, with_spelling_keys
+from tillroll.operators.joins import never_broadcast
 from tillroll.operators.ranking import first_per_group
 from tillroll.storage.scratch import checkpoint
 
@@ -34,15 +35,12 @@ OTHER_PACK_SCORE = 0.8
 
 def _pack(amount: Column, unit: Column) -> list[Column]:
     """`pack_size` and `pack_unit` in base units; both null unless both are understood."""
-    units = F.create_map(
-        *[
-            part
-            for name, (base, size) in UNITS.items()
-            for part in (F.lit(name), F.struct(F.lit(base).alias("base"), F.lit(size).alias("size")))
-        ]
-    )
-    known = F.when(amount > 0, F.try_element_at(units, F.lower(unit)))
-    return [F.round(amount * known["size"], 4).alias("pack_size"), known["base"].alias("pack_unit")]
+    bases, sizes = map(list, zip(*UNITS.values(), strict=True))
+    place = F.array_position(F.lit(list(UNITS)), F.when(amount > 0, F.lower(unit))).cast("int") - 1
+    return [
+        F.round(amount * F.get(F.lit(sizes), place), 4).alias("pack_size"),
+        F.get(F.lit(bases), place).alias("pack_unit"),
+    ]
 
 
 def _keyed(rows: DataFrame, name: str, brand_master: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -58,7 +56,9 @@ def _keyed(rows: DataFrame, name: str, brand_master: DataFrame, aliases: DataFra
     )
 
 
-def receipt_products(staged_lines: DataFrame, brand_master: DataFrame, aliases: DataFrame) -> DataFrame:
+def receipt_products(
+    staged_lines: DataFrame, brand_master: DataFrame, aliases: DataFrame
+) -> DataFrame:
     """The distinct products on receipts, with brand spellings merged."""
     as_printed = (
         staged_lines.where(non_empty("normalized_name"))
@@ -89,7 +89,9 @@ def catalogue_products(
     return (
         _keyed(listed, "feed_product_name", brand_master, aliases)
         .where(non_empty("name_key"))
-        .select(*NAME, *_pack(amount, F.regexp_extract("quantity", PACK_SIZE, 2)), *CATALOGUE_COLUMNS)
+        .select(
+            *NAME, *_pack(amount, F.regexp_extract("quantity", PACK_SIZE, 2)), *CATALOGUE_COLUMNS
+        )
     )
 
 
@@ -103,14 +105,12 @@ def _closest_names(products: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
     close = (
         keyed.where(~F.col("is_listed"))
-        .hint("merge")
-        .join(listed, ["brand_key", "spelling_key"])
+        .join(never_broadcast(listed), ["brand_key", "spelling_key"])
         .select(*NAME, "listed_key")
         .distinct()
-        .withColumn("edits", close_distance("name_key", "listed_key"))
-        .dropna(subset="edits")
+        .transform(keep_close, "name_key", "listed_key")
     )
-    return first_per_group(close, NAME, ["edits", "listed_key"]).drop("edits")
+    return first_per_group(close, NAME, ["edit_distance", "listed_key"]).drop("edit_distance")
 
 
 def link(products: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -125,7 +125,9 @@ def link(products: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     def with_entry(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
         chosen = first_per_group(entries, keys, best_graded)
-        return rows.join(chosen.select(*keys, F.struct(*CATALOGUE_COLUMNS).alias(name)), keys, "left")
+        return rows.join(
+            chosen.select(*keys, F.struct(*CATALOGUE_COLUMNS).alias(name)), keys, "left"
+        )
 
     named = products.join(_closest_names(products, catalogue), NAME, "left")
     linked = with_entry(named, ["brand_key", "listed_key", *PACK], "same_pack")

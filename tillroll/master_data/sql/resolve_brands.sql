@@ -16,7 +16,8 @@ WITH texts AS (
     SELECT input_brand, precedence, rule, master_brand
     FROM texts
     JOIN spellings ON folded = regexp_replace(lower(spelling), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')
-    UNION ALL SELECT input_brand, 5, 'vector', matched_brand FROM match_new_brands WHERE is_confident
+    UNION ALL
+    SELECT input_brand, 5, 'vector', matched_brand FROM match_new_brands WHERE is_confident
     UNION ALL SELECT input_brand, 6, 'unresolved', NULL FROM texts
 )
 SELECT input_brand, master_brand, resolved_by, line_count

@@ -23,7 +23,8 @@ def starting_lookup(raw_receipts: DataFrame, store_lookup: DataFrame) -> DataFra
     def or_default(column: str, default: str | bool) -> Column:
         return F.when(unknown, default).otherwise(F.col(column)).alias(column)
 
-    return names.join(store_lookup.withColumn("is_known", F.lit(True)), "store_name", "left").select(
+    chains = store_lookup.withColumn("is_known", F.lit(True))
+    return names.join(chains, "store_name", "left").select(
         "store_name",
         or_default("retailer_group", UNKNOWN),
         or_default("store_type", UNKNOWN),
@@ -81,7 +82,9 @@ def locate_branches(
 
 def fill_provinces(locations: DataFrame) -> DataFrame:
     """Each shop with its own province, or else that of the nearest shop that states one."""
-    locations = checkpoint(locations.select("osm_id", "osm_type", "store_name", "province", *POSITION))
+    locations = checkpoint(
+        locations.select("osm_id", "osm_type", "store_name", "province", *POSITION)
+    )
     tagged = non_empty("province")
     nearest = nearest_place(locations.where(~tagged), locations.where(tagged), "province")
     nearest = nearest.withColumnRenamed("province", "nearest_province")

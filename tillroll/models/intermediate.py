@@ -42,7 +42,9 @@ def recent_price_observations(
     return price_observations(fact).where(F.col("date_key") >= as_of - timedelta(days=window_days))
 
 
-def reference_prices(observations: DataFrame, min_observations: int = MIN_OBSERVATIONS) -> DataFrame:
+def reference_prices(
+    observations: DataFrame, min_observations: int = MIN_OBSERVATIONS
+) -> DataFrame:
     """Exact statistics of the price per item and per kilo, litre or piece, by price group."""
     prices = observations.unpivot(
         PRICE_GROUP, ["unit_price", "price_per_unit_measure"], "basis", "price"

@@ -8,6 +8,19 @@ from tillroll.models import facts
 from tillroll.models.measures import buyers, is_branded, spend, spend_on, trips
 
 PERFORMANCE_KEY = ["year_month", "granular_category", "parent_category", "store_name", "brand_name"]
+# The columns of the fact that the performance mart reads.
+PERFORMANCE_INPUTS = [
+    *PERFORMANCE_KEY,
+    "user_key",
+    "receipt_id",
+    "item_price",
+    "quantity",
+    "unit_price",
+    "price_per_unit_measure",
+    "health_score",
+    "is_premium",
+    "is_discount",
+]
 
 
 def impossible_penetration() -> Column:

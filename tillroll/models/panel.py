@@ -10,6 +10,7 @@ from tillroll.config import DEFAULT_AS_OF
 from tillroll.models import dimensions, facts, intermediate, marts, staging
 from tillroll.sources import product_feed, store_map
 from tillroll.sources.tables import Sources
+from tillroll.storage.scratch import checkpoint
 from tillroll.storage.warehouse import Warehouse
 
 FACT = "fact_transactions"
@@ -47,6 +48,7 @@ class Panel:
     def __init__(self, sources: Sources, as_of: date = DEFAULT_AS_OF):
         self.sources = sources
         self.as_of = as_of
+        self._fact_is_saved = False
 
     @classmethod
     def open(
@@ -79,15 +81,25 @@ class Panel:
             setattr(self, name, warehouse.replace(name, self.model(name)))
         return self.model(name)
 
+    def share_fact(self, *columns: str) -> "Panel":
+        """Derive just these columns of the fact, once, for a job that reads it three times or more.
+
+        A stored fact is left as it is.
+        """
+        if not self._fact_is_saved:
+            self._use_fact(checkpoint(self.purchases.select(*columns)))
+        return self
+
     def _read(self, name: str, warehouse: Warehouse) -> None:
         if name == FACT:
             self._use_fact(warehouse.read(FACT, self.purchases.schema))
         else:
             setattr(self, name, warehouse.read(name))
 
-    def _use_fact(self, stored: DataFrame) -> None:
-        self.purchases = stored
-        self.fact_transactions = stored.drop("year_month")
+    def _use_fact(self, saved: DataFrame) -> None:
+        self.purchases = saved
+        self.fact_transactions = saved.drop("year_month")
+        self._fact_is_saved = True
 
     @cached_property
     def feed_products(self) -> DataFrame:

@@ -16,7 +16,8 @@ SELECT year_month, granular_category, parent_category, group_name,
        round(sum(spend), 2)::DOUBLE AS total_spend,
        sum(quantity)::BIGINT AS total_units,
        round(favg(unit_price)::DECIMAL(30, 10), 2)::DOUBLE AS avg_unit_price,
-       round(favg(price_per_unit_measure)::DECIMAL(30, 10), 2)::DOUBLE AS avg_price_per_unit_measure,
+       round(favg(price_per_unit_measure)::DECIMAL(30, 10), 2)::DOUBLE
+           AS avg_price_per_unit_measure,
        round((100 * sum(spend) / nullif(market_spend, 0))::DECIMAL(30, 10), 2)::DOUBLE
            AS category_share_pct,
        round((100 * ifnull(sum(spend) FILTER (is_premium), 0)

@@ -8,7 +8,8 @@ SELECT year_month, count(DISTINCT user_key) AS active_panelists,
        count(DISTINCT brand_name) AS distinct_brands,
        round((total_receipts / active_panelists)::DECIMAL(30, 10), 1)::DOUBLE
            AS avg_receipts_per_panelist,
-       round((total_items / active_panelists)::DECIMAL(30, 10), 1)::DOUBLE AS avg_items_per_panelist,
+       round((total_items / active_panelists)::DECIMAL(30, 10), 1)::DOUBLE
+           AS avg_items_per_panelist,
        round((sum(spend) / active_panelists)::DECIMAL(30, 10), 2)::DOUBLE AS avg_spend_per_panelist,
        round((100 * count(nullif(brand_name, '')) / total_items)::DECIMAL(30, 10), 1)::DOUBLE
            AS brand_fill_rate_pct,

@@ -16,4 +16,5 @@ FROM raw_transactions AS line
 WHERE receipt_id IN (SELECT id FROM raw_receipts WHERE upper(status) = 'COMPLETED')
   AND line.is_deposit IS NOT TRUE
   AND trim(category, ' ') NOT IN (SELECT unnest(parents) FROM non_product_categories)
-  AND trim(line.granular_category, ' ') NOT IN (SELECT unnest(granulars) FROM non_product_categories)
+  AND trim(line.granular_category, ' ')
+      NOT IN (SELECT unnest(granulars) FROM non_product_categories)

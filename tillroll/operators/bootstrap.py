@@ -56,7 +56,7 @@ def replicate_sums(
         for batch in filter(len, batches):
             seeds, values = batch[seed].to_numpy(), batch[value].to_numpy()
             group_keys = batch.select(keys)
-            groups = group_keys.to_pandas().groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+            groups = group_keys.to_pandas().groupby(keys, sort=False, dropna=False).ngroup()
             starts = np.flatnonzero(np.diff(groups, prepend=-1))
             sums = np.zeros((len(starts), replicates))
             for total, start, end in zip(sums, starts, [*starts[1:], len(batch)], strict=True):

@@ -9,11 +9,10 @@ taken to lie where their common prefix ends, and the last where their common suf
 long text only tries the few positions at which it forks from some other long text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import ColumnOrName
-from tillroll.operators.joins import spread
+from tillroll.operators.joins import never_broadcast, spread
 
 MAX_EDITS = 2
 # One edit is allowed per this many characters of the longer text.
@@ -22,11 +21,13 @@ CHARACTERS_PER_EDIT = 5
 SHORT_TEXT = 32
 
 
-def close_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The edit distance of two texts if it is small for their length; otherwise null."""
-    distance = F.levenshtein(left, right, MAX_EDITS)
+def keep_close(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """The pairs whose `edit_distance`, which is added, is small for their length."""
     longer = F.greatest(F.length(left), F.length(right))
-    return F.when(distance.between(0, longer / CHARACTERS_PER_EDIT), distance)
+    # As a plain column, the costly distance would be worked out again for the filter.
+    measured_once = F.explode(F.array(F.levenshtein(left, right, MAX_EDITS)))
+    measured = pairs.withColumn("edit_distance", measured_once)
+    return measured.where(F.col("edit_distance").between(0, longer / CHARACTERS_PER_EDIT))
 
 
 def _without(text: Column, position: Column) -> Column:
@@ -35,20 +36,31 @@ def _without(text: Column, position: Column) -> Column:
 
 
 def _fork_positions(texts: DataFrame, text: str) -> DataFrame:
-    """Per `_text_id`, the `_forks`: positions where the text parts from another, from either end."""
-    length, backwards = F.col("_length"), F.col("_backwards") == 1
-    readings = texts.select(
-        F.xxhash64(text).alias("_text_id"),
-        F.length(text).alias("_length"),
-        F.posexplode(F.array(text, F.reverse(text))).alias("_backwards", "_reading"),
+    """Per `_text_id`, the `_forks`: where the text parts from another, read from either end."""
+    length, read = F.col("_length"), F.col("_read")
+    readings = (
+        texts.select(text)
+        .distinct()
+        .select(
+            F.md5(text).alias("_text_id"),
+            F.length(text).alias("_length"),
+            F.posexplode(F.array(text, F.reverse(text))).alias("_backwards", "_reading"),
+        )
     )
     letters_and_end = F.array_append(F.split("_reading", ""), "")
-    steps = readings.select("*", F.posexplode(letters_and_end).alias("_read", "_next")).select(
+    before = (
+        Window.partitionBy("_text_id", "_backwards")
+        .orderBy(read)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    # A running hash of what has been read keeps the work linear in the text's length.
+    prefix = F.xxhash64("_backwards", F.bit_xor(F.xxhash64(read, "_letter")).over(before))
+    steps = readings.select("*", F.posexplode(letters_and_end).alias("_read", "_letter")).select(
         "_text_id",
-        "_length",
-        F.xxhash64("_backwards", F.left("_reading", "_read")).alias("_prefix"),
-        F.when(F.col("_next") == "", -1).otherwise(F.ascii("_next")).alias("_next"),
-        F.when(backwards, length - F.col("_read")).otherwise(F.col("_read") + 1).alias("_at"),
+        length,
+        prefix.alias("_prefix"),
+        F.when(F.col("_letter") == "", -1).otherwise(F.ascii("_letter")).alias("_next"),
+        F.when(F.col("_backwards") == 1, length - read).otherwise(read + 1).alias("_at"),
     )
     forks = steps.groupBy("_prefix").agg((F.min("_next") < F.max("_next")).alias("_is_fork"))
     # The position after a fork covers two characters that were inserted side by side.
@@ -80,7 +92,7 @@ def with_spelling_keys(rows: DataFrame, text: str, deletions: int = MAX_EDITS) -
 
     later, earlier = F.col("_later"), F.col("_earlier")
     return (
-        rows.join(forks, F.xxhash64(text) == F.col("_text_id"), "left")
+        rows.join(forks, F.md5(text) == F.col("_text_id"), "left")
         .transform(spread, *rows.columns)
         .withColumn("_positions", positions)
         .withColumn("_later", choices(1))
@@ -97,15 +109,13 @@ def with_spelling_keys(rows: DataFrame, text: str, deletions: int = MAX_EDITS) -
 
 
 def close_pairs(texts: DataFrame, text: str) -> DataFrame:
-    """Every close pair among distinct texts, once: `text_a` < `text_b`, and their `edit_distance`."""
+    """Every close pair of distinct texts, once: `text_a` < `text_b`, and their `edit_distance`."""
     keyed = with_spelling_keys(texts.select(text), text)
     return (
         keyed.withColumnRenamed(text, "text_a")
-        .hint("merge")
-        .join(keyed.withColumnRenamed(text, "text_b"), "spelling_key")
+        .join(never_broadcast(keyed.withColumnRenamed(text, "text_b")), "spelling_key")
         .where(F.col("text_a") < F.col("text_b"))
         .select("text_a", "text_b")
         .distinct()
-        .withColumn("edit_distance", close_distance("text_a", "text_b"))
-        .dropna(subset="edit_distance")
+        .transform(keep_close, "text_a", "text_b")
     )

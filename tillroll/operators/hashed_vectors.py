@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.vectors import from_matrix, to_matrix, unit_rows
+from tillroll.operators.joins import never_broadcast
 from tillroll.operators.nearest_vectors import VECTOR
 from tillroll.operators.ranking import first_per_group
 from tillroll.storage.scratch import checkpoint
@@ -123,7 +124,7 @@ def approximate_best_entry(
     )
     candidates = (
         _hashed(distinct_probes, "probe", banding)
-        .join(_hashed(entries, "entry", banding), ["band", "bucket"])
+        .join(never_broadcast(_hashed(entries, "entry", banding)), ["band", "bucket"])
         .where(differing_bits <= banding.max_differing_bits)
         .select("probe_id", "entry_id")
         .distinct()

@@ -75,8 +75,11 @@ def frequent_itemsets(
     sets_per_pass = max(1, counters_per_pass // max(1, len(items)))
     while True:
         prefixes = (row["items"] for row in levels[-1].toLocalIterator())
-        passes = [_count_extensions(baskets, items, part) for part in batched(prefixes, sets_per_pass)]
+        passes = [
+            _count_extensions(baskets, items, part) for part in batched(prefixes, sets_per_pass)
+        ]
         if not passes:
             return reduce(DataFrame.union, levels)
-        counted = reduce(DataFrame.union, passes).groupBy("items").agg(F.sum("support").alias("support"))
+        partial_counts = reduce(DataFrame.union, passes)
+        counted = partial_counts.groupBy("items").agg(F.sum("support").alias("support"))
         levels.append(checkpoint(counted.where(F.col("support") >= min_support)))

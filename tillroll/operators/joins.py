@@ -1,8 +1,10 @@
 """Join and partitioning helpers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import parallelism
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
@@ -19,22 +21,22 @@ def salted_join(
     """An inner join that deals each key's rows out to `copies` copies of its lookup row."""
     dealt = rows.withColumn("_copy", F.pmod(F.hash(row_id), copies))
     copied = lookup.withColumn("_copy", F.explode(F.lit(list(range(copies)))))
-    return dealt.join(copied, [key, "_copy"]).drop("_copy")
+    return dealt.join(never_broadcast(copied), [key, "_copy"]).drop("_copy")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The parallelism that the session was given for the size of its data."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Mark a join side that `explode` has multiplied; Spark's size estimate overlooks that."""
+    return exploded.hint("merge")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash the rows over all shuffle partitions ahead of a step that costs much per row.
+    """Hash the rows over all tasks ahead of a step that costs much per row.
 
     Adaptive execution sizes partitions by their bytes and would merge them into a few tasks.
     """
     # Spark drops a shuffle on the very keys of the one before. A repeated key keeps this one, and
     # still leaves the rows grouped by `keys` for the steps that follow.
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys, keys[0])
+    return rows.repartition(parallelism(rows.sparkSession), *keys, keys[0])
 
 
 def empty_like(rows: DataFrame) -> DataFrame:

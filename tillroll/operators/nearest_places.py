@@ -17,10 +17,10 @@ from tillroll.operators.ranking import first_per_group
 from tillroll.storage.scratch import checkpoint
 
 POSITION = ["latitude", "longitude"]
-# The finest grid has 2**30 cells along each axis, each about a centimetre wide.
-GRID_BITS = 30
-# One step of the descent opens a cell into at most this many occupied cells.
-MAX_BRANCHES = 64
+# Each step halves the cells three times. At the last depth they are about a centimetre wide.
+DEPTHS = range(0, 31, 3)
+# A probe is compared directly with up to this many cells at the start, or places at the end.
+FEW = 64
 # Chords that differ by less than this, some micrometres on earth, are equally long.
 TIE = 1e-12
 
@@ -33,18 +33,18 @@ def _cell(point: str, depth: int | Column) -> Column:
 
 
 def _descent(places: DataFrame) -> list[int]:
-    """The depths to stop at, so that on average each step opens at most `MAX_BRANCHES` cells."""
-    occupied = dict(
-        places.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(GRID_BITS))))
+    """The depths to stop at: from the last with few cells to the first with few places in each."""
+    grids = (
+        places.withColumn("depth", F.explode(F.lit(list(DEPTHS))))
+        .groupBy("depth", _cell("_place", F.col("depth")))
+        .count()
         .groupBy("depth")
-        .agg(F.approx_count_distinct(F.xxhash64(_cell("_place", F.col("depth")))))
+        .agg(F.count("*").alias("cells"), F.max("count").alias("fullest"))
         .collect()
     )
-    stops = [0]
-    for depth in range(1, len(occupied)):
-        if occupied[depth] > MAX_BRANCHES * occupied[stops[-1]]:
-            stops.append(depth - 1)
-    return stops
+    last = min((grid.depth for grid in grids if grid.fullest <= FEW), default=DEPTHS[-1])
+    first = min(last, max((grid.depth for grid in grids if grid.cells <= FEW), default=last))
+    return [depth for depth in DEPTHS if depth == 0 or first <= depth <= last]
 
 
 def _open_cells(frontier: DataFrame, places: DataFrame, depth: int, deeper: int) -> DataFrame:
@@ -78,9 +78,8 @@ def nearest_place(probes: DataFrame, places: DataFrame, label: str) -> DataFrame
     places there are no rows.
     """
     point = on_unit_sphere(*POSITION)
-    places = checkpoint(
-        places.groupBy(*POSITION).agg(F.min(label).alias(label)).select(point.alias("_place"), label)
-    )
+    places = places.groupBy(*POSITION).agg(F.min(label).alias(label))
+    places = checkpoint(places.select(point.alias("_place"), label))
     frontier = probes.select(*POSITION).distinct().withColumn("_probe", point)
     frontier = frontier.withColumn("_cell", _cell("_probe", 0))
     stops = _descent(places)

@@ -63,7 +63,8 @@ def invalid_dates(fact: DataFrame, as_of: date) -> DataFrame:
 def line_outcomes(raw_lines: DataFrame, raw_receipts: DataFrame, raw_users: DataFrame) -> DataFrame:
     """Every cleaned line with its `outcome`: kept in the fact, or the first rule that drops it."""
     receipts = raw_receipts.select(
-        F.col("id").alias("receipt_id"), or_false(staging.has_status("COMPLETED")).alias("completed")
+        F.col("id").alias("receipt_id"),
+        or_false(staging.has_status("COMPLETED")).alias("completed"),
     )
     users = raw_users.select(F.col("id").alias("user_id"), F.lit(True).alias("known_user"))
     outcome = (

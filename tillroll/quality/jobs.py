@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF
+from tillroll.models.marts import PERFORMANCE_INPUTS
 from tillroll.models.panel import STORED_MODELS, Panel
 from tillroll.quality import audits, master_integrity, warehouse_tests
 from tillroll.sources.tables import Sources
@@ -24,6 +25,7 @@ def run_data_tests(
 ) -> DataFrame:
     """Run all declared tests on the raw tables and the models, and store one result for each."""
     panel = Panel.open(spark, source, as_of, built, stored=STORED_MODELS)
+    panel.share_fact("transaction_id", "date_key", *PERFORMANCE_INPUTS)
     return warehouse_tests.run_and_store(panel, Warehouse(spark, target))
 
 

@@ -30,12 +30,28 @@ SETTINGS = {
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def build_session(name: str = "tillroll", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "tillroll", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the settings above; master, memory and folders come from spark-submit."""
     conf = SparkConf().setAll(list({**SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to use for a step that adaptive execution cannot size.
+
+    That is the session's shuffle partitions, or on a single machine at most its cores.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -25,7 +25,9 @@ TableReader = Callable[[str], DataFrame]
 
 def id_ranges(count: int) -> list[str]:
     """SQL conditions that cut a table with UUID keys into even parts that hold every row once."""
-    cuts = [f"'{part * 2**32 // count:08x}-0000-0000-0000-000000000000'" for part in range(1, count)]
+    cuts = [
+        f"'{part * 2**32 // count:08x}-0000-0000-0000-000000000000'" for part in range(1, count)
+    ]
     if not cuts:
         return ["1 = 1"]
     between = [f"id >= {low} AND id < {high}" for low, high in pairwise(cuts)]

@@ -73,8 +73,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def typed_table(parsed: DataFrame, lookup: str) -> DataFrame:
-    """The loaded lines of one file: `line_no` and the declared columns, found by header name."""
-    columns = [_field(name).try_cast(kind).alias(name) for name, kind in LOOKUPS[lookup].items()]
+    """The loaded lines of one file: `line_no` and the declared columns, found by header name.
+
+    Reading a column that the header lacks is an error.
+    """
+    columns = [
+        F.when(F.array_contains("header", name), _field(name).try_cast(kind))
+        .otherwise(F.raise_error(f"{file_name(lookup)} lacks {name}"))
+        .alias(name)
+        for name, kind in LOOKUPS[lookup].items()
+    ]
     loaded = (F.col("file_name") == file_name(lookup)) & (F.col("outcome") == "loaded")
     return parsed.where(loaded).select("line_no", *columns)
 

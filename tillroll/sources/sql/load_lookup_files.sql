@@ -1,7 +1,8 @@
 WITH split AS (
     SELECT file_name, line_no, line_text,
            [nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '')
-            FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
+            FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]
+               AS fields
     FROM lookup_lines
 ), judged AS (
     SELECT file_name, line.line_no, line.fields,

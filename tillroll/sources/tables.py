@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import run_concurrently
-from tillroll.sources import lookup_files, schemas
+from tillroll.sources import csv_inputs, lookup_files, schemas
+from tillroll.storage import files
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -19,7 +20,11 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
 
 class Sources:
-    """The input tables, each at `<folder>/<table>.parquet` unless `overrides` supplies it."""
+    """The input tables in `folder`, or in `overrides` where that supplies them.
+
+    A table is `<table>.parquet`. Hand-kept ones may instead be CSV: a master table as
+    `<table>.csv`, and the lookup files in a folder `lookups` in place of `lookup_lines`.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, overrides: Mapping[str, DataFrame] | None = None
@@ -32,20 +37,12 @@ class Sources:
         """The same inputs, but with these tables or lookups in place of the stored ones."""
         return Sources(self.spark, self.folder, {**self.overrides, **tables})
 
-    def path(self, table: str) -> str:
-        """The file or folder that holds a table."""
-        return f"{self.folder}/{table}.parquet"
-
     def __getitem__(self, table: str) -> DataFrame:
-        if table in self.overrides:
-            return self.overrides[table]
-        return self.spark.read.schema(schemas.ddl(schemas.TABLES[table])).parquet(self.path(table))
+        return self._open(table, schemas.ddl(schemas.TABLES[table]))
 
     def checked(self, table: str) -> DataFrame:
         """A table's required columns, after looking at its files to see that they exist."""
-        if table in self.overrides:
-            return conform(self.overrides[table], table)
-        return conform(self.spark.read.parquet(self.path(table)), table)
+        return conform(self._open(table, schema=None), table)
 
     def require(self, tables: Iterable[str]) -> None:
         """Fail if one of the tables lacks a required column, which would be read as nulls."""
@@ -56,3 +53,13 @@ class Sources:
         if name in self.overrides:
             return self.overrides[name]
         return lookup_files.typed_table(lookup_files.parse_lines(self["lookup_lines"]), name)
+
+    def _open(self, table: str, schema: str | None) -> DataFrame:
+        if table in self.overrides:
+            return self.overrides[table]
+        if table == "lookup_lines" and files.exists(self.spark, f"{self.folder}/lookups"):
+            return csv_inputs.read_lines(self.spark, f"{self.folder}/lookups")
+        as_csv = f"{self.folder}/{table}.csv"
+        if table in csv_inputs.MASTER_TABLES and files.exists(self.spark, as_csv):
+            return csv_inputs.read_master_table(self.spark, as_csv, table)
+        return self.spark.read.load(f"{self.folder}/{table}.parquet", "parquet", schema)

@@ -1,10 +1,13 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,11 +17,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or f"{urlsplit(configured).path.rstrip('/')}/" not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillroll-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
     return context.getCheckpointDir()
 
 

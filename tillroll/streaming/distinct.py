@@ -51,16 +51,22 @@ class RunningFigures:
             aggregate(F.when(F.col("_count") == "", value)).alias(name)
             for name, (aggregate, value) in self.measures.items()
         ]
-        return sightings(entries.dropna(subset="_value"), [*self.keys, "_count", "_value"], *measures)
+        return sightings(
+            entries.dropna(subset="_value"), [*self.keys, "_count", "_value"], *measures
+        )
 
     def changed_rows(self, updates: DataFrame, table: KeyedTable) -> DataFrame:
         """The current figures of the groups that a batch of updates touches."""
         changed = updates.groupBy(*self.keys).agg(
-            *[F.count_if(F.col("is_new") & (F.col("_count") == name)).alias(name) for name in self.distinct],
+            *[
+                F.count_if(F.col("is_new") & (F.col("_count") == name)).alias(name)
+                for name in self.distinct
+            ],
             *[F.max(name).alias(name) for name in self.measures],
         )
         if not table.exists():
             return changed
         stored = table.read().select(*self.keys, F.struct(*self.distinct).alias("_stored"))
         totals = {name: F.col(name) + or_zero(f"_stored.{name}") for name in self.distinct}
-        return join_null_safe(changed, stored, self.keys, "left").withColumns(totals).drop("_stored")
+        with_stored = join_null_safe(changed, stored, self.keys, "left")
+        return with_stored.withColumns(totals).drop("_stored")

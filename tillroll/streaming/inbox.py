@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.joins import shuffle_partitions
+from tillroll.session import parallelism
 from tillroll.sources import schemas
 from tillroll.storage import files
 
@@ -43,7 +43,7 @@ class Inbox:
 
     def _land_in_order(self, history: DataFrame, batches: int) -> None:
         worthwhile = math.ceil(history.count() / batches / MIN_ROWS_PER_FILE)
-        files_per_batch = max(1, min(worthwhile, shuffle_partitions(self.spark)))
+        files_per_batch = max(1, min(worthwhile, parallelism(self.spark)))
         in_order = history.repartitionByRange(batches * files_per_batch, "created_at", "id")
         in_order.write.options(**files.WRITE_OPTIONS).parquet(self.folder, mode="overwrite")
         # A stream takes files by age, but the tasks that wrote them ended in any order.

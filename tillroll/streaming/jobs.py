@@ -67,7 +67,8 @@ def stream_brand_review_queue(
     spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Match each brand text when it first appears, and queue the doubtful ones once for review."""
-    master, runner = MasterData.open(spark, source), StreamRunner(Warehouse(spark, target), interval)
+    master = MasterData.open(spark, source)
+    runner = StreamRunner(Warehouse(spark, target), interval)
     lines = _stream("raw_transactions", master.sources, runner)
     return live_tables.brand_review_queue(runner, lines, master.sources, master.index)
 

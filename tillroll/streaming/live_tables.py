@@ -24,6 +24,7 @@ PAIRING_WINDOW = timedelta(days=7)
 # account, are spread over this many partitions, each with a copy of the row that they join.
 RECEIPT_COPIES = 4
 USER_COPIES = 16
+MAX_BROADCAST_IDS = 200_000
 LATE_AFTER_DAYS = 7
 # An upload should be processed within this time.
 FRESHNESS_GOAL = timedelta(hours=4)
@@ -89,12 +90,18 @@ def staged_lines(
     )
 
 
+def _join_table(lines: DataFrame, ids: DataFrame, key: str, copies: int) -> DataFrame:
+    """Join a stream of lines to a table of ids: broadcast if it is small, and else salted."""
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return lines.join(F.broadcast(ids), key)
+    return salted_join(lines, ids, key, "transaction_id", copies)
+
+
 def _fact_rows(raw_lines: DataFrame, sources: Sources) -> DataFrame:
-    lines = staging.product_lines(raw_lines)
     completed = staging.completed_receipt_ids(sources["raw_receipts"])
-    staged = salted_join(lines, completed, "receipt_id", "transaction_id", RECEIPT_COPIES)
+    staged = _join_table(staging.product_lines(raw_lines), completed, "receipt_id", RECEIPT_COPIES)
     panelists = facts.user_keys(sources["raw_users"])
-    return facts.as_fact(salted_join(staged, panelists, "user_id", "transaction_id", USER_COPIES))
+    return facts.as_fact(_join_table(staged, panelists, "user_id", USER_COPIES))
 
 
 def daily_category_store(runner: StreamRunner, raw_lines: DataFrame, sources: Sources) -> DataFrame:
@@ -135,7 +142,9 @@ def panelist_activity(
     updates = figures.updates(_fact_rows(raw_lines, sources))
     stored = runner.upsert("live_panelist_activity", figures.keys, updates, figures.changed_rows)
     is_active = dimensions.is_active("last_transaction_date", as_of).alias("is_active")
-    return stored.select("user_key", "total_receipts", *figures.measures, "distinct_stores", is_active)
+    return stored.select(
+        "user_key", "total_receipts", *figures.measures, "distinct_stores", is_active
+    )
 
 
 def brand_review_queue(
@@ -148,7 +157,9 @@ def brand_review_queue(
     def doubtful(texts: DataFrame, _queue: object) -> DataFrame:
         new_texts = brand_names.unknown(texts.where("is_new"), brand_master, ignore_list)
         matches = brand_matching.best_matches(new_texts, vectors, index)
-        return matches.where(~F.col("is_confident")).select("input_brand", "matched_brand", "similarity")
+        return matches.where(~F.col("is_confident")).select(
+            "input_brand", "matched_brand", "similarity"
+        )
 
     texts = sightings(brand_names.brand_texts(raw_lines), ["input_brand"])
     return runner.upsert("brand_review_queue", ["input_brand"], texts, doubtful)
@@ -157,6 +168,7 @@ def brand_review_queue(
 def upload_freshness(runner: StreamRunner, raw_receipts: DataFrame) -> DataFrame:
     """Keep the number of all, completed, failed, late and slow uploads per day and channel."""
     upload_day = F.col("created_at").cast("date")
+    days_since_purchase = F.datediff(upload_day, "receipt_date")
     deadline = F.col("created_at") + interval(FRESHNESS_GOAL)
     figures = (
         raw_receipts.dropna(subset="created_at")
@@ -165,7 +177,7 @@ def upload_freshness(runner: StreamRunner, raw_receipts: DataFrame) -> DataFrame
             F.count("*").alias("uploads"),
             F.count_if(staging.has_status("COMPLETED")).alias("completed"),
             F.count_if(staging.has_status("FAILED")).alias("failed"),
-            F.count_if(F.datediff(upload_day, "receipt_date") > LATE_AFTER_DAYS).alias("late_uploads"),
+            F.count_if(days_since_purchase > LATE_AFTER_DAYS).alias("late_uploads"),
             F.count_if(F.col("updated_at") > deadline).alias("slow_updates"),
         )
     )

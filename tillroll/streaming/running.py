@@ -4,13 +4,15 @@ Spark saves a batch's input and state before it hands the batch over, and after
 last batch over again under the same number. Both sinks here give the same table when that happens.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.operators.joins import empty_like
+from tillroll.session import parallelism
 from tillroll.storage.keyed_table import KeyedTable
 from tillroll.storage.warehouse import Warehouse
 
@@ -25,18 +27,26 @@ STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the duration, those settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that a stream copies as it starts, unless the session has its own."""
+    with _STARTING:
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(parallelism(spark))
+        previous = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 class StreamRunner:
@@ -87,6 +97,6 @@ class StreamRunner:
 
     def _run(self, name: str, writer: DataStreamWriter) -> None:
         progress = self.warehouse.path(f"stream_progress/{name}")
-        with _defaults(self.warehouse.spark, STATE_SETTINGS):
+        with _stream_settings(self.warehouse.spark):
             query = writer.trigger(**self.trigger).start(checkpointLocation=progress)
         query.awaitTermination()
