@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "tillroll-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

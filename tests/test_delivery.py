@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.csv as pacsv
 import pyarrow.parquet as pq
 
 from tests.compare import csv_lines, rows
@@ -10,6 +11,12 @@ from tests.inputs import line, lookup
 from tillroll.delivery import extracts, jobs
 from tillroll.models.panel import Panel
 
+AS_WRITTEN = {
+    "parse_options": pacsv.ParseOptions(newlines_in_values=True),
+    "convert_options": pacsv.ConvertOptions(
+        null_values=[""], strings_can_be_null=True, quoted_strings_can_be_null=False
+    ),
+}
 AWKWARD_BRAND = 'Crème, "the"\nbest'
 LINES = [
     line(normalized_brand=AWKWARD_BRAND),
@@ -53,6 +60,20 @@ def test_each_client_gets_only_their_rows_once_and_in_order(spark, inputs, targe
     assert list(deliveries(target)) == ["narrow"]
 
 
+def test_deliveries_stay_in_order_when_several_tasks_write_them(spark, data_dir, target):
+    jobs.export_category_performance(spark, str(data_dir / "sf0.1"), target)
+    folders = deliveries(target).values()
+    assert max(len(list(folder.glob("*.csv"))) for folder in folders) > 1
+    for folder in folders:
+        parts = [pacsv.read_csv(part, **AS_WRITTEN) for part in sorted(folder.glob("*.csv"))]
+        keys = [
+            [(row[name] is None, row[name]) for name in extracts.DELIVERY_ORDER]
+            for part in parts
+            for row in part.select(extracts.DELIVERY_ORDER).to_pylist()
+        ]
+        assert keys == sorted(keys)
+
+
 def test_a_one_off_selection_needs_no_subscription(spark, inputs):
     mart = Panel.open(spark, inputs(raw_transactions=LINES)).mart_category_performance
     selected = extracts.select_cells(mart, categories=["Dairy", "O'Brien"], stores=["Corner"])

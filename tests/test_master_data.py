@@ -21,8 +21,10 @@ from tests.inputs import (
     reply,
     shop,
     text_vector,
+    write_table,
 )
 from tillroll.master_data import jobs
+from tillroll.sources.schemas import TABLES
 from tillroll.storage.warehouse import Warehouse
 
 
@@ -166,6 +168,21 @@ def test_purchases_outvote_a_slightly_nearer_vector(spark, inputs):
     ]
 
 
+def test_reranking_beats_the_vector_order_on_withheld_aliases(spark, data_dir, tmp_path):
+    source = data_dir / "sf0.1"
+    for table in TABLES.keys() - {"brand_aliases"}:
+        (tmp_path / f"{table}.parquet").symlink_to(source / f"{table}.parquet")
+    write_table(tmp_path / "brand_aliases.parquet", "brand_aliases", [])
+    truth = dict(run_sql(source, "SELECT alias_string, lower(master_brand) FROM brand_aliases")[1])
+    ranked = jobs.rerank_brand_candidates(spark, str(tmp_path)).collect()
+
+    def accuracy(order):
+        firsts = [row for row in ranked if row[order] == 1 and row.input_brand.lower() in truth]
+        return mean(row.master_brand.lower() == truth[row.input_brand.lower()] for row in firsts)
+
+    assert accuracy("rank_no") >= max(0.95, accuracy("vector_rank") + 0.02)
+
+
 def test_the_default_encoder_puts_aliases_near_their_brands(spark, sample):
     encoded = jobs.encode_brand_names(spark, sample).collect()
     vectors = {row.brand_text: np.array(row.embedding) for row in encoded}

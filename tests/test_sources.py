@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -41,6 +42,20 @@ def test_the_extract_replaces_appends_and_outlasts_an_empty_source(spark, inputs
     assert warehouse.read("RECEIPTS").count() == 1
 
 
+def test_a_task_that_dies_halfway_loses_and_doubles_no_row(spark, sample, target):
+    def dying_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("executor lost")
+
+    lines = Sources(spark, sample)["raw_transactions"]
+    warehouse = Warehouse(spark, target)
+    load = app_database.load_table(warehouse, "LINES", lines.mapInArrow(dying_once, lines.schema))
+    assert load.first().rows_loaded == lines.count()
+    assert rows(warehouse.read("LINES"), "ID") == rows(lines, "id")
+
+
 def test_a_missing_column_stops_the_extract_before_it_writes(spark, inputs, target):
     source = inputs(raw_transactions=[line()])
     users = f"{source}/raw_users.parquet"

@@ -101,23 +101,33 @@ def private_label_share(
 ) -> DataFrame:
     """Private labels' spend, buyers and price against makers' brands, per retailer group."""
     private = F.col("is_private_label")
-
-    def mean_price(of_lines: Column) -> Column:
-        return F.avg(F.when(of_lines & (F.col("unit_price") > 0), F.col("unit_price")))
-
-    return (
+    market = ["year_month", "parent_category", "retailer_group"]
+    price = F.when(F.col("unit_price") > 0, F.col("unit_price"))
+    prices = {"private": F.when(private, price), "maker": F.when(~private, price)}
+    per_buyer = (
         facts.with_brand(_at_known_chains(purchases, stores), brand_master)
-        .groupBy("year_month", "parent_category", "retailer_group")
+        .groupBy(*market, "user_key")
         .agg(
-            spend().cast("double").alias("total_spend"),
-            buyers().alias("unique_buyers"),
-            spend_on(private).cast("double").alias("private_label_spend"),
-            buyers(private).alias("private_label_buyers"),
-            percent(spend_on(private), spend()).alias("private_label_share_pct"),
-            ratio(mean_price(private), mean_price(~private)).alias("price_ratio"),
+            spend().alias("spend"),
+            spend_on(private).alias("private_spend"),
+            F.bool_or(private).alias("bought_private"),
+            *[F.sum(paid).alias(f"{kind}_price_sum") for kind, paid in prices.items()],
+            *[F.count(paid).alias(f"{kind}_prices") for kind, paid in prices.items()],
         )
     )
 
+    def mean_price(kind: str) -> Column:
+        return ratio(F.sum(f"{kind}_price_sum"), F.sum(f"{kind}_prices"))
+
+    return per_buyer.groupBy(*market).agg(
+        F.sum("spend").cast("double").alias("total_spend"),
+        F.count("*").alias("unique_buyers"),
+        F.sum("private_spend").cast("double").alias("private_label_spend"),
+        F.count_if("bought_private").alias("private_label_buyers"),
+        percent(F.sum("private_spend"), F.sum("spend")).alias("private_label_share_pct"),
+        ratio(mean_price("private"), mean_price("maker")).alias("price_ratio"),
+    )
+
 
 def penetration_by_retailer(purchases: DataFrame, stores: DataFrame) -> DataFrame:
     """Each brand's reach among a retailer group's shoppers, and that group's part in its sales."""

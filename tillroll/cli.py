@@ -8,6 +8,7 @@ from datetime import date
 
 from tillroll.catalog import JOBS
 from tillroll.session import build_session
+from tillroll.sources.tables import Sources
 
 # The command-line form of each job parameter. A job offers those that its function takes.
 OPTIONS = {
@@ -50,8 +51,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
 
+    spark = build_session(f"tillroll {name}")
+    sources = Sources(spark, options["source"])
+    sources.require(sources.stored_tables())
     given = {option: value for option, value in options.items() if value is not None}
-    result = JOBS[name](build_session(f"tillroll {name}"), **given)
+    result = JOBS[name](spark, **given)
     if output:
         result.write.parquet(output)
     else:

@@ -61,7 +61,7 @@ def _leader(amount: str) -> Column:
 
 
 def _clues(described: DataFrame, *kept: str) -> DataFrame:
-    """The `kept` columns of each row, once per distinct `clue` in its texts."""
+    """One row per distinct `clue` in a row's texts, with the `kept` columns or its `text_key`."""
     name, brand, stems = F.col("_name"), F.col("_brand"), F.col("_stems")
 
     def found(kind: str, text: Column, pattern: str) -> Column:
@@ -77,7 +77,7 @@ def _clues(described: DataFrame, *kept: str) -> DataFrame:
         found("stem:", stems, r"(\S+)"),
         found("stems:", stems, r"(?<!\S)(?=(\S+ \S+))"),
     )
-    cleaned = spread(described, *TEXTS).withColumns(
+    cleaned = spread(_with_text_key(described), "text_key").withColumns(
         {
             "_name": plain_words("normalized_name"),
             "_brand": plain_words("normalized_brand"),
@@ -116,7 +116,7 @@ def predict(lines: DataFrame, model: DataFrame) -> DataFrame:
     Lines with the same texts are scored once. The category is null only for an untrained model.
     """
     winners = (
-        _clues(_with_text_key(lines.select(*TEXTS).distinct()), "text_key")
+        _clues(lines.select(*TEXTS).distinct(), "text_key")
         .join(model, "clue")
         .groupBy("text_key", "category")
         .agg(F.sum("vote").alias("votes"))

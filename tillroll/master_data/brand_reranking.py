@@ -8,26 +8,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero, ratio
-from tillroll.functions.text import non_empty, plain_letters, spelling_similarity
+from tillroll.functions.text import non_empty, plain_letters, plain_words, spelling_similarity
 from tillroll.models.facts import with_store
 from tillroll.operators.ranking import top_per_group
 from tillroll.storage.scratch import checkpoint
 
 ENTRIES_CONSIDERED = 20
 # How much each kind of evidence, scored from 0 to 1, adds to a candidate's score.
-WEIGHTS = {"similarity": 0.3, "spelling_score": 0.3, "category_score": 0.3, "ownership_score": 0.1}
+WEIGHTS = {
+    "similarity": 0.40,
+    "spelling_score": 0.45,
+    "category_score": 0.10,
+    "ownership_score": 0.05,
+}
 NO_EVIDENCE = 0.5
-# A text that is a name's beginning, or its consonants, is spelt nearly right.
-ABBREVIATION_SCORE = 0.9
-MIN_ABBREVIATION = 3
+# A name that is cut short, stripped of its vowels or followed by more words is spelt nearly right.
+VARIANT_SCORE = 0.9
+MIN_VARIANT_LENGTH = 3
 
 PAIR = ["input_brand", "master_brand"]
 
 
-def _spelling_score(text: Column, name: Column) -> Column:
-    shortens = name.startswith(text) | (text == F.translate(name, "aeiou", ""))
-    abbreviates = shortens & (F.length(text) >= MIN_ABBREVIATION)
-    return F.greatest(spelling_similarity(text, name), F.when(abbreviates, ABBREVIATION_SCORE))
+def _spelling_score(text: str, name: str) -> Column:
+    read, listed = plain_letters(text), plain_letters(name)
+    shortened = listed.startswith(read) | (read == F.translate(listed, "aeiou", ""))
+    extended = plain_words(text).startswith(F.concat(plain_words(name), F.lit(" ")))
+    is_variant = (shortened | extended) & (F.length(read) >= MIN_VARIANT_LENGTH)
+    return F.greatest(spelling_similarity(read, listed), F.when(is_variant, VARIANT_SCORE))
 
 
 def _share_of_lines(
@@ -62,10 +69,8 @@ def rerank(
     A brand that is a candidate through several aliases is judged by the best of them;
     `vector_rank` is that entry's place before reranking.
     """
-    text = plain_letters("input_brand")
     spelling = F.greatest(
-        _spelling_score(text, plain_letters("entry_text")),
-        _spelling_score(text, plain_letters("master_brand")),
+        _spelling_score("input_brand", "entry_text"), _spelling_score("input_brand", "master_brand")
     )
     brands = checkpoint(
         candidates.groupBy(*PAIR).agg(
@@ -80,14 +85,16 @@ def rerank(
         F.trim("granular_category").alias("granular_category"),
         F.trim("store_name").alias("store_name"),
     ).agg(F.count("*").alias("lines"))
-    usage = checkpoint(with_store(usage.join(pairs, "input_brand", "left_semi"), stores))
+    usage = checkpoint(with_store(usage, stores))
+    # The hand-kept list is incomplete, so purchases under the correct spelling count too.
+    sold_in = brand_categories.select("master_brand", "granular_category").union(
+        usage.select("input_brand", "granular_category")
+    )
     owners = brand_master.where(non_empty("retailer_owner")).withColumnRenamed(
         "retailer_owner", "retailer_group"
     )
 
-    by_category = _share_of_lines(
-        pairs, usage, brand_categories, "granular_category", "category_score"
-    )
+    by_category = _share_of_lines(pairs, usage, sold_in, "granular_category", "category_score")
     by_owner = _share_of_lines(pairs, usage, owners, "retailer_group", "ownership_score")
     scored = (
         brands.join(by_category, PAIR, "left")

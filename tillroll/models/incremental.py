@@ -37,12 +37,7 @@ class IncrementalFact:
         if self.table.has_applied(batch_no):
             return
         latest = first_per_group(raw_lines, ["id"], [F.desc("updated_at"), *raw_lines.columns])
-        staged = staging.transactions(latest, self.raw_receipts)
-        changes = (
-            latest.select(F.col("id").alias(KEY))
-            .join(facts.transactions(staged, self.raw_users), KEY, "left")
-            .withColumn(REMOVED, F.col("user_key").isNull())
-        )
+        changes = self._as_changes(latest)
         first_batch = F.lit(batch_no)
         if self.table.exists():
             arrived = raw_lines.select(F.col("id").alias(KEY))
@@ -55,3 +50,15 @@ class IncrementalFact:
         """The current fact rows, with the batches in which each line first and last arrived."""
         current = self.table.read_with_removed().where(~F.col(REMOVED))
         return current.withColumn("last_batch", F.col(VERSION).cast("int")).drop(REMOVED, VERSION)
+
+    def _as_changes(self, raw_lines: DataFrame) -> DataFrame:
+        """Every line as a fact row, flagged for removal if the fact would leave it out."""
+        completed = staging.completed_receipt_ids(self.raw_receipts)
+        lines = (
+            staging.clean_lines(raw_lines)
+            .join(completed.withColumn("is_completed", F.lit(True)), "receipt_id", "left")
+            .join(facts.user_keys(self.raw_users), "user_id", "left")
+        )
+        key_if_kept = F.when(staging.is_product_line() & F.col("is_completed"), F.col("user_key"))
+        rows = facts.as_fact(lines.withColumn("user_key", key_if_kept))
+        return rows.withColumn(REMOVED, F.isnull("user_key"))

@@ -25,14 +25,13 @@ INPUTS = [
 # The stored models. Those of one wave are written together and read only earlier waves.
 WAVES = [
     ["fact_transactions", "dim_user", "dim_brand", "dim_store", "dim_time", "dim_category"],
+    ["monthly_panel_size", "reference_prices"],
     [
-        "monthly_panel_size",
-        "purchase_frequency",
-        "reference_prices",
+        "mart_category_performance",
         "mart_daily_category_store",
         "mart_panel_summary",
+        "purchase_frequency",
     ],
-    ["mart_category_performance"],
 ]
 
 

@@ -11,7 +11,7 @@ from tillroll.functions.dates import interval, month_label
 from tillroll.functions.numbers import exact, or_false, or_zero, percent
 from tillroll.functions.text import non_empty
 from tillroll.models import staging
-from tillroll.models.measures import buyers, spend, spend_on
+from tillroll.models.measures import spend, spend_on
 
 KEPT = "kept"
 # A printed total may differ from the sum of its lines by this much through rounding.
@@ -145,17 +145,24 @@ def restatements(purchases: DataFrame, as_of: date) -> DataFrame:
     """Buyers and spend per month and parent category, as first published and as they are now."""
     next_month = F.date_add(F.last_day("date_key"), 1).cast("timestamp_ntz")
     published_at = next_month + interval(PUBLICATION_DELAY)
-    late = F.col("is_late")
-    return (
+    late = or_false(F.col("created_at") >= published_at)
+    report = ["year_month", "parent_category"]
+    per_buyer = (
         purchases.where(F.col("date_key").between(CALENDAR_START, as_of))
-        .withColumn("is_late", or_false(F.col("created_at") >= published_at))
-        .groupBy("year_month", "parent_category")
+        .groupBy(*report, "user_key")
         .agg(
             F.count_if(late).alias("late_lines"),
-            buyers(~late).alias("published_buyers"),
-            buyers().alias("final_buyers"),
-            spend_on(~late).cast("double").alias("published_spend"),
-            or_zero(spend()).cast("double").alias("final_spend"),
-            percent(spend_on(late), spend_on(~late)).alias("restated_pct"),
+            F.bool_or(~late).alias("was_published"),
+            spend_on(~late).alias("published_spend"),
+            spend_on(late).alias("late_spend"),
         )
     )
+    published_spend, late_spend = F.sum("published_spend"), F.sum("late_spend")
+    return per_buyer.groupBy(*report).agg(
+        F.sum("late_lines").alias("late_lines"),
+        F.count_if("was_published").alias("published_buyers"),
+        F.count("*").alias("final_buyers"),
+        published_spend.cast("double").alias("published_spend"),
+        (published_spend + late_spend).cast("double").alias("final_spend"),
+        percent(late_spend, published_spend).alias("restated_pct"),
+    )

@@ -48,6 +48,10 @@ class Sources:
         """Fail if one of the tables lacks a required column, which would be read as nulls."""
         run_concurrently(self.spark, self.checked, tables)
 
+    def stored_tables(self) -> list[str]:
+        """The input tables that the folder holds as Parquet."""
+        return [table for table in schemas.TABLES if files.exists(self.spark, self._path(table))]
+
     def lookup(self, name: str) -> DataFrame:
         """The well-formed lines of a lookup file as a typed table, with their `line_no`."""
         if name in self.overrides:
@@ -62,4 +66,7 @@ class Sources:
         as_csv = f"{self.folder}/{table}.csv"
         if table in csv_inputs.MASTER_TABLES and files.exists(self.spark, as_csv):
             return csv_inputs.read_master_table(self.spark, as_csv, table)
-        return self.spark.read.load(f"{self.folder}/{table}.parquet", "parquet", schema)
+        return self.spark.read.load(self._path(table), "parquet", schema)
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"

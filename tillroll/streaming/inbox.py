@@ -11,7 +11,7 @@ from tillroll.sources import schemas
 from tillroll.storage import files
 
 BACKFILL_BATCHES = 3
-MIN_ROWS_PER_FILE = 30_000
+MIN_ROWS_PER_FILE = 10_000
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Inbox:
         reader = self.spark.readStream.schema(schemas.ddl(schemas.TABLES[self.table]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.folder)
+        return reader.parquet(self.folder, recursiveFileLookup=True)
 
     def backfill(self, history: DataFrame, batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Fill a new inbox with the table's history, and stream it in about `batches` batches.
@@ -35,21 +35,22 @@ class Inbox:
         The history arrives in order of `created_at`, as it did when it was live. An inbox that
         has been filled before is left as it is, so that a restarted stream finds the same files.
         """
-        marker = f"{self.folder}/_BACKFILLED"
+        own_folder = f"{self.folder}/history"
+        marker = f"{own_folder}/_IN_ORDER"
         if not files.exists(self.spark, marker):
-            self._land_in_order(history, batches)
+            _land_in_order(history, own_folder, batches)
             files.write_text(self.spark, marker, "")
-        return self.stream(max(1, math.ceil(len(self._files()) / batches)))
-
-    def _land_in_order(self, history: DataFrame, batches: int) -> None:
-        worthwhile = math.ceil(history.count() / batches / MIN_ROWS_PER_FILE)
-        files_per_batch = max(1, min(worthwhile, parallelism(self.spark)))
-        in_order = history.repartitionByRange(batches * files_per_batch, "created_at", "id")
-        in_order.write.options(**files.WRITE_OPTIONS).parquet(self.folder, mode="overwrite")
-        # A stream takes files by age, but the tasks that wrote them ended in any order.
-        now = int(time.time())
-        for age, path in enumerate(reversed(self._files()), start=1):
-            files.set_modified(self.spark, path, (now - age) * 1000)
-
-    def _files(self) -> list[str]:
-        return files.glob(self.spark, f"{self.folder}/*.parquet")
+        landed = files.glob(self.spark, f"{own_folder}/*.parquet")
+        return self.stream(max(1, math.ceil(len(landed) / batches)))
+
+
+def _land_in_order(history: DataFrame, folder: str, batches: int) -> None:
+    spark = history.sparkSession
+    worthwhile = math.ceil(history.count() / batches / MIN_ROWS_PER_FILE)
+    files_per_batch = max(1, min(worthwhile, parallelism(spark)))
+    in_order = history.repartitionByRange(batches * files_per_batch, "created_at", "id")
+    in_order.write.options(**files.WRITE_OPTIONS).parquet(folder, mode="overwrite")
+    # A stream takes files by age, but the tasks that wrote them ended in any order.
+    now = int(time.time())
+    for age, path in enumerate(reversed(files.glob(spark, f"{folder}/*.parquet")), start=1):
+        files.set_modified(spark, path, (now - age) * 1000)
