@@ -161,6 +161,7 @@ def _master_data() -> dict[str, list[dict]]:
             category("Coupon"),
         ],
         "brand_master": [
+            brand(" 😀 "),
             brand("Moo", 1.0, manufacturer="Dairy Co"),
             brand("MOO", 1.0, manufacturer="Dairy Co", retailer_owner="Hyper"),
             brand(

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.compare import assert_matches_sql, rows
 from tests.inputs import UPLOADED, brand, line, receipt, text_vector, write_table
@@ -75,10 +76,19 @@ def test_without_a_bound_on_disorder_either_side_may_come_any_time(spark, inputs
     assert rows(paired, "transaction_id") == [("after",), ("at once",), ("last moment",)]
 
 
-def test_bounding_the_state_loses_nothing_of_an_ordered_history(spark, data_dir):
-    source = str(data_dir / "sf0.001")
+def test_bounding_the_state_drops_old_state_but_no_pair(spark, data_dir, monkeypatch):
+    source, progress = str(data_dir / "sf0.001"), []
+    await_termination = StreamingQuery.awaitTermination
+
+    def recording(query):
+        await_termination(query)
+        progress.extend(query.recentProgress)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", recording)
     paired = jobs.stream_staged_lines(spark, source, max_disorder="1 hour")
     assert_matches_sql(paired, source, definition("stream_staged_lines"))
+    assert len(progress) == 3
+    assert progress[-1].stateOperators[0].numRowsRemoved > paired.count() / 4
 
 
 def test_a_brand_text_is_queued_once_across_restarts(spark, inputs, target):

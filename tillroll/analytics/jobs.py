@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.analytics import baskets, pricing, reach, shares, shoppers, uncertainty, weighting
 from tillroll.config import DEFAULT_AS_OF
 from tillroll.master_data.resolution import MasterData
-from tillroll.models import facts, staging
 from tillroll.models.panel import Panel
 from tillroll.storage.warehouse import Warehouse
 
@@ -22,11 +21,7 @@ logger = logging.getLogger(__name__)
 def canonical_category_performance(spark: SparkSession, source: str) -> DataFrame:
     """Brand performance with spellings merged and confirmed product categories enforced."""
     master = MasterData.open(spark, source)
-    sources = master.sources
-    raw_lines = shares.with_canonical_brands(sources["raw_transactions"], master.resolved_brands)
-    staged = staging.transactions(raw_lines, sources["raw_receipts"])
-    fact = facts.transactions(master.with_confirmed_categories(staged), sources["raw_users"])
-    return shares.brand_performance(facts.with_month(fact), master.panel.monthly_panel_size)
+    return shares.brand_performance(master.canonical_purchases, master.panel.monthly_panel_size)
 
 
 def manufacturer_share(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:

@@ -125,11 +125,8 @@ def monthly_buyer_sketches(purchases: DataFrame) -> DataFrame:
 
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:
     """Estimated buyers and panel size per month, quarter and all time, from the sketches alone."""
-    periods = F.create_map(
-        *(F.lit("month"), F.col("year_month")),
-        *(F.lit("quarter"), quarter_label(F.col("year_month").cast("date"))),
-        *(F.lit("all"), F.lit("all")),
-    )
+    names = F.array("year_month", quarter_label(F.col("year_month").cast("date")), F.lit("all"))
+    periods = F.map_from_arrays(F.lit(["month", "quarter", "all"]), names)
     period = ["period_kind", "period_name"]
     in_periods = sketches.select("*", F.explode(periods).alias(*period))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("buyer_sketch"))

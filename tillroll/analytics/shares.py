@@ -25,20 +25,6 @@ def _at_known_chains(purchases: DataFrame, stores: DataFrame) -> DataFrame:
     return facts.with_store(purchases.where(has_month()), stores).dropna(subset="retailer_group")
 
 
-def with_canonical_brands(raw_lines: DataFrame, resolved_brands: DataFrame) -> DataFrame:
-    """Raw lines with each brand text replaced by its master brand, or by null if it is ignored."""
-    corrections = resolved_brands.where(~F.col("resolved_by").isin("exact", "unresolved"))
-    text = F.col("normalized_brand")
-    return (
-        raw_lines.join(corrections, text == F.col("input_brand"), "left")
-        .withColumn(
-            "normalized_brand",
-            F.when(F.col("input_brand").isNull(), text).otherwise(F.col("master_brand")),
-        )
-        .select(*raw_lines.columns)
-    )
-
-
 def brand_performance(purchases: DataFrame, panel_sizes: DataFrame) -> DataFrame:
     """Unrounded reach, spend, units and category share per month, category, store and brand."""
     market = ["year_month", "granular_category"]

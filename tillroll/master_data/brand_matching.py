@@ -127,6 +127,20 @@ def resolve_by_vector(spelt: DataFrame, brand_vectors: DataFrame, index: DataFra
     )
 
 
+def with_master_brands(lines: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Set each line's `normalized_brand` to the master brand of its raw `input_brand`.
+
+    An ignored text leaves the line unbranded, and an unresolved one leaves it as it is.
+    """
+    settled = resolved.where(F.col("resolved_by") != "unresolved")
+    brand = F.when(F.isnull("resolved_by"), F.col("normalized_brand"))
+    return (
+        lines.join(settled, "input_brand", "left")
+        .withColumn("normalized_brand", brand.otherwise(F.col("master_brand")))
+        .select(*lines.columns)
+    )
+
+
 def manual_aliases(aliases: DataFrame) -> DataFrame:
     """The complete hand-made aliases, once each, as rows of the stored alias table."""
     pairs = aliases.select(*ALIAS_KEY).dropna().distinct()

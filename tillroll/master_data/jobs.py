@@ -168,8 +168,7 @@ def merge_confident_aliases(
     master = MasterData.open(spark, source)
     table = Warehouse(spark, target).keyed("known_aliases", brand_matching.ALIAS_KEY)
     table.insert_missing(brand_matching.manual_aliases(master.sources["brand_aliases"]))
-    matches = master.brand_matches
-    proposals = brand_matching.proposed_aliases(master.unknown_brands, matches)
+    proposals = brand_matching.proposed_aliases(master.unknown_brands, master.brand_matches)
     table.merge(brand_matching.alias_changes(proposals, table.read()))
     return table.read()
 

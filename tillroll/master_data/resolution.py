@@ -3,8 +3,10 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.master_data import brand_index, brand_matching, brand_names, categories, stores
+from tillroll.models import facts, staging
 from tillroll.models.panel import Panel
 from tillroll.storage.scratch import checkpoint
 
@@ -35,13 +37,13 @@ class MasterData:
 
     @cached_property
     def unknown_brands(self) -> DataFrame:
-        return brand_names.unknown(
+        unknown = brand_names.unknown(
             self.brand_texts, self.sources["brand_master"], self.sources.lookup("brand_ignore")
         )
+        return checkpoint(unknown)
 
     @cached_property
     def brand_matches(self) -> DataFrame:
-        self.unknown_brands = checkpoint(self.unknown_brands)
         return brand_matching.best_matches(
             self.unknown_brands, self.sources["brand_vectors"], self.index
         )
@@ -70,6 +72,18 @@ class MasterData:
     def branch_locations(self) -> DataFrame:
         return stores.locate_branches(self.sources["raw_receipts"], self.panel.map_locations)
 
+    @cached_property
+    def canonical_purchases(self) -> DataFrame:
+        """The panel's purchases with master brands and confirmed categories."""
+        staged = staging.transactions(
+            self.sources["raw_transactions"],
+            self.sources["raw_receipts"],
+            F.col("normalized_brand").alias("input_brand"),
+        )
+        lines = brand_matching.with_master_brands(staged, self.resolved_brands)
+        lines = self.with_confirmed_categories(lines)
+        return facts.with_month(facts.transactions(lines, self.sources["raw_users"]))
+
     def with_confirmed_categories(self, lines: DataFrame) -> DataFrame:
         """The lines with each product's confirmed category in place of the extracted one."""
         lookup = categories.updated_lookup(self.product_statuses)

@@ -45,8 +45,11 @@ def is_product_line() -> Column:
     return ~F.col("is_deposit") & is_product_category()
 
 
-def clean_lines(raw_lines: DataFrame) -> DataFrame:
-    """Every raw line with trimmed text, defaults filled in and old category codes migrated."""
+def clean_lines(raw_lines: DataFrame, *carried: Column) -> DataFrame:
+    """Every raw line with trimmed text, defaults filled in and old category codes migrated.
+
+    `carried` adds columns that are taken from the line before it is cleaned.
+    """
     parent_category = F.trim("category")
     for code, label in LEGACY_CATEGORIES.items():
         parent_category = F.when(F.col("category") == code, label).otherwise(parent_category)
@@ -68,12 +71,13 @@ def clean_lines(raw_lines: DataFrame) -> DataFrame:
         "price_per_unit_measure",
         F.col("date").alias("transaction_date"),
         "created_at",
+        *carried,
     )
 
 
-def product_lines(raw_lines: DataFrame) -> DataFrame:
+def product_lines(raw_lines: DataFrame, *carried: Column) -> DataFrame:
     """The cleaned lines that are purchases, whatever became of their receipt."""
-    return clean_lines(raw_lines).where(is_product_line())
+    return clean_lines(raw_lines, *carried).where(is_product_line())
 
 
 def completed_receipt_ids(raw_receipts: DataFrame) -> DataFrame:
@@ -88,9 +92,9 @@ def of_completed_receipts(lines: DataFrame, raw_receipts: DataFrame) -> DataFram
     )
 
 
-def transactions(raw_lines: DataFrame, raw_receipts: DataFrame) -> DataFrame:
+def transactions(raw_lines: DataFrame, raw_receipts: DataFrame, *carried: Column) -> DataFrame:
     """The cleaned product lines of completed receipts."""
-    return of_completed_receipts(product_lines(raw_lines), raw_receipts)
+    return of_completed_receipts(product_lines(raw_lines, *carried), raw_receipts)
 
 
 def receipts(raw_receipts: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import exact
 from tillroll.operators.joins import join_null_safe
 from tillroll.storage.scratch import checkpoint
 
@@ -50,12 +49,11 @@ def price_statistics(
 
     lower_middle = F.min(F.when(2 * F.col("_reached") >= size, value))
     upper_middle = F.min(F.when(2 * F.col("_reached") > size, value))
-    midpoint = ((exact(lower_middle) + exact(upper_middle)).cast("double")) / 2
     mean = F.when(copies == size, value).otherwise(F.col("_sum") / size)
     variance = F.try_divide(F.sum(copies * F.pow(value - mean, 2)), F.sum(copies) - 1)
     return cumulative.groupBy(*keys).agg(
         F.sum(copies).alias("observation_count"),
-        F.when(lower_middle == upper_middle, lower_middle).otherwise(midpoint).alias("median"),
+        ((lower_middle + upper_middle) / 2).alias("median"),
         F.max(mean).alias("mean"),
         F.sqrt(variance).alias("stddev"),
         F.min(value).alias("minimum"),

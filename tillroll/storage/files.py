@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import time
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -41,7 +42,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time."""
-    file_system, located = _locate(spark, path)
-    file_system.setTimes(located, epoch_millis, -1)
+def age_in_name_order(spark: SparkSession, pattern: str) -> None:
+    """Date the matching files a second apart, oldest first by name; fails if that has no effect."""
+    now = int(time.time())
+    for age, path in enumerate(reversed(glob(spark, pattern)), start=1):
+        file_system, located = _locate(spark, path)
+        modified = (now - age) * 1000
+        file_system.setTimes(located, modified, -1)
+        if file_system.getFileStatus(located).getModificationTime() != modified:
+            raise OSError(f"the file system of {path} cannot set modification times")

@@ -15,6 +15,9 @@ from tillroll.functions.numbers import or_zero
 from tillroll.operators.joins import join_null_safe
 from tillroll.storage.keyed_table import KeyedTable
 
+# Stands in for the name of a count, and for its value, in the entry that holds a group's measures.
+MEASURES_ENTRY = ""
+
 
 def sightings(stream: DataFrame, keys: list[str], *measures: Column) -> DataFrame:
     """A streaming aggregate whose updates say in `is_new` whether the key was unseen until now.
@@ -42,13 +45,13 @@ class RunningFigures:
 
     def updates(self, stream: DataFrame) -> DataFrame:
         """The stream of changed state: an entry per counted value, and one for the measures."""
-        counted = F.create_map(
-            *(F.lit(""), F.lit("")),
-            *[part for name, column in self.distinct.items() for part in (F.lit(name), column)],
+        counted = F.map_from_arrays(
+            F.lit([MEASURES_ENTRY, *self.distinct]),
+            F.array(F.lit(MEASURES_ENTRY), *self.distinct.values()),
         )
         entries = stream.select("*", F.explode(counted).alias("_count", "_value"))
         measures = [
-            aggregate(F.when(F.col("_count") == "", value)).alias(name)
+            aggregate(F.when(F.col("_count") == MEASURES_ENTRY, value)).alias(name)
             for name, (aggregate, value) in self.measures.items()
         ]
         return sightings(

@@ -1,7 +1,6 @@
 """Folders in which Parquet files of new rows land, read as streams."""
 
 import math
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,28 +28,32 @@ class Inbox:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
-    def backfill(self, history: DataFrame, batches: int = BACKFILL_BATCHES) -> DataFrame:
-        """Fill a new inbox with the table's history, and stream it in about `batches` batches.
+    def backfill(
+        self, history: DataFrame, in_order: bool = False, batches: int = BACKFILL_BATCHES
+    ) -> DataFrame:
+        """Put the table's history in a new inbox, and stream it in about `batches` batches.
 
-        The history arrives in order of `created_at`, as it did when it was live. An inbox that
-        has been filled before is left as it is, so that a restarted stream finds the same files.
+        With `in_order` it arrives by `created_at`, as it did when it was live. An inbox that has
+        been filled before is left as it is, so that a restarted stream finds the same files.
         """
         own_folder = f"{self.folder}/history"
-        marker = f"{own_folder}/_IN_ORDER"
+        parts, marker = f"{own_folder}/*.parquet", f"{own_folder}/_LANDED"
         if not files.exists(self.spark, marker):
-            _land_in_order(history, own_folder, batches)
+            _write_parts(history, own_folder, in_order, batches)
+            if in_order:
+                # A stream takes files by age, but the tasks that wrote them ended in any order.
+                files.age_in_name_order(self.spark, parts)
             files.write_text(self.spark, marker, "")
-        landed = files.glob(self.spark, f"{own_folder}/*.parquet")
-        return self.stream(max(1, math.ceil(len(landed) / batches)))
-
-
-def _land_in_order(history: DataFrame, folder: str, batches: int) -> None:
-    spark = history.sparkSession
-    worthwhile = math.ceil(history.count() / batches / MIN_ROWS_PER_FILE)
-    files_per_batch = max(1, min(worthwhile, parallelism(spark)))
-    in_order = history.repartitionByRange(batches * files_per_batch, "created_at", "id")
-    in_order.write.options(**files.WRITE_OPTIONS).parquet(folder, mode="overwrite")
-    # A stream takes files by age, but the tasks that wrote them ended in any order.
-    now = int(time.time())
-    for age, path in enumerate(reversed(files.glob(spark, f"{folder}/*.parquet")), start=1):
-        files.set_modified(spark, path, (now - age) * 1000)
+        return self.stream(max(1, math.ceil(len(files.glob(self.spark, parts)) / batches)))
+
+
+def _write_parts(history: DataFrame, folder: str, in_order: bool, batches: int) -> None:
+    """Write enough files to keep the cluster busy in each batch, but no tiny ones."""
+    rows = history.count()
+    worthwhile = math.ceil(rows / batches / MIN_ROWS_PER_FILE)
+    parts = batches * max(1, min(worthwhile, parallelism(history.sparkSession)))
+    if in_order:
+        writer = history.repartitionByRange(parts, "created_at", "id").write
+    else:
+        writer = history.write.option("maxRecordsPerFile", math.ceil(rows / parts))
+    writer.options(**files.WRITE_OPTIONS).parquet(folder, mode="overwrite")

@@ -1,8 +1,9 @@
 """Jobs that start a stream from the history in `source` and keep its table under `target`.
 
-The first run copies the history into an inbox under `target`. Any later run on that target resumes
-where the last one stopped, and takes up files that have been put in the inbox since. Each job
-works off what has arrived and returns its table, or runs on if it is given an `interval`.
+The first run copies the history into `<target>/inbox/<table>`. Any later run on that target resumes
+where the last one stopped, and takes up files that have been put there since. Each job works off
+what has arrived and returns its table, or runs on if it is given an `interval`. Tables that a job
+does not stream are read as they are when the run starts.
 """
 
 from datetime import date
@@ -18,9 +19,11 @@ from tillroll.streaming.inbox import Inbox
 from tillroll.streaming.running import StreamRunner
 
 
-def _stream(table: str, sources: Sources, runner: StreamRunner) -> DataFrame:
-    inbox = Inbox(sources.spark, runner.warehouse.path(f"inbox/{table}"), table)
-    return inbox.backfill(sources[table])
+def _stream(
+    table: str, sources: Sources, runner: StreamRunner, in_order: bool = False
+) -> DataFrame:
+    folder = runner.warehouse.path(f"{'ordered_inbox' if in_order else 'inbox'}/{table}")
+    return Inbox(sources.spark, folder, table).backfill(sources[table], in_order)
 
 
 def stream_staged_lines(
@@ -32,12 +35,13 @@ def stream_staged_lines(
 ) -> DataFrame:
     """Pair the streams of lines and receipts, and append the clean product lines to a table.
 
-    The history arrives in order, so all of it is paired. Later files may be `max_disorder` out of
-    order, which bounds the state; pass None to accept any order and keep all state.
+    The history arrives in order, so all of it is paired. Later files go to `ordered_inbox` and may
+    be `max_disorder` out of order, which bounds the state. Pass None to read the plain `inbox`,
+    accept any order and keep all state; an object store, which cannot date files, needs that.
     """
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
-    lines = _stream("raw_transactions", sources, runner)
-    receipts = _stream("raw_receipts", sources, runner)
+    lines = _stream("raw_transactions", sources, runner, in_order=bool(max_disorder))
+    receipts = _stream("raw_receipts", sources, runner, in_order=bool(max_disorder))
     return live_tables.staged_lines(runner, lines, receipts, max_disorder)
 
 
