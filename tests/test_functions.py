@@ -41,6 +41,15 @@ def test_a_refund_cancels_exactly(spark):
     assert evaluate(spark, "double", [0.1, 0.2, None, -0.3], exact_sum("value")) == [0]
 
 
+def test_sums_equal_those_of_the_decimals_as_written(spark):
+    rng = random.Random(2)
+    written = [f"{rng.uniform(-999, 999):.{rng.randint(0, 9)}f}" for _ in range(5000)]
+    written += ["5410000000000.07", "-0.000000001"]
+    amounts = [*map(float, written), None, math.nan, -math.inf]
+    assert evaluate(spark, "double", amounts, exact_sum("value")) == [sum(map(Decimal, written))]
+    assert evaluate(spark, "double", [None], exact_sum("value")) == [None]
+
+
 def test_folding_strips_every_kind_of_white_space(spark):
     texts = ["  Crème\t\n", "　A B ", " ", ""]
     assert evaluate(spark, "string", texts, fold("value")) == ["crème", "a b", "", ""]

@@ -1,18 +1,18 @@
 """Money arithmetic whose results do not depend on row order or partitioning.
 
-Amounts are stored as doubles but added as decimals, so a purchase and its refund cancel to
+Amounts are stored as doubles but added exactly, so a purchase and its refund cancel to
 exactly zero and a half cent is always rounded the same way.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName, as_column
 
-# One amount: 19 digits before the point and 9 after. Spark widens sums by ten digits.
+# An amount or a sum: 19 digits before the point and 9 after. Spark widens a sum of sums to 38.
 AMOUNT = "decimal(28,9)"
-# A sum of amounts, narrow enough to be scaled by a million without losing decimals.
-TOTAL = "decimal(30,9)"
 
 
 def exact(amount: ColumnOrName) -> Column:
@@ -21,8 +21,19 @@ def exact(amount: ColumnOrName) -> Column:
 
 
 def exact_sum(amount: ColumnOrName) -> Column:
-    """The decimal sum of the non-null amounts; null if there are none."""
-    return F.sum(exact(amount))
+    """The decimal sum of the finite amounts, to nine places; null if there are none.
+
+    Wide decimals are slow to make and to add row by row. So whole cents and the billionths that
+    are left over are added as integers, and only their two sums become a decimal.
+    """
+    amount = as_column(amount)
+    cents = F.when(F.abs(amount) < math.inf, F.rint(amount * 100))
+    billionths = F.rint((amount - cents / 100) * 1e9)
+
+    def total(units: Column, worth: str) -> Column:
+        return F.sum(units.cast("bigint")).cast("decimal(19,0)") * F.expr(worth)
+
+    return (total(cents, "0.01") + total(billionths, "0.000000001")).cast(AMOUNT)
 
 
 def or_zero(number: ColumnOrName) -> Column:
@@ -58,7 +69,7 @@ def rounded_ratio(part: ColumnOrName, whole: ColumnOrName, places: int, factor:
     """
     scale = 10 ** (places + 1)
     whole = as_column(whole)
-    cut_off = F.call_function("div", as_column(part).cast(TOTAL) * (factor * scale), whole)
+    cut_off = F.call_function("div", as_column(part).cast(AMOUNT) * (factor * scale), whole)
     return F.when(whole != 0, F.round(cut_off, -1) / scale)
 
 

@@ -28,8 +28,12 @@ def impossible_penetration() -> Column:
     return ~F.col("penetration_pct").between(0, 100)
 
 
+def _mean_parts(name: str) -> list[Column]:
+    return [exact_sum(name).alias(f"{name}_sum"), F.count(name).alias(f"{name}_count")]
+
+
 def _rounded_mean(name: str, places: int) -> Column:
-    return rounded_ratio(exact_sum(name), F.count(name), places)
+    return rounded_ratio(f"{name}_sum", f"{name}_count", places).alias(f"avg_{name}")
 
 
 def category_performance(
@@ -56,9 +60,9 @@ def category_performance(
             spend_on(F.col("is_discount")).alias("discount_spend"),
             F.sum("quantity").alias("total_units"),
             F.count("*").alias("total_transactions"),
-            _rounded_mean("unit_price", 2).alias("avg_unit_price"),
-            _rounded_mean("price_per_unit_measure", 2).alias("avg_price_per_unit_measure"),
-            _rounded_mean("health_score", 1).alias("avg_health_score"),
+            *_mean_parts("unit_price"),
+            *_mean_parts("price_per_unit_measure"),
+            *_mean_parts("health_score"),
         )
     )
     market = ["year_month", "granular_category"]
@@ -83,12 +87,12 @@ def category_performance(
         rounded_ratio("spend", "unique_buyers", 2).alias("avg_spend_per_buyer"),
         F.round("spend", 2).cast("double").alias("total_spend"),
         "total_units",
-        "avg_unit_price",
-        "avg_price_per_unit_measure",
+        _rounded_mean("unit_price", 2),
+        _rounded_mean("price_per_unit_measure", 2),
         rounded_percent("spend", "market_spend").alias("category_share_pct"),
         rounded_percent("premium_spend", "spend").alias("premium_spend_pct"),
         rounded_percent("discount_spend", "spend").alias("discount_pct"),
-        "avg_health_score",
+        _rounded_mean("health_score", 1),
         "total_transactions",
     )
 

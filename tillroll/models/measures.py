@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import exact, exact_sum, or_zero
+from tillroll.functions.numbers import exact_sum, or_zero
 from tillroll.functions.text import non_empty
 
 
@@ -34,4 +34,4 @@ def spend() -> Column:
 
 def spend_on(condition: Column) -> Column:
     """The exact spend on the rows that meet a condition; 0 if there is none."""
-    return or_zero(F.sum(F.when(condition, exact("item_price"))))
+    return or_zero(exact_sum(F.when(condition, F.col("item_price"))))

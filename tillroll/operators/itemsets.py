@@ -61,10 +61,11 @@ def frequent_itemsets(
     """
     singles = memberships.groupBy(item).agg(F.count("*").alias("support"))
     singles = checkpoint(singles.where(F.col("support") >= min_support))
+    # At a support of 1% there are at most 100 frequent items per item of an average basket.
     items = sorted(row[item] for row in singles.collect())
     # Rare items go first, so even a basket with a third of all rows is at most `items` long.
     baskets = checkpoint(
-        memberships.join(singles, item, "left_semi")
+        memberships.where(F.col(item).isin(items))
         .groupBy(basket)
         .agg(F.collect_set(item).alias("items"))
         .where(F.size("items") > 1)

@@ -35,8 +35,7 @@ class RunningFigures:
     """Figures per group that a stream keeps current in a stored table.
 
     `distinct` maps each count to the text column whose distinct values it counts. `measures` maps
-    each other figure to an aggregate that also combines its own results (sum, min or max) and to
-    the value it aggregates.
+    each other figure to an aggregate function and the value that it aggregates.
     """
 
     keys: list[str]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import interval, utc_instant
-from tillroll.functions.numbers import as_double, exact
+from tillroll.functions.numbers import as_double, exact_sum
 from tillroll.functions.text import trimmed
 from tillroll.master_data import brand_matching, brand_names
 from tillroll.models import dimensions, facts, staging
@@ -115,7 +115,7 @@ def daily_category_store(runner: StreamRunner, raw_lines: DataFrame, sources: So
         measures={
             "total_transactions": (F.sum, F.lit(1)),
             "total_units": (F.sum, F.col("quantity")),
-            "total_spend": (F.sum, exact("item_price")),
+            "total_spend": (exact_sum, F.col("item_price")),
         },
     )
     updates = figures.updates(_fact_rows(raw_lines, sources))
