@@ -290,6 +290,7 @@ def test_products_link_by_brand_name_and_pack(spark, inputs):
         {"code": "1", "product_name": "Crème fraîche", "brands": "MOO,Dairy Co", "quantity": "1 l"},
         {"code": "2", "product_name": "Crème fraîche", "brands": "Moo", "quantity": "50 cl"},
         {"code": "3", "product_name": "Crème fraîche", "brands": "Rival", "quantity": "0,25 l"},
+        {"code": "4", "product_name": "Creme fraiche", "quantity": "1 l", "nutriscore_grade": "d"},
         {"code": None, "product_name": "Butter", "brands": "Moo"},
     ]
     source = inputs(
@@ -298,6 +299,7 @@ def test_products_link_by_brand_name_and_pack(spark, inputs):
             bought("Creme fraiche", "mu", 500.0, "ml"),
             bought("creme fraiches 250ml", "Moo", 0.25, "l"),
             bought("creme fraiche", None, 1.0, "l"),
+            bought("creme fraiche", "Moo"),
             bought("butter", "Moo"),
         ],
         product_pages=[page(1, listed), page(2, listed)],
@@ -308,11 +310,12 @@ def test_products_link_by_brand_name_and_pack(spark, inputs):
     assert rows(
         linked, "brand_name", "normalized_name", "line_count", "link_status", "barcode"
     ) == [
-        ("", "creme fraiche", 1, "unlinked", None),
+        ("", "creme fraiche", 1, "name_only", None),
         ("Moo", "butter", 1, "unlinked", None),
-        ("Moo", "creme fraiche", 2, "same_pack", "2"),
+        ("Moo", "creme fraiche", 3, "same_pack", "2"),
         ("Moo", "creme fraiches 250ml", 1, "other_pack", "1"),
     ]
+    assert rows(linked.where("brand_name = ''"), "nutriscore", "match_score") == [("d", 0.5)]
 
 
 def test_branches_match_within_their_chain_from_the_threshold_on(spark, inputs, target):

@@ -1,19 +1,22 @@
 """Linking the products on receipts to catalogue barcodes, which receipts do not print.
 
 A product is a brand, a name and a pack size. It links to the catalogue entry of the same brand
-whose name is closest, and the pack size chooses among entries that are named alike. Products
-without a brand, such as loose fruit, can only link to entries without one.
+whose name is closest, and the pack size chooses among entries that are named alike. A product
+that its brand does not list, or that has no brand, gets no barcode. It still gets the grades that
+are typical of catalogue entries with its name.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import or_zero
 from tillroll.functions.text import fold, non_empty, or_empty, plain_letters, spelling_similarity
 from tillroll.master_data.brand_matching import resolve_by_spelling
+from tillroll.operators.aggregates import typical_values
 from tillroll.operators.edit_distance import keep_close, with_spelling_keys
 from tillroll.operators.joins import never_broadcast
 from tillroll.operators.ranking import first_per_group
-from tillroll.storage.scratch import checkpoint
+from tillroll.storage.scratch import checkpoint, checkpoint_all
 
 # Units on packs and tills, each with its base unit and its size in that unit.
 UNITS = {
@@ -28,9 +31,10 @@ PACK_SIZE = rf"(?i)\b(\d+(?:[.,]\d+)?) ?({'|'.join(UNITS)})s?\b"
 
 PACK = ["pack_size", "pack_unit"]
 NAME = ["brand_key", "name_key"]
-CATALOGUE_COLUMNS = ["barcode", "feed_product_name", "nutriscore", "nova_group", "ecoscore"]
-# A link whose pack size is unknown or differs keeps this share of its score.
-OTHER_PACK_SCORE = 0.8
+GRADES = ["nutriscore", "nova_group", "ecoscore"]
+CATALOGUE_COLUMNS = ["barcode", "feed_product_name", *GRADES]
+# Each kind of link, from the surest down, and the share of its name's score that it keeps.
+LINK_SCORES = {"same_pack": 1.0, "other_pack": 0.8, "name_only": 0.5}
 
 
 def _pack(amount: Column, unit: Column) -> list[Column]:
@@ -43,23 +47,27 @@ def _pack(amount: Column, unit: Column) -> list[Column]:
     ]
 
 
-def _keyed(rows: DataFrame, name: str, brand_master: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add the canonical `brand_name` of `input_brand`, and the keys on which links are made."""
+def _with_brand_name(rows: DataFrame, brand_master: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add `brand_name`: the master brand of `input_brand` if there is one, else the text."""
     resolved = resolve_by_spelling(rows, brand_master, aliases, ignore_list=None)
-    brand_name = F.coalesce("master_brand", "input_brand")
-    return resolved.withColumns(
-        {
-            "brand_name": brand_name,
-            "brand_key": plain_letters(brand_name),
-            "name_key": plain_letters(F.regexp_replace(name, PACK_SIZE, "")),
-        }
-    )
+    return resolved.withColumn("brand_name", F.coalesce("master_brand", "input_brand"))
+
+
+def _link_keys(name: str) -> list[Column]:
+    """Brand and name without case, accents, punctuation or a pack size written in the name."""
+    return [
+        plain_letters("brand_name").alias("brand_key"),
+        plain_letters(F.regexp_replace(name, PACK_SIZE, "")).alias("name_key"),
+    ]
 
 
 def receipt_products(
     staged_lines: DataFrame, brand_master: DataFrame, aliases: DataFrame
 ) -> DataFrame:
-    """The distinct products on receipts, with brand spellings merged."""
+    """The distinct products on receipts, with brand spellings merged.
+
+    Lines that show no pack size count towards the product's most bought pack.
+    """
     as_printed = (
         staged_lines.where(non_empty("normalized_name"))
         .groupBy("normalized_brand", "normalized_name", "weight_or_volume", "unit_of_measure")
@@ -71,10 +79,18 @@ def receipt_products(
             "count",
         )
     )
+    product = ["brand_name", "normalized_name"]
+    packs = checkpoint(
+        _with_brand_name(as_printed, brand_master, aliases)
+        .groupBy(*product, *PACK)
+        .agg(F.sum("count").alias("count"))
+    )
+    usual = first_per_group(packs.dropna(subset=PACK), product, [F.desc("count"), *PACK])
     return (
-        _keyed(as_printed, "normalized_name", brand_master, aliases)
-        .groupBy("brand_name", "normalized_name", *PACK, *NAME)
+        packs.join(usual.select(*product, F.struct(*PACK).alias("usual")), product, "left")
+        .groupBy(*product, *[F.coalesce(part, f"usual.{part}").alias(part) for part in PACK])
         .agg(F.sum("count").alias("line_count"))
+        .select("*", *_link_keys("normalized_name"))
     )
 
 
@@ -83,65 +99,76 @@ def catalogue_products(
 ) -> DataFrame:
     """The catalogue entries that have a barcode and a name."""
     amount = F.translate(F.regexp_extract("quantity", PACK_SIZE, 1), ",", ".").try_cast("double")
-    listed = feed_products.where(non_empty("barcode")).withColumnsRenamed(
+    pack = _pack(amount, F.regexp_extract("quantity", PACK_SIZE, 2))
+    listed = feed_products.where(non_empty("barcode") & non_empty("product_name"))
+    listed = listed.withColumnsRenamed(
         {"primary_brand": "input_brand", "product_name": "feed_product_name"}
     )
-    return (
-        _keyed(listed, "feed_product_name", brand_master, aliases)
-        .where(non_empty("name_key"))
-        .select(
-            *NAME, *_pack(amount, F.regexp_extract("quantity", PACK_SIZE, 2)), *CATALOGUE_COLUMNS
-        )
+    return _with_brand_name(listed, brand_master, aliases).select(
+        *_link_keys("feed_product_name"), *pack, *CATALOGUE_COLUMNS
     )
 
 
-def _closest_names(products: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """For each brand and name on receipts, the `listed_key` of the brand's closest listed name."""
-    bought = products.select(*NAME).join(catalogue, "brand_key", "left_semi")
-    both = bought.withColumn("is_listed", F.lit(False)).union(catalogue.select(*NAME, F.lit(True)))
-    keyed = with_spelling_keys(checkpoint(both.distinct()), "name_key", deletions=1)
-    listed = keyed.where("is_listed").select(
-        "brand_key", "spelling_key", F.col("name_key").alias("listed_key")
-    )
-    close = (
+def _close_names(products: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each `name_key` on receipts with every `listed_key` that is equal or one slip away."""
+    bought = products.select("name_key", F.lit(False).alias("is_listed"))
+    names = bought.union(catalogue.select("name_key", F.lit(True))).where(non_empty("name_key"))
+    keyed = with_spelling_keys(checkpoint(names.distinct()), "name_key", deletions=1)
+    listed = keyed.where("is_listed").select("spelling_key", F.col("name_key").alias("listed_key"))
+    return (
         keyed.where(~F.col("is_listed"))
-        .join(never_broadcast(listed), ["brand_key", "spelling_key"])
-        .select(*NAME, "listed_key")
+        .join(never_broadcast(listed), "spelling_key")
+        .select("name_key", "listed_key")
         .distinct()
         .transform(keep_close, "name_key", "listed_key")
     )
-    return first_per_group(close, NAME, ["edit_distance", "listed_key"]).drop("edit_distance")
 
 
 def link(products: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every product with its catalogue entry, a `link_status` and a `match_score` from 0 to 1.
 
-    The status is 'same_pack' if name and pack size agree, 'other_pack' if only the name does
-    (the grades then hold, but the barcode may be another pack's), and otherwise 'unlinked'.
+    The status is 'same_pack' if brand, name and pack size agree, and 'other_pack' if the barcode
+    may be that of another size. 'name_only' has grades but no barcode, and 'unlinked' has neither.
     """
-    products, catalogue = checkpoint(products), checkpoint(catalogue)
-    best_graded = [F.col("nutriscore").isNull(), F.col("nova_group").isNull(), *CATALOGUE_COLUMNS]
+    products, catalogue = checkpoint_all(products, catalogue)
+    close = checkpoint(_close_names(products, catalogue))
+    closest_first = ["edit_distance", "listed_key"]
     entries = catalogue.withColumnRenamed("name_key", "listed_key")
+    entry = F.struct("listed_key", *CATALOGUE_COLUMNS)
+
+    def with_entry(rows: DataFrame, keys: list[str], status: str) -> DataFrame:
+        best_graded = [*map(F.isnull, GRADES), *CATALOGUE_COLUMNS]
+        chosen = first_per_group(entries, keys, best_graded).select(*keys, entry.alias(status))
+        return rows.join(chosen, keys, "left")
+
+    in_brand = (
+        products.where(non_empty("brand_key"))
+        .select(*NAME)
+        .join(close, "name_key")
+        .join(entries, ["brand_key", "listed_key"], "left_semi")
+    )
+    typical = typical_values(entries, ["listed_key"], ["feed_product_name", *GRADES])
+    by_name = (
+        first_per_group(close, ["name_key"], closest_first)
+        .join(typical.withColumn("barcode", F.lit(None).cast("string")), "listed_key")
+        .select("name_key", entry.alias("name_only"))
+    )
+    linked = (
+        products.join(first_per_group(in_brand, NAME, closest_first), NAME, "left")
+        .transform(with_entry, ["brand_key", "listed_key", *PACK], "same_pack")
+        .transform(with_entry, ["brand_key", "listed_key"], "other_pack")
+        .join(by_name, "name_key", "left")
+    )
 
-    def with_entry(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        chosen = first_per_group(entries, keys, best_graded)
-        return rows.join(
-            chosen.select(*keys, F.struct(*CATALOGUE_COLUMNS).alias(name)), keys, "left"
-        )
-
-    named = products.join(_closest_names(products, catalogue), NAME, "left")
-    linked = with_entry(named, ["brand_key", "listed_key", *PACK], "same_pack")
-    linked = with_entry(linked, ["brand_key", "listed_key"], "any_pack")
-
-    entry, same_pack = F.coalesce("same_pack", "any_pack"), F.col("same_pack").isNotNull()
-    status = F.when(same_pack, "same_pack").when(entry.isNotNull(), "other_pack")
-    pack_score = F.when(same_pack, 1.0).otherwise(OTHER_PACK_SCORE)
+    found = F.coalesce(*LINK_SCORES)
+    status = F.coalesce(*[F.when(F.isnotnull(kind), kind) for kind in LINK_SCORES])
+    kept = F.coalesce(*[F.when(F.isnotnull(kind), share) for kind, share in LINK_SCORES.items()])
     return linked.select(
         "brand_name",
         "normalized_name",
         *PACK,
         "line_count",
-        status.otherwise("unlinked").alias("link_status"),
-        (spelling_similarity("name_key", "listed_key") * pack_score).alias("match_score"),
-        *[entry[name].alias(name) for name in CATALOGUE_COLUMNS],
+        F.coalesce(status, F.lit("unlinked")).alias("link_status"),
+        or_zero(kept * spelling_similarity("name_key", found["listed_key"])).alias("match_score"),
+        *[found[name].alias(name) for name in CATALOGUE_COLUMNS],
     )

@@ -7,7 +7,7 @@ from tillroll.functions.text import fold, non_empty, or_empty, strip
 from tillroll.operators.nearest_places import POSITION, nearest_place
 from tillroll.operators.ranking import first_per_group
 from tillroll.operators.text_overlap import overlap_join
-from tillroll.storage.scratch import checkpoint
+from tillroll.storage.scratch import checkpoint, checkpoint_all
 
 UNKNOWN = "Unknown"
 # A branch text names a shop if it overlaps this much with the shop's city, branch or street.
@@ -47,8 +47,8 @@ def locate_branches(
     Of equally good shops the lowest id wins. A branch without a match stays, with score 0.
     """
     branches = raw_receipts.where(non_empty("store_name")).select(*printed_branch()).distinct()
-    branches = checkpoint(
-        branches.withColumns({"chain": F.upper("store_name"), "printed": fold("store_branch")})
+    branches = branches.withColumns(
+        {"chain": F.upper("store_name"), "printed": fold("store_branch")}
     )
 
     shop = ["osm_id", "osm_type", "lat", "lng", *ADDRESS]
@@ -61,7 +61,8 @@ def locate_branches(
         .select(F.upper("store_name").alias("chain"), F.lower("label").alias("label"), *shop)
     )
     # Shops that share a label, such as a city, score alike, so only the tie winner is compared.
-    labelled = checkpoint(first_per_group(labelled, ["chain", "label"], lowest_id))
+    labelled = first_per_group(labelled, ["chain", "label"], lowest_id)
+    branches, labelled = checkpoint_all(branches, labelled)
 
     similar = overlap_join(branches, labelled, "chain", "printed", "label", min_score)
     best = first_per_group(

@@ -12,9 +12,12 @@ from tillroll.storage.scratch import checkpoint
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge from its parent on to that parent's own lowest parent."""
-    lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
-    moved = edges.join(lowest.withColumnRenamed("node", "parent"), "parent", "left")
-    return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
+    # Listing both ends gives every parent a row, so this can be an inner join. Spark estimates an
+    # outer join as the product of its sides, a number that would be squared in every pass.
+    ends = edges.select(F.explode(F.array("node", "parent")).alias("end"), "parent")
+    lowest = ends.groupBy("end").agg(F.min("parent").alias("lowest"))
+    moved = edges.join(lowest.withColumnRenamed("end", "parent"), "parent")
+    return moved.select("node", F.col("lowest").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.session import is_local
+from tillroll.session import is_local, run_concurrently
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,3 +37,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, for plans that use them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent frames side by side."""
+    spark = frames[0].sparkSession
+    shared_folder(spark)
+    return run_concurrently(spark, checkpoint, frames)
