@@ -19,6 +19,7 @@ from tillroll.operators.components import connected_components
 from tillroll.operators.edit_distance import close_pairs, with_spelling_keys
 from tillroll.operators.hashed_vectors import approximate_best_entry
 from tillroll.operators.itemsets import frequent_itemsets
+from tillroll.operators.joins import hot_keys, salted_join
 from tillroll.operators.nearest_places import nearest_place
 from tillroll.operators.nearest_vectors import nearest_entries
 from tillroll.operators.ranking import with_rank
@@ -37,6 +38,15 @@ def misspell(rng, text, edits, letters="abc"):
     return text
 
 
+def test_salting_finds_the_hot_key_and_changes_no_row(spark):
+    key = F.when(F.col("id") % 2 == 0, "hot").otherwise((F.col("id") % 100).cast("string"))
+    many = spark.range(40_000).withColumn("key", key)
+    hot = hot_keys(many, "key")["key"]
+    assert hot == ["hot"]
+    joined = salted_join(many, many.select("key").distinct(), "key", "id", hot)
+    assert rows(joined, "id", "key") == rows(many)
+
+
 def test_price_statistics(spark, rng):
     groups = {key: [rng.randint(-50, 400) / 100 for _ in range(key + 2)] for key in range(30)}
     groups[None] = [0.1] * 3

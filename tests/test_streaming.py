@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tests.compare import assert_matches_sql, rows
 from tests.inputs import UPLOADED, brand, line, receipt, text_vector, write_table
+from tillroll.operators.joins import MIN_HOT_ROWS
 from tillroll.sql_definitions import definition
 from tillroll.storage.keyed_table import KeyedTable
-from tillroll.streaming import jobs, live_tables
+from tillroll.streaming import jobs
 
 
 def land(target, table, new_rows):
@@ -40,11 +41,11 @@ def test_a_stop_during_a_batch_loses_and_doubles_nothing(
     assert len(list(Path(target).glob("stream_progress/*/commits/[0-9]*"))) == 3
 
 
-def test_salted_joins_give_what_broadcasts_give(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(live_tables, "MAX_BROADCAST_IDS", 0)
-    source = str(data_dir / "sf0.001")
-    figures = jobs.stream_daily_category_store(spark, source)
-    assert_matches_sql(figures, source, definition("stream_daily_category_store"))
+@pytest.mark.parametrize("job", [jobs.stream_daily_category_store, jobs.stream_staged_lines])
+def test_a_hot_receipt_of_a_hot_account_is_counted_once(spark, inputs, job):
+    lines = [line() for _ in range(MIN_HOT_ROWS + 1)] + [line(receipt_id="r2", user_id="bob")]
+    source = inputs(raw_transactions=lines)
+    assert_matches_sql(job(spark, source), source, definition(job.__name__))
 
 
 def test_a_late_line_corrects_its_day_without_counting_its_buyer_again(spark, inputs, target):

@@ -21,37 +21,46 @@ class Inbox:
     folder: str
     table: str
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The files as a stream with the table's declared schema, oldest first."""
-        reader = self.spark.readStream.schema(schemas.ddl(schemas.TABLES[self.table]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.folder, recursiveFileLookup=True)
+    @property
+    def _history_folder(self) -> str:
+        return f"{self.folder}/history"
+
+    @property
+    def _schema(self) -> str:
+        return schemas.ddl(schemas.TABLES[self.table])
 
-    def backfill(
-        self, history: DataFrame, in_order: bool = False, batches: int = BACKFILL_BATCHES
-    ) -> DataFrame:
-        """Put the table's history in a new inbox, and stream it in about `batches` batches.
+    def backfill(self, history: DataFrame, in_order: bool = False) -> None:
+        """Put the table's history in a new inbox; with `in_order`, to arrive by `created_at`.
 
-        With `in_order` it arrives by `created_at`, as it did when it was live. An inbox that has
-        been filled before is left as it is, so that a restarted stream finds the same files.
+        An inbox that was filled before stays as it is, so a restarted stream finds the same files.
         """
-        own_folder = f"{self.folder}/history"
-        parts, marker = f"{own_folder}/*.parquet", f"{own_folder}/_LANDED"
-        if not files.exists(self.spark, marker):
-            _write_parts(history, own_folder, in_order, batches)
-            if in_order:
-                # A stream takes files by age, but the tasks that wrote them ended in any order.
-                files.age_in_name_order(self.spark, parts)
-            files.write_text(self.spark, marker, "")
-        return self.stream(max(1, math.ceil(len(files.glob(self.spark, parts)) / batches)))
-
-
-def _write_parts(history: DataFrame, folder: str, in_order: bool, batches: int) -> None:
+        marker = f"{self._history_folder}/_LANDED"
+        if files.exists(self.spark, marker):
+            return
+        _write_parts(history, self._history_folder, in_order)
+        if in_order:
+            # A stream takes files by age, but the tasks that wrote them ended in any order.
+            files.age_in_name_order(self.spark, f"{self._history_folder}/*.parquet")
+        files.write_text(self.spark, marker, "")
+
+    def history(self) -> DataFrame:
+        """The rows with which the inbox was filled."""
+        return self.spark.read.schema(self._schema).parquet(self._history_folder)
+
+    def stream(self) -> DataFrame:
+        """All files as a stream, oldest first, at a pace that cuts the history into batches."""
+        parts = len(files.glob(self.spark, f"{self._history_folder}/*.parquet"))
+        reader = self.spark.readStream.schema(self._schema)
+        if parts:
+            reader = reader.option("maxFilesPerTrigger", math.ceil(parts / BACKFILL_BATCHES))
+        return reader.parquet(self.folder, recursiveFileLookup=True)
+
+
+def _write_parts(history: DataFrame, folder: str, in_order: bool) -> None:
     """Write enough files to keep the cluster busy in each batch, but no tiny ones."""
     rows = history.count()
-    worthwhile = math.ceil(rows / batches / MIN_ROWS_PER_FILE)
-    parts = batches * max(1, min(worthwhile, parallelism(history.sparkSession)))
+    worthwhile = math.ceil(rows / BACKFILL_BATCHES / MIN_ROWS_PER_FILE)
+    parts = BACKFILL_BATCHES * max(1, min(worthwhile, parallelism(history.sparkSession)))
     if in_order:
         writer = history.repartitionByRange(parts, "created_at", "id").write
     else:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import DEFAULT_AS_OF
 from tillroll.master_data.resolution import MasterData
+from tillroll.operators.joins import hot_keys
 from tillroll.sources.tables import Sources
 from tillroll.storage.warehouse import Warehouse
 from tillroll.streaming import live_tables
@@ -19,11 +20,11 @@ from tillroll.streaming.inbox import Inbox
 from tillroll.streaming.running import StreamRunner
 
 
-def _stream(
-    table: str, sources: Sources, runner: StreamRunner, in_order: bool = False
-) -> DataFrame:
+def _inbox(table: str, sources: Sources, runner: StreamRunner, in_order: bool = False) -> Inbox:
     folder = runner.warehouse.path(f"{'ordered_inbox' if in_order else 'inbox'}/{table}")
-    return Inbox(sources.spark, folder, table).backfill(sources[table], in_order)
+    inbox = Inbox(sources.spark, folder, table)
+    inbox.backfill(sources[table], in_order)
+    return inbox
 
 
 def stream_staged_lines(
@@ -40,9 +41,10 @@ def stream_staged_lines(
     accept any order and keep all state; an object store, which cannot date files, needs that.
     """
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
-    lines = _stream("raw_transactions", sources, runner, in_order=bool(max_disorder))
-    receipts = _stream("raw_receipts", sources, runner, in_order=bool(max_disorder))
-    return live_tables.staged_lines(runner, lines, receipts, max_disorder)
+    lines = _inbox("raw_transactions", sources, runner, in_order=bool(max_disorder))
+    receipts = _inbox("raw_receipts", sources, runner, in_order=bool(max_disorder))
+    hot = hot_keys(lines.history(), "receipt_id")
+    return live_tables.staged_lines(runner, lines.stream(), receipts.stream(), hot, max_disorder)
 
 
 def stream_daily_category_store(
@@ -50,8 +52,9 @@ def stream_daily_category_store(
 ) -> DataFrame:
     """Keep daily buyers, receipts and spend per parent category and store current."""
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
-    lines = _stream("raw_transactions", sources, runner)
-    return live_tables.daily_category_store(runner, lines, sources)
+    lines = _inbox("raw_transactions", sources, runner)
+    hot = hot_keys(lines.history(), "receipt_id", "user_id")
+    return live_tables.daily_category_store(runner, lines.stream(), sources, hot)
 
 
 def stream_panelist_activity(
@@ -63,8 +66,9 @@ def stream_panelist_activity(
 ) -> DataFrame:
     """Keep every panelist's receipts, items, stores, dates and active flag current."""
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
-    lines = _stream("raw_transactions", sources, runner)
-    return live_tables.panelist_activity(runner, lines, sources, as_of)
+    lines = _inbox("raw_transactions", sources, runner)
+    hot = hot_keys(lines.history(), "receipt_id", "user_id")
+    return live_tables.panelist_activity(runner, lines.stream(), sources, hot, as_of)
 
 
 def stream_brand_review_queue(
@@ -73,8 +77,8 @@ def stream_brand_review_queue(
     """Match each brand text when it first appears, and queue the doubtful ones once for review."""
     master = MasterData.open(spark, source)
     runner = StreamRunner(Warehouse(spark, target), interval)
-    lines = _stream("raw_transactions", master.sources, runner)
-    return live_tables.brand_review_queue(runner, lines, master.sources, master.index)
+    lines = _inbox("raw_transactions", master.sources, runner)
+    return live_tables.brand_review_queue(runner, lines.stream(), master.sources, master.index)
 
 
 def stream_upload_freshness(
@@ -82,4 +86,4 @@ def stream_upload_freshness(
 ) -> DataFrame:
     """Keep daily counts of all, failed, late and slowly processed uploads per channel."""
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
-    return live_tables.upload_freshness(runner, _stream("raw_receipts", sources, runner))
+    return live_tables.upload_freshness(runner, _inbox("raw_receipts", sources, runner).stream())

@@ -1,8 +1,10 @@
 """What the streams compute. Each function takes streams of raw rows and a runner to store with.
 
-No result depends on how the input is cut into batches.
+No result depends on how the input is cut into batches. `hot` lists the ids of receipts and accounts
+with very many lines, which are then spread over many tasks.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +20,10 @@ from tillroll.sources.tables import Sources
 from tillroll.streaming.distinct import RunningFigures, sightings
 from tillroll.streaming.running import StreamRunner
 
+HotKeys = Mapping[str, Sequence[str]]
+
 # Lines read later than this after their receipt's upload are left to the batch build.
 PAIRING_WINDOW = timedelta(days=7)
-# Spark does not split hot join keys in a stateful stream. So the lines of one receipt, or of one
-# account, are spread over this many partitions, each with a copy of the row that they join.
-RECEIPT_COPIES = 4
-USER_COPIES = 16
-MAX_BROADCAST_IDS = 200_000
 LATE_AFTER_DAYS = 7
 # An upload should be processed within this time.
 FRESHNESS_GOAL = timedelta(hours=4)
@@ -39,14 +38,15 @@ def staged_lines(
     runner: StreamRunner,
     raw_lines: DataFrame,
     raw_receipts: DataFrame,
+    hot: HotKeys,
     max_disorder: str | None = None,
-    receipt_copies: int = RECEIPT_COPIES,
 ) -> DataFrame:
     """Pair product lines with their completed receipts, whichever arrives first, and append them.
 
     `max_disorder`, such as "1 day", promises that within each stream no row arrives further than
     that behind the newest. Rows that can no longer be paired then leave the state. Without the
-    promise any order of arrival works, and the state keeps every row.
+    promise any order of arrival works, and the state keeps every row. The hot receipts decide
+    where state is kept, so they must be the same after a restart.
     """
     lines = staging.product_lines(raw_lines)
     lines = lines.dropna(subset="created_at").withColumn("read_at", _event_time())
@@ -63,7 +63,7 @@ def staged_lines(
 
     uploaded_at, sent_at = F.col("uploaded_at"), F.col("sent_at")
     paired = (
-        salted_join(lines, receipts, "receipt_id", "transaction_id", receipt_copies)
+        salted_join(lines, receipts, "receipt_id", "transaction_id", hot["receipt_id"])
         .where(F.col("created_at").between(uploaded_at, uploaded_at + interval(PAIRING_WINDOW)))
         # The same bound on the event times, from which Spark learns what state to drop. It has a
         # day to spare, because Spark adds to these in the session's time zone.
@@ -90,21 +90,20 @@ def staged_lines(
     )
 
 
-def _join_table(lines: DataFrame, ids: DataFrame, key: str, copies: int) -> DataFrame:
-    """Join a stream of lines to a table of ids: broadcast if it is small, and else salted."""
-    if ids.count() <= MAX_BROADCAST_IDS:
-        return lines.join(F.broadcast(ids), key)
-    return salted_join(lines, ids, key, "transaction_id", copies)
-
-
-def _fact_rows(raw_lines: DataFrame, sources: Sources) -> DataFrame:
-    completed = staging.completed_receipt_ids(sources["raw_receipts"])
-    staged = _join_table(staging.product_lines(raw_lines), completed, "receipt_id", RECEIPT_COPIES)
-    panelists = facts.user_keys(sources["raw_users"])
-    return facts.as_fact(_join_table(staged, panelists, "user_id", USER_COPIES))
+def _fact_rows(raw_lines: DataFrame, sources: Sources, hot: HotKeys) -> DataFrame:
+    lookups = {
+        "receipt_id": staging.completed_receipt_ids(sources["raw_receipts"]),
+        "user_id": facts.user_keys(sources["raw_users"]),
+    }
+    lines = staging.product_lines(raw_lines)
+    for key, lookup in lookups.items():
+        lines = salted_join(lines, lookup, key, "transaction_id", hot[key])
+    return facts.as_fact(lines)
 
 
-def daily_category_store(runner: StreamRunner, raw_lines: DataFrame, sources: Sources) -> DataFrame:
+def daily_category_store(
+    runner: StreamRunner, raw_lines: DataFrame, sources: Sources, hot: HotKeys
+) -> DataFrame:
     """Keep buyers, receipts, units and spend per day, parent category and store.
 
     There is no watermark: a line may come weeks late, and a misread year must not close any day.
@@ -118,13 +117,13 @@ def daily_category_store(runner: StreamRunner, raw_lines: DataFrame, sources: So
             "total_spend": (exact_sum, F.col("item_price")),
         },
     )
-    updates = figures.updates(_fact_rows(raw_lines, sources))
+    updates = figures.updates(_fact_rows(raw_lines, sources, hot))
     stored = runner.upsert("live_daily_category_store", figures.keys, updates, figures.changed_rows)
     return stored.withColumn("total_spend", as_double("total_spend"))
 
 
 def panelist_activity(
-    runner: StreamRunner, raw_lines: DataFrame, sources: Sources, as_of: date
+    runner: StreamRunner, raw_lines: DataFrame, sources: Sources, hot: HotKeys, as_of: date
 ) -> DataFrame:
     """Keep each panelist's activity measures.
 
@@ -139,7 +138,7 @@ def panelist_activity(
             "last_transaction_date": (F.max, F.col("date_key")),
         },
     )
-    updates = figures.updates(_fact_rows(raw_lines, sources))
+    updates = figures.updates(_fact_rows(raw_lines, sources, hot))
     stored = runner.upsert("live_panelist_activity", figures.keys, updates, figures.changed_rows)
     is_active = dimensions.is_active("last_transaction_date", as_of).alias("is_active")
     return stored.select(
