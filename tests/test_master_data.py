@@ -378,8 +378,8 @@ def test_shops_keep_an_empty_province_if_no_shop_has_one(spark, inputs):
 
 def test_starting_lookups_are_written_in_name_order(spark, sample, target):
     brands = jobs.build_brand_lookup(spark, sample, target)
-    written = [(row["brand_name"],) for row in csv_lines(f"{target}/brand_lookup.csv")]
+    written = [(row["brand_name"],) for row in csv_lines(f"{target}/proposed_brands.csv")]
     assert written == rows(brands, "brand_name")
     chains = jobs.build_store_lookup(spark, sample, target)
-    written = [(row["store_name"],) for row in csv_lines(f"{target}/store_lookup.csv")]
+    written = [(row["store_name"],) for row in csv_lines(f"{target}/proposed_stores.csv")]
     assert written == rows(chains, "store_name")

@@ -180,9 +180,9 @@ def test_the_incremental_fact_follows_corrections_and_resumes(spark, inputs, tar
         line(id="new"),
     )
     assert reopened().last_batch() is None
-    reopened().apply(1, first)
+    reopened().apply(first, 1)
     for batch_no, lines in [(1, first), (2, second), (2, second), (1, first)]:
-        reopened().apply(batch_no, lines)
+        reopened().apply(lines, batch_no)
 
     assert reopened().last_batch() == 2
     assert_same_rows(

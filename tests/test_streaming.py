@@ -15,8 +15,8 @@ from tillroll.storage.keyed_table import KeyedTable
 from tillroll.streaming import jobs
 
 
-def land(target, table, new_rows):
-    inbox = Path(target, "inbox", table)
+def land(target, table, new_rows, name="inbox"):
+    inbox = Path(target, name, table)
     write_table(inbox / f"new-{len(list(inbox.iterdir()))}.parquet", table, new_rows)
 
 
@@ -58,6 +58,15 @@ def test_a_late_line_corrects_its_day_without_counting_its_buyer_again(spark, in
     ]
 
 
+def test_corrections_reach_the_streamed_fact(spark, inputs, target):
+    source = inputs(raw_transactions=[line(id=key) for key in ("repriced", "deposit", "untouched")])
+    jobs.stream_fact_upsert(spark, source, target)
+    corrections = [line(id="repriced", item_price=9.0), line(id="deposit", is_deposit=True)]
+    land(target, "raw_transactions", corrections, "changes_inbox")
+    fact = jobs.stream_fact_upsert(spark, source, target)
+    assert rows(fact, "transaction_id", "item_price") == [("repriced", 9.0), ("untouched", 2.0)]
+
+
 def test_without_a_bound_on_disorder_either_side_may_come_any_time(spark, inputs, target):
     week, tick = timedelta(days=7), timedelta(microseconds=1)
     # Clocks in the session's time zone go forward during this week.

@@ -43,7 +43,7 @@ def build_brand_lookup(spark: SparkSession, source: str, target: str | None = No
             panel.sources["raw_transactions"], panel.feed_products, panel.sources["brand_master"]
         )
     )
-    write_csv(lookup.orderBy("brand_name"), Warehouse(spark, target).path("brand_lookup.csv"))
+    write_csv(lookup.orderBy("brand_name"), Warehouse(spark, target).path("proposed_brands.csv"))
     return lookup
 
 
@@ -253,7 +253,7 @@ def build_store_lookup(spark: SparkSession, source: str, target: str | None = No
     """Write the CSV of all store names on receipts, with unknown ones flagged to be classified."""
     sources = Sources(spark, source)
     lookup = checkpoint(stores.starting_lookup(sources["raw_receipts"], sources["store_lookup"]))
-    write_csv(lookup.orderBy("store_name"), Warehouse(spark, target).path("store_lookup.csv"))
+    write_csv(lookup.orderBy("store_name"), Warehouse(spark, target).path("proposed_stores.csv"))
     return lookup
 
 

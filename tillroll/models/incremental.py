@@ -27,7 +27,7 @@ class IncrementalFact:
         """The number of the last batch applied; None before the first."""
         return self.table.last_version()
 
-    def apply(self, batch_no: int, raw_lines: DataFrame) -> None:
+    def apply(self, raw_lines: DataFrame, batch_no: int) -> None:
         """Merge a batch of raw lines, unless it or a later batch has been applied.
 
         A line that qualifies for the fact is inserted or replaces its stored row. One that does

@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ class DataTest:
     model: str
     column: str
     name: str
-    counts: str
+    counts: Literal["rows", "repeated_values", "orphan_rows", "orphan_values"]
     applies_to: Column
     parent: tuple[str, str] | None = None
 

@@ -20,9 +20,10 @@ from tillroll.streaming.inbox import Inbox
 from tillroll.streaming.running import StreamRunner
 
 
-def _inbox(table: str, sources: Sources, runner: StreamRunner, in_order: bool = False) -> Inbox:
-    folder = runner.warehouse.path(f"{'ordered_inbox' if in_order else 'inbox'}/{table}")
-    inbox = Inbox(sources.spark, folder, table)
+def _inbox(
+    table: str, sources: Sources, runner: StreamRunner, name: str = "inbox", in_order: bool = False
+) -> Inbox:
+    inbox = Inbox(sources.spark, runner.warehouse.path(f"{name}/{table}"), table)
     inbox.backfill(sources[table], in_order)
     return inbox
 
@@ -41,12 +42,25 @@ def stream_staged_lines(
     accept any order and keep all state; an object store, which cannot date files, needs that.
     """
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
-    lines = _inbox("raw_transactions", sources, runner, in_order=bool(max_disorder))
-    receipts = _inbox("raw_receipts", sources, runner, in_order=bool(max_disorder))
+    inbox = {"name": "ordered_inbox", "in_order": True} if max_disorder else {}
+    lines = _inbox("raw_transactions", sources, runner, **inbox)
+    receipts = _inbox("raw_receipts", sources, runner, **inbox)
     hot = hot_keys(lines.history(), "receipt_id")
     return live_tables.staged_lines(runner, lines.stream(), receipts.stream(), hot, max_disorder)
 
 
+def stream_fact_upsert(
+    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep the fact table current from a stream of new and corrected lines, without rebuilds.
+
+    Its files go to `changes_inbox`, since the other streams would count a correction as a new line.
+    """
+    sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
+    lines = _inbox("raw_transactions", sources, runner, name="changes_inbox")
+    return live_tables.current_fact(runner, lines.stream(), sources)
+
+
 def stream_daily_category_store(
     spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
 ) -> DataFrame:

@@ -15,7 +15,8 @@ from tillroll.functions.numbers import as_double, exact_sum
 from tillroll.functions.text import trimmed
 from tillroll.master_data import brand_matching, brand_names
 from tillroll.models import dimensions, facts, staging
-from tillroll.operators.joins import salted_join
+from tillroll.models.incremental import IncrementalFact
+from tillroll.operators.joins import empty_like, salted_join
 from tillroll.sources.tables import Sources
 from tillroll.streaming.distinct import RunningFigures, sightings
 from tillroll.streaming.running import StreamRunner
@@ -90,6 +91,15 @@ def staged_lines(
     )
 
 
+def current_fact(runner: StreamRunner, raw_lines: DataFrame, sources: Sources) -> DataFrame:
+    """Merge new and corrected lines into the stored fact; the last version to arrive counts."""
+    fact = IncrementalFact(runner.warehouse, sources["raw_receipts"], sources["raw_users"])
+    runner.for_each_batch("current_fact", raw_lines, fact.apply)
+    if fact.last_batch() is None:
+        fact.apply(empty_like(raw_lines), batch_no=0)
+    return fact.read().drop("first_batch", "last_batch")
+
+
 def _fact_rows(raw_lines: DataFrame, sources: Sources, hot: HotKeys) -> DataFrame:
     lookups = {
         "receipt_id": staging.completed_receipt_ids(sources["raw_receipts"]),

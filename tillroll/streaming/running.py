@@ -1,7 +1,7 @@
 """Running a stream into a stored table so that a stop at any point loses and doubles nothing.
 
 Spark saves a batch's input and state before it hands the batch over, and after a stop hands the
-last batch over again under the same number. Both sinks here give the same table when that happens.
+last batch over again under the same number. The sinks here give the same table when that happens.
 """
 
 import threading
@@ -84,17 +84,24 @@ class StreamRunner:
             # batch that the table already has, or the stream's state would not advance.
             batch.persist().count()
             try:
-                if not table.has_applied(batch_no + 1):
-                    table.merge(to_rows(batch, table), version=batch_no + 1)
+                if not table.has_applied(batch_no):
+                    table.merge(to_rows(batch, table), version=batch_no)
             finally:
                 batch.unpersist()
 
-        self._run(name, updates.writeStream.outputMode("update").foreachBatch(merge))
+        self.for_each_batch(name, updates, merge)
         if not table.exists():
             # Nothing has arrived yet. Version 0 leaves the later numbers to the batches.
             table.merge(to_rows(empty_like(updates), table), version=0)
         return table.read()
 
+    def for_each_batch(
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+    ) -> None:
+        """Hand each batch and its number, from 1, to a function that can take a batch twice."""
+        writer = rows.writeStream.outputMode("update")
+        self._run(name, writer.foreachBatch(lambda batch, index: handle(batch, index + 1)))
+
     def _run(self, name: str, writer: DataStreamWriter) -> None:
         progress = self.warehouse.path(f"stream_progress/{name}")
         with _stream_settings(self.warehouse.spark):
