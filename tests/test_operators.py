@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows, by_key, rows
 from tillroll.functions.vectors import unit_rows
 from tillroll.operators import aggregates, bootstrap
 from tillroll.operators.components import connected_components
-from tillroll.operators.edit_distance import close_pairs, with_spelling_keys
+from tillroll.operators.edit_distance import close_links, close_pairs, with_spelling_keys
 from tillroll.operators.hashed_vectors import approximate_best_entry
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.joins import hot_keys, salted_join
@@ -38,6 +38,15 @@ def misspell(rng, text, edits, letters="abc"):
     return text
 
 
+def groups_of(links):
+    group_of = {}
+    for left, right in links:
+        if left != right and right not in group_of.get(left, ()):
+            merged = frozenset({left, right, *group_of.get(left, ()), *group_of.get(right, ())})
+            group_of.update(dict.fromkeys(merged, merged))
+    return set(group_of.values())
+
+
 def test_salting_finds_the_hot_key_and_changes_no_row(spark):
     key = F.when(F.col("id") % 2 == 0, "hot").otherwise((F.col("id") % 100).cast("string"))
     many = spark.range(40_000).withColumn("key", key)
@@ -115,6 +124,14 @@ def test_close_pairs_of_short_and_long_texts(spark, rng):
     assert len(expected) > 1000
     widened = [(a.translate(wide), b.translate(wide), edits) for a, b, edits in expected]
     assert_same_rows(close_pairs(frame, "text"), widened)
+    assert groups_of(rows(close_links(frame, "text"))) == groups_of(pair[:2] for pair in widened)
+
+
+def test_a_crowd_of_near_copies_is_linked_without_pairing_it(spark):
+    crowd = [(f"whole milk {chr(0x4E00 + number)}",) for number in range(3000)]
+    links = rows(close_links(spark.createDataFrame(crowd, "text string"), "text"))
+    assert len(links) <= len(crowd)
+    assert {hub for _, hub in links} == set(crowd[0])
 
 
 def test_very_long_texts_are_compared_to_their_end(spark, rng):

@@ -124,6 +124,17 @@ def test_an_odd_field_costs_neither_its_product_nor_the_next(spark, inputs):
     ]
 
 
+def test_an_entry_that_is_no_object_does_not_end_the_crawl(spark, inputs):
+    pages = [page(1, [{"code": "1", "nova_group": 2}, 5, {"code": "2"}]), page(2, [{"code": "3"}])]
+    products = jobs.ingest_product_feed(spark, inputs(product_pages=pages))
+    assert rows(products, "barcode", "nova_group") == [
+        ("1", 2),
+        ("2", None),
+        ("3", None),
+        (None, None),
+    ]
+
+
 def test_shops_take_coordinates_by_their_type_and_come_once(spark, inputs, target):
     centre = {"lat": 1.5, "lon": 2}
     elements = [

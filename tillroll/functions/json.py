@@ -15,6 +15,16 @@ def parse(body: ColumnOrName, schema: str) -> Column:
     return F.from_json(body, schema, STANDARD_JSON)
 
 
+def list_field(body: ColumnOrName, name: str, entry_schema: str) -> Column:
+    """The body's list of objects of that name; null if it has no such list.
+
+    Spark gives up on a whole list if one entry is no object. Such a list is read entry by entry.
+    """
+    at_once = parse(body, f"{name} array<{entry_schema}>")[name]
+    as_texts = parse(body, f"{name} array<string>")[name]
+    return F.coalesce(at_once, F.transform(as_texts, lambda entry: parse(entry, entry_schema)))
+
+
 def is_one_object(body: ColumnOrName) -> Column:
     """Whether the body is exactly one complete JSON object.
 

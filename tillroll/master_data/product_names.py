@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import non_empty
 from tillroll.operators.aggregates import with_group_totals
 from tillroll.operators.components import connected_components
-from tillroll.operators.edit_distance import close_pairs
+from tillroll.operators.edit_distance import close_links, close_pairs
 from tillroll.storage.scratch import checkpoint
 
 
@@ -44,8 +44,8 @@ def near_duplicates(names: DataFrame) -> DataFrame:
 
 def clusters(names: DataFrame) -> DataFrame:
     """Each name with the most used name among all that a chain of near duplicates joins to it."""
-    links = close_pairs(names.select("spelling").distinct(), "spelling")
-    components = connected_components(links, "text_a", "text_b")
+    links = close_links(names.select("spelling").distinct(), "spelling")
+    components = connected_components(links, "text", "hub")
     members = names.join(components, F.col("spelling") == F.col("node"), "left").select(
         "normalized_name", "line_count", F.coalesce("component", "spelling").alias("cluster")
     )

@@ -1,8 +1,9 @@
 """Finding all texts within two edits of each other without comparing all pairs.
 
 Two such texts become equal once at most two characters are deleted from each, so every text is
-keyed by what is left after such deletions, and only texts with a common key are compared. Texts
-that share a key are nearly equal: a popular first word or a shared boilerplate makes no bucket.
+keyed by the cores that such deletions leave. A popular first word or a shared boilerplate makes no
+common core. Texts with a common core are close if their deletions, taken together, lie in at most
+two gaps of it. They are grouped by those gaps, so texts that are not close never meet.
 
 A long text has too many pairs of positions to try. But the first edit between two texts can be
 taken to lie where their common prefix ends, and the last where their common suffix ends. So a
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import never_broadcast, spread
+from tillroll.storage.scratch import checkpoint
 
 MAX_EDITS = 2
 # One edit is allowed per this many characters of the longer text.
@@ -73,11 +75,10 @@ def _fork_positions(texts: DataFrame, text: str) -> DataFrame:
     )
 
 
-def with_spelling_keys(rows: DataFrame, text: str, deletions: int = MAX_EDITS) -> DataFrame:
-    """Repeat each row once per `spelling_key`; rows whose texts are close share at least one.
+def _with_deletions(rows: DataFrame, text: str, deletions: int) -> DataFrame:
+    """Repeat each row per choice of an `_earlier` and a `_later` position to delete; 0 is none.
 
-    With one deletion there are far fewer keys, which still catch one edit or two swapped letters.
-    Keys are comparable only within one call. `rows` is read several times.
+    `spelling_key` is the hash of the core that is left.
     """
     length = F.length(text)
     forks = _fork_positions(rows.where(length > SHORT_TEXT - MAX_EDITS), text)
@@ -99,23 +100,70 @@ def with_spelling_keys(rows: DataFrame, text: str, deletions: int = MAX_EDITS) -
         .withColumn("_shortened", _without(F.col(text), later))
         .withColumn("_earlier", choices(2))
         .where((earlier < later) | (earlier == 0))
-        .select(
-            *rows.columns, F.xxhash64(_without(F.col("_shortened"), earlier)).alias("spelling_key")
-        )
-        # A repetitive text reaches one key in hundreds of ways, which a join would square. The
-        # rows are already partitioned for this, so it needs no shuffle.
-        .distinct()
+        .withColumn("spelling_key", F.xxhash64(_without(F.col("_shortened"), earlier)))
+        .select(*rows.columns, earlier, later, "spelling_key")
     )
 
 
+def with_spelling_keys(rows: DataFrame, text: str, deletions: int = MAX_EDITS) -> DataFrame:
+    """Repeat each row once per `spelling_key`; rows whose texts are close share at least one.
+
+    With one deletion there are far fewer keys, which still catch one edit or two swapped letters.
+    Keys are comparable only within one call. `rows` is read several times.
+    """
+    return _with_deletions(rows, text, deletions).select(*rows.columns, "spelling_key").distinct()
+
+
+def _close_groups(texts: DataFrame, text: str) -> DataFrame:
+    """Each `text` in `group`s whose hubs are close to all other members; no close pair is left out.
+
+    A text is a hub for the gaps in which it has its own deletions. It also joins the groups for
+    any part of them, whose hubs it differs from in no further gap.
+    """
+    # However many texts there are, the alphabet bounds how many can have the same core.
+    same_core = Window.partitionBy("spelling_key")
+    shared = (
+        _with_deletions(texts.select(F.col(text).alias("text")), "text", MAX_EDITS)
+        .withColumn("_is_shared", F.min("text").over(same_core) < F.max("text").over(same_core))
+        .where("_is_shared")
+    )
+    earlier, later = F.col("_earlier"), F.col("_later")
+    core = _without(_without(F.col("text"), later), earlier).alias("core")
+
+    def member(*gaps: Column, is_hub: bool = False) -> Column:
+        group = F.struct(core, F.array(*gaps).cast("array<int>").alias("gaps"))
+        return F.struct(group.alias("group"), F.lit(is_hub).alias("is_hub"))
+
+    two_deleted = [member(earlier, later - 1, is_hub=True), member(earlier), member(later - 1)]
+    # Texts with one deletion each are two edits apart wherever it lies, if they are long enough.
+    allows_two = F.length("text") >= MAX_EDITS * CHARACTERS_PER_EDIT
+    anywhere = F.when(allows_two, member(F.lit(0), is_hub=True))
+    memberships = (
+        F.when(earlier > 0, F.array(*two_deleted, member()))
+        .when(later > 0, F.array(member(later, is_hub=True), anywhere, member()))
+        .otherwise(F.array(member(is_hub=True)))
+    )
+    return checkpoint(shared.select("text", F.inline(memberships)).dropna().distinct())
+
+
 def close_pairs(texts: DataFrame, text: str) -> DataFrame:
     """Every close pair of distinct texts, once: `text_a` < `text_b`, and their `edit_distance`."""
-    keyed = with_spelling_keys(texts.select(text), text)
+    members = _close_groups(texts, text)
+    hubs = members.where("is_hub").select("group", F.col("text").alias("hub"))
     return (
-        keyed.withColumnRenamed(text, "text_a")
-        .join(never_broadcast(keyed.withColumnRenamed(text, "text_b")), "spelling_key")
-        .where(F.col("text_a") < F.col("text_b"))
-        .select("text_a", "text_b")
+        members.join(never_broadcast(hubs), "group")
+        .where(F.col("text") != F.col("hub"))
+        .select(F.least("text", "hub").alias("text_a"), F.greatest("text", "hub").alias("text_b"))
         .distinct()
         .transform(keep_close, "text_a", "text_b")
     )
+
+
+def close_links(texts: DataFrame, text: str) -> DataFrame:
+    """Links from a `text` to a close `hub` that connect the same texts as all close pairs do.
+
+    There is one link per member of a group, so a crowd of near copies makes no pairs.
+    """
+    members = _close_groups(texts, text)
+    hubs = members.where("is_hub").groupBy("group").agg(F.min("text").alias("hub"))
+    return members.join(never_broadcast(hubs), "group").select("text", "hub").distinct()

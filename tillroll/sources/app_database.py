@@ -5,11 +5,12 @@ from dataclasses import dataclass, field
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import run_concurrently
 from tillroll.sources.tables import conform
+from tillroll.storage.scratch import checkpoint
 from tillroll.storage.warehouse import Warehouse
 
 # Each input table and its name in the raw layer. The app's own name is the latter in lower case.
@@ -54,35 +55,24 @@ class JdbcDatabase:
         return conform(rows, table)
 
 
-def load_table(
-    warehouse: Warehouse, name: str, rows: DataFrame, append: bool = False
-) -> DataFrame:
+def load_table(warehouse: Warehouse, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
     """Write rows under upper-case column names and describe, in one row, what was written.
 
-    The figures are gathered during the write, so the source is read once. A source without
-    rows leaves the old table as it is.
+    The source is read only once. A source without rows leaves the old table as it is.
     """
     rows = rows.toDF(*map(str.upper, rows.columns))
-    row_count = F.count("*")
-    filled_cells = reduce(lambda left, right: left + right, map(F.count, rows.columns))
-    figures = Observation()
-    observed = rows.observe(
-        figures,
-        row_count.alias("rows"),
-        (row_count * len(rows.columns) - filled_cells).alias("nulls"),
-        F.max("UPDATED_AT").cast("string").alias("latest"),
-    )
-    if append or (warehouse.has(name) and rows.isEmpty()):
-        warehouse.append(name, observed)
+    if append:
+        written = checkpoint(rows)
+        warehouse.append(name, written)
     else:
-        warehouse.replace(name, observed)
-    seen = figures.get
-    return warehouse.spark.range(1, numPartitions=1).select(
+        written = warehouse.replace_unless_empty(name, rows)
+    column_count = len(written.columns)
+    return written.agg(
         F.lit(name).alias("table_name"),
-        F.lit(seen["rows"]).cast("bigint").alias("rows_loaded"),
-        F.lit(len(rows.columns)).alias("column_count"),
-        F.lit(seen["nulls"]).cast("bigint").alias("null_values"),
-        F.lit(seen["latest"]).cast("timestamp_ntz").alias("latest_update"),
+        F.count("*").alias("rows_loaded"),
+        F.lit(column_count).alias("column_count"),
+        (F.count("*") * column_count - sum(map(F.count, written.columns))).alias("null_values"),
+        F.max("UPDATED_AT").alias("latest_update"),
     )
 
 

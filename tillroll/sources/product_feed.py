@@ -8,8 +8,8 @@ from tillroll.functions.numbers import or_zero
 from tillroll.functions.text import or_empty, strip
 from tillroll.storage.scratch import checkpoint
 
-PAGE_SCHEMA = """
-    products array<struct<
+PRODUCT_SCHEMA = """
+    struct<
         code: string,
         product_name: string,
         brands: string,
@@ -19,7 +19,7 @@ PAGE_SCHEMA = """
         nutriscore_grade: string,
         nova_group: variant,
         ecoscore_grade: string
-    >>
+    >
 """
 
 
@@ -31,7 +31,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             "crawl_id",
             "page_no",
             json.is_one_object("body").alias("is_readable"),
-            json.parse("body", PAGE_SCHEMA)["products"].alias("products"),
+            json.list_field("body", "products", PRODUCT_SCHEMA).alias("products"),
         )
     )
 

@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from tillroll.functions import json
 from tillroll.functions.text import or_empty
 
-REPLY_SCHEMA = """
-    elements array<struct<
+ELEMENT_SCHEMA = """
+    struct<
         type: string,
         id: bigint,
         lat: double,
         lon: double,
         center: struct<lat: double, lon: double>,
         tags: map<string, string>
-    >>
+    >
 """
 
 
 def _elements() -> Column:
-    return json.parse("body", REPLY_SCHEMA)["elements"]
+    return json.list_field("body", "elements", ELEMENT_SCHEMA)
 
 
 def _tag(key: str) -> Column:
