@@ -1,7 +1,7 @@
 """Money arithmetic whose results do not depend on row order or partitioning.
 
-Amounts are stored as doubles but added exactly, so a purchase and its refund cancel to
-exactly zero and a half cent is always rounded the same way.
+Amounts are stored as doubles but added exactly, so a purchase and its refund cancel and a half
+cent is always rounded the same way.
 """
 
 import math
