@@ -1,6 +1,7 @@
 """Every job gives the rows of its SQL definition: on sample tables, odd ones and empty ones."""
 
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
@@ -17,6 +18,8 @@ CASES = [
     for name in JOBS
     if name in FILES or tables != "sample"
 ]
+# A job that can start from a finished build must then give the same rows.
+CASES += [(name, "built") for name, job in JOBS.items() if "built" in signature(job).parameters]
 
 
 @pytest.fixture(scope="module")
@@ -27,15 +30,19 @@ def outcomes(request, spark, sample, tmp_path_factory):
         "odd": write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables()),
         "empty": write_inputs(tmp_path_factory.mktemp("empty")),
     }
+    sources["built"], built = sources["odd"], str(tmp_path_factory.mktemp("built"))
 
     def check(name, tables):
-        result = JOBS[name](spark, sources[tables])
+        options = {"built": built} if tables == "built" else {}
+        result = JOBS[name](spark, sources[tables], **options)
         if name in FILES:
             assert_matches_sql(result, sources[tables], definition(name))
         else:
             result.collect()
 
     selected = [item for item in request.session.items if item.module is request.module]
+    if any(item.callspec.params["tables"] == "built" for item in selected):
+        JOBS["monthly_full_build"](spark, sources["built"], built)
     pool = ThreadPoolExecutor(5)
     yield {item: pool.submit(check, **item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)

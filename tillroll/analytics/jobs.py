@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.analytics import baskets, pricing, reach, shares, shoppers, uncertainty, weighting
 from tillroll.config import DEFAULT_AS_OF
 from tillroll.master_data.resolution import MasterData
-from tillroll.models.panel import Panel
+from tillroll.models.panel import FACT_AND_PANEL_SIZE, Panel
 from tillroll.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ def canonical_category_performance(spark: SparkSession, source: str) -> DataFram
 
 def manufacturer_share(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Spend, share and reach of each maker's whole portfolio, per month and parent category."""
-    panel = Panel.open(spark, source, built=built)
+    panel = Panel.open(spark, source, built=built, stored=FACT_AND_PANEL_SIZE)
     return shares.manufacturer_share(
         panel.purchases, panel.monthly_panel_size, panel.sources["brand_master"]
     )
@@ -68,7 +68,7 @@ def regional_retailer_share(
 
 def category_rollup(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Pivot-ready subtotals with true buyer and trip counts at every level of the hierarchy."""
-    panel = Panel.open(spark, source, built=built)
+    panel = Panel.open(spark, source, built=built, stored=FACT_AND_PANEL_SIZE)
     return reach.category_rollup(
         panel.purchases, panel.monthly_panel_size, panel.sources["store_lookup"], panel.dim_category
     )

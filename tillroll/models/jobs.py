@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import DEFAULT_AS_OF
 from tillroll.models.marts import PERFORMANCE_INPUTS, impossible_penetration
-from tillroll.models.panel import Panel
+from tillroll.models.panel import FACT_AND_PANEL_SIZE, Panel
 from tillroll.storage.warehouse import Warehouse
 
 
@@ -111,7 +111,8 @@ def mart_category_performance(
 
     One row per month, category, store and brand. Fails if a penetration is no percentage.
     """
-    panel = Panel.open(spark, source, built=built).share_fact(*PERFORMANCE_INPUTS)
+    panel = Panel.open(spark, source, built=built, stored=FACT_AND_PANEL_SIZE)
+    panel.share_fact(*PERFORMANCE_INPUTS)
     mart = panel.store("mart_category_performance", Warehouse(spark, target))
     if not mart.where(impossible_penetration()).isEmpty():
         raise ValueError("mart_category_performance has a penetration outside 0 to 100")

@@ -14,6 +14,8 @@ from tillroll.storage.scratch import checkpoint
 from tillroll.storage.warehouse import Warehouse
 
 FACT = "fact_transactions"
+# What a job that reports penetration takes from a finished build.
+FACT_AND_PANEL_SIZE = (FACT, "monthly_panel_size")
 
 LAYERS = {
     "staging": [
