@@ -1,5 +1,7 @@
 """Column expressions. They take columns or column names and are evaluated row by row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column of that name, or the column itself."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once per row even if `body` loops over an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

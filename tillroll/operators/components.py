@@ -7,6 +7,7 @@ their minimum, never gathered, so a component with a third of all nodes does no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import per_key
 from tillroll.storage.scratch import checkpoint
 
 
@@ -15,14 +16,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     # Listing both ends gives every parent a row, so this can be an inner join. Spark estimates an
     # outer join as the product of its sides, a number that would be squared in every pass.
     ends = edges.select(F.explode(F.array("node", "parent")).alias("end"), "parent")
-    lowest = ends.groupBy("end").agg(F.min("parent").alias("lowest"))
+    lowest = per_key(ends, "end", F.min("parent").alias("lowest"))
     moved = edges.join(lowest.withColumnRenamed("end", "parent"), "parent")
     return moved.select("node", F.col("lowest").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node, and all of its parents, to the lowest of those parents."""
-    lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+    lowest = per_key(edges, "node", F.min("parent").alias("lowest"))
     tied = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     moved = edges.join(lowest, "node")
     return moved.select(tied.alias("node"), F.col("lowest").alias("parent")).distinct()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import parallelism
@@ -21,6 +21,16 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by `key`, for a join back to rows in which one key may be hot.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
+    Returning the key as an aggregate's result makes Spark shuffle this side for the join.
+    """
+    same_key = F.when(F.count("*") > 0, F.col(key)).alias("_key")
+    return rows.groupBy(key).agg(same_key, *aggregates).drop(key).withColumnRenamed("_key", key)
+
+
 def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list[str]]:
     """For each text column, the values that hold over a thousandth of many rows: under 1,000."""
     many = max(MIN_HOT_ROWS, rows.count() * HOT_SHARE)
