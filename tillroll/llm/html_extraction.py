@@ -127,7 +127,7 @@ def _tally(page: str, main_text: str) -> list[tuple[str, str, int, int]]:
 
 
 def _wraps_text(token: Token) -> bool:
-    return token.kind in KINDS and not token.text.strip()
+    return token.zone == "article" and not token.text.strip()
 
 
 def _html() -> Column:

@@ -184,5 +184,6 @@ def tokenize(page: str, trust_marks: bool = True) -> list[Token]:
     tokens, block = [], 0
     for element, kind, text in events:
         block += kind[0] != "#" and kind not in INLINE
-        tokens.append(Token(element.zone, kind, text, block))
+        is_mark = kind == element.name and element.zone == "article" != element.parent.zone
+        tokens.append(Token("beside" if is_mark else element.zone, kind, text, block))
     return tokens
