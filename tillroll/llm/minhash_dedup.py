@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import or_empty
 from tillroll.llm import groups
 from tillroll.llm.minhash import SKETCH_TYPE, MinHash
-from tillroll.llm.steps import batch_function, stored, unused_name
+from tillroll.llm.steps import batch_function, sieve, stored, unused_name
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import never_broadcast, per_key, spread
 
@@ -42,11 +42,20 @@ def _shared_buckets(items: DataFrame) -> DataFrame:
     return stored(never_broadcast(members).join(buckets.where("size > 1").drop("size"), "bucket"))
 
 
+def _keys(name: str) -> list[Column]:
+    """The `id` and `digest` of a sketch as one column of that name, and its `id_hash`."""
+    return [F.struct("id", "digest").alias(name), F.xxhash64("id").alias("id_hash")]
+
+
+def _own_key() -> Column:
+    return F.struct(F.col("doc_id").alias("id"), _digest())
+
+
 def _texts_of(items: DataFrame, documents: DataFrame) -> DataFrame:
     """The `text` of each item's `node`."""
-    wanted = items.select(F.struct("id", "digest").alias("key"), "node")
-    texts = documents.select(F.struct(F.col("doc_id").alias("id"), _digest()).alias("key"), "text")
-    return stored(texts.join(stored(wanted), "key").dropDuplicates(["key"]).drop("key"))
+    wanted = stored(items.select(*_keys("key"), "node"))
+    texts = sieve(documents, wanted)[0].select(_own_key().alias("key"), "text")
+    return stored(texts.join(wanted, "key").dropDuplicates(["key"]).select("node", "text"))
 
 
 def _pivot_links(
@@ -175,11 +184,19 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash | None = None) -
     and text stay once.
     """
     minhash = minhash or MinHash()
-    sketches = _sketches(documents, minhash).where("n_shingles > 0")
-    items = groups.distinct_items(sketches)
+    sketches = _sketches(documents, minhash)
+    items = groups.distinct_items(sketches.where("n_shingles > 0"))
     firsts = items.join(_components(items, documents, minhash), "node", "left_anti")
-    name = unused_name()
-    key = F.struct("id", "digest").alias(name)
-    spare = stored(sketches.select(key).join(firsts.select(key), name, "left_anti"))
-    keyed = documents.withColumn(name, F.struct(F.col("doc_id").alias("id"), _digest()))
-    return keyed.join(spare, name, "left_anti").dropDuplicates([name]).drop(name)
+
+    key = unused_name()
+    stays = F.col("node").isNotNull() | (F.col("n_shingles") == 0)
+    affected = stored(
+        sketches.groupBy(*_keys(key), "n_shingles")
+        .count()
+        .join(firsts.select(*_keys(key), "node"), [key, "id_hash"], "left")
+        .where(~stays | (F.col("count") > 1))
+    )
+    suspects, others = sieve(documents, affected)
+    spare = affected.where(~stays).select(key)
+    kept = suspects.withColumn(key, _own_key()).join(spare, key, "left_anti")
+    return others.union(kept.dropDuplicates([key]).drop(key))

@@ -10,11 +10,13 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import or_zero
 from tillroll.storage import scratch
 
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 MAX_BATCH_BYTES = 4 << 20
+SIEVE_WORDS = 1 << 19
 
 # Together these tell documents apart even where ids are null or repeated.
 DOCUMENT_KEY = ["id_hash", "text_hash"]
@@ -90,6 +92,27 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def sieve(documents: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have an `id_hash` of `wanted`, and those that certainly do not.
+
+    Only the former need to be shuffled for a join. The hashes are broadcast as a bitmap of at
+    most `SIEVE_WORDS` rows; the more there are, the more other documents it lets through.
+    """
+
+    def word(id_hash: Column) -> Column:
+        return F.pmod(F.shiftright(id_hash, 6), F.lit(SIEVE_WORDS))
+
+    def bit(id_hash: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), id_hash.bitwiseAND(63))
+
+    place, bits, own = unused_name(), unused_name(), F.xxhash64("doc_id")
+    by_word = wanted.groupBy(word(F.col("id_hash")).alias(place))
+    bitmap = by_word.agg(F.bit_or(bit(F.col("id_hash"))).alias(bits))
+    marked = documents.join(F.broadcast(bitmap), word(own) == F.col(place), "left")
+    is_set = or_zero(bits).bitwiseAND(bit(own)) != 0
+    return marked.where(is_set).drop(place, bits), marked.where(~is_set).drop(place, bits)
+
+
 def with_findings(
     documents: DataFrame, findings: DataFrame, derive: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:
@@ -98,7 +121,8 @@ def with_findings(
     `findings` has at most one row per `DOCUMENT_KEY`.
     """
     name = unused_name()
-    found = F.col(name)
+    found, packed = F.col(name), findings.select(F.struct("*").alias(name))
     same = [own == found[key] for own, key in zip(document_key(), DOCUMENT_KEY, strict=True)]
-    joined = documents.join(findings.select(F.struct("*").alias(name)), same, "left")
+    suspects, others = sieve(documents, findings)
+    joined = suspects.join(packed, same, "left").union(others.withColumn(name, F.lit(None)))
     return joined.withColumns(derive(found)).drop(name)
