@@ -21,7 +21,7 @@ from tillroll.operators.components import connected_components
 from tillroll.operators.joins import never_broadcast, per_key, spread
 
 # A block of a tile holds about so many texts, or fewer if they are long.
-BLOCK_MEMBERS = 512
+BLOCK_MEMBERS = 256
 BLOCK_SHINGLES = 400_000
 
 
