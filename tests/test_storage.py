@@ -37,6 +37,28 @@ def test_an_interrupted_table_is_not_taken_for_an_empty_one(spark, target):
         warehouse.read("t")
 
 
+def test_a_failed_replacement_keeps_the_old_table(spark, target):
+    warehouse = Warehouse(spark, target)
+    warehouse.replace("t", spark.range(2))
+    with pytest.raises(PySparkException):
+        warehouse.replace("t", failing(spark.range(3)))
+    assert rows(warehouse.read("t")) == [(0,), (1,)]
+    assert rows(warehouse.replace("t", warehouse.read("t").where("id = 1"))) == [(1,)]
+
+
+def test_a_lookup_and_a_compaction_touch_only_their_partition(spark, target, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 1)
+    table = Warehouse(spark, target).keyed("t", ["key"], F.substring("key", 1, 1))
+    table.merge(spark.createDataFrame([(key, 1, False) for key in ("a1", "a2", "b1")], CHANGES))
+    removal = spark.createDataFrame([("a1", None, True)], CHANGES)
+    opened = {Path(file).parent.name for file in table.lookup(removal).inputFiles()}
+    assert opened == {"partition=a"}
+    table.merge(removal)
+    (compacted,) = Path(target).glob("t/*-full/partition=*")
+    assert rows(spark.read.parquet(str(compacted)), "key") == [("a2",)]
+    assert rows(table.read()) == [("a2", 1), ("b1", 1)]
+
+
 @pytest.mark.parametrize("change_folders", [16, 1])
 def test_merges_insert_update_and_delete_across_compactions(
     spark, target, monkeypatch, change_folders
@@ -51,9 +73,9 @@ def test_merges_insert_update_and_delete_across_compactions(
     ]
     for version, batch in enumerate(batches, start=1):
         table.merge(spark.createDataFrame(batch, CHANGES), version)
-    table.merge(spark.createDataFrame(batches[1], CHANGES), version=2)
+    table.merge(spark.createDataFrame(batches[1], CHANGES), batch_no=2)
     assert rows(table.read()) == [("a", 3), ("b", 4), ("kept", 1), (None, 3)]
-    assert table.last_version() == 4
+    assert table.last_batch() == 4
 
 
 def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, target):

@@ -7,6 +7,7 @@ each start with the header; taken in name order they hold the rows in order.
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.storage import files
@@ -22,15 +23,23 @@ DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Replace the folder's content with the rows, in their current order."""
-    writer = rows.write.options(**DIALECT, **files.WRITE_OPTIONS).mode("overwrite")
+    writer = rows.write.options(**DIALECT, **files.WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.csv(folder)
+    with files.replacing(rows.sparkSession, folder) as path:
+        writer.csv(path)
 
 
-def write_header_only(spark: SparkSession, folder: str, columns: list[str]) -> None:
-    """Write a CSV without rows, for a partition that Spark leaves out because it is empty."""
-    files.write_text(spark, f"{folder}/part-00000.csv", ",".join(columns) + DIALECT["lineSep"])
+def add_text_files(texts: DataFrame, text: str, folder: str, extension: str) -> None:
+    """Have the executors write each `text` as one line, in subfolders by the other columns.
+
+    Control characters become spaces. Spark's text writer cannot choose the `extension`, which has
+    three letters, so this is the CSV writer with nothing left to separate or quote.
+    """
+    lines = texts.withColumn(text, F.regexp_replace(text, r"\p{Cntrl}", " "))
+    verbatim = {"sep": "\x01", "quote": "\x02", "escape": "\x02", "extension": extension}
+    writer = lines.write.options(**verbatim, **files.WRITE_OPTIONS)
+    writer.partitionBy(texts.drop(text).columns).csv(folder, mode="append")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -1,16 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-import time
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# Whatever the cluster's defaults, an overwrite replaces every partition and a finished
-# write leaves the marker that `is_complete` looks for.
-WRITE_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+# Whatever the cluster's defaults, a finished write leaves the marker that `is_complete` looks for.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -36,18 +34,46 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file; fails if it exists."""
-    file_system, located = _locate(spark, path)
+    """Create a small UTF-8 file, which appears whole or not at all."""
+    draft = f"{path}.{uuid4().hex}"
+    file_system, located = _locate(spark, draft)
     with closing(file_system.create(located, False)) as stream:
         stream.write(text.encode())
+    _move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create the folder and its parents, unless they exist."""
+    file_system, located = _locate(spark, folder)
+    file_system.mkdirs(located)
+
+
+def _move(spark: SparkSession, path: str, destination: str) -> None:
+    file_system, located = _locate(spark, path)
+    make_folder(spark, destination.rpartition("/")[0])
+    if not file_system.rename(located, _locate(spark, destination)[1]):
+        raise OSError(f"cannot move {path} to {destination}")
+
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """An unused path to write to, whose content becomes that of `folder` if the writing succeeds.
 
-def age_in_name_order(spark: SparkSession, pattern: str) -> None:
-    """Date the matching files a second apart, oldest first by name; fails if that has no effect."""
-    now = int(time.time())
-    for age, path in enumerate(reversed(glob(spark, pattern)), start=1):
-        file_system, located = _locate(spark, path)
-        modified = (now - age) * 1000
-        file_system.setTimes(located, modified, -1)
-        if file_system.getFileStatus(located).getModificationTime() != modified:
-            raise OSError(f"the file system of {path} cannot set modification times")
+    Until then the old content stays in place. Afterwards it is kept in `_previous`, next to the
+    folder, from where it can be restored.
+    """
+    if not exists(spark, folder):
+        yield folder
+        return
+    parent, _, name = folder.rpartition("/")
+    edition = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    yield f"{parent}/_incoming/{edition}"
+    _move(spark, folder, f"{parent}/_previous/{edition}")
+    _move(spark, f"{parent}/_incoming/{edition}", folder)

@@ -1,110 +1,144 @@
 """Upserts and deletes on plain Parquet, for clusters without a table format that has MERGE.
 
-Each merge writes only its own rows, to a new numbered folder, so its cost follows the change
-and not the table. A folder counts once Spark has marked it complete: a merge that is stopped
-halfway leaves the old table whole. Every few merges the whole table is written instead, which
-keeps reads cheap. Folders numbered below the newest `full-` one are never read again and may
-be expired by the storage's retention rules.
+Each merge writes only its own rows, to a new numbered folder. A folder counts once Spark has
+marked it complete: a merge that is stopped halfway leaves the old table whole. A partition that
+has gathered many changes is written out in full, without its deleted rows, which keeps reads
+cheap. Its earlier folders are never read again and may be expired.
 """
 
+import json
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillroll.operators.joins import join_null_safe
+from tillroll.operators.joins import empty_like, join_null_safe
 from tillroll.operators.ranking import first_per_group
 from tillroll.storage import files
 
 REMOVED = "_removed"
-VERSION = "_version"
 MAX_CHANGE_FOLDERS = 16
+NO_PARTITION = "none"
 
 
 class KeyedTable:
-    """A stored table with at most one row per key; null is a key value like any other."""
+    """A stored table with at most one row per key; null is a key value like any other.
 
-    def __init__(self, spark: SparkSession, folder: str, keys: list[str]):
+    `partition` is a text that follows from a row, has few values and never changes for a key, such
+    as a month. Looking rows up and merging them then touches only their partitions.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: list[str], partition: Column | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.keys = keys
-
-    def last_version(self) -> int | None:
-        """The version of the last completed merge; None if the table does not exist yet."""
-        return max(self._versions("full") + self._versions("changes"), default=None)
+        self.partition = partition
 
     def exists(self) -> bool:
         """Whether any merge has been completed."""
-        return bool(self._versions("full"))
+        return bool(self._completed())
+
+    def last_batch(self) -> int | None:
+        """The highest batch number merged so far; None if there is none."""
+        numbered = (re.search(r"-batch-(\d+)$", folder) for folder in self._completed())
+        return max((int(match[1]) for match in numbered if match), default=None)
 
-    def has_applied(self, version: int) -> bool:
-        """Whether the merge with this version, or a later one, has been completed."""
-        last = self.last_version()
-        return last is not None and version <= last
+    def has_applied(self, batch_no: int) -> bool:
+        """Whether this batch, or a later one, has been merged."""
+        last = self.last_batch()
+        return last is not None and batch_no <= last
 
-    def merge(self, changes: DataFrame, version: int | None = None) -> None:
+    def merge(self, changes: DataFrame, batch_no: int | None = None) -> None:
         """Insert or replace one row per key, and delete the keys whose `REMOVED` flag is true.
 
-        Pass a batch number as `version` to make retries safe: a version that was applied
-        before is skipped.
+        Pass a `batch_no` to make retries safe: a batch that was applied before is skipped.
         """
-        if version is None:
-            version = (self.last_version() or 0) + 1
-        elif self.has_applied(version):
+        if batch_no is not None and self.has_applied(batch_no):
             return
-        if REMOVED not in changes.columns:
-            changes = changes.withColumn(REMOVED, F.lit(False))
-        changes = changes.withColumn(VERSION, F.lit(version).cast("long"))
+        self._write("changes" if batch_no is None else f"batch-{batch_no}", changes)
+        histories = self._histories()
+        if crowded := [name for name in histories if len(histories[name]) > MAX_CHANGE_FOLDERS]:
+            self._write("full", self.read(crowded))
 
-        if not self.exists():
-            self._write("full", version, changes)
-        elif len(self._pending_versions()) < MAX_CHANGE_FOLDERS:
-            self._write("changes", version, changes)
-        else:
-            self._write("full", version, self._overlay(self.read_with_removed(), changes))
-
-    def merge_changed(self, rows: DataFrame) -> None:
-        """Merge those of the rows that the table does not already hold as they are."""
-        self.merge(rows.subtract(self.read().select(*rows.columns)) if self.exists() else rows)
+    def synchronise(self, rows: DataFrame) -> None:
+        """Make `rows` the table's content, by merging just what is new, changed or gone."""
+        if self.exists():
+            stored = self.read().select(*rows.columns)
+            gone = join_null_safe(stored, rows.select(*self.keys), self.keys, "left_anti")
+            changed = rows.subtract(stored).withColumn(REMOVED, F.lit(False))
+            rows = changed.union(gone.withColumn(REMOVED, F.lit(True)))
+        self.merge(rows)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is new; stored rows stay as they are."""
-        if self.exists():
-            rows = join_null_safe(rows, self.read().select(*self.keys), self.keys, "left_anti")
-        self.merge(rows)
+        self.merge(self.missing(rows))
+
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows whose key the table does not hold."""
+        return join_null_safe(rows, self.lookup(rows).select(*self.keys), self.keys, "left_anti")
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self.read_with_removed().where(~F.col(REMOVED)).drop(REMOVED, VERSION)
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of `rows`, which must have the table's columns."""
+        if not self.exists():
+            return empty_like(rows)
+        wanted = None if self.partition is None else partitions_of(rows, self.partition)
+        return join_null_safe(self.read(wanted), rows.select(*self.keys), self.keys, "left_semi")
 
-    def read_with_removed(self) -> DataFrame:
-        """The last merged row of every key ever seen, with its `REMOVED` flag and `VERSION`."""
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of the whole table, or of some partitions."""
         if not self.exists():
             raise FileNotFoundError(f"no complete table at {self.folder}")
-        rows = self.spark.read.parquet(self._path("full", max(self._versions("full"))))
-        pending = [self._path("changes", version) for version in self._pending_versions()]
-        if not pending:
-            return rows
-        changes = self.spark.read.schema(rows.schema).parquet(*pending)
-        if len(pending) > 1:
-            changes = first_per_group(changes, self.keys, [F.desc(VERSION)])
-        return self._overlay(rows, changes)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(changes)
-
-    def _pending_versions(self) -> list[int]:
-        newest_full = max(self._versions("full"))
-        return [version for version in self._versions("changes") if version > newest_full]
-
-    def _versions(self, kind: str) -> list[int]:
-        markers = files.glob(self.spark, f"{self.folder}/{kind}-*/_SUCCESS")
-        return [int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers]
-
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.folder}/{kind}-{version:08d}"
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        writer = rows.write.options(**files.WRITE_OPTIONS)
-        writer.parquet(self._path(kind, version), mode="overwrite")
+        histories = self._histories()
+        wanted = histories if partitions is None else histories.keys() & set(partitions)
+        schema = json.loads(files.read_text(self.spark, f"{self.folder}/schema.json"))
+        reader = self.spark.read.schema(StructType.fromJson(schema))
+        rows = reader.parquet(*[histories[name][0] for name in wanted])
+        if later := [folder for name in wanted for folder in histories[name][1:]]:
+            changes = reader.parquet(*later)
+            untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
+            rows = untouched.union(first_per_group(changes, self.keys, [F.desc("_number")]))
+        return rows.where(~F.col(REMOVED)).drop(REMOVED, "_number")
+
+    def _completed(self) -> list[str]:
+        markers = files.glob(self.spark, f"{self.folder}/[0-9]*/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+
+    def _histories(self) -> dict[str, list[str]]:
+        """For each partition, the folders that make up its content, oldest first."""
+        completed, histories = set(self._completed()), defaultdict(list)
+        for folder in files.glob(self.spark, f"{self.folder}/[0-9]*/partition=*"):
+            merge, _, name = folder.rpartition("/partition=")
+            if merge in completed:
+                earlier = [] if merge.endswith("-full") else histories[name]
+                histories[name] = [*earlier, folder]
+        return dict(histories)
+
+    def _write(self, kind: str, rows: DataFrame) -> None:
+        numbers = [int(re.search(r"/(\d+)-[^/]*$", folder)[1]) for folder in self._completed()]
+        number = max(numbers, default=0) + 1
+        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
+        rows = rows.withColumns({REMOVED: removed, "_number": F.lit(number)})
+        if not files.exists(self.spark, f"{self.folder}/schema.json"):
+            files.write_text(self.spark, f"{self.folder}/schema.json", rows.schema.json())
+        if self.partition is None:
+            rows = rows.withColumn("partition", F.lit(NO_PARTITION))
+        else:
+            rows = rows.withColumn("partition", _named(self.partition))
+            rows = rows.hint("rebalance", "partition")
+        with files.replacing(self.spark, f"{self.folder}/{number:08d}-{kind}") as folder:
+            rows.write.options(**files.WRITE_OPTIONS).parquet(folder, partitionBy="partition")
+
+
+def _named(partition: Column) -> Column:
+    return F.coalesce(partition, F.lit(NO_PARTITION))
+
+
+def partitions_of(rows: DataFrame, *partitions: Column) -> list[str]:
+    """The few values that the rows have for any of these partition expressions."""
+    names = rows.select(F.explode(F.array(*map(_named, partitions)))).distinct()
+    return [name for (name,) in names.collect()]

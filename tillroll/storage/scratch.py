@@ -39,6 +39,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, of which each reader takes only the columns it needs."""
+    folder = new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
     """Checkpoint independent frames side by side."""
     spark = frames[0].sparkSession

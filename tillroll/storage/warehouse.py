@@ -1,6 +1,6 @@
 """A folder of named Parquet tables: the target of every job that writes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.functions import ColumnOrName
@@ -39,17 +39,18 @@ class Warehouse:
         partition_by: str | None = None,
         sort_by: tuple[ColumnOrName, ...] = (),
     ) -> DataFrame:
-        """Make `rows` the table's content and return them as stored.
+        """Make `rows` the table's content and return them as stored; a failure keeps the old one.
 
-        A partitioned table is rebalanced first: small partitions get one file, and a large one
-        is written by many tasks. `sort_by` orders the rows within each of its files.
+        Small partitions get one file, and a large one is written by many tasks. With `sort_by`, a
+        partition's files, taken in name order, hold its rows in that order.
         """
-        writer = rows.write
-        if partition_by:
+        partitions, laid_out = [partition_by] if partition_by else [], rows
+        if sort_by:
+            laid_out = rows.orderBy(*partitions, *sort_by)
+        elif partition_by:
             laid_out = rows.hint("rebalance", partition_by)
-            laid_out = laid_out.sortWithinPartitions(partition_by, *sort_by)
-            writer = laid_out.write.partitionBy(partition_by)
-        writer.options(**files.WRITE_OPTIONS).parquet(self.path(name), mode="overwrite")
+        with files.replacing(self.spark, self.path(name)) as folder:
+            laid_out.write.options(**files.WRITE_OPTIONS).parquet(folder, partitionBy=partitions)
         return self.read(name, rows.schema)
 
     def replace_unless_empty(self, name: str, rows: DataFrame) -> DataFrame:
@@ -65,6 +66,6 @@ class Warehouse:
         """Add rows to the table, creating it if needed."""
         rows.write.options(**files.WRITE_OPTIONS).parquet(self.path(name), mode="append")
 
-    def keyed(self, name: str, keys: list[str]) -> KeyedTable:
+    def keyed(self, name: str, keys: list[str], partition: Column | None = None) -> KeyedTable:
         """The table of that name that is changed by merging rows on `keys`."""
-        return KeyedTable(self.spark, self.path(name), keys)
+        return KeyedTable(self.spark, self.path(name), keys, partition)
