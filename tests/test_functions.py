@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.inputs import vector
 from tillroll.functions import json
-from tillroll.functions.dates import utc_instant
 from tillroll.functions.numbers import exact_sum, rounded_percent
 from tillroll.functions.text import fold, plain_words
 from tillroll.functions.vectors import vector_problem
@@ -104,9 +103,3 @@ def test_vector_problems(spark):
     ]
     got = evaluate(spark, "array<float>", [case for case, _ in cases], vector_problem("value"))
     assert got == [problem for _, problem in cases]
-
-
-def test_wall_clock_times_in_a_daylight_saving_gap_keep_their_distance(spark):
-    instant = F.unix_micros(utc_instant(F.col("value").cast("timestamp_ntz")))
-    expected = int(datetime(2026, 3, 8, 2, 30, tzinfo=UTC).timestamp()) * 10**6 + 1
-    assert evaluate(spark, "string", ["2026-03-08 02:30:00.000001"], instant) == [expected]

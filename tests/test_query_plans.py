@@ -1,14 +1,16 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import AS_IF_LARGE, settings
+from tillroll.analytics import pricing
 from tillroll.catalog import JOBS
 from tillroll.models import facts, staging
 from tillroll.models.panel import STORED_MODELS, VIEWS, Panel
+from tillroll.operators.joins import per_key
 from tillroll.sources.tables import Sources
 from tillroll.storage.warehouse import Warehouse
 
@@ -22,17 +24,6 @@ def plan_of(capsys):
     return explain
 
 
-@contextmanager
-def settings(spark, values):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 def test_no_model_pairs_all_rows_gathers_them_or_calls_python(spark, sample, plan_of):
     panel = Panel.open(spark, sample)
     frames = {name: panel.model(name) for name in VIEWS + STORED_MODELS}
@@ -57,6 +48,32 @@ def test_a_month_of_the_stored_fact_is_read_from_its_partition(spark, sample, ta
     assert "raw_transactions" not in plan
 
 
+def test_date_bounded_jobs_open_only_their_months_of_a_stored_fact(spark, sample, target, plan_of):
+    panel = Panel.open(spark, sample)
+    panel.store("fact_transactions", Warehouse(spark, target))
+    names = ["promo_detection", "approx_reference_prices"]
+    names += ["rolling_reference_prices", "rolling_brand_penetration"]
+    frames = [JOBS[name](spark, sample, built=target) for name in names]
+    frames += [panel.reference_prices, pricing.promo_intelligence(panel.purchases, panel.as_of)]
+    for plan in map(plan_of, frames):
+        pruned = re.findall(r"PartitionFilters: .*year_month >= 202", plan)
+        assert len(pruned) == plan.count("ReadSchema") > 0
+
+
+def test_the_marts_do_not_multiply_lines_for_their_distinct_counts(spark, sample, plan_of):
+    panel = Panel.open(spark, sample)
+    assert "Expand" not in plan_of(panel.mart_category_performance)
+    tree = plan_of(panel.mart_panel_summary).partition("\n\n")[0]
+    for below in tree.split("Expand")[1:]:
+        assert below.index("HashAggregate") < below.index("Scan parquet")
+
+
+def test_a_build_joins_lines_to_receipts_only_once(spark, sample):
+    panel = Panel.open(spark, sample).share_staged_lines()
+    for name in ("stg_transactions", "fact_transactions", "dim_user", "dim_brand"):
+        assert not any("/raw_transactions" in file for file in panel.model(name).inputFiles())
+
+
 def test_only_the_calendar_is_broadcast_unconditionally(spark, sample, plan_of):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(Panel.open(spark, sample).transactions_enriched)
@@ -68,16 +85,17 @@ def test_an_account_with_a_third_of_all_lines_is_spread_over_tasks(spark, data_d
     shared_account = sources["raw_users"].first().id
     owner = F.when(F.pmod(F.hash("id"), 3) == 0, shared_account).otherwise(F.col("user_id"))
     lines = sources["raw_transactions"].withColumn("user_id", owner)
-    # Spark's thresholds, scaled down with the data.
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "64",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-    }
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         staged = staging.transactions(lines, sources["raw_receipts"])
         fact = facts.transactions(staged, sources["raw_users"])
         tasks = fact.select("transaction_id", F.spark_partition_id().alias("task")).toPandas().task
     assert tasks.value_counts(normalize=True).max() < 0.1
+
+
+def test_a_join_with_per_key_totals_is_split_without_being_forced(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    many = spark.range(200_000).select(key, F.md5(F.col("id").cast("string")).alias("payload"))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
+        joined = many.join(per_key(many, "key", F.count("*")), "key")
+        tasks = joined.select("*", F.spark_partition_id().alias("task")).toPandas().task
+    assert tasks.value_counts(normalize=True).max() < 0.1

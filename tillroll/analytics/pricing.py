@@ -1,14 +1,15 @@
 """Prices: baselines over time, promotions, and comparisons between brands and between stores."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import HISTORY_MONTHS
-from tillroll.functions.dates import month_index, month_label, month_start, months_ending
+from tillroll.functions.dates import days_of, month_index, month_label, month_start, months_ending
 from tillroll.functions.numbers import exact, or_zero, percent, ratio
 from tillroll.functions.text import non_empty
+from tillroll.models.facts import dated
 from tillroll.models.intermediate import (
     MIN_OBSERVATIONS,
     PRICE_GROUP,
@@ -78,9 +79,10 @@ def rolling_reference_prices(
     last = F.least(
         month_index(F.date_add("date_key", PRICE_WINDOW_DAYS + 1)) - 1, F.lit(months[-1])
     )
+    first_day, last_day = days_of(months)
     in_windows = (
-        price_observations(fact)
-        .where(F.col("date_key").isNotNull() & (first <= last))
+        price_observations(dated(fact, first_day - timedelta(days=PRICE_WINDOW_DAYS), last_day))
+        .where(first <= last)
         .withColumn("month", F.explode(F.sequence(first, last)))
     )
     return (
@@ -98,14 +100,19 @@ def rolling_reference_prices(
 
 
 def promo_intelligence(
-    fact: DataFrame, rolling_prices: DataFrame, promo_percent: int = PROMO_PERCENT
+    fact: DataFrame,
+    as_of: date,
+    promo_percent: int = PROMO_PERCENT,
+    history_months: int = HISTORY_MONTHS,
 ) -> DataFrame:
     """How much of a brand sells on promotion each month, how deep, and with what lift in units.
 
     Each purchase is judged against the baseline at the end of its month, if there is one.
     """
     baseline_key = ["as_of_date", *PRICE_GROUP]
-    observations = price_observations(fact).withColumn("as_of_date", F.last_day("date_key"))
+    rolling_prices = rolling_reference_prices(fact, as_of, history_months)
+    recent = dated(fact, *days_of(months_ending(as_of, history_months)))
+    observations = price_observations(recent).withColumn("as_of_date", F.last_day("date_key"))
     promoted, quantity = F.col("is_promoted"), F.col("quantity")
     return (
         join_null_safe(observations, rolling_prices, baseline_key)

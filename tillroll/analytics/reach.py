@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import HISTORY_MONTHS
 from tillroll.functions.dates import (
+    days_of,
     month_index,
     month_label,
     month_start,
@@ -90,6 +91,7 @@ def rolling_penetration(
     history_months: int = HISTORY_MONTHS,
 ) -> DataFrame:
     """Each brand's penetration and frequency over the periods that end with each recent month."""
+    fact = facts.dated(fact, *days_of(months_ending(as_of, history_months + max(lengths) - 1)))
     windows = month_index("date_key"), months_ending(as_of, history_months), lengths
     panel = rolling_distinct_counts(fact, [], {"panel_size": "user_key"}, *windows)
     brands = rolling_distinct_counts(

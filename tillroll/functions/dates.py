@@ -46,12 +46,12 @@ def months_ending(day: date, count: int) -> range:
     return range(following - count, following)
 
 
+def days_of(months: range) -> tuple[date, date]:
+    """The first and the last day of a run of `month_index` values."""
+    first, after = (date(index // 12, index % 12 + 1, 1) for index in (months.start, months.stop))
+    return first, after - timedelta(days=1)
+
+
 def interval(duration: timedelta) -> Column:
     """A duration that can be added to a timestamp."""
     return F.expr(f"INTERVAL {duration.total_seconds():f} SECONDS")
-
-
-def utc_instant(wall_clock: ColumnOrName) -> Column:
-    """A zoneless timestamp read as UTC. A plain cast would shift with daylight saving time."""
-    since_epoch = as_column(wall_clock) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))

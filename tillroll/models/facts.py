@@ -6,9 +6,12 @@ broadcasts any other lookup while its size is under the session's threshold, and
 shuffles it and splits hot keys.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.config import CALENDAR_END, CALENDAR_START
 from tillroll.functions.dates import calendar_month
 from tillroll.functions.numbers import or_false
 from tillroll.functions.text import non_empty, or_empty
@@ -38,8 +41,8 @@ def transactions(staged_lines: DataFrame, raw_users: DataFrame) -> DataFrame:
     return as_fact(staged_lines.join(user_keys(raw_users), "user_id"))
 
 
-def as_fact(keyed_lines: DataFrame) -> DataFrame:
-    """Staged lines that have their `user_key`, in the columns of the fact."""
+def as_fact(keyed_lines: DataFrame, *carried: str) -> DataFrame:
+    """Staged lines that have their `user_key`, in the columns of the fact and those `carried`."""
     return keyed_lines.select(
         "transaction_id",
         F.col("transaction_date").alias("date_key"),
@@ -62,6 +65,7 @@ def as_fact(keyed_lines: DataFrame) -> DataFrame:
         "normalized_name",
         F.lit(UNIT_WEIGHT).alias("panel_weight"),
         "created_at",
+        *carried,
     )
 
 
@@ -70,6 +74,17 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("year_month", calendar_month("date_key"))
 
 
+def dated(rows: DataFrame, first: date, last: date = date.max) -> DataFrame:
+    """The rows dated from `first` to `last`. Of a stored fact, only those months are opened."""
+    rows = rows.where(F.col("date_key").between(first, last))
+    if "year_month" not in rows.columns:
+        return rows
+    month = F.col("year_month")
+    in_range = month.between(f"{first:%Y-%m}", f"{last:%Y-%m}")
+    leaves_calendar = first < CALENDAR_START or last > CALENDAR_END
+    return rows.where(in_range | month.isNull() if leaves_calendar else in_range)
+
+
 def with_calendar(rows: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Add the calendar attributes of `date_key`, one of 2,557 days."""
     days = dim_time.select("date_key", *CALENDAR_ATTRIBUTES)

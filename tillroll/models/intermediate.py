@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.models.facts import dated
 from tillroll.models.measures import buyers, is_branded
 from tillroll.operators.aggregates import price_statistics
 
@@ -39,7 +40,7 @@ def recent_price_observations(
     fact: DataFrame, as_of: date, window_days: int = PRICE_WINDOW_DAYS
 ) -> DataFrame:
     """The price observations from `window_days` before `as_of` onwards."""
-    return price_observations(fact).where(F.col("date_key") >= as_of - timedelta(days=window_days))
+    return price_observations(dated(fact, as_of - timedelta(days=window_days)))
 
 
 def reference_prices(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import exact_sum, percent, rounded_percent, rounded_ratio
 from tillroll.models import facts
 from tillroll.models.measures import buyers, is_branded, spend, spend_on, trips
+from tillroll.operators.joins import join_null_safe
 
 PERFORMANCE_KEY = ["year_month", "granular_category", "parent_category", "store_name", "brand_name"]
 # The columns of the fact that the performance mart reads.
@@ -21,6 +22,14 @@ PERFORMANCE_INPUTS = [
     "is_premium",
     "is_discount",
 ]
+# The panel summary's counts of variety, and the column that each one counts.
+COVERAGE = {
+    "distinct_stores": "store_name",
+    "distinct_retailer_groups": "retailer_group",
+    "distinct_granular_categories": "granular_category",
+    "distinct_parent_categories": "parent_category",
+    "distinct_brands": "brand_name",
+}
 
 
 def impossible_penetration() -> Column:
@@ -49,22 +58,20 @@ def category_performance(
     category need not add up to 100. Purchases outside the calendar form a null month, which has
     neither a panel size nor shares.
     """
-    cells = (
-        purchases.where(is_branded())
-        .groupBy(*PERFORMANCE_KEY)
-        .agg(
-            buyers().alias("unique_buyers"),
-            trips().alias("trips"),
-            spend().alias("spend"),
-            spend_on(F.col("is_premium")).alias("premium_spend"),
-            spend_on(F.col("is_discount")).alias("discount_spend"),
-            F.sum("quantity").alias("total_units"),
-            F.count("*").alias("total_transactions"),
-            *_mean_parts("unit_price"),
-            *_mean_parts("price_per_unit_measure"),
-            *_mean_parts("health_score"),
-        )
+    by_cell = purchases.where(is_branded()).groupBy(*PERFORMANCE_KEY)
+    cells = by_cell.agg(
+        buyers().alias("unique_buyers"),
+        spend().alias("spend"),
+        spend_on(F.col("is_premium")).alias("premium_spend"),
+        spend_on(F.col("is_discount")).alias("discount_spend"),
+        F.sum("quantity").alias("total_units"),
+        F.count("*").alias("total_transactions"),
+        *_mean_parts("unit_price"),
+        *_mean_parts("price_per_unit_measure"),
+        *_mean_parts("health_score"),
     )
+    # Counted apart, on narrow rows: a second distinct count above would triple the wide ones.
+    cells = join_null_safe(cells, by_cell.agg(trips().alias("trips")), PERFORMANCE_KEY)
     market = ["year_month", "granular_category"]
     market_spend = purchases.groupBy(*market).agg(spend().alias("market_spend"))
 
@@ -131,30 +138,40 @@ def daily_category_store(
 
 
 def panel_summary(purchases: DataFrame, stores: DataFrame) -> DataFrame:
-    """The panel's health per month: size, volumes, coverage and how well lines are filled in."""
-    panelists, items = buyers(), F.count("*")
+    """The panel's health per month: size, volumes, coverage and how well lines are filled in.
 
-    def fill_rate(filled: Column) -> Column:
-        return rounded_percent(filled, items, places=1)
-
-    return (
-        facts.with_store(purchases, stores)
+    Lines are first reduced to shopping trips and to the assortment, and only those are counted.
+    """
+    filled = {
+        "brand_fill_rate_pct": F.count_if(is_branded()),
+        "health_score_fill_rate_pct": F.count("health_score"),
+        "price_per_unit_fill_rate_pct": F.count("price_per_unit_measure"),
+    }
+    sums = {"total_items": F.count("*"), "spend": spend(), **filled}
+    volumes = (
+        purchases.groupBy("year_month", "user_key", "receipt_id")
+        .agg(*[value.alias(name) for name, value in sums.items()])
         .groupBy("year_month")
         .agg(
-            panelists.alias("active_panelists"),
+            buyers().alias("active_panelists"),
             trips().alias("total_receipts"),
-            items.alias("total_items"),
-            spend().cast("double").alias("total_spend"),
-            F.count_distinct("store_name").alias("distinct_stores"),
-            F.count_distinct("retailer_group").alias("distinct_retailer_groups"),
-            F.count_distinct("granular_category").alias("distinct_granular_categories"),
-            F.count_distinct("parent_category").alias("distinct_parent_categories"),
-            F.count_distinct("brand_name").alias("distinct_brands"),
-            rounded_ratio(trips(), panelists, 1).alias("avg_receipts_per_panelist"),
-            rounded_ratio(items, panelists, 1).alias("avg_items_per_panelist"),
-            rounded_ratio(spend(), panelists, 2).alias("avg_spend_per_panelist"),
-            fill_rate(F.count_if(is_branded())).alias("brand_fill_rate_pct"),
-            fill_rate(F.count("health_score")).alias("health_score_fill_rate_pct"),
-            fill_rate(F.count("price_per_unit_measure")).alias("price_per_unit_fill_rate_pct"),
+            *[F.sum(name).alias(name) for name in sums],
         )
     )
+    coverage = (
+        facts.with_store(purchases.select(*PERFORMANCE_KEY).distinct(), stores)
+        .groupBy("year_month")
+        .agg(*[F.count_distinct(column).alias(name) for name, column in COVERAGE.items()])
+    )
+    return join_null_safe(volumes, coverage, ["year_month"]).select(
+        "year_month",
+        "active_panelists",
+        "total_receipts",
+        "total_items",
+        F.col("spend").cast("double").alias("total_spend"),
+        *COVERAGE,
+        rounded_ratio("total_receipts", "active_panelists", 1).alias("avg_receipts_per_panelist"),
+        rounded_ratio("total_items", "active_panelists", 1).alias("avg_items_per_panelist"),
+        rounded_ratio("spend", "active_panelists", 2).alias("avg_spend_per_panelist"),
+        *[rounded_percent(name, "total_items", places=1).alias(name) for name in filled],
+    )

@@ -10,7 +10,7 @@ from tillroll.config import DEFAULT_AS_OF
 from tillroll.models import dimensions, facts, intermediate, marts, staging
 from tillroll.sources import product_feed, store_map
 from tillroll.sources.tables import Sources
-from tillroll.storage.scratch import checkpoint
+from tillroll.storage.scratch import as_table
 from tillroll.storage.warehouse import Warehouse
 
 FACT = "fact_transactions"
@@ -84,12 +84,17 @@ class Panel:
         return self.model(name)
 
     def share_fact(self, *columns: str) -> "Panel":
-        """Derive just these columns of the fact, once, for a job that reads it three times or more.
+        """Derive just these columns of the fact, once, for a job that reads it several times.
 
         A stored fact is left as it is.
         """
         if not self._fact_is_saved:
-            self._use_fact(checkpoint(self.purchases.select(*columns)))
+            self._use_fact(as_table(self.purchases.select(*columns)))
+        return self
+
+    def share_staged_lines(self) -> "Panel":
+        """Join the lines to their receipts once, for all the models that start from them."""
+        self.stg_transactions = as_table(self.stg_transactions)
         return self
 
     def _read(self, name: str, warehouse: Warehouse) -> None:
@@ -183,7 +188,7 @@ class Panel:
     @cached_property
     def recent_prices(self) -> DataFrame:
         """The fact rows from which today's reference prices are taken."""
-        return intermediate.recent_price_observations(self.fact_transactions, self.as_of)
+        return intermediate.recent_price_observations(self.purchases, self.as_of)
 
     @cached_property
     def reference_prices(self) -> DataFrame:

@@ -44,7 +44,7 @@ def build_warehouse(sources: Sources, warehouse: Warehouse, as_of: date) -> tupl
     spark = warehouse.spark
     source_jobs.load_lookup_files(spark, sources.folder, warehouse.folder)
     holidays = warehouse.read(source_jobs.lookup_table("holidays"))
-    panel = Panel(sources.replacing({"holidays": holidays}), as_of)
+    panel = Panel(sources.replacing({"holidays": holidays}), as_of).share_staged_lines()
     for wave in WAVES:
         run_concurrently(spark, lambda name: panel.store(name, warehouse), wave)
     return panel, warehouse_tests.run_and_store(panel, warehouse)

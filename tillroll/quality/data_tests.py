@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 from typing import Literal
 
 import pyarrow as pa
@@ -65,15 +66,28 @@ def _evidence(tests: Sequence[DataTest], tables: Tables) -> DataFrame:
             F.lit(in_parent).alias("in_parent"),
         )
 
-    pieces = defaultdict(list)
+    values, checks = defaultdict(list), defaultdict(dict)
     for test_no, test in enumerate(tests):
-        value = F.lit(None) if test.counts == "rows" else F.col(test.column)
-        pieces[test.model].append(F.when(test.applies_to, piece(test_no, value, False)))
+        if test.counts == "rows":
+            checks[test.model][test_no] = test.applies_to
+        else:
+            value = piece(test_no, F.col(test.column), False)
+            values[test.model].append(F.when(test.applies_to, value))
         if test.parent:
             model, column = test.parent
-            pieces[model].append(piece(test_no, F.col(column), True))
-    per_model = [tables(model).select(F.inline(F.array(*found))) for model, found in pieces.items()]
-    return reduce(DataFrame.union, per_model).dropna(subset="test_no")
+            values[model].append(piece(test_no, F.col(column), True))
+
+    def of_model(model: str) -> DataFrame:
+        # A row that passes all its checks, as nearly all do, costs nothing but their conditions.
+        fails_any = reduce(or_, checks[model].values(), F.lit(False))
+        failed = [
+            F.when(fails, piece(test_no, F.lit(None), False))
+            for test_no, fails in checks[model].items()
+        ]
+        found = F.when(fails_any, F.array(*values[model], *failed))
+        return tables(model).select(F.inline(found.otherwise(F.array(*values[model]))))
+
+    return reduce(DataFrame.union, map(of_model, {**values, **checks})).dropna(subset="test_no")
 
 
 def run(tests: Sequence[DataTest], tables: Tables) -> DataFrame:
