@@ -1,18 +1,21 @@
 """Streams give the same table however rows arrive, and after a stop at the worst moment."""
 
-from datetime import date, timedelta
+import os
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, rows
-from tests.inputs import UPLOADED, brand, line, receipt, text_vector, write_table
-from tillroll.operators.joins import MIN_HOT_ROWS
+from tests.compare import AS_IF_LARGE, assert_matches_sql, rows, settings
+from tests.inputs import UPLOADED, brand, line, receipt, text_vector, user, write_table
+from tillroll.sources.schemas import TABLES
 from tillroll.sql_definitions import definition
 from tillroll.storage.keyed_table import KeyedTable
 from tillroll.streaming import jobs
+from tillroll.streaming.distinct import RunningFigures
 
 
 def land(target, table, new_rows, name="inbox"):
@@ -20,34 +23,101 @@ def land(target, table, new_rows, name="inbox"):
     write_table(inbox / f"new-{len(list(inbox.iterdir()))}.parquet", table, new_rows)
 
 
-@pytest.mark.parametrize("stop_after_writing", [False, True])
+@pytest.fixture(scope="module")
+def in_three_files(data_dir, tmp_path_factory):
+    """The smallest sample, with its lines scattered over the files and its receipts newest first."""
+    source = tmp_path_factory.mktemp("parts")
+    orders = {"raw_transactions": ("id", "ascending"), "raw_receipts": ("created_at", "descending")}
+    for table in TABLES:
+        stored, folder = data_dir / "sf0.001" / f"{table}.parquet", source / f"{table}.parquet"
+        if table not in orders:
+            folder.symlink_to(stored)
+            continue
+        folder.mkdir()
+        whole = pq.read_table(stored).sort_by([orders[table]])
+        size = len(whole) // 3 + 1
+        for part in range(3):
+            pq.write_table(whole.slice(part * size, size), folder / f"{part}.parquet")
+            # Written years apart, as a long history is.
+            os.utime(folder / f"{part}.parquet", (0, 10**9 + part * 10**8))
+    return str(source)
+
+
+@pytest.mark.parametrize(
+    ("job", "merges_before_stop"),
+    [
+        (jobs.stream_staged_lines, 1),
+        (jobs.stream_staged_lines, 2),
+        (jobs.stream_fact_upsert, 1),
+        (jobs.stream_daily_category_store, 1),
+        (jobs.stream_panelist_activity, 0),
+        (jobs.stream_panelist_activity, 2),
+        (jobs.stream_brand_review_queue, 0),
+        (jobs.stream_upload_freshness, 1),
+    ],
+)
 def test_a_stop_during_a_batch_loses_and_doubles_nothing(
-    spark, data_dir, target, monkeypatch, stop_after_writing
+    spark, data_dir, in_three_files, target, monkeypatch, job, merges_before_stop
 ):
-    source, merge = str(data_dir / "sf0.001"), KeyedTable.merge
+    merge, merged = KeyedTable.merge, []
 
-    def stopping_merge(table, changes, version):
-        if version != 2 or stop_after_writing:
-            merge(table, changes, version)
-        if version == 2:
+    def stopping_merge(table, changes, batch_no):
+        if batch_no != 2 or merges_before_stop:
+            merge(table, changes, batch_no)
+            merged.append(batch_no)
+        if batch_no == 2 and merged.count(2) == merges_before_stop:
             raise RuntimeError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(KeyedTable, "merge", stopping_merge)
-        jobs.stream_panelist_activity(spark, source, target)
+        job(spark, in_three_files, target, batch_bytes=1)
 
-    resumed = jobs.stream_panelist_activity(spark, source, target)
-    assert_matches_sql(resumed, source, definition("stream_panelist_activity"))
+    resumed = job(spark, in_three_files, target, batch_bytes=1)
+    assert_matches_sql(resumed, str(data_dir / "sf0.001"), definition(job.__name__))
     assert len(list(Path(target).glob("stream_progress/*/commits/[0-9]*"))) == 3
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, inputs, target):
+    source = inputs()
+    jobs.stream_upload_freshness(spark, source, target)
+    for uploads in (1, 2):
+        land(target, "raw_receipts", [receipt()])
+        if uploads == 2:
+            os.utime(Path(target, "inbox", "raw_receipts", "new-1.parquet"), (0, 10**9))
+        assert rows(jobs.stream_upload_freshness(spark, source, target), "uploads") == [(uploads,)]
+
+
 @pytest.mark.parametrize("job", [jobs.stream_daily_category_store, jobs.stream_staged_lines])
 def test_a_hot_receipt_of_a_hot_account_is_counted_once(spark, inputs, job):
-    lines = [line() for _ in range(MIN_HOT_ROWS + 1)] + [line(receipt_id="r2", user_id="bob")]
+    lines = [line() for _ in range(5001)] + [line(receipt_id="r2", user_id="bob")]
     source = inputs(raw_transactions=lines)
     assert_matches_sql(job(spark, source), source, definition(job.__name__))
 
 
+def test_an_account_that_turns_hot_later_is_spread_over_tasks(spark, inputs, target, monkeypatch):
+    ids = [f"{number:04d}" for number in range(5000)]
+    source = inputs(
+        raw_transactions=[line(user_id=ids[1], receipt_id=ids[1])],
+        raw_receipts=[receipt(id=key) for key in ids],
+        raw_users=list(map(user, ids)),
+    )
+    jobs.stream_panelist_activity(spark, source, target)
+    later = [
+        line(user_id=ids[n % 5000 if n % 3 else 0], receipt_id=ids[n % 5000], item_price=n / 100)
+        for n in range(60_000)
+    ]
+    land(target, "raw_transactions", later)
+    sizes = []
+
+    def measure(_figures, batch, _batch_no):
+        sizes.extend(row["count"] for row in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(RunningFigures, "add", measure)
+    with settings(spark, AS_IF_LARGE):
+        jobs.stream_panelist_activity(spark, source, target)
+    assert sum(sizes) == len(later) > 6 * max(sizes)
+
+
 def test_a_late_line_corrects_its_day_without_counting_its_buyer_again(spark, inputs, target):
     source = inputs(raw_transactions=[line(store_name=None), line(date=date(2053, 1, 1))])
     jobs.stream_daily_category_store(spark, source, target)
@@ -58,47 +128,61 @@ def test_a_late_line_corrects_its_day_without_counting_its_buyer_again(spark, in
     ]
 
 
-def test_corrections_reach_the_streamed_fact(spark, inputs, target):
-    source = inputs(raw_transactions=[line(id=key) for key in ("repriced", "deposit", "untouched")])
+def test_corrections_reach_the_streamed_fact_and_older_versions_do_not(spark, inputs, target):
+    history = [line(id="repriced"), line(id="deposit")]
+    history += [line(id="untouched", created_at=datetime(2025, 1, 1))]
+    history += [line(id="newest", item_price=7.0, updated_at=UPLOADED)]
+    source = inputs(raw_transactions=history)
     jobs.stream_fact_upsert(spark, source, target)
     corrections = [line(id="repriced", item_price=9.0), line(id="deposit", is_deposit=True)]
+    corrections += [line(id="newest", item_price=1.0, updated_at=UPLOADED - timedelta(1))]
     land(target, "raw_transactions", corrections, "changes_inbox")
     fact = jobs.stream_fact_upsert(spark, source, target)
-    assert rows(fact, "transaction_id", "item_price") == [("repriced", 9.0), ("untouched", 2.0)]
+    assert rows(fact, "transaction_id", "item_price") == [
+        ("newest", 7.0),
+        ("repriced", 9.0),
+        ("untouched", 2.0),
+    ]
+    written = Path(target).glob("fact_transactions_current/*-batch-2/partition=*")
+    assert [folder.name for folder in written] == ["partition=2026-03"]
+
+
+def test_a_line_enters_the_streamed_fact_once_its_receipt_is_completed(spark, inputs, target):
+    source = inputs(
+        raw_transactions=[line(id="product"), line(id="deposit after all")],
+        raw_receipts=[receipt(id="r1", status="PROCESSING")],
+    )
+    assert jobs.stream_fact_upsert(spark, source, target).isEmpty()
+    correction = line(id="deposit after all", is_deposit=True)
+    land(target, "raw_transactions", [correction], "changes_inbox")
+    assert jobs.stream_fact_upsert(spark, source, target).isEmpty()
+    write_table(f"{source}/raw_receipts.parquet", "raw_receipts", [receipt(id="r1")])
+    for _ in range(2):
+        fact = jobs.stream_fact_upsert(spark, source, target)
+        assert rows(fact, "transaction_id") == [("product",)]
 
 
-def test_without_a_bound_on_disorder_either_side_may_come_any_time(spark, inputs, target):
+def test_either_side_of_a_pair_may_come_at_any_time(spark, inputs, target):
     week, tick = timedelta(days=7), timedelta(microseconds=1)
-    # Clocks in the session's time zone go forward during this week.
-    sent = UPLOADED - timedelta(days=4)
+    # During this week the month ends, and clocks in the session's time zone go back.
+    sent = datetime(2025, 10, 30, 12)
     delays = {"at once": 0 * week, "last moment": week, "too late": week + tick, "too early": -tick}
     source = inputs(
         raw_transactions=[line(id=key, created_at=sent + delay) for key, delay in delays.items()],
-        raw_receipts=[receipt(id="r2", created_at=sent + 9 * week)],
+        raw_receipts=[receipt(id="r2", created_at=sent), receipt(id="newest")],
     )
-    assert jobs.stream_staged_lines(spark, source, target, max_disorder=None).isEmpty()
+    assert jobs.stream_staged_lines(spark, source, target).isEmpty()
 
-    land(target, "raw_receipts", [receipt(id="r1", created_at=sent)])
-    land(
-        target, "raw_transactions", [line(id="after", receipt_id="r2", created_at=sent + 9 * week)]
-    )
-    paired = jobs.stream_staged_lines(spark, source, target, max_disorder=None)
-    assert rows(paired, "transaction_id") == [("after",), ("at once",), ("last moment",)]
-
-
-def test_bounding_the_state_drops_old_state_but_no_pair(spark, data_dir, monkeypatch):
-    source, progress = str(data_dir / "sf0.001"), []
-    await_termination = StreamingQuery.awaitTermination
-
-    def recording(query):
-        await_termination(query)
-        progress.extend(query.recentProgress)
-
-    monkeypatch.setattr(StreamingQuery, "awaitTermination", recording)
-    paired = jobs.stream_staged_lines(spark, source, max_disorder="1 hour")
-    assert_matches_sql(paired, source, definition("stream_staged_lines"))
-    assert len(progress) == 3
-    assert progress[-1].stateOperators[0].numRowsRemoved > paired.count() / 4
+    long_ago = sent - 50 * week
+    late_receipts = [receipt(id="r1", created_at=sent), receipt(id="r3", created_at=long_ago)]
+    late_lines = [
+        line(id="after", receipt_id="r2", created_at=sent + week),
+        line(id="both old", receipt_id="r3", created_at=long_ago),
+    ]
+    land(target, "raw_receipts", late_receipts)
+    land(target, "raw_transactions", late_lines)
+    paired = rows(jobs.stream_staged_lines(spark, source, target), "transaction_id")
+    assert paired == [("after",), ("at once",), ("both old",), ("last moment",)]
 
 
 def test_a_brand_text_is_queued_once_across_restarts(spark, inputs, target):

@@ -1,64 +1,112 @@
 """Keeping a stored fact table current from batches of new and corrected lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import calendar_month
+from tillroll.functions.numbers import or_false
 from tillroll.models import facts, staging
 from tillroll.operators.ranking import first_per_group
-from tillroll.storage.keyed_table import REMOVED, VERSION
+from tillroll.storage.keyed_table import REMOVED
+from tillroll.storage.scratch import checkpoint
 from tillroll.storage.warehouse import Warehouse
 
 KEY = "transaction_id"
+WAITING = "waiting"
+
+
+def _creation_month() -> Column:
+    return calendar_month(F.col("created_at").cast("date"))
 
 
 class IncrementalFact:
     """A fact table that is merged batch by batch instead of being rebuilt.
 
-    A batch's rows and its number are committed together, so after a stop the table resumes at
-    `last_batch() + 1` with nothing lost or doubled.
+    The latest version of every line is stored under the month of its `created_at`, which a
+    correction must not change, and has a `user_key` while it belongs in the fact. A product line
+    whose receipt or panelist is still missing is also listed under `WAITING`. A batch's rows and
+    its number are committed together, so after a stop the table resumes at `last_batch() + 1`
+    with nothing lost or doubled.
     """
 
     def __init__(self, warehouse: Warehouse, raw_receipts: DataFrame, raw_users: DataFrame):
-        self.table = warehouse.keyed("fact_transactions_current", [KEY])
+        self.table = warehouse.keyed(
+            "fact_transactions_current", [KEY, "filed_under"], F.col("filed_under")
+        )
         self.raw_receipts = raw_receipts
         self.raw_users = raw_users
 
     def last_batch(self) -> int | None:
         """The number of the last batch applied; None before the first."""
-        return self.table.last_version()
+        return self.table.last_batch()
 
     def apply(self, raw_lines: DataFrame, batch_no: int) -> None:
         """Merge a batch of raw lines, unless it or a later batch has been applied.
 
         A line that qualifies for the fact is inserted or replaces its stored row. One that does
-        not, say because it turned out to be a deposit, removes it. Of several versions of a line
-        in one batch, the last updated counts.
+        not, say because it turned out to be a deposit, removes it. Of all versions of a line, in
+        whichever batches, the last updated counts, and on a tie the last to arrive.
         """
         if self.table.has_applied(batch_no):
             return
         latest = first_per_group(raw_lines, ["id"], [F.desc("updated_at"), *raw_lines.columns])
-        changes = self._as_changes(latest)
-        first_batch = F.lit(batch_no)
+        lines = staging.clean_lines(latest, F.col("updated_at")).withColumns(
+            {
+                "filed_under": _creation_month(),
+                "first_batch": F.lit(batch_no),
+                "last_batch": F.lit(batch_no),
+                "is_waiting": F.lit(False),
+            }
+        )
+        lines = checkpoint(lines)
         if self.table.exists():
-            arrived = raw_lines.select(F.col("id").alias(KEY))
-            known = self.table.read_with_removed().join(arrived, KEY, "left_semi")
-            changes = changes.join(known.select(KEY, "first_batch"), KEY, "left")
-            first_batch = F.coalesce("first_batch", first_batch)
-        self.table.merge(changes.withColumn("first_batch", first_batch), version=batch_no)
+            lines = checkpoint(self._superseding(lines))
+        self._store(self._judged(lines), batch_no)
+
+    def admit_waiting(self) -> None:
+        """Add the waiting lines whose receipt has been completed and whose panelist is known."""
+        if self.table.exists():
+            waiting = self.table.read([WAITING]).drop("user_key")
+            waiting = waiting.withColumn("filed_under", _creation_month())
+            admitted = checkpoint(self._judged(waiting).dropna(subset="user_key"))
+            if not admitted.isEmpty():
+                self._store(admitted)
 
     def read(self) -> DataFrame:
-        """The current fact rows, with the batches in which each line first and last arrived."""
-        current = self.table.read_with_removed().where(~F.col(REMOVED))
-        return current.withColumn("last_batch", F.col(VERSION).cast("int")).drop(REMOVED, VERSION)
+        """The current fact rows, with the batches that brought each line and its latest version."""
+        lines = self.table.read().dropna(subset="user_key")
+        return facts.as_fact(lines, "first_batch", "last_batch")
+
+    def _superseding(self, lines: DataFrame) -> DataFrame:
+        """The lines that are no older than their stored version, with what that one recorded."""
+        recorded = ["first_batch", "is_waiting"]
+        old = F.struct("updated_at", *recorded).alias("old")
+        return (
+            lines.join(self.table.lookup(lines).select(KEY, old), KEY, "left")
+            .where(F.isnull("old.updated_at") | (F.col("updated_at") >= F.col("old.updated_at")))
+            .withColumns({name: F.coalesce(f"old.{name}", name) for name in recorded})
+            .drop("old")
+        )
 
-    def _as_changes(self, raw_lines: DataFrame) -> DataFrame:
-        """Every line as a fact row, flagged for removal if the fact would leave it out."""
+    def _judged(self, lines: DataFrame) -> DataFrame:
+        """Add `user_key`, which is null unless the line belongs in the fact."""
+        # Cut down to the lines at hand first, so that a small batch shuffles neither table.
         completed = staging.completed_receipt_ids(self.raw_receipts)
-        lines = (
-            staging.clean_lines(raw_lines)
-            .join(completed.withColumn("is_completed", F.lit(True)), "receipt_id", "left")
-            .join(facts.user_keys(self.raw_users), "user_id", "left")
+        completed = completed.join(lines.select("receipt_id").distinct(), "receipt_id", "left_semi")
+        users = facts.user_keys(self.raw_users)
+        users = users.join(lines.select("user_id").distinct(), "user_id", "left_semi")
+        belongs = staging.is_product_line() & F.col("is_completed")
+        return (
+            lines.join(completed.withColumn("is_completed", F.lit(True)), "receipt_id", "left")
+            .join(users, "user_id", "left")
+            .withColumn("user_key", F.when(belongs, F.col("user_key")))
+            .drop("is_completed")
         )
-        key_if_kept = F.when(staging.is_product_line() & F.col("is_completed"), F.col("user_key"))
-        rows = facts.as_fact(lines.withColumn("user_key", key_if_kept))
-        return rows.withColumn(REMOVED, F.isnull("user_key"))
+
+    def _store(self, judged: DataFrame, batch_no: int | None = None) -> None:
+        """Merge the lines, and enter or strike out their rows under `WAITING`."""
+        waits = or_false(staging.is_product_line()) & F.isnull("user_key")
+        both = F.when(waits | F.col("is_waiting"), F.array("filed_under", F.lit(WAITING)))
+        filed = judged.withColumn("filed_under", F.explode(both.otherwise(F.array("filed_under"))))
+        struck_out = F.col("filed_under").eqNullSafe(WAITING) & ~waits
+        self.table.merge(filed.withColumns({"is_waiting": waits, REMOVED: struck_out}), batch_no)

@@ -1,16 +1,10 @@
 """Join and partitioning helpers."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import parallelism
 
-HOT_SHARE = 0.001
-MIN_HOT_ROWS = 5_000
-HOT_COPIES = 256
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
@@ -31,27 +25,6 @@ def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return rows.groupBy(key).agg(same_key, *aggregates).drop(key).withColumnRenamed("_key", key)
 
 
-def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list[str]]:
-    """For each text column, the values that hold over a thousandth of many rows: under 1,000."""
-    many = max(MIN_HOT_ROWS, rows.count() * HOT_SHARE)
-    counts = rows.unpivot([], list(columns), "column", "value").groupBy("column", "value").count()
-    found = counts.where(F.col("count") > many).collect()
-    return {column: [row.value for row in found if row.column == column] for column in columns}
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, hot: Sequence[str]
-) -> DataFrame:
-    """An inner join that deals the rows of each `hot` key out to many copies of its lookup row.
-
-    For streams with state, where Spark does not split skewed partitions by itself.
-    """
-    copies = F.when(F.col(key).isin(list(hot)), HOT_COPIES).otherwise(1)
-    dealt = rows.withColumn("_copy", F.pmod(F.hash(row_id), copies))
-    copied = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return dealt.join(copied, [key, "_copy"]).drop("_copy")
-
-
 def never_broadcast(exploded: DataFrame) -> DataFrame:
     """Mark a join side that `explode` has multiplied; Spark's size estimate overlooks that."""
     return exploded.hint("merge")

@@ -1,8 +1,8 @@
 """Exact distinct counts on a stream, which Spark's streaming aggregates do not offer.
 
-The state has one small entry per group and value instead of one growing set per group, so a hot
-group is spread over all partitions. It is kept by an aggregation and not by `dropDuplicates`,
-because an aggregation folds a hot value's rows together before the shuffle.
+What has been counted is remembered as one small row per group and value, not as one growing set
+per group, so a hot group is spread over all partitions and a hot value is folded before any
+shuffle.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,12 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import or_zero
-from tillroll.operators.joins import join_null_safe
 from tillroll.storage.keyed_table import KeyedTable
-
-# Stands in for the name of a count, and for its value, in the entry that holds a group's measures.
-MEASURES_ENTRY = ""
+from tillroll.storage.scratch import checkpoint, checkpoint_all
+from tillroll.storage.warehouse import Warehouse
 
 
 def sightings(stream: DataFrame, keys: list[str], *measures: Column) -> DataFrame:
@@ -32,43 +29,47 @@ def sightings(stream: DataFrame, keys: list[str], *measures: Column) -> DataFram
 
 @dataclass(frozen=True, eq=False)
 class RunningFigures:
-    """Figures per group that a stream keeps current in a stored table.
+    """Figures per group that batches of rows keep current in the stored table `name`.
 
-    `distinct` maps each count to the text column whose distinct values it counts. `measures` maps
-    each other figure to an aggregate function and the value that it aggregates.
+    `partition` follows from the `keys`. `distinct` maps each count to the text column whose
+    distinct values it counts. `measures` maps each other figure to its aggregate over one batch
+    and the aggregate function that combines two such results.
     """
 
+    warehouse: Warehouse
+    name: str
     keys: list[str]
+    partition: Column
     distinct: Mapping[str, str]
-    measures: Mapping[str, tuple[Callable[[Column], Column], Column]]
+    measures: Mapping[str, tuple[Column, Callable[[str], Column]]]
 
-    def updates(self, stream: DataFrame) -> DataFrame:
-        """The stream of changed state: an entry per counted value, and one for the measures."""
-        counted = F.map_from_arrays(
-            F.lit([MEASURES_ENTRY, *self.distinct]),
-            F.array(F.lit(MEASURES_ENTRY), *self.distinct.values()),
-        )
-        entries = stream.select("*", F.explode(counted).alias("_count", "_value"))
-        measures = [
-            aggregate(F.when(F.col("_count") == MEASURES_ENTRY, value)).alias(name)
-            for name, (aggregate, value) in self.measures.items()
-        ]
-        return sightings(
-            entries.dropna(subset="_value"), [*self.keys, "_count", "_value"], *measures
+    @property
+    def table(self) -> KeyedTable:
+        """The figures."""
+        return self.warehouse.keyed(self.name, self.keys, self.partition)
+
+    def add(self, rows: DataFrame, batch_no: int) -> None:
+        """Count a batch in. After a stop, the same batch may come again."""
+        entry = [*self.keys, "column", "value"]
+        seen = self.warehouse.keyed(f"{self.name}_seen", entry, self.partition)
+        values = rows.unpivot(self.keys, list(self.distinct.values()), "column", "value")
+        of_batch = [aggregate.alias(name) for name, (aggregate, _) in self.measures.items()]
+        values, measured = checkpoint_all(
+            values.dropna(subset="value").distinct(), rows.groupBy(*self.keys).agg(*of_batch)
         )
+        new_values = checkpoint(seen.missing(values))
 
-    def changed_rows(self, updates: DataFrame, table: KeyedTable) -> DataFrame:
-        """The current figures of the groups that a batch of updates touches."""
-        changed = updates.groupBy(*self.keys).agg(
+        ones = [F.when(F.col("column") == of, 1).alias(name) for name, of in self.distinct.items()]
+        parts = measured
+        for more in (new_values.select(*self.keys, *ones), self.table.lookup(measured)):
+            parts = parts.unionByName(more, allowMissingColumns=True)
+        figures = parts.groupBy(*self.keys).agg(
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self.distinct],
             *[
-                F.count_if(F.col("is_new") & (F.col("_count") == name)).alias(name)
-                for name in self.distinct
+                combine(name).cast(measured.schema[name].dataType).alias(name)
+                for name, (_, combine) in self.measures.items()
             ],
-            *[F.max(name).alias(name) for name in self.measures],
         )
-        if not table.exists():
-            return changed
-        stored = table.read().select(*self.keys, F.struct(*self.distinct).alias("_stored"))
-        totals = {name: F.col(name) + or_zero(f"_stored.{name}") for name in self.distinct}
-        with_stored = join_null_safe(changed, stored, self.keys, "left")
-        return with_stored.withColumns(totals).drop("_stored")
+        # In this order, a value is never marked as seen before it has been counted.
+        self.table.merge(figures, batch_no)
+        seen.merge(new_values, batch_no)

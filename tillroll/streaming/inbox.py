@@ -1,68 +1,24 @@
-"""Folders in which Parquet files of new rows land, read as streams."""
+"""Reading an input table, and the files of new rows that land later, as one stream."""
 
-import math
-from dataclasses import dataclass
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillroll.session import parallelism
 from tillroll.sources import schemas
+from tillroll.sources.tables import Sources
 from tillroll.storage import files
 
-BACKFILL_BATCHES = 3
-MIN_ROWS_PER_FILE = 10_000
-
-
-@dataclass(frozen=True)
-class Inbox:
-    """The folder that receives the new rows of one input table."""
-
-    spark: SparkSession
-    folder: str
-    table: str
-
-    @property
-    def _history_folder(self) -> str:
-        return f"{self.folder}/history"
-
-    @property
-    def _schema(self) -> str:
-        return schemas.ddl(schemas.TABLES[self.table])
-
-    def backfill(self, history: DataFrame, in_order: bool = False) -> None:
-        """Put the table's history in a new inbox; with `in_order`, to arrive by `created_at`.
-
-        An inbox that was filled before stays as it is, so a restarted stream finds the same files.
-        """
-        marker = f"{self._history_folder}/_LANDED"
-        if files.exists(self.spark, marker):
-            return
-        _write_parts(history, self._history_folder, in_order)
-        if in_order:
-            # A stream takes files by age, but the tasks that wrote them ended in any order.
-            files.age_in_name_order(self.spark, f"{self._history_folder}/*.parquet")
-        files.write_text(self.spark, marker, "")
-
-    def history(self) -> DataFrame:
-        """The rows with which the inbox was filled."""
-        return self.spark.read.schema(self._schema).parquet(self._history_folder)
+BATCH_BYTES = 64 * 2**30
 
-    def stream(self) -> DataFrame:
-        """All files as a stream, oldest first, at a pace that cuts the history into batches."""
-        parts = len(files.glob(self.spark, f"{self._history_folder}/*.parquet"))
-        reader = self.spark.readStream.schema(self._schema)
-        if parts:
-            reader = reader.option("maxFilesPerTrigger", math.ceil(parts / BACKFILL_BATCHES))
-        return reader.parquet(self.folder, recursiveFileLookup=True)
 
+def arrivals(sources: Sources, table: str, inbox: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The table's own files, read in place, and those that are put in `<inbox>/<table>`.
 
-def _write_parts(history: DataFrame, folder: str, in_order: bool) -> None:
-    """Write enough files to keep the cluster busy in each batch, but no tiny ones."""
-    rows = history.count()
-    worthwhile = math.ceil(rows / BACKFILL_BATCHES / MIN_ROWS_PER_FILE)
-    parts = BACKFILL_BATCHES * max(1, min(worthwhile, parallelism(history.sparkSession)))
-    if in_order:
-        writer = history.repartitionByRange(parts, "created_at", "id").write
-    else:
-        writer = history.write.option("maxRecordsPerFile", math.ceil(rows / parts))
-    writer.options(**files.WRITE_OPTIONS).parquet(folder, mode="overwrite")
+    A batch takes whole files, up to `batch_bytes` from each of the two places.
+    """
+    reader = sources.spark.readStream.schema(schemas.ddl(schemas.TABLES[table]))
+    reader = reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+    # By default, Spark overlooks a file that is dated a week before the newest it has seen.
+    reader = reader.option("maxFileAge", "36500d")
+    files.make_folder(sources.spark, f"{inbox}/{table}")
+    # As a pattern, the path may name a single file as well as a folder.
+    history = reader.parquet(f"{sources.folder}/{{{table}.parquet}}")
+    return history.union(reader.parquet(f"{inbox}/{table}"))

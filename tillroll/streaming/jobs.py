@@ -1,9 +1,9 @@
-"""Jobs that start a stream from the history in `source` and keep its table under `target`.
+"""Jobs that stream tables of `source` and keep their own table under `target`.
 
-The first run copies the history into `<target>/inbox/<table>`. Any later run on that target resumes
-where the last one stopped, and takes up files that have been put there since. Each job works off
-what has arrived and returns its table, or runs on if it is given an `interval`. Tables that a job
-does not stream are read as they are when the run starts.
+The first run works through the history where it lies, in batches of at most `batch_bytes`. Any
+later run on that target resumes where the last one stopped. It takes up the files that have since
+been added to the source table or put in `<target>/inbox/<table>`. Each job works off what has
+arrived and returns its table, or runs on if it is given an `interval`.
 """
 
 from datetime import date
@@ -12,63 +12,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import DEFAULT_AS_OF
 from tillroll.master_data.resolution import MasterData
-from tillroll.operators.joins import hot_keys
 from tillroll.sources.tables import Sources
 from tillroll.storage.warehouse import Warehouse
 from tillroll.streaming import live_tables
-from tillroll.streaming.inbox import Inbox
+from tillroll.streaming.inbox import BATCH_BYTES, arrivals
 from tillroll.streaming.running import StreamRunner
 
 
-def _inbox(
-    table: str, sources: Sources, runner: StreamRunner, name: str = "inbox", in_order: bool = False
-) -> Inbox:
-    inbox = Inbox(sources.spark, runner.warehouse.path(f"{name}/{table}"), table)
-    inbox.backfill(sources[table], in_order)
-    return inbox
-
-
 def stream_staged_lines(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     interval: str | None = None,
-    max_disorder: str | None = "30 days",
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Pair the streams of lines and receipts, and append the clean product lines to a table.
+    """Pair the streams of lines and receipts, and add the clean product lines to a table.
 
-    The history arrives in order, so all of it is paired. Later files go to `ordered_inbox` and may
-    be `max_disorder` out of order, which bounds the state. Pass None to read the plain `inbox`,
-    accept any order and keep all state; an object store, which cannot date files, needs that.
+    Either side of a pair may arrive first, and neither is ever too late.
     """
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
-    inbox = {"name": "ordered_inbox", "in_order": True} if max_disorder else {}
-    lines = _inbox("raw_transactions", sources, runner, **inbox)
-    receipts = _inbox("raw_receipts", sources, runner, **inbox)
-    hot = hot_keys(lines.history(), "receipt_id")
-    return live_tables.staged_lines(runner, lines.stream(), receipts.stream(), hot, max_disorder)
+    lines = arrivals(sources, "raw_transactions", runner.warehouse.path("inbox"), batch_bytes)
+    receipts = arrivals(sources, "raw_receipts", runner.warehouse.path("inbox"), batch_bytes)
+    return live_tables.staged_lines(runner, lines, receipts)
 
 
 def stream_fact_upsert(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the fact table current from a stream of new and corrected lines, without rebuilds.
 
     Its files go to `changes_inbox`, since the other streams would count a correction as a new line.
     """
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
-    lines = _inbox("raw_transactions", sources, runner, name="changes_inbox")
-    return live_tables.current_fact(runner, lines.stream(), sources)
+    inbox = runner.warehouse.path("changes_inbox")
+    lines = arrivals(sources, "raw_transactions", inbox, batch_bytes)
+    return live_tables.current_fact(runner, lines, sources)
 
 
 def stream_daily_category_store(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep daily buyers, receipts and spend per parent category and store current."""
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
-    lines = _inbox("raw_transactions", sources, runner)
-    hot = hot_keys(lines.history(), "receipt_id", "user_id")
-    return live_tables.daily_category_store(runner, lines.stream(), sources, hot)
+    lines = arrivals(sources, "raw_transactions", runner.warehouse.path("inbox"), batch_bytes)
+    return live_tables.daily_category_store(runner, lines, sources)
 
 
 def stream_panelist_activity(
@@ -76,28 +71,37 @@ def stream_panelist_activity(
     source: str,
     target: str | None = None,
     interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Keep every panelist's receipts, items, stores, dates and active flag current."""
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
-    lines = _inbox("raw_transactions", sources, runner)
-    hot = hot_keys(lines.history(), "receipt_id", "user_id")
-    return live_tables.panelist_activity(runner, lines.stream(), sources, hot, as_of)
+    lines = arrivals(sources, "raw_transactions", runner.warehouse.path("inbox"), batch_bytes)
+    return live_tables.panelist_activity(runner, lines, sources, as_of)
 
 
 def stream_brand_review_queue(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Match each brand text when it first appears, and queue the doubtful ones once for review."""
     master = MasterData.open(spark, source)
-    runner = StreamRunner(Warehouse(spark, target), interval)
-    lines = _inbox("raw_transactions", master.sources, runner)
-    return live_tables.brand_review_queue(runner, lines.stream(), master.sources, master.index)
+    sources, runner = master.sources, StreamRunner(Warehouse(spark, target), interval)
+    lines = arrivals(sources, "raw_transactions", runner.warehouse.path("inbox"), batch_bytes)
+    return live_tables.brand_review_queue(runner, lines, sources, master.index)
 
 
 def stream_upload_freshness(
-    spark: SparkSession, source: str, target: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep daily counts of all, failed, late and slowly processed uploads per channel."""
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
-    return live_tables.upload_freshness(runner, _inbox("raw_receipts", sources, runner).stream())
+    receipts = arrivals(sources, "raw_receipts", runner.warehouse.path("inbox"), batch_bytes)
+    return live_tables.upload_freshness(runner, receipts)

@@ -1,157 +1,131 @@
 """What the streams compute. Each function takes streams of raw rows and a runner to store with.
 
-No result depends on how the input is cut into batches. `hot` lists the ids of receipts and accounts
-with very many lines, which are then spread over many tasks.
+No result depends on the order of arrival or on how the input is cut into batches. Joins run batch
+by batch, where adaptive execution splits whichever key is hot in that batch.
 """
 
-from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import interval, utc_instant
+from tillroll.functions.dates import calendar_month, interval
 from tillroll.functions.numbers import as_double, exact_sum
 from tillroll.functions.text import trimmed
 from tillroll.master_data import brand_matching, brand_names
 from tillroll.models import dimensions, facts, staging
 from tillroll.models.incremental import IncrementalFact
-from tillroll.operators.joins import empty_like, salted_join
 from tillroll.sources.tables import Sources
+from tillroll.storage.scratch import checkpoint
 from tillroll.streaming.distinct import RunningFigures, sightings
+from tillroll.streaming.pairing import LinePairing
 from tillroll.streaming.running import StreamRunner
 
-HotKeys = Mapping[str, Sequence[str]]
-
-# Lines read later than this after their receipt's upload are left to the batch build.
-PAIRING_WINDOW = timedelta(days=7)
 LATE_AFTER_DAYS = 7
 # An upload should be processed within this time.
 FRESHNESS_GOAL = timedelta(hours=4)
+# The columns of the fact that the running figures read.
+FIGURE_INPUTS = [
+    "date_key",
+    "parent_category",
+    "store_name",
+    "user_key",
+    "receipt_id",
+    "quantity",
+    "item_price",
+]
+
+
+def staged_lines(runner: StreamRunner, raw_lines: DataFrame, raw_receipts: DataFrame) -> DataFrame:
+    """Pair product lines with their completed receipts, whichever arrives first, and store them."""
+    pairing = LinePairing(runner.warehouse)
+    both = raw_lines.select(F.struct("*").alias("line")).unionByName(
+        raw_receipts.select(F.struct("*").alias("receipt")), allowMissingColumns=True
+    )
 
+    def pair(batch: DataFrame, batch_no: int) -> None:
+        pairing.apply(batch.select("line.*"), batch.select("receipt.*"), batch_no)
 
-def _event_time() -> Column:
-    """When a row was created. A watermark starts in 1970 and would drop anything older."""
-    return F.greatest(utc_instant("created_at"), F.timestamp_seconds(F.lit(1)))
+    runner.for_each_batch("streamed_lines", both, pair, pairing.paired)
+    return pairing.paired.read()
 
 
-def staged_lines(
-    runner: StreamRunner,
-    raw_lines: DataFrame,
-    raw_receipts: DataFrame,
-    hot: HotKeys,
-    max_disorder: str | None = None,
-) -> DataFrame:
-    """Pair product lines with their completed receipts, whichever arrives first, and append them.
+def current_fact(runner: StreamRunner, raw_lines: DataFrame, sources: Sources) -> DataFrame:
+    """Merge new and corrected lines into the stored fact; the last updated version counts.
 
-    `max_disorder`, such as "1 day", promises that within each stream no row arrives further than
-    that behind the newest. Rows that can no longer be paired then leave the state. Without the
-    promise any order of arrival works, and the state keeps every row. The hot receipts decide
-    where state is kept, so they must be the same after a restart.
+    Lines that wait for their receipt or panelist are judged again at the start of each run, and
+    before each batch of a stream that runs on.
     """
-    lines = staging.product_lines(raw_lines)
-    lines = lines.dropna(subset="created_at").withColumn("read_at", _event_time())
-    receipts = staging.receipts(raw_receipts.dropna(subset="created_at")).select(
-        "receipt_id",
-        "store_branch",
-        "source",
-        F.col("created_at").alias("uploaded_at"),
-        _event_time().alias("sent_at"),
-    )
-    if max_disorder:
-        lines = lines.withWatermark("read_at", max_disorder)
-        receipts = receipts.withWatermark("sent_at", max_disorder)
-
-    uploaded_at, sent_at = F.col("uploaded_at"), F.col("sent_at")
-    paired = (
-        salted_join(lines, receipts, "receipt_id", "transaction_id", hot["receipt_id"])
-        .where(F.col("created_at").between(uploaded_at, uploaded_at + interval(PAIRING_WINDOW)))
-        # The same bound on the event times, from which Spark learns what state to drop. It has a
-        # day to spare, because Spark adds to these in the session's time zone.
-        .where(F.col("read_at").between(sent_at, sent_at + interval(PAIRING_WINDOW + timedelta(1))))
-    )
-    return runner.append(
-        "streamed_lines",
-        paired.select(
-            "transaction_id",
-            "receipt_id",
-            "user_id",
-            "store_name",
-            "store_branch",
-            "source",
-            "normalized_brand",
-            "granular_category",
-            "parent_category",
-            "item_price",
-            "quantity",
-            "transaction_date",
-            "uploaded_at",
-            "created_at",
-        ),
-    )
 
+    def fact() -> IncrementalFact:
+        return IncrementalFact(runner.warehouse, sources["raw_receipts"], sources["raw_users"])
 
-def current_fact(runner: StreamRunner, raw_lines: DataFrame, sources: Sources) -> DataFrame:
-    """Merge new and corrected lines into the stored fact; the last version to arrive counts."""
-    fact = IncrementalFact(runner.warehouse, sources["raw_receipts"], sources["raw_users"])
-    runner.for_each_batch("current_fact", raw_lines, fact.apply)
-    if fact.last_batch() is None:
-        fact.apply(empty_like(raw_lines), batch_no=0)
-    return fact.read().drop("first_batch", "last_batch")
-
-
-def _fact_rows(raw_lines: DataFrame, sources: Sources, hot: HotKeys) -> DataFrame:
-    lookups = {
-        "receipt_id": staging.completed_receipt_ids(sources["raw_receipts"]),
-        "user_id": facts.user_keys(sources["raw_users"]),
-    }
-    lines = staging.product_lines(raw_lines)
-    for key, lookup in lookups.items():
-        lines = salted_join(lines, lookup, key, "transaction_id", hot[key])
-    return facts.as_fact(lines)
-
-
-def daily_category_store(
-    runner: StreamRunner, raw_lines: DataFrame, sources: Sources, hot: HotKeys
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        if runner.interval:
+            fact().admit_waiting()
+        fact().apply(batch, batch_no)
+
+    fact().admit_waiting()
+    runner.for_each_batch("current_fact", raw_lines, merge, fact().table)
+    return fact().read().drop("first_batch", "last_batch")
+
+
+def _keep_current(
+    figures: RunningFigures, runner: StreamRunner, raw_lines: DataFrame, sources: Sources
 ) -> DataFrame:
+    def add(batch: DataFrame, batch_no: int) -> None:
+        # As an inner join, this lets a small batch be sent to the receipts, which then stay put.
+        completed = staging.completed_receipt_ids(sources["raw_receipts"])
+        staged = staging.product_lines(batch).join(completed, "receipt_id")
+        rows = facts.transactions(staged, sources["raw_users"])
+        figures.add(checkpoint(rows.select(*FIGURE_INPUTS)), batch_no)
+
+    runner.for_each_batch(figures.name, raw_lines, add, figures.table)
+    return figures.table.read()
+
+
+def daily_category_store(runner: StreamRunner, raw_lines: DataFrame, sources: Sources) -> DataFrame:
     """Keep buyers, receipts, units and spend per day, parent category and store.
 
     There is no watermark: a line may come weeks late, and a misread year must not close any day.
     """
     figures = RunningFigures(
+        runner.warehouse,
+        "live_daily_category_store",
         keys=["date_key", "parent_category", "store_name"],
+        partition=calendar_month("date_key"),
         distinct={"unique_buyers": "user_key", "total_receipts": "receipt_id"},
         measures={
-            "total_transactions": (F.sum, F.lit(1)),
-            "total_units": (F.sum, F.col("quantity")),
-            "total_spend": (exact_sum, F.col("item_price")),
+            "total_transactions": (F.count("*"), F.sum),
+            "total_units": (F.sum("quantity"), F.sum),
+            "total_spend": (exact_sum("item_price"), F.sum),
         },
     )
-    updates = figures.updates(_fact_rows(raw_lines, sources, hot))
-    stored = runner.upsert("live_daily_category_store", figures.keys, updates, figures.changed_rows)
+    stored = _keep_current(figures, runner, raw_lines, sources)
     return stored.withColumn("total_spend", as_double("total_spend"))
 
 
 def panelist_activity(
-    runner: StreamRunner, raw_lines: DataFrame, sources: Sources, hot: HotKeys, as_of: date
+    runner: StreamRunner, raw_lines: DataFrame, sources: Sources, as_of: date
 ) -> DataFrame:
     """Keep each panelist's activity measures.
 
     The active flag is worked out when the table is read, since it changes without any new line.
     """
     figures = RunningFigures(
+        runner.warehouse,
+        "live_panelist_activity",
         keys=["user_key"],
+        partition=F.substring("user_key", 1, 1),
         distinct={"total_receipts": "receipt_id", "distinct_stores": "store_name"},
         measures={
-            "total_items": (F.sum, F.lit(1)),
-            "first_transaction_date": (F.min, F.col("date_key")),
-            "last_transaction_date": (F.max, F.col("date_key")),
+            "total_items": (F.count("*"), F.sum),
+            "first_transaction_date": (F.min("date_key"), F.min),
+            "last_transaction_date": (F.max("date_key"), F.max),
         },
     )
-    updates = figures.updates(_fact_rows(raw_lines, sources, hot))
-    stored = runner.upsert("live_panelist_activity", figures.keys, updates, figures.changed_rows)
     is_active = dimensions.is_active("last_transaction_date", as_of).alias("is_active")
-    return stored.select(
+    return _keep_current(figures, runner, raw_lines, sources).select(
         "user_key", "total_receipts", *figures.measures, "distinct_stores", is_active
     )
 
@@ -163,7 +137,7 @@ def brand_review_queue(
     brand_master, vectors = sources["brand_master"], sources["brand_vectors"]
     ignore_list = sources.lookup("brand_ignore")
 
-    def doubtful(texts: DataFrame, _queue: object) -> DataFrame:
+    def doubtful(texts: DataFrame) -> DataFrame:
         new_texts = brand_names.unknown(texts.where("is_new"), brand_master, ignore_list)
         matches = brand_matching.best_matches(new_texts, vectors, index)
         return matches.where(~F.col("is_confident")).select(

@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.operators.joins import empty_like
 from tillroll.session import parallelism
@@ -58,24 +57,18 @@ class StreamRunner:
 
     def __init__(self, warehouse: Warehouse, interval: str | None = None):
         self.warehouse = warehouse
-        self.trigger = {"processingTime": interval} if interval else {"availableNow": True}
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append a stream's rows to a table and return the table."""
-        folder = self.warehouse.path(name)
-        self._run(name, rows.writeStream.format("parquet").option("path", folder))
-        return self.warehouse.spark.read.schema(rows.schema).parquet(folder)
+        self.interval = interval
 
     def upsert(
         self,
         name: str,
         keys: list[str],
         updates: DataFrame,
-        to_rows: Callable[[DataFrame, KeyedTable], DataFrame] = lambda batch, _: batch,
+        to_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> DataFrame:
         """Merge a streaming aggregate's updates into a table by `keys` and return the table.
 
-        `to_rows` turns a batch of updates, and the table as it is so far, into the rows to merge.
+        `to_rows` turns a batch of updates into the rows to merge.
         """
         table = self.warehouse.keyed(name, keys)
 
@@ -85,25 +78,29 @@ class StreamRunner:
             batch.persist().count()
             try:
                 if not table.has_applied(batch_no):
-                    table.merge(to_rows(batch, table), version=batch_no)
+                    table.merge(to_rows(batch), batch_no)
             finally:
                 batch.unpersist()
 
-        self.for_each_batch(name, updates, merge)
-        if not table.exists():
-            # Nothing has arrived yet. Version 0 leaves the later numbers to the batches.
-            table.merge(to_rows(empty_like(updates), table), version=0)
+        self.for_each_batch(name, updates, merge, table)
         return table.read()
 
     def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        table: KeyedTable,
     ) -> None:
-        """Hand each batch and its number, from 1, to a function that can take a batch twice."""
-        writer = rows.writeStream.outputMode("update")
-        self._run(name, writer.foreachBatch(lambda batch, index: handle(batch, index + 1)))
+        """Hand each batch and its number, from 1, to a function that can take a batch twice.
 
-    def _run(self, name: str, writer: DataStreamWriter) -> None:
-        progress = self.warehouse.path(f"stream_progress/{name}")
+        If nothing has ever arrived, it gets an empty batch 0 with which to create its `table`.
+        """
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode("update").trigger(**trigger)
+        writer = writer.foreachBatch(lambda batch, index: handle(batch, index + 1))
         with _stream_settings(self.warehouse.spark):
-            query = writer.trigger(**self.trigger).start(checkpointLocation=progress)
+            query = writer.start(checkpointLocation=self.warehouse.path(f"stream_progress/{name}"))
         query.awaitTermination()
+        if not table.exists():
+            handle(empty_like(rows), 0)
