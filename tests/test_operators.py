@@ -17,9 +17,8 @@ from tillroll.functions.vectors import unit_rows
 from tillroll.operators import aggregates, bootstrap
 from tillroll.operators.components import connected_components
 from tillroll.operators.edit_distance import close_links, close_pairs, with_spelling_keys
-from tillroll.operators.hashed_vectors import approximate_best_entry
+from tillroll.operators.hashed_vectors import MAX_BANDS, Banding, approximate_best_entry
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.joins import hot_keys, salted_join
 from tillroll.operators.nearest_places import nearest_place
 from tillroll.operators.nearest_vectors import nearest_entries
 from tillroll.operators.ranking import with_rank
@@ -47,15 +46,6 @@ def groups_of(links):
     return set(group_of.values())
 
 
-def test_salting_finds_the_hot_key_and_changes_no_row(spark):
-    key = F.when(F.col("id") % 2 == 0, "hot").otherwise((F.col("id") % 100).cast("string"))
-    many = spark.range(40_000).withColumn("key", key)
-    hot = hot_keys(many, "key")["key"]
-    assert hot == ["hot"]
-    joined = salted_join(many, many.select("key").distinct(), "key", "id", hot)
-    assert rows(joined, "id", "key") == rows(many)
-
-
 def test_price_statistics(spark, rng):
     groups = {key: [rng.randint(-50, 400) / 100 for _ in range(key + 2)] for key in range(30)}
     groups[None] = [0.1] * 3
@@ -233,6 +223,11 @@ def test_hashing_finds_nearly_all_close_entries(spark, common_direction):
     assert statistics.mean(row.entry == int(scores[row.probe].argmax()) for row in close) >= 0.99
 
 
+@pytest.mark.parametrize("entries", [0, 10**3, 10**6, 10**10])
+def test_the_bands_stay_few_however_large_and_tight_the_index(entries):
+    assert Banding.for_index(entries, np.array([0.95, 0.0]), 0.9, 0.002).bands <= MAX_BANDS
+
+
 def haversine_km(start, end):
     (north1, east1), (north2, east2) = np.radians(start), np.radians(end)
     across = math.cos(north1) * math.cos(north2) * math.sin((east2 - east1) / 2) ** 2
@@ -261,8 +256,7 @@ def test_nearest_place_near_and_far(spark, rng):
     assert_same_rows(got, [nearest(probe) for probe in probes])
 
 
-@pytest.mark.parametrize("counters_per_pass", [10**6, 400])
-def test_frequent_itemsets_in_one_pass_per_size_and_in_several(spark, rng, counters_per_pass):
+def test_frequent_itemsets_equal_counting_every_subset(spark, rng):
     baskets = [sorted(rng.sample("abcdefgé", rng.randint(1, 6))) for _ in range(200)]
     baskets.append(["a", "rare"])
     counts = Counter(
@@ -270,7 +264,7 @@ def test_frequent_itemsets_in_one_pass_per_size_and_in_several(spark, rng, count
     )
     data = [(number, item) for number, items in enumerate(baskets) for item in items]
     frame = spark.createDataFrame(data, "basket int, item string")
-    got = frequent_itemsets(frame, "basket", "item", 12, counters_per_pass)
+    got = frequent_itemsets(frame, "basket", "item", 12)
     assert_same_rows(got, [(list(items), n) for items, n in counts.items() if n >= 12])
 
 

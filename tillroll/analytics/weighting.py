@@ -1,11 +1,9 @@
 """Weighting panelists so that the panel resembles the population in the census."""
 
+import math
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero, percent
@@ -18,8 +16,9 @@ CELL = ["gender", "age_range"]
 RAKED_TRAITS = ["gender", "age_range", "household_size"]
 MAX_SWEEPS = 100
 SETTLED_WITHIN = 1e-9
-# Raking works on one number per combination of census answers, however large the panel is.
-MAX_RAKING_CELLS = 1_000_000
+
+# For each trait, the factor that each answer contributes to a weight.
+Factors = dict[str, dict[str | int, float]]
 
 
 def panelists(fact: DataFrame, raw_users: DataFrame, raw_profiles: DataFrame) -> DataFrame:
@@ -62,43 +61,50 @@ class Raking:
     settled: bool
 
 
-def _fit_margins(cells: pd.DataFrame) -> tuple[np.ndarray, int, bool]:
-    """Iterative proportional fitting of one weight per cell to the census margins."""
-    members = cells["members"].to_numpy(float)
-    margins = []
-    for trait in RAKED_TRAITS:
-        _, first_cell, answer = np.unique(cells[trait], return_index=True, return_inverse=True)
-        population = cells[f"{trait}_population"].to_numpy(float)[first_cell]
-        margins.append((answer, members.sum() * population / population.sum()))
+def _weight(factors: Factors) -> Column:
+    """A cell's weight: the product of the factors of its answers."""
+    of_trait = (
+        F.map_from_arrays(F.lit(list(answers)), F.lit(list(answers.values())))[F.col(trait)]
+        for trait, answers in factors.items()
+        if answers
+    )
+    return math.prod(of_trait, start=F.lit(UNIT_WEIGHT))
 
-    weights = np.ones(len(cells))
+
+def _fit_margins(cells: DataFrame) -> tuple[Factors, int, bool]:
+    """Iterative proportional fitting of the cells to the census margins."""
+    factors: Factors = {trait: {} for trait in RAKED_TRAITS}
     for sweep in range(1, MAX_SWEEPS + 1):
-        before = weights
-        for answer, target in margins:
-            weights = weights * (target / np.bincount(answer, weights * members))[answer]
-        if np.all(np.abs(weights - before) <= SETTLED_WITHIN):
-            return weights, sweep, True
-    return weights, MAX_SWEEPS, False
+        before = _weight(factors)
+        for trait in RAKED_TRAITS:
+            reached = F.sum(_weight(factors) * F.col("members"))
+            answers = cells.groupBy(trait, f"{trait}_population").agg(F.sum("members"), reached)
+            margins = answers.toDF("answer", "population", "members", "reached").collect()
+            members = sum(margin.members for margin in margins)
+            population = sum(margin.population for margin in margins)
+            factors[trait] = {
+                answer: factors[trait].get(answer, 1.0) * members * size / population / weight
+                for answer, size, _, weight in margins
+            }
+        if cells.where(F.abs(_weight(factors) - before) > SETTLED_WITHIN).isEmpty():
+            return factors, sweep, True
+    return factors, MAX_SWEEPS, False
 
 
 def rake(panelists: DataFrame, census: DataFrame) -> Raking:
     """Adjust weights until gender, age range and household size each match the census.
 
-    Panelists who gave the same answers always have the same weight. Spark therefore counts them
-    per combination of answers, the small table of counts is fitted, and Spark joins it back.
+    Panelists who gave the same answers have the same weight, so the sweeps run over their counts.
+    All that leaves Spark is one factor per answer in the census, however many cells there are.
     A panelist with an answer that the census lacks is not raked and keeps weight 1.
     """
     cells = panelists.groupBy(*RAKED_TRAITS).agg(F.count("*").alias("members"))
     for trait in RAKED_TRAITS:
         cells = cells.join(_populations(census, [trait]).toDF(trait, f"{trait}_population"), trait)
     cells = checkpoint(cells)
-    if cells.count() > MAX_RAKING_CELLS:
-        raise ValueError("the census has too many distinct answers to rake on; group them")
-
-    counts = cells.toArrow().sort_by([(trait, "ascending") for trait in RAKED_TRAITS])
-    fitted, sweeps, settled = _fit_margins(counts.to_pandas())
-    weights = counts.select(RAKED_TRAITS).append_column("raked_weight", pa.array(fitted))
-    weighted = panelists.join(panelists.sparkSession.createDataFrame(weights), RAKED_TRAITS, "left")
+    factors, sweeps, settled = _fit_margins(cells)
+    weights = cells.select(*RAKED_TRAITS, _weight(factors).alias("raked_weight"))
+    weighted = panelists.join(weights, RAKED_TRAITS, "left")
     return Raking(
         weighted.select(
             "user_key",

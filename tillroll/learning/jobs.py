@@ -65,14 +65,16 @@ def predict_panelist_lapse(
     target: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     built: str | None = None,
+    lookbacks: int = lapse.LOOKBACKS,
 ) -> DataFrame:
     """Each panelist's chance of lapsing as judged 60 days before `as_of`, next to what happened.
 
-    The saved model can be loaded and passed to `lapse.predict` to score any later day.
+    The model learns from each panelist on `lookbacks` earlier days. Once saved, it can be loaded
+    and passed to `lapse.predict` to score any later day.
     """
     panel = Panel.open(spark, source, as_of, built)
     fact = panel.share_fact("user_key", "receipt_id", "date_key", "created_at").fact_transactions
     cutoff = as_of - timedelta(days=ACTIVE_DAYS)
-    model = lapse.train(fact, cutoff)
+    model = lapse.train(fact, cutoff, lookbacks)
     model.write().overwrite().save(Warehouse(spark, target).path("lapse_model"))
     return lapse.outcomes(fact, cutoff, as_of).join(lapse.predict(fact, model, cutoff), "user_key")

@@ -18,8 +18,6 @@ from tillroll.learning.layout import fixed_layout
 
 LOOKBACKS = 6
 DAYS_BETWEEN_LOOKBACKS = 30
-# Older purchases, misread years among them, count as this old.
-HORIZON_DAYS = 365
 
 # The model's prior, worth one panelist each: the long silent lapse, and weekly shoppers stay.
 # It decides only while the panel is too young to have shown both outcomes.
@@ -50,7 +48,7 @@ def _habits(fact: DataFrame, cutoff: date, view_days: list[date]) -> DataFrame:
         .withColumn("view_day", F.explode(F.lit(view_days)))
     )
     days_ago = F.datediff("view_day", "date_key")
-    age = F.when(_known_before(F.col("view_day")), F.least(days_ago, F.lit(HORIZON_DAYS)))
+    age = F.when(_known_before(F.col("view_day")), days_ago)
     return (
         shopping_days.groupBy("user_key", "view_day")
         .agg(
@@ -73,11 +71,15 @@ def _features() -> list[Column]:
     return [F.log1p(measure) for measure in (*measures, shopping_days)]
 
 
-def train(fact: DataFrame, cutoff: date) -> LogisticRegressionModel:
-    """Fit the model on what was known before `cutoff`."""
+def train(fact: DataFrame, cutoff: date, lookbacks: int = LOOKBACKS) -> LogisticRegressionModel:
+    """Fit the model on what was known before `cutoff`.
+
+    Each panelist gives one example on each of `lookbacks` days a month apart, which bounds the
+    examples. Every example is described by the panelist's whole history up to its day.
+    """
     view_days = [
         cutoff - timedelta(days=ACTIVE_DAYS + 1 + lookback * DAYS_BETWEEN_LOOKBACKS)
-        for lookback in range(LOOKBACKS)
+        for lookback in range(lookbacks)
     ]
     prior = fact.sparkSession.createDataFrame(pa.table(PRIOR))
     examples = _habits(fact, cutoff, view_days).unionByName(prior, allowMissingColumns=True)

@@ -1,9 +1,9 @@
 """Predicting a line's category from the words on it.
 
-A line yields clues: its product name, the name's words, its brand, and the stems that the till
-printed. Each clue votes for categories in proportion to how often it was seen with them, and
-the category with the most votes wins. The model is a table of votes, so training is a grouped
-count, scoring is a join, and neither the vocabulary nor the model has to fit on one machine.
+A line yields clues: its product name, the name's words, its brand, and the words that the till
+printed, whole and as stems. Each clue votes for categories in proportion to how often it was seen
+with them, and the most votes win. The model is a table of votes, so training is a grouped count,
+scoring is a join, and neither the vocabulary nor the model has to fit on one machine.
 """
 
 from datetime import date
@@ -22,8 +22,6 @@ TEXTS = ["normalized_name", "normalized_brand", "item_name"]
 STEM_LENGTH = 4
 # Votes are whole numbers, so their sums do not depend on the order of the rows.
 FULL_VOTE = 1_000_000
-# A clue says nothing about a category that it goes with less often than this.
-MIN_SHARE = 0.05
 # The model files the most common category under this clue, for lines without any known one.
 FALLBACK_CLUE = ""
 
@@ -74,6 +72,7 @@ def _clues(described: DataFrame, *kept: str) -> DataFrame:
         found("first word:", name, r"^(\S+)"),
         found("word:", name, r" (\S+)"),
         found("brand:", brand, r"(.+)"),
+        found("printed:", F.col("_printed"), rf"(\S{{{STEM_LENGTH + 1},}})"),
         found("stem:", stems, r"(\S+)"),
         found("stems:", stems, r"(?<!\S)(?=(\S+ \S+))"),
     )
@@ -81,6 +80,7 @@ def _clues(described: DataFrame, *kept: str) -> DataFrame:
         {
             "_name": plain_words("normalized_name"),
             "_brand": plain_words("normalized_brand"),
+            "_printed": plain_words("item_name"),
             "_stems": F.regexp_replace(
                 plain_words("item_name"), rf"(\S{{{STEM_LENGTH}}})\S+", "$1"
             ),
@@ -103,9 +103,7 @@ def train(lines: DataFrame) -> DataFrame:
     )
     # The extra line in the divisor makes a clue that was seen once half as sure as a proven one.
     share = F.col("lines") / (F.col("clue_lines") + 1)
-    votes = counts.where(share >= MIN_SHARE).select(
-        "clue", "category", F.floor(share * FULL_VOTE).alias("vote")
-    )
+    votes = counts.select("clue", "category", F.floor(share * FULL_VOTE).alias("vote"))
     sizes = examples.groupBy("category").agg(F.sum("count").alias("lines"))
     return votes.union(sizes.agg(F.lit(FALLBACK_CLUE), _leader("lines"), F.lit(0)))
 

@@ -3,7 +3,8 @@
 Random hyperplanes turn each vector into bits, and two vectors agree on a bit with probability
 1 - angle / pi (Charikar, 2002). Vectors meet only if they agree on all bits of one of several
 bands. Further bits estimate their angle and discard most chance meetings, so only ids and a few
-words are shuffled per band, and full vectors are fetched just for promising pairs.
+words are shuffled per band, and full vectors are fetched just for promising pairs. A probe also
+tries the buckets across its nearest hyperplanes (Lv et al., 2007), which saves most of the bands.
 
 The vectors of a text model all lean one way, and hyperplanes through the origin would leave most
 of them on one side. The hyperplanes therefore pass through the middle of the index.
@@ -12,6 +13,7 @@ of them on one side. The hyperplanes therefore pass through the middle of the in
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,11 @@ from tillroll.storage.scratch import checkpoint
 SEED = 20_240_101
 SKETCH_WORDS = 4
 SKETCH_BITS = 64 * SKETCH_WORDS
-ENTRIES_PER_BUCKET = 4
+ENTRIES_PER_BAND = 4
+MAX_BANDS = 128
+# In each band, a probe tries both values of so many of its least certain bits.
+DOUBTFUL_BITS = 3
+VECTORS_AT_ONCE = 500
 # Seen from the centre, two vectors that should meet lie at most this many radians apart.
 MAX_ANGLE = 0.85
 
@@ -49,7 +55,8 @@ class Banding:
     ) -> "Banding":
         """Bands that miss a typical pair at `min_similarity` with probability `miss_rate`.
 
-        Bands lengthen with the index, so that chance meetings per band stay few.
+        Bands lengthen with the index, so that chance meetings per band stay few, but never so far
+        that more than `MAX_BANDS` would be needed.
         """
         gap, lean = math.sqrt(2 - 2 * min_similarity), np.linalg.norm(mean)
         scatter = math.sqrt(max(0.0, 1 - lean**2))
@@ -58,33 +65,52 @@ class Banding:
         centre = mean * (1 - math.sqrt(radius**2 - scatter**2) / max(lean, 1e-9))
 
         differ = 2 * math.asin(gap / 2 / radius) / math.pi
-        band_bits = math.ceil(math.log2(max(2, entries / ENTRIES_PER_BUCKET)))
-        bands = math.ceil(math.log(miss_rate) / math.log1p(-((1 - differ) ** band_bits)))
+        band_bits = DOUBTFUL_BITS + max(1, (entries // ENTRIES_PER_BAND).bit_length())
+        while (bands := _bands_needed(band_bits, differ * math.pi, miss_rate)) > MAX_BANDS:
+            band_bits -= 1
         deviation = math.sqrt(SKETCH_BITS * differ * (1 - differ))
         return cls(centre, band_bits, bands, math.ceil(SKETCH_BITS * differ + 4 * deviation))
 
 
-def _hashed(rows: DataFrame, side: str, banding: Banding) -> DataFrame:
-    """One row per vector and band: `band`, `bucket`, `<side>_id` and `<side>_sketch`."""
+def _bands_needed(band_bits: int, angle: float, miss_rate: float) -> int:
+    """So many bands that a pair at this angle agrees on the certain bits of one of them."""
+    margins = np.sort(np.abs(np.random.default_rng(SEED).standard_normal((2000, band_bits))))
+    agrees = np.vectorize(NormalDist(0, math.tan(angle)).cdf)(margins[:, DOUBTFUL_BITS:])
+    return math.ceil(math.log(miss_rate) / math.log(max(1 - agrees.prod(axis=1).mean(), miss_rate)))
+
+
+def _hashed(rows: DataFrame, side: str, banding: Banding, doubtful_bits: int = 0) -> DataFrame:
+    """One row per vector and `bucket`, with `<side>_id` and `<side>_sketch`."""
+
+    def buckets_of(heights: np.ndarray) -> np.ndarray:
+        heights = heights.reshape(len(heights), banding.bands, banding.band_bits)
+        own = (heights > 0) @ (1 << np.arange(banding.band_bits))
+        buckets = (own | np.arange(banding.bands) << banding.band_bits)[..., None]
+        for bit in np.argsort(np.abs(heights))[..., :doubtful_bits].transpose(2, 0, 1):
+            buckets = np.concatenate([buckets, buckets ^ 1 << bit[..., None]], axis=2)
+        return buckets.reshape(len(heights), -1)
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes = None
         for batch in filter(len, batches):
-            vectors = unit_rows(to_matrix(batch[VECTOR])) - banding.centre
-            shape = (vectors.shape[1], SKETCH_BITS + banding.bands * banding.band_bits)
-            bits = vectors @ np.random.default_rng(SEED).standard_normal(shape) > 0
-            sketch = np.packbits(bits[:, :SKETCH_BITS], axis=1).view(np.int64)
-            bands = bits[:, SKETCH_BITS:].reshape(len(bits), banding.bands, banding.band_bits)
-            buckets = bands @ (1 << np.arange(banding.band_bits, dtype=np.int64))
-            yield pa.record_batch(
-                [batch[f"{side}_id"], from_matrix(sketch), from_matrix(buckets)],
-                names=["id", "sketch", "buckets"],
-            )
+            for chunk in pa.table(batch).to_batches(VECTORS_AT_ONCE):
+                vectors = unit_rows(to_matrix(chunk[VECTOR])) - banding.centre
+                if planes is None:
+                    shape = (vectors.shape[1], SKETCH_BITS + banding.bands * banding.band_bits)
+                    planes = np.random.default_rng(SEED).standard_normal(shape)
+                heights = vectors @ planes
+                sketch = np.packbits(heights[:, :SKETCH_BITS] > 0, axis=1).view(np.int64)
+                buckets = buckets_of(heights[:, SKETCH_BITS:])
+                yield pa.record_batch(
+                    [chunk[f"{side}_id"], from_matrix(sketch), from_matrix(buckets)],
+                    names=["id", "sketch", "buckets"],
+                )
 
     hashed = rows.select(f"{side}_id", VECTOR).mapInArrow(
         hash_batches, "id bigint, sketch array<bigint>, buckets array<bigint>"
     )
     return hashed.select(
-        F.posexplode("buckets").alias("band", "bucket"),
+        F.explode("buckets").alias("bucket"),
         F.col("id").alias(f"{side}_id"),
         F.col("sketch").alias(f"{side}_sketch"),
     )
@@ -123,8 +149,8 @@ def approximate_best_entry(
         for word in range(SKETCH_WORDS)
     )
     candidates = (
-        _hashed(distinct_probes, "probe", banding)
-        .join(never_broadcast(_hashed(entries, "entry", banding)), ["band", "bucket"])
+        _hashed(distinct_probes, "probe", banding, DOUBTFUL_BITS)
+        .join(never_broadcast(_hashed(entries, "entry", banding)), "bucket")
         .where(differing_bits <= banding.max_differing_bits)
         .select("probe_id", "entry_id")
         .distinct()

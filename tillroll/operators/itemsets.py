@@ -1,86 +1,34 @@
-"""Frequent itemsets by count distribution (Agrawal and Shafer, 1996).
+"""Frequent itemsets by Spark's parallel FP-growth. The sets never leave the executors."""
 
-Baskets are never shuffled, gathered per item or expanded into combinations. For each set size,
-every task counts in its own baskets how often each frequent set occurs with one more item, and
-Spark adds those counts up. A task's memory depends on the number of frequent sets, which the
-support threshold bounds, and not on the number of baskets.
-"""
-
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import batched
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import per_key
+from tillroll.session import parallelism
 from tillroll.storage.scratch import checkpoint
 
-# One pass keeps at most this many counters per task; more sets than that take several passes.
-COUNTERS_PER_PASS = 4_000_000
-
-
-def _count_extensions(
-    baskets: DataFrame, items: list[str], prefixes: Sequence[list[str]]
-) -> DataFrame:
-    """Partial counts of the baskets that hold a prefix and an item that sorts after it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = {item: column for column, item in enumerate(items)}
-        prefix_columns = np.array([[place[item] for item in prefix] for prefix in prefixes])
-        counts = np.zeros((len(prefixes), len(items)), dtype=np.int64)
-        for batch in filter(len, batches):
-            holds = np.zeros((len(items), len(batch)), dtype=bool)
-            columns = pc.index_in(batch["items"].flatten(), pa.array(items))
-            holds[columns, pc.list_parent_indices(batch["items"])] = True
-            by_basket = np.ascontiguousarray(holds.T)
-            for total, prefix in zip(counts, prefix_columns, strict=True):
-                total += by_basket[holds[prefix].all(axis=0)].sum(axis=0)
-        counts[np.arange(len(items)) <= prefix_columns[:, -1:]] = 0
-        seen = np.nonzero(counts)
-        extended = [[*prefixes[row], items[column]] for row, column in zip(*seen, strict=True)]
-        yield pa.record_batch(
-            [pa.array(extended, pa.list_(pa.string())), counts[seen]], names=["items", "support"]
-        )
-
-    return baskets.mapInArrow(count, "items array<string>, support bigint")
-
 
 def frequent_itemsets(
-    memberships: DataFrame,
-    basket: str,
-    item: str,
-    min_support: int,
-    counters_per_pass: int = COUNTERS_PER_PASS,
+    memberships: DataFrame, basket: str, item: str, min_support: int
 ) -> DataFrame:
     """Every sorted set of `items`, single ones included, with a `support` of `min_support` or more.
 
-    `memberships` has one row per basket and text item, and is read twice.
+    `memberships` has one row per basket and item, and is read twice.
     """
-    singles = memberships.groupBy(item).agg(F.count("*").alias("support"))
-    singles = checkpoint(singles.where(F.col("support") >= min_support))
-    # At a support of 1% there are at most 100 frequent items per item of an average basket.
-    items = sorted(row[item] for row in singles.collect())
-    # Rare items go first, so even a basket with a third of all rows is at most `items` long.
+    singles = per_key(memberships, item, F.count("*").alias("support"))
+    # Rare items go first, so even a basket with a third of all rows becomes short.
     baskets = checkpoint(
-        memberships.where(F.col(item).isin(items))
+        memberships.join(singles.where(F.col("support") >= min_support), item, "left_semi")
         .groupBy(basket)
         .agg(F.collect_set(item).alias("items"))
-        .where(F.size("items") > 1)
         .select("items")
     )
-
-    levels = [singles.select(F.array(item).alias("items"), "support")]
-    sets_per_pass = max(1, counters_per_pass // max(1, len(items)))
-    while True:
-        prefixes = (row["items"] for row in levels[-1].toLocalIterator())
-        passes = [
-            _count_extensions(baskets, items, part) for part in batched(prefixes, sets_per_pass)
-        ]
-        if not passes:
-            return reduce(DataFrame.union, levels)
-        partial_counts = reduce(DataFrame.union, passes)
-        counted = partial_counts.groupBy("items").agg(F.sum("support").alias("support"))
-        levels.append(checkpoint(counted.where(F.col("support") >= min_support)))
+    count = baskets.count()
+    if not count:
+        return baskets.withColumn("support", F.lit(0).cast("bigint"))
+    # The share is rounded up to a count again; half a basket less keeps float noise out of that.
+    share = (min_support - 0.5) / count
+    miner = FPGrowth(minSupport=share, numPartitions=parallelism(memberships.sparkSession))
+    found = miner.fit(baskets).freqItemsets
+    return checkpoint(found.select(F.sort_array("items"), "freq").toDF("items", "support"))
