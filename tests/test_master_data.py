@@ -1,13 +1,17 @@
 """Brand, product and store master data. All misspellings here are made up for the tests."""
 
 import math
+import random
 from collections import defaultdict
 from difflib import SequenceMatcher
+from itertools import product
 from statistics import mean
+from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import Observation
 
 from tests.compare import assert_same_rows, by_key, csv_lines, defined_rows, rows, run_sql
 from tests.inputs import (
@@ -23,8 +27,11 @@ from tests.inputs import (
     text_vector,
     write_table,
 )
-from tillroll.master_data import jobs
+from tillroll.master_data import jobs, stores
+from tillroll.master_data.brand_reranking import WEIGHTS
+from tillroll.operators.text_overlap import overlap_join
 from tillroll.sources.schemas import TABLES
+from tillroll.storage.scratch import as_table
 from tillroll.storage.warehouse import Warehouse
 
 
@@ -36,7 +43,7 @@ def at_cosine(text, cosine):
     return text_vector(text, 7 * cosine, 7 * math.sqrt(1 - cosine**2))
 
 
-def test_the_index_sets_unusable_entries_aside_and_upserts_the_rest(spark, inputs, target):
+def test_the_index_sets_unusable_entries_aside_and_follows_edits(spark, inputs, target):
     aliases = [
         alias("Bare", "bar", 0.0, 5.0),
         alias("Bare", "bar", 3.0, 4.0),
@@ -44,7 +51,8 @@ def test_the_index_sets_unusable_entries_aside_and_upserts_the_rest(spark, input
     ]
     aliases += [alias("Gone", "gon", 1.0), alias("Moo", None, 1.0)]
     first = inputs(brand_master=[brand("Moo", 3.0, 4.0), brand("Bare")], brand_aliases=aliases)
-    changed = inputs(brand_master=[brand("Moo", 2.0, manufacturer="Dairy Co")])
+    corrected = brand("Moo", 2.0, manufacturer="Dairy Co", embedding_string="mooh")
+    changed = inputs(brand_master=[corrected])
 
     def entries(source):
         index = jobs.build_brand_index(spark, source, target)
@@ -58,7 +66,7 @@ def test_the_index_sets_unusable_entries_aside_and_upserts_the_rest(spark, input
         "gon": "unknown_brand",
         None: "no_text",
     }
-    assert entries(changed) == [("bar", [0.0, 1.0], ""), ("moo", [1.0, 0.0], "Dairy Co")]
+    assert entries(changed) == [("mooh", [1.0, 0.0], "Dairy Co")]
 
 
 def test_confidence_is_judged_before_rounding(spark, inputs, target):
@@ -174,13 +182,55 @@ def test_reranking_beats_the_vector_order_on_withheld_aliases(spark, data_dir, t
         (tmp_path / f"{table}.parquet").symlink_to(source / f"{table}.parquet")
     write_table(tmp_path / "brand_aliases.parquet", "brand_aliases", [])
     truth = dict(run_sql(source, "SELECT alias_string, lower(master_brand) FROM brand_aliases")[1])
-    ranked = jobs.rerank_brand_candidates(spark, str(tmp_path)).collect()
+    ranked = jobs.rerank_brand_candidates(spark, str(tmp_path)).toPandas()
+    ranked["truth"] = ranked.input_brand.str.lower().map(truth)
+    ranked = ranked.dropna(subset="truth")
+    is_held_out = ranked.truth.map(lambda name: crc32(name.encode()) % 2 == 0)
+    training, held_out = ranked[~is_held_out], ranked[is_held_out]
 
-    def accuracy(order):
-        firsts = [row for row in ranked if row[order] == 1 and row.input_brand.lower() in truth]
-        return mean(row.master_brand.lower() == truth[row.input_brand.lower()] for row in firsts)
+    def accuracy(texts, scores):
+        firsts = texts.loc[scores.groupby(texts.input_brand).idxmax()]
+        return (firsts.master_brand.str.lower() == firsts.truth).mean()
 
-    assert accuracy("rank_no") >= max(0.95, accuracy("vector_rank") + 0.02)
+    def accuracy_with(weights, texts=training):
+        return accuracy(texts, texts[list(WEIGHTS)] @ weights)
+
+    shipped, by_vector = accuracy(ranked, -ranked.rank_no), accuracy(ranked, -ranked.vector_rank)
+    assert shipped >= max(0.95, by_vector + 0.02)
+    # Weights chosen on half of the brands must also help on the other half.
+    fitted = max(product([1, 3, 9], repeat=len(WEIGHTS)), key=accuracy_with)
+    baseline = accuracy(held_out, -held_out.vector_rank)
+    assert accuracy_with(fitted, held_out) >= max(0.95, baseline + 0.01)
+
+
+def test_a_brand_with_many_aliases_hides_no_rival(spark, inputs):
+    source = inputs(
+        raw_transactions=branded("Mo."),
+        brand_vectors=[text_vector("Mo.", 1.0)],
+        brand_master=[brand("Mop", 1.0), brand("Moo", 1.0, 0.5), brand("Far", 0.0, 1.0)],
+        brand_aliases=[alias("Mop", f"mop {number}", 1.0, 0.01) for number in range(30)],
+    )
+    ranked = jobs.rerank_brand_candidates(spark, source, brands=2)
+    assert rows(ranked, "vector_rank", "master_brand") == [(1, "Mop"), (2, "Moo")]
+
+
+def test_what_was_learned_in_earlier_runs_can_be_used_again(spark, inputs, target):
+    master = {"brand_master": [brand("Moo", 1.0)], "category_hierarchy": [category("Milk")]}
+    earlier = inputs(
+        raw_transactions=branded(*["Mooo"] * 3), brand_vectors=[at_cosine("Mooo", 0.99)], **master
+    )
+    jobs.merge_confident_aliases(spark, earlier, target)
+    jobs.category_auto_confirm(spark, earlier, target)
+    misread = line(normalized_brand="MOOO", granular_category="Cream")
+    later = inputs(raw_transactions=[misread], **master)
+
+    def outcome(**options):
+        resolved = jobs.resolve_brands(spark, later, **options).first()
+        overridden = jobs.category_override(spark, later, **options).first()
+        return resolved.master_brand, resolved.resolved_by, overridden.granular_category
+
+    assert outcome() == (None, "unresolved", "Cream")
+    assert outcome(learned=target) == ("Moo", "alias", "Milk")
 
 
 def test_the_default_encoder_puts_aliases_near_their_brands(spark, sample):
@@ -216,16 +266,21 @@ def test_another_encoder_can_be_plugged_in_and_is_checked(spark, inputs):
         jobs.encode_brand_names(spark, source, load_encoder=constant(3))
 
 
-def test_texts_without_stored_vectors_are_matched_by_the_encoder(spark, inputs):
+def test_texts_without_stored_vectors_are_matched_by_the_encoder(spark, inputs, target):
     source = inputs(
         raw_transactions=branded("CREME D'OR", "Crme dor", "Crème d'Or"),
         brand_master=[brand("Crème d'Or"), brand("Moo")],
     )
-    matches = jobs.match_brands_with_encoder(spark, source)
+    jobs.match_new_brands(spark, source, target)
+    matches = jobs.match_brands_with_encoder(spark, source, target)
     assert rows(matches, "input_brand", "matched_brand", "is_confident") == [
         ("CREME D'OR", "Crème d'Or", True),
         ("Crme dor", "Crème d'Or", False),
     ]
+    assert Warehouse(spark, target).read("confident_brand_matches").isEmpty()
+    assert len(csv_lines(f"{target}/brands_for_review.csv")) == 2
+    lenient = jobs.match_brands_with_encoder(spark, source, threshold=0.1)
+    assert rows(lenient, "is_confident") == [(True,), (True,)]
 
 
 def test_a_confirmed_category_is_never_overwritten(spark, inputs, target):
@@ -318,6 +373,43 @@ def test_products_link_by_brand_name_and_pack(spark, inputs):
     assert rows(linked.where("brand_name = ''"), "nutriscore", "match_score") == [("d", 0.5)]
 
 
+def test_misread_products_link_to_their_own_barcode_and_withheld_ones_to_none(
+    spark, sample, inputs
+):
+    draw, catalogue = random.Random(0), {}
+    for row in defined_rows(sample, "ingest_product_feed"):
+        name, maker = (row["product_name"] or "").lower(), row["primary_brand"].lower()
+        if len(name) > 12 and maker and f"{name}{maker}".replace(" ", "").encode().isalpha():
+            catalogue[maker.replace(" ", ""), name.replace(" ", "")] = None
+    lines, listed, truth = [], [], {}
+    for number, (maker, name) in enumerate(sorted(catalogue)):
+        misread = list(name)
+        for place in draw.sample(range(len(name)), number % 3):
+            misread[place] = draw.choice(["", "x"])
+        lines.append(line(normalized_name="".join(misread), normalized_brand=maker))
+        if number % 2:
+            listed.append({"code": str(number), "product_name": name, "brands": maker})
+            truth[maker, "".join(misread)] = str(number)
+    source = inputs(raw_transactions=lines, product_pages=[page(1, listed)])
+    linked = jobs.link_products_to_feed(spark, source).dropna(subset="barcode").collect()
+    right = sum(truth.get((row.brand_name, row.normalized_name)) == row.barcode for row in linked)
+    assert len(truth) > 100
+    assert right >= 0.98 * max(len(linked), len(truth))
+
+
+def test_the_branch_search_joins_far_fewer_rows_than_there_are_pairs(spark, data_dir, monkeypatch):
+    observation, pairs = Observation(), []
+
+    def observed(branches, labels, *arguments):
+        texts = branches.select("chain", "printed").distinct()
+        pairs.append(texts.join(labels, "chain").count())
+        return as_table(overlap_join(branches, labels, *arguments, observation))
+
+    monkeypatch.setattr(stores, "overlap_join", observed)
+    jobs.enrich_store_locations(spark, str(data_dir / "sf0.1"))
+    assert 0 < observation.get["join_rows"] < pairs[0] / 4
+
+
 def test_branches_match_within_their_chain_from_the_threshold_on(spark, inputs, target):
     printed = ["\tABCD ", "abcx", "abxy", "newtown high st", "", None]
     shops = [shop(7, "CORNER", city="Abcd"), shop(5, branch="abcd"), shop(1, "Rival", city="abxy")]

@@ -18,9 +18,16 @@ from tillroll.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def canonical_category_performance(spark: SparkSession, source: str) -> DataFrame:
-    """Brand performance with spellings merged and confirmed product categories enforced."""
-    master = MasterData.open(spark, source)
+def canonical_category_performance(
+    spark: SparkSession, source: str, built: str | None = None, learned: str | None = None
+) -> DataFrame:
+    """Brand performance with spellings merged and confirmed product categories enforced.
+
+    It needs the brands as they were printed, so a build supplies only the panel sizes. `learned`
+    names a target whose stored aliases and product categories count too.
+    """
+    panel = Panel.open(spark, source, built=built, stored=["monthly_panel_size"])
+    master = MasterData(panel, learned)
     return shares.brand_performance(master.canonical_purchases, master.panel.monthly_panel_size)
 
 
@@ -107,8 +114,8 @@ def rolling_reference_prices(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, built: str | None = None
 ) -> DataFrame:
     """The history of reference prices: a 90-day baseline at each of the last 15 month ends."""
-    fact = Panel.open(spark, source, as_of, built).fact_transactions
-    return pricing.rolling_reference_prices(fact, as_of)
+    purchases = Panel.open(spark, source, as_of, built).purchases
+    return pricing.rolling_reference_prices(purchases, as_of)
 
 
 def mart_promo_intelligence(
@@ -119,8 +126,7 @@ def mart_promo_intelligence(
     built: str | None = None,
 ) -> DataFrame:
     """Store each brand's monthly share on promotion, the depth of cuts and the lift in units."""
-    fact = Panel.open(spark, source, as_of, built).fact_transactions
-    mart = pricing.promo_intelligence(fact, pricing.rolling_reference_prices(fact, as_of))
+    mart = pricing.promo_intelligence(Panel.open(spark, source, as_of, built).purchases, as_of)
     return Warehouse(spark, target).replace("mart_promo_intelligence", mart)
 
 

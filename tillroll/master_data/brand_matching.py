@@ -27,8 +27,8 @@ def probes(texts: DataFrame, brand_vectors: DataFrame) -> DataFrame:
     return (
         brand_vectors.select(F.col("brand_text").alias("input_brand"), "embedding")
         .where(vector_problem("embedding").isNull())
-        .dropDuplicates(["input_brand"])
         .join(texts, "input_brand", "left_semi")
+        .dropDuplicates(["input_brand"])
     )
 
 
@@ -43,6 +43,18 @@ def candidates(
     return nearest.select("input_brand", "rank_no", *ENTRY_KEY, "similarity")
 
 
+def nearest_brands(
+    texts: DataFrame, brand_vectors: DataFrame, index: DataFrame, count: int
+) -> DataFrame:
+    """Each text's `count` nearest brands, ranked by their best entry, with every `entry_text`."""
+    searched, searchable = probes(texts, brand_vectors), index.select(*ENTRY_KEY, "embedding")
+    nearest = nearest_entries(
+        searched, searchable, "input_brand", ENTRY_KEY, count, one_per="master_brand"
+    )
+    brands = nearest.select("input_brand", "rank_no", "master_brand", "similarity")
+    return brands.join(index.select("master_brand", "entry_text"), "master_brand")
+
+
 def best_matches(
     texts: DataFrame,
     brand_vectors: DataFrame,

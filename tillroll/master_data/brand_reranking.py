@@ -4,16 +4,14 @@ A text model only sees spelling, and sees abbreviations badly. But a misread bra
 in the categories that the real brand sells in, and a private label only in its owner's stores.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero, ratio
 from tillroll.functions.text import non_empty, plain_letters, plain_words, spelling_similarity
 from tillroll.models.facts import with_store
-from tillroll.operators.ranking import top_per_group
 from tillroll.storage.scratch import checkpoint
 
-ENTRIES_CONSIDERED = 20
 # How much each kind of evidence, scored from 0 to 1, adds to a candidate's score.
 WEIGHTS = {
     "similarity": 0.40,
@@ -66,8 +64,8 @@ def rerank(
 ) -> DataFrame:
     """One row per text and candidate brand, with its evidence, its `score` and a new `rank_no`.
 
-    A brand that is a candidate through several aliases is judged by the best of them;
-    `vector_rank` is that entry's place before reranking.
+    A brand with several spellings is judged by the best of them. `vector_rank` is its place before
+    reranking.
     """
     spelling = F.greatest(
         _spelling_score("input_brand", "entry_text"), _spelling_score("input_brand", "master_brand")
@@ -103,6 +101,7 @@ def rerank(
         .withColumn("score", sum(weight * F.col(name) for name, weight in WEIGHTS.items()))
     )
     best_first = [F.round("score", 9).desc(), "vector_rank"]
-    return top_per_group(scored, ["input_brand"], best_first, ENTRIES_CONSIDERED).select(
+    place = F.row_number().over(Window.partitionBy("input_brand").orderBy(*best_first))
+    return scored.withColumn("rank_no", place).select(
         "input_brand", "rank_no", "master_brand", "score", "vector_rank", *WEIGHTS
     )

@@ -20,7 +20,7 @@ from tillroll.master_data import (
     product_names,
     stores,
 )
-from tillroll.master_data.resolution import MasterData
+from tillroll.master_data.resolution import KNOWN_ALIASES, PRODUCT_LOOKUP, MasterData
 from tillroll.models.panel import Panel
 from tillroll.sources.tables import Sources
 from tillroll.storage.csv_files import write_csv
@@ -68,24 +68,24 @@ def encode_brand_names(
 
 
 def build_brand_index(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Upsert the master brands and aliases into the stored index and return the index.
+    """Bring the stored index in line with the master brands and aliases, and return it.
 
-    Only new and changed entries are written. Unusable ones are set aside with the reason.
+    Only new, changed and withdrawn entries are written. Unusable ones are set aside with a reason.
     """
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
     submitted = sources["brand_master"], sources["brand_aliases"]
     warehouse.replace("rejected_index_entries", brand_index.rejected_entries(*submitted))
     table = warehouse.keyed("brand_index", brand_index.ENTRY_KEY)
-    table.merge_changed(brand_index.entries(*submitted))
+    table.synchronise(brand_index.entries(*submitted))
     return table.read()
 
 
-def publish_brand_matches(master: MasterData, warehouse: Warehouse) -> DataFrame:
+def publish_brand_matches(matches: DataFrame, warehouse: Warehouse, prefix: str = "") -> DataFrame:
     """Store the confident matches, write the others to the review CSV, and return them all."""
-    matches = checkpoint(master.brand_matches)
-    warehouse.replace("confident_brand_matches", matches.where("is_confident"))
+    matches = checkpoint(matches)
+    warehouse.replace(f"{prefix}confident_brand_matches", matches.where("is_confident"))
     doubtful = matches.where(~F.col("is_confident")).orderBy(F.desc("similarity"), "input_brand")
-    write_csv(doubtful, warehouse.path("brands_for_review.csv"))
+    write_csv(doubtful, warehouse.path(f"{prefix}brands_for_review.csv"))
     counts = matches.agg(F.count_if("is_confident"), F.count_if(~F.col("is_confident"))).first()
     logger.info("%d brand texts matched, %d left for review", *counts)
     return matches
@@ -93,7 +93,8 @@ def publish_brand_matches(master: MasterData, warehouse: Warehouse) -> DataFrame
 
 def match_new_brands(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Match each unknown brand text to its nearest master brand; queue the doubtful for review."""
-    return publish_brand_matches(MasterData.open(spark, source), Warehouse(spark, target))
+    matches = MasterData.open(spark, source).brand_matches
+    return publish_brand_matches(matches, Warehouse(spark, target))
 
 
 def match_brands_with_encoder(
@@ -101,11 +102,12 @@ def match_brands_with_encoder(
     source: str,
     target: str | None = None,
     load_encoder: Callable[[], brand_encoding.Encoder] = brand_encoding.spelling_encoder,
+    threshold: float = brand_matching.CONFIDENT_SIMILARITY,
 ) -> DataFrame:
     """Like `match_new_brands`, but encode all texts here instead of using stored vectors.
 
     For master data kept as CSV, for texts that the outside model has not seen, and for trying
-    another model.
+    another model. Its outputs begin with `encoder_`, so those of `match_new_brands` stay.
     """
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
     vectors = encode_brand_names(spark, source, warehouse.folder, load_encoder)
@@ -119,7 +121,11 @@ def match_brands_with_encoder(
         table: brand_encoding.with_vectors(rows, text, vectors)
         for table, (rows, text) in unencoded.items()
     }
-    return publish_brand_matches(MasterData(Panel(sources.replacing(encoded))), warehouse)
+    master = MasterData(Panel(sources.replacing(encoded)))
+    matches = brand_matching.best_matches(
+        master.unknown_brands, encoded["brand_vectors"], master.index, threshold
+    )
+    return publish_brand_matches(matches, warehouse, prefix="encoder_")
 
 
 def brand_match_candidates(spark: SparkSession, source: str) -> DataFrame:
@@ -129,15 +135,12 @@ def brand_match_candidates(spark: SparkSession, source: str) -> DataFrame:
     return brand_matching.candidates(master.unknown_brands, vectors, master.index)
 
 
-def rerank_brand_candidates(spark: SparkSession, source: str) -> DataFrame:
-    """Each unknown text's nearest brands, reordered by spelling, categories and store ownership."""
+def rerank_brand_candidates(spark: SparkSession, source: str, brands: int = 20) -> DataFrame:
+    """Each unknown text's nearest `brands`, reordered by spelling, categories and ownership."""
     master = MasterData.open(spark, source)
     sources = master.sources
-    nearest = brand_matching.candidates(
-        master.unknown_brands,
-        sources["brand_vectors"],
-        master.index,
-        brand_reranking.ENTRIES_CONSIDERED,
+    nearest = brand_matching.nearest_brands(
+        master.unknown_brands, sources["brand_vectors"], master.index, brands
     )
     return brand_reranking.rerank(
         nearest,
@@ -155,9 +158,14 @@ def approx_brand_matches(spark: SparkSession, source: str) -> DataFrame:
     return brand_matching.approximate_matches(master.unknown_brands, vectors, master.index)
 
 
-def resolve_brands(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the master brand of every brand text on receipts, and the rule that found it."""
-    mapping = MasterData.open(spark, source).resolved_brands
+def resolve_brands(
+    spark: SparkSession, source: str, target: str | None = None, learned: str | None = None
+) -> DataFrame:
+    """Store the master brand of every brand text on receipts, and the rule that found it.
+
+    `learned` names a target of `merge_confident_aliases`, whose aliases then count too.
+    """
+    mapping = MasterData.open(spark, source, learned).resolved_brands
     return Warehouse(spark, target).replace("resolved_brands", mapping)
 
 
@@ -166,7 +174,7 @@ def merge_confident_aliases(
 ) -> DataFrame:
     """Add confident matches to the stored alias table and return it; hand-made aliases stay."""
     master = MasterData.open(spark, source)
-    table = Warehouse(spark, target).keyed("known_aliases", brand_matching.ALIAS_KEY)
+    table = Warehouse(spark, target).keyed(KNOWN_ALIASES, brand_matching.ALIAS_KEY)
     table.insert_missing(brand_matching.manual_aliases(master.sources["brand_aliases"]))
     proposals = brand_matching.proposed_aliases(master.unknown_brands, master.brand_matches)
     table.merge(brand_matching.alias_changes(proposals, table.read()))
@@ -194,7 +202,7 @@ def category_auto_confirm(spark: SparkSession, source: str, target: str | None =
     status of every product against the hand-kept file.
     """
     statuses = checkpoint(MasterData.open(spark, source).product_statuses)
-    lookup = Warehouse(spark, target).keyed("product_category_lookup", ["normalized_name"])
+    lookup = Warehouse(spark, target).keyed(PRODUCT_LOOKUP, ["normalized_name"])
     lookup.insert_missing(categories.updated_lookup(statuses))
     return statuses
 
@@ -212,9 +220,12 @@ def category_conflicts(spark: SparkSession, source: str, target: str | None = No
     return disputed
 
 
-def category_override(spark: SparkSession, source: str) -> DataFrame:
-    """Every staged line's category after its product's confirmed category has been enforced."""
-    master = MasterData.open(spark, source)
+def category_override(spark: SparkSession, source: str, learned: str | None = None) -> DataFrame:
+    """Every staged line's category after its product's confirmed category has been enforced.
+
+    `learned` names a target of `category_auto_confirm`, whose confirmations then count too.
+    """
+    master = MasterData.open(spark, source, learned)
     return master.with_confirmed_categories(master.panel.stg_transactions).select(
         "transaction_id",
         "normalized_name",

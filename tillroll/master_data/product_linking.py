@@ -110,10 +110,10 @@ def catalogue_products(
 
 
 def _close_names(products: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each `name_key` on receipts with every `listed_key` that is equal or one slip away."""
+    """Each `name_key` on receipts with every `listed_key` that is at most two edits away."""
     bought = products.select("name_key", F.lit(False).alias("is_listed"))
     names = bought.union(catalogue.select("name_key", F.lit(True))).where(non_empty("name_key"))
-    keyed = with_spelling_keys(checkpoint(names.distinct()), "name_key", deletions=1)
+    keyed = with_spelling_keys(checkpoint(names.distinct()), "name_key")
     listed = keyed.where("is_listed").select("spelling_key", F.col("name_key").alias("listed_key"))
     return (
         keyed.where(~F.col("is_listed"))

@@ -9,22 +9,36 @@ from tillroll.master_data import brand_index, brand_matching, brand_names, categ
 from tillroll.models import facts, staging
 from tillroll.models.panel import Panel
 from tillroll.storage.scratch import checkpoint
+from tillroll.storage.warehouse import Warehouse
+
+KNOWN_ALIASES = "known_aliases"
+PRODUCT_LOOKUP = "product_category_lookup"
 
 
 class MasterData:
     """Brand, category and branch mappings as DataFrame attributes.
 
-    Assign a stored table to an attribute to have the mappings that follow use it.
+    Assign a stored table to an attribute to have the mappings that follow use it. `learned` names
+    a target whose stored aliases and product categories fill the gaps in the hand-kept ones.
     """
 
-    def __init__(self, panel: Panel):
+    def __init__(self, panel: Panel, learned: str | None = None):
         self.panel = panel
         self.sources = panel.sources
+        self.learned = learned
 
     @classmethod
-    def open(cls, spark: SparkSession, source: str) -> "MasterData":
+    def open(cls, spark: SparkSession, source: str, learned: str | None = None) -> "MasterData":
         """The master data over the input tables in `source`."""
-        return cls(Panel.open(spark, source))
+        return cls(Panel.open(spark, source), learned)
+
+    def _with_learned(self, by_hand: DataFrame, name: str, keys: list[str], on: str) -> DataFrame:
+        """The hand-kept rows, and the stored ones for values of `on` that those leave open."""
+        table = self.learned and Warehouse(self.sources.spark, self.learned).keyed(name, keys)
+        if not table or not table.exists():
+            return by_hand
+        learned = table.read().join(by_hand, on, "left_anti")
+        return by_hand.union(learned.select(*by_hand.columns))
 
     @cached_property
     def index(self) -> DataFrame:
@@ -50,10 +64,12 @@ class MasterData:
 
     @cached_property
     def resolved_brands(self) -> DataFrame:
+        alias_key = brand_matching.ALIAS_KEY
+        aliases = self.sources["brand_aliases"].select(*alias_key)
         spelt = brand_matching.resolve_by_spelling(
             self.brand_texts,
             self.sources["brand_master"],
-            self.sources["brand_aliases"],
+            self._with_learned(aliases, KNOWN_ALIASES, alias_key, "alias_string"),
             self.sources.lookup("brand_ignore"),
         )
         return brand_matching.resolve_by_vector(
@@ -62,7 +78,8 @@ class MasterData:
 
     @cached_property
     def decided_products(self) -> DataFrame:
-        return categories.decided_products(self.sources.lookup("product_categories"))
+        by_hand = categories.decided_products(self.sources.lookup("product_categories"))
+        return self._with_learned(by_hand, PRODUCT_LOOKUP, ["normalized_name"], "normalized_name")
 
     @cached_property
     def product_statuses(self) -> DataFrame:

@@ -64,9 +64,12 @@ def locate_branches(
     labelled = first_per_group(labelled, ["chain", "label"], lowest_id)
     branches, labelled = checkpoint_all(branches, labelled)
 
-    similar = overlap_join(branches, labelled, "chain", "printed", "label", min_score)
+    # Nothing beats an equal label, so only the other texts are searched for.
+    equal = labelled.select("chain", F.col("label").alias("printed"), "label", F.lit(1.0))
+    misread = branches.join(equal, ["chain", "printed"], "left_anti")
+    similar = overlap_join(misread, labelled, "chain", "printed", "label", min_score)
     best = first_per_group(
-        similar.join(labelled, ["chain", "label"]),
+        similar.union(equal).join(labelled, ["chain", "label"]),
         ["chain", "printed"],
         [F.desc("ratio"), *lowest_id],
     )

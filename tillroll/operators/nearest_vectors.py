@@ -6,17 +6,19 @@ one is cut into shards that meet tiles of probes, and the shards' winners are me
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.functions.vectors import to_matrix, unit_rows
-from tillroll.operators.ranking import top_per_group
+from tillroll.operators.ranking import first_per_group, top_per_group
 
 VECTOR = "embedding"
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -36,17 +38,22 @@ def _prepare(entries: pa.Table, keys: list[str]) -> _Prepared:
     return entries.drop_columns(VECTOR), *np.unique(vectors, axis=0, return_inverse=True)
 
 
-def _search(probes: pa.Table, index: _Prepared, count: int) -> Iterator[pa.Table]:
+def _search(
+    probes: pa.Table, index: _Prepared, count: int, one_per: str | None
+) -> Iterator[pa.Table]:
     labels, vectors, vector_of_entry = index
+    group = np.arange(len(labels))
+    if one_per:
+        group = pc.rank(labels[one_per], tiebreaker="dense").to_numpy() - 1
     step = max(1, SCORES_AT_ONCE // len(labels))
     for start in range(0, len(probes), step):
         chunk = probes.slice(start, step)
         rows = np.arange(len(chunk))
         scores = (unit_rows(to_matrix(chunk[VECTOR])) @ vectors.T).take(vector_of_entry, axis=1)
         remaining = scores.round(TIE_DECIMALS)
-        for rank_no in range(1, min(count, len(labels)) + 1):
+        for rank_no in range(1, min(count, int(group.max()) + 1) + 1):
             best = remaining.argmax(axis=1)
-            remaining[rows, best] = -np.inf
+            remaining[group == group[best, None]] = -np.inf
             found = chunk.drop_columns(VECTOR)
             for name in labels.column_names:
                 found = found.append_column(name, labels[name].take(best))
@@ -62,12 +69,14 @@ def nearest_entries(
     count: int,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     tile_rows: int = TILE_ROWS,
+    one_per: str | None = None,
 ) -> DataFrame:
     """The `count` index entries most similar to each probe.
 
     Both inputs hold a non-zero vector of any length in `embedding`. The result has the other
     columns of both, the cosine as `similarity`, and `rank_no` from 1. Ties go to the smallest
-    `entry_key`. An empty index gives no rows.
+    `entry_key`. Of entries that agree in the column `one_per`, only the nearest counts. An empty
+    index gives no rows.
     """
     schema = StructType()
     for column in [*probes.drop(VECTOR).schema, *index.drop(VECTOR).schema]:
@@ -79,29 +88,32 @@ def nearest_entries(
     entries, index_bytes = index.agg(F.count("*"), F.sum(entry_bytes)).first()
     if entries == 0:
         return probes.sparkSession.createDataFrame([], schema)
+    search = partial(_search, count=count, one_per=one_per)
     if index_bytes <= max_broadcast_bytes:
-        return _search_broadcast(probes, index, entry_key, count, schema)
+        return _search_broadcast(probes, index, entry_key, search, schema)
 
     shards = math.ceil(entries / tile_rows)
     tiles = max(1, math.ceil(probes.count() / tile_rows))
     probes = _replicated(probes, [probe_key], "_tile", tiles, "_shard", shards)
     index = _replicated(index, entry_key, "_shard", shards, "_tile", tiles)
-    finalists = _search_tiles(probes, index, entry_key, count, schema).drop("rank_no")
+    finalists = _search_tiles(probes, index, entry_key, search, schema).drop("rank_no")
     best_first = [F.bround("similarity", TIE_DECIMALS).desc(), *entry_key]
+    if one_per:
+        finalists = first_per_group(finalists, [probe_key, one_per], best_first)
     return top_per_group(finalists, [probe_key], best_first, count)
 
 
 def _search_broadcast(
-    probes: DataFrame, index: DataFrame, entry_key: list[str], count: int, schema: StructType
+    probes: DataFrame, index: DataFrame, entry_key: list[str], search: Callable, schema: StructType
 ) -> DataFrame:
     shared = probes.sparkSession.sparkContext.broadcast(_prepare(index.toArrow(), entry_key))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for found in _search(pa.table(batch), shared.value, count):
+            for found in search(pa.table(batch), shared.value):
                 yield from found.to_batches()
 
-    return probes.mapInArrow(search, schema)
+    return probes.mapInArrow(search_all, schema)
 
 
 def _replicated(
@@ -113,15 +125,15 @@ def _replicated(
 
 
 def _search_tiles(
-    probes: DataFrame, index: DataFrame, entry_key: list[str], count: int, schema: StructType
+    probes: DataFrame, index: DataFrame, entry_key: list[str], search: Callable, schema: StructType
 ) -> DataFrame:
     grid = ["_tile", "_shard"]
     nothing = to_arrow_schema(schema).empty_table()
 
-    def search(tile: pa.Table, shard: pa.Table) -> pa.Table:
+    def meet(tile: pa.Table, shard: pa.Table) -> pa.Table:
         if len(tile) == 0 or len(shard) == 0:
             return nothing
         entries = _prepare(shard.drop_columns(grid), entry_key)
-        return pa.concat_tables(_search(tile.drop_columns(grid), entries, count))
+        return pa.concat_tables(search(tile.drop_columns(grid), entries))
 
-    return probes.groupBy(*grid).cogroup(index.groupBy(*grid)).applyInArrow(search, schema)
+    return probes.groupBy(*grid).cogroup(index.groupBy(*grid)).applyInArrow(meet, schema)

@@ -2,16 +2,18 @@
 
 The ratio of two texts is 2M/T: M characters lie in common blocks, and T is both lengths added.
 Blocks are separated by at least one of the T - 2M other characters. With a marker at each end
-of both texts they therefore share at least 3M - T + 1 bigrams, at nearly the same positions. So
-a text can leave out that many bigrams but one and still meet every partner, and it leaves out
-the most common ones. An equi-join on the rest yields the candidates, an edit-distance bound
-drops most of them in the JVM, and Python scores the few that remain.
+of both texts they therefore share at least 3M - T + 1 bigrams, at nearly the same positions.
+
+For each length that a partner can have, a text looks up how many entries hold each of its bigrams
+in a fitting position. It can leave out all but two of the number it must share, and leaves out the
+most common. An equi-join of the rest on bigram, length and position yields the candidates. Those
+found twice and within an edit-distance bound are the few that Python scores.
 """
 
 from difflib import SequenceMatcher
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import spread
@@ -41,12 +43,19 @@ def _bigrams(texts: DataFrame, text: str, position: str) -> DataFrame:
 
 
 def overlap_join(
-    probes: DataFrame, entries: DataFrame, block: str, probe: str, entry: str, min_ratio: float
+    probes: DataFrame,
+    entries: DataFrame,
+    block: str,
+    probe: str,
+    entry: str,
+    min_ratio: float,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """The distinct pairs of texts within a block whose ratio is at least `min_ratio`.
 
     `probes` has the columns `block` and `probe`, `entries` has `block` and `entry`, and the
-    result has all three and `ratio`. Empty texts match nothing.
+    result has all three and `ratio`. Empty texts match nothing. An `observation` is told the
+    number of `join_rows` that the search cost.
     """
     if not 2 / 3 <= min_ratio <= 1:
         raise ValueError("below a ratio of 2/3, similar texts need not share any bigram")
@@ -56,26 +65,40 @@ def overlap_join(
     probes = probes.withColumn("_probe_length", F.length(probe))
     postings = _bigrams(entries.withColumn("_entry_length", F.length(entry)), entry, "_entry_at")
 
-    least_total = 2 * probe_length / (2 - min_ratio)
-    dispensable = F.ceil((1.5 * min_ratio - 1) * least_total - SLACK)
-    commonest_first = Window.partitionBy(block, probe).orderBy(F.desc("count"), "_probe_at")
-    rare_bigrams = (
+    total = probe_length + entry_length
+    least_matched = F.ceil(min_ratio * total / 2 - SLACK)
+    probe_spare, entry_spare = probe_length - least_matched, entry_length - least_matched
+    shift = F.col("_probe_at") - F.col("_entry_at")
+    least_shared = 3 * least_matched - total + 1
+    required = F.least(least_shared, F.lit(2))
+
+    # A bigram has one slot per length and position, however many entries there are.
+    slot = ["_entry_length", "_entry_at"]
+    slots = postings.groupBy(block, "_bigram", *slot).count().groupBy(block, "_bigram")
+    slots = slots.agg(F.collect_list(F.struct(*slot, "count")).alias("_slots"))
+    per_length = [block, probe, "_probe_length", "_entry_length"]
+    commonest_first = Window.partitionBy(*per_length).orderBy(F.desc("_entries"), "_probe_at")
+    rare_slots = (
         _bigrams(probes, probe, "_probe_at")
-        .join(postings.groupBy(block, "_bigram").count(), [block, "_bigram"])
+        .join(slots, [block, "_bigram"])
+        .select(block, probe, probe_length, "_probe_at", "_bigram", F.inline("_slots"))
+        .where((F.least(probe_spare, entry_spare) >= 0) & shift.between(-entry_spare, probe_spare))
         .transform(spread, block, probe)
+        .groupBy(*per_length, "_probe_at", "_bigram")
+        .agg(F.sum("count").alias("_entries"), F.collect_list("_entry_at").alias("_places"))
         .withColumn("_commonness", F.row_number().over(commonest_first))
-        .where(F.col("_commonness") > dispensable)
+        .where(F.col("_commonness") > least_shared - required)
+        .withColumn("_entry_at", F.explode("_places"))
     )
-
-    least_matched = F.ceil(min_ratio * (probe_length + entry_length) / 2 - SLACK)
-    probe_spare, entry_spare = probe_length - least_matched, entry_length - least_matched
-    shift = F.col("_probe_at") - F.col("_entry_at")
+    meetings = rare_slots.join(postings, [block, "_bigram", *slot])
+    if observation:
+        meetings = meetings.observe(observation, F.count("*").alias("join_rows"))
+    is_near = F.levenshtein(probe, entry) <= probe_spare + entry_spare
     candidates = (
-        rare_bigrams.join(postings, [block, "_bigram"])
-        .where((F.least(probe_spare, entry_spare) >= 0) & shift.between(-entry_spare, probe_spare))
-        .where(F.levenshtein(probe, entry) <= probe_spare + entry_spare)
+        meetings.groupBy(*per_length, entry)
+        .count()
+        .where(F.when(F.col("count") >= required, is_near))
         .select(block, probe, entry)
-        .distinct()
     )
     scored = candidates.withColumn("ratio", overlap_ratio(probe, entry))
     return scored.where(F.col("ratio") >= min_ratio)

@@ -104,7 +104,7 @@ def weekly_master_data_refresh(
     master.index = master_jobs.build_brand_index(spark, source, warehouse.folder)
     # The stored table, which after an empty feed still holds last week's shops.
     master.panel.map_locations = warehouse.read(source_jobs.MAP_LOCATIONS, locations.schema)
-    matches = master_jobs.publish_brand_matches(master, warehouse)
+    matches = master_jobs.publish_brand_matches(master.brand_matches, warehouse)
     branches = master_jobs.publish_branch_locations(master, warehouse)
 
     ownerless = (F.col("manufacturer") == "") & (F.col("retailer_owner") == "")
