@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.csv as pacsv
 import pyarrow.parquet as pq
 
-from tests.compare import csv_lines, rows
+from tests.compare import AS_IF_LARGE, csv_lines, rows, settings
 from tests.inputs import line, lookup
 from tillroll.delivery import extracts, jobs
 from tillroll.models.panel import Panel
@@ -109,3 +109,38 @@ def test_a_report_page_lists_ten_leaders_and_escapes_names(spark, inputs):
     assert "<dd>&euro;12,066</dd>" in html
     assert "<table><tr><td>1</td><td>&lt;11&gt; &amp; co</td><td>&euro;1,011.00</td></tr>" in html
     assert html.count("<tr>") == 11
+
+
+def test_report_cells_stay_in_order_when_a_month_takes_several_files(spark, sample, target):
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        jobs.category_report_summary(spark, sample, target)
+    months = [sorted(month.glob("*.parquet")) for month in Path(target).glob("report_cells/*=*")]
+    assert max(map(len, months)) > 2
+    for parts in months:
+        cells = [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
+        spends = [(row["parent_category"], row["total_spend"]) for row in cells]
+        assert spends == sorted(spends, key=lambda at: (at[0], at[1] is None, -(at[1] or 0)))
+
+
+def test_each_client_gets_a_file_for_each_subscribed_report(spark, inputs, target):
+    subscriptions = ["all,,,", "all,Dairy,,", "dairy,Dairy,,2026-03", "one store,,Corner,"]
+    source = inputs(raw_transactions=LINES, lookup_lines=lookup("subscriptions", *subscriptions))
+
+    def written():
+        found = {}
+        for file in Path(target).glob("client_reports/*/*/*/*.htm"):
+            client, category, month = (part.partition("=")[2] for part in file.parts[-4:-1])
+            found[client.split("-")[0], category.split("-")[0], month] = file.read_text()
+        return found
+
+    pages = jobs.category_report_pages(spark, source, target)
+    dairy = pages.where("parent_category = 'Dairy'").first().html
+    assert sorted(written()) == [
+        ("all", "Bakery", "2026-02"),
+        ("all", "Dairy", "2026-03"),
+        ("dairy", "Dairy", "2026-03"),
+    ]
+    assert written()["all", "Dairy", "2026-03"].split() == dairy.split()
+
+    jobs.category_report_pages(spark, source, target, clients=["all"], year_months=["2026-03"])
+    assert list(written()) == [("all", "Dairy", "2026-03")]

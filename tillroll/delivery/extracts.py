@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_null_safe
-from tillroll.storage.csv_files import read_csv, write_csv, write_header_only
+from tillroll.operators.joins import join_null_safe, spread
+from tillroll.storage import files
+from tillroll.storage.csv_files import add_text_files, read_csv, write_csv
 from tillroll.storage.scratch import checkpoint
 
 DELIVERY_ORDER = ["year_month", "granular_category", "store_name", "brand_name", "parent_category"]
+SUBSCRIBED_BY = ["parent_category", "store_name", "year_month"]
 READABLE_NAME_LENGTH = 60
 
 
@@ -17,6 +19,14 @@ def _delivery_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in DELIVERY_ORDER]
 
 
+def narrowed(rows: DataFrame, **wanted: Sequence[str]) -> DataFrame:
+    """The rows with one of the wanted values in each named column; an empty list admits all."""
+    for column, values in wanted.items():
+        if values:
+            rows = rows.where(F.col(column).isin(*values))
+    return rows
+
+
 def select_cells(
     mart: DataFrame,
     categories: Sequence[str] = (),
@@ -24,17 +34,15 @@ def select_cells(
     year_months: Sequence[str] = (),
 ) -> DataFrame:
     """The mart cut down for a one-off request, in delivery order; an empty list admits all."""
-    wanted = {"parent_category": categories, "store_name": stores, "year_month": year_months}
-    for column, values in wanted.items():
-        if values:
-            mart = mart.where(F.col(column).isin(*values))
-    return mart.orderBy(*_delivery_order())
+    cells = narrowed(mart, parent_category=categories, store_name=stores, year_month=year_months)
+    return cells.orderBy(*_delivery_order())
 
 
-def subscribed_cells(mart: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Each mart row once for every client with a subscription line that admits it.
+def subscribed(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each row once for every client with a subscription line that admits it; reads `rows` twice.
 
-    A line lists categories, stores and months, separated by '|'; a missing list admits all.
+    A line lists categories, stores and months, separated by '|'; a missing list admits all, and
+    only that admits a null. The lines meet just the distinct combinations of the three.
     """
 
     def listed(name: str) -> Column:
@@ -43,7 +51,7 @@ def subscribed_cells(mart: DataFrame, subscriptions: DataFrame) -> DataFrame:
     def admits(values: str, column: str) -> Column:
         return F.isnull(values) | F.array_contains(values, F.col(column))
 
-    # A line is filed under each of its categories, or under null if it admits all. A mart row
+    # A line is filed under each of its categories, or under null if it admits all. A combination
     # looks under its own category and under null, and meets no other line.
     lines = subscriptions.dropna(subset="client_name").select(
         "client_name",
@@ -51,20 +59,38 @@ def subscribed_cells(mart: DataFrame, subscriptions: DataFrame) -> DataFrame:
         listed("stores").alias("stores"),
         listed("year_months").alias("year_months"),
     )
-    offered = mart.withColumn("filed_under", F.explode(F.array("parent_category", F.lit(None))))
-    return (
+    offered = rows.select(*SUBSCRIBED_BY).distinct()
+    offered = offered.withColumn("filed_under", F.explode(F.array("parent_category", F.lit(None))))
+    admitted = (
         join_null_safe(offered, lines.distinct(), ["filed_under"])
         .where(admits("stores", "store_name") & admits("year_months", "year_month"))
-        .select("client_name", *mart.columns)
+        .select("client_name", *SUBSCRIBED_BY)
         .distinct()
     )
+    return join_null_safe(rows, admitted, SUBSCRIBED_BY).select("client_name", *rows.columns)
 
 
-def client_folder() -> Column:
-    """The folder name of a client: readable, safe on any file system and never another's."""
-    readable = F.regexp_replace("client_name", r"[^A-Za-z0-9_]+", "_")
-    digest = F.substring(F.sha2("client_name", 256), 1, 16)
-    return F.concat_ws("-", F.substring(readable, 1, READABLE_NAME_LENGTH), digest).alias("client")
+def folder_name(name: str) -> Column:
+    """A name as that of a folder: readable, safe on any file system and never another's."""
+    readable = F.regexp_replace(name, r"[^A-Za-z0-9_]+", "_")
+    digest = F.substring(F.sha2(name, 256), 1, 16)
+    return F.concat_ws("-", F.substring(readable, 1, READABLE_NAME_LENGTH), digest)
+
+
+def deliver_pages(pages: DataFrame, subscriptions: DataFrame, folder: str) -> None:
+    """Replace all reports under `folder`, with one HTML file per client, category and month.
+
+    A report covers the whole market, so it goes only to clients who subscribe to all stores.
+    """
+    for_all_stores = pages.withColumn("store_name", F.lit(None).cast("string"))
+    addressed = subscribed(for_all_stores, subscriptions).select(
+        folder_name("client_name").alias("client"),
+        folder_name("parent_category").alias("category"),
+        "year_month",
+        "html",
+    )
+    with files.replacing(pages.sparkSession, folder) as path:
+        add_text_files(spread(addressed, "client", "category"), "html", path, extension="htm")
 
 
 def deliver(cells: DataFrame, subscriptions: DataFrame, folder: str) -> DataFrame:
@@ -73,13 +99,14 @@ def deliver(cells: DataFrame, subscriptions: DataFrame, folder: str) -> DataFram
     One range-partitioned write serves all clients, so a client who takes everything is written
     by many tasks. A client without rows gets just the header.
     """
-    spark = cells.sparkSession
-    addressed = checkpoint(cells.select("*", client_folder()))
-    write_csv(addressed.orderBy("client", *_delivery_order()), folder, partition_by="client")
-
-    clients = subscriptions.dropna(subset="client_name").select(client_folder())
-    for row in clients.subtract(addressed.select("client").distinct()).toLocalIterator():
-        write_header_only(spark, f"{folder}/client={row.client}", cells.columns)
+    spark, client = cells.sparkSession, folder_name("client_name").alias("client")
+    addressed = checkpoint(cells.select("*", client))
+    clients = subscriptions.dropna(subset="client_name").select(client)
+    idle = clients.subtract(addressed.select("client").distinct())
+    with files.replacing(spark, folder) as path:
+        write_csv(addressed.orderBy("client", *_delivery_order()), path, partition_by="client")
+        headers = idle.withColumn("header", F.lit(",".join(cells.columns)))
+        add_text_files(headers, "header", path, extension="csv")
     return read_csv(spark, folder, cells.schema)
 
 

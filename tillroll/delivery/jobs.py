@@ -30,7 +30,8 @@ def export_category_performance(
     Shares and panel sizes stay those of the whole market. Returns what the files hold.
     """
     subscriptions = Sources(spark, source).lookup("subscriptions")
-    cells = extracts.subscribed_cells(_performance_mart(spark, source, built), subscriptions)
+    mart = _performance_mart(spark, source, built)
+    cells = extracts.subscribed(mart if built else checkpoint(mart), subscriptions)
     return extracts.deliver(cells, subscriptions, Warehouse(spark, target).path("deliveries"))
 
 
@@ -99,11 +100,26 @@ def category_report_rankings(
 
 
 def category_report_pages(
-    spark: SparkSession, source: str, target: str | None = None, built: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    built: str | None = None,
+    clients: Sequence[str] = (),
+    categories: Sequence[str] = (),
+    year_months: Sequence[str] = (),
 ) -> DataFrame:
-    """Store the printable HTML report of every parent category and month."""
-    mart = _performance_mart(spark, source, built)
+    """Write each client's printable HTML reports, one file per subscribed category and month.
+
+    The files go to `client_reports`, and the pages are also stored and returned as a table. The
+    three lists narrow the run down; an empty one admits all.
+    """
+    mart, warehouse = _performance_mart(spark, source, built), Warehouse(spark, target)
     shown = [*reports.REPORT, "brand_name", "store_name", "total_spend", "penetration_pct"]
-    cells = checkpoint(reports.report_cells(mart).select(*shown))
+    chosen = extracts.narrowed(mart, parent_category=categories, year_month=year_months)
+    cells = checkpoint(reports.report_cells(chosen).select(*shown))
     rendered = pages.render(reports.summaries(cells), reports.rankings(cells))
-    return Warehouse(spark, target).replace("report_pages", rendered)
+    stored = warehouse.replace("report_pages", rendered)
+    subscriptions = Sources(spark, source).lookup("subscriptions")
+    recipients = extracts.narrowed(subscriptions, client_name=clients)
+    extracts.deliver_pages(stored, recipients, warehouse.path("client_reports"))
+    return stored
