@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, by_key, defined_rows, rows
-from tests.inputs import brand, line, page, receipt, reply, shop, text_vector
+from tests.inputs import brand, category, line, page, receipt, reply, shop, text_vector
 from tillroll import cli
 from tillroll.delivery.jobs import export_panel_summary
 from tillroll.models.panel import STORED_MODELS, VIEWS
@@ -119,6 +119,26 @@ def test_the_command_line_runs_a_job_with_its_options(spark, inputs, tmp_path, m
     assert rows(spark.read.parquet(output), "problem") == [("future",)]
 
 
+@pytest.mark.parametrize("job", ["daily_refresh", "monthly_full_build"])
+@pytest.mark.parametrize(("as_of", "status"), [("2026-03-10", 0), ("2026-03-09", 1)])
+def test_a_scheduled_build_fails_on_a_failed_data_test_but_keeps_its_tables(
+    spark, inputs, target, monkeypatch, job, as_of, status
+):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    source = inputs(raw_transactions=[line()], category_hierarchy=[category("Milk")])
+    assert cli.main([job, "--source", source, "--target", target, "--as-of", as_of]) == status
+    assert Warehouse(spark, target).read("mart_category_performance").count() == 1
+
+
+def test_the_weekly_refresh_does_not_match_a_withdrawn_brand(spark, inputs, target):
+    texts = {"raw_transactions": [line()], "brand_vectors": [text_vector("Moo", 1.0)]}
+    kept = brand("Kept", 1.0, 0.1)
+    for brands in ([brand("Withdrawn", 1.0), kept], [kept]):
+        jobs.weekly_master_data_refresh(spark, inputs(brand_master=brands, **texts), target)
+    matches = Warehouse(spark, target).read("confident_brand_matches")
+    assert rows(matches, "matched_brand") == [("Kept",)]
+
+
 def test_the_command_line_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

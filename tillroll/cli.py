@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from tillroll.catalog import JOBS
+from tillroll.quality.warehouse_tests import all_passed
 from tillroll.session import build_session
 from tillroll.sources.tables import Sources
+from tillroll.storage.warehouse import Warehouse
+
+TESTING_JOBS = {"daily_refresh", "monthly_full_build", "run_data_tests"}
 
 # The command-line form of each job parameter. A job offers those that its function takes.
 OPTIONS = {
@@ -22,7 +26,12 @@ OPTIONS = {
     "stores": {"nargs": "+", "help": "stores to include (default: all)"},
     "year_months": {"nargs": "+", "help": "months to include, such as 2026-03 (default: all)"},
     "interval": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
-    "max_disorder": {"help": "how far out of order rows may arrive, such as '1 day'"},
+    "batch_bytes": {"type": int, "help": "the most input that one batch of a stream takes"},
+    "learned": {"help": "target whose stored aliases and product categories count too"},
+    "threshold": {"type": float, "help": "the cosine from which a match needs no review"},
+    "brands": {"type": int, "help": "how many of the nearest brands to rerank"},
+    "lookbacks": {"type": int, "help": "on how many earlier days to observe each panelist"},
+    "clients": {"nargs": "+", "help": "clients to deliver to (default: all)"},
 }
 
 
@@ -60,4 +69,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(output)
     else:
         result.show(n=100, truncate=40)
-    return int(name == "run_data_tests" and not result.where("NOT passed").isEmpty())
+    return int(name in TESTING_JOBS and not all_passed(Warehouse(spark, options["target"])))

@@ -14,6 +14,8 @@ from tillroll.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+RESULTS = "data_test_results"
+
 # Columns that identify a row: never null, and no value twice.
 KEY_COLUMNS = {
     "raw_transactions": ["id"],
@@ -73,9 +75,14 @@ def declared_tests(as_of: date) -> list[DataTest]:
 def run_and_store(panel: Panel, warehouse: Warehouse) -> DataFrame:
     """Run every declared test, store and return the results, and log the overall verdict."""
     tests = declared_tests(panel.as_of)
-    results = warehouse.replace("data_test_results", data_tests.run(tests, panel.model))
+    results = warehouse.replace(RESULTS, data_tests.run(tests, panel.model))
     if failed := results.where(~F.col("passed")).count():
         logger.warning("data tests FAILED: %d of %d", failed, len(tests))
     else:
         logger.info("data tests passed: all %d", len(tests))
     return results
+
+
+def all_passed(warehouse: Warehouse) -> bool:
+    """Whether every test passed in the last run on this warehouse."""
+    return warehouse.read(RESULTS).where(~F.col("passed")).isEmpty()
