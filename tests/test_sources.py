@@ -210,3 +210,10 @@ def test_hand_kept_inputs_can_be_read_from_csv_files(spark, tmp_path):
     assert rows(sources.checked("brand_aliases")) == [("Moo", 'm, "u"', None)]
     with pytest.raises(Exception, match="header does not conform"):
         sources["store_lookup"].collect()
+
+
+def test_a_number_too_large_for_its_column_is_reported(spark, inputs, target):
+    source = inputs(lookup_lines=lookup("census", "MALE,65+,99999999999,5", "MALE,65+,,5"))
+    assert rows(jobs.load_lookup_files(spark, source, target), "outcome") == [("loaded",)] * 2
+    lost = Warehouse(spark, target).read(jobs.OUT_OF_RANGE)
+    assert rows(lost) == [("census.csv", 2, "household_size", "99999999999")]

@@ -1,5 +1,7 @@
 """Jobs that load the inputs under `source` into raw and lookup tables under `target`."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import run_concurrently
@@ -9,6 +11,9 @@ from tillroll.sources.tables import Sources
 from tillroll.storage.scratch import checkpoint
 from tillroll.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+OUT_OF_RANGE = "lookup_values_out_of_range"
 FEED_PRODUCTS = "feed_products"
 MAP_LOCATIONS = "map_locations"
 
@@ -62,8 +67,8 @@ def ingest_store_map(spark: SparkSession, source: str, target: str | None = None
 def load_lookup_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load each hand-kept CSV file into a typed table and report the outcome of every line.
 
-    Rejected lines are set aside with their reason. A header that lacks a declared column stops
-    the job before anything is written.
+    Rejected lines are set aside with their reason, and so are numbers too large for their column.
+    A header that lacks a declared column stops the job before anything is written.
     """
     warehouse = Warehouse(spark, target)
     lines = Sources(spark, source)["lookup_lines"]
@@ -71,5 +76,8 @@ def load_lookup_files(spark: SparkSession, source: str, target: str | None = Non
     parsed = checkpoint(lookup_files.parse_lines(lines))
     tables = {lookup_table(name): lookup_files.typed_table(parsed, name) for name in LOOKUPS}
     tables["rejected_lookup_lines"] = lookup_files.rejected_lines(parsed)
-    run_concurrently(spark, lambda name: warehouse.replace(name, tables[name]), tables)
+    tables[OUT_OF_RANGE] = lookup_files.values_out_of_range(parsed)
+    *_, lost = run_concurrently(spark, lambda name: warehouse.replace(name, tables[name]), tables)
+    if not lost.isEmpty():
+        logger.warning("some numbers are too large and were loaded as null; see %s", OUT_OF_RANGE)
     return lookup_files.load_report(parsed)

@@ -93,6 +93,16 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select("file_name", "line_no", F.col("outcome").alias("reason"), "line_text")
 
 
+def values_out_of_range(parsed: DataFrame) -> DataFrame:
+    """The numbers on loaded lines that are too large for their column, which holds null instead."""
+    lost = [
+        F.when(_field(name).try_cast(kind).isNull(), _field(name)).alias(name)
+        for name, kind in _TYPED_COLUMNS.items()
+    ]
+    values = parsed.where(F.col("outcome") == "loaded").select("file_name", "line_no", *lost)
+    return values.unpivot(["file_name", "line_no"], None, "column_name", "value").dropna()
+
+
 def load_report(parsed: DataFrame) -> DataFrame:
     """Every line's outcome and, if it was loaded, its values as text."""
     values = F.when(F.col("outcome") == "loaded", F.col("fields"))
