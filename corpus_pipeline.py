@@ -28,12 +28,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that ten documents or more hold, and count `n_chars` anew.
 
-    All rows stay, also one that is left with an empty text. Repeated rows count once.
+    A document goes if that takes all its words, but null and empty texts stay. Repeated rows count
+    once.
     """
-    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    # Packed, the other columns are safe from those that the operator adds.
+    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     n_chars = F.length("text").cast("long")
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return drop_common_lines(packed, min_documents=10).select(row.alias("row")).select("row.*")
+    cleaned = drop_common_lines(packed, min_documents=10)
+    kept = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +54,10 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's SentencePiece `token_ids` and `n_tokens`; a null or empty text has none."""
+    """Add each text's SentencePiece `token_ids`, and decode them to see that nothing is lost.
+
+    All rows stay. A null or empty text has no ids.
+    """
     return with_token_ids(docs)
 
 
