@@ -28,6 +28,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size of a file in bytes; None for a folder."""
+    file_system, located = _locate(spark, path)
+    status = file_system.getFileStatus(located)
+    return status.getLen() if status.isFile() else None
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
