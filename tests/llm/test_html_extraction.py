@@ -66,6 +66,7 @@ def test_layouts_that_were_not_among_the_labelled_pages(weights, layout):
 def test_markup_within_the_article_is_resolved(weights):
     page = "<article><p> a\n <b>b</b>c &amp;&#233;&lt;p&gt; 1 < 2</p><ul><li><a>x</a><li>y</ul>"
     assert weights.main_text(page) == "a bc &é<p> 1 < 2\nx\ny"
+    assert weights.main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\N{REPLACEMENT CHARACTER}"
 
 
 def test_the_sample_pages_give_their_articles(spark, sample):

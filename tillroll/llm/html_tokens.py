@@ -23,6 +23,8 @@ HIDING_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?:=|\s*/?$|\s+[\w-]+=)|display:
 # A class such as "has-sidebar" or "tag-cookies" describes the content and names no furniture.
 MODIFIER_CLASS = re.compile(r"""(?<![^\s"'])(?:has|with|no|is|tag|category)[-_]\S*""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # Elements by how they behave.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -86,6 +88,10 @@ def _element(name: str, attributes: str, parent: _Element) -> _Element:
     return element
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
     """The elements, parents first, and each tag or run of text as (element, kind, text)."""
     current = _Element("", None)
@@ -93,7 +99,7 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
 
     def add_text(text: str) -> None:
         current.size += len(text.strip())
-        events.append((current, "#link" if current.in_link else "#word", html.unescape(text)))
+        events.append((current, "#link" if current.in_link else "#word", _decoded(text)))
 
     def close(name: str) -> _Element:
         """End the innermost element of that name, and all that are open inside it."""

@@ -20,7 +20,9 @@ import sentencepiece
 from tillroll.llm.words import as_lists, running_total
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+# A worker remembers about so many encoded chunks, of up to so many characters.
 MAX_REMEMBERED = 400_000
+LONGEST_REMEMBERED = 32
 NEVER = -math.inf
 ESCAPED_BYTE = re.compile(f"[{chr(0xDC80)}-{chr(0xDCFF)}]")
 
@@ -115,7 +117,9 @@ class PieceModel:
                 run = "".join(characters)
                 as_bytes = (self.byte_tokens[byte] for byte in run.encode())
                 ids.extend(self._by_prefix_table(run) if is_known else as_bytes)
-        packed = self._encoded[chunk] = array("i", ids).tobytes()
+        packed = array("i", ids).tobytes()
+        if len(chunk) <= LONGEST_REMEMBERED:
+            self._encoded[chunk] = packed
         return packed
 
     def _by_prefix_table(self, text: str) -> list[int]:
