@@ -59,7 +59,8 @@ def test_odd_rows(spark, model):
         *[(None, "en", 0.5)] * 2,
     ]
     assert_carried_along(judged)
-    assert rows(drop_unidentified(table, model, 0.9), "doc_id", "score") == [(6, "mine"), (7, "mine")]
+    kept = drop_unidentified(table, model, min_score=0.9)
+    assert rows(kept, "doc_id", "score") == [(6, "mine"), (7, "mine")]
     assert with_language(table.limit(0), model).isEmpty()
 
 
