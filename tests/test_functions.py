@@ -2,7 +2,6 @@
 
 import math
 import random
-from datetime import UTC, datetime
 from decimal import Decimal
 from fractions import Fraction
 

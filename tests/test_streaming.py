@@ -25,7 +25,7 @@ def land(target, table, new_rows, name="inbox"):
 
 @pytest.fixture(scope="module")
 def in_three_files(data_dir, tmp_path_factory):
-    """The smallest sample, with its lines scattered over the files and its receipts newest first."""
+    """The smallest sample, with its lines scattered over the files and its receipts reversed."""
     source = tmp_path_factory.mktemp("parts")
     orders = {"raw_transactions": ("id", "ascending"), "raw_receipts": ("created_at", "descending")}
     for table in TABLES:
@@ -110,7 +110,7 @@ def test_an_account_that_turns_hot_later_is_spread_over_tasks(spark, inputs, tar
     sizes = []
 
     def measure(_figures, batch, _batch_no):
-        sizes.extend(row["count"] for row in batch.groupBy(F.spark_partition_id()).count().collect())
+        sizes.extend(size for _, size in batch.groupBy(F.spark_partition_id()).count().collect())
 
     monkeypatch.setattr(RunningFigures, "add", measure)
     with settings(spark, AS_IF_LARGE):

@@ -156,7 +156,8 @@ def test_canonical_performance_merges_spellings_and_enforces_categories(spark, i
         brand_master=[brand("Moo")],
         brand_aliases=[alias("Moo", "mu")],
         category_hierarchy=[category("Milk")],
-        lookup_lines=lookup("brand_ignore", "Misc") + lookup("product_categories", "whole milk,Milk,"),
+        lookup_lines=lookup("brand_ignore", "Misc")
+        + lookup("product_categories", "whole milk,Milk,"),
     )
     assert rows(analytics.canonical_category_performance(spark, source)) == [
         (MARCH, "Milk", "Corner", "Moo", 1, 50.0, 3.0, 4, 25.0),
@@ -287,7 +288,8 @@ def test_a_selection_keeps_the_whole_markets_shares_and_its_order(spark, inputs,
     lines = [bought("ann", "Moo", 1.0), bought("ann", "Emu", 2.0), line(date=date(2026, 2, 1))]
     lines += [bought("bob", "Moo", 5.0, store_name=None)]
     source = inputs(raw_transactions=lines)
-    delivery.export_category_selection(spark, source, target, stores=["Corner"], year_months=[MARCH])
+    chosen = {"stores": ["Corner"], "year_months": [MARCH]}
+    delivery.export_category_selection(spark, source, target, **chosen)
     written = csv_lines(f"{target}/category_selection.csv")
     shown = [(at["brand_name"], at["penetration_pct"], at["category_share_pct"]) for at in written]
     assert shown == [("Emu", "50.0", "25.0"), ("Moo", "50.0", "12.5")]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.config import ACTIVE_DAYS, DEFAULT_AS_OF
 from tillroll.learning import lapse, line_categories, segments
 from tillroll.models.panel import Panel
+from tillroll.storage import files
 from tillroll.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -76,5 +77,6 @@ def predict_panelist_lapse(
     fact = panel.share_fact("user_key", "receipt_id", "date_key", "created_at").fact_transactions
     cutoff = as_of - timedelta(days=ACTIVE_DAYS)
     model = lapse.train(fact, cutoff, lookbacks)
-    model.write().overwrite().save(Warehouse(spark, target).path("lapse_model"))
+    with files.replacing(spark, Warehouse(spark, target).path("lapse_model")) as folder:
+        model.save(folder)
     return lapse.outcomes(fact, cutoff, as_of).join(lapse.predict(fact, model, cutoff), "user_key")
