@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.llm.corpus import components, with_clashing_columns
@@ -51,6 +53,16 @@ def test_deep_trees_keep_their_promised_recall_at_the_threshold():
     assert sum(map(bool, map(set.intersection, first, second[::-1]))) < 0.02 * count
 
 
+@pytest.mark.parametrize("mean_cosine", [0.0, 0.5])
+def test_leaves_have_about_their_size_also_if_vectors_lean_one_way(spark, mean_cosine):
+    random, count, forest = np.random.default_rng(3), 4000, Forest(leaf_size=50)
+    vectors = turned(np.eye(1, 256).repeat(count, axis=0), np.full(count, mean_cosine**0.5), random)
+    depth = spark.range(1).select(forest.depth(F.lit(count), F.lit(mean_cosine))).first()[0]
+    leaves = forest.leaves(from_matrix(vectors), pa.array([7] * count), pa.array([depth] * count))
+    _, sizes = np.unique(leaves.flatten(), return_counts=True)
+    assert 20 < np.average(sizes, weights=sizes) < 100
+
+
 def test_odd_rows(spark):
     given = [
         (1, [1.0, 0.0], 0),

@@ -18,15 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero
-from tillroll.functions.vectors import to_matrix, unit_rows, vector_problem
+from tillroll.functions.vectors import dot, to_matrix, unit_rows, vector_problem
 from tillroll.llm import groups
 from tillroll.llm.steps import batch_function, stored
 from tillroll.llm.words import as_lists, running_total, scramble
 from tillroll.operators.components import connected_components
-from tillroll.operators.joins import per_key, spread
+from tillroll.operators.joins import spread
 
 PLANES_PER_LEVEL = 8
 LEAVES_PER_PRODUCT = 2048
+# For vectors that are more alike than this, further levels cost more than the crowded leaves do.
+MAX_MEAN_COSINE = 0.6
 
 
 @dataclass(frozen=True)
@@ -60,9 +62,10 @@ class Forest:
         gaps = (gap * normal.inv_cdf(0.5 + (step + 0.5) / steps / 2) for step in range(steps))
         return sum(2 * normal.cdf(min(self.margin - half, 0) / middle) for half in gaps) / steps
 
-    def depth(self, vectors: Column) -> Column:
-        """The levels that a tree over so many vectors needs."""
-        levels = F.log(2 / (1 + self.spill), vectors / self.leaf_size)
+    def depth(self, vectors: Column, mean_cosine: Column) -> Column:
+        """The levels for a tree over so many vectors; more if they lean one way and seldom part."""
+        parted = F.acos(F.least(mean_cosine, F.lit(MAX_MEAN_COSINE))) / math.pi
+        levels = F.log(vectors / self.leaf_size) / -F.log1p(-parted / (1 + self.spill))
         return F.greatest(F.ceil(levels), F.lit(0)).cast("int")
 
     def trees(self, depth: int) -> int:
@@ -138,8 +141,20 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
+def _depths(items: DataFrame, forest: Forest) -> DataFrame:
+    """The `depth` of each `scope`. Its mean cosine is the squared length of its mean direction."""
+    length = F.sqrt(dot("vector", "vector")).alias("length")
+    values = items.select("scope", "vector", length).select("*", F.posexplode("vector"))
+    means = values.groupBy("scope", "pos").agg(
+        F.count("*").alias("vectors"), F.avg(F.try_divide("col", "length")).alias("mean")
+    )
+    depth = forest.depth(F.max("vectors"), F.sum(F.pow("mean", 2)))
+    return means.groupBy("scope").agg(depth.alias("depth"))
+
+
 def _leaf_links(items: DataFrame, forest: Forest) -> DataFrame:
-    depths = per_key(items, "scope", forest.depth(F.count("*")).alias("depth"))
+    # Stored, since sums that are added up again after a failure might round to another depth.
+    depths = stored(_depths(items, forest))
     route = batch_function(items.sparkSession, forest.leaves, "array<long>")
     routed = stored(
         items.join(depths, "scope").select(
