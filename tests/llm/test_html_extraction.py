@@ -30,6 +30,7 @@ PAGES = {
     "inset": f"<article><header><h1>Title</h1></header><p>{ONE}<div class='ad-slot'>{OTHER}</div>"
     f"<form><label>Mail</label><input></form><p>{TWO}<footer>Share</footer></article>",
     "unmarked": f"{LINKS}<div><div>{BODY}</div></div>{LINKS}<div>All rights reserved</div>",
+    "link list": f"<div>{BODY}<ul>{f'<li><a href=/more>{text(4, 8)}</a></li>' * 20}</ul></div>",
     "unmarked inset": f"<div class=cookieNotice>{OTHER}</div><div><h1>Title</h1><p>{ONE}</p>"
     f"<aside>{OTHER}</aside><p>{TWO}</p></div>",
     "wrapped": f"<body class=nav-open><form><div class='has-sidebar'>{BODY}</div></form>",

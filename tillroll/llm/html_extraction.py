@@ -40,7 +40,7 @@ def _feature(token: Token) -> Feature:
 
 def _prior_share(zone: str, kind: str) -> float:
     if zone == "unmarked":
-        return {"#word": 0.9, "#link": 0.2, "layout": 0.05}.get(kind, 0.9)
+        return {"#link": 0.05, "a": 0.6, "li": 0.6, "layout": 0.05}.get(kind, 0.9)
     if zone == "article" or (zone == "inset" and kind[0] != "#"):
         return 0.9999
     return 0.0001
