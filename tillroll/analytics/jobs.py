@@ -13,6 +13,7 @@ from tillroll.analytics import baskets, pricing, reach, shares, shoppers, uncert
 from tillroll.config import DEFAULT_AS_OF
 from tillroll.master_data.resolution import MasterData
 from tillroll.models.panel import FACT_AND_PANEL_SIZE, Panel
+from tillroll.storage.scratch import as_table
 from tillroll.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -34,6 +35,7 @@ def canonical_category_performance(
 def manufacturer_share(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Spend, share and reach of each maker's whole portfolio, per month and parent category."""
     panel = Panel.open(spark, source, built=built, stored=FACT_AND_PANEL_SIZE)
+    panel.share_fact("year_month", "parent_category", "brand_name", "user_key", "item_price")
     return shares.manufacturer_share(
         panel.purchases, panel.monthly_panel_size, panel.sources["brand_master"]
     )
@@ -52,6 +54,7 @@ def brand_penetration_by_retailer(
 ) -> DataFrame:
     """Each brand's monthly reach among the shoppers of every retailer group."""
     panel = Panel.open(spark, source, built=built)
+    panel.share_fact("year_month", "store_name", "brand_name", "user_key", "item_price")
     return shares.penetration_by_retailer(panel.purchases, panel.sources["store_lookup"])
 
 
@@ -76,6 +79,8 @@ def regional_retailer_share(
 def category_rollup(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Pivot-ready subtotals with true buyer and trip counts at every level of the hierarchy."""
     panel = Panel.open(spark, source, built=built, stored=FACT_AND_PANEL_SIZE)
+    grain = "year_month", "parent_category", "granular_category", "store_name"
+    panel.share_fact(*grain, "user_key", "receipt_id", "item_price")
     return reach.category_rollup(
         panel.purchases, panel.monthly_panel_size, panel.sources["store_lookup"], panel.dim_category
     )
@@ -85,7 +90,9 @@ def rolling_brand_penetration(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, built: str | None = None
 ) -> DataFrame:
     """Brand penetration and frequency over rolling 3 and 12 months, each buyer counted once."""
-    return reach.rolling_penetration(Panel.open(spark, source, as_of, built).purchases, as_of)
+    panel = Panel.open(spark, source, as_of, built)
+    panel.share_fact("date_key", "brand_name", "user_key", "receipt_id")
+    return reach.rolling_penetration(panel.purchases, as_of)
 
 
 def approx_buyer_reach(
@@ -100,7 +107,8 @@ def promo_detection(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, built: str | None = None
 ) -> DataFrame:
     """The last 90 days' purchases at 80% of their reference price or less: likely promotions."""
-    return pricing.promoted_purchases(Panel.open(spark, source, as_of, built).recent_prices)
+    recent = Panel.open(spark, source, as_of, built).recent_prices.select(*pricing.PROMO_INPUTS)
+    return pricing.promoted_purchases(recent if built else as_table(recent))
 
 
 def approx_reference_prices(

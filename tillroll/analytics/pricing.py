@@ -23,6 +23,8 @@ from tillroll.storage.scratch import checkpoint
 
 # A purchase counts as promoted at this percentage of its baseline price or less.
 PROMO_PERCENT = 80
+# The columns of the fact that finding promoted purchases reads.
+PROMO_INPUTS = ["transaction_id", "date_key", *PRICE_GROUP, "unit_price", "is_discount"]
 
 
 def _is_promoted(baseline: str, promo_percent: int) -> Column:

@@ -226,6 +226,9 @@ def category_override(spark: SparkSession, source: str, learned: str | None = No
     `learned` names a target of `category_auto_confirm`, whose confirmations then count too.
     """
     master = MasterData.open(spark, source, learned)
+    master.panel.share_staged_lines(
+        "transaction_id", "receipt_id", "normalized_name", "granular_category", "parent_category"
+    )
     return master.with_confirmed_categories(master.panel.stg_transactions).select(
         "transaction_id",
         "normalized_name",

@@ -92,9 +92,9 @@ class Panel:
             self._use_fact(as_table(self.purchases.select(*columns)))
         return self
 
-    def share_staged_lines(self) -> "Panel":
-        """Join the lines to their receipts once, for all the models that start from them."""
-        self.stg_transactions = as_table(self.stg_transactions)
+    def share_staged_lines(self, *columns: str) -> "Panel":
+        """Join the lines to their receipts once, keeping these columns or else all of them."""
+        self.stg_transactions = as_table(self.stg_transactions.select(*(columns or ["*"])))
         return self
 
     def _read(self, name: str, warehouse: Warehouse) -> None:
