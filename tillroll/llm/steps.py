@@ -27,14 +27,13 @@ def stored(rows: DataFrame) -> DataFrame:
 
     The table outlives any executor, so the shuffle files that led to it are released at once.
     """
-    spark = rows.sparkSession
-    path, before = scratch.new_folder(spark), spark.conf.get(DROP_SHUFFLE_FILES)
-    spark.conf.set(DROP_SHUFFLE_FILES, True)
+    settings = rows.sparkSession.conf
+    before = settings.get(DROP_SHUFFLE_FILES)
+    settings.set(DROP_SHUFFLE_FILES, True)
     try:
-        rows.write.parquet(path)
+        return scratch.as_table(rows)
     finally:
-        spark.conf.set(DROP_SHUFFLE_FILES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        settings.set(DROP_SHUFFLE_FILES, before)
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, *columns: str) -> DataFrame:
