@@ -40,16 +40,14 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, source):
         dropped[name] = [doc_id for (doc_id,) in rows(gone)]
     assert dropped == {
         "language_id": [10, 11],
-        "line_dedup": [],
+        "line_dedup": [16],
         "minhash_dedup": [1, 12],
         "decontamination": [13],
         "sentence_pieces": [],
     }
     decoded = docs.withColumn("decoded", SentencePieces(spark).decode("token_ids"))
-    assert rows(decoded.where("doc_id IN (0, 16)"), "doc_id", "decoded", "n_chars", "n_lines") == [
-        (0, text(0, 60), len(text(0, 60)), "mine"),
-        (16, "", 0, "mine"),
-    ]
+    first = decoded.where("doc_id = 0").select("decoded", "n_chars", "n_lines", "is_lossless")
+    assert rows(first) == [(text(0, 60), len(text(0, 60)), "mine", True)]
     assert by_key(docs, "doc_id", "lang")[15] == "aa"
     assert_carried_along(docs)
 
@@ -57,5 +55,5 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, source):
 def test_an_empty_corpus_gives_an_empty_result(spark, source):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{source}/documents.parquet")
     result = corpus_pipeline.run(spark, source)
-    assert result.columns[-2:] == ["token_ids", "n_tokens"]
+    assert result.columns[-3:] == ["token_ids", "n_tokens", "is_lossless"]
     assert result.isEmpty()

@@ -38,11 +38,12 @@ def sentence_piece_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
     pieces = SentencePieces(spark)
     documents = read_table(spark, source, "documents")
-    return documents.select("doc_id", pieces.encode("text").alias("ids")).select(
+    ids = F.col("trip.ids")
+    return documents.select("doc_id", pieces.round_trip("text").alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _sha256(pieces.decode("ids")).alias("decoded_sha256"),
+        F.size(ids).cast("long").alias("n_tokens"),
+        _sha256(F.array_join(ids.cast("array<string>"), ",")).alias("ids_sha256"),
+        _sha256(F.col("trip.decoded")).alias("decoded_sha256"),
     )
 
 

@@ -2,12 +2,14 @@
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName
+from tillroll.functions.text import or_empty
 from tillroll.llm.piece_model import PieceModel
-from tillroll.llm.steps import batch_function, share
+from tillroll.llm.steps import batch_function, share, unused_name
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -25,6 +27,12 @@ class SentencePieces:
         self._encode = batch_function(spark, lambda texts: model.value.encode(texts), "array<int>")
         self._decode = batch_function(spark, lambda ids: model.value.decode(ids), "string")
 
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = model.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, model.value.decode(ids)], ["ids", "decoded"])
+
+        self._round_trip = batch_function(spark, there_and_back, "ids array<int>, decoded string")
+
     def encode(self, text: ColumnOrName) -> Column:
         """The ids of a whole text, without begin or end ids; none for a null or empty text."""
         return self._encode(F.make_valid_utf8(text))
@@ -33,14 +41,23 @@ class SentencePieces:
         """The text of the ids; empty for null. A null or foreign id reads as the unknown piece."""
         return self._decode(ids)
 
+    def round_trip(self, text: ColumnOrName) -> Column:
+        """A struct of the text's `ids` and their `decoded` text, made by one Python worker."""
+        return self._round_trip(F.make_valid_utf8(text))
+
 
 def with_token_ids(documents: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Add `token_ids`, the encoding of `text`, and their number `n_tokens`.
+    """Add the `token_ids` of `text`, their number `n_tokens`, and whether they decode to it again.
 
-    Each row is encoded alone and whole, whatever its id and however often it is repeated. A null
-    or empty text has no ids. Equal merges are applied from the left. Other columns are carried
-    along, and an empty table gives an empty result.
+    That is `is_lossless`. Each row is encoded alone and whole, whatever its id and however often
+    it is repeated. A null or empty text has no ids. Equal merges are applied from the left. Other
+    columns are carried along, and an empty table gives an empty result.
     """
-    ids = SentencePieces(documents.sparkSession, model_file).encode("text")
-    encoded = documents.withColumn("token_ids", ids)
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    name, pieces = unused_name(), SentencePieces(documents.sparkSession, model_file)
+    found = F.col(name)
+    added = {
+        "token_ids": found["ids"],
+        "n_tokens": F.size(found["ids"]).cast("long"),
+        "is_lossless": found["decoded"] == or_empty("text"),
+    }
+    return documents.withColumn(name, pieces.round_trip("text")).withColumns(added).drop(name)
