@@ -18,11 +18,21 @@ from tillroll.llm.minhash_dedup import near_duplicate_groups
 from tillroll.llm.sentence_pieces import SentencePieces
 from tillroll.llm.substring_dedup import remove_repeated_substrings
 from tillroll.llm.words import words
+from tillroll.session import parallelism
+from tillroll.storage import files
+
+# The usual size of the blocks of a Parquet file, which cannot be split between tasks.
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The table `<name>.parquet` in the source folder."""
-    return spark.read.parquet(f"{source}/{name}.parquet")
+    """The table `<name>.parquet` in the source folder.
+
+    A single small file would be left to one task, so its rows are dealt out to all.
+    """
+    path = f"{source}/{name}.parquet"
+    rows, size = spark.read.parquet(path), files.file_size(spark, path)
+    return rows.repartition(parallelism(spark)) if size and size <= ROW_GROUP_BYTES else rows
 
 
 def _sha256(text: Column) -> Column:
