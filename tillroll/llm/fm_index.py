@@ -3,6 +3,8 @@
 import numpy as np
 
 LOWER_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+OUTWARDS = np.array([[-1], [1]])
+NEIGHBOURS = 32
 
 
 class BitVector:
@@ -69,7 +71,7 @@ class FmIndex:
 
     def __init__(self, text: np.ndarray, is_copied: np.ndarray):
         order, common = _sort_suffixes(text)
-        self.size = len(text)
+        self.everything = np.array([[0], [len(text)]], np.int32)
         self.transform = WaveletTree(text[order - 1])
         self.copied = BitVector(is_copied[order])
         self.common = np.pad(common, 1).astype(np.min_scalar_type(common.max(initial=0)))
@@ -83,22 +85,33 @@ class FmIndex:
         """For each position of the passages, the longest stretch from there that occurs twice.
 
         Lengths below `min_length` may be understated. Each passage is searched backwards from
-        its end. Where a match cannot grow, it is cut to the longest start that other suffixes
-        share, and searched again from there.
+        its end. Where a match cannot grow, it is cut to the longest start that others share.
         """
         lengths = np.zeros(len(text), np.int32)
         end = np.flatnonzero(text == 0)
         first = np.concatenate([[0], end[:-1] + 1])
-        everything = np.array([[0], [self.size]], np.int32)
-        start, ranges = end, everything.repeat(len(end), axis=1)
+        start, ranges = end.copy(), self.everything.repeat(len(end), axis=1)
         while len(end):
             extended = self.transform.sorted_rank(text[start - 1], ranges)
-            grows = self.occurs_twice(extended)
-            shorter = np.minimum(start + self.common[ranges].max(axis=0), end - 1)
-            end = np.where(grows, end, shorter)
-            start = np.where(grows, start - 1, shorter)
-            ranges = np.where(grows, extended, everything)
+            stuck = np.flatnonzero(~self.occurs_twice(extended))
+            length, is_known, extended[:, stuck] = self._enclosing(ranges[:, stuck])
+            end[stuck] = np.minimum(start[stuck] + length, end[stuck] - 1)
+            resumed = np.where(is_known, start[stuck], end[stuck])
+            start -= 1
+            start[stuck] = resumed
             lengths[start] = np.maximum(lengths[start], end - start)
             going = (start > first) & (end - first >= min_length)
-            first, start, end, ranges = first[going], start[going], end[going], ranges[:, going]
+            first, start, end, ranges = first[going], start[going], end[going], extended[:, going]
         return lengths
+
+    def _enclosing(self, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each range: the length it shares with the next wider one, `is_known`, and that one.
+
+        A range that reaches beyond the `NEIGHBOURS` is not known and must be searched for anew.
+        """
+        length = self.common[ranges].max(axis=0)
+        around = ranges[..., None] + OUTWARDS[..., None] * np.arange(NEIGHBOURS)
+        is_edge = self.common.take(around, mode="clip") < length[:, None]
+        is_known = is_edge.any(axis=2).all(axis=0)
+        wider = ranges + OUTWARDS * is_edge.argmax(axis=2)
+        return length, is_known, np.where(is_known, wider, self.everything)
