@@ -18,12 +18,13 @@ from tillroll.functions import let
 from tillroll.llm.fm_index import FmIndex
 from tillroll.llm.steps import DOCUMENT_KEY, batch_function, document_key, stored, with_findings
 from tillroll.llm.words import WordBatch, as_lists, matches, words
-from tillroll.operators.joins import never_broadcast, per_key, spread
+from tillroll.operators.joins import per_key, spread
 from tillroll.session import parallelism
 
 RUNS_TYPE = "array<struct<start:int, length:int, anchor:long, sightings:int, wording:int>>"
 SPANS_TYPE = "array<struct<start:int, end:int>>"
 PASSAGE_KEY = ["route", "digest"]
+MAX_ANCHOR_SHARE = 0.03
 
 
 def _lowest_in_reach(hashes: np.ndarray, reach: int) -> np.ndarray:
@@ -89,8 +90,8 @@ def _suspect_passages(documents: DataFrame, window: int, shard_words: int) -> Da
     runs_of = batch_function(documents.sparkSession, find_runs, RUNS_TYPE)
     runs = stored(texts.select(*DOCUMENT_KEY, F.inline(runs_of("text"))))
 
-    # A stock phrase can anchor more different passages than a shard should hold.
-    crowded = F.approx_count_distinct("wording", 0.3) * 4 * window > shard_words
+    # A stock phrase can anchor so many different passages that they would unbalance their shard.
+    crowded = F.approx_count_distinct("wording", 0.3) * window > MAX_ANCHOR_SHARE * shard_words
     anchors = per_key(runs, "anchor", F.sum("sightings").alias("seen"), crowded.alias("crowded"))
     wanted = stored(
         runs.join(anchors.where("seen > 1"), "anchor")
