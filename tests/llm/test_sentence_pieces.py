@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.compare import rows
 from tests.llm.corpus import assert_carried_along, documents, text, with_clashing_columns
+from tillroll.llm import piece_model
 from tillroll.llm.piece_model import SPACE, PieceModel
 from tillroll.llm.queries import sentence_piece_round_trip
 from tillroll.llm.sentence_pieces import DEFAULT_MODEL, SentencePieces, with_token_ids
@@ -48,6 +49,15 @@ def test_any_ids_are_decoded_as_the_library_does(models, lists):
     assert decoded == [library.decode(ids) if ids else "" for ids in lists]
 
 
+def test_forgetting_chunks_and_pairs_changes_no_id(models, monkeypatch):
+    monkeypatch.setattr(piece_model, "REMEMBERED_BYTES", 2_000)
+    monkeypatch.setattr(piece_model, "REMEMBERED_PAIRS", 100)
+    own, library = models
+    for seed in range(40):
+        texts = [text(seed % 7, 60), text(seed, 60)]
+        assert own.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_the_digests_of_the_sample_match_the_library(spark, sample, models):
     _, library = models
     table = pq.read_table(f"{sample}/documents.parquet").sort_by("doc_id")

@@ -8,7 +8,6 @@ token of what precedes it. The ids are read off that table backwards.
 
 import math
 import re
-from array import array
 from itertools import groupby, pairwise
 
 import ahocorasick
@@ -20,9 +19,9 @@ import sentencepiece
 from tillroll.llm.words import as_lists, running_total
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-# A worker remembers about so many encoded chunks, of up to so many characters.
-MAX_REMEMBERED = 400_000
-LONGEST_REMEMBERED = 32
+# How much a worker remembers of the chunks it has encoded and the pairs it has tested.
+REMEMBERED_BYTES = 6 << 20
+REMEMBERED_PAIRS = 300_000
 NEVER = -math.inf
 ESCAPED_BYTE = re.compile(f"[{chr(0xDC80)}-{chr(0xDCFF)}]")
 
@@ -61,7 +60,8 @@ class PieceModel:
         self.may_cut[spelled[:-1], spelled[1:]] = False
         self.may_cut[:, 0x80:0xC0] = False
 
-        self._histories, self._compatible, self._encoded = {}, {}, {}
+        self._histories, self._compatible = {}, {}
+        self._memory = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         if self.encode(pa.array([PROBE])).to_pylist() != [source.encode(PROBE)]:
             raise ValueError(f"{model_file} is not plain BPE with byte fallback")
 
@@ -70,17 +70,7 @@ class PieceModel:
         texts = texts.fill_null("").cast(pa.string())
         marked = pc.replace_substring(pc.binary_join_element_wise("", texts, " "), " ", SPACE)
         chunks, text_bounds = self._chunks(pc.if_else(pc.equal(texts, ""), "", marked))
-        distinct = chunks.dictionary_encode()
-        for memory in (self._encoded, self._compatible):
-            if len(memory) > MAX_REMEMBERED:
-                memory.clear()
-        known = self._encoded.get
-        packed = [known(chunk) or self._encode(chunk) for chunk in np.asarray(distinct.dictionary)]
-        of_distinct = as_lists(
-            running_total(np.fromiter(map(len, packed), np.int64, len(packed))) // 4,
-            np.frombuffer(b"".join(packed), np.int32),
-        )
-        of_chunk = of_distinct.take(distinct.indices)
+        of_chunk = self._encode_chunks(chunks)
         return as_lists(of_chunk.offsets.to_numpy()[text_bounds], of_chunk.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -107,20 +97,30 @@ class PieceModel:
         chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
         return chunks, np.searchsorted(cuts, text_starts)
 
-    def _encode(self, chunk: str) -> bytes:
-        """A chunk's ids, packed; a character outside the vocabulary becomes its bytes."""
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of each chunk. Only those that were not seen lately are worked out."""
+        seen, their_ids = self._memory
+        distinct = pa.concat_arrays([seen, chunks]).dictionary_encode()
+        new_ids = map(self._encode, np.asarray(distinct.dictionary[len(seen) :]))
+        ids = pa.concat_arrays([their_ids, pa.array(new_ids, their_ids.type)])
+        # The commonest chunks turn up first, so it is the later ones that are forgotten.
+        is_full = distinct.dictionary.nbytes + ids.nbytes > REMEMBERED_BYTES
+        kept = len(ids) * 2 // 3 if is_full else len(ids)
+        self._memory = distinct.dictionary[:kept], ids[:kept]
+        if len(self._compatible) > REMEMBERED_PAIRS:
+            self._compatible.clear()
+        return ids.take(distinct.indices[len(seen) :])
+
+    def _encode(self, chunk: str) -> list[int]:
+        """A chunk's ids; a character outside the vocabulary becomes its bytes."""
         if self.alphabet.issuperset(chunk):
-            ids = self._by_prefix_table(chunk)
-        else:
-            ids = []
-            for is_known, characters in groupby(chunk, self.alphabet.__contains__):
-                run = "".join(characters)
-                as_bytes = (self.byte_tokens[byte] for byte in run.encode())
-                ids.extend(self._by_prefix_table(run) if is_known else as_bytes)
-        packed = array("i", ids).tobytes()
-        if len(chunk) <= LONGEST_REMEMBERED:
-            self._encoded[chunk] = packed
-        return packed
+            return self._by_prefix_table(chunk)
+        ids = []
+        for is_known, characters in groupby(chunk, self.alphabet.__contains__):
+            run = "".join(characters)
+            as_bytes = (self.byte_tokens[byte] for byte in run.encode())
+            ids.extend(self._by_prefix_table(run) if is_known else as_bytes)
+        return ids
 
     def _by_prefix_table(self, text: str) -> list[int]:
         compatible, nothing = self._compatible, len(self.pieces)

@@ -15,7 +15,7 @@ from tillroll.storage import scratch
 
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-MAX_BATCH_BYTES = 4 << 20
+MAX_BATCH_BYTES = 1 << 20
 SIEVE_WORDS = 1 << 19
 
 # Together these tell documents apart even where ids are null or repeated.
@@ -53,7 +53,10 @@ def batch_function(
     spark.conf.set(BATCH_BYTES, MAX_BATCH_BYTES)
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
-        return compute(*arrays)
+        result = compute(*arrays)
+        # Workers outlive their tasks, and would sit on this memory through all later stages.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(on_batch, returns).asNondeterministic()
 
