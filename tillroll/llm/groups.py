@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import or_zero
 from tillroll.llm.steps import stored
-from tillroll.operators.joins import per_key
 
 TILE = ["bucket", "left_block", "right_block"]
 
@@ -38,27 +38,35 @@ def tiles(members: DataFrame, load: Column, settled: Column) -> DataFrame:
     """Deal each `bucket` out to tiles of bounded size, so that two members meet in just one.
 
     Members are hashed by `node` into blocks whose `load` sums to about 1, and a tile is a pair
-    of blocks. Members that are `settled` need not meet each other, and do not; each bucket must
-    also have one that is not.
+    of blocks. Members that are `settled` need not meet each other, and in a crowded bucket they do
+    not; each bucket must also have one that is not settled.
     """
     members = members.withColumns({"_load": load.cast("decimal(20,8)"), "_settled": settled})
-    is_settled = F.col("_settled")
-    blocks = per_key(
-        members,
-        "bucket",
-        F.ceil(F.sum(F.when(is_settled, 0).otherwise(F.col("_load")))).cast("int").alias("_open"),
-        F.ceil(F.sum(F.when(is_settled, F.col("_load")).otherwise(0))).cast("int").alias("_shut"),
+
+    def blocks(of: Column) -> Column:
+        return F.ceil(F.sum(F.when(of, F.col("_load")).otherwise(0))).cast("int")
+
+    # Crowded buckets are usually few. Stored, they have a size by which Spark can choose the join.
+    crowded = stored(
+        members.groupBy("bucket")
+        .agg(
+            F.sum("_load").alias("_total"),
+            blocks(~F.col("_settled")).alias("_open"),
+            blocks(F.col("_settled")).alias("_shut"),
+        )
+        .where("_total > 1")
     )
-    n_open, n_shut, draw = F.col("_open"), F.col("_shut"), F.hash("node")
-    block = F.when(is_settled, n_open + F.pmod(draw, n_shut)).otherwise(F.pmod(draw, n_open))
-    partners = F.sequence(F.lit(0), F.when(is_settled, n_open).otherwise(n_open + n_shut) - 1)
+    n_open, n_shut = F.coalesce("_open", F.lit(1)), or_zero("_shut")
+    is_shut, draw = F.col("_settled") & (n_shut > 0), F.hash("node")
+    block = F.when(is_shut, n_open + F.pmod(draw, n_shut)).otherwise(F.pmod(draw, n_open))
+    partners = F.sequence(F.lit(0), F.when(is_shut, n_open).otherwise(n_open + n_shut) - 1)
     return (
-        members.join(blocks, "bucket")
+        members.join(crowded, "bucket", "left")
         .withColumn("block", block)
         .withColumn("_partner", F.explode(partners))
         .withColumn("left_block", F.least("block", "_partner"))
         .withColumn("right_block", F.greatest("block", "_partner"))
-        .drop("_load", "_settled", "_open", "_shut", "_partner")
+        .drop("_load", "_settled", "_total", "_open", "_shut", "_partner")
     )
 
 
