@@ -1,7 +1,9 @@
 """Weighting panelists so that the panel resembles the population in the census."""
 
-import math
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,7 @@ CELL = ["gender", "age_range"]
 RAKED_TRAITS = ["gender", "age_range", "household_size"]
 MAX_SWEEPS = 100
 SETTLED_WITHIN = 1e-9
-
-# For each trait, the factor that each answer contributes to a weight.
-Factors = dict[str, dict[str | int, float]]
+CELLS_PER_TASK = 1_000_000
 
 
 def panelists(fact: DataFrame, raw_users: DataFrame, raw_profiles: DataFrame) -> DataFrame:
@@ -61,34 +61,29 @@ class Raking:
     settled: bool
 
 
-def _weight(factors: Factors) -> Column:
-    """A cell's weight: the product of the factors of its answers."""
-    of_trait = (
-        F.map_from_arrays(F.lit(list(answers)), F.lit(list(answers.values())))[F.col(trait)]
-        for trait, answers in factors.items()
-        if answers
-    )
-    return math.prod(of_trait, start=F.lit(UNIT_WEIGHT))
-
-
-def _fit_margins(cells: DataFrame) -> tuple[Factors, int, bool]:
-    """Iterative proportional fitting of the cells to the census margins."""
-    factors: Factors = {trait: {} for trait in RAKED_TRAITS}
+def _fit_margins(cells: DataFrame) -> tuple[Column, int, bool]:
+    """Iterative proportional fitting. A cell's weight is a product of one factor per answer."""
+    factors = {trait: {} for trait in RAKED_TRAITS}
+    of_cell, weight = {}, F.lit(UNIT_WEIGHT)
     for sweep in range(1, MAX_SWEEPS + 1):
-        before = _weight(factors)
+        before = weight
         for trait in RAKED_TRAITS:
-            reached = F.sum(_weight(factors) * F.col("members"))
-            answers = cells.groupBy(trait, f"{trait}_population").agg(F.sum("members"), reached)
-            margins = answers.toDF("answer", "population", "members", "reached").collect()
-            members = sum(margin.members for margin in margins)
-            population = sum(margin.population for margin in margins)
+            by_answer = cells.groupBy(trait, f"{trait}_population")
+            margins = by_answer.agg(F.sum("members"), F.sum(weight * F.col("members"))).collect()
+            if not margins:
+                return weight, sweep, True
+            _, populations, members, _ = zip(*margins, strict=True)
+            scale = sum(members) / sum(populations)
             factors[trait] = {
-                answer: factors[trait].get(answer, 1.0) * members * size / population / weight
-                for answer, size, _, weight in margins
+                answer: factors[trait].get(answer, 1.0) * population * scale / reached
+                for answer, population, _, reached in margins
             }
-        if cells.where(F.abs(_weight(factors) - before) > SETTLED_WITHIN).isEmpty():
-            return factors, sweep, True
-    return factors, MAX_SWEEPS, False
+            entries = map(F.lit, chain.from_iterable(factors[trait].items()))
+            of_cell[trait] = F.create_map(*entries)[F.col(trait)]
+            weight = reduce(mul, of_cell.values())
+        if cells.where(F.abs(weight - before) > SETTLED_WITHIN).isEmpty():
+            return weight, sweep, True
+    return weight, MAX_SWEEPS, False
 
 
 def rake(panelists: DataFrame, census: DataFrame) -> Raking:
@@ -102,8 +97,8 @@ def rake(panelists: DataFrame, census: DataFrame) -> Raking:
     for trait in RAKED_TRAITS:
         cells = cells.join(_populations(census, [trait]).toDF(trait, f"{trait}_population"), trait)
     cells = checkpoint(cells)
-    factors, sweeps, settled = _fit_margins(cells)
-    weights = cells.select(*RAKED_TRAITS, _weight(factors).alias("raked_weight"))
+    weight, sweeps, settled = _fit_margins(cells.coalesce(cells.count() // CELLS_PER_TASK + 1))
+    weights = cells.select(*RAKED_TRAITS, weight.alias("raked_weight"))
     weighted = panelists.join(weights, RAKED_TRAITS, "left")
     return Raking(
         weighted.select(
