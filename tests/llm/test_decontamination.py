@@ -47,6 +47,47 @@ def test_overlaps_equal_brute_force_across_pieces_and_blocks(spark):
     assert rows(found) == expected
 
 
+def covered(words: list[str], items: list[list[str]]) -> set[int]:
+    windows = {tuple(item[at : at + 13]) for item in items for at in range(len(item) - 12)}
+    return {
+        at + step
+        for at in range(len(words) - 12)
+        if any(sum(map(str.__ne__, words[at : at + 13], window)) <= 2 for window in windows)
+        for step in range(13)
+    }
+
+
+def test_spans_equal_brute_force_where_items_share_their_wording(spark):
+    draw, prompt = random.Random(1), prose(1, 24)
+    items = [[*prose(-seed, seed % 9), *prompt, *prose(seed, 12)] for seed in range(100, 120)]
+    items += [["zero"] * 210, items[0], prompt[:13]]
+    texts = [["zero"] * 400, [*prose(2, 20), *prompt[:10], *prose(3, 20)]]
+    for seed in range(10, 30):
+        copied = [*draw.choice(items)[:40], *prose(seed, seed % 4), *draw.choice(items)[-30:]]
+        edited = ["other" if draw.random() < 0.12 else word for word in copied]
+        texts.append([*prose(seed + 500, draw.randint(150, 195)), *edited])
+    marked = mark_contaminated(
+        documents(spark, list(map(" ".join, texts))),
+        documents(spark, list(map(" ".join, items)), "item_id"),
+        SpacedSeeds(block_words=700),
+    ).collect()
+    assert {row.n_overlaps for row in marked} >= {0, 1, 2}
+    for row in marked:
+        expected = covered(texts[row.doc_id], items)
+        assert [at for span in row.overlaps for at in range(*span)] == sorted(expected)
+        assert row.n_overlaps == sum(at - 1 not in expected for at in expected)
+
+
+def test_marking_shuffles_neither_words_nor_pairs_of_documents_and_items(spark, monkeypatch):
+    steps, store = [], decontamination.stored
+    monkeypatch.setattr(decontamination, "stored", lambda step: steps.append(step) or store(step))
+    table = documents(spark, [text(0, 20)])
+    mark_contaminated(table, table.toDF("item_id", "text"))
+    plans = "".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
+    shuffles = re.findall(r"Exchange hashpartitioning\(id_hash.*", plans)
+    assert shuffles and not re.search("words|item|piece", "".join(shuffles))
+
+
 def test_two_substitutions_anywhere_are_found_and_three_are_not(spark):
     item, changes = prose(0, 13), [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = [" ".join("x" if at in gone else item[at] for at in range(13)) for gone in changes]

@@ -3,8 +3,12 @@
 A seed hashes the words under the ones of a mask and ignores those under its zeros. The masks are
 chosen so that, wherever the allowed substitutions fall within a window, one mask fits around them.
 Joining the seeds therefore finds every overlap, and each hit is then verified word by word.
+
+A stock phrase may stand in many items and many documents. Hits are therefore verified in the task
+that finds them, and marking documents shuffles only their overlapping windows, whatever the item.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -13,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import let
-from tillroll.functions.numbers import or_zero
 from tillroll.llm.steps import DOCUMENT_KEY, document_key, stored, unused_name, with_findings
-from tillroll.llm.words import matches
+from tillroll.llm.words import SPANS_TYPE, matches, merged_spans
 
 # Texts are cut into overlapping pieces, so that no row grows with the length of a text.
 PIECE_WORDS = 192
+ALIGNMENT = [*DOCUMENT_KEY, "doc_id", "item_id", "shift"]
 
 
 @dataclass(frozen=True)
@@ -49,6 +53,11 @@ class SpacedSeeds:
         if min(map(len, self.masks)) > self.min_words:
             raise ValueError(f"no mask fits an item of {self.min_words} words")
 
+    @property
+    def reach(self) -> int:
+        """How many words before a seed a window that holds it may start."""
+        return self.window - min(map(len, self.masks))
+
 
 def _pieces(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Each `text` as pieces of `words` with their `offset`; every window lies within a piece."""
@@ -81,60 +90,75 @@ def _with_seeds(pieces: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     return pieces.withColumn("at", F.explode(places)).withColumn("seed", F.explode(hashes))
 
 
-def _verified(pieces: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """The overlapping windows between pieces of documents and one block of pieces of items."""
-    item_seeds = _with_seeds(items, seeds).select("seed", "piece", F.col("at").alias("item_at"))
-    alignments = (
-        _with_seeds(pieces, seeds)
-        .join(F.broadcast(item_seeds), "seed")
-        .select(*pieces.columns, "piece", (F.col("at") - F.col("item_at")).alias("shift"))
-        .distinct()
-    )
-    of_item = {name: f"item_{name}" for name in ("offset", "total", "words")}
-    aligned = alignments.join(F.broadcast(items.withColumnsRenamed(of_item)), "piece")
+def _around(words: str, at: str, back: Column, seeds: SpacedSeeds) -> Column:
+    """The words of all windows that start up to `back` words before a seed."""
+    return F.slice(words, F.col(at) - back + 1, back + seeds.window)
 
-    shift, window = F.col("shift"), F.least("item_total", F.lit(seeds.window))
-    allowed = F.when(window == seeds.window, seeds.substitutions).otherwise(0)
-    first = F.greatest(shift, F.lit(0))
-    end = F.least(F.size("words"), F.size("item_words") + shift)
 
-    def passing(differing: Column) -> Column:
-        def passes(start: Column) -> Column:
-            inside = F.filter(differing, lambda at: (at >= start) & (at < start + window))
-            return (start + window <= end) & (F.size(inside) <= allowed)
+def _item_seeds(items: DataFrame, seeds: SpacedSeeds, fold: bool) -> DataFrame:
+    """Where each `seed` lies in the items; with `fold`, just once for equal surroundings."""
+    back = F.least("at", F.lit(seeds.reach))
+    is_short = F.col("total") < seeds.window
+    surroundings = F.xxhash64(back, is_short, _around("words", "at", back, seeds))
+    placed = _with_seeds(items, seeds).select(
+        "seed", "piece", F.col("at").alias("item_at"), surroundings.alias("surroundings")
+    )
+    if fold:
+        placed = placed.dropDuplicates(["seed", "surroundings"])
+    return placed.drop("surroundings")
 
-        return F.filter(F.sequence(first, end - 1), passes)
 
-    differing = F.filter(
-        F.sequence(first, end - 1), lambda at: F.get("words", at) != F.get("item_words", at - shift)
-    )
-    start = F.col("offset") + F.col("window_start")
-    return aligned.withColumn("window_start", F.explode(let(differing, passing))).select(
+def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The windows from `start` to `end` around each hit that overlap with its item."""
+    back, place = F.least("at", "item_at", F.lit(seeds.reach)), F.col("offset") + F.col("at")
+    aligned = hits.select(
         *DOCUMENT_KEY,
         "doc_id",
         "item_id",
-        (F.col("offset") + shift - F.col("item_offset")).alias("shift"),
-        start.alias("start"),
-        (start + window).alias("end"),
+        (place - F.col("item_offset") - F.col("item_at")).alias("shift"),
+        (place - back).alias("first"),
+        F.least("item_total", F.lit(seeds.window)).alias("window"),
+        _around("words", "at", back, seeds).alias("own"),
+        _around("item_words", "item_at", back, seeds).alias("theirs"),
     )
+    window, size = F.col("window"), F.least(F.size("own"), F.size("theirs"))
+    allowed = F.when(window == seeds.window, seeds.substitutions).otherwise(0)
 
+    def passing(differing: Column) -> Column:
+        def passes(start: Column) -> Column:
+            inside = F.filter(differing, lambda at: (at >= start) & (at < start + window))
+            return (start + window <= size) & (F.size(inside) <= allowed)
 
-def _extent(windows: DataFrame) -> DataFrame:
-    aligned = windows.groupBy(*DOCUMENT_KEY, "doc_id", "item_id", "shift")
-    return aligned.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        return F.filter(F.sequence(F.lit(0), F.lit(seeds.reach)), passes)
+
+    places = F.sequence(F.lit(0), size - 1)
+    differing = F.filter(places, lambda at: F.get("own", at) != F.get("theirs", at))
+    start = F.col("first") + F.col("step")
+    windows = aligned.withColumn("step", F.explode(let(differing, passing)))
+    return windows.select(*ALIGNMENT, start.alias("start"), (start + window).alias("end"))
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _windows(
+    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, fold: bool
+) -> Iterator[DataFrame]:
+    """The overlapping windows for each block of items; with `fold`, not with all their items."""
     items = _pieces(benchmark.select("item_id", "text").distinct(), seeds)
     items = stored(items.withColumn("piece", F.monotonically_increasing_id()))
     blocks = (items.agg(F.sum(F.size("words"))).first()[0] or 0) // seeds.block_words + 1
-    pieces = _pieces(documents.select(*document_key(), "doc_id", "text"), seeds).drop("total")
-
-    def search(block: int) -> DataFrame:
+    pieces = _pieces(documents.select(*document_key(), "doc_id", "text"), seeds)
+    of_item = {name: f"item_{name}" for name in ("offset", "total", "words")}
+    for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("piece"), F.lit(blocks)) == block)
-        return stored(_extent(_verified(pieces, chosen, seeds)))
+        hits = (
+            _with_seeds(pieces, seeds)
+            .join(F.broadcast(_item_seeds(chosen, seeds, fold)), "seed")
+            .join(F.broadcast(chosen.withColumnsRenamed(of_item)), "piece")
+        )
+        yield _verified(hits, seeds)
 
-    return _extent(reduce(DataFrame.unionByName, map(search, range(blocks))))
+
+def _extent(windows: DataFrame) -> DataFrame:
+    return windows.groupBy(*ALIGNMENT).agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
 def find_overlaps(
@@ -144,31 +168,42 @@ def find_overlaps(
 
     `start` and `end` (excluded) number the document's words from the first overlapping window to
     the last, and `item_start` is the item's word at `start`. Repeated rows are reported once.
+    Wording that several items share is reported for each of them.
     """
-    found = _overlaps(documents, benchmark, seeds or SpacedSeeds())
+    blocks = _windows(documents, benchmark, seeds or SpacedSeeds(), fold=False)
+    found = _extent(reduce(DataFrame.union, (stored(_extent(windows)) for windows in blocks)))
     item_start = (F.col("start") - F.col("shift")).alias("item_start")
     return found.select("doc_id", "item_id", "start", "end", item_start)
 
 
-def _with_overlap_count(
+def _with_spans(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None, name: str
 ) -> DataFrame:
-    counts = _overlaps(documents, benchmark, seeds or SpacedSeeds()).groupBy(*DOCUMENT_KEY).count()
-    return with_findings(documents, stored(counts), lambda found: {name: or_zero(found["count"])})
+    blocks = _windows(documents, benchmark, seeds or SpacedSeeds(), fold=True)
+    span = F.struct("start", "end").alias("span")
+    found = (stored(windows.select(*DOCUMENT_KEY, span).distinct()) for windows in blocks)
+    gathered = reduce(DataFrame.union, found).groupBy(*DOCUMENT_KEY)
+    spans = gathered.agg(merged_spans(F.collect_set("span")).alias("spans"))
+    nothing = F.array().cast(SPANS_TYPE)
+    return with_findings(
+        documents, stored(spans), lambda own: {name: F.coalesce(own["spans"], nothing)}
+    )
 
 
 def mark_contaminated(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None
 ) -> DataFrame:
-    """Add to each row its number of alignments with benchmark items, and `contaminated`.
+    """Add to each row the `overlaps` with the benchmark, `n_overlaps` and `contaminated`.
 
-    The number is `n_overlaps`. Null, empty and short texts are clean, on either side, and long
-    ones are searched whole. Ids may be null. Repeated documents are each marked, and a repeated
-    item counts once. Other columns are carried along. With an empty benchmark all rows are clean,
-    and no documents give an empty result.
+    `overlaps` are the spans that overlapping windows cover (word numbers from 0, the end
+    excluded), joined where they touch. Null, empty and short texts are clean, on either side, and
+    long ones are searched whole. Ids may be null. Repeated documents are each marked, and wording
+    that items share counts once. Other columns are carried along. With an empty benchmark all rows
+    are clean, and no documents give an empty result.
     """
-    counted = _with_overlap_count(documents, benchmark, seeds, "n_overlaps")
-    return counted.withColumn("contaminated", F.col("n_overlaps") > 0)
+    count = F.size("overlaps").cast("long")
+    marked = _with_spans(documents, benchmark, seeds, "overlaps")
+    return marked.withColumns({"n_overlaps": count, "contaminated": count > 0})
 
 
 def drop_contaminated(
@@ -176,4 +211,4 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `mark_contaminated` finds clean, with their columns unchanged."""
     name = unused_name()
-    return _with_overlap_count(documents, benchmark, seeds, name).where(F.col(name) == 0).drop(name)
+    return _with_spans(documents, benchmark, seeds, name).where(F.size(name) == 0).drop(name)

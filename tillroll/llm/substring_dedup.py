@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from tillroll.functions import let
 from tillroll.llm.fm_index import FmIndex
 from tillroll.llm.steps import DOCUMENT_KEY, batch_function, document_key, stored, with_findings
-from tillroll.llm.words import WordBatch, as_lists, matches, words
+from tillroll.llm.words import SPANS_TYPE, WordBatch, as_lists, matches, merged_spans, words
 from tillroll.operators.joins import per_key, spread
 from tillroll.session import parallelism
 
 RUNS_TYPE = "array<struct<start:int, length:int, anchor:long, sightings:int, wording:int>>"
-SPANS_TYPE = "array<struct<start:int, end:int>>"
 PASSAGE_KEY = ["route", "digest"]
 MAX_ANCHOR_SHARE = 0.03
 
@@ -126,18 +125,6 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     return found.append_column("offset", [offsets]).append_column("matched", [lengths[starts]])
 
 
-def _merged(spans: Column) -> Column:
-    """Overlapping and touching spans joined into one, in order."""
-
-    def merge(starts: Column, ends: Column) -> Column:
-        opening = F.filter(starts, lambda at, i: (i == 0) | (F.get(ends, i - 1) < at))
-        closing = F.filter(ends, lambda at, i: F.coalesce(at < F.get(starts, i + 1), F.lit(True)))
-        return F.arrays_zip(opening, closing).cast(SPANS_TYPE)
-
-    both = F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"]))
-    return let(both, lambda edges: merge(edges[0], edges[1]))
-
-
 def _repeated_spans(documents: DataFrame, window: int, shard_words: int) -> DataFrame:
     """The `spans` of repeated words for each `DOCUMENT_KEY` that has any."""
     passages = stored(_suspect_passages(documents, window, shard_words))
@@ -162,7 +149,7 @@ def _repeated_spans(documents: DataFrame, window: int, shard_words: int) -> Data
         passages.join(stored(intervals), PASSAGE_KEY)
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_set(span).alias("spans"))
-        .withColumn("spans", _merged(F.col("spans")))
+        .withColumn("spans", merged_spans(F.col("spans")))
     )
 
 

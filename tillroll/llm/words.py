@@ -7,9 +7,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import ColumnOrName
+from tillroll.functions import ColumnOrName, let
 from tillroll.functions.text import or_empty
 
+SPANS_TYPE = "array<struct<start:int, end:int>>"
+
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """All matches of a pattern; a null text has none."""
@@ -32,6 +34,18 @@ def letter_word_counts(documents: DataFrame, *groups: str) -> DataFrame:
     return found.groupBy(*groups, "word").count()
 
 
+def merged_spans(spans: Column) -> Column:
+    """Overlapping and touching spans of words joined into one, in order, as `SPANS_TYPE`."""
+
+    def merge(starts: Column, ends: Column) -> Column:
+        opening = F.filter(starts, lambda at, i: (i == 0) | (F.get(ends, i - 1) < at))
+        closing = F.filter(ends, lambda at, i: F.coalesce(at < F.get(starts, i + 1), F.lit(True)))
+        return F.arrays_zip(opening, closing).cast(SPANS_TYPE)
+
+    both = F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"]))
+    return let(both, lambda edges: merge(edges[0], edges[1]))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit values in which every bit affects every other (SplitMix64)."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
