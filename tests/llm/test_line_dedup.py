@@ -1,12 +1,15 @@
 """Common lines go, and deleting documents from the index undoes their insertion."""
 
+import shutil
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.compare import by_key, rows
 from tests.llm.corpus import assert_carried_along, documents, with_clashing_columns
+from tillroll.llm import line_dedup
 from tillroll.llm.cuckoo import CuckooFilter, FilterFullError
 from tillroll.llm.line_dedup import LineIndex, drop_common_lines
 
@@ -55,6 +58,26 @@ def test_deleting_documents_undoes_their_insertion(spark, target):
     assert_holds([*first, second[1]])
 
 
+def test_a_compacted_index_stands_alone_and_stays_reversible(spark, tmp_path, monkeypatch):
+    given = [(1, "menu\nhelp"), (2, "menu\nown"), (3, "help\nwithdrawn")]
+    everything = documents(spark, given)
+    index = LineIndex(spark, str(tmp_path / "old"), min_documents=2, shards=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(line_dedup, "MAX_UPDATES", 1)
+        index.insert(everything)
+        index.delete(documents(spark, [(3, None)]))
+    (full,) = Path(index.folder).glob("*-full")
+    assert spark.read.parquet(f"{full}/documents").count() == 2
+    assert rows(spark.read.parquet(f"{full}/counts"), "change") == [(1,), (1,), (2,)]
+
+    alone = LineIndex(spark, str(tmp_path / "new"), min_documents=2, shards=2)
+    shutil.copytree(full, Path(alone.folder, full.name))
+    assert by_key(alone.clean(everything), "doc_id", "text") == cleaned(given, given[:2])
+    alone.insert(everything)
+    alone.delete(documents(spark, [(2, None)]))
+    assert by_key(alone.clean(everything), "doc_id", "text") == cleaned(given, given[::2])
+
+
 def test_a_stopped_update_leaves_the_index_as_it_was(spark, target, monkeypatch):
     index, table = LineIndex(spark, target, min_documents=2), documents(spark, ["menu"] * 2)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -32,6 +32,7 @@ TABLES = {
     "counts": "key binary, change long",
     "filters": "shard int, filter binary",
 }
+MAX_UPDATES = 32
 
 
 def _line_keys(texts: pa.Array) -> pa.Array:
@@ -75,13 +76,26 @@ def _probe_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield pa.record_batch({"key": keys.filter(cuckoo.may_contain(_as_numbers(keys)))})
 
 
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("key").agg(F.sum("change").alias("change"))
+
+
+def _still_held(changes: DataFrame) -> DataFrame:
+    """The documents that were inserted more often than deleted."""
+    summed = changes.groupBy(*DOCUMENT_KEY).agg(
+        F.any_value("keys").alias("keys"), F.sum("change").alias("change")
+    )
+    return summed.where("change > 0")
+
+
 class LineIndex:
     """The lines of the documents inserted so far, stored under `folder`.
 
     A line is common if at least `min_documents` documents hold it. Each update adds a folder with
     its own documents, its changes to the counts, and the filters. It counts only once the filters
-    are complete, so a stopped update leaves the index as it was. Updates must not run side by
-    side. An index is tied to its two parameters; other values address another index.
+    are complete, so a stopped update leaves the index as it was. More than `MAX_UPDATES` are
+    compacted into one. Updates must not run side by side. An index is tied to its two parameters;
+    other values address another index.
     """
 
     def __init__(
@@ -103,6 +117,18 @@ class LineIndex:
         """Forget the documents with these `doc_id`s, if held; their texts are not needed."""
         self._apply(self._held(documents), change=-1)
 
+    def compact(self) -> None:
+        """Sum the updates into one folder, named `-full`, that holds nothing of deleted documents.
+
+        Earlier folders are never read again and may be expired.
+        """
+        if len(earlier := self._updates()) < 2:
+            return
+        update = f"{self._next_folder(earlier)}-full"
+        self._write("documents", update, _still_held(self._read("documents", earlier)))
+        self._write("counts", update, _totals(self._read("counts", earlier)).where("change > 0"))
+        self._write("filters", update, self._read("filters", earlier[-1:]))
+
     def clean(self, documents: DataFrame) -> DataFrame:
         """Each row without its common lines, with `n_lines` (before) and `n_dropped`.
 
@@ -133,24 +159,18 @@ class LineIndex:
     def _held(self, documents: DataFrame) -> DataFrame:
         """The index's documents that have one of these ids, with their `keys`."""
         ids = documents.select(document_key()[0]).distinct()
-        return (
-            self._read("documents", self._updates())
-            .join(ids, "id_hash", "left_semi")
-            .groupBy(*DOCUMENT_KEY)
-            .agg(F.any_value("keys").alias("keys"), F.sum("change").alias("change"))
-            .where("change > 0")
-        )
+        changes = self._read("documents", self._updates())
+        return _still_held(changes.join(ids, "id_hash", "left_semi"))
 
     def _common(self, counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("key").agg(F.sum("change").alias("total"))
-        return totals.where(F.col("total") >= self.min_documents).select("key")
+        return _totals(counts).where(F.col("change") >= self.min_documents).select("key")
 
     def _apply(self, documents: DataFrame, change: int) -> None:
         earlier = self._updates()
-        update = f"{self.folder}/update-{len(earlier):08d}-{uuid4().hex}"
+        update = self._next_folder(earlier)
         self._write("documents", update, documents.withColumn("change", F.lit(change).cast("long")))
         lines = self._read("documents", [update]).select(F.explode("keys").alias("key"), "change")
-        self._write("counts", update, lines.groupBy("key").agg(F.sum("change").alias("change")))
+        self._write("counts", update, _totals(lines))
 
         crossings = self._crossings(self._read("counts", earlier), self._read("counts", [update]))
         filters = stored(self._updated_filters(crossings, self._read("filters", earlier[-1:])))
@@ -162,6 +182,8 @@ class LineIndex:
             rebuilt = self._updated_filters(entering, self._read("filters", []))
             filters = filters.dropna().unionByName(rebuilt)
         self._write("filters", update, filters)
+        if len(earlier) >= MAX_UPDATES:
+            self.compact()
 
     def _crossings(self, counts: DataFrame, changes: DataFrame) -> DataFrame:
         """The keys that the changes move across the threshold, and whether each now `is_common`."""
@@ -179,9 +201,15 @@ class LineIndex:
         )
 
     def _updates(self) -> list[str]:
-        """The folders of the completed updates, oldest first."""
+        """The folders of the completed updates from the last compaction on, oldest first."""
         markers = files.glob(self.spark, f"{self.folder}/update-*/filters/_SUCCESS")
-        return [marker.removesuffix("/filters/_SUCCESS") for marker in markers]
+        folders = [marker.removesuffix("/filters/_SUCCESS") for marker in markers]
+        full = [at for at, folder in enumerate(folders) if folder.endswith("-full")]
+        return folders[max(full, default=0) :]
+
+    def _next_folder(self, earlier: list[str]) -> str:
+        number = int(earlier[-1].rpartition("/")[2].split("-")[1]) + 1 if earlier else 0
+        return f"{self.folder}/update-{number:08d}-{uuid4().hex}"
 
     def _read(self, table: str, updates: list[str]) -> DataFrame:
         if not updates:
