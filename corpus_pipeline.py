@@ -4,6 +4,9 @@ Every stage but the last returns the columns of its input. Any column may be nul
 empty or very long, rows may repeat and the table may be empty; each stage says what it does then.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,9 @@ from tillroll.llm.minhash import MinHash
 from tillroll.llm.minhash_dedup import drop_near_duplicates
 from tillroll.llm.queries import read_table
 from tillroll.llm.sentence_pieces import with_token_ids
-from tillroll.llm.steps import stored
+from tillroll.llm.steps import releasing_shuffles
+from tillroll.session import build_session
+from tillroll.storage.warehouse import Warehouse
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +75,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, storing each result in the shared folder."""
+def run(
+    spark: SparkSession, sf_dir: str, target: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to the table `documents`, storing each result as `<target>/<stage>`.
+
+    The default target is a new place in the shared folder. One that already holds results is
+    refused, unless `resume` says that they are those of a stopped run on the same input. Its
+    finished stages are then skipped.
+    """
+    results = Warehouse(spark, target)
+    if not resume and any(results.has(name) for name, _ in STAGES):
+        raise FileExistsError(f"{target} holds an earlier run; resume it or name another folder")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        resume = resume and results.has(name)
+        if resume:
+            docs = results.read(name)
+        else:
+            kept = stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                docs = results.replace(name, kept)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description="From raw documents to training tokens.")
+    parser.add_argument("--source", required=True, help="folder of the documents and benchmark")
+    parser.add_argument("--target", required=True, help="folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the last finished stage")
+    options = parser.parse_args(arguments)
+    spark = build_session("tillroll corpus pipeline")
+    run(spark, options.source, options.target, options.resume)
+    for name, _ in STAGES:
+        print(f"{name}: {Warehouse(spark, options.target).read(name).count()} documents")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,8 @@
 """Each stage's decisions take effect, and odd rows pass through all of them."""
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.compare import by_key, rows
@@ -52,6 +54,24 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, source):
     assert_carried_along(docs)
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, source, target, monkeypatch):
+    documents(spark, ["a", "b", "c"]).write.parquet(f"{source}/documents.parquet")
+
+    def without(doc_id: int):
+        return lambda _spark, docs, _source: docs.where(F.col("doc_id") != doc_id)
+
+    def failing(_spark, docs, _source):
+        return docs.withColumn("text", F.raise_error(F.lit("power cut")).cast("string"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", without(0)), ("second", failing)])
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run(spark, source, target)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, source, target)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", without(1))])
+    assert rows(corpus_pipeline.run(spark, source, target, resume=True)) == [(2, "c")]
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, source):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{source}/documents.parquet")
     result = corpus_pipeline.run(spark, source)

@@ -1,7 +1,8 @@
 """The Spark plumbing that the corpus operators share."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -22,18 +23,21 @@ SIEVE_WORDS = 1 << 19
 DOCUMENT_KEY = ["id_hash", "text_hash"]
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write the rows as Parquet to the shared folder and return them as stored.
-
-    The table outlives any executor, so the shuffle files that led to it are released at once.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(DROP_SHUFFLE_FILES)
-    settings.set(DROP_SHUFFLE_FILES, True)
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files behind a write at once; the table outlives any executor."""
+    before = spark.conf.get(DROP_SHUFFLE_FILES)
+    spark.conf.set(DROP_SHUFFLE_FILES, True)
     try:
-        return scratch.as_table(rows)
+        yield
     finally:
-        settings.set(DROP_SHUFFLE_FILES, before)
+        spark.conf.set(DROP_SHUFFLE_FILES, before)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write the rows as Parquet to the shared folder and return them as stored."""
+    with releasing_shuffles(rows.sparkSession):
+        return scratch.as_table(rows)
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, *columns: str) -> DataFrame:
