@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import AS_IF_LARGE, assert_matches_sql, rows, settings
 from tests.inputs import UPLOADED, brand, line, receipt, text_vector, user, write_table
+from tillroll.models.incremental import IncrementalFact
 from tillroll.sources.schemas import TABLES
+from tillroll.sources.tables import Sources
 from tillroll.sql_definitions import definition
 from tillroll.storage.keyed_table import KeyedTable
+from tillroll.storage.scratch import checkpoint
+from tillroll.storage.warehouse import Warehouse
 from tillroll.streaming import jobs
 from tillroll.streaming.distinct import RunningFigures
 
@@ -118,6 +122,24 @@ def test_an_account_that_turns_hot_later_is_spread_over_tasks(spark, inputs, tar
     assert sum(sizes) == len(later) > 6 * max(sizes)
 
 
+def test_a_hot_account_in_a_batch_of_the_fact_is_spread(spark, inputs, target, monkeypatch):
+    lines = [
+        line(user_id=str(n % 5000 if n % 3 else 0), receipt_id=str(n % 5000), item_price=n / 100)
+        for n in range(60_000)
+    ]
+    sources, sizes = Sources(spark, inputs(raw_transactions=lines)), []
+
+    def measure(_fact, judged, _batch_no):
+        tasks = checkpoint(judged).groupBy(F.spark_partition_id()).count()
+        sizes.extend(size for _, size in tasks.collect())
+
+    monkeypatch.setattr(IncrementalFact, "_store", measure)
+    fact = IncrementalFact(Warehouse(spark, target), sources["raw_receipts"], sources["raw_users"])
+    with settings(spark, AS_IF_LARGE):
+        fact.apply(sources["raw_transactions"], 1)
+    assert sum(sizes) == len(lines) > 6 * max(sizes)
+
+
 def test_a_late_line_corrects_its_day_without_counting_its_buyer_again(spark, inputs, target):
     source = inputs(raw_transactions=[line(store_name=None), line(date=date(2053, 1, 1))])
     jobs.stream_daily_category_store(spark, source, target)
@@ -162,6 +184,18 @@ def test_a_line_enters_the_streamed_fact_once_its_receipt_is_completed(spark, in
         assert rows(fact, "transaction_id") == [("product",)]
 
 
+def test_a_recheck_withdraws_lapsed_lines_until_they_qualify_again(spark, inputs, target):
+    lines = [line(id="stays"), line(id="reopened", receipt_id="r2"), line(id="left", user_id="bob")]
+    source = inputs(raw_transactions=lines)
+    assert jobs.stream_fact_upsert(spark, source, target, recheck=True).count() == 3
+    write_table(f"{source}/raw_users.parquet", "raw_users", [user("ann")])
+    for status, expected in ("PROCESSING", ["stays"]), ("COMPLETED", ["reopened", "stays"]):
+        receipts = [receipt(id="r1"), receipt(id="r2", status=status)]
+        write_table(f"{source}/raw_receipts.parquet", "raw_receipts", receipts)
+        fact = jobs.stream_fact_upsert(spark, source, target, recheck=True)
+        assert rows(fact, "transaction_id") == [(key,) for key in expected]
+
+
 def test_either_side_of_a_pair_may_come_at_any_time(spark, inputs, target):
     week, tick = timedelta(days=7), timedelta(microseconds=1)
     # During this week the month ends, and clocks in the session's time zone go back.

@@ -27,6 +27,7 @@ OPTIONS = {
     "year_months": {"nargs": "+", "help": "months to include, such as 2026-03 (default: all)"},
     "interval": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "batch_bytes": {"type": int, "help": "the most input that one batch of a stream takes"},
+    "recheck": {"action": "store_true", "help": "drop lines whose receipt or panelist has lapsed"},
     "learned": {"help": "target whose stored aliases and product categories count too"},
     "threshold": {"type": float, "help": "the cosine from which a match needs no review"},
     "brands": {"type": int, "help": "how many of the nearest brands to rerank"},

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import calendar_month
 from tillroll.functions.numbers import or_false
 from tillroll.models import facts, staging
+from tillroll.operators.joins import per_key
 from tillroll.operators.ranking import first_per_group
 from tillroll.storage.keyed_table import REMOVED
 from tillroll.storage.scratch import checkpoint
@@ -72,6 +73,19 @@ class IncrementalFact:
             if not admitted.isEmpty():
                 self._store(admitted)
 
+    def withdraw_lapsed(self) -> None:
+        """Make lines wait again whose receipt is no longer completed or whose panelist is gone.
+
+        This reads the ids of all stored lines, so it suits a daily run rather than every batch.
+        """
+        if self.table.exists():
+            in_fact = self.table.read().dropna(subset="user_key")
+            ids = in_fact.select(*self.table.keys, "receipt_id", "user_id")
+            lapsed = checkpoint(self._with_user_key(ids).where(F.isnull("user_key")))
+            if not lapsed.isEmpty():
+                nobody = F.lit(None).cast("string")
+                self._store(self.table.lookup(lapsed).withColumn("user_key", nobody))
+
     def read(self) -> DataFrame:
         """The current fact rows, with the batches that brought each line and its latest version."""
         lines = self.table.read().dropna(subset="user_key")
@@ -90,16 +104,24 @@ class IncrementalFact:
 
     def _judged(self, lines: DataFrame) -> DataFrame:
         """Add `user_key`, which is null unless the line belongs in the fact."""
-        # Cut down to the lines at hand first, so that a small batch shuffles neither table.
+        own_key = F.when(staging.is_product_line(), F.col("user_key"))
+        return self._with_user_key(lines).withColumn("user_key", own_key)
+
+    def _with_user_key(self, lines: DataFrame) -> DataFrame:
+        """Add `user_key`, which is null unless the receipt is completed and the panelist known."""
+
+        def at_hand(table: DataFrame, key: str, value: str) -> DataFrame:
+            # Cut down to these lines first, so that a small batch shuffles neither table.
+            wanted = table.join(lines.select(key).distinct(), key, "left_semi")
+            return per_key(wanted, key, F.max(value).alias(value))
+
         completed = staging.completed_receipt_ids(self.raw_receipts)
-        completed = completed.join(lines.select("receipt_id").distinct(), "receipt_id", "left_semi")
+        completed = completed.withColumn("is_completed", F.lit(True))
         users = facts.user_keys(self.raw_users)
-        users = users.join(lines.select("user_id").distinct(), "user_id", "left_semi")
-        belongs = staging.is_product_line() & F.col("is_completed")
         return (
-            lines.join(completed.withColumn("is_completed", F.lit(True)), "receipt_id", "left")
-            .join(users, "user_id", "left")
-            .withColumn("user_key", F.when(belongs, F.col("user_key")))
+            lines.join(at_hand(completed, "receipt_id", "is_completed"), "receipt_id", "left")
+            .join(at_hand(users, "user_id", "user_key"), "user_id", "left")
+            .withColumn("user_key", F.when(F.col("is_completed"), F.col("user_key")))
             .drop("is_completed")
         )
 

@@ -42,15 +42,18 @@ def stream_fact_upsert(
     target: str | None = None,
     interval: str | None = None,
     batch_bytes: int = BATCH_BYTES,
+    recheck: bool = False,
 ) -> DataFrame:
     """Keep the fact table current from a stream of new and corrected lines, without rebuilds.
 
     Its files go to `changes_inbox`, since the other streams would count a correction as a new line.
+    `recheck` first takes out the lines of deleted panelists and of receipts that are no longer
+    completed, which costs a scan of the stored ids.
     """
     sources, runner = Sources(spark, source), StreamRunner(Warehouse(spark, target), interval)
     inbox = runner.warehouse.path("changes_inbox")
     lines = arrivals(sources, "raw_transactions", inbox, batch_bytes)
-    return live_tables.current_fact(runner, lines, sources)
+    return live_tables.current_fact(runner, lines, sources, recheck)
 
 
 def stream_daily_category_store(

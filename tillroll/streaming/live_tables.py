@@ -50,11 +50,14 @@ def staged_lines(runner: StreamRunner, raw_lines: DataFrame, raw_receipts: DataF
     return pairing.paired.read()
 
 
-def current_fact(runner: StreamRunner, raw_lines: DataFrame, sources: Sources) -> DataFrame:
+def current_fact(
+    runner: StreamRunner, raw_lines: DataFrame, sources: Sources, recheck: bool = False
+) -> DataFrame:
     """Merge new and corrected lines into the stored fact; the last updated version counts.
 
     Lines that wait for their receipt or panelist are judged again at the start of each run, and
-    before each batch of a stream that runs on.
+    before each batch of a stream that runs on. With `recheck`, a run starts by judging the lines in
+    the fact again too.
     """
 
     def fact() -> IncrementalFact:
@@ -65,6 +68,8 @@ def current_fact(runner: StreamRunner, raw_lines: DataFrame, sources: Sources) -
             fact().admit_waiting()
         fact().apply(batch, batch_no)
 
+    if recheck:
+        fact().withdraw_lapsed()
     fact().admit_waiting()
     runner.for_each_batch("current_fact", raw_lines, merge, fact().table)
     return fact().read().drop("first_batch", "last_batch")
