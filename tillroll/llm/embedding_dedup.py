@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import or_zero
 from tillroll.functions.vectors import dot, to_matrix, unit_rows, vector_problem
 from tillroll.llm import groups
+from tillroll.llm.arrays import as_lists, running_total, scramble
 from tillroll.llm.steps import batch_function, stored
-from tillroll.llm.words import as_lists, running_total, scramble
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import spread
 

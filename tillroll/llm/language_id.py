@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.arrays import running_total
 from tillroll.llm.steps import batch_function, share, stored, unused_name, with_fields
-from tillroll.llm.words import letter_word_counts, letter_words, running_total
+from tillroll.llm.words import letter_word_counts, letter_words
 from tillroll.operators.joins import per_key, spread
 
 UNDETERMINED = "und"

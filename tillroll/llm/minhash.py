@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.functions.vectors import from_matrix
-from tillroll.llm.words import WordBatch, running_total
+from tillroll.llm.arrays import running_total
+from tillroll.llm.words import WordBatch
 
 SKETCH_TYPE = "n_shingles long, signature array<long>, bands array<long>"
 

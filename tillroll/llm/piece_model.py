@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from tillroll.llm.words import as_lists, running_total
+from tillroll.llm.arrays import as_lists, running_total
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 # How much a worker remembers of the chunks it has encoded and the pairs it has tested.

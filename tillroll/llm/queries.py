@@ -15,6 +15,7 @@ from tillroll.llm.language_id import fit_languages, with_language
 from tillroll.llm.line_dedup import drop_common_lines
 from tillroll.llm.minhash import MinHash
 from tillroll.llm.minhash_dedup import near_duplicate_groups
+from tillroll.llm.nearest_neighbours import build_index, nearest_neighbours
 from tillroll.llm.sentence_pieces import SentencePieces
 from tillroll.llm.substring_dedup import remove_repeated_substrings
 from tillroll.llm.words import words
@@ -105,3 +106,10 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     documents = read_table(spark, source, "documents")
     judged = with_language(documents, fit_languages(documents.where(fold != 2)))
     return judged.select("doc_id", fold.eqNullSafe(2).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """For every hundredth id, the ten embeddings found nearest to its own among all others."""
+    embeddings = read_table(spark, source, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 100 == 0)
+    return nearest_neighbours(queries, build_index(embeddings), count=10)

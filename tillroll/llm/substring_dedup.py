@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import let
+from tillroll.llm.arrays import as_lists
 from tillroll.llm.fm_index import FmIndex
 from tillroll.llm.steps import DOCUMENT_KEY, batch_function, document_key, stored, with_findings
-from tillroll.llm.words import SPANS_TYPE, WordBatch, as_lists, matches, merged_spans, words
+from tillroll.llm.words import SPANS_TYPE, WordBatch, matches, merged_spans, words
 from tillroll.operators.joins import per_key, spread
 from tillroll.session import parallelism
 

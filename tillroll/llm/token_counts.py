@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero
+from tillroll.llm.arrays import as_lists
 from tillroll.llm.steps import stored
-from tillroll.llm.words import as_lists
 from tillroll.operators.joins import spread
 
 BLOCK = ["path", "block_start"]

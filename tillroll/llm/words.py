@@ -1,5 +1,7 @@
 """Splitting texts into words: as column expressions, and for whole Arrow batches inside tasks."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,8 +9,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import ColumnOrName, let
+from tillroll.functions import ColumnOrName, as_column, let
 from tillroll.functions.text import or_empty
+from tillroll.llm.arrays import running_total, scramble
 
 SPANS_TYPE = "array<struct<start:int, end:int>>"
 
@@ -23,6 +26,15 @@ def words(text: ColumnOrName) -> Column:
     return matches(text, r"\S+")
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """The text with A-Z in lower case and all other letters as they are."""
+    text, lowered = as_column(text), F.lower(text)
+    # Translating is slow, and needed only where a letter outside ASCII might have been changed.
+    is_plain = (F.octet_length(text) == F.length(text)) | (lowered == text)
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_plain, lowered).otherwise(translated)
+
+
 def letter_words(text: ColumnOrName) -> Column:
     """The runs of letters, with their accents, in lower case."""
     return matches(F.lower(text), r"\p{L}[\p{L}\p{M}]*")
@@ -46,23 +58,6 @@ def merged_spans(spans: Column) -> Column:
     return let(both, lambda edges: merge(edges[0], edges[1]))
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of 64-bit values in which every bit affects every other (SplitMix64)."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
-
-
-def running_total(counts: np.ndarray) -> np.ndarray:
-    """Zero and then the cumulative sums: the bounds of consecutive runs with these lengths."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-
-
-def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
-    """Consecutive runs of the values as an Arrow column of lists."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
-
-
 class WordBatch:
     """The `words` of many texts, laid end to end.
 
