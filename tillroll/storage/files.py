@@ -1,11 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
+from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 
 # Whatever the cluster's defaults, a finished write leaves the marker that `is_complete` looks for.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -16,6 +19,27 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full and with its scheme, so that it means the same on every machine."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def arrow_path(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a full path, by which a Python task can reach it."""
+    uri = re.sub("^s3[an]:", "s3:", f"file:{path}" if path.startswith("/") else path)
+    return FileSystem.from_uri(quote(uri, safe="/:@"))
+
+
+def listing(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The `path`, `length` and `modificationTime` of the files at or below a path; none is opened.
+
+    As everywhere in Spark, empty files and names that begin with `_` or `.` are passed over.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return reader.load(path, "binaryFile").drop("content")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     file_system, located = _locate(spark, pattern)
@@ -40,6 +64,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave the marker that `is_complete` looks for."""
+    write_text(spark, f"{folder}/_SUCCESS", "")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, which appears whole or not at all."""
     draft = f"{path}.{uuid4().hex}"
@@ -65,22 +94,74 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def _move(spark: SparkSession, path: str, destination: str) -> None:
     file_system, located = _locate(spark, path)
     make_folder(spark, destination.rpartition("/")[0])
+    if exists(spark, destination):
+        raise FileExistsError(f"another run has written {destination}")
     if not file_system.rename(located, _locate(spark, destination)[1]):
         raise OSError(f"cannot move {path} to {destination}")
 
 
+def unique_stamp() -> str:
+    """A name that no other run takes, and that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+
+
+def current(spark: SparkSession, folder: str) -> str:
+    """Where a folder's content lies: in place, unless `replacing` stopped between its two moves."""
+    if not exists(spark, folder):
+        parent, _, name = folder.rpartition("/")
+        for incoming in glob(spark, f"{parent}/_incoming/{name}-[0-9]*"):
+            if exists(spark, f"{parent}/_previous/{incoming.rpartition('/')[2]}"):
+                return incoming
+    return folder
+
+
+def finish_replacing(spark: SparkSession, folder: str) -> None:
+    """Make the second move of a `replacing` that stopped after its first."""
+    if (stranded := current(spark, folder)) != folder:
+        _move(spark, stranded, folder)
+
+
 @contextmanager
 def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     """An unused path to write to, whose content becomes that of `folder` if the writing succeeds.
 
     Until then the old content stays in place. Afterwards it is kept in `_previous`, next to the
-    folder, from where it can be restored.
+    folder, from where it can be restored. At every moment `current` names one of the two, whole.
     """
+    finish_replacing(spark, folder)
     if not exists(spark, folder):
         yield folder
         return
     parent, _, name = folder.rpartition("/")
-    edition = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    edition = f"{name}-{unique_stamp()}"
     yield f"{parent}/_incoming/{edition}"
     _move(spark, folder, f"{parent}/_previous/{edition}")
     _move(spark, f"{parent}/_incoming/{edition}", folder)
+
+
+class Journal:
+    """Small JSON files, numbered from 1. Each appears whole and is never changed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def numbers(self) -> list[int]:
+        """The numbers of all entries, in order."""
+        paths = glob(self.spark, f"{self.folder}/[0-9]*.json")
+        return [int(path.rpartition("/")[2].removesuffix(".json")) for path in paths]
+
+    def last_number(self) -> int:
+        """The highest number; 0 before the first entry."""
+        return max(self.numbers(), default=0)
+
+    def read(self, number: int) -> str:
+        """The text of an entry."""
+        return read_text(self.spark, self._path(number))
+
+    def write(self, number: int, text: str) -> None:
+        """Add an entry; fails if the number is taken."""
+        write_text(self.spark, self._path(number), text)
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:08d}.json"

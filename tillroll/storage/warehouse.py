@@ -22,15 +22,16 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether the table has been written in full."""
-        return files.is_complete(self.spark, self.path(name))
+        return files.is_complete(self.spark, files.current(self.spark, self.path(name)))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A stored table. Fails on one whose write was interrupted, rather than seeming empty."""
-        if not self.has(name):
-            raise FileNotFoundError(f"no complete table at {self.path(name)}")
+        folder = files.current(self.spark, self.path(name))
+        if not files.is_complete(self.spark, folder):
+            raise FileNotFoundError(f"no complete table at {folder}")
         if schema is None:
-            return self.spark.read.parquet(self.path(name))
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+            return self.spark.read.parquet(folder)
+        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
     def replace(
         self,
@@ -64,6 +65,7 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table, creating it if needed."""
+        files.finish_replacing(self.spark, self.path(name))
         rows.write.options(**files.WRITE_OPTIONS).parquet(self.path(name), mode="append")
 
     def keyed(self, name: str, keys: list[str], partition: Column | None = None) -> KeyedTable:
