@@ -1,5 +1,6 @@
 """Client extracts and reports, checked by reading the files as a client would."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -102,13 +103,16 @@ def test_report_ties_go_to_the_first_name_and_cells_are_stored_by_spend(spark, i
     assert cells["total_spend"].to_pylist() == [0.3, 0.3, 0.2, None]
 
 
-def test_a_report_page_lists_ten_leaders_and_escapes_names(spark, inputs):
+def test_a_report_page_lists_ten_leaders_and_escapes_names(spark, inputs, target):
     lines = [line(normalized_brand=f"<{n}> & co", item_price=1000.0 + n) for n in range(12)]
-    html = jobs.category_report_pages(spark, inputs(raw_transactions=lines)).first().html
+    html = jobs.category_report_pages(spark, inputs(raw_transactions=lines), target).first().html
     assert "<h1>Dairy, 2026-03</h1>" in html
     assert "<dd>&euro;12,066</dd>" in html
-    assert "<table><tr><td>1</td><td>&lt;11&gt; &amp; co</td><td>&euro;1,011.00</td></tr>" in html
-    assert html.count("<tr>") == 11
+    first_row = "<tbody><tr><td>1</td><td>&lt;11&gt; &amp; co</td>.*<td>&euro;1,011.00</td></tr>"
+    assert re.search(first_row, html)
+    assert html.count("<tr><td>") == 11
+    (proof,) = Path(target).glob("report_proofs/Dairy-*/2026-03.html")
+    assert proof.read_text() == html
 
 
 def test_report_cells_stay_in_order_when_a_month_takes_several_files(spark, sample, target):
@@ -120,27 +124,3 @@ def test_report_cells_stay_in_order_when_a_month_takes_several_files(spark, samp
         cells = [row for part in parts for row in pq.ParquetFile(part).read().to_pylist()]
         spends = [(row["parent_category"], row["total_spend"]) for row in cells]
         assert spends == sorted(spends, key=lambda at: (at[0], at[1] is None, -(at[1] or 0)))
-
-
-def test_each_client_gets_a_file_for_each_subscribed_report(spark, inputs, target):
-    subscriptions = ["all,,,", "all,Dairy,,", "dairy,Dairy,,2026-03", "one store,,Corner,"]
-    source = inputs(raw_transactions=LINES, lookup_lines=lookup("subscriptions", *subscriptions))
-
-    def written():
-        found = {}
-        for file in Path(target).glob("client_reports/*/*/*/*.htm"):
-            client, category, month = (part.partition("=")[2] for part in file.parts[-4:-1])
-            found[client.split("-")[0], category.split("-")[0], month] = file.read_text()
-        return found
-
-    pages = jobs.category_report_pages(spark, source, target)
-    dairy = pages.where("parent_category = 'Dairy'").first().html
-    assert sorted(written()) == [
-        ("all", "Bakery", "2026-02"),
-        ("all", "Dairy", "2026-03"),
-        ("dairy", "Dairy", "2026-03"),
-    ]
-    assert written()["all", "Dairy", "2026-03"].split() == dairy.split()
-
-    jobs.category_report_pages(spark, source, target, clients=["all"], year_months=["2026-03"])
-    assert list(written()) == [("all", "Dairy", "2026-03")]

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from tillroll.catalog import JOBS
-from tillroll.quality.warehouse_tests import all_passed
+from tillroll.quality.warehouse_tests import failed_tests
 from tillroll.session import build_session
 from tillroll.sources.tables import Sources
 from tillroll.storage.warehouse import Warehouse
 
-TESTING_JOBS = {"daily_refresh", "monthly_full_build", "run_data_tests"}
+TESTING_JOBS = {"daily_refresh", "monthly_full_build", "monthly_product_release", "run_data_tests"}
 
 # The command-line form of each job parameter. A job offers those that its function takes.
 OPTIONS = {
@@ -32,7 +32,11 @@ OPTIONS = {
     "threshold": {"type": float, "help": "the cosine from which a match needs no review"},
     "brands": {"type": int, "help": "how many of the nearest brands to rerank"},
     "lookbacks": {"type": int, "help": "on how many earlier days to observe each panelist"},
-    "clients": {"nargs": "+", "help": "clients to deliver to (default: all)"},
+    "request": {
+        "nargs": 3,
+        "metavar": ("CLIENT", "CATEGORY", "MONTH"),
+        "help": "write just this report, and leave the delivery alone",
+    },
 }
 
 
@@ -70,4 +74,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(output)
     else:
         result.show(n=100, truncate=40)
-    return int(name in TESTING_JOBS and not all_passed(Warehouse(spark, options["target"])))
+    return 1 if name in TESTING_JOBS and failed_tests(Warehouse(spark, options["target"])) else 0

@@ -8,14 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.delivery import extracts, pages, reports
+from tillroll.delivery import client_reports, extracts, pages, reports
 from tillroll.models.marts import PERFORMANCE_INPUTS
 from tillroll.models.panel import FACT, Panel
 from tillroll.sources.tables import Sources
 from tillroll.storage.csv_files import read_csv, write_csv
 from tillroll.storage.scratch import checkpoint
+from tillroll.storage.text_files import write_text_files
 from tillroll.storage.warehouse import Warehouse
 
+IN_HOUSE_RECIPIENT = "the panel team"
+
 
 def _performance_mart(spark: SparkSession, source: str, built: str | None) -> DataFrame:
     panel = Panel.open(spark, source, built=built, stored=[FACT, "mart_category_performance"])
@@ -99,27 +102,62 @@ def category_report_rankings(
     )
 
 
+def _report_contents(
+    spark: SparkSession,
+    source: str,
+    built: str | None,
+    categories: Sequence[str] = (),
+    year_months: Sequence[str] = (),
+) -> DataFrame:
+    mart = _performance_mart(spark, source, built)
+    chosen = extracts.narrowed(mart, parent_category=categories, year_month=year_months)
+    return reports.contents(reports.report_cells(chosen))
+
+
+def deliver_client_reports(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    built: str | None = None,
+    request: tuple[str, str, str] | None = None,
+) -> DataFrame:
+    """Give each client an HTML report for every subscribed parent category and month with data.
+
+    The files replace those in `client_reports`; one row describes each. A `request` of a client, a
+    category and a month needs no subscription. It adds that one report to `requested_reports` and
+    leaves the delivery alone.
+    """
+    warehouse = Warehouse(spark, target)
+    if request:
+        client, category, month = request
+        contents = _report_contents(spark, source, built, [category], [month])
+        report = client_reports.rendered(contents.withColumn("client_name", F.lit(client)))
+        write_text_files(report, "file_name", "page", warehouse.path("requested_reports"))
+        return report
+    subscriptions = Sources(spark, source).lookup("subscriptions")
+    contents = _report_contents(spark, source, built)
+    delivery = client_reports.rendered(client_reports.for_subscribers(contents, subscriptions))
+    client_reports.replace_files(delivery, warehouse.path("client_reports"))
+    return delivery
+
+
 def category_report_pages(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     built: str | None = None,
-    clients: Sequence[str] = (),
     categories: Sequence[str] = (),
     year_months: Sequence[str] = (),
 ) -> DataFrame:
-    """Write each client's printable HTML reports, one file per subscribed category and month.
+    """Write an in-house proof of every category report, whether or not anyone subscribes to it.
 
-    The files go to `client_reports`, and the pages are also stored and returned as a table. The
-    three lists narrow the run down; an empty one admits all.
+    The files replace those in `report_proofs`, and the pages are also stored and returned as a
+    table. The two lists narrow the run down; an empty one admits all.
     """
-    mart, warehouse = _performance_mart(spark, source, built), Warehouse(spark, target)
-    shown = [*reports.REPORT, "brand_name", "store_name", "total_spend", "penetration_pct"]
-    chosen = extracts.narrowed(mart, parent_category=categories, year_month=year_months)
-    cells = checkpoint(reports.report_cells(chosen).select(*shown))
-    rendered = pages.render(reports.summaries(cells), reports.rankings(cells))
-    stored = warehouse.replace("report_pages", rendered)
-    subscriptions = Sources(spark, source).lookup("subscriptions")
-    recipients = extracts.narrowed(subscriptions, client_name=clients)
-    extracts.deliver_pages(stored, recipients, warehouse.path("client_reports"))
+    warehouse = Warehouse(spark, target)
+    contents = _report_contents(spark, source, built, categories, year_months)
+    html = pages.page(F.lit(IN_HOUSE_RECIPIENT)).alias("html")
+    stored = warehouse.replace("report_pages", contents.select(*reports.REPORT, html))
+    proofs = stored.select(client_reports.report_file(), "html").toDF("file_name", "page")
+    client_reports.replace_files(proofs, warehouse.path("report_proofs"))
     return stored

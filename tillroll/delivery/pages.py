@@ -1,70 +1,89 @@
 """Category reports as self-contained HTML pages, laid out to be printed on A4."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.delivery.reports import REPORT
+from tillroll.functions import ColumnOrName, as_column
+from tillroll.functions.numbers import percent
 
 # Java format strings: a literal percent sign is written twice.
 PAGE = """<!DOCTYPE html>
 <html lang="en">
 <head>
 <meta charset="utf-8">
-<title>%1$s, %2$s</title>
+<meta name="viewport" content="width=device-width, initial-scale=1">
+<title>%2$s, %3$s</title>
 <style>
 @page { size: A4; margin: 18mm }
-body { font: 10pt sans-serif }
+body { font: 10pt sans-serif; max-width: 174mm; margin: auto }
+h1, strong, td { white-space: pre-wrap; overflow-wrap: break-word }
 dl { display: grid; grid-template-columns: max-content auto; gap: 1mm 8mm }
 dd { margin: 0; font-weight: bold }
-table { width: 100%%; border-collapse: collapse }
-td { padding: 1mm 2mm; border-top: thin solid silver }
-td:last-child { text-align: right }
+table { width: 100%%; border-collapse: collapse; break-inside: avoid }
+td, th { padding: 1mm 2mm; border-bottom: thin solid silver; text-align: left }
+td:last-child, th:last-child { text-align: right }
+.bar { width: 30%% }
+.bar div { border-top: 2.5mm solid steelblue }
+footer { margin-top: 10mm; color: dimgray }
 </style>
 </head>
 <body>
-<h1>%1$s, %2$s</h1>
+<h1>%2$s, %3$s</h1>
+<p>Prepared for <strong>%1$s</strong></p>
 <dl>
-<dt>Spend on brands</dt><dd>&euro;%3$,.0f</dd>
-<dt>Brands bought</dt><dd>%4$d</dd>
-<dt>Stores visited</dt><dd>%5$d</dd>
-<dt>Mean penetration</dt><dd>%6$.1f%%</dd>
+<dt>Spend on brands</dt><dd>&euro;%4$,.0f</dd>
+<dt>Brands bought</dt><dd>%5$d</dd>
+<dt>Stores visited</dt><dd>%6$d</dd>
+<dt>Mean penetration</dt><dd>%7$.1f%%</dd>
 </dl>
 <h2>Leading brands</h2>
-<table>%7$s</table>
+%8$s
 <h2>Leading stores</h2>
-<table>%8$s</table>
+%9$s
+<footer>Confidential to <strong>%1$s</strong>. Do not pass this report on.</footer>
 </body>
 </html>
 """
-TABLE_ROW = "<tr><td>%d</td><td>%s</td><td>&euro;%,.2f</td></tr>"
-ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
+TABLE = """<table>
+<thead><tr><th>Rank</th><th colspan="2">Name</th><th>Spend</th></tr></thead>
+<tbody>%s</tbody>
+</table>"""
+TABLE_ROW = (
+    '<tr><td>%d</td><td>%s</td><td class="bar"><div style="width: %.0f%%"></div></td>'
+    "<td>&euro;%,.2f</td></tr>"
+)
+NO_TABLE = "<p>None is named on the receipts.</p>"
+ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;"}
 
 
-def _escaped(name: str) -> Column:
-    text = F.col(name)
+def _escaped(text: ColumnOrName) -> Column:
+    text = as_column(text)
     for character, entity in ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text
 
 
-def render(summaries: DataFrame, rankings: DataFrame) -> DataFrame:
-    """One page of `html` per parent category and month."""
-    row = F.format_string(TABLE_ROW, "rank_no", _escaped("entry_name"), "total_spend").alias("row")
+def _ranking(leaders: str) -> Column:
+    def row(entry: Column) -> Column:
+        spend, name = entry["total_spend"], _escaped(entry["entry_name"])
+        bar = F.when(spend > 0, percent(spend, F.get(leaders, 0)["total_spend"])).otherwise(0.0)
+        return F.format_string(TABLE_ROW, entry["rank_no"], name, bar, spend)
 
-    def table(kind: str) -> Column:
-        rows = F.collect_list(F.when(F.col("list_kind") == kind, F.struct("rank_no", row)))
-        return F.array_join(F.sort_array(rows)["row"], "\n").alias(kind)
+    table = F.format_string(TABLE, F.array_join(F.transform(leaders, row), "\n"))
+    return F.when(F.size(leaders) > 0, table).otherwise(NO_TABLE)
 
-    tables = rankings.groupBy(*REPORT).agg(table("brand"), table("store"))
-    page = F.format_string(
+
+def page(recipient: ColumnOrName) -> Column:
+    """The HTML for a row of `reports.contents`, marked as confidential to its recipient."""
+    return F.format_string(
         PAGE,
+        _escaped(recipient),
         _escaped("parent_category"),
         "year_month",
         "total_spend",
         "unique_brands",
         "unique_stores",
         "avg_penetration",
-        "brand",
-        "store",
+        _ranking("brands"),
+        _ranking("stores"),
     )
-    return summaries.join(tables, REPORT).select(*REPORT, page.alias("html"))

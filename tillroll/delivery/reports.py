@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import as_double, exact_sum, or_zero
+from tillroll.functions.numbers import as_double, exact_sum, or_zero, ratio
 from tillroll.models.measures import has_month
 from tillroll.operators.ranking import top_per_group
+from tillroll.storage.scratch import as_table
 
 REPORT = ["parent_category", "year_month"]
+HEADLINES = ["total_spend", "unique_brands", "unique_stores", "avg_penetration"]
 LIST_LENGTH = 10
 
 
@@ -25,7 +27,7 @@ def _entries(cells: DataFrame) -> DataFrame:
         .groupBy(*REPORT, "list_kind", "entry_name")
         .agg(
             or_zero(exact_sum("total_spend")).alias("total_spend"),
-            F.sum("penetration_pct").alias("penetration_sum"),
+            exact_sum("penetration_pct").alias("penetration_sum"),
             F.count("penetration_pct").alias("cell_count"),
         )
     )
@@ -33,6 +35,10 @@ def _entries(cells: DataFrame) -> DataFrame:
 
 def summaries(cells: DataFrame) -> DataFrame:
     """Each report's headline figures. Of equal spenders the first by name is on top."""
+    return _summaries(_entries(cells))
+
+
+def _summaries(entries: DataFrame) -> DataFrame:
     is_brand = F.col("list_kind") == "brand"
 
     def over_all_cells(column: str) -> Column:
@@ -41,26 +47,35 @@ def summaries(cells: DataFrame) -> DataFrame:
     def top(of_kind: Column) -> Column:
         return F.min(F.when(of_kind, F.struct(-F.col("total_spend"), "entry_name")))["entry_name"]
 
-    return (
-        _entries(cells)
-        .groupBy(*REPORT)
-        .agg(
-            over_all_cells("total_spend").cast("double").alias("total_spend"),
-            F.count_if(is_brand).alias("unique_brands"),
-            F.count_if(~is_brand).alias("unique_stores"),
-            F.try_divide(over_all_cells("penetration_sum"), over_all_cells("cell_count")).alias(
-                "avg_penetration"
-            ),
-            top(is_brand).alias("top_brand"),
-            top(~is_brand).alias("top_store"),
-        )
+    penetration = ratio(over_all_cells("penetration_sum"), over_all_cells("cell_count"))
+    return entries.groupBy(*REPORT).agg(
+        over_all_cells("total_spend").cast("double").alias("total_spend"),
+        F.count_if(is_brand).alias("unique_brands"),
+        F.count_if(~is_brand).alias("unique_stores"),
+        penetration.alias("avg_penetration"),
+        top(is_brand).alias("top_brand"),
+        top(~is_brand).alias("top_store"),
     )
 
 
 def rankings(cells: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Each report's leading brands and leading stores by spend."""
+    return _rankings(_entries(cells), length)
+
+
+def _rankings(entries: DataFrame, length: int) -> DataFrame:
     one_list = [*REPORT, "list_kind"]
-    leaders = top_per_group(
-        _entries(cells), one_list, [F.desc("total_spend"), "entry_name"], length
-    )
+    leaders = top_per_group(entries, one_list, [F.desc("total_spend"), "entry_name"], length)
     return leaders.select(*one_list, "rank_no", "entry_name", as_double("total_spend"))
+
+
+def contents(cells: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+    """All that a report says, in one row: its `HEADLINES` and its leading `brands` and `stores`."""
+    entries, leader = as_table(_entries(cells)), F.struct("rank_no", "entry_name", "total_spend")
+
+    def in_order(kind: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("list_kind") == kind, leader)))
+
+    by_report = _rankings(entries, length).groupBy(*REPORT)
+    leaders = by_report.agg(in_order("brand").alias("brands"), in_order("store").alias("stores"))
+    return as_table(_summaries(entries).select(*REPORT, *HEADLINES).join(leaders, REPORT))

@@ -1 +1 @@
-"""The scheduled runs: daily refresh, weekly master data and the monthly full build."""
+"""The scheduled runs: daily refresh, weekly master data, and the monthly build and release."""

@@ -1,4 +1,4 @@
-"""The three scheduled runs, from the inputs in `source` to the warehouse in `target`.
+"""The scheduled runs, from the inputs in `source` to the warehouse in `target`.
 
 Each of them can simply be started again after a stop, and then leaves the same tables.
 """
@@ -6,6 +6,7 @@ Each of them can simply be started again after a stop, and then leaves the same
 from datetime import date
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tillroll.functions.numbers import exact_sum, or_zero
 from tillroll.master_data import jobs as master_jobs
 from tillroll.master_data.resolution import MasterData
 from tillroll.models.panel import LAYERS, STORED_MODELS
-from tillroll.plans import build
+from tillroll.plans import build, release
 from tillroll.sources import app_database
 from tillroll.sources import jobs as source_jobs
 from tillroll.sources.tables import Sources
@@ -91,6 +92,30 @@ def monthly_full_build(
     )
 
 
+def monthly_product_release(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Rebuild and test the warehouse, and release all client files only if every test passes.
+
+    The extracts and reports are always written, from the stored marts. They then become the current
+    release in one step, or are held while the previous release stays as it is. Lists each job with
+    its rows and what became of them.
+    """
+    warehouse = Warehouse(spark, target)
+    models = monthly_full_build(spark, source, warehouse.folder, as_of)
+    stored_rows = models.where("is_stored").agg(F.sum("row_count")).first()[0]
+    outcome = release.prepare_and_release(source, warehouse, as_of)
+    failures = len(outcome.failed_tests)
+    steps = [
+        ("monthly_full_build", stored_rows, "built"),
+        ("run_data_tests", failures, "failed" if failures else "passed"),
+        *[(name, rows, outcome.status) for name, rows in outcome.row_counts.items()],
+    ]
+    columns = [pa.array(range(1, len(steps) + 1), pa.int32()), *zip(*steps, strict=True)]
+    summary = pa.table(columns, ["step_no", "job_name", "row_count", "status"])
+    return warehouse.replace("monthly_release_summary", spark.createDataFrame(summary).coalesce(1))
+
+
 def weekly_master_data_refresh(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:

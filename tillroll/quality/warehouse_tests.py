@@ -83,6 +83,8 @@ def run_and_store(panel: Panel, warehouse: Warehouse) -> DataFrame:
     return results
 
 
-def all_passed(warehouse: Warehouse) -> bool:
-    """Whether every test passed in the last run on this warehouse."""
-    return warehouse.read(RESULTS).where(~F.col("passed")).isEmpty()
+def failed_tests(warehouse: Warehouse) -> list[str]:
+    """The declared tests that failed in the last run on this warehouse, as model.column.test."""
+    name = F.concat_ws(".", "model_name", "column_name", "test_name")
+    failed = warehouse.read(RESULTS).where(~F.col("passed")).select(name)
+    return sorted(name for (name,) in failed.collect())
