@@ -168,7 +168,7 @@ def test_the_incremental_fact_follows_corrections_and_resumes(spark, inputs, tar
         return Sources(spark, inputs(raw_transactions=list(lines)))["raw_transactions"]
 
     def reopened():
-        return IncrementalFact(Warehouse(spark, target), known["raw_receipts"], known["raw_users"])
+        return IncrementalFact(Warehouse(spark, target), known)
 
     known = Sources(spark, inputs(raw_transactions=[line()]))
     first = batch(line(id="repriced"), line(id="deposit"), line(id="sorted later", category=None))

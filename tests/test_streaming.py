@@ -134,7 +134,7 @@ def test_a_hot_account_in_a_batch_of_the_fact_is_spread(spark, inputs, target, m
         sizes.extend(size for _, size in tasks.collect())
 
     monkeypatch.setattr(IncrementalFact, "_store", measure)
-    fact = IncrementalFact(Warehouse(spark, target), sources["raw_receipts"], sources["raw_users"])
+    fact = IncrementalFact(Warehouse(spark, target), sources)
     with settings(spark, AS_IF_LARGE):
         fact.apply(sources["raw_transactions"], 1)
     assert sum(sizes) == len(lines) > 6 * max(sizes)

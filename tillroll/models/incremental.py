@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import calendar_month
 from tillroll.functions.numbers import or_false
 from tillroll.models import facts, staging
+from tillroll.models.admission import Admission
 from tillroll.operators.joins import per_key
 from tillroll.operators.ranking import first_per_group
+from tillroll.sources.tables import Sources
 from tillroll.storage.keyed_table import REMOVED
 from tillroll.storage.scratch import checkpoint
 from tillroll.storage.warehouse import Warehouse
 
+TABLE = "fact_transactions_current"
 KEY = "transaction_id"
 WAITING = "waiting"
 
@@ -30,12 +33,9 @@ class IncrementalFact:
     with nothing lost or doubled.
     """
 
-    def __init__(self, warehouse: Warehouse, raw_receipts: DataFrame, raw_users: DataFrame):
-        self.table = warehouse.keyed(
-            "fact_transactions_current", [KEY, "filed_under"], F.col("filed_under")
-        )
-        self.raw_receipts = raw_receipts
-        self.raw_users = raw_users
+    def __init__(self, warehouse: Warehouse, sources: Sources):
+        self.table = warehouse.keyed(TABLE, [KEY, "filed_under"], F.col("filed_under"))
+        self.admission = Admission(warehouse, TABLE, sources)
 
     def last_batch(self) -> int | None:
         """The number of the last batch applied; None before the first."""
@@ -109,18 +109,11 @@ class IncrementalFact:
 
     def _with_user_key(self, lines: DataFrame) -> DataFrame:
         """Add `user_key`, which is null unless the receipt is completed and the panelist known."""
-
-        def at_hand(table: DataFrame, key: str, value: str) -> DataFrame:
-            # Cut down to these lines first, so that a small batch shuffles neither table.
-            wanted = table.join(lines.select(key).distinct(), key, "left_semi")
-            return per_key(wanted, key, F.max(value).alias(value))
-
-        completed = staging.completed_receipt_ids(self.raw_receipts)
-        completed = completed.withColumn("is_completed", F.lit(True))
-        users = facts.user_keys(self.raw_users)
+        completed, users = self.admission.look_up(lines)
+        completed = per_key(completed, "receipt_id", F.lit(True).alias("is_completed"))
         return (
-            lines.join(at_hand(completed, "receipt_id", "is_completed"), "receipt_id", "left")
-            .join(at_hand(users, "user_id", "user_key"), "user_id", "left")
+            lines.join(completed, "receipt_id", "left")
+            .join(per_key(users, "user_id", F.max("user_key").alias("user_key")), "user_id", "left")
             .withColumn("user_key", F.when(F.col("is_completed"), F.col("user_key")))
             .drop("is_completed")
         )

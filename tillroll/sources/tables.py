@@ -50,7 +50,7 @@ class Sources:
 
     def stored_tables(self) -> list[str]:
         """The input tables that the folder holds as Parquet."""
-        return [table for table in schemas.TABLES if files.exists(self.spark, self._path(table))]
+        return [table for table in schemas.TABLES if files.exists(self.spark, self.path(table))]
 
     def lookup(self, name: str) -> DataFrame:
         """The well-formed lines of a lookup file as a typed table, with their `line_no`."""
@@ -58,6 +58,10 @@ class Sources:
             return self.overrides[name]
         return lookup_files.typed_table(lookup_files.parse_lines(self["lookup_lines"]), name)
 
+    def path(self, table: str) -> str:
+        """Where a table lies if it is Parquet."""
+        return f"{self.folder}/{table}.parquet"
+
     def _open(self, table: str, schema: str | None) -> DataFrame:
         if table in self.overrides:
             return self.overrides[table]
@@ -66,7 +70,4 @@ class Sources:
         as_csv = f"{self.folder}/{table}.csv"
         if table in csv_inputs.MASTER_TABLES and files.exists(self.spark, as_csv):
             return csv_inputs.read_master_table(self.spark, as_csv, table)
-        return self.spark.read.load(self._path(table), "parquet", schema)
-
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return self.spark.read.load(self.path(table), "parquet", schema)

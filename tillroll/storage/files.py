@@ -59,6 +59,12 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return status.getLen() if status.isFile() else None
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

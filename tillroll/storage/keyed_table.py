@@ -3,13 +3,17 @@
 Each merge writes only its own rows, to a new numbered folder. A folder counts once Spark has
 marked it complete: a merge that is stopped halfway leaves the old table whole. A partition that
 has gathered many changes is written out in full, without its deleted rows, which keeps reads
-cheap. Its earlier folders are never read again and may be expired.
+cheap. Its earlier folders are then read only to repeat the last batch, and may later be expired.
 """
 
 import json
+import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection
+from copy import copy
+from itertools import takewhile
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +26,8 @@ from tillroll.storage import files
 REMOVED = "_removed"
 MAX_CHANGE_FOLDERS = 16
 NO_PARTITION = "none"
+# Up to so many partitions are picked by name when folders are listed; for more, all are listed.
+MAX_NAMED_PARTITIONS = 256
 
 
 class KeyedTable:
@@ -38,6 +44,17 @@ class KeyedTable:
         self.folder = folder
         self.keys = keys
         self.partition = partition
+        self._before_batch = math.inf
+
+    def before(self, batch_no: int) -> Self:
+        """The table as it stood before that batch was merged, for reading only.
+
+        A step that updates several tables reads them all this way. Repeated after a stop between
+        its merges, it then sees just what it saw the first time.
+        """
+        earlier = copy(self)
+        earlier._before_batch = batch_no
+        return earlier
 
     def exists(self) -> bool:
         """Whether any merge has been completed."""
@@ -45,8 +62,7 @@ class KeyedTable:
 
     def last_batch(self) -> int | None:
         """The highest batch number merged so far; None if there is none."""
-        numbered = (re.search(r"-batch-(\d+)$", folder) for folder in self._completed())
-        return max((int(match[1]) for match in numbered if match), default=None)
+        return max((at for at in map(_batch_of, self._completed()) if at >= 0), default=None)
 
     def has_applied(self, batch_no: int) -> bool:
         """Whether this batch, or a later one, has been merged."""
@@ -60,10 +76,10 @@ class KeyedTable:
         """
         if batch_no is not None and self.has_applied(batch_no):
             return
-        self._write("changes" if batch_no is None else f"batch-{batch_no}", changes)
-        histories = self._histories()
-        if crowded := [name for name in histories if len(histories[name]) > MAX_CHANGE_FOLDERS]:
-            self._write("full", self.read(crowded))
+        kind = "changes" if batch_no is None else f"batch-{batch_no}"
+        merge = self._write(kind, changes, self._partitioning())
+        written = files.glob(self.spark, f"{merge}/partition=*")
+        self._tidy(self._histories({folder.rpartition("/partition=")[2] for folder in written}))
 
     def synchronise(self, rows: DataFrame) -> None:
         """Make `rows` the table's content, by merging just what is new, changed or gone."""
@@ -86,52 +102,73 @@ class KeyedTable:
         """The stored rows with the keys of `rows`, which must have the table's columns."""
         if not self.exists():
             return empty_like(rows)
-        wanted = None if self.partition is None else partitions_of(rows, self.partition)
+        partition = self._partitioning()
+        wanted = None if partition is None else partitions_of(rows, partition)
         return join_null_safe(self.read(wanted), rows.select(*self.keys), self.keys, "left_semi")
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the whole table, or of some partitions."""
         if not self.exists():
             raise FileNotFoundError(f"no complete table at {self.folder}")
-        histories = self._histories()
-        wanted = histories if partitions is None else histories.keys() & set(partitions)
+        histories = self._histories(None if partitions is None else set(partitions)).values()
         schema = json.loads(files.read_text(self.spark, f"{self.folder}/schema.json"))
         reader = self.spark.read.schema(StructType.fromJson(schema))
-        rows = reader.parquet(*[histories[name][0] for name in wanted])
-        if later := [folder for name in wanted for folder in histories[name][1:]]:
+        rows = reader.parquet(*[history[0] for history in histories])
+        if later := [folder for history in histories for folder in history[1:]]:
             changes = reader.parquet(*later)
             untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
             rows = untouched.union(first_per_group(changes, self.keys, [F.desc("_number")]))
         return rows.where(~F.col(REMOVED)).drop(REMOVED, "_number")
 
+    def _partitioning(self) -> Column | None:
+        return self.partition
+
     def _completed(self) -> list[str]:
         markers = files.glob(self.spark, f"{self.folder}/[0-9]*/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
-
-    def _histories(self) -> dict[str, list[str]]:
-        """For each partition, the folders that make up its content, oldest first."""
-        completed, histories = set(self._completed()), defaultdict(list)
-        for folder in files.glob(self.spark, f"{self.folder}/[0-9]*/partition=*"):
+        merges = (marker.removesuffix("/_SUCCESS") for marker in markers)
+        return list(takewhile(lambda merge: _batch_of(merge) < self._before_batch, merges))
+
+    def _in_force(self) -> list[str]:
+        """The completed merges that may still hold current rows."""
+        return self._completed()
+
+    def _histories(self, wanted: set[str] | None) -> dict[str, list[str]]:
+        """For each wanted partition, or each of all, the folders of its content, oldest first."""
+        in_force, histories = set(self._in_force()), defaultdict(list)
+        names = f"{{{','.join(wanted)}}}" if wanted and len(wanted) <= MAX_NAMED_PARTITIONS else "*"
+        for folder in files.glob(self.spark, f"{self.folder}/[0-9]*/partition={names}"):
             merge, _, name = folder.rpartition("/partition=")
-            if merge in completed:
+            if merge in in_force and (wanted is None or name in wanted):
                 earlier = [] if merge.endswith("-full") else histories[name]
                 histories[name] = [*earlier, folder]
         return dict(histories)
 
-    def _write(self, kind: str, rows: DataFrame) -> None:
+    def _tidy(self, touched: dict[str, list[str]]) -> None:
+        if crowded := [name for name in touched if len(touched[name]) > MAX_CHANGE_FOLDERS]:
+            self._write("full", self.read(crowded), self._partitioning())
+
+    def _write(self, kind: str, rows: DataFrame, partition: Column | None) -> str:
         numbers = [int(re.search(r"/(\d+)-[^/]*$", folder)[1]) for folder in self._completed()]
         number = max(numbers, default=0) + 1
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         rows = rows.withColumns({REMOVED: removed, "_number": F.lit(number)})
         if not files.exists(self.spark, f"{self.folder}/schema.json"):
             files.write_text(self.spark, f"{self.folder}/schema.json", rows.schema.json())
-        if self.partition is None:
+        if partition is None:
             rows = rows.withColumn("partition", F.lit(NO_PARTITION))
         else:
-            rows = rows.withColumn("partition", _named(self.partition))
+            rows = rows.withColumn("partition", _named(partition))
             rows = rows.hint("rebalance", "partition")
-        with files.replacing(self.spark, f"{self.folder}/{number:08d}-{kind}") as folder:
+        merge = f"{self.folder}/{number:08d}-{kind}"
+        with files.replacing(self.spark, merge) as folder:
             rows.write.options(**files.WRITE_OPTIONS).parquet(folder, partitionBy="partition")
+        return merge
+
+
+def _batch_of(merge: str) -> int:
+    """The batch number in a merge's name; -1 if it has none."""
+    match = re.search(r"-batch-(\d+)$", merge)
+    return int(match[1]) if match else -1
 
 
 def _named(partition: Column) -> Column:

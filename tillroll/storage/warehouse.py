@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from tillroll.functions import ColumnOrName
 from tillroll.operators.joins import empty_like
 from tillroll.storage import files, scratch
+from tillroll.storage.bucketed_table import BucketedTable
 from tillroll.storage.keyed_table import KeyedTable
 
 
@@ -71,3 +72,13 @@ class Warehouse:
     def keyed(self, name: str, keys: list[str], partition: Column | None = None) -> KeyedTable:
         """The table of that name that is changed by merging rows on `keys`."""
         return KeyedTable(self.spark, self.path(name), keys, partition)
+
+    def bucketed(
+        self,
+        name: str,
+        keys: list[str],
+        bucket_by: list[str] | None = None,
+        within: Column | None = None,
+    ) -> BucketedTable:
+        """Like `keyed`, for a large table in which each batch looks up a few keys."""
+        return BucketedTable(self.spark, self.path(name), keys, bucket_by, within)

@@ -2,7 +2,7 @@
 
 What has been counted is remembered as one small row per group and value, not as one growing set
 per group, so a hot group is spread over all partitions and a hot value is folded before any
-shuffle.
+shuffle. Those rows and the figures lie in hash buckets, of which a batch opens only its own.
 """
 
 from collections.abc import Callable, Mapping
@@ -31,33 +31,38 @@ def sightings(stream: DataFrame, keys: list[str], *measures: Column) -> DataFram
 class RunningFigures:
     """Figures per group that batches of rows keep current in the stored table `name`.
 
-    `partition` follows from the `keys`. `distinct` maps each count to the text column whose
-    distinct values it counts. `measures` maps each other figure to its aggregate over one batch
-    and the aggregate function that combines two such results.
+    Rows are bucketed by the first of the `keys`, within a `partition` that follows from them, if
+    there is one. `distinct` maps each count to the text column whose distinct values it counts.
+    `measures` maps each other figure to its aggregate over one batch and the aggregate function
+    that combines two such results.
     """
 
     warehouse: Warehouse
     name: str
     keys: list[str]
-    partition: Column
+    partition: Column | None
     distinct: Mapping[str, str]
     measures: Mapping[str, tuple[Column, Callable[[str], Column]]]
 
     @property
     def table(self) -> KeyedTable:
         """The figures."""
-        return self.warehouse.keyed(self.name, self.keys, self.partition)
+        return self.warehouse.bucketed(self.name, self.keys, self.keys[:1], self.partition)
+
+    @property
+    def seen(self) -> KeyedTable:
+        """The values that each group has counted."""
+        entry, bucket_by = [*self.keys, "column", "value"], [self.keys[0], "value"]
+        return self.warehouse.bucketed(f"{self.name}_seen", entry, bucket_by, self.partition)
 
     def add(self, rows: DataFrame, batch_no: int) -> None:
         """Count a batch in. After a stop, the same batch may come again."""
-        entry = [*self.keys, "column", "value"]
-        seen = self.warehouse.keyed(f"{self.name}_seen", entry, self.partition)
         values = rows.unpivot(self.keys, list(self.distinct.values()), "column", "value")
         of_batch = [aggregate.alias(name) for name, (aggregate, _) in self.measures.items()]
         values, measured = checkpoint_all(
             values.dropna(subset="value").distinct(), rows.groupBy(*self.keys).agg(*of_batch)
         )
-        new_values = checkpoint(seen.missing(values))
+        new_values = checkpoint(self.seen.missing(values))
 
         ones = [F.when(F.col("column") == of, 1).alias(name) for name, of in self.distinct.items()]
         parts = measured
@@ -72,4 +77,4 @@ class RunningFigures:
         )
         # In this order, a value is never marked as seen before it has been counted.
         self.table.merge(figures, batch_no)
-        seen.merge(new_values, batch_no)
+        self.seen.merge(new_values, batch_no)

@@ -13,7 +13,8 @@ from tillroll.functions.dates import calendar_month, interval
 from tillroll.functions.numbers import as_double, exact_sum
 from tillroll.functions.text import trimmed
 from tillroll.master_data import brand_matching, brand_names
-from tillroll.models import dimensions, facts, staging
+from tillroll.models import dimensions, staging
+from tillroll.models.admission import Admission
 from tillroll.models.incremental import IncrementalFact
 from tillroll.sources.tables import Sources
 from tillroll.storage.scratch import checkpoint
@@ -59,31 +60,27 @@ def current_fact(
     before each batch of a stream that runs on. With `recheck`, a run starts by judging the lines in
     the fact again too.
     """
-
-    def fact() -> IncrementalFact:
-        return IncrementalFact(runner.warehouse, sources["raw_receipts"], sources["raw_users"])
+    fact = IncrementalFact(runner.warehouse, sources)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         if runner.interval:
-            fact().admit_waiting()
-        fact().apply(batch, batch_no)
+            fact.admit_waiting()
+        fact.apply(batch, batch_no)
 
     if recheck:
-        fact().withdraw_lapsed()
-    fact().admit_waiting()
-    runner.for_each_batch("current_fact", raw_lines, merge, fact().table)
-    return fact().read().drop("first_batch", "last_batch")
+        fact.withdraw_lapsed()
+    fact.admit_waiting()
+    runner.for_each_batch("current_fact", raw_lines, merge, fact.table)
+    return fact.read().drop("first_batch", "last_batch")
 
 
 def _keep_current(
     figures: RunningFigures, runner: StreamRunner, raw_lines: DataFrame, sources: Sources
 ) -> DataFrame:
+    admission = Admission(runner.warehouse, figures.name, sources)
+
     def add(batch: DataFrame, batch_no: int) -> None:
-        # As an inner join, this lets a small batch be sent to the receipts, which then stay put.
-        completed = staging.completed_receipt_ids(sources["raw_receipts"])
-        staged = staging.product_lines(batch).join(completed, "receipt_id")
-        rows = facts.transactions(staged, sources["raw_users"])
-        figures.add(checkpoint(rows.select(*FIGURE_INPUTS)), batch_no)
+        figures.add(checkpoint(admission.fact_rows(batch).select(*FIGURE_INPUTS)), batch_no)
 
     runner.for_each_batch(figures.name, raw_lines, add, figures.table)
     return figures.table.read()
@@ -121,7 +118,7 @@ def panelist_activity(
         runner.warehouse,
         "live_panelist_activity",
         keys=["user_key"],
-        partition=F.substring("user_key", 1, 1),
+        partition=None,
         distinct={"total_receipts": "receipt_id", "distinct_stores": "store_name"},
         measures={
             "total_items": (F.count("*"), F.sum),
