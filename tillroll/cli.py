@@ -28,7 +28,9 @@ OPTIONS = {
     "interval": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "batch_bytes": {"type": int, "help": "the most input that one batch of a stream takes"},
     "recheck": {"action": "store_true", "help": "drop lines whose receipt or panelist has lapsed"},
-    "learned": {"help": "target whose stored aliases and product categories count too"},
+    "learned": {"help": "target whose stored aliases, categories and brand reviews count too"},
+    "decisions": {"help": "CSV file or folder with input_brand, decision and master_brand"},
+    "run_starts": {"nargs": "+", "type": date.fromisoformat, "help": "days on which a run begins"},
     "threshold": {"type": float, "help": "the cosine from which a match needs no review"},
     "brands": {"type": int, "help": "how many of the nearest brands to rerank"},
     "lookbacks": {"type": int, "help": "on how many earlier days to observe each panelist"},

@@ -97,15 +97,19 @@ def conflicts(staged_lines: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def override(lines: DataFrame, lookup: DataFrame, dim_category: DataFrame) -> DataFrame:
+def override(
+    lines: DataFrame, lookup: DataFrame, dim_category: DataFrame, entry_source: Column | None = None
+) -> DataFrame:
     """Give each line its product's confirmed categories, if they exist in the hierarchy.
 
-    Adds `extracted_category`, `category_source` and `is_changed` to show what happened.
+    Adds `extracted_category`, `category_source` and `is_changed` to show what happened. The source
+    of a confirmed category is 'lookup', or else the `entry_source` of its row there.
     """
     confirmed = lookup.join(dim_category, "granular_category").select(
         "normalized_name",
         F.col("granular_category").alias("confirmed_category"),
         F.col("parent_category").alias("confirmed_parent"),
+        (F.lit("lookup") if entry_source is None else entry_source).alias("confirmed_source"),
     )
     category = F.col("confirmed_category")
     return (
@@ -115,11 +119,11 @@ def override(lines: DataFrame, lookup: DataFrame, dim_category: DataFrame) -> Da
             {
                 "granular_category": F.coalesce(category, "extracted_category"),
                 "parent_category": F.coalesce("confirmed_parent", "parent_category"),
-                "category_source": F.when(category.isNull(), "extracted").otherwise("lookup"),
+                "category_source": F.coalesce("confirmed_source", F.lit("extracted")),
                 "is_changed": or_false(category != F.col("extracted_category")),
             }
         )
-        .drop("confirmed_category", "confirmed_parent")
+        .drop("confirmed_category", "confirmed_parent", "confirmed_source")
     )
 
 

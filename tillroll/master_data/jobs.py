@@ -4,22 +4,27 @@ Tables go to `target`, and so do the CSV files that people work through.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.config import DEFAULT_AS_OF
+from tillroll.functions.dates import days_of, months_ending
 from tillroll.master_data import (
     brand_encoding,
     brand_index,
     brand_matching,
     brand_names,
     brand_reranking,
+    brand_review,
     categories,
     product_linking,
     product_names,
     stores,
 )
+from tillroll.master_data.learning_loop import LearningLoop
 from tillroll.master_data.resolution import KNOWN_ALIASES, PRODUCT_LOOKUP, MasterData
 from tillroll.models.panel import Panel
 from tillroll.sources.tables import Sources
@@ -29,6 +34,8 @@ from tillroll.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+LOOP_FOLDER = "master_data_loop"
+
 
 def brand_statistics(spark: SparkSession, source: str) -> DataFrame:
     """Raw brand texts ranked by lines, with their buyers: the order in which to curate them."""
@@ -91,9 +98,14 @@ def publish_brand_matches(matches: DataFrame, warehouse: Warehouse, prefix: str
     return matches
 
 
-def match_new_brands(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Match each unknown brand text to its nearest master brand; queue the doubtful for review."""
-    matches = MasterData.open(spark, source).brand_matches
+def match_new_brands(
+    spark: SparkSession, source: str, target: str | None = None, learned: str | None = None
+) -> DataFrame:
+    """Match each unknown brand text to its nearest master brand; queue the doubtful for review.
+
+    `learned` names a target of `apply_brand_review`, so that decided texts leave the queue.
+    """
+    matches = MasterData.open(spark, source, learned).brand_matches
     return publish_brand_matches(matches, Warehouse(spark, target))
 
 
@@ -163,7 +175,8 @@ def resolve_brands(
 ) -> DataFrame:
     """Store the master brand of every brand text on receipts, and the rule that found it.
 
-    `learned` names a target of `merge_confident_aliases`, whose aliases then count too.
+    `learned` names a target of `merge_confident_aliases` or `apply_brand_review`, whose additions
+    then count too.
     """
     mapping = MasterData.open(spark, source, learned).resolved_brands
     return Warehouse(spark, target).replace("resolved_brands", mapping)
@@ -181,6 +194,50 @@ def merge_confident_aliases(
     return table.read()
 
 
+def apply_brand_review(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    decisions: DataFrame | str | None = None,
+) -> DataFrame:
+    """Apply reviewers' decisions to the stored brand tables, and resolve all brand texts again.
+
+    `decisions` is a table, or the path of CSV files, with `input_brand`, `decision` ('alias',
+    'new_brand' or 'ignore') and, for an alias, `master_brand`. Returns every text on receipts with
+    its decision and its brand before and after the review.
+    """
+    sources, warehouse = Sources(spark, source), Warehouse(spark, target)
+    if not isinstance(decisions, DataFrame):
+        decisions = brand_review.read_decisions(spark, decisions)
+    review = brand_review.apply_decisions(decisions, sources, warehouse)
+    before, after = MasterData(Panel(review.before)), MasterData(Panel(review.after))
+    before.brand_texts = after.brand_texts = checkpoint(after.brand_texts)
+    after.index = review.index
+    resolved = warehouse.replace("resolved_brands", after.resolved_brands)
+    return brand_review.effects(review, before.resolved_brands, resolved)
+
+
+def apply_learned_master_data(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    run_starts: Sequence[date] = (),
+) -> DataFrame:
+    """Label the lines in successive runs, each using the aliases and categories learned before it.
+
+    A new run begins with the lines created on each of `run_starts`, by default the first days of
+    the last two months. The tables are kept under `master_data_loop`, and a stopped job resumes
+    there. Returns every staged line's brand and categories, and where they came from.
+    """
+    run_starts = run_starts or [days_of(months_ending(as_of, back))[0] for back in (2, 1)]
+    master, folder = MasterData.open(spark, source), Warehouse(spark, target).path(LOOP_FOLDER)
+    loop = LearningLoop(master, Warehouse(spark, folder))
+    loop.adopt_hand_kept()
+    loop.catch_up(master.sources["raw_transactions"], run_starts)
+    return loop.labels.read()
+
+
 def dim_brand_category(
     spark: SparkSession, source: str, target: str | None = None, built: str | None = None
 ) -> DataFrame:

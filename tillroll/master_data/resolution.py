@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.master_data import brand_index, brand_matching, brand_names, categories, stores
+from tillroll.master_data.brand_review import reviews, undecided, with_reviews
 from tillroll.models import facts, staging
 from tillroll.models.panel import Panel
 from tillroll.storage.scratch import checkpoint
@@ -19,13 +20,17 @@ class MasterData:
     """Brand, category and branch mappings as DataFrame attributes.
 
     Assign a stored table to an attribute to have the mappings that follow use it. `learned` names
-    a target whose stored aliases and product categories fill the gaps in the hand-kept ones.
+    a target whose stored aliases, product categories and brand reviews fill the gaps in the
+    hand-kept tables.
     """
 
     def __init__(self, panel: Panel, learned: str | None = None):
         self.panel = panel
         self.sources = panel.sources
         self.learned = learned
+        if learned:
+            reviewed = reviews(Warehouse(self.sources.spark, learned)).current()
+            self.sources = with_reviews(self.sources, reviewed)
 
     @classmethod
     def open(cls, spark: SparkSession, source: str, learned: str | None = None) -> "MasterData":
@@ -54,7 +59,7 @@ class MasterData:
         unknown = brand_names.unknown(
             self.brand_texts, self.sources["brand_master"], self.sources.lookup("brand_ignore")
         )
-        return checkpoint(unknown)
+        return checkpoint(undecided(unknown, self.sources["brand_aliases"]))
 
     @cached_property
     def brand_matches(self) -> DataFrame:

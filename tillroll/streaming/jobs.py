@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import DEFAULT_AS_OF
+from tillroll.master_data.learning_loop import LearningLoop
 from tillroll.master_data.resolution import MasterData
 from tillroll.sources.tables import Sources
 from tillroll.storage.warehouse import Warehouse
@@ -97,6 +98,28 @@ def stream_brand_review_queue(
     return live_tables.brand_review_queue(runner, lines, sources, master.index)
 
 
+def stream_labelled_lines(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    learned: str | None = None,
+) -> DataFrame:
+    """Keep the master data loop turning: label each batch of lines, then learn from it.
+
+    This is `apply_learned_master_data` with one run per batch, for lines that keep arriving. Its
+    tables are kept under `live_master_data`. `learned` names a target of `apply_brand_review`.
+    """
+    master = MasterData.open(spark, source, learned)
+    sources, runner = master.sources, StreamRunner(Warehouse(spark, target), interval)
+    lines = arrivals(sources, "raw_transactions", runner.warehouse.path("inbox"), batch_bytes)
+    loop = LearningLoop(master, Warehouse(spark, runner.warehouse.path("live_master_data")))
+    loop.adopt_hand_kept()
+    runner.for_each_batch("labelled_lines", lines, loop.run, loop.labels)
+    return loop.labels.read()
+
+
 def stream_upload_freshness(
     spark: SparkSession,
     source: str,
