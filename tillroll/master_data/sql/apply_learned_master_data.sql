@@ -20,12 +20,12 @@ WITH arrivals AS (
     SELECT unnest([1, 2, 3]) AS run_no, normalized_name, granular_category, 'file' AS origin
     FROM category_auto_confirm
     WHERE status = 'known'
-    UNION ALL
-    SELECT run_no, normalized_name, min(granular_category), 'learned'
+    UNION
+    SELECT unnest(range(run_no, 4)), normalized_name, min(granular_category), 'learned'
     FROM stg_transactions JOIN earlier_arrivals USING (transaction_id)
     ANTI JOIN (FROM category_auto_confirm WHERE status = 'known') USING (normalized_name)
     WHERE normalized_name <> '' AND granular_category <> ''
-    GROUP BY 1, 2
+    GROUP BY run_no, normalized_name
     HAVING count(*) >= 3 AND count(DISTINCT granular_category) = 1
 )
 SELECT transaction_id, arrivals.run_no,
