@@ -63,6 +63,7 @@ def test_date_bounded_jobs_open_only_their_months_of_a_stored_fact(spark, sample
 def test_the_marts_do_not_multiply_lines_for_their_distinct_counts(spark, sample, plan_of):
     panel = Panel.open(spark, sample)
     assert "Expand" not in plan_of(panel.mart_category_performance)
+    assert "Expand" not in plan_of(panel.mart_daily_category_store)
     tree = plan_of(panel.mart_panel_summary).partition("\n\n")[0]
     for below in tree.split("Expand")[1:]:
         assert below.index("HashAggregate") < below.index("Scan parquet")

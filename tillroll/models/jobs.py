@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import DEFAULT_AS_OF
-from tillroll.models.marts import PERFORMANCE_INPUTS, impossible_penetration
+from tillroll.models.marts import DAILY_INPUTS, PERFORMANCE_INPUTS, impossible_penetration
 from tillroll.models.panel import FACT_AND_PANEL_SIZE, Panel
 from tillroll.storage.warehouse import Warehouse
 
@@ -123,7 +123,7 @@ def mart_daily_category_store(
     spark: SparkSession, source: str, target: str | None = None, built: str | None = None
 ) -> DataFrame:
     """The daily trend of buyers, spend and units per parent category and store."""
-    panel = Panel.open(spark, source, built=built)
+    panel = Panel.open(spark, source, built=built).share_fact(*DAILY_INPUTS)
     return panel.store("mart_daily_category_store", Warehouse(spark, target))
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import exact_sum, percent, rounded_percent, rounded_ratio
 from tillroll.models import facts
 from tillroll.models.measures import buyers, is_branded, spend, spend_on, trips
+from tillroll.operators import bitmaps
 from tillroll.operators.joins import join_null_safe
+from tillroll.storage.scratch import as_table
 
 PERFORMANCE_KEY = ["year_month", "granular_category", "parent_category", "store_name", "brand_name"]
 # The columns of the fact that the performance mart reads.
@@ -22,6 +24,20 @@ PERFORMANCE_INPUTS = [
     "is_premium",
     "is_discount",
 ]
+# And those that the daily mart reads.
+DAILY_INPUTS = [
+    "date_key",
+    "granular_category",
+    "parent_category",
+    "store_name",
+    "user_key",
+    "receipt_id",
+    "item_price",
+    "quantity",
+    "unit_price",
+    "health_score",
+    "is_premium",
+]
 # The panel summary's counts of variety, and the column that each one counts.
 COVERAGE = {
     "distinct_stores": "store_name",
@@ -107,22 +123,29 @@ def category_performance(
 def daily_category_store(
     fact: DataFrame, dim_time: DataFrame, stores: DataFrame, dim_category: DataFrame
 ) -> DataFrame:
-    """Buyers, spend, units and quality per day, parent category and store, brands pooled."""
-    measures = {
-        "unique_buyers": buyers(),
-        "total_spend": spend().cast("double"),
-        "total_units": F.sum("quantity"),
-        "avg_unit_price": F.avg("unit_price"),
-        "total_transactions": F.count("*"),
-        "total_receipts": trips(),
-        "avg_health_score": F.avg("health_score"),
-        "premium_spend_pct": percent(spend_on(F.col("is_premium")), spend()),
-    }
-    cells = (
-        facts.with_category_group(fact, dim_category)
-        .groupBy("date_key", "parent_category", "group_name", "store_name")
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
+    """Buyers, spend, units and quality per day, parent category and store, brands pooled.
+
+    Each pair of a parent category and a group gets a number. The lines of a buyer or receipt are
+    folded into a bitmap of those numbers before any shuffle, and no line is copied to be counted.
+    """
+    labels, heading = ["parent_category", "granular_category"], ["parent_category", "group_name"]
+    categories = as_table(facts.with_category_group(fact.select(*labels).distinct(), dim_category))
+    slots = bitmaps.dense_ids(categories.select(*heading), "slot")
+    lines = fact.join(join_null_safe(categories, slots, heading).drop("group_name"), labels)
+
+    visit, cell = ["date_key", "store_name"], ["date_key", "store_name", "slot"]
+    cells = lines.groupBy(*cell).agg(
+        spend().cast("double").alias("total_spend"),
+        F.sum("quantity").alias("total_units"),
+        F.avg("unit_price").alias("avg_unit_price"),
+        F.count("*").alias("total_transactions"),
+        F.avg("health_score").alias("avg_health_score"),
+        percent(spend_on(F.col("is_premium")), spend()).alias("premium_spend_pct"),
     )
+    for name, counted in ("unique_buyers", "user_key"), ("total_receipts", "receipt_id"):
+        counts = bitmaps.distinct_per_slot(lines, visit, "slot", counted, name)
+        cells = join_null_safe(cells, counts, cell)
+    cells = cells.join(slots, "slot")
     return facts.with_store(facts.with_calendar(cells, dim_time), stores).select(
         "date_key",
         "year_month",
@@ -133,7 +156,14 @@ def daily_category_store(
         "is_discounter",
         "is_weekend",
         "is_holiday",
-        *measures,
+        "unique_buyers",
+        "total_spend",
+        "total_units",
+        "avg_unit_price",
+        "total_transactions",
+        "total_receipts",
+        "avg_health_score",
+        "premium_spend_pct",
     )
 
 
