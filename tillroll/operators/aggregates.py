@@ -9,8 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators import selection
 from tillroll.operators.joins import join_null_safe
-from tillroll.storage.scratch import checkpoint
+from tillroll.storage.scratch import as_table, checkpoint
 
 
 def with_group_totals(cells: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
@@ -23,37 +24,63 @@ def with_group_totals(cells: DataFrame, keys: list[str], *totals: Column) -> Dat
 
 
 def price_statistics(
-    rows: DataFrame, keys: list[str], price: str, weight: str | None = None
+    rows: DataFrame,
+    keys: list[str],
+    price: str,
+    weight: str | None = None,
+    max_sorted: int = selection.MAX_SORTED,
 ) -> DataFrame:
     """Per group: `observation_count`, `median`, `mean`, `stddev`, `minimum` and `maximum`.
 
     Null prices are skipped; `weight` names a column that says how many observations a row
     stands for. The median is read off a cumulative histogram, which has one row per price
-    point however many purchases there are. Statistics that the caller drops cost nothing.
+    point however many purchases there are. A group with more than about `max_sorted` price points
+    is not sorted but narrowed down by all tasks together, with the same result. A first scan of
+    the rows looks for such groups.
     """
-    value, copies, size = F.col(price), F.col("_copies"), F.col("_size")
-    histogram = (
-        rows.where(value.isNotNull())
-        .groupBy(*keys, price)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_copies"))
-    )
-    so_far = Window.partitionBy(*keys).orderBy(price)
+    priced = rows.where(F.isnotnull(price))
+    copies = (F.sum(weight) if weight else F.count("*")).alias("_copies")
+    histogram = priced.groupBy(*keys, price).agg(copies)
+    if selection.crowded_groups(priced, keys, price, max_sorted).isEmpty():
+        return _by_sorting(histogram, keys, price)
+    histogram = as_table(histogram)
+    crowded = as_table(selection.crowded_groups(histogram, keys, price, max_sorted))
+    small, large = (join_null_safe(histogram, crowded, keys, how) for how in ("anti", "semi"))
+    return _by_sorting(small, keys, price).union(_by_selection(large, keys, price, max_sorted))
+
+
+def _by_sorting(histogram: DataFrame, keys: list[str], price: str) -> DataFrame:
+    copies, so_far = F.col("_copies"), Window.partitionBy(*keys).orderBy(price)
     whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cumulative = histogram.withColumns(
         {
             "_reached": F.sum(copies).over(so_far),
             "_size": F.sum(copies).over(whole_group),
-            "_sum": F.sum(copies * value).over(whole_group),
+            "_sum": F.sum(copies * F.col(price)).over(whole_group),
         }
     )
+    median = selection.middle(price, F.col("_reached"), F.col("_size"))
+    return _described(cumulative, keys, price, median)
+
 
-    lower_middle = F.min(F.when(2 * F.col("_reached") >= size, value))
-    upper_middle = F.min(F.when(2 * F.col("_reached") > size, value))
+def _by_selection(histogram: DataFrame, keys: list[str], price: str, max_sorted: int) -> DataFrame:
+    copies, histogram = F.col("_copies"), as_table(histogram)
+    totals = histogram.groupBy(*keys).agg(
+        F.sum(copies).alias("_size"), F.sum(copies * F.col(price)).alias("_sum")
+    )
+    medians = selection.medians(histogram, keys, price, "_copies", max_sorted)
+    of_group = as_table(join_null_safe(totals, medians, keys))
+    return _described(join_null_safe(histogram, of_group, keys), keys, price, F.max("median"))
+
+
+def _described(histogram: DataFrame, keys: list[str], price: str, median: Column) -> DataFrame:
+    """The statistics of a histogram whose rows also hold their group's `_size` and `_sum`."""
+    value, copies, size = F.col(price), F.col("_copies"), F.col("_size")
     mean = F.when(copies == size, value).otherwise(F.col("_sum") / size)
     variance = F.try_divide(F.sum(copies * F.pow(value - mean, 2)), F.sum(copies) - 1)
-    return cumulative.groupBy(*keys).agg(
+    return histogram.groupBy(*keys).agg(
         F.sum(copies).alias("observation_count"),
-        ((lower_middle + upper_middle) / 2).alias("median"),
+        median.alias("median"),
         F.max(mean).alias("mean"),
         F.sqrt(variance).alias("stddev"),
         F.min(value).alias("minimum"),
