@@ -2,7 +2,8 @@
 
 Scores are matrix products inside tasks, and only each probe's best few ever become rows. An
 index that is measured to be small is broadcast, so the probes are not shuffled at all. A larger
-one is cut into shards that meet tiles of probes, and the shards' winners are merged.
+one is cut into cells around pivots. A probe searches its own cell first, and then only those that
+may hold something nearer than it has found.
 """
 
 import math
@@ -14,11 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.functions.vectors import to_matrix, unit_rows
+from tillroll.operators.pivots import CELL, Cells
 from tillroll.operators.ranking import first_per_group, top_per_group
+from tillroll.operators.tiles import search_in_tiles, with_shard
+from tillroll.storage.scratch import as_table
 
 VECTOR = "embedding"
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -92,15 +95,28 @@ def nearest_entries(
     if index_bytes <= max_broadcast_bytes:
         return _search_broadcast(probes, index, entry_key, search, schema)
 
-    shards = math.ceil(entries / tile_rows)
-    tiles = max(1, math.ceil(probes.count() / tile_rows))
-    probes = _replicated(probes, [probe_key], "_tile", tiles, "_shard", shards)
-    index = _replicated(index, entry_key, "_shard", shards, "_tile", tiles)
-    finalists = _search_tiles(probes, index, entry_key, search, schema).drop("rank_no")
+    cells = Cells.around_pivots(index, entry_key, VECTOR, math.ceil(entries / tile_rows))
+    sharded = with_shard(cells.entries, [CELL], entry_key, 2 * tile_rows, fewest=1)
     best_first = [F.bround("similarity", TIE_DECIMALS).desc(), *entry_key]
-    if one_per:
-        finalists = first_per_group(finalists, [probe_key, one_per], best_first)
-    return top_per_group(finalists, [probe_key], best_first, count)
+
+    def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
+        prepared = _prepare(shard.drop_columns(CELL), entry_key)
+        return pa.concat_tables(search(block.drop_columns(CELL), prepared))
+
+    def found_by(visitors: DataFrame) -> DataFrame:
+        return search_in_tiles(visitors, sharded, [CELL], [probe_key], tile_rows, meet, schema)
+
+    def best_of(finalists: DataFrame) -> DataFrame:
+        if one_per:
+            finalists = first_per_group(finalists, [probe_key, one_per], best_first)
+        return top_per_group(finalists, [probe_key], best_first, count)
+
+    at_home = as_table(probes.withColumn(CELL, cells.home(VECTOR)))
+    nearby = as_table(best_of(found_by(at_home)))
+    to_beat = nearby.where(F.col("rank_no") == count).select(probe_key, "similarity")
+    in_reach = cells.others_in_reach(VECTOR, CELL, F.coalesce("similarity", F.lit(-1.0)))
+    routed = at_home.join(to_beat, probe_key, "left").select(*probes.columns, in_reach.alias(CELL))
+    return best_of(nearby.union(found_by(as_table(routed).withColumn(CELL, F.explode(CELL)))))
 
 
 def _search_broadcast(
@@ -114,26 +130,3 @@ def _search_broadcast(
                 yield from found.to_batches()
 
     return probes.mapInArrow(search_all, schema)
-
-
-def _replicated(
-    rows: DataFrame, key: list[str], own: str, own_parts: int, other: str, other_parts: int
-) -> DataFrame:
-    """Hash the rows into `own_parts` even parts and copy each to every part of the other side."""
-    rows = rows.withColumn(own, F.pmod(F.xxhash64(*key), own_parts).cast("int"))
-    return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
-
-
-def _search_tiles(
-    probes: DataFrame, index: DataFrame, entry_key: list[str], search: Callable, schema: StructType
-) -> DataFrame:
-    grid = ["_tile", "_shard"]
-    nothing = to_arrow_schema(schema).empty_table()
-
-    def meet(tile: pa.Table, shard: pa.Table) -> pa.Table:
-        if len(tile) == 0 or len(shard) == 0:
-            return nothing
-        entries = _prepare(shard.drop_columns(grid), entry_key)
-        return pa.concat_tables(search(tile.drop_columns(grid), entries))
-
-    return probes.groupBy(*grid).cogroup(index.groupBy(*grid)).applyInArrow(meet, schema)

@@ -17,19 +17,20 @@ from tillroll.operators.joins import spread
 from tillroll.storage.scratch import as_table
 
 SHARD = "_shard"
-# A scope that would fit fewer shards is still cut into this many, to keep several cores busy,
-# as long as each gets `SMALLEST_SHARD` rows.
-FEWEST_SHARDS = 8
 SMALLEST_SHARD = 500
 
 
-def with_shard(rows: DataFrame, scope: list[str], key: list[str], shard_rows: int) -> DataFrame:
+def with_shard(
+    rows: DataFrame, scope: list[str], key: list[str], shard_rows: int, fewest: int = 8
+) -> DataFrame:
     """Add `SHARD`, which cuts each scope into even parts of about `shard_rows` rows at most.
 
-    `key` must tell the rows of a scope apart. Rows with a null in their scope are left out.
+    To keep several cores busy there are `fewest` parts or more, as long as each gets
+    `SMALLEST_SHARD` rows. `key` must tell the rows of a scope apart. Rows with a null in their
+    scope are left out.
     """
     count = F.count("*")
-    for_the_cores = F.least(F.ceil(count / SMALLEST_SHARD), F.lit(FEWEST_SHARDS))
+    for_the_cores = F.least(F.ceil(count / SMALLEST_SHARD), F.lit(fewest))
     shards = F.greatest(F.ceil(count / shard_rows), for_the_cores).alias("_shards")
     sized = rows.join(as_table(rows.groupBy(*scope).agg(shards)), scope)
     return sized.select(*rows.columns, _dealt(key, "_shards").alias(SHARD))
