@@ -56,6 +56,20 @@ def test_a_task_that_dies_halfway_loses_and_doubles_no_row(spark, sample, target
     assert rows(warehouse.read("LINES"), "ID") == rows(lines, "id")
 
 
+@pytest.mark.parametrize("append", [False, True])
+def test_a_load_is_described_by_the_one_job_that_writes_it(spark, inputs, target, append):
+    users = Sources(spark, inputs(raw_users=[user("ann")]))["raw_users"]
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", target)
+    try:
+        load = app_database.load_table(Warehouse(spark, target), "USERS", users, append)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows(load) == [("USERS", 1, 5, 3, None)]
+    assert len(context.statusTracker().getJobIdsForGroup(target)) == 1
+    assert load.inputFiles() == []
+
+
 def test_a_missing_column_stops_the_extract_before_it_writes(spark, inputs, target):
     source = inputs(raw_transactions=[line()])
     users = f"{source}/raw_users.parquet"

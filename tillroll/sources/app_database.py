@@ -5,12 +5,11 @@ from dataclasses import dataclass, field
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import run_concurrently
 from tillroll.sources.tables import conform
-from tillroll.storage.scratch import checkpoint
 from tillroll.storage.warehouse import Warehouse
 
 # Each input table and its name in the raw layer. The app's own name is the latter in lower case.
@@ -58,21 +57,29 @@ class JdbcDatabase:
 def load_table(warehouse: Warehouse, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
     """Write rows under upper-case column names and describe, in one row, what was written.
 
-    The source is read only once. A source without rows leaves the old table as it is.
+    The figures are gathered by the tasks that write, so the source is read once and the copy not
+    at all. A source without rows leaves the old table as it is.
     """
-    rows = rows.toDF(*map(str.upper, rows.columns))
-    if append:
-        written = checkpoint(rows)
-        warehouse.append(name, written)
+    rows, seen = rows.toDF(*map(str.upper, rows.columns)), Observation()
+    # As text, the time reaches Python without passing through a time zone.
+    observed = rows.observe(
+        seen,
+        F.count("*").alias("rows"),
+        sum(map(F.count, rows.columns)).alias("values"),
+        F.max("UPDATED_AT").cast("string").alias("latest"),
+    )
+    if warehouse.has(name) and not append and rows.isEmpty():
+        figures = {"rows": 0, "values": 0, "latest": None}
     else:
-        written = warehouse.replace_unless_empty(name, rows)
-    column_count = len(written.columns)
-    return written.agg(
+        (warehouse.append if append else warehouse.replace)(name, observed)
+        figures = seen.get
+    null_values = figures["rows"] * len(rows.columns) - figures["values"]
+    return warehouse.spark.range(1, numPartitions=1).select(
         F.lit(name).alias("table_name"),
-        F.count("*").alias("rows_loaded"),
-        F.lit(column_count).alias("column_count"),
-        (F.count("*") * column_count - sum(map(F.count, written.columns))).alias("null_values"),
-        F.max("UPDATED_AT").alias("latest_update"),
+        F.lit(figures["rows"]).cast("long").alias("rows_loaded"),
+        F.lit(len(rows.columns)).alias("column_count"),
+        F.lit(null_values).cast("long").alias("null_values"),
+        F.lit(figures["latest"]).cast("timestamp_ntz").alias("latest_update"),
     )
 
 
