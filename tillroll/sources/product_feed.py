@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import json
 from tillroll.functions.numbers import or_zero
 from tillroll.functions.text import or_empty, strip
+from tillroll.sources.landed_json import file_columns
 from tillroll.storage.scratch import checkpoint
 
 PRODUCT_SCHEMA = """
@@ -25,11 +26,13 @@ PRODUCT_SCHEMA = """
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Each distinct page with `is_readable` and its `products`, parsed once for all uses."""
-    distinct = pages.select("crawl_id", "page_no", "body").distinct()
+    page = ["crawl_id", "page_no", "body"]
+    distinct = pages.select(*page, *file_columns(pages)).dropDuplicates(page)
     return checkpoint(
         distinct.select(
             "crawl_id",
             "page_no",
+            *file_columns(pages),
             json.is_one_object("body").alias("is_readable"),
             json.list_field("body", "products", PRODUCT_SCHEMA).alias("products"),
         )
@@ -38,7 +41,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
     """The pages whose body is missing, cut off or not JSON."""
-    return parsed.where(~F.col("is_readable")).select("crawl_id", "page_no")
+    return parsed.where(~F.col("is_readable")).select("crawl_id", "page_no", *file_columns(parsed))
 
 
 def products(parsed: DataFrame) -> DataFrame:

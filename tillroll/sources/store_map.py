@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import json
 from tillroll.functions.text import or_empty
+from tillroll.sources.landed_json import file_columns
 
 ELEMENT_SCHEMA = """
     struct<
@@ -35,7 +36,8 @@ def unreadable_replies(replies: DataFrame) -> DataFrame:
     """The replies to fetch again: not JSON, or JSON without a list of elements."""
     reason = F.when(~json.is_one_object("body"), "not_json")
     reason = reason.when(_elements().isNull(), "no_elements")
-    return replies.select("response_id", reason.alias("reason")).dropna(subset="reason")
+    judged = replies.select("response_id", reason.alias("reason"), *file_columns(replies))
+    return judged.dropna(subset="reason")
 
 
 def locations(replies: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import run_concurrently
-from tillroll.sources import csv_inputs, lookup_files, schemas
+from tillroll.sources import csv_inputs, landed_json, lookup_files, schemas
 from tillroll.storage import files
 
 
@@ -23,7 +23,8 @@ class Sources:
     """The input tables in `folder`, or in `overrides` where that supplies them.
 
     A table is `<table>.parquet`. Hand-kept ones may instead be CSV: a master table as
-    `<table>.csv`, and the lookup files in a folder `lookups` in place of `lookup_lines`.
+    `<table>.csv`, and the lookup files in a folder `lookups` in place of `lookup_lines`. The two
+    outside feeds may be folders `<table>` of JSON files.
     """
 
     def __init__(
@@ -67,6 +68,8 @@ class Sources:
             return self.overrides[table]
         if table == "lookup_lines" and files.exists(self.spark, f"{self.folder}/lookups"):
             return csv_inputs.read_lines(self.spark, f"{self.folder}/lookups")
+        if table in landed_json.READERS and files.exists(self.spark, f"{self.folder}/{table}"):
+            return landed_json.READERS[table](self.spark, f"{self.folder}/{table}")
         as_csv = f"{self.folder}/{table}.csv"
         if table in csv_inputs.MASTER_TABLES and files.exists(self.spark, as_csv):
             return csv_inputs.read_master_table(self.spark, as_csv, table)
