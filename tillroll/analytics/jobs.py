@@ -9,7 +9,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analytics import baskets, pricing, reach, shares, shoppers, uncertainty, weighting
+from tillroll.analytics import (
+    baskets,
+    buyers,
+    pricing,
+    reach,
+    shares,
+    shoppers,
+    uncertainty,
+    weighting,
+)
 from tillroll.config import DEFAULT_AS_OF
 from tillroll.master_data.resolution import MasterData
 from tillroll.models.panel import FACT_AND_PANEL_SIZE, Panel
@@ -103,6 +112,18 @@ def approx_buyer_reach(
     return reach.reach_from_sketches(Warehouse(spark, target).replace("buyer_sketches", sketches))
 
 
+def exact_buyer_reach(
+    spark: SparkSession, source: str, target: str | None = None, built: str | None = None
+) -> DataFrame:
+    """Store a buyer bitmap per month and brand, and count longer periods' reach from them exactly.
+
+    The stored sets can be united over any months and brands without going back to the lines.
+    """
+    panel = Panel.open(spark, source, built=built)
+    buyer_sets = reach.monthly_buyer_bitmaps(panel.purchases, panel.sources["raw_users"])
+    return reach.reach_from_bitmaps(Warehouse(spark, target).replace("buyer_bitmaps", buyer_sets))
+
+
 def promo_detection(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, built: str | None = None
 ) -> DataFrame:
@@ -150,6 +171,37 @@ def cross_store_prices(spark: SparkSession, source: str, built: str | None = Non
     return pricing.cross_store_prices(Panel.open(spark, source, built=built).purchases)
 
 
+def category_price_index(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, built: str | None = None
+) -> DataFrame:
+    """Like-for-like price change per parent category, from month to month and since the start."""
+    return pricing.category_price_index(Panel.open(spark, source, as_of, built).purchases, as_of)
+
+
+def retailer_cross_shopping(
+    spark: SparkSession, source: str, built: str | None = None
+) -> DataFrame:
+    """Where each retailer group's shoppers also shop in a month, and how their spend divides."""
+    panel = Panel.open(spark, source, built=built)
+    return buyers.cross_shopping(panel.purchases, panel.sources["store_lookup"])
+
+
+def brand_buyer_profile(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, built: str | None = None
+) -> DataFrame:
+    """Each brand's quarterly buyers by gender, age and household size, against its category's."""
+    panel = Panel.open(spark, source, as_of, built)
+    accounts = panel.sources["raw_users"], panel.sources["raw_user_profiles"]
+    return buyers.profile(panel.purchases, *accounts, as_of)
+
+
+def brand_growth_sources(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, built: str | None = None
+) -> DataFrame:
+    """Each brand's quarterly change in spend, by buyers kept, won, lost and new to the panel."""
+    return buyers.growth_sources(Panel.open(spark, source, as_of, built).purchases, as_of)
+
+
 def panel_retention(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, built: str | None = None
 ) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.config import HISTORY_MONTHS
+from tillroll.config import CALENDAR_START, HISTORY_MONTHS
 from tillroll.functions.dates import days_of, month_index, month_label, month_start, months_ending
 from tillroll.functions.numbers import exact, or_zero, percent, ratio
 from tillroll.functions.text import non_empty
@@ -190,3 +190,39 @@ def cross_store_prices(purchases: DataFrame) -> DataFrame:
         "lowest_price",
         percent("median_unit_price", "lowest_price").alias("price_index"),
     )
+
+
+def category_price_index(purchases: DataFrame, as_of: date) -> DataFrame:
+    """A chained Jevons index per parent category, which starts at 100.
+
+    An item is one product in one store, and its price is the month's median. Only items priced in
+    two months running are compared, so a change in what people buy, or where, moves nothing.
+    """
+    item, month = ["parent_category", "brand_name", "normalized_name", "store_name"], F.col("month")
+    observations = (
+        price_observations(dated(purchases, CALENDAR_START, as_of))
+        .where(non_empty("normalized_name") & non_empty("store_name"))
+        .withColumn("month", month_index("date_key"))
+    )
+    # Both windows hold one row per month.
+    of_item = Window.partitionBy(*item).orderBy(month)
+    so_far = Window.partitionBy("parent_category").orderBy(month)
+    change = F.log(F.col("median") / F.lag("median").over(of_item))
+    months = (
+        price_statistics(observations, [*item, "month"], "unit_price")
+        .withColumn("change", F.when(F.lag(month).over(of_item) == month - 1, change))
+        .groupBy("parent_category", "month")
+        .agg(
+            F.count("*").alias("item_count"),
+            F.count("change").alias("matched_items"),
+            F.avg("change").alias("change"),
+        )
+    )
+    return months.select(
+        "parent_category",
+        month_label(month_start(month)).alias("year_month"),
+        "item_count",
+        "matched_items",
+        F.exp("change").alias("month_ratio"),
+        (100 * F.exp(or_zero(F.sum("change").over(so_far)))).alias("price_index"),
+    )

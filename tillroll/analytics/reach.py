@@ -18,6 +18,7 @@ from tillroll.functions.dates import (
 from tillroll.functions.numbers import percent, ratio
 from tillroll.models import facts
 from tillroll.models.measures import has_month, is_branded, spend
+from tillroll.operators import bitmaps
 from tillroll.operators.aggregates import rolling_distinct_counts
 
 CATEGORY_PATH = ["group_name", "parent_category", "granular_category"]
@@ -25,6 +26,7 @@ CATEGORY_LEVELS = ["total", "group", "parent", "granular"]
 ROLLING_MONTHS = (3, 12)
 # A buyer sketch has at most 2**14 registers: 16 kB, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
+PERIOD = ["period_kind", "period_name"]
 
 
 def _first_level(shopper: list[str]) -> Column:
@@ -125,16 +127,37 @@ def monthly_buyer_sketches(purchases: DataFrame) -> DataFrame:
     )
 
 
-def reach_from_sketches(sketches: DataFrame) -> DataFrame:
-    """Estimated buyers and panel size per month, quarter and all time, from the sketches alone."""
+def _in_periods(monthly: DataFrame) -> DataFrame:
+    """Each row once for its month, once for its quarter and once for all time."""
     names = F.array("year_month", quarter_label(F.col("year_month").cast("date")), F.lit("all"))
     periods = F.map_from_arrays(F.lit(["month", "quarter", "all"]), names)
-    period = ["period_kind", "period_name"]
-    in_periods = sketches.select("*", F.explode(periods).alias(*period))
+    return monthly.select("*", F.explode(periods).alias(*PERIOD))
+
+
+def reach_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Estimated buyers and panel size per month, quarter and all time, from the sketches alone."""
+    in_periods = _in_periods(sketches)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("buyer_sketch"))
     return (
         in_periods.where(is_branded())
-        .groupBy(*period, "brand_name")
+        .groupBy(*PERIOD, "brand_name")
         .agg(F.sum("line_count").alias("line_count"), estimate.alias("approx_buyers"))
-        .join(in_periods.groupBy(*period).agg(estimate.alias("approx_panel_size")), period)
+        .join(in_periods.groupBy(*PERIOD).agg(estimate.alias("approx_panel_size")), PERIOD)
+    )
+
+
+def monthly_buyer_bitmaps(purchases: DataFrame, raw_users: DataFrame) -> DataFrame:
+    """The exact set of buyers per month and brand, by numbers that lead back to no account."""
+    numbers = bitmaps.dense_ids(facts.user_keys(raw_users).select("user_key"), "buyer_no")
+    numbered = purchases.where(has_month()).join(numbers, "user_key")
+    return bitmaps.sets_of(numbered, ["year_month", "brand_name"], "buyer_no")
+
+
+def reach_from_bitmaps(buyer_sets: DataFrame) -> DataFrame:
+    """Exact buyers and penetration per month, quarter and all time, from the bitmaps alone."""
+    in_periods = _in_periods(buyer_sets)
+    return (
+        bitmaps.sizes(in_periods.where(is_branded()), [*PERIOD, "brand_name"], "unique_buyers")
+        .join(bitmaps.sizes(in_periods, PERIOD, "panel_size"), PERIOD)
+        .withColumn("penetration_pct", percent("unique_buyers", "panel_size"))
     )
