@@ -3,6 +3,7 @@
 import html
 import re
 from itertools import combinations
+from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,16 +13,19 @@ from hypothesis import strategies as st
 from tests.compare import by_key, rows
 from tests.llm.corpus import assert_carried_along, text, with_clashing_columns
 from tillroll.llm.html_extraction import (
+    PRIOR_WEIGHTS,
     ContentWeights,
     best_stretch,
     fit_content_weights,
     with_main_text,
 )
+from tillroll.llm.html_tokens import WORDS, tokenize
 from tillroll.llm.queries import page_main_texts, read_table
 
 ONE, TWO, OTHER = text(1, 40), text(2, 30), text(3, 90)
 BODY, WANTED = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>", f"Title\n{ONE}\n{TWO}"
 LINKS = "<div><a href='/'>Home</a></div><div><a href=/about/>About us</a></div>"
+MASTHEAD, SECOND_RANK = "<header><h1>Site</h1></header>", BODY.replace("h1>", "h2>")
 
 PAGES = {
     "comments": f"<article>{BODY}</article><div id=comments><article><p>{OTHER}</article></div>",
@@ -34,6 +38,19 @@ PAGES = {
     "unmarked inset": f"<div class=cookieNotice>{OTHER}</div><div><h1>Title</h1><p>{ONE}</p>"
     f"<aside>{OTHER}</aside><p>{TWO}</p></div>",
     "wrapped": f"<body class=nav-open><form><div class='has-sidebar'>{BODY}</div></form>",
+    "related work": f"<article><h1>Title</h1><p>{ONE}<section id=related-work><p>{TWO}</section>",
+    "market share": f"<article><h2 id=market-share>Title</h2><p>{ONE}</p><p>{TWO}</p></article>",
+    "highlighted": f"<article><h1>Title</h1><p>{ONE}<pre><span class=hljs-comment>{TWO}</span>",
+    "title before": f"{LINKS}<h1>Title</h1><article class='post comments-open'><p>{ONE}<p>{TWO}",
+    "article in article": f"{LINKS}<article><article>{BODY}</article></article>",
+    "sidebar wrap": f"{MASTHEAD}<div class=content-sidebar-wrap><article>{SECOND_RANK}</article>"
+    f"<aside>{OTHER}</aside></div>",
+    "page-wide form": f"<form>{LINKS}<div>{SECOND_RANK}</div>{LINKS}</form>",
+    "long sidebar": f"<article>{BODY}</article><div class=sidebar><article><h2>More</h2><p>{OTHER}",
+    "unmarked comments": f"<div>{BODY}</div><div class=comment-list><h2>Replies</h2><p>{OTHER}",
+    "only divs": f"{LINKS}<div><h2>Title</h2><div>{ONE}</div><div>{TWO}</div></div>{LINKS}",
+    "table": f"<table><tr><td>{LINKS}</td><td><b>Title</b><br>{ONE}<br><br>{TWO}</td></tr></table>",
+    "plain list": f"{LINKS}<div><h1>Title</h1><ul><li>{ONE}</li><li>{TWO}</li></ul></div>{LINKS}",
     "code": f"<ARTICLE title='a>b'><script>x='</p>a'</script><style>b{{}}</style>{BODY}<!-- c",
 }
 
@@ -56,7 +73,8 @@ def test_of_equal_stretches_the_first_wins():
 
 
 def test_words_score_positive_and_tags_negative(weights):
-    assert all((score > 0) == kind.startswith("#") for (_, kind), score in weights.scores.items())
+    for token, _, score in weights.scored(tokenize("".join(PAGES.values()))):
+        assert score > 0 if token.kind == WORDS else score < 0
 
 
 @pytest.mark.parametrize("layout", PAGES)
@@ -70,22 +88,52 @@ def test_markup_within_the_article_is_resolved(weights):
     assert weights.main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\N{REPLACEMENT CHARACTER}"
 
 
-def test_the_sample_pages_give_their_articles(spark, sample):
-    expected = {}
-    for page in pq.read_table(f"{sample}/pages.parquet").to_pylist():
+def sample_pages(source) -> list[tuple[int, str, str]]:
+    """Each page's id and markup, and the text of its article element."""
+    pages = []
+    for page in pq.read_table(f"{source}/pages.parquet").to_pylist():
         parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
         lines = (" ".join(html.unescape(part).split()) for part in parts)
-        expected[page["page_id"]] = "\n".join(filter(None, lines))
+        pages.append((page["page_id"], page["html"], "\n".join(filter(None, lines))))
+    return pages
+
+
+def test_the_sample_pages_give_their_articles(spark, sample):
+    expected = {page_id: article for page_id, _, article in sample_pages(sample)}
     assert by_key(page_main_texts(spark, sample), "page_id", "text") == expected
 
 
+def test_learning_finds_the_article_of_unseen_pages_that_have_no_marks_or_names(weights, data_dir):
+    landmark = re.compile("<(/?)(article|nav|footer|div)[^>]*>")
+
+    def exact_share(model: ContentWeights) -> float:
+        return mean(
+            model.main_text(landmark.sub(r"<\1div>", page)) == wanted
+            for _, page, wanted in sample_pages(data_dir / "sf0.1")[-1000:]
+        )
+
+    assert exact_share(weights) > 0.97
+    assert exact_share(ContentWeights(PRIOR_WEIGHTS)) < 0.5
+
+
+def test_labels_teach_the_name_of_a_sites_insets(spark):
+    def page(seed: int) -> tuple[int, str, str]:
+        first, inset, last = (text(3 * seed + at, 30) for at in range(3))
+        return seed, f"<p>{first}<div class=werbung><p>{inset}</div><p>{last}", f"{first}\n{last}"
+
+    table = spark.createDataFrame(map(page, range(500)), ["page_id", "html", "main_text"])
+    _, unseen, wanted = page(999)
+    assert ContentWeights(PRIOR_WEIGHTS).main_text(unseen) != wanted
+    assert fit_content_weights(table).main_text(unseen) == wanted
+
+
 def test_labels_teach_where_a_site_ends_its_articles(spark):
     def page(seed: int) -> str:
         return f"<p>{text(seed, 30)}</p><hr><table><tr><td>Printed on demand</td></tr></table>"
 
     labelled = [(seed, page(seed), text(seed, 30)) for seed in range(60)] + [(60, page(60), None)]
     table = spark.createDataFrame(labelled, "page_id long, html string, main_text string")
-    assert ContentWeights({}).main_text(page(99)).endswith("Printed on demand")
+    assert ContentWeights(PRIOR_WEIGHTS).main_text(page(99)).endswith("Printed on demand")
     assert fit_content_weights(table, max_pages=50).main_text(page(99)) == text(99, 30)
 
 

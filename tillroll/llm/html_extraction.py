@@ -1,77 +1,123 @@
 """Extracting a page's main text as its maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-Labelled pages tell how often each kind of token, in each zone of a page, lies within the main
-text. A word scores that share, which is positive, and a tag its logarithm, which is negative. One
-linear scan finds the stretch of the page with the highest sum.
+Each token has cues: a tag has its name and its neighbours, and a run of words has its paragraph's
+element and length and the names of the elements around it. Both know whether they stand among
+links. A logistic regression on labelled pages weighs the cues into the probability that the token
+lies within the main text. A word scores that probability, which is positive, and a tag a multiple
+of its logarithm, which is negative. One linear scan finds the stretch with the highest sum.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 from itertools import groupby
 from operator import attrgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import or_empty
-from tillroll.llm.html_tokens import INLINE, TEXT_BLOCKS, Token, tokenize
+from tillroll.llm import html_tokens
+from tillroll.llm.html_tokens import HEADINGS, INLINE, TEXT_BLOCKS, WORDS, Token, tokenize
 from tillroll.llm.steps import batch_function, bounded_sample
 from tillroll.operators.joins import spread
 
-LOWEST_TAG_SCORE = -3.25
-# Words of a zone that scores less are left out even where the best stretch runs across them.
-MIN_WORD_SCORE = 0.1
-# What is assumed before any page is seen weighs as much as so many tokens.
-PRIOR_TOKENS = 5
-# All other tags lay the page out and share one weight, which bounds the size of the model.
-KINDS = {"#word", "#link", *INLINE, *TEXT_BLOCKS}
-TALLY_TYPE = "array<struct<zone:string, kind:string, inside:long, total:long>>"
-TALLY = {"zone": pa.string(), "kind": pa.string(), "inside": pa.int64(), "total": pa.int64()}
-
-Feature = tuple[str, str]
-
-
-def _feature(token: Token) -> Feature:
-    return token.zone, token.kind if token.kind in KINDS else "layout"
-
+# A tag that is as likely outside the main text as inside costs about two words.
+TAG_SCALE = 3
+# Words within the best stretch are an inset, such as an advert, if the hints alone weigh this
+# little and all cues together leave them under this probability.
+INSET_HINTS, INSET_PROBABILITY = -4, 0.1
+TEXT_TAGS = INLINE | TEXT_BLOCKS
+LONGEST_RUN = 7
+
+# The log odds that each cue adds before any page is seen; learning moves on from these.
+PRIOR_WEIGHTS = {
+    html_tokens.MARKED: 16,
+    html_tokens.BESIDE: -16,
+    html_tokens.CALLED_FURNITURE: -40,
+    html_tokens.PARTLY_FURNITURE: -2,
+    "among links": -3,
+    **{f"<{slash}{name}>": 4 for name in TEXT_TAGS for slash in ("", "/")},
+    **{f"words in {name}": 2 for name in TEXT_BLOCKS},
+    **{f"under 2^{bits} words": (bits - 3) / 2 for bits in range(LONGEST_RUN + 1)},
+}
+TALLY_TYPE = "array<struct<cues:array<string>, inside:long, total:long>>"
+TALLY = {"cues": pa.list_(pa.string()), "inside": pa.int64(), "total": pa.int64()}
+
+Cues = tuple[str, ...]
+
+
+def _described(tokens: list[Token]) -> Iterator[tuple[Token, int, Cues]]:
+    """Every token but mere white space, with its number of words and its cues."""
+    sized = [(at, size) for at in tokens if (size := len(at.text.split())) or at.kind != WORDS]
+    lengths, linked = Counter(), Counter()
+    for token, size in sized:
+        lengths[token.block] += size
+        linked[token.block] += size * token.in_link
+    blocks = [token.block for token, size in sized if size]
+    kinds, runs = ["", *(token.kind for token, _ in sized), ""], 0
+    for at, (token, size) in enumerate(sized if blocks else ()):
+        if size:
+            bits = min(lengths[token.block].bit_length(), LONGEST_RUN)
+            cues = f"words in {token.parent}", f"under 2^{bits} words"
+        else:
+            tag = f"<{token.kind}>"
+            cues = tag, f"{kinds[at]} {tag}", f"{tag} {kinds[at + 2]}"
+        # A closing tag belongs with the text before it, and an opening one with that after it.
+        block = blocks[min(max(runs - (token.kind[0] == "/"), 0), len(blocks) - 1)]
+        if 2 * linked[block] > lengths[block]:
+            cues = "among links", *(f"linked {cue}" for cue in cues)
+        place = () if token.place == html_tokens.UNMARKED else (token.place,)
+        yield token, size, (*cues, *place, *(sorted(token.hints) if size else ()))
+        runs += size > 0
+
+
+def _log_probability(log_odds: float) -> float:
+    return min(log_odds, 0) - math.log1p(math.exp(-abs(log_odds)))
+
+
+@dataclass(frozen=True)
+class ContentWeights:
+    """The log odds that each cue adds for the main text. An unknown cue adds nothing."""
 
-def _prior_share(zone: str, kind: str) -> float:
-    if zone == "unmarked":
-        return {"#link": 0.05, "a": 0.6, "li": 0.6, "layout": 0.05}.get(kind, 0.9)
-    if zone == "article" or (zone == "inset" and kind[0] != "#"):
-        return 0.9999
-    return 0.0001
+    weights: dict[str, float]
 
+    def _weigh(self, cues: Iterable[str]) -> float:
+        return sum([self.weights.get(cue, 0) for cue in cues])
 
-class ContentWeights:
-    """Scores for tokens, from how many of each feature lay inside the main text, and in all."""
-
-    def __init__(self, tallies: dict[Feature, tuple[int, int]]):
-        self.scores: dict[Feature, float] = {}
-        for zone in ("article", "beside", "unmarked", "furniture", "inset"):
-            for kind in (*KINDS, "layout"):
-                inside, total = tallies.get((zone, kind), (0, 0))
-                share = (inside + PRIOR_TOKENS * _prior_share(zone, kind)) / (total + PRIOR_TOKENS)
-                as_tag = max(math.log(share), LOWEST_TAG_SCORE)
-                self.scores[zone, kind] = share if kind[0] == "#" else as_tag
+    def scored(self, tokens: list[Token]) -> list[tuple[Token, int, float]]:
+        """Each tag and each run of words, with its number of words and its score."""
+        scored = []
+        for token, size, cues in _described(tokens):
+            logarithm = _log_probability(self._weigh(cues))
+            score = size * math.exp(logarithm) if size else TAG_SCALE * logarithm
+            scored.append((token, size, score))
+        return scored
 
     def main_text(self, page: str) -> str:
-        """The paragraphs that the best stretch touches, less what is set into it as furniture."""
+        """The paragraphs that the best stretch touches, less the insets that it runs across."""
         tokens = tokenize(page)
-        start, end = best_stretch(self.scores[_feature(token)] * _size(token) for token in tokens)
+        scored = self.scored(tokens)
+        start, end = best_stretch(score for _, _, score in scored)
         if start == end:
             return ""
-        first, last = tokens[start].block, tokens[end - 1].block
-        region = (token for token in tokens if token.text and first <= token.block <= last)
-        wanted = (token for token in region if self.scores[token.zone, "#word"] >= MIN_WORD_SCORE)
-        return "\n".join(_paragraphs(wanted).values())
-
-
-def _size(token: Token) -> int:
-    return len(token.text.split()) if token.kind[0] == "#" else 1
+        insets = {
+            token
+            for token, size, score in scored
+            if size and score < size * INSET_PROBABILITY and self._weigh(token.hints) <= INSET_HINTS
+        }
+        first, last = scored[start][0], scored[end - 1][0]
+        # A short title cannot pay for the tags that part it from its text, but belongs with it.
+        before = next((token for token, size, _ in reversed(scored[:start]) if size), first)
+        is_title = before.parent in HEADINGS and first.parent not in HEADINGS
+        if is_title and before.place == first.place:
+            first = before
+        region = (at for at in tokens if at.text and first.block <= at.block <= last.block)
+        return "\n".join(_paragraphs(token for token in region if token not in insets).values())
 
 
 def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
@@ -93,67 +139,95 @@ def _paragraphs(tokens: Iterable[Token]) -> dict[int, str]:
     return {block: " ".join(words) for block, words in split if words}
 
 
-def _marked_text(page: str) -> str:
-    marked = (token for token in tokenize(page) if token.zone == "article")
-    return "\n".join(_paragraphs(marked).values())
+def _disguised(tokens: list[Token], kept_tags: set[str]) -> list[Token]:
+    """The page as a site would write it that uses no names, and `div` for all other elements."""
+
+    def plain(kind: str) -> str:
+        is_kept = kind == WORDS or kind.lstrip("/") in kept_tags
+        return kind if is_kept else "/div" if kind.startswith("/") else "div"
+
+    no_marks = html_tokens.UNMARKED, frozenset()
+    return [
+        Token(plain(at.kind), at.text, at.block, plain(at.parent), at.in_link, *no_marks)
+        for at in tokens
+    ]
 
 
-def _tally(page: str, main_text: str) -> list[tuple[str, str, int, int]]:
-    """For each feature of a labelled page, its tokens inside the main text and in all.
+def _tally(page: str, main_text: str | None = None) -> list[tuple[Cues, int, int]]:
+    """For each combination of cues on a page, its tokens inside the main text and in all.
 
-    A page that marks its article is also counted as if it did not, for the sake of those pages.
+    Without a `main_text` the page's own marks are its label. It is then counted only in disguise,
+    so that no cue gives the label away.
     """
     tokens = tokenize(page)
-    paragraphs = _paragraphs(tokens)
-    blocks, matcher = list(paragraphs), SequenceMatcher()
-    matcher.set_seqs(list(paragraphs.values()), main_text.split("\n"))
-    main = {block for at, _, n in matcher.get_matching_blocks() for block in blocks[at : at + n]}
-    places = [at for at, token in enumerate(tokens) if token.text and token.block in main]
-    if not places:
-        return []
-    start, end = places[0], places[-1] + 1
-    while start > 0 and _wraps_text(tokens[start - 1]):
-        start -= 1
-    while end < len(tokens) and _wraps_text(tokens[end]):
-        end += 1
-
-    inside, total, unmarked = Counter(), Counter(), tokenize(page, trust_marks=False)
-    for view in [tokens] if unmarked == tokens else [tokens, unmarked]:
-        for at, token in enumerate(view):
-            total[_feature(token)] += _size(token)
-            if start <= at < end and (not token.text or token.block in main):
-                inside[_feature(token)] += _size(token)
-    return [(*feature, inside[feature], count) for feature, count in total.items()]
-
-
-def _wraps_text(token: Token) -> bool:
-    return token.zone == "article" and not token.text.strip()
+    views = [_disguised(tokens, TEXT_TAGS), _disguised(tokens, INLINE | {"br"})]
+    if main_text is None:
+        marked = (token for token in tokens if token.place == html_tokens.MARKED)
+        main = set(_paragraphs(at for at in marked if html_tokens.CALLED_FURNITURE not in at.hints))
+    else:
+        paragraphs = _paragraphs(tokens)
+        blocks, lines = list(paragraphs), main_text.split("\n")
+        matches = SequenceMatcher(None, list(paragraphs.values()), lines).get_matching_blocks()
+        main = {block for at, _, n in matches for block in blocks[at : at + n]}
+        views.append(tokens)
+
+    inside, total = Counter(), Counter()
+    for view in views if main else ():
+        described = list(_described(view))
+        runs = [at for at, (token, size, _) in enumerate(described) if size and token.block in main]
+        for at, (token, size, cues) in enumerate(described):
+            total[cues] += 1
+            inside[cues] += token.block in main if size else runs[0] < at < runs[-1]
+    return [(cues, inside[cues], count) for cues, count in total.items()]
+
+
+def _fitted(examples: pa.Table, sweeps: int = 300) -> dict[str, float]:
+    """Logistic regression with a unit normal prior around `PRIOR_WEIGHTS`, by Newton steps."""
+    lists = examples["cues"].combine_chunks()
+    coded, owner = lists.flatten().dictionary_encode(), lists.value_parent_indices().to_numpy()
+    cues, cue = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    inside, total = examples["inside"].to_numpy(), examples["total"].to_numpy()
+    weights = priors = np.array([PRIOR_WEIGHTS.get(name, 0) for name in cues], float)
+    for _ in range(sweeps):
+        probability = (1 + np.tanh(np.bincount(owner, weights[cue]) / 2)) / 2
+        # An example's cues all move at once, so each may take only its share of the step.
+        stiffness = total * probability * (1 - probability) * np.bincount(owner)
+        slope = np.bincount(cue, (inside - total * probability)[owner]) + priors - weights
+        weights = weights + np.clip(slope / (np.bincount(cue, stiffness[owner]) + 1), -1, 1)
+    return dict(zip(cues, weights.tolist(), strict=True))
 
 
 def _html() -> Column:
     return F.make_valid_utf8(or_empty("html"))
 
 
-def fit_content_weights(pages: DataFrame, max_pages: int = 2_000) -> ContentWeights:
+def fit_content_weights(
+    pages: DataFrame, max_pages: int = 2_000, max_examples: int = 100_000
+) -> ContentWeights:
     """Learn the weights from at most `max_pages` pages (`page_id`, `html`).
 
     A page's label is its column `main_text`, one paragraph per line. Without that column, pages
-    that mark their article are labelled by those marks. Pages with a null or empty label teach
-    nothing, and if all are such the weights keep their defaults.
+    that mark their article are labelled by those marks. Their tokens are counted by combination of
+    cues, and the `max_examples` most frequent combinations are fitted. Pages with a null or empty
+    label teach nothing, and if all are such the weights stay the `PRIOR_WEIGHTS`.
     """
     spark = pages.sparkSession
     columns = ["page_id", "html", *{"main_text"}.intersection(pages.columns)]
     sample = spread(bounded_sample(pages.select(*columns), max_pages, "page_id"), "page_id")
 
-    def tally(htmls: pa.Array, labels: pa.Array | None = None) -> pa.Array:
-        texts = htmls.to_pylist()
-        labels = map(_marked_text, texts) if labels is None else labels.to_pylist()
-        return pa.array(map(_tally, texts, labels), pa.list_(pa.struct(TALLY)))
+    def tally(*texts: pa.Array) -> pa.Array:
+        return pa.array(map(_tally, *(at.to_pylist() for at in texts)), pa.list_(pa.struct(TALLY)))
 
     tallies = batch_function(spark, tally, TALLY_TYPE)(_html(), *map(or_empty, columns[2:]))
-    counted = sample.select(tallies.alias("tallies")).select(F.inline("tallies"))
-    totals = counted.groupBy("zone", "kind").sum("inside", "total").collect()
-    return ContentWeights({(zone, kind): (inside, total) for zone, kind, inside, total in totals})
+    examples = (
+        sample.select(tallies.alias("tallies"))
+        .select(F.inline("tallies"))
+        .groupBy("cues")
+        .agg(F.sum("inside").alias("inside"), F.sum("total").alias("total"))
+        .orderBy(F.desc("total"), "cues")
+        .limit(max_examples)
+    )
+    return ContentWeights(PRIOR_WEIGHTS | _fitted(examples.toArrow()))
 
 
 def with_main_text(pages: DataFrame, weights: ContentWeights) -> DataFrame:
@@ -162,8 +236,8 @@ def with_main_text(pages: DataFrame, weights: ContentWeights) -> DataFrame:
     Character references are decoded, white space within a paragraph becomes one space, and
     paragraphs are joined by line feeds. A null or empty page, or one with only furniture, gives
     an empty text. Of stretches with equal scores the first wins. Each row is read alone, whatever
-    its other columns hold and however often it is repeated. They are carried along, and an empty
-    table gives an empty result.
+    its other columns hold and however often it is repeated. They are carried along, except
+    that an earlier `text` is replaced. An empty table gives an empty result.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

@@ -1,14 +1,14 @@
-"""A web page as a sequence of tags and runs of words, each with the zone of the page it lies in.
+"""A web page as a sequence of tags and runs of words, each with what the markup around it hints at.
 
-The zones are what the markup claims: `article` inside the page's article or main element,
-`beside` outside of it, and `unmarked` on a page that has none. Menus, adverts and the like are
-`furniture`, or `inset` where they interrupt the article. Broken markup is read leniently.
+The hints decide nothing here; they are features, to be weighed with others. Broken markup is read
+leniently.
 """
 
 import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 MARKUP = re.compile(
@@ -40,51 +40,76 @@ FURNITURE = set(
     "aside audio button canvas dialog footer form iframe menu nav object select svg template "
     "video".split()
 )
-FRAMES = {"html", "body", "main"}
-
-# Parts of a class, id or role that name page furniture, and those that do so outside the article.
-FURNITURE_NAMES = set(
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements whose class or id describes the page or repeats a heading, and so hints at nothing.
+UNNAMED = {"html", "body", "main", *HEADINGS}
+
+# Parts of a class, id or role: those for readers' comments, for other furniture, for furniture
+# outside the article only, and those that merely say where a thing is or what shape it has.
+COMMENT_NAMES = set("comment comments disqus replies reply respond".split())
+FURNITURE_NAMES = COMMENT_NAMES | set(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "disqus footer gdpr menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies reply share sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "breadcrumbs complementary consent contentinfo cookie cookies copyright footer gdpr menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo related share sidebar social "
+    "sponsor sponsored subscribe toolbar widget".split()
 )
 HEADER_NAMES = {"header", "masthead", "topbar"}
+LAYOUT_NAMES = set(
+    "area article articles bar block body bottom box button buttons container content entry form "
+    "global icons inline inner item items left links list main meta outer page panel post posts "
+    "primary reader right section signup site slot stories text thread top unit user wrap "
+    "wrapper".split()
+)
+
+# Where a token lies with respect to the page's article or main element, if it has one.
+MARKED, BESIDE, UNMARKED = "marked", "beside", "unmarked"
+# An enclosing element is called furniture and nothing else, or has such a word in a longer name.
+CALLED_FURNITURE, PARTLY_FURNITURE = "called furniture", "partly furniture"
+WORDS = "#words"
 
 
 class Token(NamedTuple):
-    """A tag, whose `kind` is its name, or a run of text, whose kind is `#word` or `#link`.
+    """A tag, whose `kind` is its name with any slash, or a run of `WORDS`.
 
-    Tokens with the same `block` number stand in one paragraph.
+    Tokens with the same `block` number stand in one paragraph, whose element is the `parent`.
     """
 
-    zone: str
     kind: str
     text: str
     block: int
+    parent: str
+    in_link: bool
+    place: str
+    hints: frozenset[str]
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class _Element:
     name: str
     parent: "_Element | None"
-    names: frozenset[str] = frozenset()
-    is_furniture: bool = False
+    block_name: str = ""
+    names: tuple[frozenset[str], ...] = ()
+    is_hidden: bool = False
     in_link: bool = False
-    has_heading: bool = False
+    in_code: bool = False
+    holds: frozenset[str] = frozenset()
     size: int = 0
-    zone: str = "unmarked"
+    article: "_Element | None" = None
+    has_begun: bool = False
+    place: str = UNMARKED
+    hints: frozenset[str] = frozenset()
 
 
 def _element(name: str, attributes: str, parent: _Element) -> _Element:
-    element = _Element(name, parent, is_furniture=name in FURNITURE, has_heading=name == "h1")
+    element = _Element(name, parent, parent.block_name if name in INLINE else name)
     element.in_link = parent.in_link or name == "a"
-    if attributes and name not in FRAMES:
-        if given := NAMING_ATTRIBUTE.findall(attributes):
-            parts = NAME_PART.findall(MODIFIER_CLASS.sub("", " ".join(given)))
-            element.names = frozenset(map(str.lower, parts))
-        if element.names & FURNITURE_NAMES or HIDING_ATTRIBUTE.search(attributes):
-            element.is_furniture = True
+    element.in_code = parent.in_code or name in ("code", "pre")
+    if name in ("article", "main", "h1", "h2"):
+        element.holds = frozenset([name])
+    if attributes and name not in UNNAMED and not element.in_code:
+        given = MODIFIER_CLASS.sub("", " ".join(NAMING_ATTRIBUTE.findall(attributes))).split()
+        element.names = tuple(frozenset(map(str.lower, NAME_PART.findall(one))) for one in given)
+        element.is_hidden = bool(HIDING_ATTRIBUTE.search(attributes))
     return element
 
 
@@ -99,7 +124,7 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
 
     def add_text(text: str) -> None:
         current.size += len(text.strip())
-        events.append((current, "#link" if current.in_link else "#word", _decoded(text)))
+        events.append((current, WORDS, _decoded(text)))
 
     def close(name: str) -> _Element:
         """End the innermost element of that name, and all that are open inside it."""
@@ -120,7 +145,7 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
         name = name.lower()
         if slash:
             closed = close(name) if n_open[name] else None
-            events.append((closed or current, name, ""))
+            events.append((closed or current, f"/{name}", ""))
             current = closed.parent if closed else current
             continue
         if n_open["p"] and name not in INLINE and name not in VOID:
@@ -137,59 +162,77 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
     return elements, events
 
 
-def _assign_zones(elements: list[_Element], trust_marks: bool) -> None:
+def _wraps_page(element: _Element, root: _Element) -> bool:
+    """Whether an element holds the page's content, whatever else its name says it holds."""
+    if element.name not in ("article", "div", "form", "section"):
+        return False
+    if "main" in element.holds or {"article", "h1"} <= element.holds:
+        return True
+    is_comments = any(parts & COMMENT_NAMES for parts in element.names)
+    leading = next((name for name in ("article", "h2", "h1") if name in root.holds), None)
+    has_lead = "h1" in element.holds or (leading in element.holds and not is_comments)
+    return has_lead and 2 * element.size > root.size and not root.has_begun
+
+
+def _own_hints(element: _Element) -> set[str]:
+    article = element.parent.article
+    furniture = FURNITURE_NAMES if article else FURNITURE_NAMES | HEADER_NAMES
+    hints = {f"named {part}" for parts in element.names for part in parts}
+    for parts in filter(furniture.intersection, element.names):
+        hints.add(PARTLY_FURNITURE if parts - furniture - LAYOUT_NAMES else CALLED_FURNITURE)
+    # An article that follows paragraphs of the article around it is a reader's comment.
+    is_reply = element.name == "article" and article and article.has_begun
+    is_masthead = element.name == "header" and not article
+    if element.name in FURNITURE or element.is_hidden or is_reply or is_masthead:
+        hints.add(CALLED_FURNITURE)
+    return hints
+
+
+def _add_hints(elements: list[_Element]) -> None:
     root, *inner = elements
     for element in reversed(inner):
         element.parent.size += element.size
-        element.parent.has_heading |= element.has_heading
-
-    def spread_zones(outside: str, marks: set[_Element]) -> None:
-        root.zone = outside
+        if element.holds:
+            element.parent.holds |= element.holds
+    for element in inner:
+        parent = element.parent
+        element.hints = parent.hints
+        element.article = element if element.name in ("article", "main") else parent.article
+        is_plain = element.name in INLINE or element.name in TEXT_BLOCKS
+        if element.names or element.is_hidden or not is_plain:
+            if (own := _own_hints(element)) and not _wraps_page(element, root):
+                element.hints = parent.hints & {CALLED_FURNITURE, PARTLY_FURNITURE} | own
+        if element.name == "p" and parent.article and CALLED_FURNITURE not in element.hints:
+            root.has_begun = True
+            parent.article.has_begun = parent.article.name == "article"
+    if marks := _marks(inner):
+        root.place = BESIDE
         for element in inner:
-            zone = element.parent.zone
-            if zone == "article":
-                # An article within an article is a reader's comment.
-                zone = "inset" if element.is_furniture or element.name == "article" else zone
-            elif zone == outside and element in marks:
-                zone = "article"
-            elif zone == outside and (element.is_furniture or _is_header(element)):
-                zone = outside if _wraps_page(element, root) else "furniture"
-            element.zone = zone
-
-    spread_zones("unmarked", set())
-    if trust_marks and (marks := _marks(inner)):
-        spread_zones("beside", marks)
-
-
-def _is_header(element: _Element) -> bool:
-    return element.name == "header" or not element.names.isdisjoint(HEADER_NAMES)
-
-
-def _wraps_page(element: _Element, root: _Element) -> bool:
-    """Whether something named like furniture holds the heading and most of the text."""
-    is_plain = element.name in ("article", "div", "form", "section")
-    return is_plain and element.has_heading and 2 * element.size > root.size
+            element.place = MARKED if element in marks else element.parent.place
 
 
 def _marks(elements: list[_Element]) -> set[_Element]:
     """The article elements, or else the main ones, unless they are mere teasers."""
-    content = [element for element in elements if element.zone == "unmarked"]
+    content = [element for element in elements if CALLED_FURNITURE not in element.hints]
     articles = {element for element in content if element.name == "article"}
     mains = {element for element in content if element.name == "main"}
     prose = sum(element.size for element in content if element.name == "p")
     for marks in (articles, mains):
-        if any(mark.has_heading or 4 * mark.size >= prose for mark in marks):
+        if any("h1" in mark.holds for mark in marks):
             return marks
+        if any(4 * mark.size >= prose for mark in marks):
+            # The title then stands just before the mark.
+            before = takewhile(lambda element: element not in marks, content)
+            return marks.union([element for element in before if element.name == "h1"][-1:])
     return set()
 
 
-def tokenize(page: str, trust_marks: bool = True) -> list[Token]:
-    """The page's tokens. Without `trust_marks`, it is read as if it did not mark its article."""
+def tokenize(page: str) -> list[Token]:
+    """The page's tokens, in order."""
     elements, events = _parse(page)
-    _assign_zones(elements, trust_marks)
+    _add_hints(elements)
     tokens, block = [], 0
-    for element, kind, text in events:
-        block += kind[0] != "#" and kind not in INLINE
-        is_mark = kind == element.name and element.zone == "article" != element.parent.zone
-        tokens.append(Token("beside" if is_mark else element.zone, kind, text, block))
+    for at, kind, text in events:
+        block += kind != WORDS and kind.lstrip("/") not in INLINE
+        tokens.append(Token(kind, text, block, at.block_name, at.in_link, at.place, at.hints))
     return tokens
