@@ -1,12 +1,21 @@
 """Languages are told by words first and by ever shorter n-grams after that."""
 
 import math
+from collections import Counter
+from dataclasses import replace
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows
-from tests.llm.corpus import assert_carried_along, documents, with_clashing_columns
+from tests.llm.corpus import (
+    SYLLABLES,
+    assert_carried_along,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tillroll.llm.language_id import drop_unidentified, fit_languages, with_language
 from tillroll.llm.queries import document_languages, read_table
 
@@ -27,14 +36,57 @@ def test_held_out_documents_are_identified(spark, sample):
     assert right / count > 0.98
 
 
-def test_an_unknown_word_backs_off_to_its_longest_known_grams(model):
-    assert model.languages == ["de", "en"]
-    assert model.evidence("the") == [model.words["the"]]
-    expected = [math.log(1e-7), math.log(1 / 4)]
-    assert model.log_frequencies[model.words["the"]] == pytest.approx(expected)
-    for word, grams in {"thin": [" thi", "thin"], "xickx": ["ick"], "xäx": ["ä"]}.items():
-        assert model.evidence(word) == [model.grams[gram] for gram in grams]
-    assert model.evidence("zzz") == [0]
+def features(word: str, length: int) -> list[str]:
+    """The word itself for length 0, and otherwise its n-grams."""
+    text = f" {word} " if length > 1 else word
+    return [text[at : at + length] for at in range(len(text) - length + 1)] if length else [word]
+
+
+def plain_scorer(labelled: dict[str, list[str]]):
+    counts = {
+        (lang, length): Counter(at for word in words for at in features(word, length))
+        for lang, words in labelled.items()
+        for length in range(5)
+    }
+
+    def log_frequency(lang: str, length: int, feature: str) -> float:
+        return math.log(counts[lang, length][feature] / counts[lang, length].total() or 1e-7)
+
+    def judge(words: list[str]) -> tuple[str, float]:
+        totals, telling = dict.fromkeys(sorted(labelled), 0.0), 0
+        for word in words:
+            for length in (0, 4, 3, 2, 1):
+                seen = [counts[lang, length] for lang in labelled]
+                if known := [at for at in features(word, length) if any(at in of for of in seen)]:
+                    for lang in labelled:
+                        totals[lang] += mean(log_frequency(lang, length, at) for at in known)
+                    telling += 1
+                    break
+        best = max(totals, key=totals.get)
+        odds = sum(math.exp(total - totals[best]) for total in totals.values())
+        return best, telling / len(words) / odds
+
+    return judge
+
+
+def test_predictions_equal_a_plain_scorer_however_little_is_broadcast(spark):
+    # Three made-up languages whose syllables overlap, one of them with a very long word.
+    labelled = {name: prose(at, 400, SYLLABLES[9 * at :][:30]) for at, name in enumerate("abc")}
+    labelled["c"].append("ba" * 60)
+    texts = [prose(seed, 1 + seed % 4) for seed in range(100, 200)]
+    texts += [["ba" * 60], ["xbx", "xbax", "xbabx", "xxx"]]
+    model = fit_languages(
+        spark.createDataFrame([(" ".join(labelled[name]), name) for name in labelled], SCHEMA)
+    )
+    assert model.words.count() == len({word for words in labelled.values() for word in words})
+
+    table, judge = documents(spark, list(map(" ".join, texts))), plain_scorer(labelled)
+    found = rows(with_language(table, model), "doc_id", "lang_pred", "score")
+    for (_, lang_pred, score), words in zip(found, texts, strict=True):
+        assert (lang_pred, score) == (judge(words)[0], pytest.approx(judge(words)[1], abs=0.003))
+    frugal = replace(model, broadcast_scores=100)
+    assert 0 < model.words.where(frugal.is_common()).count() <= 25
+    assert rows(with_language(table, frugal), "doc_id", "lang_pred", "score") == found
 
 
 def test_odd_rows(spark, model):

@@ -2,127 +2,178 @@
 
 A known word scores its log frequency in each language. An unknown word scores the mean of its
 known n-grams, of the longest length at which it has any (Jauhiainen et al., 2016).
+
+The model is a table of every word and n-gram that was seen. Its most common words are broadcast and
+added up where the documents lie, so that only the rare ones are shuffled to meet the rest of the
+table. Scores are whole numbers, so the result does not depend on which way a word went.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import running_total
-from tillroll.llm.steps import batch_function, share, stored, unused_name, with_fields
-from tillroll.llm.words import letter_word_counts, letter_words
-from tillroll.operators.joins import per_key, spread
+from tillroll.functions.numbers import or_zero
+from tillroll.llm.steps import DOCUMENT_KEY, document_key, stored, unused_name, with_findings
+from tillroll.llm.words import letter_words
+from tillroll.operators.joins import never_broadcast, spread
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-# A longer run of letters is no dictionary word; its n-grams still count.
-LONGEST_WORD = 64
-PREDICTION_TYPE = "lang_pred string, score double"
+# What a language lacks counts as this frequent, or as a tenth of the rarest entry if that is less.
+UNSEEN_FREQUENCY = 1e-7
+# Scores are logarithms in so many parts of one.
+UNIT = 1_000
+# Longer words always take the join, which bounds the bytes of the broadcast.
+LONGEST_BROADCAST_WORD = 32
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`log_frequencies` has a column per language and a row per entry of `words` and `grams`.
+    """Tables of every `word` and of every `gram`, each with its `count` and its `scores`.
 
-    Its row 0 is all zeros and stands for a word that offers no evidence.
+    Those are one log frequency per language, counted from that of an unseen entry, and then `UNIT`,
+    which counts the entry as evidence. At most `broadcast_scores` of them are broadcast.
     """
 
     languages: list[str]
-    words: dict[str, int]
-    grams: dict[str, int]
-    log_frequencies: np.ndarray
-
-    def evidence(self, word: str) -> list[int]:
-        """The rows whose mean scores a word."""
-        if row := self.words.get(word):
-            return [row]
-        padded, known = f" {word} ", self.grams.get
-        for length in range(LONGEST_GRAM, 0, -1):
-            starts = range(len(padded) - length + 1)
-            if rows := [row for at in starts if (row := known(padded[at : at + length]))]:
-                return rows
-        return [0]
-
-    def predict(self, texts: pa.ListArray) -> pa.StructArray:
-        """The best language of each list of words and the confidence in it."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        sizes = texts.value_lengths().to_numpy()
-        filled = np.flatnonzero(sizes)
-        if self.languages and len(filled):
-            distinct = texts.flatten().dictionary_encode()
-            evidence = list(map(self.evidence, np.asarray(distinct.dictionary)))
-            rows = np.array([row for of_word in evidence for row in of_word])
-            bounds = running_total(np.array(list(map(len, evidence))))
-            codes, starts = distinct.indices.to_numpy(), running_total(sizes)[filled]
-
-            def per_text(values: np.ndarray) -> np.ndarray:
-                of_word = np.add.reduceat(values, bounds[:-1], dtype=float) / np.diff(bounds)
-                return np.add.reduceat(of_word[codes], starts)
-
-            totals = np.array([per_text(column[rows]) for column in self.log_frequencies.T])
-            posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-            names[filled] = np.array(self.languages, object)[totals.argmax(axis=0)]
-            scores[filled] = posterior * per_text(rows > 0) / sizes[filled]
-        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
-
-
-def _frequencies(labelled: DataFrame) -> DataFrame:
-    """Each `feature`'s share among those of its `lang` and `length`; words have the length 0."""
-    word_counts = letter_word_counts(labelled, "lang")
+    words: DataFrame
+    grams: DataFrame
+    broadcast_scores: int = 1_500_000
+
+    @property
+    def totals(self) -> list[str]:
+        """A column name for the sum of each of the `scores`."""
+        return [f"total_{at}" for at in range(len(self.languages) + 1)]
+
+    def is_common(self) -> Column:
+        """A condition that as many of the most frequent words meet as may be broadcast."""
+        band = F.when(F.length("word") <= LONGEST_BROADCAST_WORD, F.floor(8 * F.log2("count")))
+        sizes = self.words.groupBy(band.alias("band")).count().dropna().collect()
+        room, is_common = self.broadcast_scores // len(self.totals), F.lit(False)
+        for number, size in sorted(sizes, reverse=True):
+            if (room := room - size) >= 0:
+                is_common = F.coalesce(band >= number, F.lit(False))
+        return is_common
+
+
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
+def _grams(lengths: range) -> Column:
+    """The n-grams of `word` with these lengths. Those of two letters or more also see its ends."""
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    grams = [
-        F.regexp_extract_all(padded if length > 1 else "word", F.lit(f"(?=(.{{{length}}}))"))
-        for length in range(1, LONGEST_GRAM + 1)
-    ]
-    counts = stored(
-        spread(word_counts, "word")
-        .select("*", F.posexplode(F.array(F.array("word"), *grams)).alias("length", "features"))
-        .select("lang", "length", "count", F.explode("features").alias("feature"))
-        .groupBy("lang", "length", "feature")
-        .agg(F.sum("count").alias("count"))
-    ).withColumn("kind", F.xxhash64("lang", "length"))
-    totals = per_key(counts, "kind", F.sum("count").alias("total"))
-    frequency = (F.col("count") / F.col("total")).alias("frequency")
-    return counts.join(totals, "kind").select("lang", "length", "feature", frequency)
-
-
-def fit_languages(
-    documents: DataFrame, min_frequency: float = 1e-6, max_entries: int = 300_000
-) -> LanguageModel:
+    texts = {length: padded if length > 1 else F.col("word") for length in lengths}
+    return F.concat(*[F.regexp_extract_all(texts[n], F.lit(f"(?=(.{{{n}}}))")) for n in lengths])
+
+
+def _scored(counts: DataFrame, entry: str, kind: Column, languages: range) -> DataFrame:
+    """Turn each entry's `counts` by language into `scores`, relative to all of its `kind`."""
+    sums = F.array(*[or_zero(F.sum(F.get("counts", at))) for at in languages])
+    totals = dict(counts.groupBy(kind).agg(sums).collect())
+    unseen = min([UNSEEN_FREQUENCY, *(0.1 / max(of_kind) for of_kind in totals.values())])
+    own_totals = F.lit(None).cast("array<long>")
+    for name, of_kind in totals.items():
+        own_totals = F.when(kind == name, F.lit(of_kind)).otherwise(own_totals)
+
+    def score(at: int) -> Column:
+        frequency = F.try_divide(F.get("counts", at), F.get(own_totals, at))
+        return or_zero(F.rint(UNIT * F.log(frequency / unseen)).cast("int"))
+
+    scores = F.array(*map(score, languages), F.lit(UNIT))
+    return counts.select(entry, "count", scores.alias("scores"))
+
+
+def fit_languages(documents: DataFrame) -> LanguageModel:
     """Learn from the whole `text` of every document whose `lang` is not null.
 
-    The model keeps the `max_entries` highest frequencies of at least `min_frequency`, which
-    bounds its size. What it lacks for a language counts as a tenth of that minimum. Without any
-    labelled word, it knows no language.
+    Every word and n-gram is kept, however rare or long. Repeated rows all count. A language is
+    known if one of its texts has a letter; without any such text the model knows none.
     """
-    kept = (
-        _frequencies(documents.where(F.col("lang").isNotNull()))
-        .where((F.col("frequency") >= min_frequency) & (F.length("feature") <= LONGEST_WORD))
-        .orderBy(F.desc("frequency"), "lang", "length", "feature")
-        .limit(max_entries)
-        .toArrow()
+    labelled = documents.where(F.isnotnull("lang") & _has_letter())
+    languages = sorted(name for (name,) in labelled.select("lang").distinct().collect())
+    places = range(len(languages))
+
+    def counted(rows: DataFrame, entry: str, by_language: list[Column]) -> DataFrame:
+        counts = F.array(*map(F.sum, by_language)).cast("array<long>").alias("counts")
+        return stored(rows.groupBy(entry).agg(F.sum("count").alias("count"), counts))
+
+    seen = labelled.select("lang", F.explode(letter_words("text")).alias("word"))
+    seen = spread(seen.groupBy("lang", "word").count(), "word")
+    words = counted(seen, "word", [F.when(F.col("lang") == at, F.col("count")) for at in languages])
+    in_words = words.withColumn("gram", F.explode(_grams(range(1, LONGEST_GRAM + 1))))
+    grams = counted(in_words, "gram", [F.get("counts", at) for at in places])
+    return LanguageModel(
+        languages,
+        _scored(words, "word", F.lit("any"), places),
+        _scored(grams, "gram", F.length("gram"), places),
+    )
+
+
+def _backed_off(words: DataFrame, model: LanguageModel, lengths: range) -> DataFrame:
+    """The mean `scores` of each word's longest known n-grams, for the words that have any."""
+    sums = [F.sum(F.get("scores", at)) for at in range(len(model.totals))]
+    means = F.array(*[F.call_function("div", total, F.count("*")) for total in sums])
+    return (
+        words.select(F.xxhash64("word").alias("key"), "word")
+        .select("key", F.explode(_grams(lengths)).alias("gram"))
+        .join(model.grams, "gram")
+        .groupBy("key", F.length("gram").alias("length"))
+        .agg(means.alias("scores"))
+        .groupBy("key")
+        .agg(F.max_by("scores", "length").alias("scores"))
     )
-    languages, columns = np.unique(np.asarray(kept["lang"]), return_inverse=True)
-    words, grams = {}, {}
-    rows = [
-        (grams if length else words).setdefault(feature, len(words) + len(grams) + 1)
-        for length, feature in zip(np.asarray(kept["length"]), np.asarray(kept["feature"]))
+
+
+def _settled(parts: DataFrame, scores: DataFrame, model: LanguageModel) -> DataFrame:
+    """Fold the words whose hash `key` has `scores` into their document's part without a word."""
+    # That part meets nothing, and goes by its document so as not to crowd one task.
+    key = F.when(F.isnull("word"), F.col("document")).otherwise(F.xxhash64("word"))
+    totals = [
+        F.sum(F.col(total) + F.col("n") * or_zero(F.get("scores", at))).alias(total)
+        for at, total in enumerate(model.totals)
     ]
-    shape = len(words) + len(grams) + 1, len(languages)
-    log_frequencies = np.full(shape, np.log(min_frequency / 10), np.float32, order="F")
-    log_frequencies[0] = 0
-    log_frequencies[rows, columns] = np.log(kept["frequency"].to_numpy())
-    return LanguageModel(languages.tolist(), words, grams, log_frequencies)
+    return (
+        parts.withColumn("key", key)
+        .join(scores, "key", "left")
+        .groupBy("document", F.when(F.isnull("scores"), F.col("word")).alias("word"))
+        .agg(F.sum("n").alias("n"), *totals)
+    )
 
 
-def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
-    spark = documents.sparkSession
-    shared = share(spark, model)
-    predict = batch_function(spark, lambda texts: shared.value.predict(texts), PREDICTION_TYPE)
-    return predict(letter_words("text"))
+def _totals(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each `document`'s number `n` of words and the sums of their scores, over all its rows."""
+    texts = documents.select(F.xxhash64(*document_key()).alias("document"), "text")
+    parts = texts.select("document", F.explode(letter_words("text")).alias("word"))
+    parts = parts.withColumns({"n": F.lit(1), **dict.fromkeys(model.totals, F.lit(0))})
+    is_common, entry = model.is_common(), [F.xxhash64("word").alias("key"), "scores"]
+    parts = _settled(parts, F.broadcast(model.words.where(is_common).select(*entry)), model)
+    rare = never_broadcast(model.words.where(~is_common).select(*entry))
+    parts = stored(_settled(parts, rare, model))
+
+    # Nearly every word has a known n-gram of the full length, so only the rest try shorter ones.
+    unknown = parts.select("word").dropna().distinct()
+    by_longest = stored(_backed_off(unknown, model, range(LONGEST_GRAM, LONGEST_GRAM + 1)))
+    rest = unknown.join(by_longest, F.xxhash64("word") == F.col("key"), "left_anti")
+    by_grams = by_longest.union(_backed_off(rest, model, range(1, LONGEST_GRAM)))
+    sums = [F.sum(name).alias(name) for name in ("n", *model.totals)]
+    return _settled(parts, by_grams, model).groupBy("document").agg(*sums)
+
+
+def _predictions(documents: DataFrame, model: LanguageModel, *also: Column) -> DataFrame:
+    """`lang_pred`, `score` and further aggregates by `DOCUMENT_KEY`, for the texts with a word."""
+    *of_language, evidence = map(F.col, model.totals)
+    best = F.array_max(F.array(*of_language))
+    winner = F.array_position(F.array(*of_language), best).cast("int")
+    odds = sum(F.exp((total - best) / F.col("copies") / UNIT) for total in of_language)
+    rows = documents.groupBy(*document_key()).agg(F.count("*").alias("copies"), *also)
+    judged = rows.join(_totals(documents, model), F.xxhash64(*DOCUMENT_KEY) == F.col("document"))
+    return judged.select(
+        *rows.columns,
+        F.element_at(F.lit(model.languages), winner).alias("lang_pred"),
+        (evidence / F.col("n") / UNIT / odds).alias("score"),
+    )
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -131,22 +182,37 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     The score, from 0 to 1, is the language's posterior probability times the share of words that
     offer any evidence. A tie goes to the first language by name. A null text, or one without a
     letter, gets `und` and 0, as all do if the model knows no language. Each row is judged alone,
-    whatever its id and however often it is repeated. Other columns are carried along, and an
-    empty table gives an empty result.
+    whatever its id and however often it is repeated. Other columns are carried along, except that
+    earlier ones with these two names are replaced. An empty table gives an empty result.
     """
-    return with_fields(documents, _prediction(documents, model))
+    undetermined = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+    if not model.languages:
+        return documents.withColumns(undetermined)
+    key, name = unused_name(), unused_name()
+    found = stored(_predictions(documents, model))
+    found = found.select(F.xxhash64(*DOCUMENT_KEY).alias(key), F.struct(*undetermined).alias(name))
+    joined = documents.withColumn(key, F.xxhash64(*document_key())).join(found, key, "left")
+    columns = {at: F.coalesce(F.col(name)[at], undetermined[at]) for at in undetermined}
+    return joined.withColumns(columns).drop(key, name)
 
 
 def drop_unidentified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows that `with_language` scores at least `min_score`, with a null `lang` filled in.
+    """The rows with a letter that `with_language` scores at least `min_score`.
 
-    A model that knows no language cannot judge, and rejects only the texts without a letter.
+    Their columns are unchanged, except that a null `lang` is filled in. A model that knows no
+    language cannot judge, and rejects only the texts without a letter.
     """
+    documents, name = documents.where(_has_letter()), unused_name()
     if not model.languages:
-        return documents.where(F.col("text").rlike(r"\p{L}"))
-    name = unused_name()
-    judged = documents.withColumn(name, _prediction(documents, model))
-    kept = judged.where(F.col(name)["score"] >= min_score)
-    return kept.withColumn("lang", F.coalesce("lang", F.col(name)["lang_pred"])).drop(name)
+        return documents
+    found = _predictions(documents, model, F.bool_or(F.isnull("lang")).alias("lacks_lang"))
+    # Only the documents that go or change need to be shuffled to meet their prediction.
+    found = stored(found.where(F.col("lacks_lang") | (F.col("score") < min_score)))
+
+    def verdict(own: Column) -> dict[str, Column]:
+        return {"lang": F.coalesce("lang", own["lang_pred"]), name: own["score"]}
+
+    judged = with_findings(documents, found, verdict)
+    return judged.where(F.isnull(name) | (F.col(name) >= min_score)).drop(name)
