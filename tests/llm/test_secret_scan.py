@@ -3,13 +3,16 @@
 import random
 import string
 from hashlib import sha256
+from itertools import combinations
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.compare import rows
-from tests.llm.corpus import documents, text, with_clashing_columns
-from tillroll.llm.secret_scan import SecretScanner, common_words, find_candidates
+from tests.compare import by_key, rows
+from tests.llm.corpus import documents, prose, text, with_clashing_columns
+from tillroll.llm import dictionary
+from tillroll.llm.secret_scan import SecretScanner, find_candidates
 
 DICTIONARY = "account client server value handler request default manager update your here".split()
 SCHEMA = "doc_id long, text string, source string, is_secret boolean"
@@ -35,11 +38,22 @@ def labelled_documents(spark, seed: int, count: int):
     return spark.createDataFrame(made, SCHEMA)
 
 
+def words(spark, listed):
+    return spark.createDataFrame([(word,) for word in listed], "word string").coalesce(1)
+
+
 @pytest.fixture(scope="module")
-def scanner(spark):
+def folder(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("scanner"))
+
+
+@pytest.fixture(scope="module")
+def scanner(spark, folder):
+    # After this the session cannot be serialised, so the forest must not refer to it.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     labelled = labelled_documents(spark, seed=0, count=500)
     findings = find_candidates(labelled).join(labelled.select("doc_id", "is_secret"), "doc_id")
-    return SecretScanner.fit(findings, DICTIONARY, trees=15)
+    return SecretScanner.fit(findings, words(spark, DICTIONARY), trees=15, folder=folder)
 
 
 def test_held_out_findings_are_told_apart_by_value_path_and_neighbours(spark, scanner):
@@ -58,16 +72,46 @@ def test_each_kind_of_candidate_is_located(spark):
     ]
 
 
-def test_the_dictionary_holds_the_words_that_recur(spark):
-    table = documents(spark, ["Client of a client", "of once", None])
-    assert common_words(table) == ["client"]
-    assert common_words(table.limit(0)) == []
+def test_no_candidate_is_too_long_and_a_url_needs_no_user(spark):
+    long, user = "a!" * 500, "m." * 100
+    texts = [f"db://{user}:{long}@host", "redis://:pw@host", f"key{' ' * 30}={' ' * 30}{long}"]
+    found = find_candidates(documents(spark, texts).withColumn("source", F.lit("x")))
+    assert by_key(found, "doc_id", "value") == {0: long, 1: "pw", 2: long}
+
+
+def test_the_dictionary_holds_every_word_however_rare_or_long(spark):
+    table = documents(spark, ["Client of a client", f"once 7seven eight8 {'é' * 99}", None])
+    assert rows(dictionary.corpus_dictionary(table)) == [("client",), ("once",), ("é" * 99,)]
+    assert dictionary.corpus_dictionary(table.limit(0)).isEmpty()
+
+
+def test_dictionary_coverage_equals_brute_force_across_parts(spark, monkeypatch):
+    monkeypatch.setattr(dictionary, "PART_WORDS", 50)
+    draw, known = random.Random(0), {word for word in prose(0, 900) if len(word) >= 4}
+    pieces = [*sorted(known)[::9], *prose(1, 60), "7", "-"]
+    values = {"".join(draw.choices(pieces, k=draw.randint(1, 5))).title() for _ in range(200)}
+
+    def covered(value: str) -> int:
+        spans = (span for span in combinations(range(len(value) + 1), 2) if span != (0, len(value)))
+        return len({at for a, b in spans if value[a:b].lower() in known for at in range(a, b)})
+
+    table = words(spark, values).toDF("value")
+    found = dictionary.covered_lengths(table, words(spark, known))
+    found = found.join(table, F.xxhash64("value") == F.col("digest"))
+    assert by_key(found, "value", "covered") == {at: covered(at) for at in values if covered(at)}
+
+
+def test_a_loaded_scanner_judges_alike_and_a_tie_with_the_threshold_counts(spark, scanner, folder):
+    table = spark.createDataFrame([(1, f"use {MADE_UP_KEY}", None, None)], SCHEMA)
+    found = scanner.scan(table).first()
+    loaded = SecretScanner.load(spark, folder)
+    assert loaded.scan(table, min_probability=found.probability).collect() == [found]
 
 
 def test_findings_of_one_kind_are_refused(spark):
     findings = find_candidates(labelled_documents(spark, 0, 5)).withColumn("is_secret", F.lit(True))
     with pytest.raises(ValueError, match="both"):
-        SecretScanner.fit(findings, [])
+        SecretScanner.fit(findings, words(spark, []))
 
 
 def test_odd_rows(spark, scanner):

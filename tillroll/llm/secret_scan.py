@@ -10,31 +10,31 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import or_zero
 from tillroll.functions.text import or_empty
 from tillroll.functions.vectors import from_matrix
-from tillroll.llm.steps import batch_function, bounded_sample, share, stored
-from tillroll.llm.words import letter_word_counts, letter_words
+from tillroll.llm.dictionary import covered_lengths
+from tillroll.llm.steps import batch_function, bounded_sample, stored
+from tillroll.llm.words import letter_words
+from tillroll.storage.warehouse import Warehouse
 
 # A value given to a telling name, a password inside a URL, or any long unbroken token.
 CANDIDATE = re.compile(
-    r"(?i:password|passwd|passphrase|pwd|secret|token|key|credential)[A-Za-z0-9_]{0,20}"
-    r"""["']?[ \t]{0,8}(?:=>|:=|=|:)[ \t]{0,8}["']?([^\t-\r "'`,;]{6,})"""
-    r"|://[^\t-\r :/@]{1,64}:([^\t-\r /@]{4,128})@"
+    r"(?i:password|passwd|passphrase|pwd|secret|token|key|credential)[A-Za-z0-9_]*"
+    r"""["']?[ \t]*(?:=>|:=|=|:)[ \t]*["']?([^\t-\r "'`,;]{6,})"""
+    r"|://[^\t-\r :/@]*:([^\t-\r /@]+)@"
     r"|([A-Za-z0-9+/_-]{20,})"
 )
 CANDIDATE_FIELDS = {
@@ -45,7 +45,6 @@ CANDIDATE_FIELDS = {
 }
 CANDIDATES_TYPE = "array<struct<start:int, before:string, value:string, after:string>>"
 CONTEXT_CHARACTERS = 40
-SHORTEST_WORD, LONGEST_WORD = 4, 30
 
 CHARACTER_KINDS = {
     **dict.fromkeys(string.ascii_lowercase, "lower"),
@@ -54,7 +53,8 @@ CHARACTER_KINDS = {
 }
 TRANSITIONS = list(product(("lower", "upper", "digit", "other"), repeat=2))
 MEASURES = 4 + len(TRANSITIONS)
-MAX_CLUES = 128
+# Every clue is hashed to one of so many features.
+CLUE_FEATURES = 512
 TRAINING_TASKS = 8
 
 
@@ -82,37 +82,21 @@ def find_candidates(documents: DataFrame, path_column: str = "source") -> DataFr
     return rows.select("doc_id", "path", F.inline("found"))
 
 
-def common_words(documents: DataFrame, min_frequency: float = 2e-6) -> list[str]:
-    """A dictionary made from all documents; it has at most 1 / `min_frequency` words."""
-    counts = stored(letter_word_counts(documents))
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    is_word = F.length("word").between(SHORTEST_WORD, LONGEST_WORD)
-    common = counts.where(is_word & (F.col("count") >= max(total * min_frequency, 2)))
-    return sorted(common.select("word").toArrow()["word"].to_pylist())
-
-
-def _measure(value: str, dictionary: ahocorasick.Automaton) -> list[float]:
+def _measure(value: str, covered: int) -> list[float]:
     """Length, entropy, dictionary coverage, and how the kinds of characters follow each other."""
     size = max(len(value), 1)
     entropy = -sum(n / size * math.log2(n / size) for n in Counter(value).values())
-    found = dictionary.iter(value.lower()) if len(dictionary) else ()
-    covered = {at for end, length in found for at in range(end - length, end)}
     steps = Counter(pairwise(CHARACTER_KINDS.get(character, "other") for character in value))
     changes = sum(count for (first, second), count in steps.items() if first != second)
-    counts = [len(covered), changes, *(steps[transition] for transition in TRANSITIONS)]
+    counts = [covered, changes, *(steps[transition] for transition in TRANSITIONS)]
     return [len(value), entropy, *(count / size for count in counts)]
 
 
-def _with_features(candidates: DataFrame, dictionary: Sequence[str]) -> DataFrame:
-    """Add the value's `measures` and the `clues` that its surroundings give."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for word in dictionary:
-        automaton.add_word(word.lower())
-    automaton.make_automaton()
-    shared = share(candidates.sparkSession, automaton)
+def _with_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add `features`: the value's measures and the clues that its surroundings give."""
 
-    def measure(values: pa.Array) -> pa.Array:
-        measures = [_measure(value or "", shared.value) for value in values.to_pylist()]
+    def measure(values: pa.Array, covered: pa.Array) -> pa.Array:
+        measures = list(map(_measure, values.to_pylist(), covered.to_pylist()))
         return from_matrix(np.array(measures, float))
 
     def tagged(tag: str, words: Column) -> Column:
@@ -127,45 +111,66 @@ def _with_features(candidates: DataFrame, dictionary: Sequence[str]) -> DataFram
         tagged("before", F.slice(F.reverse(words_of("before")), 1, 3)),
         tagged("after", F.slice(words_of("after"), 1, 2)),
     )
-    measures = batch_function(candidates.sparkSession, measure, "array<double>")("value")
-    described = candidates.withColumns({"measures": measures, "clues": clues})
-    return described.withColumn("measures", array_to_vector("measures"))
+    measures = batch_function(candidates.sparkSession, measure, "array<double>")
+    coverage = covered_lengths(candidates, dictionary)
+    described = candidates.join(coverage, F.xxhash64("value") == F.col("digest"), "left").select(
+        *candidates.columns,
+        array_to_vector(measures(or_empty("value"), or_zero("covered"))).alias("measures"),
+        clues.alias("clues"),
+    )
+    for step in (
+        VectorSizeHint(inputCol="measures", size=MEASURES),
+        HashingTF(inputCol="clues", outputCol="seen", numFeatures=CLUE_FEATURES, binary=True),
+        VectorAssembler(inputCols=["measures", "seen"], outputCol="features"),
+    ):
+        described = step.transform(described)
+    return described
 
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A fitted forest and the dictionary that its features were measured with."""
+    """A fitted forest and the dictionary (`word`) that its features were measured with."""
 
-    forest: PipelineModel
-    dictionary: Sequence[str]
+    forest: RandomForestClassificationModel
+    dictionary: DataFrame
 
     @classmethod
     def fit(
         cls,
         findings: DataFrame,
-        dictionary: Sequence[str],
+        dictionary: DataFrame,
         max_findings: int = 100_000,
         trees: int = 40,
+        folder: str | None = None,
     ) -> "SecretScanner":
         """Learn from at most `max_findings` rows like those of `find_candidates` with `is_secret`.
 
-        Rows with a null label are skipped. Both labels must occur among the others.
+        Rows with a null label are skipped. Both labels must occur among the others. Name a new
+        `folder` to keep forest and dictionary there, for later scans to `load`.
         """
-        columns = ["path", "before", "value", "after"]
+        spark, columns = findings.sparkSession, ["path", "before", "value", "after"]
         labelled = findings.select(*columns, F.col("is_secret").cast("double").alias("label"))
-        sample = bounded_sample(labelled.dropna(subset="label"), max_findings, *columns)
-        training = stored(_with_features(sample, dictionary).select("measures", "clues", "label"))
-        if tuple(training.agg(F.min("label"), F.max("label")).first()) != (0, 1):
+        sample = stored(bounded_sample(labelled.dropna(subset="label"), max_findings, *columns))
+        if tuple(sample.agg(F.min("label"), F.max("label")).first()) != (0, 1):
             raise ValueError("the findings must hold both secrets and false positives")
-        stages = [
-            VectorSizeHint(inputCol="measures", size=MEASURES),
-            CountVectorizer(inputCol="clues", outputCol="seen", vocabSize=MAX_CLUES, binary=True),
-            VectorAssembler(inputCols=["measures", "seen"], outputCol="features"),
-            RandomForestClassifier(
-                numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=0
-            ),
-        ]
-        return cls(Pipeline(stages=stages).fit(training.repartition(TRAINING_TASKS)), dictionary)
+        training = stored(_with_features(sample, dictionary).select(*sample.columns, "features"))
+        training = training.repartition(TRAINING_TASKS, *columns).sortWithinPartitions(*columns)
+        grower = RandomForestClassifier(
+            numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=0
+        )
+        # A fresh forest refers to the session through its training summary, and then cannot always
+        # be sent to tasks. One that has been saved and loaded has no summary.
+        kept = Warehouse(spark, folder)
+        grower.fit(training).save(kept.path("forest"))
+        forest = RandomForestClassificationModel.load(kept.path("forest"))
+        return cls(forest, kept.replace("dictionary", dictionary) if folder else dictionary)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SecretScanner":
+        """The scanner that `fit` kept in a folder."""
+        kept = Warehouse(spark, folder)
+        forest = RandomForestClassificationModel.load(kept.path("forest"))
+        return cls(forest, kept.read("dictionary"))
 
     def judge(self, candidates: DataFrame) -> DataFrame:
         """Add to rows like those of `find_candidates` the `probability` of being a secret."""
