@@ -16,6 +16,10 @@ from tillroll.llm.decontamination import (
     mark_contaminated,
 )
 
+BOTH_WAYS = pytest.mark.parametrize(
+    "seeds", [SpacedSeeds(), SpacedSeeds(broadcast_words=0)], ids=["broadcast", "shuffled"]
+)
+
 
 def slide(words: list[str], item: list[str]) -> list[tuple[int, int, int]]:
     starts = {}
@@ -26,7 +30,8 @@ def slide(words: list[str], item: list[str]) -> list[tuple[int, int, int]]:
     return [(found[0], found[-1] + 13, found[0] - shift) for shift, found in starts.items()]
 
 
-def test_overlaps_equal_brute_force_across_pieces_and_blocks(spark):
+@BOTH_WAYS
+def test_overlaps_equal_brute_force_across_pieces(spark, seeds):
     draw, items, texts = random.Random(0), [prose(1, 13), prose(2, 30), prose(3, 220)], []
     for seed in range(10, 40):
         copied = draw.choice(items)[-draw.randint(13, 50) :]
@@ -42,7 +47,7 @@ def test_overlaps_equal_brute_force_across_pieces_and_blocks(spark):
     found = find_overlaps(
         documents(spark, list(map(" ".join, texts))),
         documents(spark, list(map(" ".join, items)), "item_id"),
-        SpacedSeeds(block_words=150),
+        seeds,
     )
     assert rows(found) == expected
 
@@ -57,7 +62,8 @@ def covered(words: list[str], items: list[list[str]]) -> set[int]:
     }
 
 
-def test_spans_equal_brute_force_where_items_share_their_wording(spark):
+@BOTH_WAYS
+def test_spans_equal_brute_force_where_items_share_their_wording(spark, seeds):
     draw, prompt = random.Random(1), prose(1, 24)
     items = [[*prose(-seed, seed % 9), *prompt, *prose(seed, 12)] for seed in range(100, 120)]
     items += [["zero"] * 210, items[0], prompt[:13]]
@@ -69,7 +75,7 @@ def test_spans_equal_brute_force_where_items_share_their_wording(spark):
     marked = mark_contaminated(
         documents(spark, list(map(" ".join, texts))),
         documents(spark, list(map(" ".join, items)), "item_id"),
-        SpacedSeeds(block_words=700),
+        seeds,
     ).collect()
     assert {row.n_overlaps for row in marked} >= {0, 1, 2}
     for row in marked:
@@ -97,6 +103,28 @@ def test_two_substitutions_anywhere_are_found_and_three_are_not(spark):
     ]
 
 
+@BOTH_WAYS
+def test_short_items_are_found_whole_with_their_share_of_substitutions(spark, seeds):
+    items, texts, expected = [[f"w{size}x{at}" for at in range(size)] for size in range(13)], [], []
+    for size, item in enumerate(items[1:], start=1):
+        for gone in [(), *combinations(range(size), 1), *combinations(range(size), 2)]:
+            lead = prose(len(texts), [0, 3, 188][len(texts) % 3])
+            if len(gone) <= (size >= 7):
+                expected.append((len(texts), size, len(lead), len(lead) + size, 0))
+            texts.append([*lead, *("x" if at in gone else item[at] for at in range(size))])
+    table = documents(spark, list(map(" ".join, texts)))
+    benchmark = documents(spark, list(map(" ".join, items)), "item_id")
+    assert rows(find_overlaps(table, benchmark, seeds)) == expected
+
+
+def test_a_large_benchmark_costs_one_pass_over_the_documents(spark, tmp_path):
+    documents(spark, [text(0, 20)]).write.parquet(str(tmp_path / "corpus"))
+    benchmark = documents(spark, [text(seed, 500) for seed in range(9)], "item_id")
+    corpus = spark.read.parquet(str(tmp_path / "corpus"))
+    found = find_overlaps(corpus, benchmark, SpacedSeeds(broadcast_words=100))
+    assert found._jdf.queryExecution().executedPlan().toString().count("parquet [doc_id") == 1
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         SpacedSeeds(masks=("111111",))
@@ -119,17 +147,18 @@ def test_odd_rows(spark):
         (2, ""),
         (3, f"{text(9, 200_000)} {text(1, 13)}"),
         *[(4, text(1, 20).upper().replace(" ", ",\n"))] * 2,
-        (5, f"{text(2, 7)} other words"),
+        (5, f"{text(2, 6)} other words"),
         (6, f"{text(3, 7)} other words"),
         (None, f"see {text(2, 8)}"),
     ]
     table = with_clashing_columns(documents(spark, given), "n_overlaps", "item_id")
     benchmark = with_clashing_columns(documents(spark, items, "item_id"), "doc_id")
     marked = mark_contaminated(table, benchmark)
-    expected = [(1, 0), (2, 0), (3, 1), (4, 1), (4, 1), (5, 0), (6, 0), (None, 1)]
+    expected = [(1, 0), (2, 0), (3, 1), (4, 1), (4, 1), (5, 0), (6, 1), (None, 1)]
     assert rows(marked, "doc_id", "n_overlaps") == expected
     assert_carried_along(marked)
     clean = drop_contaminated(table, benchmark)
-    assert rows(clean, "doc_id", "n_overlaps") == [(doc_id, "mine") for doc_id in (1, 2, 5, 6)]
+    assert rows(clean, "doc_id", "n_overlaps") == [(doc_id, "mine") for doc_id in (1, 2, 5)]
+    assert drop_contaminated(table, benchmark, SpacedSeeds(min_words=8)).count() == 4
     assert drop_contaminated(table, benchmark.limit(0)).count() == len(given)
     assert mark_contaminated(table.limit(0), benchmark).isEmpty()

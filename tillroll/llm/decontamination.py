@@ -4,25 +4,34 @@ A seed hashes the words under the ones of a mask and ignores those under its zer
 chosen so that, wherever the allowed substitutions fall within a window, one mask fits around them.
 Joining the seeds therefore finds every overlap, and each hit is then verified word by word.
 
-A stock phrase may stand in many items and many documents. Hits are therefore verified in the task
-that finds them, and marking documents shuffles only their overlapping windows, whatever the item.
+A small benchmark is broadcast, and hits are verified in the task that finds them. Of a large one
+only a bitmap of its seeds is broadcast. The hits that pass it are shuffled with the words around
+them, so that the join can split a stock phrase over many tasks. Either way the documents are
+searched once.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import let
-from tillroll.llm.steps import DOCUMENT_KEY, document_key, stored, unused_name, with_findings
+from tillroll.llm.steps import (
+    DOCUMENT_KEY,
+    document_key,
+    sieve_by,
+    stored,
+    unused_name,
+    with_findings,
+)
 from tillroll.llm.words import SPANS_TYPE, matches, merged_spans
+from tillroll.operators.joins import never_broadcast
 
 # Texts are cut into overlapping pieces, so that no row grows with the length of a text.
 PIECE_WORDS = 192
 ALIGNMENT = [*DOCUMENT_KEY, "doc_id", "item_id", "shift"]
+SEED_FILTER_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -30,16 +39,17 @@ class SpacedSeeds:
     """What counts as an overlap, and the masks that find it.
 
     An overlap is `window` aligned words of which at most `substitutions` differ. A shorter item
-    must occur whole and unchanged, and one of fewer than `min_words` is too common to tell. Words
-    are runs of letters and digits, in lower case. The benchmark is broadcast in blocks of about
-    `block_words` words, each of which takes one pass over the documents.
+    must occur whole, and the same share of its words, rounded down, may differ: by default one of 7
+    to 12 and none of fewer. Raise `min_words` to leave out items so short as to occur by chance.
+    Words are runs of letters and digits, in lower case. A benchmark of up to `broadcast_words`
+    words is broadcast, which does not change the result.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_words: int = 8
+    min_words: int = 1
     masks: tuple[str, ...] = ("1111011", "111001011")
-    block_words: int = 1_000_000
+    broadcast_words: int = 1_000_000
 
     def __post_init__(self):
         placements = [
@@ -50,13 +60,30 @@ class SpacedSeeds:
         for changed in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"the masks miss a window whose words {changed} are substituted")
-        if min(map(len, self.masks)) > self.min_words:
-            raise ValueError(f"no mask fits an item of {self.min_words} words")
+
+    def run_for(self, words: int) -> int:
+        """How many words of a short item are unchanged in a row, wherever substitutions fall."""
+        return words // (words * self.substitutions // self.window + 1)
+
+
+@dataclass(frozen=True)
+class _Masks:
+    """The masks in use: those of `seeds`, and a plain run for each length that a short item has."""
+
+    seeds: SpacedSeeds
+    short_lengths: list[int]
+
+    def item_lengths(self) -> dict[str, list[int]]:
+        """For each mask, the lengths of the items that use it; `window` stands for long ones."""
+        lengths = {mask: [self.seeds.window] for mask in self.seeds.masks}
+        for words in self.short_lengths:
+            lengths.setdefault("1" * self.seeds.run_for(words), []).append(words)
+        return lengths
 
     @property
     def reach(self) -> int:
         """How many words before a seed a window that holds it may start."""
-        return self.window - min(map(len, self.masks))
+        return max(max(lengths) - len(mask) for mask, lengths in self.item_lengths().items())
 
 
 def _pieces(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -65,7 +92,7 @@ def _pieces(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     def cut(words: Column) -> Column:
         offsets = F.sequence(F.lit(0), F.size(words), F.lit(PIECE_WORDS))
         return F.transform(
-            F.filter(offsets, lambda offset: F.size(words) - offset >= seeds.min_words),
+            F.filter(offsets, lambda offset: offset < F.size(words)),
             lambda offset: F.struct(
                 offset.alias("offset"),
                 F.size(words).alias("total"),
@@ -77,17 +104,21 @@ def _pieces(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     return texts.select(*texts.drop("text").columns, F.inline(pieces))
 
 
-def _with_seeds(pieces: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _with_seeds(pieces: DataFrame, masks: _Masks, of_items: bool = False) -> DataFrame:
     """One row for each mask `at` each place of a piece, with the `seed` that it picks."""
-    at, size = F.col("at"), F.size("words")
+    at, size, lengths = F.col("at"), F.size("words"), masks.item_lengths()
 
     def seed(number: int, mask: str) -> Column:
         picked = [F.get("words", at + offset) for offset, bit in enumerate(mask) if bit == "1"]
-        return F.when(at + len(mask) <= size, F.xxhash64(F.lit(number), *picked))
+        fits = at + len(mask) <= size
+        if of_items:
+            fits &= F.least("total", F.lit(masks.seeds.window)).isin(lengths[mask])
+        return F.when(fits, F.xxhash64(F.lit(number), *picked))
 
-    places = F.sequence(F.lit(0), size - min(map(len, seeds.masks)))
-    hashes = F.array(*[seed(number, mask) for number, mask in enumerate(seeds.masks)])
-    return pieces.withColumn("at", F.explode(places)).withColumn("seed", F.explode(hashes))
+    places = F.sequence(F.lit(0), F.greatest(size - min(map(len, lengths)), F.lit(0)))
+    hashes = F.array(*[seed(number, mask) for number, mask in enumerate(lengths)])
+    placed = pieces.withColumn("at", F.explode(places)).withColumn("seed", F.explode(hashes))
+    return placed.dropna(subset="seed")
 
 
 def _around(words: str, at: str, back: Column, seeds: SpacedSeeds) -> Column:
@@ -95,22 +126,37 @@ def _around(words: str, at: str, back: Column, seeds: SpacedSeeds) -> Column:
     return F.slice(words, F.col(at) - back + 1, back + seeds.window)
 
 
-def _item_seeds(items: DataFrame, seeds: SpacedSeeds, fold: bool) -> DataFrame:
-    """Where each `seed` lies in the items; with `fold`, just once for equal surroundings."""
-    back = F.least("at", F.lit(seeds.reach))
-    is_short = F.col("total") < seeds.window
-    surroundings = F.xxhash64(back, is_short, _around("words", "at", back, seeds))
-    placed = _with_seeds(items, seeds).select(
-        "seed", "piece", F.col("at").alias("item_at"), surroundings.alias("surroundings")
-    )
-    if fold:
-        placed = placed.dropDuplicates(["seed", "surroundings"])
-    return placed.drop("surroundings")
+def _trimmed(placed: DataFrame, masks: _Masks) -> DataFrame:
+    """Each seed's piece cut down to the words that its windows hold."""
+    back = F.least("at", F.lit(masks.reach))
+    words, offset = _around("words", "at", back, masks.seeds), F.col("offset") + F.col("at") - back
+    return placed.withColumns({"words": words, "offset": offset, "at": back})
+
 
+def _hits(pieces: DataFrame, items: DataFrame, masks: _Masks, fold: bool, small: bool) -> DataFrame:
+    """Where a piece and an item share a seed; with `fold`, once for items of equal wording."""
+    of_item = {name: f"item_{name}" for name in ("offset", "total", "words", "at")}
+    own, theirs = _with_seeds(pieces, masks), _with_seeds(items, masks, of_items=True)
+    back, window = F.least("at", F.lit(masks.reach)), F.least("total", F.lit(masks.seeds.window))
+    wording = F.xxhash64(back, window, _around("words", "at", back, masks.seeds))
+    theirs = theirs.withColumn("wording", wording)
 
-def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    def folded(places: DataFrame) -> DataFrame:
+        places = places.dropDuplicates(["seed", "wording"]) if fold else places
+        return places.drop("wording").withColumnsRenamed(of_item)
+
+    if small:
+        places = F.broadcast(folded(theirs.select("seed", "wording", "piece", "at")))
+        texts = F.broadcast(items.withColumnsRenamed(of_item))
+        return own.join(places, "seed").join(texts, "piece")
+    places = stored(folded(_trimmed(theirs, masks)))
+    likely, _ = sieve_by(own, F.col("seed"), places.select("seed"), SEED_FILTER_WORDS)
+    return _trimmed(likely, masks).join(never_broadcast(places), "seed")
+
+
+def _verified(hits: DataFrame, seeds: SpacedSeeds, reach: int) -> DataFrame:
     """The windows from `start` to `end` around each hit that overlap with its item."""
-    back, place = F.least("at", "item_at", F.lit(seeds.reach)), F.col("offset") + F.col("at")
+    back, place = F.least("at", "item_at", F.lit(reach)), F.col("offset") + F.col("at")
     aligned = hits.select(
         *DOCUMENT_KEY,
         "doc_id",
@@ -122,14 +168,14 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         _around("item_words", "item_at", back, seeds).alias("theirs"),
     )
     window, size = F.col("window"), F.least(F.size("own"), F.size("theirs"))
-    allowed = F.when(window == seeds.window, seeds.substitutions).otherwise(0)
+    allowed = F.floor(window * seeds.substitutions / seeds.window)
 
     def passing(differing: Column) -> Column:
         def passes(start: Column) -> Column:
             inside = F.filter(differing, lambda at: (at >= start) & (at < start + window))
             return (start + window <= size) & (F.size(inside) <= allowed)
 
-        return F.filter(F.sequence(F.lit(0), F.lit(seeds.reach)), passes)
+        return F.filter(F.sequence(F.lit(0), F.lit(reach)), passes)
 
     places = F.sequence(F.lit(0), size - 1)
     differing = F.filter(places, lambda at: F.get("own", at) != F.get("theirs", at))
@@ -140,25 +186,17 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 def _windows(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, fold: bool
-) -> Iterator[DataFrame]:
-    """The overlapping windows for each block of items; with `fold`, not with all their items."""
+) -> DataFrame:
+    """The overlapping windows; with `fold`, not with all of their items."""
     items = _pieces(benchmark.select("item_id", "text").distinct(), seeds)
+    items = items.where(F.col("total") >= seeds.min_words)
     items = stored(items.withColumn("piece", F.monotonically_increasing_id()))
-    blocks = (items.agg(F.sum(F.size("words"))).first()[0] or 0) // seeds.block_words + 1
+    short = F.collect_set(F.when(F.col("total") < seeds.window, F.col("total")))
+    words, short_lengths = items.agg(F.sum(F.size("words")), short).first()
+    masks = _Masks(seeds, sorted(short_lengths))
     pieces = _pieces(documents.select(*document_key(), "doc_id", "text"), seeds)
-    of_item = {name: f"item_{name}" for name in ("offset", "total", "words")}
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("piece"), F.lit(blocks)) == block)
-        hits = (
-            _with_seeds(pieces, seeds)
-            .join(F.broadcast(_item_seeds(chosen, seeds, fold)), "seed")
-            .join(F.broadcast(chosen.withColumnsRenamed(of_item)), "piece")
-        )
-        yield _verified(hits, seeds)
-
-
-def _extent(windows: DataFrame) -> DataFrame:
-    return windows.groupBy(*ALIGNMENT).agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    hits = _hits(pieces, items, masks, fold, small=(words or 0) <= seeds.broadcast_words)
+    return _verified(hits, seeds, masks.reach)
 
 
 def find_overlaps(
@@ -170,8 +208,9 @@ def find_overlaps(
     the last, and `item_start` is the item's word at `start`. Repeated rows are reported once.
     Wording that several items share is reported for each of them.
     """
-    blocks = _windows(documents, benchmark, seeds or SpacedSeeds(), fold=False)
-    found = _extent(reduce(DataFrame.union, (stored(_extent(windows)) for windows in blocks)))
+    windows = _windows(documents, benchmark, seeds or SpacedSeeds(), fold=False)
+    extent = F.min("start").alias("start"), F.max("end").alias("end")
+    found = windows.groupBy(*ALIGNMENT).agg(*extent)
     item_start = (F.col("start") - F.col("shift")).alias("item_start")
     return found.select("doc_id", "item_id", "start", "end", item_start)
 
@@ -179,10 +218,9 @@ def find_overlaps(
 def _with_spans(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None, name: str
 ) -> DataFrame:
-    blocks = _windows(documents, benchmark, seeds or SpacedSeeds(), fold=True)
+    windows = _windows(documents, benchmark, seeds or SpacedSeeds(), fold=True)
     span = F.struct("start", "end").alias("span")
-    found = (stored(windows.select(*DOCUMENT_KEY, span).distinct()) for windows in blocks)
-    gathered = reduce(DataFrame.union, found).groupBy(*DOCUMENT_KEY)
+    gathered = stored(windows.select(*DOCUMENT_KEY, span).distinct()).groupBy(*DOCUMENT_KEY)
     spans = gathered.agg(merged_spans(F.collect_set("span")).alias("spans"))
     nothing = F.array().cast(SPANS_TYPE)
     return with_findings(
@@ -196,10 +234,11 @@ def mark_contaminated(
     """Add to each row the `overlaps` with the benchmark, `n_overlaps` and `contaminated`.
 
     `overlaps` are the spans that overlapping windows cover (word numbers from 0, the end
-    excluded), joined where they touch. Null, empty and short texts are clean, on either side, and
-    long ones are searched whole. Ids may be null. Repeated documents are each marked, and wording
-    that items share counts once. Other columns are carried along. With an empty benchmark all rows
-    are clean, and no documents give an empty result.
+    excluded), joined where they touch. Texts without a word, null ones too, overlap with nothing,
+    and long ones are searched whole. Ids may be null. Repeated documents are each marked, and
+    wording that items share counts once. Other columns are carried along, except that earlier ones
+    with these three names are replaced. With an empty benchmark all rows are clean, and no
+    documents give an empty result.
     """
     count = F.size("overlaps").cast("long")
     marked = _with_spans(documents, benchmark, seeds, "overlaps")

@@ -46,15 +46,21 @@ def bounded_sample(rows: DataFrame, max_rows: int, *columns: str) -> DataFrame:
     return rows.where(draw < max_rows).orderBy(F.hash(*columns)).limit(max_rows)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches to `MAX_BATCH_BYTES`, unless it has a bound of its own.
+
+    Texts grow tenfold while they are worked on. Spark reads the setting only when a plan runs, so
+    it has to stay in force.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, MAX_BATCH_BYTES)
+
+
 def batch_function(
     spark: SparkSession, compute: Callable[..., pa.Array], returns: str
 ) -> Callable[..., Column]:
-    """A column function that runs `compute` on Arrow arrays, once per row however it is used.
-
-    Texts grow tenfold while they are worked on, so this sets the session's bound on the bytes
-    of an Arrow batch to `MAX_BATCH_BYTES`.
-    """
-    spark.conf.set(BATCH_BYTES, MAX_BATCH_BYTES)
+    """A column function that runs `compute` on Arrow arrays, once per row however it is used."""
+    prefer_small_batches(spark)
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
         result = compute(*arrays)
@@ -90,31 +96,32 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
-def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add each field of a struct as a column."""
-    name = unused_name()
-    rows = rows.withColumn(name, record)
-    fields = rows.schema[name].dataType.names
-    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
 def sieve(documents: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents that may have an `id_hash` of `wanted`, and those that certainly do not.
 
-    Only the former need to be shuffled for a join. The hashes are broadcast as a bitmap of at
-    most `SIEVE_WORDS` rows; the more there are, the more other documents it lets through.
+    Only the former need to be shuffled for a join.
+    """
+    return sieve_by(documents, F.xxhash64("doc_id"), wanted.select("id_hash"), SIEVE_WORDS)
+
+
+def sieve_by(
+    rows: DataFrame, own: Column, hashes: DataFrame, size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `own` hash may be in the one column of `hashes`, and those whose is not.
+
+    The hashes are broadcast as a bitmap of at most `size` words of 64 bits; the more there are, the
+    more other rows it lets through.
     """
 
-    def word(id_hash: Column) -> Column:
-        return F.pmod(F.shiftright(id_hash, 6), F.lit(SIEVE_WORDS))
+    def word(of: Column) -> Column:
+        return F.pmod(F.shiftright(of, 6), F.lit(size))
 
-    def bit(id_hash: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), id_hash.bitwiseAND(63))
+    def bit(of: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), of.bitwiseAND(63))
 
-    place, bits, own = unused_name(), unused_name(), F.xxhash64("doc_id")
-    by_word = wanted.groupBy(word(F.col("id_hash")).alias(place))
-    bitmap = by_word.agg(F.bit_or(bit(F.col("id_hash"))).alias(bits))
-    marked = documents.join(F.broadcast(bitmap), word(own) == F.col(place), "left")
+    place, bits, wanted = unused_name(), unused_name(), F.col(*hashes.columns)
+    bitmap = hashes.groupBy(word(wanted).alias(place)).agg(F.bit_or(bit(wanted)).alias(bits))
+    marked = rows.join(F.broadcast(bitmap), word(own) == F.col(place), "left")
     is_set = or_zero(bits).bitwiseAND(bit(own)) != 0
     return marked.where(is_set).drop(place, bits), marked.where(~is_set).drop(place, bits)
 
