@@ -34,7 +34,7 @@ def test_links_and_groups_equal_brute_force_with_a_crowd_of_a_third(spark):
     lowest = components(list(range(len(vectors))), np.argwhere(linked).tolist())
 
     given = [(at, (3 * vectors[at]).tolist(), int(labels[at])) for at in range(len(vectors))]
-    forest = Forest(leaf_size=40, block_size=100, miss_rate=1e-6)
+    forest = Forest(leaf_size=40, block_size=100, miss_rate=1e-6, trees_at_once=7)
     assert rows(near_duplicate_vectors(spark.createDataFrame(given, SCHEMA), forest)) == [
         (at, linked[at].sum(), lowest[at], lowest[at] == at) for at in range(len(vectors))
     ]

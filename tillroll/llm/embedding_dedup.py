@@ -3,12 +3,13 @@
 Every node of a tree splits its vectors by a random hyperplane; those close to the plane spill
 into both halves. Planes follow from a node's path, so each task routes its own vectors and no
 tree is ever held in one place. Vectors that share a leaf are compared exactly. A pair counts only
-in the lowest leaf that it shares, so a leaf returns one row per vector and never its pairs.
+in the lowest leaf that it shares, so a leaf returns one row per vector and never its pairs. To
+tell which that is, the few linked vectors are routed again; no shuffled row lists its leaves.
 """
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial, reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -38,7 +39,8 @@ class Forest:
     Trees are deep enough for leaves of about `leaf_size` vectors, and many enough to miss a pair
     at `min_cosine` with probability `miss_rate`; closer pairs are missed far less often. A split
     sends the share `spill` of its vectors both ways. A leaf that stays crowded is compared in
-    blocks of `block_size`.
+    blocks of `block_size`. Only `trees_at_once` trees are shuffled together, which bounds the disk
+    that a step takes.
     """
 
     min_cosine: float = 0.93
@@ -46,6 +48,7 @@ class Forest:
     spill: float = 0.08
     miss_rate: float = 1e-4
     block_size: int = 1024
+    trees_at_once: int = 12
     seed: int = 0
 
     @cached_property
@@ -73,20 +76,23 @@ class Forest:
         missed_by_one = max(1 - self.stay_rate**depth, self.miss_rate)
         return math.ceil(math.log(self.miss_rate) / math.log(missed_by_one))
 
-    def leaves(self, vectors: pa.Array, scopes: pa.Array, depths: pa.Array) -> pa.Array:
-        """Each vector's leaves in all trees. Vectors of different scopes share none."""
+    def leaves(
+        self, vectors: pa.Array, scopes: pa.Array, depths: pa.Array, wave: slice = slice(None)
+    ) -> pa.Array:
+        """Each vector's leaves in all trees or in a `wave` of them. Different scopes share none."""
         shapes = np.column_stack([pc.list_value_length(vectors), depths])
         roots = scopes.to_numpy().view(np.uint64)
-        owners, reached = [], []
+        owners, reached = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for shape in np.unique(shapes, axis=0):
             rows, depth = np.flatnonzero((shapes == shape).all(axis=1)), int(shape[1])
             directions = _directions(vectors.take(rows))
-            for tree in range(self.trees(depth)):
+            for tree in range(self.trees(depth))[wave]:
                 places, nodes = self._descend(directions, roots[rows], tree, depth)
                 owners.append(rows[places])
                 reached.append(nodes.view(np.int64))
         owners, reached = np.concatenate(owners), np.concatenate(reached)
-        return as_lists(running_total(np.bincount(owners)), reached[np.argsort(owners)])
+        sizes = np.bincount(owners, minlength=len(vectors))
+        return as_lists(running_total(sizes), reached[np.argsort(owners)])
 
     def _descend(
         self, directions: np.ndarray, roots: np.ndarray, tree: int, depth: int
@@ -109,10 +115,13 @@ def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(np.ldexp(matrix, -exponents))
 
 
-def _met_in_lower_leaf(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def _met_in_lower_leaf(
+    tile: pa.Table, first: np.ndarray, second: np.ndarray, forest: Forest
+) -> np.ndarray:
     """Whether each pair of rows also shares a leaf with a lower number than the tile's."""
     rows = np.flatnonzero(np.bincount(np.concatenate([first, second])))
-    lists = tile["leaves"].combine_chunks().take(rows)
+    linked = tile.select(["vector", "scope", "depth"]).take(rows)
+    lists = forest.leaves(*(column.combine_chunks() for column in linked.columns))
     leaves, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
     lower = leaves < tile["bucket"][0].as_py()
     (distinct, columns), owners = np.unique(leaves[lower], return_inverse=True), owners[lower]
@@ -125,13 +134,14 @@ def _met_in_lower_leaf(tile: pa.Table, first: np.ndarray, second: np.ndarray) ->
     return met[np.searchsorted(rows, first), np.searchsorted(rows, second)]
 
 
-def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
+def _compare(tile: pa.Table, forest: Forest) -> pa.Table:
     """For each linked vector of a tile: the rows it is linked with, and a node it reaches."""
     left, right, once = groups.tile_sides(tile)
     directions = _directions(tile["vector"])
-    at_left, at_right = np.nonzero(once & (directions[left] @ directions[right].T >= min_cosine))
+    cosines = directions[left] @ directions[right].T
+    at_left, at_right = np.nonzero(once & (cosines >= forest.min_cosine))
     first, second = left[at_left], right[at_right]
-    own = ~_met_in_lower_leaf(tile, first, second)
+    own = ~_met_in_lower_leaf(tile, first, second, forest)
 
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     links = np.zeros(len(nodes), np.int64)
@@ -155,22 +165,26 @@ def _depths(items: DataFrame, forest: Forest) -> DataFrame:
 def _leaf_links(items: DataFrame, forest: Forest) -> DataFrame:
     # Stored, since sums that are added up again after a failure might round to another depth.
     depths = stored(_depths(items, forest))
-    route = batch_function(items.sparkSession, forest.leaves, "array<long>")
-    routed = stored(
-        items.join(depths, "scope").select(
-            "node", "copies", "vector", route("vector", "scope", "depth").alias("leaves")
+    deepest = depths.agg(F.max("depth")).first()[0] or 0
+    vectors = items.join(depths, "scope").select("node", "copies", "vector", "scope", "depth")
+
+    def links_in(first_tree: int) -> DataFrame:
+        wave = slice(first_tree, first_tree + forest.trees_at_once)
+        route = batch_function(items.sparkSession, partial(forest.leaves, wave=wave), "array<long>")
+        routed = stored(vectors.withColumn("leaves", route("vector", "scope", "depth")))
+        members = routed.withColumn("bucket", F.explode("leaves")).drop("leaves")
+        tiles = groups.tiles(members, load=F.lit(1 / forest.block_size), settled=F.lit(False))
+        return stored(
+            spread(tiles, *groups.TILE)
+            .groupBy(*groups.TILE)
+            .applyInArrow(
+                lambda tile: _compare(tile.sort_by("node"), forest),
+                "node long, root long, links long",
+            )
         )
-    )
-    members = routed.withColumn("bucket", F.explode("leaves"))
-    tiles = groups.tiles(members, load=F.lit(1 / forest.block_size), settled=F.lit(False))
-    return (
-        spread(tiles, *groups.TILE)
-        .groupBy(*groups.TILE)
-        .applyInArrow(
-            lambda tile: _compare(tile.sort_by("node"), forest.min_cosine),
-            "node long, root long, links long",
-        )
-    )
+
+    waves = range(0, forest.trees(deepest), forest.trees_at_once)
+    return reduce(DataFrame.union, map(links_in, waves))
 
 
 def near_duplicate_vectors(embeddings: DataFrame, forest: Forest | None = None) -> DataFrame:
@@ -197,7 +211,7 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest | None = None)
         vector.alias("vector"),
     )
     items = groups.distinct_items(rows.where(F.col("digest").isNotNull()))
-    linked = stored(_leaf_links(items, forest or Forest()))
+    linked = _leaf_links(items, forest or Forest())
     totals = linked.groupBy("node").agg(F.sum("links").alias("links"))
     answers = (
         groups.with_component_id(items, connected_components(linked, "node", "root"))
