@@ -239,7 +239,8 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10) -> DataFram
     Texts of any length are split at line feeds, and the other lines are joined by them. Adds
     `n_lines` (before dropping) and `n_dropped`. A null or empty text is one blank line and stays
     as it is. Ids may be null. Rows that repeat both id and text count as one document, and each
-    is returned. Other columns are carried along, and an empty table gives an empty result.
+    is returned. Other columns are carried along, except that earlier ones named like the added ones
+    are replaced. An empty table gives an empty result.
     """
     spark = documents.sparkSession
     index = LineIndex(spark, scratch.new_folder(spark), min_documents, 8 * parallelism(spark))

@@ -51,7 +51,8 @@ def with_token_ids(documents: DataFrame, model_file: str | None = None) -> DataF
 
     That is `is_lossless`. Each row is encoded alone and whole, whatever its id and however often
     it is repeated. A null or empty text has no ids. Equal merges are applied from the left. Other
-    columns are carried along, and an empty table gives an empty result.
+    columns are carried along, except that earlier ones named like the added ones are replaced. An
+    empty table gives an empty result.
     """
     name, pieces = unused_name(), SentencePieces(documents.sparkSession, model_file)
     found = F.col(name)

@@ -175,7 +175,8 @@ def remove_repeated_substrings(
 
     Null, empty and short texts stay as they are, and long ones are searched whole. Ids play no
     part, so they may be null or repeated; repeated rows are copies of each other. Other columns
-    are carried along, and an empty table gives an empty result.
+    are carried along, except that earlier ones named like the added ones are replaced. An empty
+    table gives an empty result.
     """
 
     def shortened(found: Column) -> dict[str, Column]:

@@ -5,14 +5,11 @@ blocks that are searched side by side. A prefix scan over one summary row per bl
 block how many documents precede it and where the document that reaches into it began.
 """
 
-import re
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +17,7 @@ from tillroll.functions.numbers import or_zero
 from tillroll.llm.arrays import as_lists
 from tillroll.llm.steps import stored
 from tillroll.operators.joins import spread
+from tillroll.storage.files import arrow_path
 
 BLOCK = ["path", "block_start"]
 
@@ -29,12 +27,6 @@ def list_token_files(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(pattern).select("path", "length")
 
 
-def locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a path as Spark writes it; Spark cannot read byte ranges."""
-    uri = re.sub("^s3[an]:", "s3:", f"file:{path}" if path.startswith("/") else path)
-    return FileSystem.from_uri(quote(uri, safe="/:@"))
-
-
 def _scan_blocks(
     batches: Iterator[pa.RecordBatch], separator: int, token_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
@@ -42,7 +34,8 @@ def _scan_blocks(
     for batch in batches:
         for row, block in enumerate(batch.to_pylist()):
             start, end, width = block["block_start"], block["block_end"], token_type.itemsize
-            file_system, path = locate(block["path"])
+            # Spark has no reader for a range of bytes.
+            file_system, path = arrow_path(block["path"])
             with file_system.open_input_file(path) as file:
                 content = file.read_at((end - start) * width, start * width)
             tokens = np.frombuffer(content, token_type, end - start)
