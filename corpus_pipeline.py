@@ -25,7 +25,8 @@ from tillroll.storage.warehouse import Warehouse
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those in none of them.
 
-    Null texts and those without a letter go. A null `lang` becomes the predicted language.
+    Null texts and those without a letter go. A null `lang` becomes the predicted language, on a tie
+    the first by name. Repeated rows all count in learning, and all stay or all go.
     """
     return drop_unidentified(docs, fit_languages(docs), min_score=0.5)
 
@@ -54,14 +55,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the table `benchmark`, and keep all others."""
+    """Drop the documents that hold a passage of the table `benchmark`, and keep all others.
+
+    Null and empty texts stay, whatever else is null. Repeated rows all stay or all go, and a
+    passage with just as many changed words as are allowed counts.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's SentencePiece `token_ids`, and decode them to see that nothing is lost.
 
-    All rows stay. A null or empty text has no ids.
+    All rows stay. A null or empty text has no ids. Columns named like the added ones are replaced.
     """
     return with_token_ids(docs)
 
