@@ -3,7 +3,7 @@
 The patterns are generous and also catch long words, identifiers, checksums and placeholders. The
 forest learns from labelled findings to tell these from secrets, by a candidate's length, its
 changes between kinds of characters, how much of it is dictionary words, its path and the words
-around it.
+around it. However many such words the findings hold, each enters by how it leaned among them.
 """
 
 import math
@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from tillroll.functions.numbers import or_zero
 from tillroll.functions.text import or_empty
 from tillroll.functions.vectors import from_matrix
 from tillroll.llm.dictionary import covered_lengths
-from tillroll.llm.steps import batch_function, bounded_sample, stored
+from tillroll.llm.steps import batch_function, bounded_sample, share, stored
 from tillroll.llm.words import letter_words
 from tillroll.storage.warehouse import Warehouse
 
@@ -45,6 +44,7 @@ CANDIDATE_FIELDS = {
 }
 CANDIDATES_TYPE = "array<struct<start:int, before:string, value:string, after:string>>"
 CONTEXT_CHARACTERS = 40
+FINDING = ["path", "before", "value", "after"]
 
 CHARACTER_KINDS = {
     **dict.fromkeys(string.ascii_lowercase, "lower"),
@@ -52,9 +52,11 @@ CHARACTER_KINDS = {
     **dict.fromkeys(string.digits, "digit"),
 }
 TRANSITIONS = list(product(("lower", "upper", "digit", "other"), repeat=2))
-MEASURES = 4 + len(TRANSITIONS)
-# Every clue is hashed to one of so many features.
-CLUE_FEATURES = 512
+CLUE_KINDS = ("sign:", "path:", "before:", "after:")
+# A clue is trusted as if it had also been seen so often with both labels alike.
+NEUTRAL_SIGHTINGS = 4
+# In training, a finding's clues are judged by the other folds, or they would give its label away.
+FOLDS = 5
 TRAINING_TASKS = 8
 
 
@@ -92,47 +94,62 @@ def _measure(value: str, covered: int) -> list[float]:
     return [len(value), entropy, *(count / size for count in counts)]
 
 
-def _with_features(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add `features`: the value's measures and the clues that its surroundings give."""
-
-    def measure(values: pa.Array, covered: pa.Array) -> pa.Array:
-        measures = list(map(_measure, values.to_pylist(), covered.to_pylist()))
-        return from_matrix(np.array(measures, float))
-
-    def tagged(tag: str, words: Column) -> Column:
-        return F.transform(words, lambda word: F.concat(F.lit(f"{tag}:"), word))
+def _clues() -> Column:
+    """What surrounds a candidate, each word with its kind before it."""
 
     def words_of(column: str) -> Column:
         return letter_words(F.regexp_replace(column, r"(?<=\p{Ll})(?=\p{Lu})", " "))
 
-    clues = F.concat(
-        F.array(F.concat(F.lit("sign:"), F.regexp_extract(or_empty("before"), r"([=:])\W*$", 1))),
-        tagged("path", words_of("path")),
-        tagged("before", F.slice(F.reverse(words_of("before")), 1, 3)),
-        tagged("after", F.slice(words_of("after"), 1, 2)),
-    )
-    measures = batch_function(candidates.sparkSession, measure, "array<double>")
+    def tagged(kind: str, words: Column) -> Column:
+        return F.transform(words, lambda word: F.concat(F.lit(kind), word))
+
+    sign = F.array(F.regexp_extract(or_empty("before"), r"([=:])\W*$", 1))
+    before, after = F.slice(F.reverse(words_of("before")), 1, 3), F.slice(words_of("after"), 1, 2)
+    return F.concat(*map(tagged, CLUE_KINDS, [sign, words_of("path"), before, after]))
+
+
+def _leanings(labelled: DataFrame) -> DataFrame:
+    """How each `clue` leans, from -1 for false positives to 1: without each fold, and with all."""
+    vote = 2 * F.col("label") - 1
+
+    def without(fold: int) -> Column:
+        votes = F.when(F.col("fold") != fold, vote)
+        return or_zero(F.sum(votes)) / (F.count(votes) + NEUTRAL_SIGHTINGS)
+
+    sightings = labelled.select("label", "fold", F.explode(_clues()).alias("clue"))
+    return sightings.groupBy("clue").agg(F.array(*map(without, range(FOLDS + 1))).alias("leanings"))
+
+
+def _with_features(candidates: DataFrame, dictionary: DataFrame, clues: DataFrame) -> DataFrame:
+    """Add `features`: the value's measures, and the extreme leanings of each kind of clue."""
+    # There are only as many clues as the bounded sample of findings has words.
+    known = share(candidates.sparkSession, dict(zip(*clues.toArrow().to_pydict().values())))
+
+    def features(value: str, covered: int, own_clues: list[str], fold: int) -> list[float]:
+        found = _measure(value, covered)
+        for kind in CLUE_KINDS:
+            seen = (clue for clue in own_clues if clue.startswith(kind) and clue in known.value)
+            leanings = [0.0, *(known.value[clue][fold] for clue in seen)]
+            found += [min(leanings), max(leanings)]
+        return found
+
+    def of_batch(*columns: pa.Array) -> pa.Array:
+        return from_matrix(np.array([*map(features, *(at.to_pylist() for at in columns))], float))
+
+    describe = batch_function(candidates.sparkSession, of_batch, "array<double>")
+    described = describe(or_empty("value"), or_zero("covered"), _clues(), "fold")
     coverage = covered_lengths(candidates, dictionary)
-    described = candidates.join(coverage, F.xxhash64("value") == F.col("digest"), "left").select(
-        *candidates.columns,
-        array_to_vector(measures(or_empty("value"), or_zero("covered"))).alias("measures"),
-        clues.alias("clues"),
-    )
-    for step in (
-        VectorSizeHint(inputCol="measures", size=MEASURES),
-        HashingTF(inputCol="clues", outputCol="seen", numFeatures=CLUE_FEATURES, binary=True),
-        VectorAssembler(inputCols=["measures", "seen"], outputCol="features"),
-    ):
-        described = step.transform(described)
-    return described
+    covered = candidates.join(coverage, F.xxhash64("value") == F.col("digest"), "left")
+    return covered.withColumn("features", array_to_vector(described))
 
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A fitted forest and the dictionary (`word`) that its features were measured with."""
+    """A fitted forest, with the dictionary (`word`) and the clues that its features come from."""
 
     forest: RandomForestClassificationModel
     dictionary: DataFrame
+    clues: DataFrame
 
     @classmethod
     def fit(
@@ -146,38 +163,37 @@ class SecretScanner:
         """Learn from at most `max_findings` rows like those of `find_candidates` with `is_secret`.
 
         Rows with a null label are skipped. Both labels must occur among the others. Name a new
-        `folder` to keep forest and dictionary there, for later scans to `load`.
+        `folder` to keep the scanner and its dictionary there, for later scans to `load`.
         """
-        spark, columns = findings.sparkSession, ["path", "before", "value", "after"]
-        labelled = findings.select(*columns, F.col("is_secret").cast("double").alias("label"))
-        sample = stored(bounded_sample(labelled.dropna(subset="label"), max_findings, *columns))
+        kept = Warehouse(findings.sparkSession, folder)
+        labelled = findings.select(*FINDING, F.col("is_secret").cast("double").alias("label"))
+        sample = bounded_sample(labelled.dropna(subset="label"), max_findings, *FINDING)
+        sample = stored(sample.withColumn("fold", F.pmod(F.xxhash64("value"), F.lit(FOLDS))))
         if tuple(sample.agg(F.min("label"), F.max("label")).first()) != (0, 1):
             raise ValueError("the findings must hold both secrets and false positives")
-        training = stored(_with_features(sample, dictionary).select(*sample.columns, "features"))
-        training = training.repartition(TRAINING_TASKS, *columns).sortWithinPartitions(*columns)
+        clues = kept.replace("clues", _leanings(sample))
+        training = stored(_with_features(sample, dictionary, clues))
+        training = training.repartition(TRAINING_TASKS, *FINDING).sortWithinPartitions(*FINDING)
         grower = RandomForestClassifier(
             numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=0
         )
         # A fresh forest refers to the session through its training summary, and then cannot always
         # be sent to tasks. One that has been saved and loaded has no summary.
-        kept = Warehouse(spark, folder)
         grower.fit(training).save(kept.path("forest"))
         forest = RandomForestClassificationModel.load(kept.path("forest"))
-        return cls(forest, kept.replace("dictionary", dictionary) if folder else dictionary)
+        return cls(forest, kept.replace("dictionary", dictionary) if folder else dictionary, clues)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SecretScanner":
         """The scanner that `fit` kept in a folder."""
         kept = Warehouse(spark, folder)
         forest = RandomForestClassificationModel.load(kept.path("forest"))
-        return cls(forest, kept.read("dictionary"))
+        return cls(forest, kept.read("dictionary"), kept.read("clues"))
 
     def judge(self, candidates: DataFrame) -> DataFrame:
         """Add to rows like those of `find_candidates` the `probability` of being a secret."""
-        described = _with_features(
-            candidates.select(F.struct("*").alias("row"), "path", "before", "value", "after"),
-            self.dictionary,
-        )
+        rows = candidates.select(F.struct("*").alias("row"), *FINDING, F.lit(FOLDS).alias("fold"))
+        described = _with_features(rows, self.dictionary, self.clues)
         probability = vector_to_array("probability")[1]
         judged = F.col("row").withField("probability", probability).alias("row")
         return self.forest.transform(described).select(judged).select("row.*")
