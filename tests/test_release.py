@@ -10,7 +10,7 @@ from tests.compare import csv_lines, defined_rows, rows
 from tests.inputs import category, line, lookup, write_inputs
 from tillroll import cli
 from tillroll.config import DEFAULT_AS_OF
-from tillroll.models.panel import STORED_MODELS
+from tillroll.models.panel import STORED_MODELS, Panel
 from tillroll.plans import jobs, release
 from tillroll.storage import files
 from tillroll.storage.warehouse import Warehouse
@@ -98,6 +98,11 @@ def test_a_stop_at_any_step_keeps_the_old_release_and_a_rerun_changes_nothing(
     def power_cut(*_):
         raise RuntimeError("power cut")
 
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(Panel, "store", power_cut)
+        jobs.monthly_product_release(released.spark, source, released.folder)
+    assert content(released) == before
+
     stops = [(release, "DELIVERIES", (*release.DELIVERIES[:done], power_cut)) for done in range(3)]
     for stop in [*stops, (files.Journal, "write", power_cut)]:
         with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
