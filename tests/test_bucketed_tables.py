@@ -31,7 +31,7 @@ def test_buckets_multiply_as_the_table_grows_and_earlier_states_stay_readable(
     for batch_no, ids in enumerate([(0, 100), (50, 1_000), (1_000, 3_500)], start=1):
         text = F.md5(F.col("id").cast("string")).alias("text")
         batch = spark.range(*ids).select("id", F.lit(batch_no).alias("batch_no"), text)
-        table.merge(batch.withColumn(REMOVED, F.col("id") == 60), batch_no)
+        table.merge(batch.withColumn(REMOVED, F.expr("id = 60 AND batch_no = 2")), batch_no)
         buckets.append(table.buckets())
     assert buckets[0] == 1 and buckets[1] >= 4 and buckets[2] >= 4 * buckets[1]
     assert table.read().count() == 3_499 and table.last_batch() == 3
