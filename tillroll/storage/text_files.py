@@ -6,7 +6,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillroll.storage import files
+from tillroll.storage.files import arrow_path, make_folder, qualified
 
 
 def write_text_files(rows: DataFrame, name: str, text: str, folder: str) -> None:
@@ -15,10 +15,10 @@ def write_text_files(rows: DataFrame, name: str, text: str, folder: str) -> None
     A file is written under `_attempts` and then moved into place, so a task that is lost, retried
     or run twice leaves neither a cut-off file nor a second one. Other files in the folder stay.
     """
-    root = files.qualified(rows.sparkSession, folder)
+    root = qualified(rows.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (file_system, base), made = files.arrow_path(root), set()
+        (file_system, base), made = arrow_path(root), set()
         for batch in batches:
             for path, content in zip(batch[name].to_pylist(), batch[text], strict=True):
                 if not {"", ".", ".."}.isdisjoint(path.split("/")):
@@ -32,5 +32,5 @@ def write_text_files(rows: DataFrame, name: str, text: str, folder: str) -> None
                 file_system.move(attempt, f"{base}/{path}")
             yield pa.record_batch({"files": [len(batch)]})
 
-    files.make_folder(rows.sparkSession, f"{folder}/_attempts")
+    make_folder(rows.sparkSession, f"{folder}/_attempts")
     rows.select(name, text).mapInArrow(write, "files long").write.save(format="noop", mode="append")
