@@ -85,6 +85,11 @@ class Token(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class _Element:
+    """`holds` lists the landmarks and top headings within it, and `size` is the length of its text.
+
+    An article `has_begun` once a paragraph of its own has been met, and the root once any has.
+    """
+
     name: str
     parent: "_Element | None"
     block_name: str = ""
