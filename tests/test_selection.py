@@ -52,3 +52,24 @@ def test_two_million_distinct_prices_are_spread_over_tasks(spark, monkeypatch):
         found = aggregates.price_statistics(prices, ["key"], "price").first()
     assert (found.observation_count, found.median) == (count, np.median(np.sqrt(np.arange(count))))
     assert max(sorted_rows) < 0.04 * count and max(task_shares) < 0.3
+
+
+def test_any_percentile_of_narrowed_and_sorted_groups_equals_brute_force(spark):
+    draw = random.Random(1)
+    groups = {
+        "crowded": [draw.lognormvariate(0, 3) for _ in range(3000)],
+        "a gap at the lowest tenth": [*range(-64, 0), *range(1000, 1576)],
+        None: [*[-1] * 700, *range(700)],
+        "small": [1, 2, 4, 8],
+        "single": [3],
+    }
+    given = [(key, float(price)) for key, prices in groups.items() for price in prices]
+    frame = spark.createDataFrame([*given, ("unpriced", None)], "key string, price double")
+    percents = {"least": 0, "low": 10, "median": 50, "also_median": 50, "high": 99, "most": 100}
+    assert_same_rows(
+        aggregates.exact_percentiles(frame, ["key"], "price", percents, max_sorted=64),
+        [
+            (key, len(prices), *map(float, np.percentile(prices, list(percents.values()))))
+            for key, prices in groups.items()
+        ],
+    )

@@ -139,6 +139,13 @@ def approx_reference_prices(
     return pricing.approximate_quantiles(Panel.open(spark, source, as_of, built).recent_prices)
 
 
+def exact_price_quantiles(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, built: str | None = None
+) -> DataFrame:
+    """Exact low, median and high price of the last 90 days per brand, store and category."""
+    return pricing.exact_quantiles(Panel.open(spark, source, as_of, built).recent_prices)
+
+
 def rolling_reference_prices(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, built: str | None = None
 ) -> DataFrame:

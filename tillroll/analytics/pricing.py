@@ -17,7 +17,7 @@ from tillroll.models.intermediate import (
     price_observations,
 )
 from tillroll.models.measures import buyers, has_month, is_branded, spend, spend_on
-from tillroll.operators.aggregates import price_statistics, with_group_totals
+from tillroll.operators.aggregates import exact_percentiles, price_statistics, with_group_totals
 from tillroll.operators.joins import join_null_safe
 from tillroll.storage.scratch import checkpoint
 
@@ -71,6 +71,13 @@ def approximate_quantiles(observations: DataFrame, accuracy: int = 1000) -> Data
     )
 
 
+def exact_quantiles(observations: DataFrame) -> DataFrame:
+    """Low, median and high price per group, interpolated between neighbouring observations."""
+    percents = {f"p{share}_unit_price": share for share in (10, 50, 90)}
+    quantiles = exact_percentiles(observations, PRICE_GROUP, "unit_price", percents)
+    return quantiles.where(F.col("observation_count") >= MIN_OBSERVATIONS)
+
+
 def rolling_reference_prices(
     fact: DataFrame, as_of: date, history_months: int = HISTORY_MONTHS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact medians, modes, group totals and rolling distinct counts that tolerate hot groups.
+"""Exact percentiles, modes, group totals and rolling distinct counts that tolerate hot groups.
 
 Spark's own `median` and `mode` keep a group's values in one task's memory, and a window
 sends a whole group to one task. These operators count equal values first, on the map side.
@@ -88,6 +88,53 @@ def _described(histogram: DataFrame, keys: list[str], price: str, median: Column
     )
 
 
+def exact_percentiles(
+    rows: DataFrame,
+    keys: list[str],
+    value: str,
+    percents: Mapping[str, int],
+    max_sorted: int = selection.MAX_SORTED,
+) -> DataFrame:
+    """Per group: `observation_count`, and a column for each of `percents`, from 0 to 100.
+
+    Nulls are skipped, and a percentile between two observations is interpolated. The rows are read
+    once. As in `price_statistics`, a crowded group is narrowed down instead of being sorted.
+    """
+    if not all(percent in range(101) for percent in percents.values()):
+        raise ValueError("a percentile is a whole number from 0 to 100")
+    copies, count = F.count("*").alias("_copies"), F.sum("_copies").alias("observation_count")
+    histogram = as_table(rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(copies))
+    crowded = as_table(selection.crowded_groups(histogram, keys, value, max_sorted))
+
+    def by_sorting(small: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy(*keys).orderBy(value)
+        whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        frames = {"_reached": so_far, "_size": whole_group}
+        ranked = small.withColumns({name: F.sum("_copies").over(frames[name]) for name in frames})
+        wanted = [
+            selection.value_at(value, F.col("_reached"), (F.col("_size") - 1) * percent).alias(name)
+            for name, percent in percents.items()
+        ]
+        return ranked.groupBy(*keys).agg(count, *wanted)
+
+    def by_selection(large: DataFrame) -> DataFrame:
+        sought = large.withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
+        found = selection.percentiles(
+            sought, [*keys, "_percent"], value, "_copies", F.col("_percent"), max_sorted
+        )
+        wanted = [
+            F.max(F.when(F.col("_percent") == percent, F.col("percentile"))).alias(name)
+            for name, percent in percents.items()
+        ]
+        sizes = large.groupBy(*keys).agg(count)
+        return join_null_safe(sizes, found.groupBy(*keys).agg(*wanted), keys)
+
+    if crowded.isEmpty():
+        return by_sorting(histogram)
+    small, large = (join_null_safe(histogram, crowded, keys, how) for how in ("anti", "semi"))
+    return by_sorting(small).union(by_selection(as_table(large)))
+
+
 def typical_values(
     rows: DataFrame, keys: list[str], columns: list[str], averaged: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Exact medians of groups with too many distinct values to sort in one task.
+"""Exact percentiles of groups with too many distinct values to sort in one task.
 
 A round cuts each group's remaining values into ranges of about equally many, adds up each range's
-weight, and keeps only the range that holds the middle. The cuts come from a quantile sketch, which
-affects how fast the values dwindle but never the result. Both steps are aggregates that every task
-works on, and only the last few values of a group are brought together and sorted.
+weight, and keeps only the range that holds the wanted place. The cuts come from a quantile sketch,
+which affects how fast the values dwindle but never the result. Both steps are aggregates that every
+task works on, and only the last few values of a group are brought together and sorted.
+
+A place counts hundredths of an observation from the smallest one, so it is a whole number.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,12 +35,34 @@ def middle(value: str, reached: Column, size: Column) -> Column:
     return (lower + upper) / 2
 
 
+def value_at(value: str, reached: Column, place: Column) -> Column:
+    """Like `middle`, for any `place`; one between two observations is interpolated."""
+    lower = F.min(F.when(100 * reached > place, F.col(value)))
+    upper = F.min(F.when(100 * (reached - 1) >= place, F.col(value)))
+    between = lower + (upper - lower) * (F.max(place % 100) / 100)
+    return F.when(lower == upper, lower).otherwise(between)
+
+
 def medians(
     histogram: DataFrame, keys: list[str], value: str, weight: str, max_sorted: int = MAX_SORTED
 ) -> DataFrame:
     """Each group's exact `median`. A stored `histogram` has one row per group and value."""
+    found = percentiles(histogram, keys, value, weight, F.lit(50), max_sorted)
+    return found.withColumnRenamed("percentile", "median")
+
+
+def percentiles(
+    histogram: DataFrame,
+    keys: list[str],
+    value: str,
+    weight: str,
+    percent: Column,
+    max_sorted: int = MAX_SORTED,
+) -> DataFrame:
+    """Each group's exact `percentile`, for a whole `percent` that may depend on its keys."""
+    place = (F.sum(weight) - 1) * percent
     groups = histogram.groupBy(*keys).agg(
-        F.sum(weight).alias("_size"), F.lit(0).alias("_below"), F.count("*").alias("_left")
+        place.alias("_place"), F.lit(0).alias("_below"), F.count("*").alias("_left")
     )
     groups, remaining = as_table(groups), histogram
     while not groups.where(F.col("_left") > max(max_sorted, RANGES)).isEmpty():
@@ -50,14 +74,14 @@ def medians(
 
     so_far = F.sum(weight).over(Window.partitionBy(*keys).orderBy(value))
     ranked = join_null_safe(remaining, groups, keys).withColumn("_reached", so_far)
-    median = middle(value, F.col("_below") + F.col("_reached"), F.col("_size"))
-    return ranked.groupBy(*keys).agg(median.alias("median"))
+    wanted = value_at(value, F.col("_below") + F.col("_reached"), F.col("_place"))
+    return ranked.groupBy(*keys).agg(wanted.alias("percentile"))
 
 
 def _narrowed(
     remaining: DataFrame, groups: DataFrame, keys: list[str], value: str, weight: str
 ) -> DataFrame:
-    """Each group's bounds around its middle, the weight below them and the values between."""
+    """Each group's bounds around its place, the weight below them and the values between."""
     shares = [place / RANGES for place in range(1, RANGES)]
     cuts = F.percentile_approx(value, shares, accuracy=16 * RANGES).alias("_cuts")
     range_no = F.size(F.filter("_cuts", lambda cut: cut < F.col(value))).alias("_range")
@@ -68,14 +92,14 @@ def _narrowed(
         .agg(F.sum(weight).alias("_weight"), F.count("*").alias("_left"), *extent)
     )
     reached = F.col("_below") + F.sum("_weight").over(Window.partitionBy(*keys).orderBy("_range"))
-    placed = join_null_safe(ranges, groups.select(*keys, "_size", "_below"), keys).withColumns(
+    placed = join_null_safe(ranges, groups.select(*keys, "_place", "_below"), keys).withColumns(
         {"_reached": reached, "_below": reached - F.col("_weight")}
     )
-    size = F.col("_size")
-    holds_a_middle = (2 * F.col("_reached") >= size) & (2 * F.col("_below") <= size)
-    lowest = [F.min(name).alias(name) for name in ("_size", "_below", "_low")]
+    place = F.col("_place")
+    is_beside_it = (100 * F.col("_reached") > place) & (100 * (F.col("_below") - 1) < place)
+    lowest = [F.min(name).alias(name) for name in ("_place", "_below", "_low")]
     return (
-        placed.where(holds_a_middle)
+        placed.where(is_beside_it)
         .groupBy(*keys)
         .agg(*lowest, F.max("_high").alias("_high"), F.sum("_left").alias("_left"))
     )
