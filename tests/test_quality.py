@@ -27,6 +27,21 @@ def test_each_kind_of_test_counts_and_lists_its_failures(spark):
     assert [data_tests.failing_rows(test, tables.get).count() for test in tests] == [2, 5, 2, 2, 0]
 
 
+def test_keys_whose_digests_collide_are_not_taken_for_repeats(spark, monkeypatch):
+    monkeypatch.setattr(data_tests, "_digest", lambda value: F.pmod(F.xxhash64(value), F.lit(2)))
+    tables = {"sound": spark.range(50), "faulty": spark.range(50).union(spark.range(3))}
+    results = data_tests.run([data_tests.unique(name, "id") for name in tables], tables.get)
+    assert by_key(results, "model_name", "failures") == {"sound": 0, "faulty": 3}
+
+
+def test_only_a_table_with_a_repeated_key_is_read_again(spark):
+    tables, reads = {"sound": spark.range(50), "faulty": spark.range(5).union(spark.range(1))}, []
+    kinds = data_tests.unique, data_tests.not_null
+    tests = [kind(name, "id") for name in tables for kind in kinds]
+    data_tests.run(tests, lambda name: reads.append(name) or tables[name])
+    assert sorted(reads) == ["faulty", "faulty", "sound"]
+
+
 def test_all_declared_tests_run_although_some_fail(spark, inputs, caplog):
     source = inputs(
         raw_transactions=[

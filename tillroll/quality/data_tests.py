@@ -1,8 +1,11 @@
-"""Declarative data tests. However many tests a table has, it is read once.
+"""Declarative data tests. However many tests a sound table has, it is read once.
 
 Each test turns a row into at most one piece of evidence: a failing row, or a value to be counted.
 All evidence is counted in one aggregation, and each kind of test reads its failures off those
 counts. No test can stop another, and failing rows are reported but never removed.
+
+Keys are as many as the rows, so they are shuffled as 64-bit digests. Only a column in which a
+digest repeats is read again, to count the values behind those digests exactly.
 """
 
 from collections import defaultdict
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero
+from tillroll.storage.scratch import as_table
 
 Tables = Callable[[str], DataFrame]
 
@@ -58,11 +62,17 @@ def known_values(model: str, column: str, name: str, parent: tuple[str, str]) ->
     return DataTest(model, column, name, "orphan_values", F.isnotnull(column), parent)
 
 
+def _digest(value: Column) -> Column:
+    return F.xxhash64(value.cast("string"))
+
+
 def _evidence(tests: Sequence[DataTest], tables: Tables) -> DataFrame:
     def piece(test_no: int, value: Column, in_parent: bool) -> Column:
+        is_key = tests[test_no].counts == "repeated_values"
         return F.struct(
             F.lit(test_no).alias("test_no"),
-            value.cast("string").alias("value"),
+            (F.lit(None) if is_key else value).cast("string").alias("value"),
+            (_digest(value) if is_key else F.lit(None)).cast("long").alias("digest"),
             F.lit(in_parent).alias("in_parent"),
         )
 
@@ -90,22 +100,33 @@ def _evidence(tests: Sequence[DataTest], tables: Tables) -> DataFrame:
     return reduce(DataFrame.union, map(of_model, {**values, **checks})).dropna(subset="test_no")
 
 
+def _failing_values(tests: Sequence[DataTest], tables: Tables) -> DataFrame:
+    """The `test_no` and number of `rows` of each failing value; a row check has just one."""
+    repeats, is_key = F.col("rows") > 1, F.isnotnull("digest")
+    suspects = as_table(
+        _evidence(tests, tables)
+        .groupBy("test_no", "value", "digest")
+        .agg(F.count("*").alias("rows"), F.max("in_parent").alias("in_parent"))
+        .where(F.when(is_key, repeats).otherwise(~F.col("in_parent")))
+        .select("test_no", "digest", "rows")
+    )
+
+    def confirmed(test_no: int) -> DataFrame:
+        test, digests = tests[test_no], suspects.where(F.col("test_no") == test_no)
+        values = tables(test.model).where(test.applies_to).select(F.col(test.column).alias("value"))
+        doubted = values.join(digests, _digest(F.col("value")) == F.col("digest"), "left_semi")
+        counted = doubted.groupBy("value").agg(F.count("*").alias("rows"))
+        return counted.where(repeats).select(F.lit(test_no), "rows")
+
+    with_repeats = suspects.where(is_key).select("test_no").distinct().collect()
+    certain = suspects.where(~is_key).drop("digest")
+    return reduce(DataFrame.union, [confirmed(test_no) for (test_no,) in with_repeats], certain)
+
+
 def run(tests: Sequence[DataTest], tables: Tables) -> DataFrame:
     """One row per test with its number of `failures` and whether it `passed`."""
-    evidence = _evidence(tests, tables)
-    rows, orphaned = F.col("rows"), ~F.col("in_parent")
-    tallies = {
-        "rows": F.sum(rows),
-        "repeated_values": F.count_if(rows > 1),
-        "orphan_rows": F.sum(F.when(orphaned, rows)),
-        "orphan_values": F.count_if(orphaned),
-    }
-    found = (
-        evidence.groupBy("test_no", "value")
-        .agg(F.count_if(~F.col("in_parent")).alias("rows"), F.max("in_parent").alias("in_parent"))
-        .groupBy("test_no")
-        .agg(F.map_from_arrays(F.lit(list(tallies)), F.array(*tallies.values())).alias("tallies"))
-    )
+    tallies = F.sum("rows").alias("rows"), F.count("*").alias("values")
+    found = _failing_values(tests, tables).groupBy("test_no").agg(*tallies)
     declared = pa.Table.from_pylist(
         [
             {
@@ -113,14 +134,14 @@ def run(tests: Sequence[DataTest], tables: Tables) -> DataFrame:
                 "model_name": test.model,
                 "column_name": test.column,
                 "test_name": test.name,
-                "counts": test.counts,
+                "counts_rows": test.counts in ("rows", "orphan_rows"),
             }
             for test_no, test in enumerate(tests)
         ]
     )
-    failures = or_zero(F.col("tallies")[F.col("counts")])
+    failures = or_zero(F.when(F.col("counts_rows"), F.col("rows")).otherwise(F.col("values")))
     return (
-        evidence.sparkSession.createDataFrame(declared)
+        found.sparkSession.createDataFrame(declared)
         .join(found, "test_no", "left")
         .select(
             "model_name",
