@@ -4,11 +4,13 @@ Pass `built`, the target of a finished warehouse build, to deliver from its stor
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.delivery import client_reports, extracts, pages, reports
+from tillroll.config import DEFAULT_AS_OF
+from tillroll.delivery import client_reports, extracts, pages, reports, restatements
 from tillroll.models.marts import PERFORMANCE_INPUTS
 from tillroll.models.panel import FACT, Panel
 from tillroll.sources.tables import Sources
@@ -17,6 +19,7 @@ from tillroll.storage.scratch import checkpoint
 from tillroll.storage.text_files import write_text_files
 from tillroll.storage.warehouse import Warehouse
 
+EXTRACTS = "deliveries"
 IN_HOUSE_RECIPIENT = "the panel team"
 
 
@@ -35,7 +38,26 @@ def export_category_performance(
     subscriptions = Sources(spark, source).lookup("subscriptions")
     mart = _performance_mart(spark, source, built)
     cells = extracts.subscribed(mart if built else checkpoint(mart), subscriptions)
-    return extracts.deliver(cells, subscriptions, Warehouse(spark, target).path("deliveries"))
+    return extracts.deliver(cells, subscriptions, Warehouse(spark, target).path(EXTRACTS))
+
+
+def client_restatements(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, built: str | None = None
+) -> DataFrame:
+    """What the lines uploaded since the first of the month change in each client's extract.
+
+    One row per client and month that differs, to warn clients ahead of the next release. A line
+    without an upload time counts as an old one.
+    """
+    sources = Sources(spark, source)
+    is_old = F.isnull("created_at") | (F.to_date("created_at") < as_of.replace(day=1))
+    old_lines = {"raw_transactions": sources["raw_transactions"].where(is_old)}
+    earlier = Panel(sources.replacing(old_lines)).share_fact(*PERFORMANCE_INPUTS)
+    return restatements.between_marts(
+        earlier.mart_category_performance,
+        _performance_mart(spark, source, built),
+        sources.lookup("subscriptions"),
+    )
 
 
 def export_category_selection(
