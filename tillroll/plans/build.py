@@ -1,9 +1,8 @@
 """Building all warehouse models in dependency order."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from tillroll.models.panel import Panel
 from tillroll.quality import warehouse_tests
 from tillroll.session import run_concurrently
@@ -35,11 +34,14 @@ WAVES = [
 ]
 
 
-def build_warehouse(sources: Sources, warehouse: Warehouse, as_of: date) -> tuple[Panel, DataFrame]:
+def build_warehouse(
+    sources: Sources, warehouse: Warehouse, as_of: date, counted: Sequence[str] = ()
+) -> tuple[Panel, warehouse_tests.Findings]:
     """Reload the lookups, replace every stored model and test the result.
 
-    Returns the panel, now reading the stored tables, and the test results. No table is read
-    before this run has replaced it, so what an earlier or interrupted run left has no effect.
+    Returns the panel, now reading the stored tables, and the test results with the rows of the
+    `counted` models. No table is read before this run has replaced it, so what an earlier or
+    interrupted run left has no effect.
     """
     spark = warehouse.spark
     source_jobs.load_lookup_files(spark, sources.folder, warehouse.folder)
@@ -47,4 +49,4 @@ def build_warehouse(sources: Sources, warehouse: Warehouse, as_of: date) -> tupl
     panel = Panel(sources.replacing({"holidays": holidays}), as_of).share_staged_lines()
     for wave in WAVES:
         run_concurrently(spark, lambda name: panel.store(name, warehouse), wave)
-    return panel, warehouse_tests.run_and_store(panel, warehouse)
+    return panel, warehouse_tests.run_and_store(panel, warehouse, counted)

@@ -73,14 +73,19 @@ def monthly_full_build(
     """
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
     sources.require(build.INPUTS)
-    panel, results = build.build_warehouse(sources, warehouse, as_of)
+    panel, (results, counts) = build.build_warehouse(sources, warehouse, as_of, LAYERS["staging"])
+
+    def row_count(name: str) -> DataFrame:
+        if name in counts:
+            return spark.range(1, numPartitions=1).select(F.lit(counts[name]).alias("row_count"))
+        return panel.model(name).agg(F.count("*").alias("row_count"))
 
     models = [
-        panel.model(name).agg(
+        row_count(name).select(
             F.lit(name).alias("model_name"),
             F.lit(layer).alias("layer"),
             F.lit(name in STORED_MODELS).alias("is_stored"),
-            F.count("*").alias("row_count"),
+            "row_count",
         )
         for layer, names in LAYERS.items()
         for name in names

@@ -26,7 +26,7 @@ def run_data_tests(
     """Run all declared tests on the raw tables and the models, and store one result for each."""
     panel = Panel.open(spark, source, as_of, built, stored=STORED_MODELS)
     panel.share_fact("transaction_id", "date_key", *PERFORMANCE_INPUTS)
-    return warehouse_tests.run_and_store(panel, Warehouse(spark, target))
+    return warehouse_tests.run_and_store(panel, Warehouse(spark, target)).results
 
 
 def orphan_categories(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:

@@ -1,8 +1,11 @@
 """What is expected of the warehouse's tables, and running those expectations."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from tillroll.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 RESULTS = "data_test_results"
+ROW_COUNT = "row_count"
 
 # Columns that identify a row: never null, and no value twice.
 KEY_COLUMNS = {
@@ -51,6 +55,13 @@ REQUIRED_COLUMNS = {
 }
 
 
+class Findings(NamedTuple):
+    """The stored `results` of the tests, and the `row_counts` of the models counted on the way."""
+
+    results: DataFrame
+    row_counts: dict[str, int]
+
+
 def declared_tests(as_of: date) -> list[DataTest]:
     """The tests of the two lists above, followed by the rules that span rows or tables."""
     keys = [(model, column) for model, columns in KEY_COLUMNS.items() for column in columns]
@@ -72,15 +83,22 @@ def declared_tests(as_of: date) -> list[DataTest]:
     ]
 
 
-def run_and_store(panel: Panel, warehouse: Warehouse) -> DataFrame:
-    """Run every declared test, store and return the results, and log the overall verdict."""
+def run_and_store(panel: Panel, warehouse: Warehouse, counted: Sequence[str] = ()) -> Findings:
+    """Run every declared test, store the results, and log the overall verdict.
+
+    The same scan counts the rows of the `counted` models, so that a view is not derived twice.
+    """
     tests = declared_tests(panel.as_of)
-    results = warehouse.replace(RESULTS, data_tests.run(tests, panel.model))
-    if failed := results.where(~F.col("passed")).count():
+    counters = [data_tests.row_check(model, "*", ROW_COUNT, F.lit(True)) for model in counted]
+    outcomes = data_tests.run(tests + counters, panel.model).toArrow()
+    is_count = pc.field("test_name") == ROW_COUNT
+    counts, verdicts = outcomes.filter(is_count), outcomes.filter(~is_count)
+    results = warehouse.replace(RESULTS, warehouse.spark.createDataFrame(verdicts).coalesce(1))
+    if failed := verdicts["passed"].to_pylist().count(False):
         logger.warning("data tests FAILED: %d of %d", failed, len(tests))
     else:
         logger.info("data tests passed: all %d", len(tests))
-    return results
+    return Findings(results, {row["model_name"]: row["failures"] for row in counts.to_pylist()})
 
 
 def failed_tests(warehouse: Warehouse) -> list[str]:
