@@ -68,6 +68,22 @@ def test_a_clean_build_is_released_with_all_its_files(first_release, released):
     assert release.releases(released, release.HELD).current() is None
 
 
+def test_a_report_altered_in_place_is_noticed_and_released_anew(first_release, released):
+    editions = release.releases(released)
+    damaged = editions.current()
+    (report,) = Path(damaged.outputs.folder).glob("client_reports/Bolt-*/*/*.html")
+    # The forgery is made up for the test, and keeps the file's size.
+    report.write_bytes(report.read_bytes().replace(b"Bolt", b"Colt"))
+    name = str(report.relative_to(damaged.outputs.folder))
+    assert rows(damaged.damage()) == [(name, "altered")]
+    with pytest.raises(OSError, match="have been changed"):
+        editions.reissue(damaged)
+
+    mended = release.prepare_and_release(first_release[0], released, DEFAULT_AS_OF).edition
+    assert (mended.number, mended.facts) == (2, damaged.facts)
+    assert not mended.outputs.has(release.RESTATEMENTS)
+
+
 def test_a_future_date_holds_the_files_and_fails_the_command(
     spark, released, tmp_path_factory, monkeypatch
 ):
@@ -85,6 +101,12 @@ def test_a_future_date_holds_the_files_and_fails_the_command(
     held = release.releases(released, release.HELD).current()
     assert held.facts["failed_tests"] == ["fact_transactions.date_key.no_future_dates"]
     assert clients_served(released, release.HELD) == ["Core"]
+    assert rows(held.outputs.read(release.RESTATEMENTS)) == [
+        ("Acme", "2026-02", 0, 1, 0, 0, 2.0, 0.0),
+        ("Acme", "2026-03", 0, 1, 0, 0, 2.0, 0.0),
+        ("Bolt", "2026-03", 0, 1, 0, 0, 2.0, 0.0),
+        ("Core", "2026-02", 1, 0, 0, 0, 0.0, 2.0),
+    ]
 
     release.releases(released).reissue(held)
     assert clients_served(released) == ["Core"]

@@ -2,20 +2,27 @@
 
 Under `<target>/releases`, the highest-numbered manifest in `released` names the folder that clients
 may be given. Files that were kept back are named in `held`, for whoever looks into the failure.
+Either kind comes with the table `restatements`, which says what it changes for each client, unless
+there is no intact release to compare it with.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from tillroll.delivery import jobs as delivery_jobs
+from tillroll.delivery import restatements
 from tillroll.quality import warehouse_tests
+from tillroll.storage.csv_files import read_csv
 from tillroll.storage.editions import Edition, Editions, fingerprints
 from tillroll.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 RELEASED, HELD = "released", "held"
+RESTATEMENTS = "restatements"
 DELIVERIES = (
     delivery_jobs.export_category_performance,
     delivery_jobs.export_panel_summary,
@@ -38,6 +45,14 @@ def releases(warehouse: Warehouse, status: str = RELEASED) -> Editions:
     return Editions(warehouse.spark, warehouse.path("releases"), series=status)
 
 
+def _add_restatements(outputs: Warehouse, extracts: DataFrame, previous: Edition) -> None:
+    if not previous.damage().isEmpty():
+        logger.warning("no restatements: the release in %s is damaged", previous.outputs.folder)
+        return
+    given = read_csv(outputs.spark, previous.outputs.path(delivery_jobs.EXTRACTS), extracts.schema)
+    outputs.replace(RESTATEMENTS, restatements.between_deliveries(given, extracts))
+
+
 def prepare_and_release(source: str, warehouse: Warehouse, as_of: date) -> Outcome:
     """Write all client files from the marts of a finished build, and let its tests decide."""
     failed_tests = warehouse_tests.failed_tests(warehouse)
@@ -48,6 +63,8 @@ def prepare_and_release(source: str, warehouse: Warehouse, as_of: date) -> Outco
         deliver.__name__: deliver(warehouse.spark, source, draft.outputs.folder, warehouse.folder)
         for deliver in DELIVERIES
     }
+    if previous := releases(warehouse).current():
+        _add_restatements(draft.outputs, written["export_category_performance"], previous)
     outputs = fingerprints(written)
     facts = {"as_of": as_of.isoformat(), "failed_tests": failed_tests, "outputs": outputs}
     edition = editions.publish(draft, facts)

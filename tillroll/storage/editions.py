@@ -6,20 +6,27 @@ so a stop at any point leaves the current edition readable, on an object store t
 no manifest names are leftovers and may be expired.
 """
 
+import hashlib
 import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.numbers import or_zero
+from tillroll.operators.joins import spread
 from tillroll.storage import files
+from tillroll.storage.files import arrow_path
 from tillroll.storage.warehouse import Warehouse
 
 INVENTORY = "inventory"
+INVENTORY_COLUMNS = "file string, bytes long, sha256 string"
+BYTES_AT_ONCE = 1 << 20
 
 Facts = dict[str, Any]
 
@@ -33,12 +40,17 @@ class Edition:
     facts: Facts
 
     def damage(self) -> DataFrame:
-        """Each `file` that is 'missing', 'resized' or 'unlisted' since the edition appeared."""
-        listed = self.outputs.read(INVENTORY).withColumnRenamed("bytes", "listed_bytes")
+        """Each `file` that is 'missing', 'unlisted', 'resized' or 'altered' since publication.
+
+        The executors read every file and compare its checksum.
+        """
+        inventory = self.outputs.read(INVENTORY, StructType.fromDDL(INVENTORY_COLUMNS))
+        listed = inventory.toDF("file", "listed_bytes", "listed_sha256")
         problem = (
             F.when(F.isnull("bytes"), "missing")
             .when(F.isnull("listed_bytes"), "unlisted")
             .when(F.col("bytes") != F.col("listed_bytes"), "resized")
+            .when(F.col("sha256") != F.col("listed_sha256"), "altered")
         )
         compared = listed.join(_files_of(self.outputs), "file", "full")
         return compared.select("file", problem.alias("problem")).dropna(subset="problem")
@@ -104,7 +116,23 @@ def _files_of(outputs: Warehouse) -> DataFrame:
     prefix = files.qualified(outputs.spark, outputs.folder)
     name = F.substr("path", F.lit(len(prefix) + 2))
     found = files.listing(outputs.spark, outputs.folder).where(~name.startswith(f"{INVENTORY}/"))
-    return found.select(name.alias("file"), F.col("length").alias("bytes")).hint("rebalance")
+
+    def with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = arrow_path(prefix)
+
+        def checksum(file: str) -> str:
+            digest = hashlib.sha256()
+            with file_system.open_input_stream(f"{base}/{file}", compression=None) as stream:
+                while block := stream.read(BYTES_AT_ONCE):
+                    digest.update(block)
+            return digest.hexdigest()
+
+        for batch in batches:
+            checksums = pa.array(map(checksum, batch["file"].to_pylist()), pa.string())
+            yield batch.append_column("sha256", checksums)
+
+    sized = found.select(name.alias("file"), F.col("length").alias("bytes"))
+    return spread(sized, "file").mapInArrow(with_checksums, INVENTORY_COLUMNS)
 
 
 def fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, Facts]:
