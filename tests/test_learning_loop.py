@@ -5,9 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import rows
+from tests.compare import csv_lines, rows
 from tests.inputs import alias, brand, category, line, lookup, receipt, text_vector, write_table
-from tillroll.master_data.jobs import LOOP_FOLDER, apply_learned_master_data
+from tillroll.master_data.jobs import (
+    LOOP_FOLDER,
+    apply_learned_master_data,
+    disputed_learned_categories,
+)
 from tillroll.master_data.learning_loop import LearningLoop
 from tillroll.master_data.resolution import MasterData
 from tillroll.storage.keyed_table import KeyedTable
@@ -112,6 +116,26 @@ def test_runs_that_stop_between_their_merges_resume_to_the_same_labels(
         loop.catch_up(master.sources["raw_transactions"], [date(2026, 3, 1), date(2026, 4, 1)])
 
 
+def test_a_disputed_category_is_listed_until_a_reviewer_overrules_it(spark, inputs, target):
+    source, folder = source_with(inputs, 1, 2, 3), f"{target}/{LOOP_FOLDER}"
+    skyr = ("skyr", "Yogurt", 3, 0, 1, "Milk", 1, True)
+    disputes = disputed_learned_categories(spark, source, target)
+    assert rows(disputes) == [("kefir", "Milk", 2, 0, 2, "Yogurt", 2, True), skyr]
+    queue = csv_lines(f"{folder}/categories_for_review.csv")
+    assert [entry["normalized_name"] for entry in queue] == ["kefir", "skyr"]
+
+    reviewed = inputs(
+        raw_transactions=[line(id="99", normalized_name="kefir", normalized_brand=None)],
+        category_hierarchy=[category("Milk", "Chilled"), category("Yogurt", "Chilled")],
+        lookup_lines=lookup("product_categories", "kefir,Yogurt,manual"),
+    )
+    assert rows(apply_learned_master_data(spark, reviewed, target, overrule=True)) == LABELS
+    loop = LearningLoop(MasterData.open(spark, reviewed), Warehouse(spark, folder))
+    loop.run(loop.sources["raw_transactions"], 4)
+    assert rows(loop.labels.read()) == [*LABELS, ("99", 4, None, None, "Yogurt", "Chilled", "file")]
+    assert rows(loop.disputes(MasterData.open(spark, source).panel.stg_transactions)) == [skyr]
+
+
 def test_a_stream_learns_from_each_batch_for_the_next(spark, inputs, target):
     source, inbox = source_with(inputs, 1), Path(target, "inbox", "raw_transactions")
     stream_labelled_lines(spark, source, target)

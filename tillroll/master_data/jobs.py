@@ -217,25 +217,60 @@ def apply_brand_review(
     return brand_review.effects(review, before.resolved_brands, resolved)
 
 
+def _caught_up_loop(
+    spark: SparkSession,
+    source: str,
+    target: str | None,
+    as_of: date,
+    run_starts: Sequence[date],
+    overrule: bool = False,
+) -> LearningLoop:
+    run_starts = run_starts or [days_of(months_ending(as_of, back))[0] for back in (2, 1)]
+    master, folder = MasterData.open(spark, source), Warehouse(spark, target).path(LOOP_FOLDER)
+    loop = LearningLoop(master, Warehouse(spark, folder))
+    loop.adopt_hand_kept()
+    if overrule:
+        loop.overrule_learned()
+    loop.catch_up(master.sources["raw_transactions"], run_starts)
+    return loop
+
+
 def apply_learned_master_data(
     spark: SparkSession,
     source: str,
     target: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     run_starts: Sequence[date] = (),
+    overrule: bool = False,
 ) -> DataFrame:
     """Label the lines in successive runs, each using the aliases and categories learned before it.
 
     A new run begins with the lines created on each of `run_starts`, by default the first days of
     the last two months. The tables are kept under `master_data_loop`, and a stopped job resumes
-    there. Returns every staged line's brand and categories, and where they came from.
+    there. Returns every staged line's brand and categories, and where they came from. With
+    `overrule`, hand-kept product categories first replace those learned for the same products.
     """
-    run_starts = run_starts or [days_of(months_ending(as_of, back))[0] for back in (2, 1)]
-    master, folder = MasterData.open(spark, source), Warehouse(spark, target).path(LOOP_FOLDER)
-    loop = LearningLoop(master, Warehouse(spark, folder))
-    loop.adopt_hand_kept()
-    loop.catch_up(master.sources["raw_transactions"], run_starts)
-    return loop.labels.read()
+    return _caught_up_loop(spark, source, target, as_of, run_starts, overrule).labels.read()
+
+
+def disputed_learned_categories(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    run_starts: Sequence[date] = (),
+) -> DataFrame:
+    """List for review the product categories that the loop learned and later lines contradict.
+
+    Three early misreadings are enough to teach it a wrong one. Takes the `target` and runs of
+    `apply_learned_master_data`, and first finishes any that are open.
+    """
+    loop = _caught_up_loop(spark, source, target, as_of, run_starts)
+    disputes = loop.disputes(loop.master.panel.stg_transactions)
+    stored = loop.warehouse.replace("disputed_categories", disputes)
+    worst_first = stored.orderBy(F.desc("is_outvoted"), F.desc("rival_lines"), "normalized_name")
+    write_csv(worst_first, loop.warehouse.path("categories_for_review.csv"))
+    return stored
 
 
 def dim_brand_category(

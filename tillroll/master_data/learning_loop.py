@@ -30,7 +30,8 @@ LINE_COLUMNS = ["transaction_id", "input_brand", PRODUCT, "granular_category", "
 class LearningLoop:
     """The stored labels, aliases, product lookup and sightings in a `warehouse` of their own.
 
-    A stored label or mapping never changes, even if later lines contradict it.
+    A stored label never changes. Nor does a mapping that later lines contradict: `disputes` lists
+    it for review, and only `overrule_learned` replaces it.
     """
 
     def __init__(self, master: MasterData, warehouse: Warehouse):
@@ -53,6 +54,45 @@ class LearningLoop:
         spark = self.sources.spark
         run_concurrently(spark, lambda table: table.insert_missing(by_hand[table]), by_hand)
 
+    def overrule_learned(self) -> None:
+        """Let the hand-kept product categories replace learned ones, for all runs to come."""
+        learned = self.products.read().where(F.col("origin") == "learned")
+        decided = categories.decided_products(self.sources.lookup("product_categories"))
+        corrections = decided.join(learned, PRODUCT, "left_semi")
+        self.products.merge(corrections.withColumn("origin", F.lit("file")))
+
+    def disputes(self, staged_lines: DataFrame) -> DataFrame:
+        """The learned categories in force that have overruled what was extracted for some lines.
+
+        Only lines labelled since the learning count. The rival is the category extracted most often
+        in its place, the first by name on a tie.
+        """
+        entry, category = [PRODUCT, "learned_category"], F.col("granular_category")
+        learned, lines = category.alias("learned_category"), F.col("lines")
+        relabelled = self.labels.read().where(F.col("category_source") == "learned")
+        votes = (
+            relabelled.select("transaction_id", "run_no", learned)
+            .join(staged_lines, "transaction_id")
+            .groupBy(*entry, category)
+            .agg(F.min("run_no").alias("run_no"), F.count("*").alias("lines"))
+        )
+        agrees = category == F.col("learned_category")
+        dissents = non_empty("granular_category") & ~agrees
+        rival = F.min(F.when(dissents, F.struct(-lines, category)))
+        tallies = votes.groupBy(*entry).agg(
+            F.min("run_no").alias("first_run_no"),
+            or_zero(F.sum(F.when(agrees, lines))).alias("agreeing_lines"),
+            F.sum(F.when(dissents, lines)).alias("overruled_lines"),
+            rival["granular_category"].alias("rival_category"),
+            F.max(F.when(dissents, lines)).alias("rival_lines"),
+        )
+        in_force = self.products.read().where(F.col("origin") == "learned")
+        return (
+            tallies.dropna(subset="overruled_lines")
+            .join(in_force.select(PRODUCT, learned), entry, "left_semi")
+            .withColumn("is_outvoted", F.col("rival_lines") > F.col("agreeing_lines"))
+        )
+
     def catch_up(self, raw_lines: DataFrame, run_starts: Sequence[date]) -> None:
         """Work through the lines in runs, each but the first beginning on one of `run_starts`.
 
