@@ -5,6 +5,7 @@ shard exact copies share one node. The index is a plain table with one row per n
 queries meet every shard, and the shards' best are merged by their exact distances.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -71,17 +72,20 @@ def _build_shard(shard: pa.Table, settings: Hnsw) -> pa.Table:
     )
 
 
-def build_index(embeddings: DataFrame, settings: Hnsw | None = None) -> DataFrame:
+def build_index(
+    embeddings: DataFrame, settings: Hnsw | None = None, fewest_shards: int = 8
+) -> DataFrame:
     """The index of the rows (`vec_id`, `embedding`), as a table that can be written and reused.
 
     Each row is a `node` of a shard's graph, with its `embedding`, the `vec_ids` that have it and
     its `neighbours` in all layers as one flat array. Every row is indexed unless its id is null,
     or its vector is null, empty or zero, or holds a null or non-finite value. Rows that share an
     id count once, as the one with the smallest vector. Other columns are ignored, and an empty
-    table gives an empty index. The same rows always give the same index.
+    table gives an empty index. The same rows always give the same index. To keep several cores
+    busy, even a small table is cut into up to `fewest_shards`.
     """
     settings, rows = settings or Hnsw(), _usable(embeddings)
-    sharded = with_shard(rows, ["size"], ["vec_id"], settings.shard_rows)
+    sharded = with_shard(rows, ["size"], ["vec_id"], settings.shard_rows, fewest_shards)
     vector = rows.schema["embedding"].dataType.simpleString()
     node = f"embedding {vector}, node int, vec_ids array<long>, neighbours array<int>"
     shards = spread(sharded, "size", SHARD).groupBy("size", SHARD)
@@ -127,13 +131,25 @@ def nearest_neighbours(
     in the same way. Other columns are ignored. No queries or an empty index give an empty result.
     """
     settings = settings or Hnsw()
+    search = partial(_search_shard, count=count, beam=settings.search_beam)
+    return search_shards(queries, index, search, count, settings.block_rows)
+
+
+def search_shards(
+    queries: DataFrame,
+    index: DataFrame,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    count: int,
+    block_rows: int,
+) -> DataFrame:
+    """The `count` nearest of all that `search` finds for a block of queries in each shard."""
     found = search_in_tiles(
         _usable(queries),
         index,
         scope=["size"],
         probe_key=["vec_id"],
-        block_rows=settings.block_rows,
-        search=partial(_search_shard, count=count, beam=settings.search_beam),
+        block_rows=block_rows,
+        search=search,
         schema="query_id long, vec_id long, score double",
     )
     nearest = top_per_group(found, ["query_id"], ["score", "vec_id"], count)
