@@ -83,6 +83,26 @@ def test_the_index_omits_suffixes_and_prunes_most_pairs_but_none_that_count():
     assert candidates.mean() < 0.1
 
 
+def test_light_dimensions_stay_out_of_the_index_wherever_they_lie(monkeypatch):
+    normal = np.random.default_rng(0).standard_normal((3_000, 32))
+    vectors = np.floor(normal * np.repeat([4, 256], [24, 8])).astype(np.int64)
+    indexed, candidates = [], InvertedIndex.candidates
+
+    def watched(index, *arguments):
+        indexed.append(index.indexed.max())
+        return candidates(index, *arguments)
+
+    def all_pairs(chosen):
+        return np.ones((len(vectors), len(chosen)), bool)
+
+    monkeypatch.setattr(InvertedIndex, "candidates", watched)
+    lows, highs = np.zeros((40, 1), np.int64), np.full((40, 1), 2**40)
+    found = np.hstack(list(fill_windows(vectors[:40], lows, highs, vectors, all_pairs, 10)))
+    best = np.argsort(-vectors[:40] @ vectors.T, kind="stable")[:, :10]
+    assert found[2, np.argsort(found[0], kind="stable")].tolist() == best.ravel().tolist()
+    assert max(indexed) <= 8
+
+
 def test_odd_rows(spark):
     unusable = [None, [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1e30, 0.0]]
     given = [

@@ -3,10 +3,12 @@
 A join at some level finds the rows whose product with a query's unit vector reaches that level
 (Anastasiu and Karypis, 2014). The last dimensions of a row, as long as their norm stays under the
 level, cannot get there alone and are left out of the inverted index. Partial scores are accumulated
-from the index, and a pair is dropped as soon as the norms of what both have left cannot make up the
+from the index, and a pair is dropped if the norms of what both have left cannot make up the
 difference. The survivors are scored exactly. The level is lowered until every window is full.
 
-Posting lists cover bands of dimensions, so that many queries use them in one matrix product.
+Posting lists cover bands of dimensions, so that many queries use them in one matrix product. After
+each band, a row that no query can still reach leaves the join. Dimensions are taken heaviest first,
+which makes the norms that are left fall as fast as they can.
 """
 
 import math
@@ -21,6 +23,7 @@ LOWERING = 0.8
 # Below this share of a typical row's norm the bounds prune little, and all rows are scored.
 LOWEST_LEVEL = 0.05
 PAIRS_AT_ONCE = 1 << 19
+PAIRS_IN_CACHE = 1 << 15
 VALUES_AT_ONCE = 1 << 17
 LARGEST_SCORE = np.iinfo(np.int64).max
 
@@ -51,17 +54,33 @@ class InvertedIndex:
     def candidates(self, directions: np.ndarray, eligible: np.ndarray) -> np.ndarray:
         """Those of the `eligible` pairs (rows by unit queries) that may reach the level."""
         left_over = suffix_norms(directions).T.astype(np.float32)
-        directions = directions.T.astype(np.float32)
-        partial = np.zeros(eligible.shape, np.float32)
-        alive = eligible & (self.indexed > 0)[:, None]
+        directions, alive = directions.T.astype(np.float32), np.zeros_like(eligible)
+        step = PAIRS_IN_CACHE // eligible.shape[1] + 1
+        for first in range(0, len(alive), step):
+            last = min(first + step, len(alive))
+            rows, partial = self._accumulated(first, last, directions, left_over.max(axis=1))
+            done = self.indexed[rows]
+            partial += self.norms[rows, done, None] * left_over.take(done, axis=0)
+            alive[rows] = partial >= self.needed[rows]
+        return alive & eligible
+
+    def _accumulated(
+        self, first: int, last: int, directions: np.ndarray, most_left: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Those of a run of rows that some query may still reach, and their partial scores."""
+        partial = np.zeros((last - first, directions.shape[1]), np.float32)
+        contending = self.indexed[first:last] > 0
         for band, listed, values in self.postings:
-            contending = alive.any(axis=1)[listed]
-            listed = listed[contending]
-            partial[listed] = scores = partial[listed] + values[contending] @ directions[band]
-            done = np.minimum(self.indexed[listed], band.stop)
-            scores += self.norms[listed, done, None] * left_over[done]
-            alive[listed] &= scores >= self.needed[listed]
-        return alive
+            start, end = np.searchsorted(listed, [first, last])
+            entries = start + np.flatnonzero(contending[listed[start:end] - first])
+            rows = listed[entries]
+            scores = values.take(entries, axis=0) @ directions[band]
+            scores += partial.take(rows - first, axis=0)
+            partial[rows - first] = scores
+            done = np.minimum(self.indexed[rows], band.stop)
+            lacking = self.needed[rows] - self.norms[rows, done, None] * most_left[done, None]
+            contending[rows - first] = (scores >= lacking).any(axis=1)
+        return first + np.flatnonzero(contending), partial[contending]
 
 
 def _levels(lengths: np.ndarray) -> Iterator[float]:
@@ -96,6 +115,8 @@ def fill_windows(
     Yields arrays whose four rows are query, window, row and score. Ties go to the earlier row, and
     a pair whose score does not fit 64 bits is left out.
     """
+    heaviest_first = np.argsort(-np.einsum("ij,ij->j", rows, rows, dtype=float), kind="stable")
+    queries, rows = queries.take(heaviest_first, axis=1), rows.take(heaviest_first, axis=1)
     norms, lengths = suffix_norms(rows), suffix_norms(queries)[:, 0]
     may_overflow = norms.max() * lengths.max() >= LARGEST_SCORE
     lengths = np.maximum(lengths, 1)
