@@ -142,3 +142,13 @@ def test_a_stream_learns_from_each_batch_for_the_next(spark, inputs, target):
     write_table(inbox / "next.parquet", "raw_transactions", lines_of(2))
     labelled = stream_labelled_lines(spark, source, target)
     assert rows(labelled) == [label for label in LABELS if label[1] < 3]
+
+    corrected = lookup("product_categories", "kefir,Yogurt,manual")
+    write_table(Path(source, "lookup_lines.parquet"), "lookup_lines", corrected)
+    write_table(inbox / "last.parquet", "raw_transactions", lines_of(3))
+    last_run = stream_labelled_lines(spark, source, target, overrule=True).where("run_no = 3")
+    assert rows(last_run, "transaction_id", "granular_category", "category_source") == [
+        ("12", "Yogurt", "learned"),
+        ("13", "Yogurt", "file"),
+        ("14", "Milk", "extracted"),
+    ]

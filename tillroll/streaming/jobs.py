@@ -105,17 +105,21 @@ def stream_labelled_lines(
     interval: str | None = None,
     batch_bytes: int = BATCH_BYTES,
     learned: str | None = None,
+    overrule: bool = False,
 ) -> DataFrame:
     """Keep the master data loop turning: label each batch of lines, then learn from it.
 
     This is `apply_learned_master_data` with one run per batch, for lines that keep arriving. Its
     tables are kept under `live_master_data`. `learned` names a target of `apply_brand_review`.
+    With `overrule`, hand-kept product categories first replace those learned for the same products.
     """
     master = MasterData.open(spark, source, learned)
     sources, runner = master.sources, StreamRunner(Warehouse(spark, target), interval)
     lines = arrivals(sources, "raw_transactions", runner.warehouse.path("inbox"), batch_bytes)
     loop = LearningLoop(master, Warehouse(spark, runner.warehouse.path("live_master_data")))
     loop.adopt_hand_kept()
+    if overrule:
+        loop.overrule_learned()
     runner.for_each_batch("labelled_lines", lines, loop.run, loop.labels)
     return loop.labels.read()
 
