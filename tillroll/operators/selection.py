@@ -39,8 +39,8 @@ def value_at(value: str, reached: Column, place: Column) -> Column:
     """Like `middle`, for any `place`; one between two observations is interpolated."""
     lower = F.min(F.when(100 * reached > place, F.col(value)))
     upper = F.min(F.when(100 * (reached - 1) >= place, F.col(value)))
-    between = lower + (upper - lower) * (F.max(place % 100) / 100)
-    return F.when(lower == upper, lower).otherwise(between)
+    share = F.max(place % 100) / 100
+    return F.when(lower == upper, lower).otherwise(lower * (1 - share) + upper * share)
 
 
 def medians(
