@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows
 from tests.llm.corpus import with_clashing_columns
-from tillroll.llm.hard_negatives import Mining, mine_hard_negatives
+from tillroll.llm.hard_negatives import Mining, mine_for_pairs, mine_hard_negatives
 from tillroll.llm.threshold_join import InvertedIndex, fill_windows, suffix_norms
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -132,3 +132,26 @@ def test_odd_rows(spark):
         (30, 31, 1, 32, 0, 0),
     ]
     assert mine_hard_negatives(table.limit(0), is_anchor).isEmpty()
+
+
+def test_known_pairs_get_the_negatives_of_brute_force_even_with_a_hot_anchor(spark):
+    vectors = made_up_vectors("a third alike", 600)
+    given = [(at, vector, at % 4) for at, vector in enumerate(vectors.tolist())]
+    pairs = {(at if at % 3 else 1, at * 7 % 600) for at in range(150)}
+    scores, expected = (np.floor(256 * vectors) @ np.floor(256 * vectors).T).astype(int), []
+    for anchor, positive in pairs:
+        own, high = scores[anchor].tolist(), int(scores[anchor, positive])
+        others = [at for at in range(600) if at % 4 != anchor % 4 and at != positive]
+        inside = sorted((-own[at], at) for at in others if 30 * high <= 100 * own[at] <= 100 * high)
+        for rank, (_, negative) in enumerate(inside[:10], start=1):
+            expected.append((anchor, positive, rank, negative, high, own[negative]))
+
+    given += [(700, None, 0), (701, [1.0], 0), *[(at, [2.0**40] * 2, at) for at in (702, 703, 704)]]
+    odd = [(None, 1), (1, None), (1, 999), (700, 1), (1, 701), (702, 703), min(pairs)]
+    known = spark.createDataFrame([*pairs, *odd], "anchor_id int, positive_id int")
+    known = with_clashing_columns(known, "vec_id", "label", "size", "pair_no")
+    table = spark.createDataFrame(given, SCHEMA)
+    mined = mine_for_pairs(table, known, Mining(max_percent=100, shard_rows=200, block_rows=40))
+    assert len(expected) > 500
+    assert rows(mined) == sorted(expected)
+    assert mine_for_pairs(table.limit(0), known.limit(0)).isEmpty()

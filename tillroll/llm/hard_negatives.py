@@ -110,6 +110,11 @@ def _window(low: Column, high: Column) -> Column:
     return F.struct(low.cast("long").alias("low"), high.cast("long").alias("high"))
 
 
+def _window_below(score: Column, mining: Mining) -> Column:
+    percent = score.cast("decimal(19,0)") / 100
+    return _window(F.ceil(percent * mining.min_percent), F.floor(percent * mining.max_percent))
+
+
 def mine_hard_negatives(
     embeddings: DataFrame, is_anchor: Column, mining: Mining | None = None
 ) -> DataFrame:
@@ -136,11 +141,8 @@ def mine_hard_negatives(
     listed = F.sort_array(F.collect_list(F.struct("vec_id", "score"))).alias("positives")
     positives = stored(found.groupBy("anchor_id").agg(listed))
 
-    def below(positive: Column) -> Column:
-        percent = positive["score"].cast("decimal(19,0)") / 100
-        return _window(F.ceil(percent * mining.min_percent), F.floor(percent * mining.max_percent))
-
-    windows = positives.select("anchor_id", F.transform("positives", below))
+    below = F.transform("positives", lambda positive: _window_below(positive["score"], mining))
+    windows = positives.select("anchor_id", below)
     seeking = anchors.join(windows.toDF("vec_id", "windows"), "vec_id")
     found = _best_in_windows(seeking, rows, ["size"], "label", mining.negatives, mining)
     positive = F.get("positives", F.col("window").cast("int"))
@@ -152,3 +154,51 @@ def mine_hard_negatives(
         positive["score"].alias("positive_score"),
         F.col("score").alias("negative_score"),
     )
+
+
+def _exact_product(left: str, right: str) -> Column:
+    """The inner product of two integer vectors; null if it does not fit 64 bits."""
+    wide = "decimal(38,0)"
+    terms = F.zip_with(left, right, lambda x, y: F.try_multiply(x.cast(wide), y.cast(wide)))
+    total = F.aggregate(terms, F.lit(0).cast(wide), lambda so_far, term: F.try_add(so_far, term))
+    return total.try_cast("long")
+
+
+def mine_for_pairs(
+    embeddings: DataFrame, pairs: DataFrame, mining: Mining | None = None
+) -> DataFrame:
+    """Like `mine_hard_negatives`, for known `pairs` (`anchor_id`, `positive_id`) such as clicks.
+
+    Every pair is searched on its own, so an anchor may have any number of positives, of any label.
+    Negatives have another label than the anchor and are never the pair's own positive; give all
+    rows that suit an anchor its label to keep them out. Repeated pairs count once. A pair gets no
+    row if an id is null or takes no part, or its vectors differ in length. Other columns are
+    ignored, and either table may be empty.
+    """
+    mining, pair = mining or Mining(), ["anchor_id", "positive_id"]
+    rows = _quantised(embeddings, F.lit(False), mining.scale).drop("is_anchor")
+    partners = rows.select("vec_id", "size", "vector").toDF("positive_id", "size", "partner")
+    scored = stored(
+        pairs.select(*[F.col(name).cast("long") for name in pair])
+        .distinct()
+        .join(rows.withColumnRenamed("vec_id", "anchor_id"), "anchor_id")
+        .join(partners, ["positive_id", "size"])
+        .withColumn("positive_score", _exact_product("vector", "partner"))
+        .withColumn("pair_no", F.monotonically_increasing_id())
+        .drop("partner")
+    ).dropna(subset="positive_score")
+
+    windows = F.array(_window_below(F.col("positive_score"), mining)).alias("windows")
+    seeking = scored.select(F.col("pair_no").alias("vec_id"), "label", "vector", "size", windows)
+    # One more than is wanted, since a window may hold its own positive.
+    found = _best_in_windows(seeking, rows, ["size"], "label", mining.negatives + 1, mining)
+    negatives = (
+        found.select("anchor_id", "vec_id", "score")
+        .toDF("pair_no", "negative_id", "negative_score")
+        .join(scored.select("pair_no", *pair, "positive_score"), "pair_no")
+        .where(F.col("negative_id") != F.col("positive_id"))
+    )
+    order = [F.desc("negative_score"), "negative_id"]
+    return top_per_group(negatives, ["pair_no"], order, mining.negatives).select(
+        *pair, F.col("rank_no").alias("rank"), "negative_id", "positive_score", "negative_score"
+    )
