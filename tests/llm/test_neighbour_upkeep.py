@@ -3,14 +3,16 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpus import with_clashing_columns
+from tillroll.llm.hnsw import Graph
 from tillroll.llm.nearest_neighbours import Hnsw, build_index, nearest_neighbours
 from tillroll.llm.neighbour_recall import recall, true_neighbours, widened_for_recall
-from tillroll.llm.neighbour_updates import update_index
+from tillroll.llm.neighbour_updates import hiding, restricted_to, update_index
 from tillroll.llm.steps import stored
 from tillroll.operators.tiles import SHARD
 
@@ -28,9 +30,9 @@ def table_of(spark, vectors: dict):
     return spark.createDataFrame(list(vectors.items()), SCHEMA).coalesce(1)
 
 
-def brute_force(vectors: dict) -> list[tuple]:
+def brute_force(vectors: dict, among: list[int] | None = None) -> list[tuple]:
     def nearest(query: int) -> list[tuple]:
-        others = (at for at in vectors if at != query)
+        others = (at for at in among or vectors if at != query)
         return sorted((math.dist(vectors[query], vectors[at]), at) for at in others)[:10]
 
     return [
@@ -40,6 +42,10 @@ def brute_force(vectors: dict) -> list[tuple]:
     ]
 
 
+def ids_of(spark, ids):
+    return spark.createDataFrame(pa.table({"vec_id": pa.array(ids, pa.int64())}))
+
+
 def graphs(index) -> set[tuple]:
     nodes = F.sort_array(F.collect_list(F.xxhash64("node", "vec_ids", "neighbours")))
     return {tuple(hashes) for _, hashes in rows(index.groupBy(SHARD).agg(nodes))}
@@ -85,6 +91,50 @@ def test_updates_rebuild_only_touched_and_small_shards(spark, indexed):
     assert_same_rows(nearest_neighbours(queries, updated, 10, whole_shards), brute_force(current))
 
 
+SUBSETS = {
+    "scattered": lambda vec_id, vector: vec_id % 3 == 1,
+    "one side": lambda vec_id, vector: vector[0] < 0,
+    "fewer than wanted": lambda vec_id, vector: vec_id in (1, 7),
+}
+
+
+@pytest.mark.parametrize("subset", SUBSETS)
+def test_a_search_within_a_subset_finds_its_nearest_and_nothing_else(spark, indexed, subset):
+    vectors, queries, index = indexed
+    allowed = [at for at in vectors if SUBSETS[subset](at, vectors[at])]
+    within = stored(restricted_to(index, ids_of(spark, [*allowed, *allowed[:1], None, -1])))
+    expected = brute_force(vectors, allowed)
+    assert_same_rows(true_neighbours(queries, within), expected)
+    nearest = nearest_neighbours(queries, within, 10, Hnsw(search_beam=96))
+    found = rows(nearest, "query_id", "vec_id")
+    truth = {(query, vec_id) for query, _, vec_id, _ in expected}
+    assert len(found) == len(truth)
+    assert {vec_id for _, vec_id in found} <= set(allowed)
+    assert len(truth.intersection(found)) >= 0.95 * len(truth)
+
+
+def test_hidden_removals_rebuild_nothing_until_an_update_erases_them(spark, indexed):
+    vectors, queries, index = indexed
+    removed, kept = ids_of(spark, range(1, 2_000, 5)), [at for at in vectors if at % 5 != 1]
+    hidden = stored(update_index(index, queries.limit(0), removed, SPARSE, erase=False))
+    assert rows(hidden, SHARD, "node", "neighbours") == rows(index, SHARD, "node", "neighbours")
+    found = nearest_neighbours(queries, hidden, 10, Hnsw(search_beam=600))
+    assert_same_rows(found, brute_force(vectors, kept))
+
+    erased = update_index(hidden, queries.limit(0), settings=SPARSE)
+    held = erased.select(F.explode_outer("vec_ids"), "embedding")
+    assert rows(held) == [(at, vectors[at]) for at in kept]
+    assert nearest_neighbours(queries, hiding(hidden, ids_of(spark, kept))).isEmpty()
+
+
+def test_a_query_inside_a_hidden_region_still_gets_its_nearest():
+    vectors = np.random.default_rng(3).standard_normal((3_000, 4))
+    distances = np.linalg.norm(vectors - vectors[0], axis=1)
+    wanted = distances > np.median(distances)
+    _, found = Graph.build(vectors, 8, 24).search(vectors[:1], 10, 32, wanted)
+    assert found[:10].tolist() == np.argsort(distances)[1_500:1_510].tolist()
+
+
 def test_odd_updates_and_empty_tables(spark):
     index = build_index(table_of(spark, {at: [float(at), 1.0] for at in range(1, 6)}))
     given = [(1, None), (2, [math.nan, 1.0]), (None, [1.0, 1.0]), (3, [9.0, 9.0]), (6, [1.0])]

@@ -10,6 +10,8 @@ import numpy as np
 
 FREE = -1
 WALKERS = 256
+# Where a smaller share of the nodes is wanted, walking past the others costs more than a scan.
+LEAST_SHARE_TO_WALK = 0.25
 
 # A walker's candidates are sortable keys: a squared distance, whose lowest bits are replaced by the
 # node's number and by a flag that says whether the node's neighbours have been looked at.
@@ -78,12 +80,18 @@ class Graph:
             starts = starts + width
         return cls(vectors, layers)
 
-    def search(self, queries: np.ndarray, count: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and a node: its `count` nearest found, and any that may tie."""
+    def search(
+        self, queries: np.ndarray, count: int, beam: int, wanted: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a node: its `count` nearest found, and any that may tie.
+
+        Nodes that are not marked as `wanted` still lead the way, but are never found.
+        """
+        wanted = np.ones(len(self.vectors), bool) if wanted is None else wanted
         queries, asking, found = _for_walking(queries), [], []
         for start in range(0, len(queries), WALKERS):
             walkers = queries[start : start + WALKERS]
-            keys = self._walk(walkers, self._descend(walkers, 0), 0, max(beam, count))
+            keys = self._nearest_wanted(walkers, count, max(beam, count), wanted)
             # Adding to a double's bits raises it by a share; this one covers single precision.
             close = keys - (1 << 40) <= keys[:, count - 1, None]
             rows, places = np.nonzero(close & (keys != NO_CANDIDATE))
@@ -91,6 +99,23 @@ class Graph:
             found.append(_nodes(keys[rows, places]))
         return np.concatenate(asking), np.concatenate(found)
 
+    def _nearest_wanted(
+        self, walkers: np.ndarray, count: int, beam: int, wanted: np.ndarray
+    ) -> np.ndarray:
+        """The keys of each walker's `beam` nearest wanted nodes, in order.
+
+        The walk is widened to make room for the other nodes. A walker that still meets too few
+        wanted ones, as in a region that was hidden as a whole, compares itself with all of them.
+        """
+        best, nodes = np.full((len(walkers), beam), NO_CANDIDATE), np.flatnonzero(wanted)
+        if (share := wanted.mean()) >= LEAST_SHARE_TO_WALK:
+            keys = self._walk(walkers, self._descend(walkers, 0), 0, int(beam / share))
+            best = np.sort(np.where(wanted[_nodes(keys)], keys, NO_CANDIDATE))[:, :beam]
+        enough = min(max(count, beam // 2), len(nodes))
+        for walker in np.flatnonzero((best != NO_CANDIDATE).sum(axis=1) < enough):
+            best[walker, : len(nodes)] = np.sort(self._keys(walkers[walker], nodes))[:beam]
+        return best
+
     def _keys(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         gaps = points - self.vectors.take(nodes, axis=0)
         squares = np.einsum("...i,...i->...", gaps, gaps).astype(np.float64)

@@ -108,7 +108,7 @@ def _search_shard(block: pa.Table, shard: pa.Table, count: int, beam: int) -> pa
     for queries in block.combine_chunks().to_batches(QUERIES_AT_ONCE):
         points = to_matrix(queries["embedding"])
         # One more than is wanted, since the query may find itself.
-        asking, nodes = graph.search(points, count + 1, beam)
+        asking, nodes = graph.search(points, count + 1, beam, wanted=sizes > 0)
         distances = np.sqrt(np.square(points[asking] - vectors[nodes]).sum(axis=1))
         pair, places = ranges(starts[nodes], np.minimum(sizes[nodes], count + 1))
         query_ids = queries["vec_id"].to_numpy()[asking[pair]]

@@ -28,7 +28,7 @@ def _scan_shard(block: pa.Table, shard: pa.Table, count: int) -> pa.Table:
     for query_id, point in zip(block["vec_id"].to_numpy(), points, strict=True):
         gaps = vectors - point
         distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))[nodes]
-        reach = np.partition(distances, last)[last]
+        reach = np.partition(distances, last)[last] if len(ids) else 0
         close = np.flatnonzero((distances <= reach) & (ids != query_id))
         best = close[np.lexsort([ids[close], distances[close]])[:count]]
         found.append((np.full(len(best), query_id), ids[best], distances[best]))

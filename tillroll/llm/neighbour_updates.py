@@ -3,6 +3,9 @@
 A graph is never patched. New vectors get shards of their own. A shard that loses a vector is taken
 apart, and its other vectors are indexed along with the new ones. So is a shard that is less than
 half full, which keeps many small updates from leaving many shards for every query to visit.
+
+Ids can also just be hidden. Their nodes then stay in the graph to be walked through, so nothing is
+rebuilt. This makes removals cheap, and lets one index serve searches within any subset of its rows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +16,33 @@ from tillroll.llm.steps import stored
 from tillroll.operators.tiles import SHARD
 
 PLACE = ["size", SHARD]
+NODE = [*PLACE, "node"]
+
+
+def _with_listed(index: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add `listed`: those of a node's ids, at most a shard's worth, that are among the `ids`."""
+    members = index.select(*NODE, F.explode("vec_ids").alias("vec_id"))
+    named = members.join(ids.select(F.col("vec_id").cast("long")).distinct(), "vec_id", "left_semi")
+    listed = stored(named.groupBy(*NODE).agg(F.collect_list("vec_id").alias("listed")))
+    return index.join(listed, NODE, "left").withColumn("listed", F.coalesce("listed", F.array()))
+
+
+def hiding(index: DataFrame, ids: DataFrame) -> DataFrame:
+    """The index in which a search finds none of the `ids` (`vec_id`). Their vectors stay in it.
+
+    Null, unknown and repeated ids and other columns have no effect; either table may be empty.
+    """
+    others = F.array_except("vec_ids", "listed")
+    return _with_listed(index, ids).withColumn("vec_ids", others).select(*index.columns)
+
+
+def restricted_to(index: DataFrame, ids: DataFrame) -> DataFrame:
+    """The index in which a search finds only the `ids` (`vec_id`), and still as many as it wants.
+
+    Null, unknown and repeated ids and other columns have no effect; without ids nothing is found.
+    """
+    allowed = F.sort_array("listed")
+    return _with_listed(index, ids).withColumn("vec_ids", allowed).select(*index.columns)
 
 
 def update_index(
@@ -20,6 +50,7 @@ def update_index(
     changed: DataFrame,
     removed: DataFrame | None = None,
     settings: Hnsw | None = None,
+    erase: bool = True,
 ) -> DataFrame:
     """The index with the `changed` rows (`vec_id`, `embedding`) and without the `removed` ids.
 
@@ -29,7 +60,8 @@ def update_index(
     repeating an update leaves the same vectors indexed.
 
     The result reads the old index, so write it to another folder. Ids are hashed over the shards,
-    so a removal of more ids than there are shards rebuilds most of them: save removals up.
+    so erasing more vectors than there are shards rebuilds most of them. Without `erase`, old rows
+    are only hidden; their vectors stay until the shard is half empty or a later update erases.
     """
     settings = settings or Hnsw()
     vec_id = F.col("vec_id").cast("long")
@@ -38,15 +70,15 @@ def update_index(
     if removed is not None:
         outdated = outdated.union(removed.select(vec_id))
         changed = changed.join(removed.select(vec_id), "vec_id", "left_anti")
-    outdated = stored(outdated.dropna().distinct())
 
-    members = index.select(*PLACE, "embedding", F.explode("vec_ids").alias("vec_id"))
-    touched = members.join(outdated, "vec_id", "left_semi").select(*PLACE).distinct()
-    filled = index.groupBy(*PLACE).agg(F.sum(F.size("vec_ids")).alias("rows"))
-    well_filled = filled.where(2 * F.col("rows") >= settings.shard_rows).select(*PLACE)
-    intact = stored(well_filled.join(touched, PLACE, "left_anti"))
+    index, held = hiding(index, outdated), F.size("vec_ids")
+    is_sound = 2 * F.sum(held) >= settings.shard_rows
+    if erase:
+        is_sound &= F.min(held) > 0
+    shards = index.groupBy(*PLACE).agg(is_sound.alias("is_sound"))
+    intact = stored(shards.where("is_sound").select(*PLACE))
 
-    loose = members.join(intact, PLACE, "left_anti").join(outdated, "vec_id", "left_anti")
+    loose = index.join(intact, PLACE, "left_anti").withColumn("vec_id", F.explode("vec_ids"))
     built = build_index(loose.select(*changed.columns).union(changed), settings, fewest_shards=1)
     return _side_by_side(index.join(intact, PLACE, "left_semi"), built)
 
