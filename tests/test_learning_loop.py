@@ -1,15 +1,31 @@
 """Three runs of the master data loop, worked out by hand, with and without a stop."""
 
+import shutil
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.compare import csv_lines, rows
-from tests.inputs import alias, brand, category, line, lookup, receipt, text_vector, write_table
+from tests.inputs import (
+    alias,
+    brand,
+    category,
+    line,
+    lookup,
+    receipt,
+    text_vector,
+    write_inputs,
+    write_table,
+)
+from tillroll.master_data import backfill
+from tillroll.master_data.brand_matching import ALIAS_KEY
 from tillroll.master_data.jobs import (
     LOOP_FOLDER,
     apply_learned_master_data,
+    backfill_learned_labels,
+    backfill_spend_shifts,
     disputed_learned_categories,
 )
 from tillroll.master_data.learning_loop import LearningLoop
@@ -76,6 +92,21 @@ def source_with(inputs, *runs: int) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def three_runs(spark, tmp_path_factory) -> tuple[str, str]:
+    source = source_with(partial(write_inputs, tmp_path_factory.mktemp("inputs")), 1, 2, 3)
+    finished = str(tmp_path_factory.mktemp("target"))
+    apply_learned_master_data(spark, source, finished)
+    return source, finished
+
+
+@pytest.fixture
+def caught_up(three_runs, tmp_path, target) -> str:
+    """A source of the test's own, whose three runs are already stored in `target`."""
+    shutil.copytree(three_runs[1], target)
+    return str(shutil.copytree(three_runs[0], tmp_path / "source"))
+
+
 def test_runs_that_stop_between_their_merges_resume_to_the_same_labels(
     spark, inputs, target, monkeypatch
 ):
@@ -116,8 +147,10 @@ def test_runs_that_stop_between_their_merges_resume_to_the_same_labels(
         loop.catch_up(master.sources["raw_transactions"], [date(2026, 3, 1), date(2026, 4, 1)])
 
 
-def test_a_disputed_category_is_listed_until_a_reviewer_overrules_it(spark, inputs, target):
-    source, folder = source_with(inputs, 1, 2, 3), f"{target}/{LOOP_FOLDER}"
+def test_a_disputed_category_is_listed_until_a_reviewer_overrules_it(
+    spark, inputs, caught_up, target
+):
+    source, folder = caught_up, f"{target}/{LOOP_FOLDER}"
     skyr = ("skyr", "Yogurt", 3, 0, 1, "Milk", 1, True)
     disputes = disputed_learned_categories(spark, source, target)
     assert rows(disputes) == [("kefir", "Milk", 2, 0, 2, "Yogurt", 2, True), skyr]
@@ -136,6 +169,51 @@ def test_a_disputed_category_is_listed_until_a_reviewer_overrules_it(spark, inpu
     assert rows(loop.disputes(MasterData.open(spark, source).panel.stg_transactions)) == [skyr]
 
 
+def test_what_was_learned_is_carried_back_beside_the_stored_labels(spark, caught_up, target):
+    corrections = backfill_learned_labels(spark, caught_up, target)
+    milk, yogurt = ("Milk", "Chilled", "learned"), ("Yogurt", "Chilled", "learned")
+    assert rows(corrections) == [
+        ("00", 1, "Moo", "Milk", "Dairy", "Moo", "exact", *milk),
+        ("01", 1, None, "Milk", "Dairy", "Moo", "learned", *milk),
+        ("02", 1, "Moo", "Milk", "Dairy", "Moo", "alias", *milk),
+        ("03", 1, None, "Yogurt", "Dairy", None, None, *yogurt),
+        ("04", 1, None, "Yogurt", "Dairy", None, None, *yogurt),
+        ("08", 2, None, "Yogurt", "Dairy", "Moo", "learned", *yogurt),
+    ]
+    warehouse = Warehouse(spark, f"{target}/{LOOP_FOLDER}")
+    labels = LearningLoop(MasterData.open(spark, caught_up), warehouse).labels.read()
+    assert rows(labels) == LABELS
+    amended = {row[0]: row[:2] + row[5:] for row in rows(corrections)}
+    expected = [amended.get(label[0], label) for label in LABELS]
+    assert rows(backfill.corrected(labels, corrections)) == expected
+    assert rows(backfill_spend_shifts(spark, caught_up, target)) == [
+        ("2026-03", "brand", "Moo", 2, 0, 4.0),
+        ("2026-03", "brand", None, 0, 2, -4.0),
+    ]
+
+
+def test_reviewers_overrule_learned_aliases_and_the_backfill_follows(spark, caught_up, target):
+    def edit(table: str, entries: list[dict]) -> None:
+        write_table(Path(caught_up, f"{table}.parquet"), table, entries)
+
+    edit("brand_master", [brand("Moo", 1.0), brand("Emu")])
+    edit("brand_aliases", [alias("Moo", "moo co"), alias("Emu", "mu"), alias("Moo", "MOOO")])
+    edit("lookup_lines", lookup("brand_ignore", "total", "M00"))
+    corrections = backfill_learned_labels(spark, caught_up, target, overrule=True)
+    rebranded = corrections.where("NOT previous_brand <=> master_brand")
+    assert rows(rebranded, "transaction_id", "previous_brand", "master_brand", "resolved_by") == [
+        ("01", None, "Moo", "alias"),
+        ("12", "Moo", None, "ignored"),
+        ("14", "Moo", "Emu", "alias"),
+    ]
+    aliases = Warehouse(spark, f"{target}/{LOOP_FOLDER}").keyed("known_aliases", ALIAS_KEY)
+    assert rows(aliases.read().where("origin = 'auto'")) == [("Moo", "mooo", "auto", 4)]
+
+    edit("brand_master", [brand("Emu")])
+    assert rows(apply_learned_master_data(spark, caught_up, target, overrule=True)) == LABELS
+    assert aliases.read().where("origin = 'auto'").isEmpty()
+
+
 def test_a_stream_learns_from_each_batch_for_the_next(spark, inputs, target):
     source, inbox = source_with(inputs, 1), Path(target, "inbox", "raw_transactions")
     stream_labelled_lines(spark, source, target)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_AS_OF
 from tillroll.functions.dates import days_of, months_ending
 from tillroll.master_data import (
+    backfill,
     brand_encoding,
     brand_index,
     brand_matching,
@@ -248,7 +249,7 @@ def apply_learned_master_data(
     A new run begins with the lines created on each of `run_starts`, by default the first days of
     the last two months. The tables are kept under `master_data_loop`, and a stopped job resumes
     there. Returns every staged line's brand and categories, and where they came from. With
-    `overrule`, hand-kept product categories first replace those learned for the same products.
+    `overrule`, the hand-kept lists first replace the learned entries that they contradict.
     """
     return _caught_up_loop(spark, source, target, as_of, run_starts, overrule).labels.read()
 
@@ -273,6 +274,44 @@ def disputed_learned_categories(
     return stored
 
 
+def _store_corrections(loop: LearningLoop) -> DataFrame:
+    in_hindsight = loop.labels_in_hindsight(loop.sources["raw_transactions"])
+    corrections = backfill.corrections(loop.labels.read(), in_hindsight)
+    return loop.warehouse.replace("label_corrections", corrections)
+
+
+def backfill_learned_labels(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    run_starts: Sequence[date] = (),
+    overrule: bool = False,
+) -> DataFrame:
+    """Store a correction for each earlier line that the loop would now label differently.
+
+    Takes the `target` and options of `apply_learned_master_data`, and first finishes any open run.
+    The stored labels stay; `label_corrections` beside them is replaced as a whole.
+    """
+    return _store_corrections(_caught_up_loop(spark, source, target, as_of, run_starts, overrule))
+
+
+def backfill_spend_shifts(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    run_starts: Sequence[date] = (),
+) -> DataFrame:
+    """Run `backfill_learned_labels` and sum what it moves between brands and between categories.
+
+    This tells a real trend from one that is owed only to the loop's learning a spelling late.
+    """
+    loop = _caught_up_loop(spark, source, target, as_of, run_starts)
+    moved = backfill.shifts(_store_corrections(loop), loop.master.panel.purchases)
+    return loop.warehouse.replace("spend_shifts", moved)
+
+
 def dim_brand_category(
     spark: SparkSession, source: str, target: str | None = None, built: str | None = None
 ) -> DataFrame:

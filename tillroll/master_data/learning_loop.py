@@ -20,11 +20,13 @@ from tillroll.master_data.resolution import KNOWN_ALIASES, PRODUCT_LOOKUP, Maste
 from tillroll.models import staging
 from tillroll.session import run_concurrently
 from tillroll.storage import files
+from tillroll.storage.keyed_table import REMOVED
 from tillroll.storage.scratch import as_table
 from tillroll.storage.warehouse import Warehouse
 
 PRODUCT = "normalized_name"
 LINE_COLUMNS = ["transaction_id", "input_brand", PRODUCT, "granular_category", "parent_category"]
+LABEL = ["master_brand", "resolved_by", "granular_category", "parent_category", "category_source"]
 
 
 class LearningLoop:
@@ -55,11 +57,22 @@ class LearningLoop:
         run_concurrently(spark, lambda table: table.insert_missing(by_hand[table]), by_hand)
 
     def overrule_learned(self) -> None:
-        """Let the hand-kept product categories replace learned ones, for all runs to come."""
+        """Let the hand-kept lists replace what was learned, for all runs to come.
+
+        A product takes its hand-kept category. A learned alias is forgotten if the lists ignore its
+        spelling or give it to another brand, or if its brand has left the brand master.
+        """
         learned = self.products.read().where(F.col("origin") == "learned")
         decided = categories.decided_products(self.sources.lookup("product_categories"))
         corrections = decided.join(learned, PRODUCT, "left_semi")
         self.products.merge(corrections.withColumn("origin", F.lit("file")))
+        self.aliases.merge(self._overruled_aliases().withColumn(REMOVED, F.lit(True)))
+
+    def labels_in_hindsight(self, raw_lines: DataFrame) -> DataFrame:
+        """The labels that the lines would get if they came now. Nothing is stored or learned."""
+        texts, aliases = as_table(brand_names.line_counts(raw_lines)), self.aliases.read()
+        brands = self._brands(texts, aliases)
+        return self._labelled(self._staged(raw_lines), brands, self.products.read())
 
     def disputes(self, staged_lines: DataFrame) -> DataFrame:
         """The learned categories in force that have overruled what was extracted for some lines.
@@ -115,27 +128,43 @@ class LearningLoop:
         tables = [self.labels, self.aliases, self.products, self.sightings]
         if all(table.has_applied(run_no) for table in tables):
             return
-        spark, as_printed = self.sources.spark, F.col("normalized_brand").alias("input_brand")
-        staged = staging.transactions(raw_lines, self.sources["raw_receipts"], as_printed)
+        spark = self.sources.spark
         lines, texts = run_concurrently(
-            spark, as_table, [staged.select(*LINE_COLUMNS), brand_names.line_counts(raw_lines)]
+            spark, as_table, [self._staged(raw_lines), brand_names.line_counts(raw_lines)]
         )
         aliases, products = self.aliases.before(run_no).read(), self.products.before(run_no).read()
         tallies = self._tallies(lines, products, run_no)
+        labels = self._labelled(lines, self._brands(texts, aliases), products)
         changes = {
-            self.labels: self._labelled(lines, self._brands(texts, aliases), products, run_no),
+            self.labels: labels.select("transaction_id", F.lit(run_no).alias("run_no"), *LABEL),
             self.aliases: self._learned_aliases(texts, aliases),
             self.products: _confirmed(tallies),
             self.sightings: tallies,
         }
         run_concurrently(spark, lambda table: table.merge(changes[table], run_no), tables)
 
+    def _staged(self, raw_lines: DataFrame) -> DataFrame:
+        as_printed = F.col("normalized_brand").alias("input_brand")
+        staged = staging.transactions(raw_lines, self.sources["raw_receipts"], as_printed)
+        return staged.select(*LINE_COLUMNS)
+
+    def _resolved_by_hand(self, texts: DataFrame, aliases: DataFrame) -> DataFrame:
+        lists = aliases.where(~_is_learned_alias()), self.sources.lookup("brand_ignore")
+        return brand_matching.resolve_by_spelling(texts, self.sources["brand_master"], *lists)
+
+    def _overruled_aliases(self) -> DataFrame:
+        aliases = as_table(self.aliases.read())
+        learned = aliases.where(_is_learned_alias())
+        texts = learned.select(F.struct("*"), "alias_string").toDF("learned", "input_brand")
+        agrees = F.col("master_brand").eqNullSafe(F.col("learned.master_brand"))
+        ruled = self._resolved_by_hand(texts, aliases).where(F.isnotnull("resolved_by") & ~agrees)
+        orphaned = learned.join(self.sources["brand_master"], "master_brand", "left_anti")
+        return ruled.select("learned.*").unionByName(orphaned).distinct()
+
     def _brands(self, texts: DataFrame, aliases: DataFrame) -> DataFrame:
         """Each text's master brand by the hand-kept lists, or else by an alias learned earlier."""
-        is_learned = F.col("origin") == "auto"
-        lists = aliases.where(~is_learned), self.sources.lookup("brand_ignore")
-        spelt = brand_matching.resolve_by_spelling(texts, self.sources["brand_master"], *lists)
-        by_spelling = aliases.where(is_learned).groupBy(fold("alias_string").alias("folded"))
+        spelt, folded = self._resolved_by_hand(texts, aliases), fold("alias_string").alias("folded")
+        by_spelling = aliases.where(_is_learned_alias()).groupBy(folded)
         learned = by_spelling.agg(F.min("master_brand").alias("learned_brand"))
         fallback = F.when(F.isnull("learned_brand"), "unresolved").otherwise("learned")
         return spelt.join(learned, fold("input_brand") == F.col("folded"), "left").select(
@@ -146,21 +175,11 @@ class LearningLoop:
             F.coalesce("resolved_by", fallback).alias("resolved_by"),
         )
 
-    def _labelled(
-        self, lines: DataFrame, brands: DataFrame, products: DataFrame, run_no: int
-    ) -> DataFrame:
+    def _labelled(self, lines: DataFrame, brands: DataFrame, products: DataFrame) -> DataFrame:
         sorted_in = categories.override(
             lines, products, self.master.panel.dim_category, entry_source=F.col("origin")
         )
-        return sorted_in.join(brands, "input_brand", "left").select(
-            "transaction_id",
-            F.lit(run_no).alias("run_no"),
-            "master_brand",
-            "resolved_by",
-            "granular_category",
-            "parent_category",
-            "category_source",
-        )
+        return sorted_in.join(brands, "input_brand", "left").select("transaction_id", *LABEL)
 
     def _learned_aliases(self, texts: DataFrame, aliases: DataFrame) -> DataFrame:
         """The aliases that this run's confident matches add, or back with further lines."""
@@ -199,6 +218,10 @@ class LearningLoop:
         return added_up(own.union(self.sightings.before(run_no).lookup(own)))
 
 
+def _is_learned_alias() -> Column:
+    return F.col("origin") == "auto"
+
+
 def _confirmed(tallies: DataFrame) -> DataFrame:
     is_consistent = F.col("first_category") == F.col("last_category")
     is_settled = is_consistent & (F.col("sightings") >= categories.SIGHTINGS_TO_CONFIRM)

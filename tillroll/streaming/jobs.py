@@ -111,7 +111,7 @@ def stream_labelled_lines(
 
     This is `apply_learned_master_data` with one run per batch, for lines that keep arriving. Its
     tables are kept under `live_master_data`. `learned` names a target of `apply_brand_review`.
-    With `overrule`, hand-kept product categories first replace those learned for the same products.
+    With `overrule`, the hand-kept lists first replace the learned entries that they contradict.
     """
     master = MasterData.open(spark, source, learned)
     sources, runner = master.sources, StreamRunner(Warehouse(spark, target), interval)
