@@ -163,3 +163,30 @@ def failing_rows(test: DataTest, tables: Tables) -> DataFrame:
         repeated = rows.groupBy(test.column).count().where(F.col("count") > 1)
         return rows.join(repeated, test.column, "left_semi")
     return rows
+
+
+def failures_by_row(model: str, tests: Sequence[DataTest], tables: Tables) -> DataFrame:
+    """Each row of the model once for every `test` that it fails, named as model.column.test.
+
+    One pass over the rows serves all tests. Only one of uniqueness reads its column beforehand.
+    """
+    rows, verdicts = tables(model), []
+    for test_no, test in enumerate(test for test in tests if test.model == model):
+        fails, match = test.applies_to, f"_match_{test_no}"
+        if test.parent:
+            parent, column = test.parent
+            rows = _with_match(rows, test.column, tables(parent).select(column).distinct(), match)
+            fails &= F.isnull(match)
+        elif test.counts == "repeated_values":
+            counts = tables(model).where(test.applies_to).groupBy(test.column).count()
+            repeated = counts.where(F.col("count") > 1).select(test.column)
+            rows = _with_match(rows, test.column, repeated, match)
+            fails &= F.isnotnull(match)
+        verdicts.append(F.when(fails, f"{model}.{test.column}.{test.name}"))
+    failed = F.array_compact(F.array(*verdicts).cast("array<string>"))
+    return rows.select(F.explode(failed).alias("test"), *tables(model).columns)
+
+
+def _with_match(rows: DataFrame, column: str, values: DataFrame, name: str) -> DataFrame:
+    # Stored values have a known size, so the rows are not shuffled to meet a few of them.
+    return rows.join(as_table(values.toDF(name)), F.col(column) == F.col(name), "left")

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_AS_OF
-from tillroll.models.marts import PERFORMANCE_INPUTS
+from tillroll.models.marts import PERFORMANCE_INPUTS, PERFORMANCE_KEY
 from tillroll.models.panel import STORED_MODELS, Panel
-from tillroll.quality import audits, master_integrity, warehouse_tests
+from tillroll.quality import audits, exposure, master_integrity, warehouse_tests
 from tillroll.sources.tables import Sources
+from tillroll.storage.scratch import as_table
 from tillroll.storage.warehouse import Warehouse
 
 
@@ -29,6 +30,35 @@ def run_data_tests(
     return warehouse_tests.run_and_store(panel, Warehouse(spark, target)).results
 
 
+def _tested_lines(spark: SparkSession, source: str, as_of: date, built: str | None) -> Panel:
+    line = ["transaction_id", "receipt_id", "user_key", "date_key", "item_price"]
+    return Panel.open(spark, source, as_of, built).share_fact(*line, *PERFORMANCE_KEY)
+
+
+def store_failing_lines(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    built: str | None = None,
+) -> DataFrame:
+    """Store every staged line and fact row that fails a data test, with its receipt, for repair."""
+    failing = exposure.failing_lines(_tested_lines(spark, source, as_of, built))
+    return Warehouse(spark, target).replace("failing_lines", failing, partition_by="test")
+
+
+def client_failure_exposure(
+    spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, built: str | None = None
+) -> DataFrame:
+    """The cells, lines and spend in each client's extract that stem from lines failing each test.
+
+    This is what to look at before waiving a test, and it says which clients to warn.
+    """
+    panel = _tested_lines(spark, source, as_of, built)
+    failing = as_table(exposure.failing_lines(panel))
+    return exposure.of_clients(failing, panel.purchases, panel.sources.lookup("subscriptions"))
+
+
 def orphan_categories(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Categories on purchases that the hierarchy lacks, with the number of lines affected."""
     panel = Panel.open(spark, source, built=built)

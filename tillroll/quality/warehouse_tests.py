@@ -6,7 +6,7 @@ from datetime import date
 from typing import NamedTuple
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.marts import impossible_penetration
@@ -101,8 +101,12 @@ def run_and_store(panel: Panel, warehouse: Warehouse, counted: Sequence[str] = (
     return Findings(results, {row["model_name"]: row["failures"] for row in counts.to_pylist()})
 
 
+def full_name() -> Column:
+    """The name of a result's test, as model.column.test."""
+    return F.concat_ws(".", "model_name", "column_name", "test_name")
+
+
 def failed_tests(warehouse: Warehouse) -> list[str]:
     """The declared tests that failed in the last run on this warehouse, as model.column.test."""
-    name = F.concat_ws(".", "model_name", "column_name", "test_name")
-    failed = warehouse.read(RESULTS).where(~F.col("passed")).select(name)
+    failed = warehouse.read(RESULTS).where(~F.col("passed")).select(full_name())
     return sorted(name for (name,) in failed.collect())
