@@ -5,14 +5,22 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.compare import csv_lines, defined_rows, rows
 from tests.inputs import category, line, lookup, write_inputs
 from tillroll import cli
 from tillroll.config import DEFAULT_AS_OF
+from tillroll.delivery.jobs import EXTRACTS
+from tillroll.delivery.restatements import DELIVERED_KEY
 from tillroll.models.panel import STORED_MODELS, Panel
+from tillroll.operators.changes import patched
 from tillroll.plans import jobs, release
+from tillroll.quality.waivers import read_waivers
 from tillroll.storage import files
+from tillroll.storage.csv_files import read_csv
+from tillroll.storage.editions import Edition
 from tillroll.storage.warehouse import Warehouse
 
 LINES = [line(), line(normalized_brand="Emu", date=date(2026, 2, 1))]
@@ -38,6 +46,17 @@ def clients_served(warehouse: Warehouse, status: str = release.RELEASED) -> list
     return sorted(path.parts[-3].partition("-")[0] for path in reports)
 
 
+def assert_patches_lead_from(earlier: Edition, later: Edition, warehouse: Warehouse) -> None:
+    def delivered(folder: str, *leading: str) -> DataFrame:
+        texts = [F.lit("").alias(name) for name in ("client_name", *leading)]
+        schema = warehouse.read("mart_category_performance").select(*texts, "*").schema
+        return read_csv(warehouse.spark, folder, schema)
+
+    old, new = (delivered(edition.outputs.path(EXTRACTS)) for edition in (earlier, later))
+    patches = delivered(release.patch_folder(later.outputs, earlier), "change")
+    assert rows(patched(old, patches, DELIVERED_KEY)) == rows(new)
+
+
 @pytest.fixture(scope="module")
 def first_release(spark, tmp_path_factory):
     source = source_with(tmp_path_factory, "Acme,,,", "Bolt,,Corner,2026-03")
@@ -108,10 +127,30 @@ def test_a_future_date_holds_the_files_and_fails_the_command(
         ("Core", "2026-02", 1, 0, 0, 0, 0.0, 2.0),
     ]
 
+    given = release.releases(released).current()
+    for client, changes in ("Acme", ["withdrawn"] * 2), ("Core", ["added"]):
+        (folder,) = Path(release.patch_folder(held.outputs, given)).glob(f"client={client}-*")
+        assert [cell["change"] for cell in csv_lines(folder)] == changes
+    assert_patches_lead_from(given, held, released)
+
     release.releases(released).reissue(held)
     assert clients_served(released) == ["Core"]
 
 
+def test_a_waived_failure_is_released_with_its_reason(spark, first_release, released, tmp_path):
+    test, waivers = "fact_transactions.date_key.no_future_dates", tmp_path / "waivers.csv"
+    waivers.write_text(f"test,max_failures,valid_until,reason\n{test},1,2026-03-09,Fast clock\n")
+    source, as_of = first_release[0], date(2026, 3, 9)
+    steps = jobs.monthly_product_release(spark, source, released.folder, as_of, str(waivers))
+    assert [status for *_, status in rows(steps)] == ["built", "failed", *["released"] * 3]
+    edition = release.releases(released).current()
+    assert (edition.number, edition.facts["waived_tests"]) == (2, {test: "Fast clock"})
+
+    lapsed = read_waivers(spark, str(waivers))
+    assert release.prepare_and_release(source, released, date(2026, 3, 10), lapsed).status == "held"
+    assert release.releases(released).current().number == 2
+
+
 def test_a_stop_at_any_step_keeps_the_old_release_and_a_rerun_changes_nothing(
     released, tmp_path_factory, monkeypatch
 ):

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, by_key, defined_rows, rows
 from tests.inputs import line, lookup
 from tillroll.delivery.jobs import client_restatements
 from tillroll.models.marts import PERFORMANCE_KEY
-from tillroll.operators.changes import KINDS, row_changes
+from tillroll.operators.changes import KINDS, patch, patched, row_changes
 from tillroll.sources.schemas import TABLES
 
 FIRST_OF_MONTH = datetime(2026, 3, 1)
@@ -31,6 +31,10 @@ def test_nulls_in_keys_and_values_equal_only_nulls(spark):
         "swapped": "revised",
         "filled": "revised",
     }
+    differing = patch(row_changes(*frames, ["key"]))
+    once = patched(frames[0], differing, ["key"])
+    assert differing.count() == 4
+    assert rows(once) == rows(patched(once, differing, ["key"])) == rows(frames[1])
 
 
 def test_a_late_panelist_revises_a_month_even_for_clients_of_other_stores(spark, inputs):

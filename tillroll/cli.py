@@ -30,8 +30,9 @@ OPTIONS = {
     "recheck": {"action": "store_true", "help": "drop lines whose receipt or panelist has lapsed"},
     "learned": {"help": "target whose stored aliases, categories and brand reviews count too"},
     "decisions": {"help": "CSV file or folder with input_brand, decision and master_brand"},
+    "waivers": {"help": "CSV file or folder with test, max_failures, valid_until and reason"},
     "run_starts": {"nargs": "+", "type": date.fromisoformat, "help": "days on which a run begins"},
-    "overrule": {"action": "store_true", "help": "let hand-kept categories replace learned ones"},
+    "overrule": {"action": "store_true", "help": "let hand-kept entries replace learned ones"},
     "threshold": {"type": float, "help": "the cosine from which a match needs no review"},
     "brands": {"type": int, "help": "how many of the nearest brands to rerank"},
     "lookbacks": {"type": int, "help": "on how many earlier days to observe each panelist"},

@@ -19,7 +19,7 @@ from tillroll.storage.scratch import checkpoint
 from tillroll.storage.text_files import write_text_files
 from tillroll.storage.warehouse import Warehouse
 
-EXTRACTS = "deliveries"
+EXTRACTS, PATCHES = "deliveries", "patches"
 IN_HOUSE_RECIPIENT = "the panel team"
 
 
@@ -41,6 +41,17 @@ def export_category_performance(
     return extracts.deliver(cells, subscriptions, Warehouse(spark, target).path(EXTRACTS))
 
 
+def _marts_then_and_now(
+    spark: SparkSession, source: str, as_of: date, built: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The performance mart of the lines uploaded before the first of the month, and that of all."""
+    sources = Sources(spark, source)
+    is_old = F.isnull("created_at") | (F.to_date("created_at") < as_of.replace(day=1))
+    old_lines = {"raw_transactions": sources["raw_transactions"].where(is_old)}
+    earlier = Panel(sources.replacing(old_lines)).share_fact(*PERFORMANCE_INPUTS)
+    return earlier.mart_category_performance, _performance_mart(spark, source, built)
+
+
 def client_restatements(
     spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF, built: str | None = None
 ) -> DataFrame:
@@ -49,15 +60,27 @@ def client_restatements(
     One row per client and month that differs, to warn clients ahead of the next release. A line
     without an upload time counts as an old one.
     """
-    sources = Sources(spark, source)
-    is_old = F.isnull("created_at") | (F.to_date("created_at") < as_of.replace(day=1))
-    old_lines = {"raw_transactions": sources["raw_transactions"].where(is_old)}
-    earlier = Panel(sources.replacing(old_lines)).share_fact(*PERFORMANCE_INPUTS)
-    return restatements.between_marts(
-        earlier.mart_category_performance,
-        _performance_mart(spark, source, built),
-        sources.lookup("subscriptions"),
-    )
+    subscriptions = Sources(spark, source).lookup("subscriptions")
+    earlier, later = _marts_then_and_now(spark, source, as_of, built)
+    return restatements.between_marts(earlier, later, subscriptions)
+
+
+def export_client_patches(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    built: str | None = None,
+) -> DataFrame:
+    """Deliver to each client, as CSV, just the cells that this month's uploads have changed.
+
+    A line is an 'added', 'revised' or 'withdrawn' cell in the extract's columns. Applied to the
+    extract of the first of the month, they give today's. Returns what the files hold.
+    """
+    subscriptions = Sources(spark, source).lookup("subscriptions")
+    earlier, later = _marts_then_and_now(spark, source, as_of, built)
+    patches = restatements.mart_patches(earlier, later, subscriptions)
+    return extracts.deliver(patches, subscriptions, Warehouse(spark, target).path(PATCHES))
 
 
 def export_category_selection(

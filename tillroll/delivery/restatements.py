@@ -2,6 +2,9 @@
 
 Receipts arrive weeks late, so a release also restates closed months. One late panelist changes the
 panel size, and with it the penetration in every cell of that month.
+
+A notice counts the cells that differ. A patch holds them, so that a client who keeps the extract in
+a database of their own can update it without loading the whole history again.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +13,11 @@ from pyspark.sql import functions as F
 from tillroll.delivery.extracts import SUBSCRIBED_BY, subscribed
 from tillroll.functions.numbers import exact_sum, or_zero
 from tillroll.models.marts import PERFORMANCE_KEY
-from tillroll.operators.changes import KINDS, row_changes
+from tillroll.operators.changes import KINDS, patch, row_changes
 from tillroll.storage.scratch import as_table
 
 NOTICE_KEY = ["client_name", "year_month"]
+DELIVERED_KEY = ["client_name", *PERFORMANCE_KEY]
 VERSIONS = ("before", "after")
 
 
@@ -32,19 +36,27 @@ def _notices(tallies: DataFrame) -> DataFrame:
     return months.where(F.greatest("added_cells", "withdrawn_cells", "revised_cells") > 0)
 
 
-def between_deliveries(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Each client's months that differ, with their cells by kind of change and both spends.
+def between_deliveries(earlier: DataFrame, later: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The notices and the patches that lead from all clients' earlier extracts to the later ones.
 
-    The cells of a new subscription count as added, and those of an ended one as withdrawn.
+    A notice is a client's month that differs, with its cells by kind of change and both spends. The
+    cells of a new subscription count as added, and those of an ended one as withdrawn.
     """
-    changes = row_changes(earlier, later, ["client_name", *PERFORMANCE_KEY])
-    return _notices(_tallies(changes, NOTICE_KEY))
+    changes = as_table(row_changes(earlier, later, DELIVERED_KEY))
+    patches = patch(changes).select("client_name", "change", *later.drop("client_name").columns)
+    return _notices(_tallies(changes, NOTICE_KEY)), patches
 
 
 def between_marts(earlier: DataFrame, later: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The same for two versions of the performance mart, under one set of subscriptions.
+    """The notices for two versions of the performance mart, under one set of subscriptions.
 
     A cell is compared once however many clients take it; only the tallies are dealt out to them.
     """
     tallies = as_table(_tallies(row_changes(earlier, later, PERFORMANCE_KEY), SUBSCRIBED_BY))
     return _notices(subscribed(tallies, subscriptions))
+
+
+def mart_patches(earlier: DataFrame, later: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each client's patch between two versions of the mart; unchanged cells are never dealt out."""
+    differing = patch(row_changes(earlier, later, PERFORMANCE_KEY)).select("change", *later.columns)
+    return subscribed(as_table(differing), subscriptions)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_null_safe
+
 ADDED, WITHDRAWN, REVISED, UNCHANGED = KINDS = ("added", "withdrawn", "revised", "unchanged")
 
 
@@ -25,3 +27,18 @@ def row_changes(earlier: DataFrame, later: DataFrame, keys: list[str]) -> DataFr
     )
     both = packed(earlier, "before").join(packed(later, "after"), "key", "full")
     return both.select("key.*", change.alias("change"), "before", "after")
+
+
+def patch(changes: DataFrame) -> DataFrame:
+    """The `row_changes` that turn the earlier version into the later, as flat rows.
+
+    Each has its key, its `change` and its new values, which are null if it is withdrawn.
+    """
+    keyed = changes.drop("before", "after").columns
+    return changes.where(F.col("change") != UNCHANGED).select(*keyed, "after.*")
+
+
+def patched(earlier: DataFrame, patch: DataFrame, keys: list[str]) -> DataFrame:
+    """The later version, from the earlier one and a `patch`. Applying it twice does no harm."""
+    untouched = join_null_safe(earlier, patch.select(*keys), keys, "left_anti")
+    return untouched.unionByName(patch.where(F.col("change") != WITHDRAWN).drop("change"))

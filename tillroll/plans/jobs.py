@@ -16,9 +16,11 @@ from tillroll.master_data import jobs as master_jobs
 from tillroll.master_data.resolution import MasterData
 from tillroll.models.panel import LAYERS, STORED_MODELS
 from tillroll.plans import build, release
+from tillroll.quality.waivers import read_waivers
 from tillroll.sources import app_database
 from tillroll.sources import jobs as source_jobs
 from tillroll.sources.tables import Sources
+from tillroll.storage.scratch import as_table
 from tillroll.storage.warehouse import Warehouse
 
 # The tables that hold money, and the column by which they are reconciled with each other.
@@ -98,18 +100,24 @@ def monthly_full_build(
 
 
 def monthly_product_release(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    waivers: str | None = None,
 ) -> DataFrame:
     """Rebuild and test the warehouse, and release all client files only if every test passes.
 
     The extracts and reports are always written, from the stored marts. They then become the current
     release in one step, or are held while the previous release stays as it is. Lists each job with
-    its rows and what became of them.
+    its rows and what became of them. `waivers` names a CSV file of failures that do not hold the
+    release; an unreadable one stops the run before the build.
     """
     warehouse = Warehouse(spark, target)
+    accepted = as_table(read_waivers(spark, waivers)) if waivers else None
     models = monthly_full_build(spark, source, warehouse.folder, as_of)
     stored_rows = models.where("is_stored").agg(F.sum("row_count")).first()[0]
-    outcome = release.prepare_and_release(source, warehouse, as_of)
+    outcome = release.prepare_and_release(source, warehouse, as_of, accepted)
     failures = len(outcome.failed_tests)
     steps = [
         ("monthly_full_build", stored_rows, "built"),

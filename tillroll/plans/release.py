@@ -2,8 +2,8 @@
 
 Under `<target>/releases`, the highest-numbered manifest in `released` names the folder that clients
 may be given. Files that were kept back are named in `held`, for whoever looks into the failure.
-Either kind comes with the table `restatements`, which says what it changes for each client, unless
-there is no intact release to compare it with.
+If there is an intact release to compare with, either kind comes with the table `restatements`,
+which says what it changes for each client, and with the changed cells themselves as `patches`.
 """
 
 import logging
@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 
 from tillroll.delivery import jobs as delivery_jobs
 from tillroll.delivery import restatements
+from tillroll.delivery.extracts import deliver
 from tillroll.quality import warehouse_tests
+from tillroll.quality.waivers import waived
 from tillroll.storage.csv_files import read_csv
 from tillroll.storage.editions import Edition, Editions, fingerprints
 from tillroll.storage.warehouse import Warehouse
@@ -45,28 +47,48 @@ def releases(warehouse: Warehouse, status: str = RELEASED) -> Editions:
     return Editions(warehouse.spark, warehouse.path("releases"), series=status)
 
 
+def patch_folder(outputs: Warehouse, since: Edition) -> str:
+    """Where an edition keeps its patches. They fit one release only, whose number they bear."""
+    return outputs.path(f"{delivery_jobs.PATCHES}/since-release-{since.number}")
+
+
 def _add_restatements(outputs: Warehouse, extracts: DataFrame, previous: Edition) -> None:
     if not previous.damage().isEmpty():
         logger.warning("no restatements: the release in %s is damaged", previous.outputs.folder)
         return
     given = read_csv(outputs.spark, previous.outputs.path(delivery_jobs.EXTRACTS), extracts.schema)
-    outputs.replace(RESTATEMENTS, restatements.between_deliveries(given, extracts))
+    notices, patches = restatements.between_deliveries(given, extracts)
+    outputs.replace(RESTATEMENTS, notices)
+    deliver(patches, extracts, patch_folder(outputs, previous))
+
+
+def _reasons_to_waive(warehouse: Warehouse, waivers: DataFrame, as_of: date) -> dict[str, str]:
+    covered = waived(warehouse.read(warehouse_tests.RESULTS), waivers, as_of)
+    return {row.test: row.reason for row in covered.collect()}
+
 
+def prepare_and_release(
+    source: str, warehouse: Warehouse, as_of: date, waivers: DataFrame | None = None
+) -> Outcome:
+    """Write all client files from the marts of a finished build, and let its tests decide.
 
-def prepare_and_release(source: str, warehouse: Warehouse, as_of: date) -> Outcome:
-    """Write all client files from the marts of a finished build, and let its tests decide."""
+    A failed test holds the files unless one of the `waivers` covers it; the manifest then says why.
+    """
     failed_tests = warehouse_tests.failed_tests(warehouse)
-    status = HELD if failed_tests else RELEASED
+    reasons = {} if waivers is None else _reasons_to_waive(warehouse, waivers, as_of)
+    status = HELD if set(failed_tests) - reasons.keys() else RELEASED
     editions = releases(warehouse, status)
     draft = editions.draft()
     written = {
-        deliver.__name__: deliver(warehouse.spark, source, draft.outputs.folder, warehouse.folder)
-        for deliver in DELIVERIES
+        job.__name__: job(warehouse.spark, source, draft.outputs.folder, warehouse.folder)
+        for job in DELIVERIES
     }
     if previous := releases(warehouse).current():
         _add_restatements(draft.outputs, written["export_category_performance"], previous)
     outputs = fingerprints(written)
     facts = {"as_of": as_of.isoformat(), "failed_tests": failed_tests, "outputs": outputs}
+    if reasons:
+        facts["waived_tests"] = reasons
     edition = editions.publish(draft, facts)
     logger.info("the client files in %s are %s", edition.outputs.folder, status)
     return Outcome(status, edition, failed_tests, {name: outputs[name]["rows"] for name in written})

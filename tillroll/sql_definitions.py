@@ -2,7 +2,8 @@
 
 Each lies in the `sql` folder of its job's package. It is written for DuckDB, for clarity and not
 for speed, and reads the input tables by name. A line "-- uses: a, b" names the other definitions
-that it reads.
+that it reads. A line "-- insert: a" stands for the whole of that definition, which then reads the
+tables as the surrounding SQL has redefined them.
 """
 
 import re
@@ -21,7 +22,8 @@ def _used_by(sql: str) -> list[str]:
 def standalone(sql: str) -> str:
     """The SQL with the definitions it uses put in front, so that it reads input tables only."""
     used = ",\n".join(f"{name} AS (\n{FILES[name].read_text()})" for name in _used_by(sql))
-    return f"WITH {used}\nSELECT * FROM (\n{sql})" if used else sql
+    whole = f"WITH {used}\nSELECT * FROM (\n{sql})" if used else sql
+    return re.sub(r"(?m)^ *-- insert: (\w+)$", lambda line: definition(line[1]), whole)
 
 
 def definition(name: str) -> str:
