@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows
 from tests.inputs import line, receipt, write_table
+from tillroll.models.incremental import WAITING, IncrementalFact
 from tillroll.models.staging import completed_receipt_ids
 from tillroll.sources.tables import Sources
 from tillroll.sql_definitions import definition
@@ -43,6 +44,33 @@ def test_buckets_multiply_as_the_table_grows_and_earlier_states_stay_readable(
     assert rows(table.before(2).lookup(wanted), "id", "batch_no") == [(7, 1), (60, 1), (70, 1)]
 
 
+def test_corrected_and_waiting_lines_are_found_after_the_fact_has_split(
+    spark, inputs, target, monkeypatch
+):
+    def fact_with(lines: list[dict], *receipts: str):
+        completed = [receipt(id=name) for name in receipts]
+        sources = Sources(spark, inputs(raw_transactions=lines, raw_receipts=completed))
+        return IncrementalFact(Warehouse(spark, target), sources), sources["raw_transactions"]
+
+    waiting = [line(id=f"w{at}", receipt_id="late") for at in range(8)]
+    fact, batch = fact_with([line(id="a"), line(id="b", created_at=None), *waiting], "r1")
+    fact.apply(batch, 1)
+    monkeypatch.setattr(bucketed_table, "BUCKET_BYTES", 1)
+    monkeypatch.setattr(bucketed_table, "MAX_BUCKETS", 4)
+    fact.apply(batch.where("id = 'a'"), 2)
+    assert len(buckets_opened(fact.table.read_within(WAITING))) > 1
+
+    fact, batch = fact_with([line(id="b", created_at=None, item_price=5.0)], "r1", "late")
+    fact.apply(batch, 3)
+    fact.admit_waiting()
+    assert rows(fact.read(), "transaction_id", "item_price", "first_batch", "last_batch") == [
+        ("a", 2.0, 1, 2),
+        ("b", 5.0, 1, 3),
+        *[(f"w{at}", 2.0, 1, 1) for at in range(8)],
+    ]
+    assert fact.table.read_within(WAITING).isEmpty()
+
+
 def test_a_mirror_reads_no_file_twice_unless_old_ones_change(spark, tmp_path):
     sources, read = Sources(spark, str(tmp_path)), []
     table, folder = Warehouse(spark).bucketed("t", ["receipt_id"]), sources.path("raw_receipts")
@@ -77,7 +105,7 @@ def test_a_mirror_reads_no_file_twice_unless_old_ones_change(spark, tmp_path):
     [
         (jobs.stream_panelist_activity, 4),
         (jobs.stream_daily_category_store, 4),
-        (jobs.stream_fact_upsert, 2),
+        (jobs.stream_fact_upsert, 3),
     ],
 )
 def test_a_batch_of_one_receipt_opens_only_its_own_buckets(

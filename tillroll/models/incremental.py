@@ -30,11 +30,12 @@ class IncrementalFact:
     correction must not change, and has a `user_key` while it belongs in the fact. A product line
     whose receipt or panelist is still missing is also listed under `WAITING`. A batch's rows and
     its number are committed together, so after a stop the table resumes at `last_batch() + 1`
-    with nothing lost or doubled.
+    with nothing lost or doubled. Large months are split into hash buckets, so a small batch neither
+    reads nor compacts the whole of its month.
     """
 
     def __init__(self, warehouse: Warehouse, sources: Sources):
-        self.table = warehouse.keyed(TABLE, [KEY, "filed_under"], F.col("filed_under"))
+        self.table = warehouse.bucketed(TABLE, [KEY, "filed_under"], [KEY], F.col("filed_under"))
         self.admission = Admission(warehouse, TABLE, sources)
 
     def last_batch(self) -> int | None:
@@ -67,7 +68,7 @@ class IncrementalFact:
     def admit_waiting(self) -> None:
         """Add the waiting lines whose receipt has been completed and whose panelist is known."""
         if self.table.exists():
-            waiting = self.table.read([WAITING]).drop("user_key")
+            waiting = self.table.read_within(WAITING).drop("user_key")
             waiting = waiting.withColumn("filed_under", _creation_month())
             admitted = checkpoint(self._judged(waiting).dropna(subset="user_key"))
             if not admitted.isEmpty():

@@ -22,6 +22,8 @@ class BucketedTable(KeyedTable):
     It starts as one bucket. Whenever a bucket outgrows `BUCKET_BYTES`, the whole table is written
     anew, in one step, into at least four times as many. What a lookup opens therefore grows with
     its keys and not with the table. With `within`, each such partition has buckets of its own.
+    Until it first splits it is laid out like a keyed table with those partitions, so one that has
+    grown large can simply be opened as a bucketed one.
     """
 
     def __init__(
@@ -40,21 +42,29 @@ class BucketedTable(KeyedTable):
         oldest = next(iter(self._in_force()), "")
         return _buckets_of(oldest) or 1
 
+    def read_within(self, partition: str) -> DataFrame:
+        """The current rows in all buckets of one partition."""
+        return self.read([partition, *(f"{partition}_{at}" for at in range(self.buckets()))])
+
     def _in_force(self) -> list[str]:
         merges = super()._in_force()
         rewrites = [at for at, merge in enumerate(merges) if _buckets_of(merge)]
         return merges[max(rewrites, default=0) :]
 
     def _partitioning(self, buckets: int | None = None) -> Column:
-        bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets or self.buckets()))
-        within = [] if self.partition is None else [self.partition]
-        return F.concat_ws("_", *within, bucket.cast("string"))
+        buckets = buckets or self.buckets()
+        bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)).cast("string")
+        if self.partition is None:
+            return bucket
+        return self.partition if buckets == 1 else F.concat_ws("_", self.partition, bucket)
 
     def _tidy(self, touched: dict[str, list[str]]) -> None:
-        # Buckets are even, so one of each partition stands for the others.
-        samples = {name.rpartition("_")[0]: history for name, history in touched.items()}.values()
+        buckets, samples = self.buckets(), touched.values()
+        if buckets > 1:
+            # Buckets are even, so one of each partition stands for the others.
+            samples = {name.rpartition("_")[0]: touched[name] for name in touched}.values()
         sizes = [sum(files.total_size(self.spark, at) for at in history) for history in samples]
-        overflow, buckets = max(sizes, default=0) / BUCKET_BYTES, self.buckets()
+        overflow = max(sizes, default=0) / BUCKET_BYTES
         if overflow <= 1 or buckets >= MAX_BUCKETS:
             super()._tidy(touched)
         else:
