@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import plain_words
 from tillroll.models import staging
+from tillroll.operators import voting
 from tillroll.operators.aggregates import with_group_totals
 from tillroll.operators.joins import spread
-from tillroll.storage.scratch import checkpoint
+from tillroll.storage.scratch import as_table, checkpoint
 
 TEXTS = ["normalized_name", "normalized_brand", "item_name"]
 # Tills shorten words to about this many letters.
@@ -113,17 +114,12 @@ def predict(lines: DataFrame, model: DataFrame) -> DataFrame:
 
     Lines with the same texts are scored once. The category is null only for an untrained model.
     """
-    winners = (
-        _clues(lines.select(*TEXTS).distinct(), "text_key")
-        .join(model, "clue")
-        .groupBy("text_key", "category")
-        .agg(F.sum("vote").alias("votes"))
-        .groupBy("text_key")
-        .agg(
-            _leader("votes").alias("predicted_category"),
-            # One clue's worth of abstention keeps scant evidence from looking certain.
-            (F.max("votes") / (F.sum("votes") + FULL_VOTE)).alias("confidence"),
-        )
+    clues = _clues(as_table(lines.select(*TEXTS).distinct()), "text_key")
+    winners = voting.winners(clues, model.where(F.col("clue") != FALLBACK_CLUE), "text_key").select(
+        "text_key",
+        F.col("category").alias("predicted_category"),
+        # One clue's worth of abstention keeps scant evidence from looking certain.
+        (F.col("votes") / (F.col("all_votes") + FULL_VOTE)).alias("confidence"),
     )
     commonest = model.where(F.col("clue") == FALLBACK_CLUE).select("category").scalar()
     return (
