@@ -1,14 +1,38 @@
 """Jobs shuffle and write no more copies of the lines than they need. All ids are made up."""
 
 from collections import Counter, defaultdict
+from hashlib import sha512
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows
+from tests.compare import rows, settings
+from tests.inputs import line, receipt, write_inputs
 from tillroll.learning import line_categories
-from tillroll.operators import voting
+from tillroll.models.incremental import IncrementalFact
+from tillroll.operators import sieve, voting
+from tillroll.operators.joins import join_null_safe
+from tillroll.sources.tables import Sources
+from tillroll.storage import bucketed_table
+from tillroll.storage.warehouse import Warehouse
+
+LINES = 4_000
+# The lines' ids are so long that each shuffle of them takes at least this many bytes.
+ONE_COPY = LINES * 128
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@pytest.fixture(scope="module")
+def source(tmp_path_factory) -> str:
+    """Lines on 50 receipts, of which one is pending and one is missing."""
+    lines = [
+        line(id=sha512(b"%d" % n).hexdigest(), receipt_id=f"r{n % 50}", user_id=f"u{n % 10}")
+        for n in range(LINES)
+    ]
+    receipts = [receipt(id="r1", status="PENDING"), *(receipt(id=f"r{n}") for n in range(2, 50))]
+    folder = tmp_path_factory.mktemp("inputs")
+    return write_inputs(folder, raw_transactions=lines, raw_receipts=receipts)
 
 
 @pytest.fixture
@@ -63,3 +87,27 @@ def test_a_word_seen_in_every_category_does_not_multiply_the_texts(spark, shuffl
     scored = line_categories.predict(lines, line_categories.train(lines))
     assert scored.where(F.col("predicted_category") == F.col("given_category")).count() == 2_000
     assert shuffled() < 4_000_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_crowded_sieve_changes_no_join(spark, monkeypatch, how):
+    monkeypatch.setattr(sieve, "SLOT_BITS", 7)
+    many = spark.range(400).selectExpr("nullif(id % 200, 5) AS key", "id")
+    few = spark.range(30).selectExpr("int(nullif(id % 20, 7)) AS key", "id AS other")
+    expected = rows(join_null_safe(many, few, ["key"], how))
+    assert rows(sieve.join_few(many, few, ["key"], how)) == expected
+
+
+def test_merging_shuffles_a_batch_once_and_the_stored_lines_never(
+    spark, source, target, monkeypatch, shuffled
+):
+    sources = Sources(spark, source)
+    fact, lines = IncrementalFact(Warehouse(spark, target), sources), sources["raw_transactions"]
+    with settings(spark, NO_BROADCAST):
+        fact.apply(lines, 1)
+        assert shuffled() < 2 * ONE_COPY
+        monkeypatch.setattr(bucketed_table, "BUCKET_BYTES", 200_000)
+        fact.apply(lines.where("receipt_id = 'r7'"), 2)
+        so_far = shuffled()
+        assert rows(fact.read().groupBy("last_batch").count()) == [(1, 3_760), (2, 80)]
+        assert shuffled() - so_far < ONE_COPY / 2

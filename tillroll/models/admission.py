@@ -18,6 +18,7 @@ LOOKUPS = {
     "raw_receipts": ("receipt_id", staging.completed_receipt_ids),
     "raw_users": ("user_id", facts.user_keys),
 }
+LINE_IDS = [key for key, _ in LOOKUPS.values()]
 
 
 class Admission:
@@ -32,17 +33,25 @@ class Admission:
 
     def look_up(self, lines: DataFrame) -> list[DataFrame]:
         """Of the receipts and panelists on these lines, the completed ones and the known ones."""
-        ids = as_table(lines.select("receipt_id", "user_id").distinct())
+        return self._found(as_table(lines.select(*LINE_IDS).distinct()))
 
-        def found_in(table: str) -> DataFrame:
-            (key, kept), stored = LOOKUPS[table], self.tables[table]
-            mirror(stored, self.sources.path(table), lambda at: kept(self.sources[table].where(at)))
-            return stored.lookup(ids.select(key).distinct())
-
-        return run_concurrently(self.sources.spark, found_in, LOOKUPS)
+    def refused(self, lines: DataFrame) -> DataFrame:
+        """The distinct `LINE_IDS` whose receipt is not completed or whose panelist is unknown."""
+        ids = as_table(lines.select(*LINE_IDS).distinct())
+        completed, users = self._found(ids)
+        unfinished = ids.join(completed, "receipt_id", "left_anti")
+        return as_table(unfinished.unionByName(ids.join(users, "user_id", "left_anti")).distinct())
 
     def fact_rows(self, raw_lines: DataFrame) -> DataFrame:
         """The rows that a batch of raw lines adds to the fact."""
         completed, users = self.look_up(raw_lines)
         lines = staging.product_lines(raw_lines)
         return facts.as_fact(lines.join(completed, "receipt_id").join(users, "user_id"))
+
+    def _found(self, ids: DataFrame) -> list[DataFrame]:
+        def found_in(table: str) -> DataFrame:
+            (key, kept), stored = LOOKUPS[table], self.tables[table]
+            mirror(stored, self.sources.path(table), lambda at: kept(self.sources[table].where(at)))
+            return stored.lookup(ids.select(key).distinct())
+
+        return run_concurrently(self.sources.spark, found_in, LOOKUPS)

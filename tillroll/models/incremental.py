@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import calendar_month
 from tillroll.functions.numbers import or_false
 from tillroll.models import facts, staging
-from tillroll.models.admission import Admission
-from tillroll.operators.joins import per_key
+from tillroll.models.admission import LINE_IDS, Admission
+from tillroll.models.dimensions import user_key
+from tillroll.operators import sieve
 from tillroll.operators.ranking import first_per_group
 from tillroll.sources.tables import Sources
 from tillroll.storage.keyed_table import REMOVED
-from tillroll.storage.scratch import checkpoint
+from tillroll.storage.scratch import as_table, checkpoint
 from tillroll.storage.warehouse import Warehouse
 
 TABLE = "fact_transactions_current"
@@ -51,7 +52,9 @@ class IncrementalFact:
         """
         if self.table.has_applied(batch_no):
             return
-        latest = first_per_group(raw_lines, ["id"], [F.desc("updated_at"), *raw_lines.columns])
+        single, versions = sieve.split_repeats(raw_lines, ["id"])
+        newest = first_per_group(versions, ["id"], [F.desc("updated_at"), *raw_lines.columns])
+        latest = single.union(as_table(newest))
         lines = staging.clean_lines(latest, F.col("updated_at")).withColumns(
             {
                 "filed_under": _creation_month(),
@@ -60,9 +63,8 @@ class IncrementalFact:
                 "is_waiting": F.lit(False),
             }
         )
-        lines = checkpoint(lines)
         if self.table.exists():
-            lines = checkpoint(self._superseding(lines))
+            lines = as_table(self._superseding(lines))
         self._store(self._judged(lines), batch_no)
 
     def admit_waiting(self) -> None:
@@ -96,8 +98,9 @@ class IncrementalFact:
         """The lines that are no older than their stored version, with what that one recorded."""
         recorded = ["first_batch", "is_waiting"]
         old = F.struct("updated_at", *recorded).alias("old")
+        stored = as_table(self.table.lookup(lines).select(KEY, old))
         return (
-            lines.join(self.table.lookup(lines).select(KEY, old), KEY, "left")
+            sieve.join_few(lines, stored, [KEY], "left")
             .where(F.isnull("old.updated_at") | (F.col("updated_at") >= F.col("old.updated_at")))
             .withColumns({name: F.coalesce(f"old.{name}", name) for name in recorded})
             .drop("old")
@@ -110,13 +113,11 @@ class IncrementalFact:
 
     def _with_user_key(self, lines: DataFrame) -> DataFrame:
         """Add `user_key`, which is null unless the receipt is completed and the panelist known."""
-        completed, users = self.admission.look_up(lines)
-        completed = per_key(completed, "receipt_id", F.lit(True).alias("is_completed"))
+        refused = self.admission.refused(lines).withColumn("is_refused", F.lit(True))
         return (
-            lines.join(completed, "receipt_id", "left")
-            .join(per_key(users, "user_id", F.max("user_key").alias("user_key")), "user_id", "left")
-            .withColumn("user_key", F.when(F.col("is_completed"), F.col("user_key")))
-            .drop("is_completed")
+            sieve.join_few(lines, refused, LINE_IDS, "left")
+            .withColumn("user_key", F.when(F.isnull("is_refused"), user_key("user_id")))
+            .drop("is_refused")
         )
 
     def _store(self, judged: DataFrame, batch_no: int | None = None) -> None:

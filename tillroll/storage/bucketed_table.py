@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero
+from tillroll.operators import sieve
 from tillroll.storage import files
 from tillroll.storage.keyed_table import KeyedTable
 
@@ -46,6 +47,12 @@ class BucketedTable(KeyedTable):
         """The current rows in all buckets of one partition."""
         return self.read([partition, *(f"{partition}_{at}" for at in range(self.buckets()))])
 
+    def _filtered(self, stored: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+        if self.buckets() == 1:
+            return super()._filtered(stored, keyed, how)
+        # A table that has split is too large to be shuffled for the keys of a few batches.
+        return sieve.join_few(stored, keyed.select(*self.keys), self.keys, how)
+
     def _in_force(self) -> list[str]:
         merges = super()._in_force()
         rewrites = [at for at, merge in enumerate(merges) if _buckets_of(merge)]

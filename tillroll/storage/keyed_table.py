@@ -104,7 +104,7 @@ class KeyedTable:
             return empty_like(rows)
         partition = self._partitioning()
         wanted = None if partition is None else partitions_of(rows, partition)
-        return join_null_safe(self.read(wanted), rows.select(*self.keys), self.keys, "left_semi")
+        return self._filtered(self.read(wanted), rows, "left_semi")
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the whole table, or of some partitions."""
@@ -116,10 +116,14 @@ class KeyedTable:
         rows = reader.parquet(*[history[0] for history in histories])
         if later := [folder for history in histories for folder in history[1:]]:
             changes = reader.parquet(*later)
-            untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
+            untouched = self._filtered(rows, changes, "left_anti")
             rows = untouched.union(first_per_group(changes, self.keys, [F.desc("_number")]))
         return rows.where(~F.col(REMOVED)).drop(REMOVED, "_number")
 
+    def _filtered(self, stored: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+        """The stored rows with the keys of `keyed`, or those without them."""
+        return join_null_safe(stored, keyed.select(*self.keys), self.keys, how)
+
     def _partitioning(self) -> Column | None:
         return self.partition
 
