@@ -4,18 +4,21 @@ from collections import Counter, defaultdict
 from hashlib import sha512
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows, settings
+from tests.compare import assert_matches_sql, rows, settings
 from tests.inputs import line, receipt, write_inputs
 from tillroll.learning import line_categories
-from tillroll.models.incremental import IncrementalFact
+from tillroll.models.incremental import TABLE, IncrementalFact
 from tillroll.operators import sieve, voting
 from tillroll.operators.joins import join_null_safe
 from tillroll.sources.tables import Sources
+from tillroll.sql_definitions import definition
 from tillroll.storage import bucketed_table
 from tillroll.storage.warehouse import Warehouse
+from tillroll.streaming.jobs import stream_fact_upsert
 
 LINES = 4_000
 # The lines' ids are so long that each shuffle of them takes at least this many bytes.
@@ -111,3 +114,12 @@ def test_merging_shuffles_a_batch_once_and_the_stored_lines_never(
         so_far = shuffled()
         assert rows(fact.read().groupBy("last_batch").count()) == [(1, 3_760), (2, 80)]
         assert shuffled() - so_far < ONE_COPY / 2
+
+
+def test_a_large_batch_is_written_straight_into_its_buckets(spark, source, target, monkeypatch):
+    monkeypatch.setattr(bucketed_table, "BUCKET_BYTES", 200_000)
+    fact = stream_fact_upsert(spark, source, target)
+    assert_matches_sql(fact, source, definition("stream_fact_upsert"))
+    written = list(Path(target, TABLE).glob("*/partition=2026*/*.parquet"))
+    assert len({file.parent.name for file in written}) >= 4
+    assert sum(pq.read_metadata(file).num_rows for file in written) == LINES

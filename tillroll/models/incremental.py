@@ -18,6 +18,8 @@ from tillroll.storage.warehouse import Warehouse
 TABLE = "fact_transactions_current"
 KEY = "transaction_id"
 WAITING = "waiting"
+# About what a stored line takes, for choosing the buckets before a batch is written.
+LINE_BYTES = 80
 
 
 def _creation_month() -> Column:
@@ -65,7 +67,10 @@ class IncrementalFact:
         )
         if self.table.exists():
             lines = as_table(self._superseding(lines))
-        self._store(self._judged(lines), batch_no)
+        months = lines.groupBy("filed_under").count().collect()
+        changes = self._filed(self._judged(lines))
+        self.table.make_room(changes, LINE_BYTES * max((size for _, size in months), default=0))
+        self.table.merge(changes, batch_no)
 
     def admit_waiting(self) -> None:
         """Add the waiting lines whose receipt has been completed and whose panelist is known."""
@@ -74,7 +79,7 @@ class IncrementalFact:
             waiting = waiting.withColumn("filed_under", _creation_month())
             admitted = checkpoint(self._judged(waiting).dropna(subset="user_key"))
             if not admitted.isEmpty():
-                self._store(admitted)
+                self.table.merge(self._filed(admitted))
 
     def withdraw_lapsed(self) -> None:
         """Make lines wait again whose receipt is no longer completed or whose panelist is gone.
@@ -87,7 +92,8 @@ class IncrementalFact:
             lapsed = checkpoint(self._with_user_key(ids).where(F.isnull("user_key")))
             if not lapsed.isEmpty():
                 nobody = F.lit(None).cast("string")
-                self._store(self.table.lookup(lapsed).withColumn("user_key", nobody))
+                withdrawn = self.table.lookup(lapsed).withColumn("user_key", nobody)
+                self.table.merge(self._filed(withdrawn))
 
     def read(self) -> DataFrame:
         """The current fact rows, with the batches that brought each line and its latest version."""
@@ -120,10 +126,10 @@ class IncrementalFact:
             .drop("is_refused")
         )
 
-    def _store(self, judged: DataFrame, batch_no: int | None = None) -> None:
-        """Merge the lines, and enter or strike out their rows under `WAITING`."""
+    def _filed(self, judged: DataFrame) -> DataFrame:
+        """The changes that store the lines, and enter or strike out their rows under `WAITING`."""
         waits = or_false(staging.is_product_line()) & F.isnull("user_key")
         both = F.when(waits | F.col("is_waiting"), F.array("filed_under", F.lit(WAITING)))
         filed = judged.withColumn("filed_under", F.explode(both.otherwise(F.array("filed_under"))))
         struck_out = F.col("filed_under").eqNullSafe(WAITING) & ~waits
-        self.table.merge(filed.withColumns({"is_waiting": waits, REMOVED: struck_out}), batch_no)
+        return filed.withColumns({"is_waiting": waits, REMOVED: struck_out})

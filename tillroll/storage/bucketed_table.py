@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero
 from tillroll.operators import sieve
+from tillroll.operators.joins import empty_like
 from tillroll.storage import files
 from tillroll.storage.keyed_table import KeyedTable
 
@@ -47,6 +48,19 @@ class BucketedTable(KeyedTable):
         """The current rows in all buckets of one partition."""
         return self.read([partition, *(f"{partition}_{at}" for at in range(self.buckets()))])
 
+    def make_room(self, changes: DataFrame, partition_bytes: int) -> None:
+        """Split ahead of merging `changes`, if they add about so many bytes to some partition.
+
+        A large batch is then written once, instead of being written and at once split.
+        """
+        overflow = partition_bytes / self.buckets() / BUCKET_BYTES
+        if overflow > 1 and self.buckets() < MAX_BUCKETS:
+            self._split(self.read() if self.exists() else empty_like(changes), overflow)
+
+    def _split(self, rows: DataFrame, overflow: float) -> None:
+        buckets = min(self.buckets() * 2 ** math.ceil(math.log2(2 * overflow)), MAX_BUCKETS)
+        self._write(f"buckets-{buckets}", rows, self._partitioning(buckets))
+
     def _filtered(self, stored: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
         if self.buckets() == 1:
             return super()._filtered(stored, keyed, how)
@@ -75,8 +89,7 @@ class BucketedTable(KeyedTable):
         if overflow <= 1 or buckets >= MAX_BUCKETS:
             super()._tidy(touched)
         else:
-            buckets = min(buckets * 2 ** math.ceil(math.log2(2 * overflow)), MAX_BUCKETS)
-            self._write(f"buckets-{buckets}", self.read(), self._partitioning(buckets))
+            self._split(self.read(), overflow)
 
 
 def _buckets_of(merge: str) -> int | None:
