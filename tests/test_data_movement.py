@@ -12,6 +12,7 @@ from tests.compare import assert_matches_sql, rows, settings
 from tests.inputs import line, receipt, write_inputs
 from tillroll.learning import line_categories
 from tillroll.models.incremental import TABLE, IncrementalFact
+from tillroll.models.panel import Panel
 from tillroll.operators import sieve, voting
 from tillroll.operators.joins import join_null_safe
 from tillroll.sources.tables import Sources
@@ -123,3 +124,25 @@ def test_a_large_batch_is_written_straight_into_its_buckets(spark, source, targe
     written = list(Path(target, TABLE).glob("*/partition=2026*/*.parquet"))
     assert len({file.parent.name for file in written}) >= 4
     assert sum(pq.read_metadata(file).num_rows for file in written) == LINES
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_missing_repeated_null_and_unusual_keys_are_joined_exactly(spark, monkeypatch, how):
+    monkeypatch.setattr(sieve, "SMALL_LOOKUP_ROWS", 0)
+    many = spark.range(400).selectExpr("id", "nullif(id % 200, 50) AS key")
+    lookup = spark.range(190).selectExpr(
+        "nullif(id % 180, 70) AS key", "CASE WHEN id != 90 THEN id % 40 != 3 END AS is_fine"
+    )
+    usual = {} if how == "left_semi" else {"is_fine": F.lit(True)}
+    expected = rows(many.join(lookup, "key", how))
+    assert rows(sieve.join_usual(many, lookup, "key", how, **usual)) == expected
+
+
+def test_lines_are_not_shuffled_to_meet_their_receipts_and_panelists(
+    spark, source, monkeypatch, shuffled
+):
+    monkeypatch.setattr(sieve, "SMALL_LOOKUP_ROWS", 0)
+    with settings(spark, NO_BROADCAST):
+        fact = Panel.open(spark, source).fact_transactions
+        assert_matches_sql(fact, source, definition("fact_transactions"))
+    assert shuffled() < ONE_COPY / 2

@@ -16,6 +16,7 @@ from tillroll.functions.dates import calendar_month
 from tillroll.functions.numbers import or_false
 from tillroll.functions.text import non_empty, or_empty
 from tillroll.models.dimensions import UNIT_WEIGHT, user_key
+from tillroll.operators import sieve
 
 CALENDAR_ATTRIBUTES = (
     "year_month",
@@ -38,7 +39,8 @@ def user_keys(raw_users: DataFrame) -> DataFrame:
 
 def transactions(staged_lines: DataFrame, raw_users: DataFrame) -> DataFrame:
     """One row per staged line of a known panelist, under the surrogate key."""
-    return as_fact(staged_lines.join(user_keys(raw_users), "user_id"))
+    known, own_key = user_keys(raw_users), user_key("user_id")
+    return as_fact(sieve.join_usual(staged_lines, known, "user_id", "inner", user_key=own_key))
 
 
 def as_fact(keyed_lines: DataFrame, *carried: str) -> DataFrame:

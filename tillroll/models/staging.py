@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_false
 from tillroll.functions.text import non_empty, trimmed
+from tillroll.operators import sieve
 from tillroll.operators.aggregates import typical_values
 from tillroll.operators.ranking import first_per_group
 
@@ -87,9 +88,8 @@ def completed_receipt_ids(raw_receipts: DataFrame) -> DataFrame:
 
 def of_completed_receipts(lines: DataFrame, raw_receipts: DataFrame) -> DataFrame:
     """The lines whose receipt exists and is completed."""
-    return lines.join(completed_receipt_ids(raw_receipts), "receipt_id", "left_semi").select(
-        *lines.columns
-    )
+    completed = completed_receipt_ids(raw_receipts)
+    return sieve.join_usual(lines, completed, "receipt_id", "left_semi").select(*lines.columns)
 
 
 def transactions(raw_lines: DataFrame, raw_receipts: DataFrame, *carried: Column) -> DataFrame:

@@ -17,6 +17,8 @@ from tillroll.storage.scratch import as_table
 
 # The bitmap has two to the power of this many bits, in at most 524,288 words.
 SLOT_BITS = 25
+# A lookup of up to so many ids takes a few megabytes, which Spark broadcasts by itself.
+SMALL_LOOKUP_ROWS = 100_000
 
 
 def _digest(keys: list[str]) -> Column:
@@ -51,3 +53,22 @@ def join_few(rows: DataFrame, few: DataFrame, keys: list[str], how: str) -> Data
     if how in ("inner", "left_semi"):
         return joined
     return passed.unionByName(joined, allowMissingColumns=True)
+
+
+def join_usual(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, **usual: Column
+) -> DataFrame:
+    """An inner, left or left_semi join in which most rows have one match, with the `usual` values.
+
+    `usual` gives each other column of `lookup` as a constant or in terms of the key. The distinct
+    keys are compared first, and only rows with no match, several or an unusual one are joined.
+    """
+    if lookup.limit(SMALL_LOOKUP_ROWS + 1).count() <= SMALL_LOOKUP_ROWS:
+        return rows.join(lookup, key, how)
+    is_usual = F.count("*") == 1
+    for name, value in usual.items():
+        is_usual &= F.bool_and(F.col(name).eqNullSafe(value))
+    usual_keys = lookup.groupBy(key).agg(is_usual.alias("_is_usual")).where("_is_usual")
+    exceptions = rows.select(key).distinct().join(usual_keys.hint("merge"), key, "left")
+    passed, caught = split(rows, exceptions.where(F.isnull("_is_usual")), [key])
+    return caught.join(lookup, key, how).unionByName(passed.withColumns(usual))
