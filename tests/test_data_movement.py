@@ -15,6 +15,7 @@ from tillroll.models.incremental import TABLE, IncrementalFact
 from tillroll.models.panel import Panel
 from tillroll.operators import sieve, voting
 from tillroll.operators.joins import join_null_safe
+from tillroll.quality import jobs as quality
 from tillroll.sources.tables import Sources
 from tillroll.sql_definitions import definition
 from tillroll.storage import bucketed_table
@@ -146,3 +147,13 @@ def test_lines_are_not_shuffled_to_meet_their_receipts_and_panelists(
         fact = Panel.open(spark, source).fact_transactions
         assert_matches_sql(fact, source, definition("fact_transactions"))
     assert shuffled() < ONE_COPY / 2
+
+
+def test_the_audit_shuffles_only_lines_with_a_doubtful_receipt(
+    spark, source, monkeypatch, shuffled
+):
+    monkeypatch.setattr(sieve, "SMALL_LOOKUP_ROWS", 0)
+    with settings(spark, NO_BROADCAST):
+        audit = quality.line_exclusion_audit(spark, source)
+        assert_matches_sql(audit, source, definition("line_exclusion_audit"))
+    assert shuffled() < ONE_COPY / 2

@@ -12,6 +12,7 @@ from tillroll.functions.numbers import exact, or_false, or_zero, percent
 from tillroll.functions.text import non_empty
 from tillroll.models import staging
 from tillroll.models.measures import spend, spend_on
+from tillroll.operators import sieve
 
 KEPT = "kept"
 # A printed total may differ from the sum of its lines by this much through rounding.
@@ -77,7 +78,8 @@ def line_outcomes(raw_lines: DataFrame, raw_receipts: DataFrame, raw_users: Data
         .otherwise(KEPT)
     )
     lines = staging.clean_lines(raw_lines)
-    judged = lines.join(receipts, "receipt_id", "left").join(users, "user_id", "left")
+    judged = sieve.join_usual(lines, receipts, "receipt_id", "left", completed=F.lit(True))
+    judged = sieve.join_usual(judged, users, "user_id", "left", known_user=F.lit(True))
     return judged.select(*lines.columns, outcome.alias("outcome"))
 
 
