@@ -15,6 +15,7 @@ from tillroll.models.incremental import TABLE, IncrementalFact
 from tillroll.models.panel import Panel
 from tillroll.operators import sieve, voting
 from tillroll.operators.joins import join_null_safe
+from tillroll.quality import data_tests
 from tillroll.quality import jobs as quality
 from tillroll.sources.tables import Sources
 from tillroll.sql_definitions import definition
@@ -157,3 +158,11 @@ def test_the_audit_shuffles_only_lines_with_a_doubtful_receipt(
         audit = quality.line_exclusion_audit(spark, source)
         assert_matches_sql(audit, source, definition("line_exclusion_audit"))
     assert shuffled() < ONE_COPY / 2
+
+
+def test_repeated_keys_are_traced_without_shuffling_the_others(spark, source, shuffled):
+    lines = Sources(spark, source)["raw_transactions"]
+    tables = {"lines": lines.union(lines.where("receipt_id = 'r7'"))}
+    failing = data_tests.failures_by_row("lines", [data_tests.unique("lines", "id")], tables.get)
+    assert rows(failing, "test", "receipt_id") == [("lines.id.unique", "r7")] * 160
+    assert shuffled() < ONE_COPY / 2

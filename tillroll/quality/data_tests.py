@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero
+from tillroll.operators import sieve
 from tillroll.storage.scratch import as_table
 
 Tables = Callable[[str], DataFrame]
@@ -178,7 +179,8 @@ def failures_by_row(model: str, tests: Sequence[DataTest], tables: Tables) -> Da
             rows = _with_match(rows, test.column, tables(parent).select(column).distinct(), match)
             fails &= F.isnull(match)
         elif test.counts == "repeated_values":
-            counts = tables(model).where(test.applies_to).groupBy(test.column).count()
+            _, doubted = sieve.split_repeats(tables(model).where(test.applies_to), [test.column])
+            counts = doubted.groupBy(test.column).count()
             repeated = counts.where(F.col("count") > 1).select(test.column)
             rows = _with_match(rows, test.column, repeated, match)
             fails &= F.isnotnull(match)

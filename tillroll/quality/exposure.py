@@ -14,6 +14,7 @@ from tillroll.functions.numbers import or_zero
 from tillroll.models.marts import PERFORMANCE_KEY
 from tillroll.models.measures import is_branded, spend
 from tillroll.models.panel import FACT, Panel
+from tillroll.operators import sieve
 from tillroll.quality.data_tests import failures_by_row
 from tillroll.quality.warehouse_tests import declared_tests
 from tillroll.storage.scratch import as_table
@@ -36,7 +37,8 @@ def of_clients(failing: DataFrame, purchases: DataFrame, subscriptions: DataFram
 
     Unbranded lines have no cell and are not counted, though they bear on shares and panel sizes.
     """
-    reaching = purchases.where(is_branded()).join(failing.drop("receipt_id"), "transaction_id")
+    _, doubted = sieve.split(purchases.where(is_branded()), failing, ["transaction_id"])
+    reaching = doubted.join(failing.drop("receipt_id"), "transaction_id")
     cells = reaching.groupBy("test", *PERFORMANCE_KEY).agg(
         F.count("*").alias("lines"), or_zero(spend()).alias("spend")
     )
