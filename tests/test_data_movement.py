@@ -20,6 +20,7 @@ from tillroll.quality import jobs as quality
 from tillroll.sources.tables import Sources
 from tillroll.sql_definitions import definition
 from tillroll.storage import bucketed_table
+from tillroll.storage.files import file_size
 from tillroll.storage.warehouse import Warehouse
 from tillroll.streaming.jobs import stream_fact_upsert
 
@@ -166,3 +167,9 @@ def test_repeated_keys_are_traced_without_shuffling_the_others(spark, source, sh
     failing = data_tests.failures_by_row("lines", [data_tests.unique("lines", "id")], tables.get)
     assert rows(failing, "test", "receipt_id") == [("lines.id.unique", "r7")] * 160
     assert shuffled() < ONE_COPY / 2
+
+
+def test_a_build_stores_the_lines_in_fewer_bytes_than_their_ids_have(spark, source, target):
+    panel = Panel.open(spark, source).share_staged_lines()
+    for table in panel.stg_transactions, panel.store("fact_transactions", Warehouse(spark, target)):
+        assert 0 < sum(file_size(spark, file) for file in table.inputFiles()) < 0.7 * ONE_COPY

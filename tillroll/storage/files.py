@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Whatever the cluster's defaults, a finished write leaves the marker that `is_complete` looks for.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Hexadecimal ids are most of a table's bytes. Zstandard halves them, and Snappy cannot.
+PARQUET_OPTIONS = {**WRITE_OPTIONS, "compression": "zstd"}
 
 
 def _locate(spark: SparkSession, path: str):

@@ -165,7 +165,7 @@ class KeyedTable:
             rows = rows.hint("rebalance", "partition")
         merge = f"{self.folder}/{number:08d}-{kind}"
         with files.replacing(self.spark, merge) as folder:
-            rows.write.options(**files.WRITE_OPTIONS).parquet(folder, partitionBy="partition")
+            rows.write.options(**files.PARQUET_OPTIONS).parquet(folder, partitionBy="partition")
         return merge
 
 

@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import is_local, run_concurrently
+from tillroll.storage.files import PARQUET_OPTIONS
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,7 +43,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def as_table(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet, of which each reader takes only the columns it needs."""
     folder = new_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

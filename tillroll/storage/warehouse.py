@@ -52,7 +52,7 @@ class Warehouse:
         elif partition_by:
             laid_out = rows.hint("rebalance", partition_by)
         with files.replacing(self.spark, self.path(name)) as folder:
-            laid_out.write.options(**files.WRITE_OPTIONS).parquet(folder, partitionBy=partitions)
+            laid_out.write.options(**files.PARQUET_OPTIONS).parquet(folder, partitionBy=partitions)
         return self.read(name, rows.schema)
 
     def replace_unless_empty(self, name: str, rows: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table, creating it if needed."""
         files.finish_replacing(self.spark, self.path(name))
-        rows.write.options(**files.WRITE_OPTIONS).parquet(self.path(name), mode="append")
+        rows.write.options(**files.PARQUET_OPTIONS).parquet(self.path(name), mode="append")
 
     def keyed(self, name: str, keys: list[str], partition: Column | None = None) -> KeyedTable:
         """The table of that name that is changed by merging rows on `keys`."""
