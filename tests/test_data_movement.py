@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, rows, settings
 from tests.inputs import line, receipt, write_inputs
 from tillroll.learning import line_categories
+from tillroll.models import marts
 from tillroll.models.incremental import TABLE, IncrementalFact
 from tillroll.models.panel import Panel
 from tillroll.operators import sieve, voting
@@ -28,6 +29,7 @@ LINES = 4_000
 # The lines' ids are so long that each shuffle of them takes at least this many bytes.
 ONE_COPY = LINES * 128
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
 
 
 @pytest.fixture(scope="module")
@@ -173,3 +175,20 @@ def test_a_build_stores_the_lines_in_fewer_bytes_than_their_ids_have(spark, sour
     panel = Panel.open(spark, source).share_staged_lines()
     for table in panel.stg_transactions, panel.store("fact_transactions", Warehouse(spark, target)):
         assert 0 < sum(file_size(spark, file) for file in table.inputFiles()) < 0.7 * ONE_COPY
+
+
+def test_the_daily_mart_does_not_shuffle_lines_by_category(spark, source, shuffled):
+    panel = Panel.open(spark, source)
+    fact = spark.range(200_000, numPartitions=2).selectExpr(
+        "DATE '2026-03-10' AS date_key",
+        *[f"'any' AS {name}" for name in ("store_name", "user_key", "receipt_id")],
+        *[f"string(id % 3) AS {name}" for name in ("granular_category", "parent_category")],
+        *[f"sqrt(id) AS {name}" for name in ("item_price", "unit_price", "health_score")],
+        "1 AS quantity",
+        "false AS is_premium",
+    )
+    lookups = panel.dim_time, panel.sources["store_lookup"], panel.dim_category
+    with settings(spark, SMALL_BROADCASTS):
+        mart = marts.daily_category_store(fact, *lookups)
+        assert sum(row.total_transactions for row in mart.collect()) == 200_000
+    assert shuffled() < 200_000

@@ -131,7 +131,9 @@ def daily_category_store(
     labels, heading = ["parent_category", "granular_category"], ["parent_category", "group_name"]
     categories = as_table(facts.with_category_group(fact.select(*labels).distinct(), dim_category))
     slots = bitmaps.dense_ids(categories.select(*heading), "slot")
-    lines = fact.join(join_null_safe(categories, slots, heading).drop("group_name"), labels)
+    # Stored numbers have a known size, so the lines are not shuffled to meet a few of them.
+    numbered = as_table(join_null_safe(categories, slots, heading).drop("group_name"))
+    lines = fact.join(numbered, labels)
 
     visit, cell = ["date_key", "store_name"], ["date_key", "store_name", "slot"]
     cells = lines.groupBy(*cell).agg(
