@@ -1,5 +1,6 @@
 """Jobs shuffle and write no more copies of the lines than they need. All ids are made up."""
 
+import re
 from collections import Counter, defaultdict
 from hashlib import sha512
 from pathlib import Path
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, rows, settings
 from tests.inputs import line, receipt, write_inputs
 from tillroll.learning import line_categories
-from tillroll.models import marts
+from tillroll.models import intermediate, marts
 from tillroll.models.incremental import TABLE, IncrementalFact
 from tillroll.models.panel import Panel
 from tillroll.operators import sieve, voting
@@ -192,3 +193,12 @@ def test_the_daily_mart_does_not_shuffle_lines_by_category(spark, source, shuffl
         mart = marts.daily_category_store(fact, *lookups)
         assert sum(row.total_transactions for row in mart.collect()) == 200_000
     assert shuffled() < 200_000
+
+
+def test_trips_are_counted_in_tasks_of_a_fixed_size(spark, source, monkeypatch, capsys):
+    monkeypatch.setattr(intermediate, "LINES_PER_TASK", 160)
+    frequency = Panel.open(spark, source).purchase_frequency
+    frequency.explain()
+    _, ahead_of_shuffle = re.split(r"Exchange .*user_key.*, 24\)", capsys.readouterr().out)
+    assert "Aggregate" not in ahead_of_shuffle
+    assert rows(frequency, "unique_buyers", "total_trips") == [(10, 48)]

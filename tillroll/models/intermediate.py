@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tillroll.models.facts import dated
 from tillroll.models.measures import buyers, is_branded
 from tillroll.operators.aggregates import price_statistics
+from tillroll.operators.joins import spread
 
 # A reference price is the baseline of one brand in one store and category.
 PRICE_GROUP = ["brand_name", "store_name", "granular_category"]
 PRICE_WINDOW_DAYS = 90
 MIN_OBSERVATIONS = 3
+# A task that counts trips gets about so many lines, however many there are.
+LINES_PER_TASK = 100_000
 
 
 def monthly_panel_size(purchases: DataFrame) -> DataFrame:
@@ -21,9 +24,14 @@ def monthly_panel_size(purchases: DataFrame) -> DataFrame:
 
 
 def purchase_frequency(purchases: DataFrame) -> DataFrame:
-    """Shopping trips per buyer for each month, category, store and brand."""
+    """Shopping trips per buyer for each month, category, store and brand.
+
+    Nearly every line is a trip of its own, so dropping repeats before the shuffle would hold a
+    task's whole input in memory for no gain. The lines are first spread by cell and buyer instead.
+    """
     cell = ["year_month", "granular_category", "store_name", "brand_name"]
-    trips = purchases.where(is_branded()).select(*cell, "user_key", "receipt_id").distinct()
+    lines = purchases.where(is_branded()).select(*cell, "user_key", "receipt_id")
+    trips = spread(lines, *cell, "user_key", rows_per_task=LINES_PER_TASK).distinct()
     return (
         trips.groupBy(*cell)
         .agg(buyers().alias("unique_buyers"), F.count("*").alias("total_trips"))

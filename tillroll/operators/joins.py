@@ -1,5 +1,7 @@
 """Join and partitioning helpers."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +32,18 @@ def never_broadcast(exploded: DataFrame) -> DataFrame:
     return exploded.hint("merge")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, rows_per_task: int | None = None) -> DataFrame:
     """Hash the rows over all tasks ahead of a step that costs much per row.
 
     Adaptive execution sizes partitions by their bytes and would merge them into a few tasks.
+    With `rows_per_task` the rows are counted first, and get as many tasks as that calls for.
     """
+    tasks = parallelism(rows.sparkSession)
+    if rows_per_task:
+        tasks = max(tasks, math.ceil(rows.count() / rows_per_task))
     # Spark drops a shuffle on the very keys of the one before. A repeated key keeps this one, and
     # still leaves the rows grouped by `keys` for the steps that follow.
-    return rows.repartition(parallelism(rows.sparkSession), *keys, keys[0])
+    return rows.repartition(tasks, *keys, keys[0])
 
 
 def empty_like(rows: DataFrame) -> DataFrame:
