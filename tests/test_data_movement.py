@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, rows, settings
 from tests.inputs import line, receipt, write_inputs
 from tillroll.learning import line_categories
+from tillroll.master_data.learning_loop import LearningLoop
+from tillroll.master_data.resolution import MasterData
 from tillroll.models import intermediate, marts
 from tillroll.models.incremental import TABLE, IncrementalFact
 from tillroll.models.panel import Panel
@@ -202,3 +204,12 @@ def test_trips_are_counted_in_tasks_of_a_fixed_size(spark, source, monkeypatch,
     _, ahead_of_shuffle = re.split(r"Exchange .*user_key.*, 24\)", capsys.readouterr().out)
     assert "Aggregate" not in ahead_of_shuffle
     assert rows(frequency, "unique_buyers", "total_trips") == [(10, 48)]
+
+
+def test_lines_are_labelled_where_they_lie(spark, source, target, shuffled):
+    loop = LearningLoop(MasterData.open(spark, source), Warehouse(spark, target))
+    loop.adopt_hand_kept()
+    with settings(spark, SMALL_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        labels = loop.labels_in_hindsight(loop.sources["raw_transactions"])
+        assert Counter(row.resolved_by for row in labels.collect()) == {"unresolved": 3_840}
+    assert shuffled() < ONE_COPY / 2

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import exact_sum, or_zero
 from tillroll.master_data.learning_loop import LABEL
+from tillroll.operators import sieve
 
 # What a label says, apart from where that came from, and its name in a correction's old label.
 PREVIOUS = {
@@ -52,7 +53,8 @@ def shifts(corrections: DataFrame, purchases: DataFrame) -> DataFrame:
         for kind, column in (("brand", "master_brand"), ("category", "granular_category"))
         for side in (column, PREVIOUS[column])
     ]
-    priced = purchases.select("transaction_id", "year_month", "item_price")
+    _, touched = sieve.split(purchases, corrections, ["transaction_id"])
+    priced = touched.select("transaction_id", "year_month", "item_price")
     moved = corrections.join(priced, "transaction_id").select(
         "year_month", "item_price", F.inline(F.array(*moves))
     )

@@ -11,7 +11,7 @@ from tillroll.functions.numbers import or_false, or_zero
 from tillroll.functions.text import non_empty
 from tillroll.models.dimensions import ownership
 from tillroll.operators.ranking import first_per_group, top_per_group
-from tillroll.storage.scratch import checkpoint
+from tillroll.storage.scratch import as_table, checkpoint
 
 SIGHTINGS_TO_CONFIRM = 3
 LOOKUP_COLUMNS = ["normalized_name", "granular_category", "confirmed_by"]
@@ -112,8 +112,9 @@ def override(
         (F.lit("lookup") if entry_source is None else entry_source).alias("confirmed_source"),
     )
     category = F.col("confirmed_category")
+    # Stored entries have a known size, so the lines are not shuffled to meet a few of them.
     return (
-        lines.join(confirmed, "normalized_name", "left")
+        lines.join(as_table(confirmed), "normalized_name", "left")
         .withColumn("extracted_category", F.col("granular_category"))
         .withColumns(
             {

@@ -179,7 +179,8 @@ class LearningLoop:
         sorted_in = categories.override(
             lines, products, self.master.panel.dim_category, entry_source=F.col("origin")
         )
-        return sorted_in.join(brands, "input_brand", "left").select("transaction_id", *LABEL)
+        branded = sorted_in.join(as_table(brands), "input_brand", "left")
+        return branded.select("transaction_id", *LABEL)
 
     def _learned_aliases(self, texts: DataFrame, aliases: DataFrame) -> DataFrame:
         """The aliases that this run's confident matches add, or back with further lines."""
