@@ -9,6 +9,7 @@ from tillroll.models import facts, staging
 from tillroll.models.admission import LINE_IDS, Admission
 from tillroll.models.dimensions import user_key
 from tillroll.operators import sieve
+from tillroll.operators.joins import spread
 from tillroll.operators.ranking import first_per_group
 from tillroll.sources.tables import Sources
 from tillroll.storage.keyed_table import REMOVED
@@ -20,6 +21,8 @@ KEY = "transaction_id"
 WAITING = "waiting"
 # About what a stored line takes, for choosing the buckets before a batch is written.
 LINE_BYTES = 80
+# A batch with more lines is not left to one task, even if it arrives in a single piece.
+MAX_UNSPREAD_LINES = 10_000
 
 
 def _creation_month() -> Column:
@@ -68,9 +71,11 @@ class IncrementalFact:
         if self.table.exists():
             lines = as_table(self._superseding(lines))
         months = lines.groupBy("filed_under").count().collect()
-        changes = self._filed(self._judged(lines))
-        self.table.make_room(changes, LINE_BYTES * max((size for _, size in months), default=0))
-        self.table.merge(changes, batch_no)
+        if sum(size for _, size in months) > MAX_UNSPREAD_LINES:
+            lines = spread(lines, KEY) if raw_lines.rdd.getNumPartitions() == 1 else lines
+        judged, most = self._judged(lines), max((size for _, size in months), default=0)
+        self.table.make_room(self._filed(judged), LINE_BYTES * most)
+        self._store(judged, batch_no)
 
     def admit_waiting(self) -> None:
         """Add the waiting lines whose receipt has been completed and whose panelist is known."""
@@ -79,7 +84,7 @@ class IncrementalFact:
             waiting = waiting.withColumn("filed_under", _creation_month())
             admitted = checkpoint(self._judged(waiting).dropna(subset="user_key"))
             if not admitted.isEmpty():
-                self.table.merge(self._filed(admitted))
+                self._store(admitted)
 
     def withdraw_lapsed(self) -> None:
         """Make lines wait again whose receipt is no longer completed or whose panelist is gone.
@@ -92,8 +97,7 @@ class IncrementalFact:
             lapsed = checkpoint(self._with_user_key(ids).where(F.isnull("user_key")))
             if not lapsed.isEmpty():
                 nobody = F.lit(None).cast("string")
-                withdrawn = self.table.lookup(lapsed).withColumn("user_key", nobody)
-                self.table.merge(self._filed(withdrawn))
+                self._store(self.table.lookup(lapsed).withColumn("user_key", nobody))
 
     def read(self) -> DataFrame:
         """The current fact rows, with the batches that brought each line and its latest version."""
@@ -126,6 +130,9 @@ class IncrementalFact:
             .drop("is_refused")
         )
 
+    def _store(self, judged: DataFrame, batch_no: int | None = None) -> None:
+        self.table.merge(self._filed(judged), batch_no)
+
     def _filed(self, judged: DataFrame) -> DataFrame:
         """The changes that store the lines, and enter or strike out their rows under `WAITING`."""
         waits = or_false(staging.is_product_line()) & F.isnull("user_key")
